@@ -105,7 +105,33 @@ CURATION_LEVEL = {50: "S", 40: "A", 30: "B", 20: "C"}
 
 # Statuses that mean cancelled, refunded, returned, exchanged or held. A line with one of them has no GMV.
 ABNORMAL_SITE_ORDER = (4, 6, 7)
-ABNORMAL_SITE_LINE = (11, 12, 16, 17, 18, 19, 20, 21, 24, 25, 26, 27, 33, 34, 35, 38, 39, 40, 41, 42, 49, 50, 51, 52, 53)
+ABNORMAL_SITE_LINE = (
+    11,
+    12,
+    16,
+    17,
+    18,
+    19,
+    20,
+    21,
+    24,
+    25,
+    26,
+    27,
+    33,
+    34,
+    35,
+    38,
+    39,
+    40,
+    41,
+    42,
+    49,
+    50,
+    51,
+    52,
+    53,
+)
 ABNORMAL_DROPSHIP = (9, 10, 11)
 ABNORMAL_PARCEL_PAYMENT = (4, 5, 6)
 ABNORMAL_PARCEL_RETURN = (1, 2, 3)

@@ -27,11 +27,7 @@ def json_text(value: Expr) -> Column:
     return F.to_json(as_column(value), {"ignoreNullFields": "false"})
 
 
-def params_with(params: str, field: str) -> Column:
-    """The entries of a key/value list whose value has ``field`` filled. Select it once, then use :func:`param`."""
-    return F.expr(f"filter({params}, entry -> entry.value.{field} IS NOT NULL)")
-
-
-def param(filled: str, key: str, field: str) -> Column:
-    """``field`` of the first entry with this key in a :func:`params_with` column; null without one."""
-    return F.expr(f"get({filled}, CAST(array_position({filled}.key, '{key}') AS int) - 1).value.{field}")
+def param(params: str, key: str, field: str) -> Column:
+    """The first non-null ``field`` among the values that a key/value list has for the key; keys may repeat."""
+    found = f"filter({params}, entry -> entry.key = '{key}' AND entry.value.{field} IS NOT NULL)"
+    return F.expr(f"get({found}, 0).value.{field}")

@@ -51,7 +51,9 @@ def before_remark(name: Expr) -> Column:
 
 def collapse_whitespace(text: Expr) -> Column:
     """The text trimmed, with each run of ASCII white space as one space."""
-    return F.trim(F.regexp_replace(as_column(text), r"\s{2,}|[\t-\r]", " "))
+    text = as_column(text)
+    untidy = text.contains("  ") | text.rlike(r"[\t-\r]")
+    return F.trim(F.when(untidy, F.regexp_replace(text, r"\s+", " ")).otherwise(text))
 
 
 def latin_key(name: Expr) -> Column:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tradequay.days import ONE_DAY, DayRange, ds_of
 from tradequay.functions.choices import all_of
 from tradequay.functions.columns import Expr, as_column
-from tradequay.functions.numbers import divide
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
@@ -76,15 +75,24 @@ def parse_strict_time(text: Expr) -> Column:
     return F.when(text.rlike(_STRICT_TIME), text.try_cast("timestamp_ntz"))
 
 
-def seconds_between(start: Expr, end: Expr) -> Column:
-    return (as_column(end) - as_column(start)).cast("decimal(20,6)")
+def _elapsed(start: Expr, end: Expr, unit_seconds: int) -> Column:
+    """Whole thousandths of the unit are counted in integers, which is all that rounding to two places looks at."""
+    thousandth = F.expr(f"INTERVAL '{unit_seconds / 1000}' SECOND")
+    return (
+        F.call_function("div", as_column(end) - as_column(start), thousandth) * F.expr("0.001")
+    ).cast("decimal(18,2)")
 
 
 def hours_between(start: Expr, end: Expr) -> Column:
-    """Hours from start to end, to two places; null if either is."""
-    return divide(seconds_between(start, end), F.lit(SECONDS_PER_HOUR), 2)
+    """Hours from start to end, rounded half up to two places; null if either is."""
+    return _elapsed(start, end, SECONDS_PER_HOUR)
 
 
 def days_waited(since: Expr, as_of: date) -> Column:
     """Days from a time to the midnight that opens ``as_of``, to two places; 0 if negative or unknown."""
-    return F.greatest(divide(seconds_between(since, midnight(as_of)), F.lit(SECONDS_PER_DAY), 2), F.lit(0))
+    return F.greatest(_elapsed(since, midnight(as_of), SECONDS_PER_DAY), F.lit(0))
+
+
+def days_between(start: Expr, end: Expr) -> Column:
+    """Days from start to end as an unrounded floating-point number."""
+    return (as_column(end) - as_column(start)).cast("decimal(20,6)").cast("double") / SECONDS_PER_DAY

@@ -7,7 +7,7 @@ SIGNATURE_LABELS = ("signed for by", "signed by", "received by")
 NAME_LABELS = ("recipient", "consignee", "receiver")
 CHINESE_NAME_LABELS = ("签收人", "收件人", "联系人", "姓名")
 ADDRESS_LABELS = ("delivery address", "address")
-CHINESE_ADDRESS_LABEL = "详细地址"
+CHINESE_ADDRESS_LABELS = ("详细地址",)
 STREET_WORDS = "street|st|road|rd|avenue|ave|lane|ln|drive|dr|boulevard|blvd|way|court|ct"
 
 # What personal data looks like.
@@ -29,15 +29,29 @@ def _from_run_start(characters: str, pattern: str) -> str:
 
 EMAIL_SEARCH = _from_run_start("[A-Za-z0-9._%+-]", EMAIL)
 
+# Fragments without which no pattern of the kind can match.
+_DIGITS = tuple("0123456789")
+_ENGLISH_LABEL = ("sign", "rec", "address")
+_CHINESE_LABEL = ("人", "名", "址")
+
+
+def _english(labels: tuple[str, ...], value: str, replacement: str) -> list[MaskRule]:
+    return [MaskRule(f"(?i:{label}){value}", label + replacement, _ENGLISH_LABEL) for label in labels]
+
+
+def _chinese(labels: tuple[str, ...], value: str, token: str) -> list[MaskRule]:
+    return [MaskRule(f"{label} *{SEPARATOR}? *{value}", f"{label}：{token}", _CHINESE_LABEL) for label in labels]
+
+
 MASK_RULES = (
-    MaskRule(EMAIL_SEARCH, "[EMAIL]", cue="@"),
-    MaskRule(INTERNATIONAL_PHONE, "[PHONE]", cue="[0-9]"),
-    MaskRule(LONG_PHONE, "[PHONE]", cue="[0-9]"),
-    *(MaskRule(f"(?i:{label}) +{NAME}", f"{label} [NAME]") for label in SIGNATURE_LABELS),
-    *(MaskRule(f"(?i:{label}) *{SEPARATOR} *{NAME}", f"{label}: [NAME]") for label in NAME_LABELS),
-    *(MaskRule(f"{label} *{SEPARATOR}? *{CHINESE_NAME}", f"{label}：[NAME]") for label in CHINESE_NAME_LABELS),
-    *(MaskRule(f"(?i:{label}) *{SEPARATOR}? *{ADDRESS}", f"{label}: [ADDRESS]") for label in ADDRESS_LABELS),
-    MaskRule(f"{CHINESE_ADDRESS_LABEL} *{SEPARATOR}? *{ADDRESS}", f"{CHINESE_ADDRESS_LABEL}：[ADDRESS]"),
-    MaskRule(STREET_ADDRESS, "[ADDRESS]", cue="[0-9]"),
-    MaskRule(_from_run_start("[一-龥]", HOUSE_NUMBER), "[ADDRESS]", cue="号"),
+    MaskRule(EMAIL_SEARCH, "[EMAIL]", ("@",)),
+    MaskRule(INTERNATIONAL_PHONE, "[PHONE]", _DIGITS),
+    MaskRule(LONG_PHONE, "[PHONE]", _DIGITS),
+    *_english(SIGNATURE_LABELS, f" +{NAME}", " [NAME]"),
+    *_english(NAME_LABELS, f" *{SEPARATOR} *{NAME}", ": [NAME]"),
+    *_chinese(CHINESE_NAME_LABELS, CHINESE_NAME, "[NAME]"),
+    *_english(ADDRESS_LABELS, f" *{SEPARATOR}? *{ADDRESS}", ": [ADDRESS]"),
+    *_chinese(CHINESE_ADDRESS_LABELS, ADDRESS, "[ADDRESS]"),
+    MaskRule(STREET_ADDRESS, "[ADDRESS]", _DIGITS),
+    MaskRule(_from_run_start("[一-龥]", HOUSE_NUMBER), "[ADDRESS]", ("号",)),
 )

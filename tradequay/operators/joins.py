@@ -27,9 +27,17 @@ def _splittable_join(fact: DataFrame, lookup: DataFrame, on: Names, how: str, ma
     return fact.join(lookup.withColumnsRenamed(keys), condition, how).drop(*keys.values())
 
 
-def enrich(fact: DataFrame, lookup: DataFrame, on: Names) -> DataFrame:
-    """Every fact row with the columns of its lookup row, or nulls. The lookup has at most one row per key."""
-    return _splittable_join(fact, lookup, on, "left")
+def enrich(fact: DataFrame, lookup: DataFrame, on: Names, spread_nulls_by: str | None = None) -> DataFrame:
+    """Every fact row with the columns of its lookup row, or nulls. The lookup has at most one row per key.
+
+    Where many fact rows are known to lack the key, name a column of theirs by which to spread them over tasks.
+    """
+    if spread_nulls_by is None:
+        return _splittable_join(fact, lookup, on, "left")
+    keys = as_names(on)
+    fact = extend(fact, _spread=f"hash(coalesce(CAST({keys[0]} AS string), CAST({spread_nulls_by} AS string)))")
+    lookup = extend(lookup, _spread=f"hash(CAST({keys[0]} AS string))")
+    return _splittable_join(fact, lookup, [*keys, "_spread"], "left").drop("_spread")
 
 
 def match(fact: DataFrame, lookup: DataFrame, on: Names, match_nulls: bool = False) -> DataFrame:
@@ -64,12 +72,12 @@ def complete_from(primary: DataFrame, registry: DataFrame, on: Names, in_primary
     return both.withColumn(in_primary, F.isnotnull(in_primary))
 
 
-def reconcile(many: DataFrame, one: DataFrame, on: Names) -> DataFrame:
+def reconcile(many: DataFrame, one: DataFrame, key: str) -> DataFrame:
     """Line up two systems, many rows to one, and keep the unmatched of both, marked ``in_many`` and ``in_one``.
 
-    This is a full outer join written as a left join and an anti join, because Spark can split a hot or null key
-    in those but not in a full join.
+    This is a full outer join written as a left join and an anti join, because Spark can split a hot key in those
+    but not in a full join. Rows without a key are not shuffled at all.
     """
     many, one = many.withColumn("in_many", F.lit(True)), one.withColumn("in_one", F.lit(True))
-    rows = stack(enrich(many, one, on), without(one, many, on))
+    rows = stack(enrich(many.where(F.isnotnull(key)), one, key), many.where(F.isnull(key)), without(one, many, key))
     return extend(rows, in_many="in_many IS NOT NULL", in_one="in_one IS NOT NULL")

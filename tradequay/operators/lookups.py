@@ -19,7 +19,9 @@ _CELL_BITS = (12, 20, 28)
 _LAST_ADDRESS = 2**32 - 1
 
 
-def resolve_alias(df: DataFrame, key: Expr, dimension: DataFrame, key_forms: Sequence[Column], tiebreak: str) -> DataFrame:
+def resolve_alias(
+    df: DataFrame, key: Expr, dimension: DataFrame, key_forms: Sequence[Column], tiebreak: str
+) -> DataFrame:
     """Attach the dimension row that offers each row's ``key``, with the ``match_rank`` of the form that matched.
 
     ``key_forms`` are lists of keys over a dimension row, best first. If several rows offer a key, the best form
@@ -71,7 +73,9 @@ def contained_name(df: DataFrame, text: str, names: DataFrame, *order: Column |
     return enrich(df, pick_one(found, text, *order), text)
 
 
-def refresh_lookup(keys: DataFrame, key: str, cache: DataFrame | None, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def refresh_lookup(
+    keys: DataFrame, key: str, cache: DataFrame | None, resolve: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The rows to add to a cache: ``resolve`` applied to the distinct non-empty keys that it lacks."""
     missing = keys.select(key).where(as_column(key) != "").distinct()
     return resolve(missing if cache is None else missing.join(cache, key, "left_anti"))

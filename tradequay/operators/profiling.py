@@ -69,7 +69,9 @@ def profile_conflicts(df: DataFrame, key: str) -> DataFrame:
 
 def profile_join_key(child_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
     """One row that says what joining two one-column tables would do, from key counts alone. Null is missing."""
-    sides = stack(extend(child_keys.toDF("key"), is_child="true"), extend(parent_keys.toDF("key").dropna(), is_child="false"))
+    sides = stack(
+        extend(child_keys.toDF("key"), is_child="true"), extend(parent_keys.toDF("key").dropna(), is_child="false")
+    )
     counts = summarize(sides, "key", children="count_if(is_child)", parents="count_if(NOT is_child)")
     outcomes = {
         "child_rows": "sum(children)",

@@ -2,37 +2,43 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradequay.functions.text import collapse_whitespace
+from tradequay.functions.text import collapse_whitespace, contains_any
 
 
 @dataclass(frozen=True)
 class MaskRule:
     """Replace every match of a Java regular expression.
 
-    ``cue`` is an optional, cheaper expression that is found in every text the rule can match.
+    ``cues`` are optional lower-case fragments, one of which is in every text that the rule can match.
     """
 
     pattern: str
     replacement: str
-    cue: str | None = None
+    cues: Sequence[str] = ()
 
 
 def redact(df: DataFrame, text: str, masked: str, rules: Sequence[MaskRule]) -> DataFrame:
     """Replace the ``text`` column by ``masked``: white space collapsed, then every rule applied in order.
 
-    Most texts hold nothing personal. One search for the rules' cues lets those skip all the replacements.
+    Most texts hold nothing personal. If every rule has cues, texts without any skip all the replacements.
     """
-    tidy = df.withColumn(masked, collapse_whitespace(text)).drop(text)
-    if not rules:
-        return tidy
-    column = F.col(masked)
-    cues = "|".join(dict.fromkeys(f"(?:{rule.cue or rule.pattern})" for rule in rules))
-    replaced = reduce(lambda result, rule: F.regexp_replace(result, rule.pattern, rule.replacement), rules, column)
-    return tidy.withColumn(masked, F.when(column.rlike(cues), replaced).otherwise(column))
+    tidy = F.col(masked)
+    replaced = reduce(lambda result, rule: F.regexp_replace(result, rule.pattern, rule.replacement), rules, tidy)
+    if all(rule.cues for rule in rules):
+        replaced = F.when(_has_cue(tidy, {cue for rule in rules for cue in rule.cues}), replaced).otherwise(tidy)
+    return df.withColumn(masked, collapse_whitespace(text)).drop(text).withColumn(masked, replaced)
+
+
+def _has_cue(text: Column, cues: set[str]) -> Column:
+    """Single characters without a case are all looked for in one pass."""
+    characters = {cue for cue in cues if len(cue) == 1 and cue == cue.upper()}
+    found = contains_any(F.lower(text), sorted(cues - characters))
+    return text.rlike(f"[{re.escape(''.join(sorted(characters)))}]") | found if characters else found

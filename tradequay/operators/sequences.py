@@ -19,35 +19,20 @@ def dedupe_events(events: DataFrame, identity: Names, stored_at: str) -> DataFra
     return summarize(events, identity, **{stored_at: first_copy}, copy_cnt="count(*)")
 
 
-def sequence_events(events: DataFrame, key: str, order: Sequence[str], carry: Sequence[str], hot: list) -> DataFrame:
+def sequence_events(events: DataFrame, key: str, order: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Number each key's events from 1 in ``event_seq`` and add their neighbours' ``prev_`` and ``next_`` values.
 
-    ``order`` is ascending with nulls first. The events of the ``hot`` keys (see ``skew.hot_keys``) get the same
-    result without meeting in one task.
+    ``order`` is ascending with nulls first. A key's events meet in one task, so hand those of hot keys (see
+    ``skew.split_hot``) to :func:`sequence_in_blocks` instead.
     """
-    if hot:
-        is_hot = F.col(key).isin(hot).eqNullSafe(True)
-        numbered = _number(events.where(~is_hot), [key], order, carry).unionByName(
-            _number_in_blocks(events.where(is_hot), key, order, carry)
-        )
-    else:
-        numbered = _number(events, [key], order, carry)
-    neighbours = {f"{side}_{name}": f"_{side}.{name}" for name in carry for side in ("prev", "next")}
-    return extend(numbered, **neighbours).drop("_prev", "_next")
+    return _with_neighbours(_number(events, [key], order, carry), carry)
 
 
-def _number(events: DataFrame, within: list[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    window = Window.partitionBy(within).orderBy(*order)
-    return extend(
-        events,
-        event_seq=F.row_number().over(window).cast("bigint"),
-        _prev=F.lag(F.struct(*carry)).over(window),
-        _next=F.lead(F.struct(*carry)).over(window),
-    )
+def sequence_in_blocks(events: DataFrame, key: str, order: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """:func:`sequence_events` for keys of any size.
 
-
-def _number_in_blocks(events: DataFrame, key: str, order: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """Sort into consecutive blocks, number each on its own, and stitch them through one summary row per block."""
+    Events are sorted into consecutive blocks, numbered within each, and stitched through one summary row per block.
+    """
     ranged = events.repartitionByRange(key, *order).withColumn("_block", F.spark_partition_id())
     # Range borders differ from one evaluation to the next, and both uses below must see the same blocks.
     blocks = materialize(ranged, "event-blocks")
@@ -70,7 +55,22 @@ def _number_in_blocks(events: DataFrame, key: str, order: Sequence[str], carry:
         _prev="coalesce(_prev, _before)",
         _next="coalesce(_next, _after)",
     )
-    return stitched.drop("_block", "_offset", "_before", "_after")
+    return _with_neighbours(stitched.drop("_block", "_offset", "_before", "_after"), carry)
+
+
+def _number(events: DataFrame, within: list[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    window = Window.partitionBy(within).orderBy(*order)
+    return extend(
+        events,
+        event_seq=F.row_number().over(window).cast("bigint"),
+        _prev=F.lag(F.struct(*carry)).over(window),
+        _next=F.lead(F.struct(*carry)).over(window),
+    )
+
+
+def _with_neighbours(numbered: DataFrame, carry: Sequence[str]) -> DataFrame:
+    neighbours = {f"{side}_{name}": f"_{side}.{name}" for name in carry for side in ("prev", "next")}
+    return extend(numbered, **neighbours).drop("_prev", "_next")
 
 
 def join_spans(spans: DataFrame, key: str, gap_seconds: int, /, **measures: Expr) -> DataFrame:
@@ -83,4 +83,6 @@ def join_spans(spans: DataFrame, key: str, gap_seconds: int, /, **measures: Expr
     continues = F.col("start_time") <= F.lag("end_time").over(window) + F.expr(f"INTERVAL {gap_seconds:d} SECONDS")
     marked = spans.withColumn("_opens", F.when(continues, 0).otherwise(1))
     runs = marked.withColumn("_run", F.sum("_opens").over(window))
-    return summarize(runs, [key, "_run"], start_time="min(start_time)", end_time="max(end_time)", **measures).drop("_run")
+    return summarize(
+        runs, [key, "_run"], start_time="min(start_time)", end_time="max(end_time)", **measures
+    ).drop("_run")

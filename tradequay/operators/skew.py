@@ -31,6 +31,18 @@ def hot_keys(df: DataFrame, key: str) -> list:
     return [row[key] for row in largest.collect()]
 
 
+def split_hot(df: DataFrame, key: str) -> list[DataFrame]:
+    """The rows of the ordinary keys and, if there are any, as a second table those of the hot keys.
+
+    The first table is partitioned by the key, so any number of steps within a key need no further shuffle.
+    """
+    hot = hot_keys(df, key)
+    if not hot:
+        return [df.repartition(key)]
+    is_hot = F.col(key).isin(hot)
+    return [df.where(~is_hot | F.isnull(key)).repartition(key), df.where(is_hot)]
+
+
 @dataclass(frozen=True)
 class SaltedGroups:
     """Gives each row its group's header and totals in one shuffle, without a hot group meeting in one task.

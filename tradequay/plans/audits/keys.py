@@ -32,12 +32,16 @@ def build_join_key_audit(**tables: DataFrame) -> DataFrame:
         is_text = tables[table].schema[column].dataType == StringType()
         return tables[table].select(F.when(is_valid_key(column), F.col(column)) if is_text else column)
 
-    return stack_tagged({child: profile_join_key(keys(child), keys(parent)) for child, parent in RELATIONS.items()}, "relation")
+    return stack_tagged(
+        {child: profile_join_key(keys(child), keys(parent)) for child, parent in RELATIONS.items()}, "relation"
+    )
 
 
 _AUDITED_TABLES = {name.partition(".")[0] for relation in RELATIONS.items() for name in relation}
 JOIN_KEY_AUDIT = Snapshot(
-    "join_key_audit", build_join_key_audit, **{table.name: table for table in raw.TABLES if table.name in _AUDITED_TABLES}
+    "join_key_audit", build_join_key_audit, **{
+        table.name: table for table in raw.TABLES if table.name in _AUDITED_TABLES
+    }
 )
 
 

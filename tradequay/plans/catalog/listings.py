@@ -31,7 +31,9 @@ def build_listings(listings: DataFrame, members: DataFrame) -> DataFrame:
     )
     shopify_url = F.concat("domain", F.lit("/products/"), non_empty("detail.handle"))
     platform = F.col("platform")
-    url = F.when(platform == "WOOCOMMERCE", non_empty("detail.product.permalink")).when(platform == "SHOPIFY", shopify_url)
+    url = F.when(platform == "WOOCOMMERCE", non_empty("detail.product.permalink")).when(
+        platform == "SHOPIFY", shopify_url
+    )
     return conform(
         enrich(rows, domains, "shop_id"),
         "id",

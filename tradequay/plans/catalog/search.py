@@ -48,17 +48,21 @@ def build_product_pool(
     lines: DataFrame, orders: DataFrame, operations: DataFrame, own: DataFrame, external: DataFrame, config: RunConfig
 ) -> DataFrame:
     """The own catalogue beats the external one. A curated product is indexed under its supplier's id, as it is."""
-    shared = [F.col("item_id").alias("goods_id"), "id", "item_name", "shop_id", "create_time", "update_time"]
-    prices = {"listed_price": "price", "listed_max_price": "max_price"}
-    own = conform(
+    own = extend(
         own.where(IS_SINGLE_PRODUCT),
-        *shared,
-        **prices,
         supplier_item_id=F.when(F.expr(IS_CURATED), latest_entry("suppliers")["provider_item_id"]),
+    )
+    newest = map(F.desc, ("update_time", "create_time", "id"))
+    records = conform(
+        survivor([own, keep_valid(external, deleted="del_flag")], "item_id", *newest),
+        "item_name",
+        "shop_id",
+        "supplier_item_id",
+        goods_id="item_id",
+        listed_price="price",
+        listed_max_price="max_price",
         trend_score="array_max(trend_scores)",
     )
-    external = conform(keep_valid(external, deleted="del_flag"), *shared, **prices)
-    records = survivor([own, external], "goods_id", F.desc("update_time"), F.desc("create_time"), F.desc("id"))
     records = exclude(exclude(records, "shop_id", config.denied_supplier_shops), "goods_id", config.denied_products)
 
     pool = extend(
@@ -68,7 +72,11 @@ def build_product_pool(
         max_price="coalesce(listed_max_price, greatest_sold_price)",
     )
     pool = override(
-        pool, "supplier_item_id IS NOT NULL", item_id="supplier_item_id", price="listed_price", max_price="listed_max_price"
+        pool,
+        "supplier_item_id IS NOT NULL",
+        item_id="supplier_item_id",
+        price="listed_price",
+        max_price="listed_max_price",
     )
     return conform(
         pool, "goods_id", "item_id", "item_name", "price", "max_price", "sale_cnt", trend_score=as_count("trend_score")
@@ -95,7 +103,7 @@ def build_search_documents(products: DataFrame) -> DataFrame:
     rows = extend(
         products.where(IS_SINGLE_PRODUCT).where(IS_CURATED),
         names=json_fields("item_name_lang", *LANGUAGES.values()),
-        pallet_ids="filter(pallets, entry -> entry.pallet_id IS NOT NULL AND coalesce(entry.del_flag, 0) = 0).pallet_id",
+        pallet_ids="array_compact(filter(pallets, entry -> coalesce(entry.del_flag, 0) = 0).pallet_id)",
     )
     names = F.struct(*(F.col("names")[field].alias(code) for code, field in LANGUAGES.items()))
     return conform(

@@ -10,7 +10,7 @@ from tradequay.days import DayRange
 from tradequay.functions.choices import decode
 from tradequay.functions.defaults import UNKNOWN_CODE
 from tradequay.functions.numbers import parse_integer
-from tradequay.functions.payloads import json_fields, param, params_with, parse_json
+from tradequay.functions.payloads import json_fields, param, parse_json
 from tradequay.functions.times import ds_in, from_epoch_micros, from_epoch_millis
 from tradequay.operators.shaping import conform, extend
 from tradequay.plans.clickstream.landing import LANDED_EVENTS
@@ -64,34 +64,26 @@ STRUCT_COLUMNS = {
 }
 
 # Some exporters quote 64-bit integers, so numbers are read as text and converted afterwards.
-_PARAM_LIST = "array<struct<key: string, value: struct<string_value: string, int_value: string, set_timestamp_micros: string>>>"
+_PARAM_VALUE = "struct<string_value: string, int_value: string, set_timestamp_micros: string>"
+_PARAM_LIST = f"array<struct<key: string, value: {_PARAM_VALUE}>>"
 
 
-def _text(filled: str, key: str) -> Column:
-    return param(filled, key, "string_value")
+def _text(params: str, key: str) -> Column:
+    return param(params, key, "string_value")
 
 
-def _number(filled: str, key: str) -> Column:
-    return param(filled, key, "int_value").try_cast("bigint")
+def _number(params: str, key: str) -> Column:
+    return param(params, key, "int_value").try_cast("bigint")
 
 
 def _set_time(key: str) -> Column:
-    return from_epoch_micros(param("user_times", key, "set_timestamp_micros").try_cast("bigint"), cut_to_seconds=1)
+    return from_epoch_micros(param("user_properties", key, "set_timestamp_micros").try_cast("bigint"), cut_to_seconds=1)
 
 
 def flatten_events(events: DataFrame, config: RunConfig) -> DataFrame:
-    """Flatten nested events that have a ``ds``. Web and app name some things differently; each falls back on the other."""
-    rows = extend(
-        events,
-        event_time=from_epoch_micros("event_timestamp", cut_to_seconds=1),
-        texts=params_with("event_params", "string_value"),
-        numbers=params_with("event_params", "int_value"),
-        user_texts=params_with("user_properties", "string_value"),
-        user_numbers=params_with("user_properties", "int_value"),
-        user_times=params_with("user_properties", "set_timestamp_micros"),
-    )
+    """Flatten nested events that have a ``ds``. A view is a web page or, failing that, an app screen."""
     flat = conform(
-        rows,
+        extend(events, event_time=from_epoch_micros("event_timestamp", cut_to_seconds=1)),
         "ds",
         "event_time",
         "event_name",
@@ -102,18 +94,22 @@ def flatten_events(events: DataFrame, config: RunConfig) -> DataFrame:
         "event_value_in_usd",
         event_hour="CAST(hour(event_time) AS bigint)",
         stream_nm=decode("CAST(stream_id AS string)", config.stream_names, UNKNOWN_CODE),
-        **{name: _number("numbers", key) for name, key in NUMBER_PARAMS.items()},
-        **{name: _text("texts", key) for name, key in TEXT_PARAMS.items()},
-        is_sess_engaged=F.coalesce(parse_integer(_text("texts", "session_engaged")), _number("numbers", "session_engaged")),
-        view_nm=F.coalesce(_text("texts", "page_title"), _text("texts", "firebase_screen")),
-        attr_usr_id=F.coalesce(_text("user_texts", "user_id"), _number("user_numbers", "user_id").cast("string")),
+        **{name: _number("event_params", key) for name, key in NUMBER_PARAMS.items()},
+        **{name: _text("event_params", key) for name, key in TEXT_PARAMS.items()},
+        is_sess_engaged=F.coalesce(
+            parse_integer(_text("event_params", "session_engaged")), _number("event_params", "session_engaged")
+        ),
+        view_nm=F.coalesce(_text("event_params", "page_title"), _text("event_params", "firebase_screen")),
+        attr_usr_id=F.coalesce(
+            _text("user_properties", "user_id"), _number("user_properties", "user_id").cast("string")
+        ),
         attr_usr_id_set_time=_set_time("user_id"),
-        shr_cd=_text("user_texts", "share_code"),
+        shr_cd=_text("user_properties", "share_code"),
         shr_cd_set_time=_set_time("share_code"),
-        first_open_time=from_epoch_millis(_number("user_numbers", "first_open_time")),
+        first_open_time=from_epoch_millis(_number("user_properties", "first_open_time")),
         first_open_set_time=_set_time("first_open_time"),
-        attr_sess_id=_number("user_numbers", "ga_session_id"),
-        attr_sess_seq_no=_number("user_numbers", "ga_session_number"),
+        attr_sess_id=_number("user_properties", "ga_session_id"),
+        attr_sess_seq_no=_number("user_properties", "ga_session_number"),
         attr_sess_set_time=_set_time("ga_session_id"),
         **{name: f"{struct}.{field}" for struct, fields in STRUCT_COLUMNS.items() for field, name in fields.items()},
     )

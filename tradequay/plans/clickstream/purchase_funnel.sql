@@ -8,8 +8,8 @@ WITH devices AS (
 ),
 viewed AS (SELECT *, list_min([e.time FOR e IN history IF e.name = 'view_item']) AS t1 FROM devices),
 carted AS (SELECT *, list_min([e.time FOR e IN history IF e.name = 'add_to_cart' AND e.time > t1]) AS t2 FROM viewed),
-paying AS (SELECT *, list_min([e.time FOR e IN history IF e.name = 'begin_checkout' AND e.time > t2]) AS t3 FROM carted),
-bought AS (SELECT *, list_min([e.time FOR e IN history IF e.name = 'purchase' AND e.time > t3]) AS t4 FROM paying)
+due AS (SELECT *, list_min([e.time FOR e IN history IF e.name = 'begin_checkout' AND e.time > t2]) AS t3 FROM carted),
+bought AS (SELECT *, list_min([e.time FOR e IN history IF e.name = 'purchase' AND e.time > t3]) AS t4 FROM due)
 SELECT coalesce(source, '未知') AS trfc_src_nm, count(*) AS device_cnt,
        count(t1) AS viewed, count(t2) AS carted, count(t3) AS checked_out, count(t4) AS purchased
 FROM bought

@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.defaults import as_count, as_label
-from tradequay.functions.payloads import param, params_with
+from tradequay.functions.payloads import param
 from tradequay.functions.times import day_key, from_epoch_micros
 from tradequay.operators.aggregates import summarize
 from tradequay.operators.joins import match
 from tradequay.operators.shaping import conform, extend
 from tradequay.plans.clickstream.behavior import NUMBER_PARAMS
-from tradequay.plans.jobs import Snapshot
+from tradequay.plans.jobs import Snapshot, Whole
 from tradequay.plans.runs import StandaloneRun
 from tradequay.sources import raw
 
 DEVICE = "user_pseudo_id"
 
 # The funnel's stages in order, and the event that reaches each.
-FUNNEL_STAGES = {"viewed": "view_item", "carted": "add_to_cart", "checked_out": "begin_checkout", "purchased": "purchase"}
+FUNNEL_STAGES = {
+    "viewed": "view_item",
+    "carted": "add_to_cart",
+    "checked_out": "begin_checkout",
+    "purchased": "purchase",
+}
 
 ACTIVE_WINDOWS = (1, 7, 30)
 
@@ -32,10 +37,12 @@ def build_sessions(events: DataFrame) -> DataFrame:
     """Uploads are retried, so rows equal in device, session, time and name are first made one event."""
     identity = [DEVICE, "sess_id", "event_timestamp", "event_name"]
     rows = extend(
-        extend(events.where(f"{DEVICE} != ''"), numbers=params_with("event_params", "int_value")),
-        **{name: param("numbers", NUMBER_PARAMS[name], "int_value") for name in ("sess_id", "engage_time_ms")},
+        events.where(f"{DEVICE} != ''"),
+        **{name: param("event_params", NUMBER_PARAMS[name], "int_value") for name in ("sess_id", "engage_time_ms")},
+    )
+    distinct = summarize(
+        rows.dropna(subset=identity), identity, engaged="max(engage_time_ms)", usd="max(event_value_in_usd)"
     )
-    distinct = summarize(rows.dropna(subset=identity), identity, engaged="max(engage_time_ms)", usd="max(event_value_in_usd)")
     return summarize(
         distinct,
         [DEVICE, "sess_id"],
@@ -71,7 +78,9 @@ def build_purchase_funnel(events: DataFrame) -> DataFrame:
             steps = match(steps, reached, DEVICE).where("event_timestamp > reached_at")
         reached = summarize(steps, DEVICE, reached_at="min(event_timestamp)")
         devices = devices.join(reached.withColumnRenamed("reached_at", stage), DEVICE, "left")
-    return summarize(devices, "trfc_src_nm", device_cnt="count(*)", **{stage: F.count(stage) for stage in FUNNEL_STAGES})
+    return summarize(
+        devices, "trfc_src_nm", device_cnt="count(*)", **{stage: F.count(stage) for stage in FUNNEL_STAGES}
+    )
 
 
 PURCHASE_FUNNEL = Snapshot("purchase_funnel", build_purchase_funnel, events=raw.APP_EVENTS)
@@ -88,21 +97,27 @@ def build_active_devices(events: DataFrame) -> DataFrame:
     Theta sketches are used because their estimate depends only on the set of devices, not on row order.
     """
     dated = conform(
-        events.where(f"{DEVICE} != '' AND event_timestamp > 0"), DEVICE, day=F.to_date(from_epoch_micros("event_timestamp"))
+        events.where(f"{DEVICE} != '' AND event_timestamp > 0"), DEVICE, day=F.to_date(
+            from_epoch_micros("event_timestamp")
+        )
     )
     days = summarize(dated, "day", event_cnt="count(*)", devices=F.theta_sketch_agg(DEVICE, SKETCH_SIZE_LOG2))
     carried = extend(days, age=F.explode(F.lit(list(range(max(ACTIVE_WINDOWS))))))
     estimates = {
-        f"devices_{length}d": F.theta_sketch_estimate(F.theta_union_agg(F.expr(f"if(age < {length}, devices, NULL)"), SKETCH_SIZE_LOG2))
+        f"devices_{length}d": F.theta_sketch_estimate(
+            F.theta_union_agg(F.expr(f"if(age < {length}, devices, NULL)"), SKETCH_SIZE_LOG2)
+        )
         for length in ACTIVE_WINDOWS
     }
     windows = summarize(
-        extend(carried, ds=day_key("date_add(day, age)")), "ds", event_cnt="sum(event_cnt) FILTER (WHERE age = 0)", **estimates
+        extend(
+            carried, ds=day_key("date_add(day, age)")
+        ), "ds", event_cnt="sum(event_cnt) FILTER (WHERE age = 0)", **estimates
     )
     return windows.where("event_cnt > 0")
 
 
-ACTIVE_DEVICES = Snapshot("active_devices_estimate", build_active_devices, events=raw.APP_EVENTS)
+ACTIVE_DEVICES = Whole("active_devices_estimate", build_active_devices, events=raw.APP_EVENTS)
 
 
 def active_devices_estimate(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -9,7 +9,7 @@ from typing import TYPE_CHECKING, Any
 
 from pyspark.sql import DataFrame
 
-from tradequay.days import ALL_DAYS, ONE_DAY, DayRange, ds_of
+from tradequay.days import ALL_DAYS, ONE_DAY, DayRange
 from tradequay.operators.snapshots import merge_snapshot
 from tradequay.sources.raw import Source
 
@@ -97,20 +97,22 @@ class Accumulating(Snapshot):
         self.key = key
 
     def write(self, run: Run, /, **given: Any) -> None:
-        """Extend the chain by the run date, or start it if no run has done so yet."""
-        runs = run.stored(self.name).runs
-        if runs.finished_days():
+        """Extend the chain by the run date, or start it if there has been no initial load yet."""
+        initial_loads = run.stored(self.name).runs
+        if initial_loads.finished_days():
             self.replay(run, run.day, **given)
             return
-        with runs.record(run.day):
-            first = run.day - timedelta(days=run.config.bootstrap_merge_days)
-            self.load_initial(run.on(first), **given)
-            if first < run.day:
-                self.replay(run, first + ONE_DAY, **given)
+        first, *later = DayRange(run.day - timedelta(days=run.config.bootstrap_merge_days), run.day)
+        # Recorded only at the end, so that a start that was interrupted is made again rather than seen as a gap.
+        with initial_loads.record(first):
+            super().write(run.on(first), **given)
+            for day in later:
+                self.merge(run.on(day), **given)
 
     def load_initial(self, run: Run, /, **given: Any) -> None:
         """Write the run date from the whole history, in one pass."""
-        super().write(run, **given)
+        with run.stored(self.name).runs.record(run.day):
+            super().write(run, **given)
 
     def merge(self, run: Run, /, **given: Any) -> None:
         """Write the run date from the day before. A gap fails, because it would silently lose history."""
@@ -121,9 +123,9 @@ class Accumulating(Snapshot):
 
     def replay(self, run: Run, since: date, /, **given: Any) -> None:
         """Write ``since`` and every later day through the run date, in order. Earlier days are left alone."""
-        chain_start = run.stored(self.name).stored_days()[:1]
+        initial_loads = run.stored(self.name).runs.finished_days()
         for day in DayRange(since, run.day):
-            step = self.load_initial if ds_of(day) in chain_start else self.merge
+            step = self.load_initial if day in initial_loads else self.merge
             step(run.on(day), **given)
 
 

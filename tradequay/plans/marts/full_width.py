@@ -34,13 +34,19 @@ from tradequay.plans.parcels.facts import PARCEL_SNAPSHOT
 from tradequay.plans.runs import StandaloneRun
 
 
-def build_dropship_details(lines: DataFrame, orders: DataFrame, amounts: DataFrame, authorizations: DataFrame) -> DataFrame:
+def build_dropship_details(
+    lines: DataFrame, orders: DataFrame, amounts: DataFrame, authorizations: DataFrame
+) -> DataFrame:
     """Everything known about a drop-ship line and its order, by the line's ``id``."""
     status_name = decode("status", codes.DROPSHIP_STATUS)
     rows = (
         extend(lines, status_nm=status_name)
         .join(amounts.select("id", "ccy", "pref_rate", "ds_item_amt_cny"), "id", "left")
-        .join(conform(authorizations, "id", "auth_rel_id", "auth_stat", "auth_revoke_time", auth_bd_usr_nm="bd_usr_nm"), "id", "left")
+        .join(
+            conform(authorizations, "id", "auth_rel_id", "auth_stat", "auth_revoke_time", auth_bd_usr_nm="bd_usr_nm"),
+            "id",
+            "left",
+        )
     )
     headers = prefixed(extend(orders, status_nm=status_name), "order_")
     return prefixed(enrich(rows, headers, "order_id"), "ds_", "id")
@@ -56,7 +62,9 @@ DROPSHIP_DETAILS = Snapshot(
 )
 
 
-def _with_context(rows: DataFrame, orders: DataFrame, users: DataFrame, parcels: DataFrame, categories: DataFrame) -> DataFrame:
+def _with_context(
+    rows: DataFrame, key: str, orders: DataFrame, users: DataFrame, parcels: DataFrame, categories: DataFrame
+) -> DataFrame:
     """The narrowest sides come first, so that the widest rows are shuffled least often."""
     orders = extend(orders.drop("user_name"), status_nm=decode("order_status", codes.SITE_ORDER_STATUS))
     parcels = extend(
@@ -66,8 +74,8 @@ def _with_context(rows: DataFrame, orders: DataFrame, users: DataFrame, parcels:
         bag_status_nm=decode("bag_status", codes.PARCEL_RETURN_STATUS, keep_null=True),
     )
     rows = enrich(rows.drop("user_name"), prefixed(users, "usr_", "user_id", "user_name"), "user_id")
-    rows = enrich(rows, prefixed(orders, "order_"), "order_no")
-    rows = enrich(rows, prefixed(parcels, "pkg_"), "pkg_no")
+    rows = enrich(rows, prefixed(orders, "order_"), "order_no", spread_nulls_by=key)
+    rows = enrich(rows, prefixed(parcels, "pkg_"), "pkg_no", spread_nulls_by=key)
     return enrich(rows, categories.withColumnRenamed("ctgy_id", "category_id"), "category_id")
 
 
@@ -90,7 +98,8 @@ def build_wide_site_lines(
         .join(physical.drop("pkg_no"), "item_no")
         .join(milestones.withColumnRenamed("ord_line_no", "item_no"), "item_no", "left")
     )
-    return _with_context(enrich(rows, dropship.withColumnRenamed("id", "plugin_line_id"), "plugin_line_id"), **context)
+    rows = enrich(rows, dropship.withColumnRenamed("id", "plugin_line_id"), "plugin_line_id", spread_nulls_by="item_no")
+    return _with_context(rows, "item_no", **context)
 
 
 WIDE_SITE_LINES = Snapshot(
@@ -107,19 +116,24 @@ WIDE_SITE_LINES = Snapshot(
 
 
 def build_wide_dropship_lines(
-    mart: DataFrame, details: DataFrame, shares: DataFrame, site_lines: DataFrame, milestones: DataFrame, **context: DataFrame
+    mart: DataFrame,
+    details: DataFrame,
+    shares: DataFrame,
+    site_lines: DataFrame,
+    milestones: DataFrame,
+    **context: DataFrame,
 ) -> DataFrame:
     """Weight is shared within the order and fees within the parcel. Lines that bear no fees get nulls for both."""
     rows = mart.join(details, "id").join(shares.select("id", "wt_alloc_rate", "vol_alloc_rate"), "id", "left")
     site_sides = site_lines.drop("pkg_no", "plugin_line_id", "user_id").withColumnRenamed("item_no", "site_line_no")
     rows = extend(
-        enrich(rows, site_sides, "site_line_no"),
+        enrich(rows, site_sides, "site_line_no", spread_nulls_by="id"),
         user_id="coalesce(ds_user_id, ds_order_user_id)",
         ord_line_no="coalesce(site_line_no, ds_site_line_no)",
     )
-    rows = _with_context(enrich(rows, milestones, "ord_line_no").drop("ord_line_no"), **context)
+    rows = enrich(rows, milestones, "ord_line_no", spread_nulls_by="id").drop("ord_line_no")
     return extend(
-        rows,
+        _with_context(rows, "id", **context),
         **{f"alloc_{amount}": part_of(f"pkg_{amount}", "fee_alloc_rate") for amount in PARCEL_AMOUNTS},
         alloc_wt=part_of("if(pkg_use_volume_weight = 0, pkg_act_weight, 0)", "wt_alloc_rate"),
         alloc_vol=part_of("if(pkg_use_volume_weight = 1, pkg_act_weight, 0)", "vol_alloc_rate"),

@@ -16,7 +16,7 @@ from tradequay.operators.allocation import allocate, allocate_exact
 from tradequay.operators.joins import enrich, reconcile
 from tradequay.operators.lookups import convert_currency
 from tradequay.operators.ranking import pick_one
-from tradequay.operators.shaping import conform, extend, gate, override
+from tradequay.operators.shaping import conform, extend, gate, override, prefixed
 from tradequay.operators.skew import SaltedGroups
 from tradequay.plans.catalog.categories import CATEGORIES
 from tradequay.plans.jobs import Snapshot, Stored, View
@@ -33,11 +33,15 @@ GMV_FEE = "total_amount_pre"
 
 
 def _site_line_is_abnormal() -> Column:
-    return F.col("goods_status").isin(*codes.ABNORMAL_SITE_LINE) | F.col("order_status").isin(*codes.ABNORMAL_SITE_ORDER)
+    return F.col("goods_status").isin(*codes.ABNORMAL_SITE_LINE) | F.col("order_status").isin(
+        *codes.ABNORMAL_SITE_ORDER
+    )
 
 
 def _dropship_line_is_abnormal() -> Column:
-    return any_of(["del_flag = 1", *(F.col(name).isin(*codes.ABNORMAL_DROPSHIP) for name in ("status", "ds_order_status"))])
+    return any_of(
+        ["del_flag = 1", *(F.col(name).isin(*codes.ABNORMAL_DROPSHIP) for name in ("status", "ds_order_status"))]
+    )
 
 
 def _with_parcel_verdict(parcels: DataFrame) -> DataFrame:
@@ -66,9 +70,13 @@ def build_gated_site_lines(
     rows = allocate_exact(rows, groups, "item_ord_amt", [GMV_FEE], order="item_no")
     rows = enrich(rows, conform(orders, "order_no", "order_status", ord_crt_time="create_time"), "order_no")
     dropship_sides = conform(
-        dropship_lines, "outer_amount", "outer_currency", plugin_line_id="id", dropship_abnormal=_dropship_line_is_abnormal()
+        dropship_lines,
+        "outer_amount",
+        "outer_currency",
+        plugin_line_id="id",
+        dropship_abnormal=_dropship_line_is_abnormal(),
     )
-    rows = enrich(rows, dropship_sides, "plugin_line_id")
+    rows = enrich(rows, dropship_sides, "plugin_line_id", spread_nulls_by="item_no")
     history = conform(milestones, "wh_stock_in_time", item_no="ord_line_no", returned=_was_returned())
     rules = [_site_line_is_abnormal(), "dropship_abnormal", "parcel_abnormal", "returned", "rtn_amt > 0"]
     return _with_gmv(rows.join(history, "item_no", "left"), "item_ord_amt - disc_amt", rules).select(
@@ -111,7 +119,14 @@ def site_line_gmv(spark: SparkSession, source_dir: str, config: RunConfig = DEFA
     """One row per site order line, with its exact part of the parcel fee, its GMV, category and store-side amount."""
     mart = StandaloneRun(spark, source_dir, config).publish(SITE_LINE_MART)
     return mart.select(
-        "item_no", "pkg_no", f"alloc_{GMV_FEE}", "is_gmv_abn", *GMV_COLUMNS, "ds_item_amt_cny", "lvl1_ctgy_id", "wh_stock_in_time"
+        "item_no",
+        "pkg_no",
+        f"alloc_{GMV_FEE}",
+        "is_gmv_abn",
+        *GMV_COLUMNS,
+        "ds_item_amt_cny",
+        "lvl1_ctgy_id",
+        "wh_stock_in_time",
     )
 
 
@@ -135,7 +150,8 @@ def build_dropship_line_mart(
     site_sides = conform(latest, id="plugin_line_id", site_line_no="item_no", site_abnormal=_site_line_is_abnormal())
     rows = lines.drop("site_line_no").join(site_sides, "id", "left")
     rows = extend(rows, ord_line_no="coalesce(site_line_no, pur_line_no)")
-    rows = enrich(rows, conform(milestones.where(_was_returned()), "ord_line_no", returned="true"), "ord_line_no")
+    returns = conform(milestones.where(_was_returned()), "ord_line_no", returned="true")
+    rows = enrich(rows, returns, "ord_line_no", spread_nulls_by="id")
 
     refunded = "return_amount > 0 OR refund_nums > 0 OR refund_stock_nums > 0"
     rules = [_dropship_line_is_abnormal(), "site_abnormal", "parcel_abnormal", "returned", refunded]
@@ -162,19 +178,27 @@ def dropship_line_gmv(spark: SparkSession, source_dir: str, config: RunConfig =
 
 
 def build_reconciled_lines(site: DataFrame, dropship: DataFrame) -> DataFrame:
-    """Line up two marts of any width. A column of both is the site line's unless that is null.
+    """Line up two marts of any width. A drop-ship line that several site lines link to comes once for each.
 
-    GMV goes the other way: what the merchant paid counts, unless the paired site line is abnormal. A drop-ship
-    line that several site lines link to comes once for each of them.
+    A column of both marts is the site line's; only the parcel is taken from the drop-ship line if the site line
+    has none. GMV goes the other way: what the merchant paid counts, unless the paired site line is abnormal.
     """
-    values = [name for name in dropship.columns if name != "id"]
-    pairs = reconcile(
-        site.withColumnRenamed("plugin_line_id", "id"), conform(dropship, "id", dropship=F.struct(*values)), "id"
-    )
-    columns = {name: name for name in site.columns if name not in ("item_no", "plugin_line_id")}
-    columns |= {name: f"coalesce({columns.get(name, 'NULL')}, dropship.{name})" for name in values}
-    columns |= {name: f"CASE WHEN is_gmv_abn = 1 THEN 0 WHEN in_one THEN dropship.{name} ELSE {name} END" for name in GMV_COLUMNS}
-    columns["is_gmv_abn"] = "greatest(is_gmv_abn, dropship.is_gmv_abn)"
+    pairs = reconcile(site.withColumnRenamed("plugin_line_id", "id"), prefixed(dropship, "dropship_", "id"), "id")
+
+    def reconciled(name: str) -> str:
+        if name not in dropship.columns:
+            return name
+        if name not in site.columns:
+            return f"dropship_{name}"
+        if name in GMV_COLUMNS:
+            return f"CASE WHEN is_gmv_abn = 1 THEN 0 WHEN in_one THEN dropship_{name} ELSE {name} END"
+        if name == "is_gmv_abn":
+            return "greatest(is_gmv_abn, dropship_is_gmv_abn)"
+        site_decides = "pkg_no IS NOT NULL" if name.startswith("pkg_") else "in_many"
+        return f"if({site_decides}, {name}, dropship_{name})"
+
+    names = dict.fromkeys([*site.columns, *dropship.columns])
+    columns = {name: reconciled(name) for name in names if name not in ("item_no", "plugin_line_id", "id")}
     return conform(
         extend(pairs, ds_line_id="if(in_one, id, NULL)"),
         "item_no",
@@ -194,4 +218,6 @@ def order_line_reconciliation(spark: SparkSession, source_dir: str, config: RunC
     """Site and drop-ship lines paired up, with the unmatched of both and one GMV for each row."""
     run = StandaloneRun(spark, source_dir, config)
     run.write_all([SITE_LINE_MART, DROPSHIP_LINE_MART])
-    return run.publish(RECONCILED_LINES).select("item_no", "ds_line_id", "ord_rel_id", "is_ds_ord", "pkg_no", *GMV_COLUMNS)
+    return run.publish(RECONCILED_LINES).select(
+        "item_no", "ds_line_id", "ord_rel_id", "is_ds_ord", "pkg_no", *GMV_COLUMNS
+    )

@@ -1,4 +1,5 @@
--- uses: parcel_fee_allocation, site_order_snapshot, dropship_currency_conversion, category_dimension, line_milestones_daily
+-- uses: parcel_fee_allocation, site_order_snapshot, dropship_currency_conversion
+-- uses: category_dimension, line_milestones_daily
 WITH judged AS (
     SELECT l.item_no, pkg_no, alloc_total_amount_pre, ds_item_amt_cny, lvl1_ctgy_id, wh_stock_in_time,
            coalesce(round(write_price, 4) * l.nums, 0) - coalesce(round(discount_amount, 4), 0) AS goods,

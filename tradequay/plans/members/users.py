@@ -49,7 +49,9 @@ def build_users(profiles: DataFrame, levels: DataFrame, countries: DataFrame, ad
     rows = enrich(profiles, conform(levels, level_id="id", lvl_nm="name"), "level_id")
     rows = enrich(rows, summarize(declared, "register_country", cntry_cd="min(cntry_cd)"), "register_country")
     rows = enrich(rows, conform(addresses, "reg_ip", located="struct(cntry_cd, prov, city)"), "reg_ip")
-    return extend(rows, **{name: f"coalesce({name}, located.{name})" for name in ("cntry_cd", "prov", "city")}).drop("located")
+    return extend(
+        rows, **{name: f"coalesce({name}, located.{name})" for name in ("cntry_cd", "prov", "city")}
+    ).drop("located")
 
 
 _PROFILES = View(build_profiles, members=raw.MEMBERS)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradequay.operators.aggregates import summarize
-from tradequay.sources.scratch import materialize_measured
+from tradequay.sources.scratch import materialize_measured, scratch_dir
 
 HASHED_FEATURES = 2**14
 MAX_ITERATIONS = 30
@@ -32,7 +32,13 @@ def _hashed(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _settings(rows: int) -> dict:
-    return {"weightCol": "rows", "regParam": PRIOR_ROWS / rows, "standardization": False, "maxIter": MAX_ITERATIONS, "tol": 1e-4}
+    return {
+        "weightCol": "rows",
+        "regParam": PRIOR_ROWS / rows,
+        "standardization": False,
+        "maxIter": MAX_ITERATIONS,
+        "tol": 1e-4,
+    }
 
 
 def predict_mean(train: DataFrame, score: DataFrame, features: Sequence[str], target: str, default: float) -> DataFrame:
@@ -52,6 +58,9 @@ def predict_probability(train: DataFrame, score: DataFrame, features: Sequence[s
     rows, positives = seen["rows"] or 0, seen["positives"] or 0
     if positives in (0, rows):
         return score.withColumn("prediction", F.lit((positives + 1) / (rows + 2)))
-    model = LogisticRegression(labelCol=label, predictionCol="", **_settings(rows)).fit(_hashed(cells, features))
-    scored = model.transform(_hashed(score, features))
+    model = LogisticRegression(labelCol=label, **_settings(rows)).fit(_hashed(cells, features))
+    # A fitted model holds on to its session, which cannot always be sent to executors. A saved one does not.
+    path = scratch_dir(score.sparkSession, "model")
+    model.save(path)
+    scored = LogisticRegressionModel.load(path).transform(_hashed(score, features))
     return scored.select(*score.columns, vector_to_array(F.col("probability"))[1].alias("prediction"))

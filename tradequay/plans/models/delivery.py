@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.text import before_remark, non_empty
-from tradequay.functions.times import SECONDS_PER_DAY, from_epoch_micros, midnight, seconds_between
+from tradequay.functions.times import days_between, from_epoch_micros, midnight
 from tradequay.operators.shaping import conform
 from tradequay.plans.jobs import Snapshot
 from tradequay.plans.lookups.countries import country_key
@@ -28,7 +28,7 @@ def build_delivery_times(parcels: DataFrame, config: RunConfig) -> DataFrame:
     Fitting its logarithm keeps predictions positive and near the median, so a few lost parcels don't drag them up.
     """
     delivered = from_epoch_micros(f"try_multiply(array_max({LIVE_TRACKS}.delivery_time), 1000)")
-    days = seconds_between("send_time", delivered).cast("double") / SECONDS_PER_DAY
+    days = days_between("send_time", delivered)
     features = {
         "carrier": non_empty(before_remark("logistic")),
         "route": non_empty(before_remark("line_name")),

@@ -14,8 +14,7 @@ from tradequay.operators.aggregates import summarize
 from tradequay.operators.joins import enrich
 from tradequay.operators.shaping import conform, extend
 from tradequay.plans.jobs import Whole
-from tradequay.plans.runs import StandaloneRun
-from tradequay.plans.tracking.scans import CLEAN_SCANS
+from tradequay.plans.tracking.scans import CLEAN_SCANS, tracking_run
 from tradequay.sources.scratch import materialize, materialize_measured
 
 STAGES = 7
@@ -37,10 +36,11 @@ def _text_sightings(scans: DataFrame) -> DataFrame:
     Every journey has the same total weight, so a stand-in waybill with a huge history sways nothing.
     """
     journeys = summarize(scans, "express_no", steps="count(event_time)")
+    journey_weight = f"if(pkg_stat = {PARCEL_RECEIVED}, 1D, {UNFINISHED_JOURNEY_WEIGHT})"
     rows = extend(
         enrich(scans.where("description_masked != ''"), journeys, "express_no"),
         wording=_wording(),
-        weight=f"if(event_time IS NULL OR steps < 2, NULL, if(pkg_stat = {PARCEL_RECEIVED}, 1D, {UNFINISHED_JOURNEY_WEIGHT}) / steps)",
+        weight=f"if(event_time IS NULL OR steps < 2, NULL, {journey_weight} / steps)",
     )
     return summarize(
         rows,
@@ -55,7 +55,9 @@ def _text_sightings(scans: DataFrame) -> DataFrame:
 def _stage_borders(wordings: DataFrame) -> list[float]:
     """The values of progress at which one stage ends and the next begins, by weighted k-means."""
     points = conform(wordings.where("weight > 0"), "weight", point="rint(progress * 1000) / 1000")
-    points, seen = materialize_measured(summarize(points, "point", weight="sum(weight)"), "stage-points", points="count(*)")
+    points, seen = materialize_measured(
+        summarize(points, "point", weight="sum(weight)"), "stage-points", points="count(*)"
+    )
     if seen["points"] < 2:
         return []
     model = KMeans(k=STAGES, weightCol="weight", seed=0).fit(extend(points, features=array_to_vector(F.array("point"))))
@@ -70,7 +72,11 @@ def build_scan_stages(scans: DataFrame) -> DataFrame:
     """
     texts = materialize(_text_sightings(scans), "scan-texts")
     wordings = summarize(
-        texts, "wording", sightings="sum(node_count)", weight="sum(weight)", progress="sum(weighted_progress) / sum(weight)"
+        texts,
+        "wording",
+        sightings="sum(node_count)",
+        weight="sum(weight)",
+        progress="sum(weighted_progress) / sum(weight)",
     )
     progress = F.col("progress")
     passed = [(progress > border).cast("bigint") for border in _stage_borders(wordings)]
@@ -85,6 +91,6 @@ SCAN_STAGES = Whole("scan_text_stage_clusters", build_scan_stages, scans=CLEAN_S
 
 def scan_text_stage_clusters(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each masked scan text with its stage, numbered from dispatch to delivery, and that stage's commonest wording."""
-    run = StandaloneRun(spark, source_dir, config)
+    run = tracking_run(spark, source_dir, config)
     run.write(CLEAN_SCANS)
     return run.publish(SCAN_STAGES)

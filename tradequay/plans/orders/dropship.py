@@ -103,14 +103,17 @@ def build_packed_lines(lines: DataFrame, site_lines: DataFrame) -> DataFrame:
         pur_rate=as_amount("purchase.rate"),
         pur_line_no="purchase.item_no",
     ).drop("purchase", "purchases")
-    return enrich(rows, conform(site_lines, "item_no", pkg_no=last_entry("package_nos")), "item_no")
+    parcels = conform(site_lines, "item_no", pkg_no=last_entry("package_nos"))
+    return enrich(rows, parcels, "item_no", spread_nulls_by="id")
 
 
 def build_dropship_lines(lines: DataFrame, links: DataFrame, platforms: DataFrame, listings: DataFrame) -> DataFrame:
     listing_ids = summarize(conform(listings, "id", outer_goods_id="item_id"), "outer_goods_id", listing_id="max(id)")
     rows = enrich(lines, platforms.withColumnRenamed("shop_id", "outer_shop_id"), "outer_shop_id")
     rows = enrich(rows, listing_ids, "outer_goods_id").join(links, "id", "left")
-    return extend(rows, site_line_no="coalesce(site_line_no, pur_line_no)", shop_pltf_cd="coalesce(shop_pltf_cd, channel)")
+    return extend(
+        rows, site_line_no="coalesce(site_line_no, pur_line_no)", shop_pltf_cd="coalesce(shop_pltf_cd, channel)"
+    )
 
 
 _BEST_LINKS = View(build_best_links, site_lines=raw.ORDER_LINES)
@@ -172,7 +175,10 @@ def build_best_authorizations(lines: DataFrame, authorizations: DataFrame) -> Da
 
 
 BEST_AUTHORIZATIONS = Snapshot(
-    "dropship_best_authorization", build_best_authorizations, lines=ORDERED_DROPSHIP_LINES, authorizations=AUTHORIZATIONS
+    "dropship_best_authorization",
+    build_best_authorizations,
+    lines=ORDERED_DROPSHIP_LINES,
+    authorizations=AUTHORIZATIONS,
 )
 
 

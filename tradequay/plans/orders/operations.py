@@ -93,7 +93,7 @@ def build_observed_milestones(log: DataFrame, days: DayRange, config: RunConfig)
     return labelled.groupBy("ord_line_no").pivot("milestone").agg(F.max("crt_time"))
 
 
-OBSERVED_MILESTONES = Snapshot("line_milestones_initial", build_observed_milestones, log=OPERATION_LOG)
+OBSERVED_MILESTONES = Snapshot("observed_line_milestones", build_observed_milestones, log=OPERATION_LOG)
 
 
 def line_milestones_initial(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradequay.codes import STOCKING_ORDER_TYPES
 from tradequay.config import DEFAULT_CONFIG, RunConfig

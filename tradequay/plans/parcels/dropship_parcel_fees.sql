@@ -8,7 +8,8 @@ WITH shipping AS (
     WHERE coalesce(l.del_flag, 0) = 0 AND coalesce(order_type, 0) NOT IN (2, 4)
 ), cut AS (
     SELECT id, pkg_latest_no,
-           if(pkg_latest_no IS NULL, 0, money * 100000 // nullif(sum(money) OVER (PARTITION BY pkg_latest_no), 0)) AS fee,
+           if(pkg_latest_no IS NULL, 0, money * 100000 // nullif(sum(money) OVER (PARTITION BY pkg_latest_no), 0))
+               AS fee,
            mass * 100000 // nullif(sum(mass) OVER (PARTITION BY order_id), 0) AS wt,
            room * 100000 // nullif(sum(room) OVER (PARTITION BY order_id), 0) AS vol
     FROM shipping

@@ -10,7 +10,7 @@ WITH months AS (
     GROUP BY 1, 2
 )
 SELECT *,
-       (coalesce((tot_gmv * 1000000000)::HUGEINT // nullif((sum(tot_gmv) OVER same_month * 10000)::HUGEINT, 0), 0)::BIGINT
+       (coalesce((tot_gmv * 1000000000)::HUGEINT // nullif((sum(tot_gmv) OVER peers * 10000)::HUGEINT, 0), 0)::BIGINT
         * 0.00001)::DECIMAL(18, 4) AS month_share
 FROM months
-WINDOW same_month AS (PARTITION BY line_month)
+WINDOW peers AS (PARTITION BY line_month)

@@ -29,7 +29,9 @@ def build_lead_times(lines: DataFrame, milestones: DataFrame, orders: DataFrame)
     """A line counts for a stage only if it has both milestones, in the right order."""
     rows = enrich(lines.select("item_no", "order_no"), orders.select("order_no", "storage_no"), "order_no")
     rows = rows.join(milestones.withColumnRenamed("ord_line_no", "item_no"), "item_no")
-    hours = {stage: F.when(F.expr(f"{start} <= {end}"), hours_between(start, end)) for stage, (start, end) in STAGES.items()}
+    hours = {
+        stage: F.when(F.expr(f"{start} <= {end}"), hours_between(start, end)) for stage, (start, end) in STAGES.items()
+    }
     durations = conform(rows, wh_id=as_id("storage_no"), **hours).unpivot("wh_id", list(STAGES), "stage", "hours")
     return summarize(
         durations.where("hours IS NOT NULL"),

@@ -9,7 +9,7 @@ from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.defaults import MISSING_ID, as_total
 from tradequay.operators.aggregates import summarize
 from tradequay.operators.shaping import conform, extend, stack
-from tradequay.plans.jobs import Snapshot
+from tradequay.plans.jobs import Snapshot, Whole
 from tradequay.plans.orders.site import CURRENT_SITE_ORDERS
 from tradequay.plans.payments.facts import PAYMENT_FACTS, TOPUP_FACTS
 from tradequay.plans.runs import StandaloneRun
@@ -29,7 +29,7 @@ def build_cash_summary(payments: DataFrame) -> DataFrame:
     return extend(days, pay_amt_to_date=as_total(F.sum("pay_amt").over(to_date)))
 
 
-CASH_SUMMARY = Snapshot("daily_cash_summary", build_cash_summary, payments=PAYMENT_FACTS)
+CASH_SUMMARY = Whole("daily_cash_summary", build_cash_summary, payments=PAYMENT_FACTS)
 
 
 def daily_cash_summary(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -28,7 +28,7 @@ TOP_PRODUCTS = 10
 
 
 def build_gmv_by_country_month(lines: DataFrame, parcels: DataFrame) -> DataFrame:
-    rows = enrich(lines, conform(parcels, "rcv_cntry_cd", pkg_no="package_no"), "pkg_no")
+    rows = enrich(lines, conform(parcels, "rcv_cntry_cd", pkg_no="package_no"), "pkg_no", spread_nulls_by="item_no")
     return summarize(
         extend(rows, rcv_cntry_cd=as_code("rcv_cntry_cd"), order_month=as_code(month_key("ord_crt_time"))),
         ["rcv_cntry_cd", "order_month"],
@@ -39,7 +39,9 @@ def build_gmv_by_country_month(lines: DataFrame, parcels: DataFrame) -> DataFram
     )
 
 
-GMV_BY_COUNTRY_MONTH = Snapshot("gmv_by_country_month", build_gmv_by_country_month, lines=SITE_GMV, parcels=PARCEL_ROUTES)
+GMV_BY_COUNTRY_MONTH = Snapshot(
+    "gmv_by_country_month", build_gmv_by_country_month, lines=SITE_GMV, parcels=PARCEL_ROUTES
+)
 
 
 def gmv_by_country_month(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -62,7 +64,9 @@ def build_gmv_by_category(lines: DataFrame, categories: DataFrame) -> DataFrame:
         level=F.explode(F.expr("sequence(0, CAST(coalesce(ctgy_lvl, 1) AS int))")),
     )
     steps = extend(steps, ctgy_id="get(path, level - 1)", parent_id="get(path, level - 2)")
-    totals = summarize(steps, ["ctgy_id", "parent_id", "level"], line_cnt="sum(line_cnt)", tot_gmv=as_total("sum(tot_gmv)"))
+    totals = summarize(
+        steps, ["ctgy_id", "parent_id", "level"], line_cnt="sum(line_cnt)", tot_gmv=as_total("sum(tot_gmv)")
+    )
     totals = materialize(totals, "category-totals")
     parents = conform(totals, parent_id="ctgy_id", level="level + 1", parent_gmv="tot_gmv")
     return conform(
@@ -84,7 +88,9 @@ def gmv_by_category_level(spark: SparkSession, source_dir: str, config: RunConfi
 
 
 def build_account_manager_gmv(mart: DataFrame, lines: DataFrame, managers: DataFrame) -> DataFrame:
-    rows = mart.join(lines.select("id", "user_id", "create_time"), "id").join(managers.select("id", "bd_usr_nm"), "id", "left")
+    rows = mart.join(lines.select("id", "user_id", "create_time"), "id").join(
+        managers.select("id", "bd_usr_nm"), "id", "left"
+    )
     months = summarize(
         extend(rows, bd_usr_nm=as_label(non_blank("bd_usr_nm")), line_month=as_code(month_key("create_time"))),
         ["bd_usr_nm", "line_month"],
@@ -115,7 +121,9 @@ def build_top_products(lines: DataFrame, categories: DataFrame) -> DataFrame:
     placed = match(lines, conform(categories, "lvl1_ctgy_id", category_id="ctgy_id"), "category_id")
     # Counting lines without a product as none, rather than filtering them, parses each line's JSON only once.
     sales = summarize(placed, ["lvl1_ctgy_id", "goods_id"], units="sum(nums)", line_cnt="count_if(goods_id != '')")
-    best = top_per_group(sales.where("line_cnt > 0"), "lvl1_ctgy_id", TOP_PRODUCTS, F.desc("units"), F.desc("line_cnt"), "goods_id")
+    best = top_per_group(
+        sales.where("line_cnt > 0"), "lvl1_ctgy_id", TOP_PRODUCTS, F.desc("units"), F.desc("line_cnt"), "goods_id"
+    )
     return best.select("lvl1_ctgy_id", "place", "goods_id", "units", "line_cnt")
 
 

@@ -19,6 +19,10 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in _PACKAGE_DIR.rglob("*.sql")}
 
 
+def statement_names() -> list[str]:
+    return sorted(_files())
+
+
 def statement(name: str) -> str:
     """The named statement, with all that it uses."""
     return with_dependencies(_files()[name].read_text(encoding="utf-8"))

@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradequay.config import DEFAULT_CONFIG, RunConfig
-from tradequay.days import DayRange, ds_of
+from tradequay.days import ONE_DAY, DayRange, ds_of
+from tradequay.errors import WarehouseError
 from tradequay.functions.choices import flag
 from tradequay.functions.columns import Expr
 from tradequay.functions.times import day_key, midnight, parse_strict_time
 from tradequay.operators.aggregates import summarize
 from tradequay.operators.filters import day_slice
 from tradequay.operators.shaping import extend
-from tradequay.plans.runs import StandaloneRun
+from tradequay.plans.runs import Run, StandaloneRun
 from tradequay.sources import raw
 from tradequay.sources.tables import StoredTable
 
@@ -44,6 +45,19 @@ def archive_arrivals(table: StoredTable, scans: DataFrame, days: DayRange) -> No
     _archive(table, day_slice(scans, days, "create_time"), day_key("create_time"))
 
 
+def update_archive(run: Run) -> DataFrame:
+    """Add the scans that arrived since the last run, after a first load if there was none, and report each day."""
+    table, scans = run.stored(SCAN_ARCHIVE), run.table(raw.TRACK_POINTS)
+    done = table.runs.finished_days()
+    if done and run.day < done[0]:
+        raise WarehouseError(f"the scans that arrived before {done[0]} are already part of the first load")
+    with table.runs.record(run.day):
+        if not done:
+            archive_history(table, scans, before=run.day)
+        archive_arrivals(table, scans, DayRange(first=min(run.day, done[-1] + ONE_DAY) if done else run.day))
+    return restatement_report(table.read_history(), since=run.day)
+
+
 def restatement_report(archive: DataFrame, since: date) -> DataFrame:
     """Each day's stored scans, and how many of them arrived from ``since`` on."""
     late = f"count_if(load_id >= {ds_of(since)})"
@@ -52,8 +66,4 @@ def restatement_report(archive: DataFrame, since: date) -> DataFrame:
 
 def late_scan_restatement(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Start the archive, add what arrived from the run date on, and report the days that this restated."""
-    run = StandaloneRun(spark, source_dir, config)
-    table, scans = run.stored(SCAN_ARCHIVE), run.table(raw.TRACK_POINTS)
-    archive_history(table, scans, before=run.day)
-    archive_arrivals(table, scans, DayRange(first=run.day))
-    return restatement_report(table.read_history(), since=run.day)
+    return update_archive(StandaloneRun(spark, source_dir, config))

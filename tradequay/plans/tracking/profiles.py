@@ -20,9 +20,8 @@ from tradequay.operators.profiling import (
 from tradequay.operators.ranking import leaderboard
 from tradequay.operators.shaping import conform, extend, stack
 from tradequay.plans.jobs import Whole
-from tradequay.plans.parcels.facts import PARCEL_ROUTES
 from tradequay.plans.runs import StandaloneRun
-from tradequay.plans.tracking.scans import POINTS, ROUTE, SCAN_IDENTITY, WAYBILLS
+from tradequay.plans.tracking.scans import POINTS, ROUTE, SCAN_IDENTITY, WAYBILLS, tracking_run
 from tradequay.sources import raw
 
 # A text is frequent if at least one scan in this many has it.
@@ -52,9 +51,7 @@ INPUT_PROFILE = Whole("tracking_input_profile", build_input_profile, points=POIN
 
 def tracking_input_profile(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Cardinalities, blanks, repeated scans and invalid times in the study's input, without any raw text."""
-    run = StandaloneRun(spark, source_dir, config)
-    run.write(PARCEL_ROUTES)
-    return run.table(INPUT_PROFILE)
+    return tracking_run(spark, source_dir, config).table(INPUT_PROFILE)
 
 
 def build_status_distribution(scans: DataFrame, waybills: DataFrame) -> DataFrame:

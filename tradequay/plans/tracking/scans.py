@@ -12,10 +12,10 @@ from tradequay.functions.times import hours_between, parse_strict_time
 from tradequay.operators.joins import match
 from tradequay.operators.ranking import pick_one
 from tradequay.operators.redaction import redact
-from tradequay.operators.sequences import dedupe_events, sequence_events
-from tradequay.operators.shaping import conform, extend
-from tradequay.operators.skew import hot_keys
-from tradequay.plans.jobs import Stored, View, Whole
+from tradequay.operators.sequences import dedupe_events, sequence_events, sequence_in_blocks
+from tradequay.operators.shaping import conform, extend, stack
+from tradequay.operators.skew import split_hot
+from tradequay.plans.jobs import Stored, Whole
 from tradequay.plans.parcels.facts import PARCEL_ROUTES
 from tradequay.plans.runs import StandaloneRun
 from tradequay.sources import raw
@@ -36,7 +36,14 @@ def build_waybills(parcels: DataFrame) -> DataFrame:
     return conform(latest, "express_no", *ROUTE, pkg_stat="status")
 
 
-WAYBILLS = View(build_waybills, parcels=Stored(PARCEL_ROUTES, newest=True))
+WAYBILLS = Whole("waybills", build_waybills, parcels=Stored(PARCEL_ROUTES, newest=True))
+
+
+def tracking_run(spark: SparkSession, source_dir: str, config: RunConfig) -> StandaloneRun:
+    """A standalone run that has stored the waybills, which tracking jobs read several times."""
+    run = StandaloneRun(spark, source_dir, config)
+    run.write(WAYBILLS)
+    return run
 
 
 def build_points(scans: DataFrame, waybills: DataFrame) -> DataFrame:
@@ -55,7 +62,9 @@ def tracking_points(spark: SparkSession, source_dir: str, config: RunConfig = DE
 
 
 def build_redacted_texts(scans: DataFrame, config: RunConfig) -> DataFrame:
-    return redact(scans.select("express_no", "change_time", "description"), "description", "description_masked", config.mask_rules)
+    return redact(
+        scans.select("express_no", "change_time", "description"), "description", "description_masked", config.mask_rules
+    )
 
 
 REDACTED_TEXTS = Whole("tracking_text_redaction", build_redacted_texts, scans=raw.TRACK_POINTS)
@@ -66,7 +75,7 @@ def tracking_text_redaction(spark: SparkSession, source_dir: str, config: RunCon
     return StandaloneRun(spark, source_dir, config).table(REDACTED_TEXTS)
 
 
-def build_distinct_scans(points: DataFrame, config: RunConfig) -> DataFrame:
+def distinct_scans(points: DataFrame, config: RunConfig) -> DataFrame:
     """Repeats are dropped before masking, which would make different scans look alike."""
     scans = dedupe_events(points, [*SCAN_IDENTITY, *WAYBILL_ATTRIBUTES], stored_at="create_time")
     scans = redact(scans, "description", "description_masked", config.mask_rules)
@@ -74,17 +83,17 @@ def build_distinct_scans(points: DataFrame, config: RunConfig) -> DataFrame:
     return extend(scans, invalid_event_time=flag("event_time IS NULL"))
 
 
+def distinct_scan_parts(points: DataFrame, config: RunConfig) -> list[DataFrame]:
+    """The clean scans without their numbering: those of ordinary waybills, then those of hot ones, if any."""
+    return [distinct_scans(part, config) for part in split_hot(points, "express_no")]
+
+
 def build_clean_scans(points: DataFrame, config: RunConfig) -> DataFrame:
     """Carriers file unreadable labels under a stand-in waybill, so one history can be a large part of the table."""
-    sequenced = sequence_events(
-        build_distinct_scans(points, config),
-        "express_no",
-        SCAN_ORDER,
-        carry=["event_time", "description_masked"],
-        hot=hot_keys(points, "express_no"),
-    )
+    ordinary, *hot = distinct_scan_parts(points, config)
+    history = ("express_no", SCAN_ORDER, ["event_time", "description_masked"])
     return conform(
-        sequenced,
+        stack(sequence_events(ordinary, *history), *(sequence_in_blocks(scans, *history) for scans in hot)),
         "express_no",
         "event_seq",
         *WAYBILL_ATTRIBUTES,
@@ -103,9 +112,8 @@ def build_clean_scans(points: DataFrame, config: RunConfig) -> DataFrame:
 
 
 CLEAN_SCANS = Whole("tracking_clean", build_clean_scans, points=POINTS)
-DISTINCT_SCANS = Stored(CLEAN_SCANS, otherwise=View(build_distinct_scans, points=POINTS))
 
 
 def tracking_clean(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each waybill's distinct scans, masked and numbered, with their neighbours and the hours since the last."""
-    return StandaloneRun(spark, source_dir, config).publish(CLEAN_SCANS).drop("copy_cnt")
+    return tracking_run(spark, source_dir, config).publish(CLEAN_SCANS).drop("copy_cnt")

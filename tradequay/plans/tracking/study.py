@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,18 +17,19 @@ from tradequay.operators.aggregates import disagrees, percentiles, summarize
 from tradequay.operators.joins import exists, match
 from tradequay.operators.profiling import check_redaction, check_sequence, metrics
 from tradequay.operators.ranking import quota_sample, top_per_group
-from tradequay.operators.shaping import stack
+from tradequay.operators.shaping import extend, stack
 from tradequay.plans.jobs import View, Whole
 from tradequay.plans.runs import StandaloneRun
 from tradequay.plans.tracking.scans import (
     CLEAN_SCANS,
-    DISTINCT_SCANS,
     POINTS,
     ROUTE,
     SCAN_ORDER,
     WAYBILL_ATTRIBUTES,
     WAYBILLS,
     build_points,
+    distinct_scan_parts,
+    tracking_run,
 )
 from tradequay.sources import raw
 from tradequay.sources.scratch import materialize
@@ -52,32 +55,52 @@ THIN_TIERS = ("LOW", "SPARSE")
 ROUTES_PER_THIN_TIER = 3
 
 
-def build_shipments(scans: DataFrame) -> DataFrame:
-    """One aggregation; the first and last text ride along with the least and greatest sort key."""
-    in_order = F.struct(*SCAN_ORDER)
+def waybill_totals(scans: DataFrame) -> DataFrame:
+    """Scans reduced per waybill and attributes. The first and last text ride along with the sort key."""
     return summarize(
-        scans,
-        "express_no",
-        **{name: F.max(name) for name in WAYBILL_ATTRIBUTES},
+        extend(scans, place=F.struct(*SCAN_ORDER)),
+        ["express_no", *WAYBILL_ATTRIBUTES],
         node_count="count(*)",
-        first_event_time="min(event_time)",
+        first="min(place)",
+        last="max(place)",
         last_event_time="max(event_time)",
-        total_elapsed_hours=hours_between("min(event_time)", "max(event_time)"),
-        first_description_masked=F.min(in_order)["description_masked"],
-        last_description_masked=F.max(in_order)["description_masked"],
-        missing_description_count="count_if(coalesce(description_masked, '') = '')",
-        missing_event_time_count="sum(invalid_event_time)",
-        exact_duplicate_count="sum(copy_cnt - 1)",
+        without_text="count_if(coalesce(description_masked, '') = '')",
+        without_time="sum(invalid_event_time)",
+        copy_cnt="sum(copy_cnt)",
+    )
+
+
+def build_shipments(totals: DataFrame) -> DataFrame:
+    """A waybill has several rows of totals only if its scans disagree on its attributes."""
+    return summarize(
+        totals,
+        "express_no",
+        **{name: F.max(name) for name in WAYBILL_ATTRIBUTES},
+        node_count="sum(node_count)",
+        first_event_time="min(first).event_time",
+        last_event_time="max(last_event_time)",
+        total_elapsed_hours=hours_between("min(first).event_time", "max(last_event_time)"),
+        first_description_masked="min(first).description_masked",
+        last_description_masked="max(last).description_masked",
+        missing_description_count="sum(without_text)",
+        missing_event_time_count="sum(without_time)",
+        exact_duplicate_count="sum(copy_cnt - node_count)",
         metadata_conflict_flag=F.greatest(disagrees("pkg_stat"), *(disagrees(non_blank(name)) for name in ROUTE)),
     )
 
 
-SHIPMENTS = Whole("shipment_summary", build_shipments, scans=DISTINCT_SCANS)
+SHIPMENTS = Whole("shipment_summary", build_shipments, totals=View(waybill_totals, scans=CLEAN_SCANS))
+
+
+def _from_points(run: StandaloneRun, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A summary of the clean scans that is additive over waybills, without numbering or storing those scans."""
+    return stack(*map(summary, distinct_scan_parts(run.table(POINTS), run.config)))
 
 
 def shipment_summary(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per waybill: scan count, time span, first and last text, and missing and repeated scans."""
-    return StandaloneRun(spark, source_dir, config).publish(SHIPMENTS)
+    run = tracking_run(spark, source_dir, config)
+    return run.publish(SHIPMENTS, totals=_from_points(run, waybill_totals))
 
 
 def _sample_level() -> Column:
@@ -108,25 +131,34 @@ ROUTE_PROFILE = Whole("route_profile", build_route_profile, shipments=SHIPMENTS)
 
 def route_profile(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per carrier, route and country, with volumes, transit percentiles and a sampling tier."""
-    return StandaloneRun(spark, source_dir, config).publish(ROUTE_PROFILE)
+    run = tracking_run(spark, source_dir, config)
+    return run.publish(ROUTE_PROFILE, shipments=build_shipments(_from_points(run, waybill_totals)))
 
 
-def build_description_dictionary(scans: DataFrame) -> DataFrame:
-    """Rolled up in steps, since four distinct counts in one would copy every scan five times.
-
-    A waybill has one route, so waybill counts add up across routes.
-    """
-    by_route = summarize(
+def text_sightings(scans: DataFrame) -> DataFrame:
+    """Scans and waybills per text, route and place. A waybill counts at one place only, so the counts add up."""
+    by_waybill = summarize(
         scans,
-        ["description_masked", *ROUTE],
+        ["express_no", "description_masked", *ROUTE],
         node_count="count(*)",
-        tracking_count="count(DISTINCT express_no)",
         first_seen_time="min(event_time)",
         last_seen_time="max(event_time)",
         position="max(position)",
     )
     return summarize(
-        by_route,
+        by_waybill,
+        ["description_masked", *ROUTE, "position"],
+        node_count="sum(node_count)",
+        tracking_count="count(*)",
+        first_seen_time="min(first_seen_time)",
+        last_seen_time="max(last_seen_time)",
+    )
+
+
+def build_description_dictionary(sightings: DataFrame) -> DataFrame:
+    """Distinct counts copy their input once each, so they are taken only after the scans have been rolled up."""
+    return summarize(
+        sightings,
         "description_masked",
         node_count="sum(node_count)",
         tracking_count="sum(tracking_count)",
@@ -139,12 +171,15 @@ def build_description_dictionary(scans: DataFrame) -> DataFrame:
     )
 
 
-DESCRIPTIONS = Whole("description_dictionary", build_description_dictionary, scans=DISTINCT_SCANS)
+DESCRIPTIONS = Whole(
+    "description_dictionary", build_description_dictionary, sightings=View(text_sightings, scans=CLEAN_SCANS)
+)
 
 
 def description_dictionary(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per masked scan text, with its frequency, reach, first and last sighting, and examples."""
-    return StandaloneRun(spark, source_dir, config).publish(DESCRIPTIONS)
+    run = tracking_run(spark, source_dir, config)
+    return run.publish(DESCRIPTIONS, sightings=_from_points(run, text_sightings))
 
 
 def choose_waybills(waybills: DataFrame) -> DataFrame:
@@ -159,7 +194,14 @@ def choose_waybills(waybills: DataFrame) -> DataFrame:
 
 def build_sample(scans: DataFrame, chosen: DataFrame) -> DataFrame:
     return match(scans, chosen.select("express_no", "sample_level"), "express_no").select(
-        "express_no", "event_seq", "sample_level", *WAYBILL_ATTRIBUTES, "event_time", "position", "description_masked", "gap_hours"
+        "express_no",
+        "event_seq",
+        "sample_level",
+        *WAYBILL_ATTRIBUTES,
+        "event_time",
+        "position",
+        "description_masked",
+        "gap_hours",
     )
 
 
@@ -179,7 +221,12 @@ def shipment_sample(spark: SparkSession, source_dir: str, config: RunConfig = DE
 
 
 def build_study_validation(
-    points: DataFrame, clean: DataFrame, shipments: DataFrame, routes: DataFrame, descriptions: DataFrame, sample: DataFrame
+    points: DataFrame,
+    clean: DataFrame,
+    shipments: DataFrame,
+    routes: DataFrame,
+    descriptions: DataFrame,
+    sample: DataFrame,
 ) -> DataFrame:
     """Leftover contact data is looked for with the default patterns, whatever masks were configured."""
     summed = ("node_count", "missing_description_count", "missing_event_time_count", "exact_duplicate_count")
@@ -214,6 +261,6 @@ STUDY_VALIDATION = Whole("tracking_study_validation", build_study_validation, **
 
 def tracking_study_validation(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write the study's six tables, then measure them: row counts, control totals, sequences and leftover data."""
-    run = StandaloneRun(spark, source_dir, config)
+    run = tracking_run(spark, source_dir, config)
     run.write_all(STUDY_TABLES.values())
     return run.table(STUDY_VALIDATION)

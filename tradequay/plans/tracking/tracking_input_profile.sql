@@ -30,6 +30,6 @@ WITH filled AS (
     FROM filled
 )
 SELECT metric, n,
-       if(metric LIKE 'blank%', n * 10000000 // (SELECT nullif("rows", 0) FROM measured) * 0.00001, NULL)::DECIMAL(18, 4)
-           AS pct
+       if(metric LIKE 'blank%', n * 10000000 // (SELECT nullif("rows", 0) FROM measured) * 0.00001,
+          NULL)::DECIMAL(18, 4) AS pct
 FROM measured UNPIVOT (n FOR metric IN (COLUMNS(*)))

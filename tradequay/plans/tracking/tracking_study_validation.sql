@@ -6,7 +6,8 @@ UNION ALL SELECT 'rows_route_profile', count(*) FROM route_volumes
 UNION ALL SELECT 'rows_description_dictionary', count(*) FROM description_dictionary
 UNION ALL SELECT 'rows_shipment_sample', count(*) FROM shipment_sample
 UNION ALL SELECT 'sum_' || name, n
-    FROM (SELECT coalesce(sum(COLUMNS('_count$')), 0)::BIGINT FROM shipment_summary) UNPIVOT (n FOR name IN (COLUMNS(*)))
+    FROM (SELECT coalesce(sum(COLUMNS('_count$')), 0)::BIGINT FROM shipment_summary)
+    UNPIVOT (n FOR name IN (COLUMNS(*)))
 UNION ALL SELECT 'routes_' || lower(tier), (SELECT count(*) FROM route_volumes WHERE sample_level = tier)
     FROM unnest(['HIGH', 'MEDIUM', 'LOW', 'SPARSE']) AS tiers(tier)
 UNION ALL SELECT 'sampled_waybills', count(DISTINCT express_no) FROM shipment_sample

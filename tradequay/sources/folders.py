@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -32,11 +34,15 @@ class Folder:
 
     def partition_values(self, column: str) -> list[str]:
         """The sorted values of the ``column=value`` folders directly inside."""
+        return sorted(name.removeprefix(f"{column}=") for name in self._names() if name.startswith(f"{column}="))
+
+    def any_data_file(self) -> str | None:
+        """The name of one data file inside. Spark never reuses a name, so it tells one write from the next."""
+        return next((name for name in self._names() if not name.startswith(("_", "."))), None)
+
+    def _names(self) -> Iterator[str]:
         system, path = self._locate()
-        if not system.exists(path):
-            return []
-        names = (status.getPath().getName() for status in system.listStatus(path))
-        return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+        return (status.getPath().getName() for status in (system.listStatus(path) if system.exists(path) else ()))
 
     def read_text(self, name: str) -> str:
         system, path = self._locate(name)

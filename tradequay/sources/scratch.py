@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tradequay.errors import WarehouseError
 from tradequay.functions.columns import Expr, aliased
@@ -31,7 +30,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize_measured(df: DataFrame, label: str, **measures: Expr) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`materialize`, with whole-table aggregates taken during the same pass."""
-    observation = Observation()
-    return materialize(df.observe(observation, *aliased(measures)), label), observation.get
+def materialize_measured(df: DataFrame, label: str, **measures: Expr) -> tuple[DataFrame, Row]:
+    """:func:`materialize`, and one row of aggregates over what was written."""
+    rows = materialize(df, label)
+    return rows, rows.agg(*aliased(measures)).first()

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,18 +85,13 @@ class StoredTable:
         Rows are first rebalanced by day, which gives a quiet day one file and a busy day many. Pass
         ``clustered`` to save that shuffle when they already lie by day.
         """
-        self.declare(df)
-        stale = {ds for ds in self.stored_days() if ds in days and ds.isdigit()}
+        self.declare(df.drop("ds"))
+        old_files = {ds: self.partition(ds).any_data_file() for ds in self.stored_days() if ds in days}
         rows = df.where(ds_in("ds", days))
-        rows = rows if clustered else rows.hint("rebalance", "ds")
-        if stale:
-            written = Observation()
-            self._overwrite_touched(rows.observe(written, F.collect_set("ds").alias("days")), "ds")
-            no_rows = self.spark.createDataFrame([], df.drop("ds").schema).limit(0)
-            for ds in stale.difference(written.get["days"]):
-                self._writer(no_rows, "overwrite").save(self.partition(ds).path)
-        else:
-            self._overwrite_touched(rows, "ds")
+        self._overwrite_touched(rows if clustered else rows.hint("rebalance", "ds"), "ds")
+        for ds, old_file in old_files.items():
+            if old_file and self.partition(ds).exists(old_file):
+                self._writer(df.drop("ds").limit(0), "overwrite").save(self.partition(ds).path)
         for day in days if days.bounded else ():
             self.partition(day).create()
 
@@ -106,12 +101,12 @@ class StoredTable:
         Each load has its own folder within a day. So no stored row is rewritten, other days are not touched, and
         writing a load again only replaces its own rows.
         """
-        self.declare(df)
+        self.declare(df.drop("ds"))
         self._overwrite_touched(df.hint("rebalance", "ds"), "ds", "load_id")
 
     def declare(self, df: DataFrame) -> None:
-        """Record the table's columns. From here on it can be read, even without rows."""
-        schema = StructType([field for field in df.schema if field.name != "ds"]).json()
+        """Record the table's columns, apart from its ``ds`` partitions. It can then be read, even without rows."""
+        schema = df.schema.json()
         if not self.folder.exists(_SCHEMA_FILE) or self.folder.read_text(_SCHEMA_FILE) != schema:
             self.folder.write_text(_SCHEMA_FILE, schema)
 
@@ -150,6 +145,8 @@ class StoredTable:
         return rows
 
     def _write_one_day(self, df: DataFrame, day: date, mode: str) -> None:
+        if "ds" in df.columns:
+            raise ValueError("a day's rows cannot have a column ds of their own")
         self.declare(df)
         partition = self.partition(day)
         self._writer(df, mode).save(partition.path)

@@ -15,6 +15,7 @@ from tradequay.operators.ranking import pick_one
 from tradequay.operators.sequences import join_spans
 from tradequay.operators.shaping import conform, extend, stack_tagged
 from tradequay.plans.clickstream.behavior import flatten_events
+from tradequay.plans.jobs import View
 from tradequay.plans.runs import Run, StandaloneRun
 from tradequay.sources import raw
 from tradequay.streaming.streams import Stream, UpsertStream
@@ -45,29 +46,30 @@ class EventLandingStream(Stream):
             for name, rows in self.outputs(arriving, run.config).items()
         }
 
-    def read(self, run: Run) -> DataFrame:
-        """Both outputs, told apart by ``output``."""
+    def written(self, run: Run) -> dict[str, DataFrame]:
+        """The committed rows of each output."""
         shapes = self.outputs(run.spark.createDataFrame([], self.source.schema), run.config)
-        written = {name: run.spark.read.schema(shape.schema).parquet((self.folder(run) / name).path) for name, shape in shapes.items()}
-        return extend(stack_tagged(written, "output"), ds="coalesce(ds, '')")
-
+        return {
+            name: run.spark.read.schema(shape.schema).parquet((self.folder(run) / name).path).fillna({"ds": ""})
+            for name, shape in shapes.items()
+        }
 
-EVENT_LANDING = EventLandingStream("stream_event_landing", raw.APP_EVENTS)
+    def read(self, run: Run) -> DataFrame:
+        return summarize(
+            stack_tagged(self.written(run), "output"),
+            "ds",
+            landed_cnt="count_if(output = 'landed')",
+            rejected_cnt="count_if(output = 'rejected')",
+            session_cnt="count(DISTINCT user_pseudo_id, sess_id)",
+        )
 
 
-def landing_counts(written: DataFrame) -> DataFrame:
-    return summarize(
-        written,
-        "ds",
-        landed_cnt="count_if(output = 'landed')",
-        rejected_cnt="count_if(output = 'rejected')",
-        session_cnt="count(DISTINCT user_pseudo_id, sess_id)",
-    )
+EVENT_LANDING = EventLandingStream("stream_event_landing", raw.APP_EVENTS)
 
 
 def stream_event_landing(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Land and flatten the events; return each export day's landed rows, rejected rows and sessions."""
-    return landing_counts(EVENT_LANDING.process(StandaloneRun(spark, source_dir, config)))
+    return EVENT_LANDING.process(StandaloneRun(spark, source_dir, config))
 
 
 def _hourly_totals(events: DataFrame) -> DataFrame:
@@ -117,17 +119,19 @@ _ACTIVITY_COUNTS = {"event_cnt": "sum(event_cnt)", "purchase_cnt": "sum(purchase
 
 
 def _merge_activity(slots: DataFrame) -> DataFrame:
-    return summarize(slots, ["user_pseudo_id", "slot"], start_time="min(start_time)", end_time="max(end_time)", **_ACTIVITY_COUNTS)
+    return summarize(
+        slots, ["user_pseudo_id", "slot"], start_time="min(start_time)", end_time="max(end_time)", **_ACTIVITY_COUNTS
+    )
 
 
-DEVICE_ACTIVITY = UpsertStream("stream_device_visits", raw.APP_EVENTS, _as_activity, _merge_activity)
+def device_visits(states: DataFrame) -> DataFrame:
+    """Visits are formed on reading, so a late event can join two without anything stored being taken back."""
+    return join_spans(states, "user_pseudo_id", VISIT_IDLE_SECONDS, **_ACTIVITY_COUNTS)
 
 
-def device_visits(activity: DataFrame) -> DataFrame:
-    """Visits are formed on reading, so a late event can join two without anything stored being taken back."""
-    return join_spans(activity, "user_pseudo_id", VISIT_IDLE_SECONDS, **_ACTIVITY_COUNTS)
+DEVICE_VISITS = UpsertStream("stream_device_visits", raw.APP_EVENTS, _as_activity, _merge_activity, View(device_visits))
 
 
 def stream_device_visits(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each device's visits, which end after thirty idle minutes; those still open are included."""
-    return device_visits(DEVICE_ACTIVITY.process(StandaloneRun(spark, source_dir, config)))
+    return DEVICE_VISITS.process(StandaloneRun(spark, source_dir, config))

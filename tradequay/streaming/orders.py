@@ -11,6 +11,7 @@ from tradequay.functions.text import first_chinese_run
 from tradequay.milestones import KEY_MILESTONES
 from tradequay.operators.aggregates import summarize
 from tradequay.operators.shaping import conform, extend
+from tradequay.plans.jobs import View
 from tradequay.plans.orders.site import build_current_orders
 from tradequay.plans.runs import StandaloneRun
 from tradequay.sources import raw
@@ -44,19 +45,31 @@ def stream_order_replica(spark: SparkSession, source_dir: str, config: RunConfig
 
 def _as_line_state(operations: DataFrame) -> DataFrame:
     """Each operation as the state of a line that has had only that one."""
-    labelled = extend(operations.where("create_time IS NOT NULL AND item_id != ''"), label=as_label(first_chinese_run("op_type")))
-    reached = {name: F.when(F.col("label").isin(*KEY_MILESTONES[name]), F.col("create_time")) for name in LIVE_MILESTONES}
+    labelled = extend(
+        operations.where("create_time IS NOT NULL AND item_id != ''"), label=as_label(first_chinese_run("op_type"))
+    )
+    reached = {
+        name: F.when(F.col("label").isin(*KEY_MILESTONES[name]), F.col("create_time")) for name in LIVE_MILESTONES
+    }
     return conform(labelled, "item_id", op_cnt="1L", latest="struct(create_time, id, label)", **reached)
 
 
 def _merge_line_states(states: DataFrame) -> DataFrame:
-    return summarize(states, "item_id", op_cnt="sum(op_cnt)", **{name: F.max(name) for name in ("latest", *LIVE_MILESTONES)})
+    return summarize(
+        states, "item_id", op_cnt="sum(op_cnt)", **{name: F.max(name) for name in ("latest", *LIVE_MILESTONES)}
+    )
+
+
+def _present_line_states(states: DataFrame) -> DataFrame:
+    latest = ["latest.label AS last_label", "latest.create_time AS last_time"]
+    return states.selectExpr("item_id", "op_cnt", *latest, *LIVE_MILESTONES)
 
 
-LINE_STATES = UpsertStream("stream_line_milestones", raw.ORDER_OPERATIONS, _as_line_state, _merge_line_states)
+LINE_STATES = UpsertStream(
+    "stream_line_milestones", raw.ORDER_OPERATIONS, _as_line_state, _merge_line_states, View(_present_line_states)
+)
 
 
 def stream_line_milestones(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each order line's number of operations, its latest one, and the times of its main milestones."""
-    states = LINE_STATES.process(StandaloneRun(spark, source_dir, config))
-    return states.selectExpr("item_id", "op_cnt", "latest.label AS last_label", "latest.create_time AS last_time", *LIVE_MILESTONES)
+    return LINE_STATES.process(StandaloneRun(spark, source_dir, config))

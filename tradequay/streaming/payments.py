@@ -20,8 +20,18 @@ from tradequay.streaming.sinks import BatchLog
 from tradequay.streaming.streams import Stream
 
 _BILL_COLUMNS = ["id", "business_no", "user_id", "update_time"]
-_PAYMENT_COLUMNS = ["id", "transaction_id", "user_id", "trade_amount", "trade_time", "notify_time", "update_time", "create_time"]
-_CONFIRMED_SCHEMA = "pay_rcd_id bigint, txn_id bigint, business_no string, usr_id bigint, pay_amt decimal(18,4), pay_time timestamp_ntz"
+_PAYMENT_COLUMNS = [
+    "id",
+    "transaction_id",
+    "user_id",
+    "trade_amount",
+    "trade_time",
+    "notify_time",
+    "update_time",
+    "create_time",
+]
+_CONFIRMED_SCHEMA = """pay_rcd_id bigint, txn_id bigint, business_no string, usr_id bigint, pay_amt decimal(18,4),
+    pay_time timestamp_ntz"""
 
 
 def _confirmed_log(folder: Folder) -> BatchLog:
@@ -41,7 +51,9 @@ def confirm_batch(folder: Folder, records: DataFrame, batch_id: int) -> None:
     """
     new_bills = records.where(IS_SETTLED_BILL).select(_BILL_COLUMNS)
     new_payments = records.where(f"{IS_PAYMENT} AND transaction_id IS NOT NULL").select(_PAYMENT_COLUMNS)
-    bill_log, waiting_log = BatchLog(folder / "bills", new_bills.schema), BatchLog(folder / "waiting", new_payments.schema)
+    bill_log, waiting_log = BatchLog(folder / "bills", new_bills.schema), BatchLog(
+        folder / "waiting", new_payments.schema
+    )
     bills = stack(new_bills, _earlier_rows(bill_log, batch_id, "id", new_payments.select("transaction_id")))
     waiting = _earlier_rows(waiting_log, batch_id, "transaction_id", new_bills.select("id"))
 

@@ -65,8 +65,9 @@ class UpsertTable:
         current = self._current()
         applied = current.finished_batches()
         if applied and batch_id <= applied[-1]:
-            return
-        if len(applied) < self.batches_per_generation:
+            # A streaming aggregation commits its state only if its batch is evaluated.
+            rows.write.format("noop").mode("append").save()
+        elif len(applied) < self.batches_per_generation:
             current.write(self.merge(rows), batch_id)
         else:
             self._generation(batch_id).write(self.merge(rows.unionByName(current.read())), batch_id)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tradequay.plans.jobs import View
 from tradequay.plans.runs import Run
 from tradequay.sources.folders import Folder
 from tradequay.sources.raw import Source
@@ -29,13 +30,15 @@ class Stream:
         raise NotImplementedError
 
     def read(self, run: Run) -> DataFrame:
-        """What has been written so far."""
+        """The result so far, from what has been written."""
         raise NotImplementedError
 
     def folder(self, run: Run) -> Folder:
         return run.warehouse / self.name
 
-    def start(self, run: Run, files_per_batch: int = DEFAULT_FILES_PER_BATCH, every: str | None = None) -> list[StreamingQuery]:
+    def start(
+        self, run: Run, files_per_batch: int = DEFAULT_FILES_PER_BATCH, every: str | None = None
+    ) -> list[StreamingQuery]:
         """Resume from the checkpoints. Without an interval such as ``1 minute``, stop once caught up."""
         arriving = self.source.read_stream(run.spark, run.source_dir, files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -59,14 +62,24 @@ class Stream:
 
 
 class UpsertStream(Stream):
-    """A stream into an :class:`UpsertTable`. ``prepare`` turns arriving rows into rows of that table."""
+    """A stream into an :class:`UpsertTable`.
+
+    ``prepare`` turns arriving rows into rows of that table. Where readers want another shape than the one that
+    merges well, ``present`` is a view that gets the table as ``states``.
+    """
 
     def __init__(
-        self, name: str, source: Source, prepare: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame]
+        self,
+        name: str,
+        source: Source,
+        prepare: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame], DataFrame],
+        present: View | None = None,
     ):
         super().__init__(name, source)
         self.prepare = prepare
         self.merge = merge
+        self.present = present
 
     def table(self, run: Run) -> UpsertTable:
         no_rows = run.spark.createDataFrame([], self.source.schema)
@@ -76,4 +89,5 @@ class UpsertStream(Stream):
         return {"upsert": self.prepare(arriving).writeStream.outputMode("update").foreachBatch(self.table(run).apply)}
 
     def read(self, run: Run) -> DataFrame:
-        return self.table(run).read()
+        states = self.table(run).read()
+        return self.present.compute(run, states=states) if self.present else states

@@ -14,6 +14,7 @@ from tradequay.functions.times import days_waited, parse_strict_time
 from tradequay.operators.aggregates import summarize
 from tradequay.operators.joins import match, without
 from tradequay.operators.shaping import conform, extend
+from tradequay.plans.jobs import View
 from tradequay.plans.runs import Run, StandaloneRun
 from tradequay.plans.tracking.archive import event_day
 from tradequay.plans.tracking.scans import SCAN_IDENTITY
@@ -41,7 +42,7 @@ def append_new_scans(table: StoredTable, scans: DataFrame, batch_id: int) -> Non
 class ScanDedupStream(Stream):
     def writers(self, run: Run, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         table = run.stored(self.name)
-        table.declare(_distinct_scans(arriving, 0))
+        table.declare(_distinct_scans(arriving, 0).drop("ds"))
         return {"append": arriving.writeStream.foreachBatch(partial(append_new_scans, table))}
 
     def read(self, run: Run) -> DataFrame:
@@ -58,7 +59,9 @@ def stream_scan_dedup(spark: SparkSession, source_dir: str, config: RunConfig =
 
 def _as_waybill_state(scans: DataFrame) -> DataFrame:
     """Each validly timed scan as the state of a waybill that has only that one."""
-    timed = extend(scans.where(~is_blank("express_no")), time=parse_strict_time("change_time")).where("time IS NOT NULL")
+    timed = extend(
+        scans.where(~is_blank("express_no")), time=parse_strict_time("change_time")
+    ).where("time IS NOT NULL")
     return conform(timed, "express_no", scan_cnt="1L", latest="struct(time, position)")
 
 
@@ -66,9 +69,6 @@ def _merge_waybill_states(states: DataFrame) -> DataFrame:
     return summarize(states, "express_no", scan_cnt="sum(scan_cnt)", latest="max(latest)")
 
 
-WAYBILL_STATES = UpsertStream("stream_waybill_status", raw.TRACK_POINTS, _as_waybill_state, _merge_waybill_states)
-
-
 def shipped_parcel_status(states: DataFrame, parcels: DataFrame, config: RunConfig) -> DataFrame:
     """Parcels are joined on reading, so one that is marked as shipped late still gets its earlier scans."""
     return conform(
@@ -82,7 +82,15 @@ def shipped_parcel_status(states: DataFrame, parcels: DataFrame, config: RunConf
     )
 
 
+WAYBILL_STATUS = UpsertStream(
+    "stream_waybill_status",
+    raw.TRACK_POINTS,
+    _as_waybill_state,
+    _merge_waybill_states,
+    View(shipped_parcel_status, parcels=raw.PARCELS),
+)
+
+
 def stream_waybill_status(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each shipped parcel's latest scan, and for how many days its carrier has been silent."""
-    run = StandaloneRun(spark, source_dir, config)
-    return shipped_parcel_status(WAYBILL_STATES.process(run), run.table(raw.PARCELS), config)
+    return WAYBILL_STATUS.process(StandaloneRun(spark, source_dir, config))
