@@ -355,9 +355,3 @@ def write_odd_tables(folder: Path, seed: int) -> str:
         lookups += _rows(rng, raw.LOOKUP_ROWS, fixed, LOOKUP_VALUES | own_values)
     write_source(folder, raw.LOOKUP_ROWS, lookups)
     return str(folder)
-
-
-def write_empty_tables(folder: Path) -> str:
-    for source in raw.TABLES:
-        write_source(folder, source, [])
-    return str(folder)

@@ -52,7 +52,7 @@ def largest_task_share(df) -> float:
     return max(tasks) / sum(tasks)
 
 
-def test_the_probe_finds_the_hot_key_and_no_other(skewed):
+def test_only_the_large_key_is_hot(skewed):
     assert hot_keys(skewed, "k") == [0]
 
 

@@ -30,4 +30,5 @@ def json_text(value: Expr) -> Column:
 def param(params: str, key: str, field: str) -> Column:
     """The first non-null ``field`` among the values that a key/value list has for the key; keys may repeat."""
     found = f"filter({params}, entry -> entry.key = '{key}' AND entry.value.{field} IS NOT NULL)"
-    return F.expr(f"get({found}, 0).value.{field}")
+    # Most keys are absent from most events, and the compiled test for that is far cheaper than the filter.
+    return F.expr(f"if(array_contains({params}.key, '{key}'), get({found}, 0).value.{field}, NULL)")

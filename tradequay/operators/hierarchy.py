@@ -25,15 +25,15 @@ def flatten_tree(nodes: DataFrame, root_parents: Sequence[int], depth: int, carr
     parents = conform(
         nodes.where(~F.col("id").isin(*root_parents)), _above="id", _next="parent_id", _entry=F.struct(*carry)
     )
-    walked = extend(nodes, path=F.array(F.struct(*carry)), _above="parent_id")
+    marked = mark_exists(nodes, conform(nodes, id="parent_id"), "id", "has_child")
+    walked = extend(marked, path=F.array(F.struct(*carry)), _above="parent_id")
     for _ in range(depth - 1):
         walked = extend(
             enrich(walked, parents, "_above"),
             path="if(_entry IS NULL, path, array_prepend(path, _entry))",
             _above="if(_entry IS NULL, _above, _next)",
         ).drop("_next", "_entry")
-    rooted = walked.where(F.col("_above").isin(*root_parents)).drop("_above")
-    return mark_exists(rooted, conform(nodes, id="parent_id"), "id", "has_child")
+    return walked.where(F.col("_above").isin(*root_parents)).drop("_above")
 
 
 def ancestor_closure(nodes: DataFrame) -> DataFrame:

@@ -14,20 +14,18 @@ HOT_KEY_ROWS_SETTING = "spark.tradequay.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
 
-_PROBE_ROWS_PER_HOT_KEY = 100
 _MIN_SALTS = 64
 
 
 def hot_keys(df: DataFrame, key: str) -> list:
     """The largest non-null keys with more rows than one task should take.
 
-    The counts are estimated from a small probe. They only choose how a key's rows are processed, never which
-    rows are. A key beyond the first ``MAX_HOT_KEYS`` holds at most that fraction of the rows.
+    This only chooses how a key's rows are processed, never which rows are. A key beyond the first
+    ``MAX_HOT_KEYS`` holds at most that fraction of the rows and is processed like any other.
     """
     threshold = int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _PROBE_ROWS_PER_HOT_KEY / threshold)
-    counts = df.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    largest = counts.where(F.col("count") > threshold * fraction).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
+    counts = df.where(F.isnotnull(key)).groupBy(key).count()
+    largest = counts.where(F.col("count") > threshold).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
     return [row[key] for row in largest.collect()]
 
 
@@ -59,7 +57,7 @@ class SaltedGroups:
 
     @classmethod
     def of(cls, df: DataFrame, key: str, is_group: Expr | None = None) -> SaltedGroups:
-        """Probe ``df``. ``is_group`` is a never-null test on the key alone; by default, that it is not null."""
+        """The groups of ``df``. ``is_group`` is a never-null test on the key alone; by default, that it is not null."""
         is_group = F.isnotnull(key) if is_group is None else as_column(is_group)
         salts = max(_MIN_SALTS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         return cls(key, is_group, hot_keys(df.where(is_group), key), salts)

@@ -10,13 +10,14 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradequay import codes
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.choices import decode
 from tradequay.operators.allocation import part_of
 from tradequay.operators.joins import enrich
-from tradequay.operators.shaping import conform, extend, prefixed
+from tradequay.operators.shaping import extend, prefixed
 from tradequay.plans.catalog.categories import CATEGORIES
 from tradequay.plans.jobs import Snapshot
 from tradequay.plans.marts.gmv import DROPSHIP_LINE_MART, GMV_COLUMNS, SITE_GMV, build_reconciled_lines
@@ -29,7 +30,14 @@ from tradequay.plans.orders.dropship import (
 )
 from tradequay.plans.orders.operations import LINE_MILESTONES
 from tradequay.plans.orders.site import SITE_LINE_SNAPSHOT, SITE_ORDER_HEADERS, SITE_ORDER_SNAPSHOT
-from tradequay.plans.parcels.allocation import DROPSHIP_PARCEL_FEES, FEE_ALLOCATION, PARCEL_AMOUNTS, PHYSICAL_ALLOCATION
+from tradequay.plans.parcels.allocation import (
+    DROPSHIP_PARCEL_FEES,
+    FEE_ALLOCATION,
+    PARCEL_AMOUNTS,
+    PHYSICAL_ALLOCATION,
+    volume_part,
+    weight_part,
+)
 from tradequay.plans.parcels.facts import PARCEL_SNAPSHOT
 from tradequay.plans.runs import StandaloneRun
 
@@ -39,15 +47,9 @@ def build_dropship_details(
 ) -> DataFrame:
     """Everything known about a drop-ship line and its order, by the line's ``id``."""
     status_name = decode("status", codes.DROPSHIP_STATUS)
-    rows = (
-        extend(lines, status_nm=status_name)
-        .join(amounts.select("id", "ccy", "pref_rate", "ds_item_amt_cny"), "id", "left")
-        .join(
-            conform(authorizations, "id", "auth_rel_id", "auth_stat", "auth_revoke_time", auth_bd_usr_nm="bd_usr_nm"),
-            "id",
-            "left",
-        )
-    )
+    amounts = amounts.select("id", "ccy", "pref_rate", "ds_item_amt_cny")
+    authorizations = prefixed(authorizations.drop("user_id", "shop_id", "shop_pltf_cd"), "auth_", "id")
+    rows = extend(lines, status_nm=status_name).join(amounts, "id", "left").join(authorizations, "id", "left")
     headers = prefixed(extend(orders, status_nm=status_name), "order_")
     return prefixed(enrich(rows, headers, "order_id"), "ds_", "id")
 
@@ -132,11 +134,12 @@ def build_wide_dropship_lines(
         ord_line_no="coalesce(site_line_no, ds_site_line_no)",
     )
     rows = enrich(rows, milestones, "ord_line_no", spread_nulls_by="id").drop("ord_line_no")
+    bears_fees = F.isnotnull("fee_alloc_rate")
     return extend(
         _with_context(rows, "id", **context),
         **{f"alloc_{amount}": part_of(f"pkg_{amount}", "fee_alloc_rate") for amount in PARCEL_AMOUNTS},
-        alloc_wt=part_of("if(pkg_use_volume_weight = 0, pkg_act_weight, 0)", "wt_alloc_rate"),
-        alloc_vol=part_of("if(pkg_use_volume_weight = 1, pkg_act_weight, 0)", "vol_alloc_rate"),
+        alloc_wt=F.when(bears_fees, weight_part("pkg_act_weight", "pkg_use_volume_weight")),
+        alloc_vol=F.when(bears_fees, volume_part("pkg_act_weight", "pkg_use_volume_weight")),
     )
 
 

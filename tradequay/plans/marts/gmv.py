@@ -32,21 +32,22 @@ GMV_COLUMNS = ("ord_gmv", "pkg_gmv", "tot_gmv")
 GMV_FEE = "total_amount_pre"
 
 
+def _has_status(**statuses: tuple[int, ...]) -> Column:
+    """Whether any of the named columns holds one of its listed statuses."""
+    return any_of(F.col(name).isin(*values) for name, values in statuses.items())
+
+
 def _site_line_is_abnormal() -> Column:
-    return F.col("goods_status").isin(*codes.ABNORMAL_SITE_LINE) | F.col("order_status").isin(
-        *codes.ABNORMAL_SITE_ORDER
-    )
+    return _has_status(goods_status=codes.ABNORMAL_SITE_LINE, order_status=codes.ABNORMAL_SITE_ORDER)
 
 
 def _dropship_line_is_abnormal() -> Column:
-    return any_of(
-        ["del_flag = 1", *(F.col(name).isin(*codes.ABNORMAL_DROPSHIP) for name in ("status", "ds_order_status"))]
-    )
+    return _has_status(del_flag=(1,), status=codes.ABNORMAL_DROPSHIP, ds_order_status=codes.ABNORMAL_DROPSHIP)
 
 
 def _with_parcel_verdict(parcels: DataFrame) -> DataFrame:
-    unpaid = F.col("pay_status").isin(*codes.ABNORMAL_PARCEL_PAYMENT)
-    return extend(parcels, parcel_abnormal=unpaid | F.col("bag_status").isin(*codes.ABNORMAL_PARCEL_RETURN))
+    abnormal = _has_status(pay_status=codes.ABNORMAL_PARCEL_PAYMENT, bag_status=codes.ABNORMAL_PARCEL_RETURN)
+    return extend(parcels, parcel_abnormal=abnormal)
 
 
 def _was_returned() -> Column:

@@ -98,7 +98,9 @@ OBSERVED_MILESTONES = Snapshot("observed_line_milestones", build_observed_milest
 
 def line_milestones_initial(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Load the lifecycle table from the whole history with every label found in it, and return its filled cells."""
-    wide = StandaloneRun(spark, source_dir, config).publish(OBSERVED_MILESTONES)
+    run = StandaloneRun(spark, source_dir, config)
+    run.write(OPERATION_LOG)
+    wide = run.publish(OBSERVED_MILESTONES)
     cells = F.create_map(*(part for label in wide.columns[1:] for part in (F.lit(label), F.col(label))))
     pairs = F.explode(cells.cast("map<string, timestamp_ntz>")).alias("milestone", "milestone_time")
     return wide.select("ord_line_no", pairs).where("milestone_time IS NOT NULL")

@@ -37,6 +37,17 @@ PARCEL_AMOUNTS = (
 ALLOCATED_AMOUNTS = tuple(f"alloc_{amount}" for amount in PARCEL_AMOUNTS)
 
 
+def weight_part(parcel_weight: str, volumetric_flag: str = "use_volume_weight") -> Column:
+    """A line's part by ``wt_alloc_rate`` if its parcel is charged by weight, as one without a flag is; else 0."""
+    return as_amount(f"if(coalesce({volumetric_flag}, 0) = 0, wt_alloc_rate * {parcel_weight}, NULL)")
+
+
+def volume_part(parcel_measure: str, volumetric_flag: str = "use_volume_weight") -> Column:
+    """A line's part by ``vol_alloc_rate`` if its parcel is charged by volume; else 0."""
+    # A volume share is at most 1. Narrowing it keeps every place of the product until that is rounded.
+    return as_amount(f"if({volumetric_flag} = 1, CAST(vol_alloc_rate AS decimal(5,4)) * {parcel_measure}, NULL)")
+
+
 def in_parcels(lines: DataFrame, parcels: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, SaltedGroups]:
     """Site lines grouped by parcel, with the parcel's ``columns``. A blank or '-99' number means not packed."""
     groups = SaltedGroups.of(lines, "pkg_no", is_valid_key("pkg_no"))
@@ -59,7 +70,6 @@ def parcel_fee_allocation(spark: SparkSession, source_dir: str, config: RunConfi
 
 
 def build_physical_allocation(lines: DataFrame, parcels: DataFrame) -> DataFrame:
-    """A parcel is charged by weight unless it is flagged as charged by volume; the other measure is 0."""
     lines = conform(lines, "item_no", "pkg_no", "weight", line_vol=parse_volume("volume"))
     parcels = extend(parcels, box=box_volume("lengths", "width", "height"))
     rows, groups = in_parcels(lines, parcels, ["use_volume_weight", "act_weight", "box"])
@@ -70,9 +80,8 @@ def build_physical_allocation(lines: DataFrame, parcels: DataFrame) -> DataFrame
         "line_vol",
         "wt_alloc_rate",
         "vol_alloc_rate",
-        alloc_wt=as_amount("if(coalesce(use_volume_weight, 0) = 0, wt_alloc_rate * act_weight, NULL)"),
-        # A volume share is at most 1. Narrowing it keeps every place of the product until that is rounded.
-        alloc_vol=as_amount("if(use_volume_weight = 1, CAST(vol_alloc_rate AS decimal(5,4)) * box, NULL)"),
+        alloc_wt=weight_part("act_weight"),
+        alloc_vol=volume_part("box"),
     )
 
 
@@ -116,8 +125,8 @@ def build_dropship_parcel_fees(lines: DataFrame, parcels: DataFrame) -> DataFram
         "wt_alloc_rate",
         "vol_alloc_rate",
         *ALLOCATED_AMOUNTS,
-        line_wt=as_amount("if(use_volume_weight = 0, wt_alloc_rate * act_weight, NULL)"),
-        line_vol_wt=as_amount("if(use_volume_weight = 1, vol_alloc_rate * act_weight, NULL)"),
+        line_wt=weight_part("act_weight"),
+        line_vol_wt=volume_part("act_weight"),
     )
 
 

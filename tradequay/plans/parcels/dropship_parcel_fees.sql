@@ -32,6 +32,6 @@ SELECT id,
        coalesce(fee * discount, 0)::DECIMAL(18, 4) AS alloc_discount,
        coalesce(fee * deposit, 0)::DECIMAL(18, 4) AS alloc_deposit,
        coalesce(fee * act_deposit, 0)::DECIMAL(18, 4) AS alloc_act_deposit,
-       coalesce(if(use_volume_weight = 0, wt * act_weight, 0), 0)::DECIMAL(18, 4) AS line_wt,
+       coalesce(if(coalesce(use_volume_weight, 0) = 0, wt * act_weight, 0), 0)::DECIMAL(18, 4) AS line_wt,
        coalesce(if(use_volume_weight = 1, vol * act_weight, 0), 0)::DECIMAL(18, 4) AS line_vol_wt
 FROM rated LEFT JOIN parcels ON package_no = pkg_latest_no

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradequay.codes import PARCEL_STATUS
@@ -17,7 +17,6 @@ from tradequay.operators.profiling import (
     profile_group_sizes,
     profile_times,
 )
-from tradequay.operators.ranking import leaderboard
 from tradequay.operators.shaping import conform, extend, stack
 from tradequay.plans.jobs import Whole
 from tradequay.plans.runs import StandaloneRun
@@ -59,8 +58,9 @@ def build_status_distribution(scans: DataFrame, waybills: DataFrame) -> DataFram
     counted = summarize(scans, "express_no", node_cnt="count(*)").join(waybills, "express_no")
     labelled = extend(counted, pkg_stat_nm=decode("pkg_stat", PARCEL_STATUS, keep_null=True))
     statuses = summarize(labelled, "pkg_stat_nm", tracking_cnt="count(*)", node_cnt="sum(node_cnt)")
-    labels_with_unknown_and_null = len(PARCEL_STATUS) + 2
-    return leaderboard(statuses, labels_with_unknown_and_null, F.desc("tracking_cnt"), "pkg_stat_nm")
+    # The window holds one row per status label.
+    by_frequency = Window.orderBy(F.desc("tracking_cnt"), "pkg_stat_nm")
+    return extend(statuses, place=F.row_number().over(by_frequency).cast("bigint"))
 
 
 STATUS_DISTRIBUTION = Whole(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tradequay.errors import SourceError
+from tradequay.sources.folders import Folder
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,8 @@ class Source:
 
     def read_stream(self, spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
         """The table's files as they arrive."""
+        if not Folder(spark, self.path(source_dir)).exists():
+            raise SourceError(f"cannot read {self.path(source_dir)}")
         reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         # A file stream insists on a folder unless its path is a pattern; this one matches only the table.
         return self._own_rows(reader.parquet(f"{source_dir}/{{{self.name}}}.parquet"))
