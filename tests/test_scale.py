@@ -16,7 +16,7 @@ from tradequay.plans.orders.operations import LINE_MILESTONES
 from tradequay.plans.orders.site import SITE_ORDER_HEADERS
 from tradequay.plans.parcels.allocation import FEE_ALLOCATION
 from tradequay.plans.runs import StandaloneRun
-from tradequay.plans.tracking.scans import CLEAN_SCANS, POINTS
+from tradequay.plans.tracking.scans import CLEAN_SCANS, WAYBILL_ATTRIBUTES, WAYBILLS, build_clean_scans
 
 ROWS = 300_000
 
@@ -70,6 +70,18 @@ def test_salting_spreads_hot_and_missing_keys_and_keeps_the_totals(skewed):
     assert [row["size"] for row in rows.where("k = 0").select("size").distinct().collect()] == [ROWS // 3 + 3]
 
 
+def test_a_hot_waybill_is_cleaned_in_many_tasks(skewed):
+    scans = skewed.selectExpr(
+        "CAST(k AS string) AS express_no",
+        "'pending' AS change_time",
+        "CAST(id AS string) AS position",
+        "'In transit' AS description",
+        "CAST(NULL AS timestamp_ntz) AS create_time",
+    )
+    waybills = scans.select("express_no").distinct().withColumns(dict.fromkeys(WAYBILL_ATTRIBUTES, F.lit(1)))
+    assert largest_task_share(build_clean_scans(scans, waybills, DEFAULT_CONFIG)) < 0.1
+
+
 def test_picks_are_narrowed_before_the_shuffle(skewed):
     for picked in (pick_one(skewed, "k", "id"), quota_sample(skewed, "k", "k", {(0,): 3}, "id")):
         assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", physical_plan(picked))
@@ -79,9 +91,9 @@ def test_allocation_shuffles_lines_and_parcels_once_each(standalone):
     assert physical_plan(standalone.table(FEE_ALLOCATION)).count("Exchange") == 2
 
 
-def test_scans_are_deduplicated_and_numbered_in_one_shuffle(standalone):
-    standalone.write(POINTS)
-    assert physical_plan(standalone.table(CLEAN_SCANS)).count("Exchange") == 1
+def test_cleaning_shuffles_scans_and_waybills_once_each(standalone):
+    standalone.write(WAYBILLS)
+    assert physical_plan(standalone.table(CLEAN_SCANS)).count("Exchange") == 2
 
 
 @pytest.mark.parametrize("job", [SITE_ORDER_HEADERS, LINE_MILESTONES], ids=lambda job: job.name)

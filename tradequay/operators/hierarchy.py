@@ -65,13 +65,13 @@ def trace_roots(links: DataFrame) -> DataFrame:
     while True:
         onward = conform(walks, top="id", next_top="top", next_depth="depth", next_ended="ended")
         doubled = conform(
-            enrich(walks, onward, "top"),
+            enrich(walks.where("NOT ended"), onward, "top"),
             "id",
             top="coalesce(next_top, top)",
             depth="depth + coalesce(next_depth, 0)",
             ended="coalesce(next_ended, true)",
         )
-        walks, seen = materialize_measured(doubled, "walks", open="count_if(NOT ended)")
+        walks, seen = materialize_measured(stack(walks.where("ended"), doubled), "walks", open="count_if(NOT ended)")
         # Every finite chain ends at least one more walk in each pass, so without progress only cycles are left.
         if seen["open"] in (0, open_before):
             return conform(walks, "id", root_id="if(ended, top, NULL)", depth="if(ended, depth, NULL)")

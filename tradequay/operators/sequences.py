@@ -23,7 +23,7 @@ def sequence_events(events: DataFrame, key: str, order: Sequence[str], carry: Se
     """Number each key's events from 1 in ``event_seq`` and add their neighbours' ``prev_`` and ``next_`` values.
 
     ``order`` is ascending with nulls first. A key's events meet in one task, so hand those of hot keys (see
-    ``skew.split_hot``) to :func:`sequence_in_blocks` instead.
+    ``skew.HotSplit``) to :func:`sequence_in_blocks` instead.
     """
     return _with_neighbours(_number(events, [key], order, carry), carry)
 

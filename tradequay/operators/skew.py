@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ MAX_HOT_KEYS = 1_000
 
 _MIN_SALTS = 64
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def hot_keys(df: DataFrame, key: str) -> list:
     """The largest non-null keys with more rows than one task should take.
@@ -29,16 +32,38 @@ def hot_keys(df: DataFrame, key: str) -> list:
     return [row[key] for row in largest.collect()]
 
 
-def split_hot(df: DataFrame, key: str) -> list[DataFrame]:
-    """The rows of the ordinary keys and, if there are any, as a second table those of the hot keys.
+@dataclass(frozen=True)
+class HotSplit:
+    """A table in two parts, for work that takes several steps within each key.
 
-    The first table is partitioned by the key, so any number of steps within a key need no further shuffle.
+    The ``ordinary`` keys' rows are partitioned by key once, and no later step shuffles them again. The ``hot`` keys'
+    rows, None if there are none, stay where they are, so that each step can spread them as it needs.
     """
-    hot = hot_keys(df, key)
-    if not hot:
-        return [df.repartition(key)]
-    is_hot = F.col(key).isin(hot)
-    return [df.where(~is_hot | F.isnull(key)).repartition(key), df.where(is_hot)]
+
+    key: str
+    hot_values: list
+    ordinary: DataFrame
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, df: DataFrame, key: str) -> HotSplit:
+        """Split a table whose key is never null."""
+        values = hot_keys(df, key)
+        is_hot = F.col(key).isin(values)
+        return cls(key, values, df.where(~is_hot).repartition(key), df.where(is_hot) if values else None)
+
+    def transform(self, step: Step, hot_step: Step | None = None) -> HotSplit:
+        """Apply a step to both parts, or its counterpart for large keys to the hot one."""
+        hot = None if self.hot is None else (hot_step or step)(self.hot)
+        return replace(self, ordinary=step(self.ordinary), hot=hot)
+
+    def matched(self, lookup: DataFrame) -> HotSplit:
+        """Inner-join a table with one row per key. What the hot part needs of it is at most MAX_HOT_KEYS rows."""
+        hot_lookup = F.broadcast(lookup.where(F.col(self.key).isin(self.hot_values)))
+        return self.transform(lambda rows: rows.join(lookup, self.key), lambda rows: rows.join(hot_lookup, self.key))
+
+    def rows(self) -> DataFrame:
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
 
 @dataclass(frozen=True)

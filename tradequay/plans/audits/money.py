@@ -52,14 +52,15 @@ def build_payment_reconciliation(changes: DataFrame, records: DataFrame) -> Data
     orders = build_current_orders(changes.where(~is_blank("pay_no")))
     paid = confirm_payments(records.where(IS_PAYMENT), records.where(IS_SETTLED_BILL).where(~is_blank("business_no")))
     claims = stack(
-        conform(orders, "pay_no", is_order="true"), conform(
-            paid, "trade_amount", pay_no="business_no", is_order="false"
-        )
+        conform(orders, "pay_no", is_order="true"),
+        conform(paid, "trade_amount", pay_no="business_no", is_order="false"),
     )
     numbers = summarize(
-        claims, "pay_no", order_cnt="count_if(is_order)", payment_cnt="count_if(NOT is_order)", paid_amt=as_total(
-            "sum(trade_amount)"
-        )
+        claims,
+        "pay_no",
+        order_cnt="count_if(is_order)",
+        payment_cnt="count_if(NOT is_order)",
+        paid_amt=as_total("sum(trade_amount)"),
     )
     problems = {"NO_PAYMENT": "payment_cnt = 0", "NO_ORDER": "order_cnt = 0", "REPEATED": "payment_cnt > 1"}
     return extend(numbers, outcome=classify(problems, "MATCHED"))

@@ -30,9 +30,12 @@ def build_categories(categories: DataFrame) -> DataFrame:
         for suffix, field in (("id", "id"), ("nm", "name"))
     }
     return conform(
-        tree, ctgy_id="id", ctgy_lvl=entry_count("path"), is_leaf=flag(
-            "NOT has_child"
-        ), **padded, cstm_hs_cd=as_key("code")
+        tree,
+        ctgy_id="id",
+        ctgy_lvl=entry_count("path"),
+        is_leaf=flag("NOT has_child"),
+        **padded,
+        cstm_hs_cd=as_key("code"),
     )
 
 

@@ -29,11 +29,9 @@ def build_listings(listings: DataFrame, members: DataFrame) -> DataFrame:
         detail=parse_json("detail", "handle string, product struct<permalink: string>"),
         publish=latest_entry("publishes"),
     )
+    permalink = non_empty("detail.product.permalink")
     shopify_url = F.concat("domain", F.lit("/products/"), non_empty("detail.handle"))
-    platform = F.col("platform")
-    url = F.when(platform == "WOOCOMMERCE", non_empty("detail.product.permalink")).when(
-        platform == "SHOPIFY", shopify_url
-    )
+    url = F.when(F.col("platform") == "WOOCOMMERCE", permalink).when(F.col("platform") == "SHOPIFY", shopify_url)
     return conform(
         enrich(rows, domains, "shop_id"),
         "id",

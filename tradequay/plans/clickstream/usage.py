@@ -97,9 +97,9 @@ def build_active_devices(events: DataFrame) -> DataFrame:
     Theta sketches are used because their estimate depends only on the set of devices, not on row order.
     """
     dated = conform(
-        events.where(f"{DEVICE} != '' AND event_timestamp > 0"), DEVICE, day=F.to_date(
-            from_epoch_micros("event_timestamp")
-        )
+        events.where(f"{DEVICE} != '' AND event_timestamp > 0"),
+        DEVICE,
+        day=F.to_date(from_epoch_micros("event_timestamp")),
     )
     days = summarize(dated, "day", event_cnt="count(*)", devices=F.theta_sketch_agg(DEVICE, SKETCH_SIZE_LOG2))
     carried = extend(days, age=F.explode(F.lit(list(range(max(ACTIVE_WINDOWS))))))

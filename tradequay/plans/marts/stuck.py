@@ -53,9 +53,8 @@ def build_stuck_parcels(
 
     The list is settled before any scan is read, so timelines are put together only for parcels that are on it.
     """
-    undelivered = trailing_months(parcels, "create_time", config.as_of, config.stuck_window_months).where(
-        f"bag_status = 0 AND status IS DISTINCT FROM {PARCEL_RECEIVED} AND trk_dly_time IS NULL"
-    )
+    recent = trailing_months(parcels, "create_time", config.as_of, config.stuck_window_months)
+    undelivered = recent.where(f"bag_status = 0 AND status IS DISTINCT FROM {PARCEL_RECEIVED} AND trk_dly_time IS NULL")
     contents = summarize(
         keep_valid(lines, "pkg_no").withColumnRenamed("pkg_no", "package_no"),
         "package_no",

@@ -46,9 +46,10 @@ def build_range_places(ranges: DataFrame, countries: DataFrame, provinces: DataF
     )
     location = F.trim("location")
     rows = conform(
-        ranges, range_id="id", location=F.when(
-            ~location.isin(*RESERVED_LOCATIONS), location
-        ), detail=non_empty("trim(detail)")
+        ranges,
+        range_id="id",
+        location=F.when(~location.isin(*RESERVED_LOCATIONS), location),
+        detail=non_empty("trim(detail)"),
     )
     rows = contained_name(
         rows, "location", gazetteer, F.desc("is_province"), F.length("name").desc(), "place_id", "name"

@@ -19,6 +19,7 @@ from tradequay.plans.orders.dropship import ORDERED_DROPSHIP_LINES
 from tradequay.plans.orders.site import SITE_LINES
 from tradequay.plans.parcels.facts import PARCELS
 from tradequay.plans.runs import StandaloneRun
+from tradequay.sources.scratch import materialize
 
 # A parcel's amounts; "pre" is estimated and "act" is actual.
 PARCEL_AMOUNTS = (
@@ -113,6 +114,8 @@ def build_dropship_parcel_fees(lines: DataFrame, parcels: DataFrame) -> DataFram
         line_vol=parse_volume("volume"),
         order_key="coalesce(CAST(order_id AS string), 'none')",
     )
+    # Both groupings look for their hot keys before the rows are allocated, so these are read three times.
+    lines = materialize(lines, "shipping-lines")
     by_order, by_parcel = SaltedGroups.of(lines, "order_key"), SaltedGroups.of(lines, "pkg_latest_no")
     rows = share_of_group(by_order.salted(lines, "id"), by_order, wt_alloc_rate="weight", vol_alloc_rate="line_vol")
     headers = conform(parcels, *PARCEL_AMOUNTS, "act_weight", "use_volume_weight", pkg_latest_no="package_no")

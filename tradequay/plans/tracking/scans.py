@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from tradequay.operators.joins import match
 from tradequay.operators.ranking import pick_one
 from tradequay.operators.redaction import redact
 from tradequay.operators.sequences import dedupe_events, sequence_events, sequence_in_blocks
-from tradequay.operators.shaping import conform, extend, stack
-from tradequay.operators.skew import split_hot
+from tradequay.operators.shaping import conform, extend
+from tradequay.operators.skew import HotSplit
 from tradequay.plans.jobs import Stored, Whole
 from tradequay.plans.parcels.facts import PARCEL_ROUTES
 from tradequay.plans.runs import StandaloneRun
@@ -75,25 +77,32 @@ def tracking_text_redaction(spark: SparkSession, source_dir: str, config: RunCon
     return StandaloneRun(spark, source_dir, config).table(REDACTED_TEXTS)
 
 
-def distinct_scans(points: DataFrame, config: RunConfig) -> DataFrame:
-    """Repeats are dropped before masking, which would make different scans look alike."""
-    scans = dedupe_events(points, [*SCAN_IDENTITY, *WAYBILL_ATTRIBUTES], stored_at="create_time")
-    scans = redact(scans, "description", "description_masked", config.mask_rules)
-    scans = extend(scans, event_time=parse_strict_time("change_time")).drop("change_time")
-    return extend(scans, invalid_event_time=flag("event_time IS NULL"))
+def distinct_scans(scans: DataFrame, waybills: DataFrame, config: RunConfig) -> HotSplit:
+    """The waybills' scans, clean but not yet numbered.
+
+    Repeats are dropped before masking, which would make different scans look alike. A waybill's attributes are
+    attached only after the shuffle, so that they don't travel with every scan.
+    """
 
+    def mask_and_time(rows: DataFrame) -> DataFrame:
+        rows = redact(rows, "description", "description_masked", config.mask_rules)
+        rows = extend(rows, event_time=parse_strict_time("change_time")).drop("change_time")
+        return extend(rows, invalid_event_time=flag("event_time IS NULL"))
 
-def distinct_scan_parts(points: DataFrame, config: RunConfig) -> list[DataFrame]:
-    """The clean scans without their numbering: those of ordinary waybills, then those of hot ones, if any."""
-    return [distinct_scans(part, config) for part in split_hot(points, "express_no")]
+    return (
+        HotSplit.of(scans.where(~is_blank("express_no")), "express_no")
+        .transform(partial(dedupe_events, identity=SCAN_IDENTITY, stored_at="create_time"))
+        .matched(waybills)
+        .transform(mask_and_time)
+    )
 
 
-def build_clean_scans(points: DataFrame, config: RunConfig) -> DataFrame:
-    """Carriers file unreadable labels under a stand-in waybill, so one history can be a large part of the table."""
-    ordinary, *hot = distinct_scan_parts(points, config)
-    history = ("express_no", SCAN_ORDER, ["event_time", "description_masked"])
+def build_clean_scans(scans: DataFrame, waybills: DataFrame, config: RunConfig) -> DataFrame:
+    """One history can be a large part of the table, because scans are also filed under a stand-in waybill."""
+    history = {"key": "express_no", "order": SCAN_ORDER, "carry": ["event_time", "description_masked"]}
+    numberings = partial(sequence_events, **history), partial(sequence_in_blocks, **history)
     return conform(
-        stack(sequence_events(ordinary, *history), *(sequence_in_blocks(scans, *history) for scans in hot)),
+        distinct_scans(scans, waybills, config).transform(*numberings).rows(),
         "express_no",
         "event_seq",
         *WAYBILL_ATTRIBUTES,
@@ -111,7 +120,9 @@ def build_clean_scans(points: DataFrame, config: RunConfig) -> DataFrame:
     )
 
 
-CLEAN_SCANS = Whole("tracking_clean", build_clean_scans, points=POINTS)
+CLEAN_SCANS = Whole(
+    "tracking_clean", build_clean_scans, scans=Stored(POINTS, otherwise=raw.TRACK_POINTS), waybills=WAYBILLS
+)
 
 
 def tracking_clean(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -1,9 +1,7 @@
-"""The tracking study: summaries, a text dictionary and a sample that hold no personal data and can be shared."""
+"""The tracking study: summaries per waybill and route, a dictionary of the masked texts, and a sample."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from tradequay.operators.joins import exists, match
 from tradequay.operators.profiling import check_redaction, check_sequence, metrics
 from tradequay.operators.ranking import quota_sample, top_per_group
 from tradequay.operators.shaping import extend, stack
+from tradequay.operators.skew import Step
 from tradequay.plans.jobs import View, Whole
 from tradequay.plans.runs import StandaloneRun
 from tradequay.plans.tracking.scans import (
@@ -27,8 +26,7 @@ from tradequay.plans.tracking.scans import (
     SCAN_ORDER,
     WAYBILL_ATTRIBUTES,
     WAYBILLS,
-    build_points,
-    distinct_scan_parts,
+    distinct_scans,
     tracking_run,
 )
 from tradequay.sources import raw
@@ -92,15 +90,15 @@ def build_shipments(totals: DataFrame) -> DataFrame:
 SHIPMENTS = Whole("shipment_summary", build_shipments, totals=View(waybill_totals, scans=CLEAN_SCANS))
 
 
-def _from_points(run: StandaloneRun, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _from_feed(run: StandaloneRun, summary: Step) -> DataFrame:
     """A summary of the clean scans that is additive over waybills, without numbering or storing those scans."""
-    return stack(*map(summary, distinct_scan_parts(run.table(POINTS), run.config)))
+    return distinct_scans(run.table(raw.TRACK_POINTS), run.table(WAYBILLS), run.config).transform(summary).rows()
 
 
 def shipment_summary(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per waybill: scan count, time span, first and last text, and missing and repeated scans."""
     run = tracking_run(spark, source_dir, config)
-    return run.publish(SHIPMENTS, totals=_from_points(run, waybill_totals))
+    return run.publish(SHIPMENTS, totals=_from_feed(run, waybill_totals))
 
 
 def _sample_level() -> Column:
@@ -132,7 +130,7 @@ ROUTE_PROFILE = Whole("route_profile", build_route_profile, shipments=SHIPMENTS)
 def route_profile(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per carrier, route and country, with volumes, transit percentiles and a sampling tier."""
     run = tracking_run(spark, source_dir, config)
-    return run.publish(ROUTE_PROFILE, shipments=build_shipments(_from_points(run, waybill_totals)))
+    return run.publish(ROUTE_PROFILE, shipments=build_shipments(_from_feed(run, waybill_totals)))
 
 
 def text_sightings(scans: DataFrame) -> DataFrame:
@@ -179,7 +177,7 @@ DESCRIPTIONS = Whole(
 def description_dictionary(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per masked scan text, with its frequency, reach, first and last sighting, and examples."""
     run = tracking_run(spark, source_dir, config)
-    return run.publish(DESCRIPTIONS, sightings=_from_points(run, text_sightings))
+    return run.publish(DESCRIPTIONS, sightings=_from_feed(run, text_sightings))
 
 
 def choose_waybills(waybills: DataFrame) -> DataFrame:
@@ -217,7 +215,8 @@ def shipment_sample(spark: SparkSession, source_dir: str, config: RunConfig = DE
     scans = run.table(raw.TRACK_POINTS)
     scanned = materialize(exists(run.table(WAYBILLS), scans, "express_no"), "scanned-waybills")
     chosen = materialize(choose_waybills(scanned), "chosen-waybills")
-    return run.publish(SAMPLE, scans=CLEAN_SCANS.compute(run, points=build_points(scans, chosen)), chosen=chosen)
+    clean = CLEAN_SCANS.compute(run, scans=exists(scans, chosen, "express_no"), waybills=chosen)
+    return run.publish(SAMPLE, scans=clean, chosen=chosen)
 
 
 def build_study_validation(
