@@ -5,9 +5,11 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import arrow_table, bag, data_files, frame
+from tests.helpers import arrow_table, assert_same_table, bag, data_files, frame
+from tradequay.config import RunConfig
 from tradequay.days import DayRange
 from tradequay.errors import MissingTableError, SourceError, WarehouseError
+from tradequay.plans.runs import Run
 from tradequay.sources import exchange, raw
 from tradequay.sources.folders import Folder
 from tradequay.sources.scratch import materialize, scratch_dir
@@ -100,6 +102,31 @@ def test_keys_are_trimmed_and_blank_lines_dropped(spark, tmp_path):
     assert bag(exchange.read_keys(spark, str(tmp_path / "keys.txt"), "k")) == bag([("a",), ("b",)])
 
 
+@pytest.mark.parametrize("file_format", ["orc", "json"])
+@pytest.mark.parametrize("source", [raw.APP_EVENTS, raw.ORDER_LINES], ids=lambda source: source.name)
+def test_a_source_reads_the_same_in_every_format(spark, odd_dir, tmp_path, source, file_format):
+    rows = source.read(spark, odd_dir)
+    rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").save(
+        str(tmp_path / f"{source.name}.{file_format}"), file_format
+    )
+    run = Run(spark, tmp_path, tmp_path / "warehouse", RunConfig(MON, source_formats={source.name: file_format}))
+    run.delivered(source).verify(spark, run.source_dir)
+    assert_same_table(run.table(source).toArrow(), rows.toArrow())
+
+
+def test_a_json_export_may_quote_its_numbers_but_not_be_cut_off(spark, tmp_path):
+    source = raw.APP_EVENTS.stored_as("json")
+    export = Path(source.path(tmp_path))
+    export.write_text('{"event_timestamp": "9007199254740993", "event_params": [{"value": {"int_value": "7"}}]}\n')
+    numbers = source.read(spark, tmp_path).selectExpr("event_timestamp", "event_params[0].value.int_value")
+    assert bag(numbers) == bag([(9007199254740993, 7)])
+
+    # The line is cut off on purpose.
+    export.write_text('{"event_timestamp": "90')
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        source.read(spark, tmp_path).collect()
+
+
 def test_a_missing_source_or_column_is_reported(spark, tmp_path):
     with pytest.raises(SourceError, match="cannot read"):
         raw.PARCELS.verify(spark, str(tmp_path))

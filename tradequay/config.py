@@ -39,6 +39,8 @@ class RunConfig:
     """The business day being loaded."""
     sync_clock: time = time(3, 0)
     """The time on the following morning at which the sources are taken."""
+    source_formats: Mapping[str, str] = field(default_factory=dict)
+    """The raw tables that are delivered as ``orc`` or ``json`` rather than Parquet."""
     file_format: str = "parquet"
     """The format of warehouse tables: ``parquet`` or ``orc``."""
     bootstrap_merge_days: int = 3
@@ -46,6 +48,7 @@ class RunConfig:
     late_days: int = 3
     """How many days before the last finished run an increment table restates, to pick up late rows."""
     milestones: Mapping[str, Sequence[str]] = field(default_factory=KEY_MILESTONES.copy)
+    """The lifecycle table's columns and their operation labels. Marts and reports rely on the key ones."""
     mask_rules: Sequence[MaskRule] = MASK_RULES
     fallback_rates: Mapping[str, Decimal] = field(default_factory=FALLBACK_RATES.copy)
     provider_keywords: Sequence[str] = PROVIDER_KEYWORDS

@@ -43,20 +43,27 @@ def convert_currency(df: DataFrame, rates: DataFrame, currency: str, /, **amount
 def range_lookup(df: DataFrame, address: str, ranges: DataFrame) -> DataFrame:
     """Attach the range with ``start_ip <= address <= end_ip``; the greatest start wins, then ``range_id``.
 
-    Only distinct addresses are looked up, and each is compared only with the ranges that touch its grid cell. So
-    neither an address shared by many rows nor a very wide range multiplies the work.
+    Only distinct addresses are looked up, and each is compared only with the ranges that touch its grid cell. Of
+    the ranges that cover the same part of a cell only the winner is kept. So the work is multiplied neither by a
+    shared address, nor by a very wide range, nor by many copies of a range.
     """
     clipped = extend(
         ranges.where("start_ip <= end_ip"), _low="greatest(start_ip, 0)", _high=f"least(end_ip, {_LAST_ADDRESS})"
     ).where("_low <= _high")
     grid = F.coalesce(*(F.when(F.expr(f"_high - _low < {256 << bits}"), bits) for bits in _CELL_BITS))
     cells = F.explode(F.expr("sequence(shiftright(_low, _bits), shiftright(_high, _bits))"))
-    indexed = clipped.withColumn("_bits", grid).withColumn("_cell", cells)
+    pieces = extend(
+        clipped.withColumn("_bits", grid).withColumn("_cell", cells),
+        _low="greatest(_low, shiftleft(_cell, _bits))",
+        _high="least(_high, shiftleft(_cell + 1, _bits) - 1)",
+    )
+    precedence = F.desc("start_ip"), F.desc("range_id")
+    indexed = pick_one(pieces, ["_bits", "_low", "_high"], *precedence)
 
     probes = df.select(address).dropna().distinct().withColumn("_bits", F.explode(F.lit(list(_CELL_BITS))))
     probes = extend(probes, _cell=f"shiftright({address}, _bits)")
     containing = probes.join(indexed, ["_bits", "_cell"]).where(f"{address} BETWEEN _low AND _high")
-    best = pick_one(containing, address, F.desc("start_ip"), F.desc("range_id"))
+    best = pick_one(containing, address, *precedence)
     return enrich(df, best.select(address, *ranges.columns), address)
 
 

@@ -22,11 +22,13 @@ STAGES = 7
 # A journey still under way makes its last scans look final, so it counts only where there is little else.
 UNFINISHED_JOURNEY_WEIGHT = 0.01
 
+_PARTICULARS = r"(?<= at| in| near| from| to)(?: \p{Lu}\S*){1,3}|\[[A-Z]+\]|[0-9\p{Punct}\p{Z}]"
+
 
 def _wording() -> Column:
-    """What a text says, apart from its particulars: its first clause without the place, numbers and masks."""
-    clause = F.regexp_extract(F.expr("replace(description_masked, coalesce(trim(position), ''))"), "^[^,;(，；。（]*", 0)
-    plain = collapse_whitespace(F.lower(F.regexp_replace(clause, r"\[[A-Z]+\]|[0-9]+|\p{Punct}", " ")))
+    """What a text says, apart from its particulars: its first clause without places, numbers and masks."""
+    clause = F.regexp_extract("description_masked", "^[^,;(，；。（]*", 0)
+    plain = collapse_whitespace(F.lower(F.regexp_replace(clause, _PARTICULARS, " ")))
     return F.coalesce(non_empty(plain), F.col("description_masked"))
 
 
@@ -39,13 +41,11 @@ def _text_sightings(scans: DataFrame) -> DataFrame:
     journey_weight = f"if(pkg_stat = {PARCEL_RECEIVED}, 1D, {UNFINISHED_JOURNEY_WEIGHT})"
     rows = extend(
         enrich(scans.where("description_masked != ''"), journeys, "express_no"),
-        wording=_wording(),
         weight=f"if(event_time IS NULL OR steps < 2, NULL, {journey_weight} / steps)",
     )
     return summarize(
         rows,
         "description_masked",
-        wording="min(struct(length(wording), wording)).wording",
         node_count="count(*)",
         weight="sum(weight)",
         weighted_progress="sum(weight * try_divide(event_seq - 1, steps - 1))",
@@ -70,7 +70,7 @@ def build_scan_stages(scans: DataFrame) -> DataFrame:
 
     Texts with the same wording pool their sightings. A wording never seen with a valid time gets no stage.
     """
-    texts = materialize(_text_sightings(scans), "scan-texts")
+    texts = materialize(extend(_text_sightings(scans), wording=_wording()), "scan-texts")
     wordings = summarize(
         texts,
         "wording",

@@ -10,9 +10,9 @@ from tradequay.days import DayRange
 from tradequay.functions.choices import classify
 from tradequay.functions.defaults import MONEY, UNKNOWN_CODE, as_amount, as_code, as_id, as_key, as_status
 from tradequay.functions.lists import sum_entries
-from tradequay.functions.times import day_key
+from tradequay.functions.times import day_key, falls_in
 from tradequay.operators.filters import day_slice
-from tradequay.operators.joins import enrich, mark_exists, match
+from tradequay.operators.joins import enrich, exists, mark_exists, match
 from tradequay.operators.ranking import pick_one
 from tradequay.operators.shaping import conform, extend
 from tradequay.plans.jobs import Increment
@@ -40,7 +40,9 @@ def confirm_payments(payments: DataFrame, bills: DataFrame) -> DataFrame:
 
 def build_payment_facts(records: DataFrame, days: DayRange) -> DataFrame:
     """``pay_src_cd`` is the source of funds: the wallet (BALANCE), a top-up of it (RECHG) or a provider (THIRD)."""
-    paid = day_slice(confirm_payments(records.where(IS_PAYMENT), records.where(IS_SETTLED_BILL)), days, "pay_time")
+    # Most payments are dated by their own trade time, so those of other days need not be joined.
+    payments = records.where(IS_PAYMENT).where(F.isnull("trade_time") | falls_in("trade_time", days))
+    paid = day_slice(confirm_payments(payments, records.where(IS_SETTLED_BILL)), days, "pay_time")
     sources = {"BALANCE": "upper(pay_way) = 'BALANCE'", "RECHG": "is_topup", "THIRD": "pay_way IS NOT NULL"}
     return conform(
         mark_exists(paid, records.where(IS_SETTLED_TOPUP), "trade_no", "is_topup"),
@@ -70,7 +72,7 @@ def payment_facts_daily(spark: SparkSession, source_dir: str, config: RunConfig
 def build_topup_facts(records: DataFrame, days: DayRange) -> DataFrame:
     """A top-up may have been tried several times under one trade number; its payment is the last try."""
     topups = day_slice(records.where(IS_SETTLED_TOPUP), days, "notify_time").drop("transaction_id")
-    payments = pick_one(records.where(IS_PAYMENT), "trade_no", F.desc("id"))
+    payments = pick_one(exists(records.where(IS_PAYMENT), topups, "trade_no"), "trade_no", F.desc("id"))
     payments = conform(payments, "trade_no", "transaction_id", payment="struct(id, user_id, pay_way, currency, fee)")
     bills = conform(records.where(IS_BILL), transaction_id="id", bill="struct(id, user_id, status)")
     return conform(

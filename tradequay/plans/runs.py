@@ -43,13 +43,17 @@ class Run:
         other.config = replace(self.config, run_date=day)
         return other
 
+    def delivered(self, source: Source) -> Source:
+        """A raw table in the format in which this deployment gets it."""
+        return source.stored_as(self.config.source_formats.get(source.name, source.file_format))
+
     def stored(self, name: str) -> StoredTable:
         return StoredTable(self.warehouse / name, self.config.file_format)
 
     def table(self, source: Input) -> DataFrame:
         """The rows of a raw source, a view or a job."""
         if isinstance(source, Source):
-            return source.read(self.spark, self.source_dir)
+            return self.delivered(source).read(self.spark, self.source_dir)
         if isinstance(source, Stored):
             if not self._is_stored(source.job):
                 return self.table(source.otherwise)
@@ -106,7 +110,7 @@ class Run:
         """Fail if a raw table that the jobs read is missing or lacks a declared column."""
         sources = {need.name: need for job in jobs for need in job.needs() if isinstance(need, Source)}
         for source in sources.values():
-            source.verify(self.spark, self.source_dir)
+            self.delivered(source).verify(self.spark, self.source_dir)
 
     def _is_stored(self, job: Job) -> bool:
         return True

@@ -1,29 +1,26 @@
-WITH RECURSIVE masks(step, pattern, replacement) AS (
-    VALUES (1, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}', '[EMAIL]'),
-           (2, '\+[0-9][0-9() .-]{6,}[0-9]', '[PHONE]'),
-           (3, '([0-9][ .()-]?){9,14}[0-9]', '[PHONE]'),
-           (4, '(?i:signed for by) +[A-Za-z][A-Za-z .''-]{1,40}', 'signed for by [NAME]'),
-           (5, '(?i:signed by) +[A-Za-z][A-Za-z .''-]{1,40}', 'signed by [NAME]'),
-           (6, '(?i:received by) +[A-Za-z][A-Za-z .''-]{1,40}', 'received by [NAME]'),
-           (7, '(?i:recipient) *[:：-] *[A-Za-z][A-Za-z .''-]{1,40}', 'recipient: [NAME]'),
-           (8, '(?i:consignee) *[:：-] *[A-Za-z][A-Za-z .''-]{1,40}', 'consignee: [NAME]'),
-           (9, '(?i:receiver) *[:：-] *[A-Za-z][A-Za-z .''-]{1,40}', 'receiver: [NAME]'),
-           (10, '签收人 *[:：-]? *[一-龥·]{2,10}', '签收人：[NAME]'),
-           (11, '收件人 *[:：-]? *[一-龥·]{2,10}', '收件人：[NAME]'),
-           (12, '联系人 *[:：-]? *[一-龥·]{2,10}', '联系人：[NAME]'),
-           (13, '姓名 *[:：-]? *[一-龥·]{2,10}', '姓名：[NAME]'),
-           (14, '(?i:delivery address) *[:：-]? *[^,;，；]{3,100}', 'delivery address: [ADDRESS]'),
-           (15, '(?i:address) *[:：-]? *[^,;，；]{3,100}', 'address: [ADDRESS]'),
-           (16, '详细地址 *[:：-]? *[^,;，；]{3,100}', '详细地址：[ADDRESS]'),
-           (17, '[0-9]{1,6} +[A-Za-z0-9 .''-]{2,60} +'
-                || '(?i:street|st|road|rd|avenue|ave|lane|ln|drive|dr|boulevard|blvd|way|court|ct)([ ,.;]|$)',
-            '[ADDRESS]'),
-           (18, '[一-龥]{2,}(省|市|区|县|镇|街道|路|街|巷|弄)[一-龥A-Za-z0-9-]{0,30}[0-9一二三四五六七八九十百]+号', '[ADDRESS]')
-), applied AS (
-    SELECT DISTINCT description, 0 AS done, trim(regexp_replace(description, '[[:space:]]+', ' ', 'g'), ' ') AS masked
-    FROM track_points
-    UNION ALL
-    SELECT description, step, regexp_replace(masked, pattern, replacement, 'g')
-    FROM applied JOIN masks ON step = done + 1
-)
-SELECT description, masked AS description_masked FROM applied WHERE done = 18
+SELECT description,
+       trim(regexp_replace(description, '[[:space:]]+', ' ', 'g'), ' ')
+           .regexp_replace('[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}', '[EMAIL]', 'g')
+           .regexp_replace('\+[0-9][0-9() .-]{6,}[0-9]', '[PHONE]', 'g')
+           .regexp_replace('([0-9][ .()-]?){9,14}[0-9]', '[PHONE]', 'g')
+           .regexp_replace('(?i:signed for by) +[A-Za-z][A-Za-z .''-]{1,40}', 'signed for by [NAME]', 'g')
+           .regexp_replace('(?i:signed by) +[A-Za-z][A-Za-z .''-]{1,40}', 'signed by [NAME]', 'g')
+           .regexp_replace('(?i:received by) +[A-Za-z][A-Za-z .''-]{1,40}', 'received by [NAME]', 'g')
+           .regexp_replace('(?i:recipient) *[:：-] *[A-Za-z][A-Za-z .''-]{1,40}', 'recipient: [NAME]', 'g')
+           .regexp_replace('(?i:consignee) *[:：-] *[A-Za-z][A-Za-z .''-]{1,40}', 'consignee: [NAME]', 'g')
+           .regexp_replace('(?i:receiver) *[:：-] *[A-Za-z][A-Za-z .''-]{1,40}', 'receiver: [NAME]', 'g')
+           .regexp_replace('签收人 *[:：-]? *[一-龥·]{2,10}', '签收人：[NAME]', 'g')
+           .regexp_replace('收件人 *[:：-]? *[一-龥·]{2,10}', '收件人：[NAME]', 'g')
+           .regexp_replace('联系人 *[:：-]? *[一-龥·]{2,10}', '联系人：[NAME]', 'g')
+           .regexp_replace('姓名 *[:：-]? *[一-龥·]{2,10}', '姓名：[NAME]', 'g')
+           .regexp_replace('(?i:delivery address) *[:：-]? *[^,;，；]{3,100}', 'delivery address: [ADDRESS]', 'g')
+           .regexp_replace('(?i:address) *[:：-]? *[^,;，；]{3,100}', 'address: [ADDRESS]', 'g')
+           .regexp_replace('详细地址 *[:：-]? *[^,;，；]{3,100}', '详细地址：[ADDRESS]', 'g')
+           .regexp_replace(
+               '[0-9]{1,6} +[A-Za-z0-9 .''-]{2,60} +'
+               || '(?i:street|st|road|rd|avenue|ave|lane|ln|drive|dr|boulevard|blvd|way|court|ct)([ ,.;]|$)',
+               '[ADDRESS]', 'g')
+           .regexp_replace(
+               '[一-龥]{2,}(省|市|区|县|镇|街道|路|街|巷|弄)[一-龥A-Za-z0-9-]{0,30}[0-9一二三四五六七八九十百]+号',
+               '[ADDRESS]', 'g') AS description_masked
+FROM (SELECT DISTINCT description FROM track_points)

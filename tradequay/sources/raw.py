@@ -1,4 +1,4 @@
-"""The raw inputs and their declared schemas. Each is ``<name>.parquet``, a file or a folder of files."""
+"""The raw inputs and their declared schemas. Each is ``<name>.<format>``, a file or a folder of files."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from tradequay.errors import SourceError
 from tradequay.sources.folders import Folder
@@ -20,36 +22,63 @@ class Source:
     name: str
     schema: str
     condition: str | None = None
+    file_format: str = "parquet"
 
     def where(self, condition: str) -> Source:
         return replace(self, condition=condition)
 
+    def stored_as(self, file_format: str) -> Source:
+        """The same table delivered as ``parquet``, ``orc`` or ``json`` lines."""
+        return replace(self, file_format=file_format)
+
     def path(self, source_dir: str) -> str:
-        return f"{source_dir}/{self.name}.parquet"
+        return f"{source_dir}/{self.name}.{self.file_format}"
 
     def read(self, spark: SparkSession, source_dir: str) -> DataFrame:
-        return self._own_rows(spark.read.schema(self.schema).parquet(self.path(source_dir)))
+        return self._load(spark.read, self.path(source_dir))
 
     def read_stream(self, spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
         """The table's files as they arrive."""
-        if not Folder(spark, self.path(source_dir)).exists():
-            raise SourceError(f"cannot read {self.path(source_dir)}")
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+        self._require(spark, source_dir)
         # A file stream insists on a folder unless its path is a pattern; this one matches only the table.
-        return self._own_rows(reader.parquet(f"{source_dir}/{{{self.name}}}.parquet"))
+        pattern = f"{source_dir}/{{{self.name}}}.{self.file_format}"
+        return self._load(spark.readStream.option("maxFilesPerTrigger", files_per_batch), pattern)
 
     def verify(self, spark: SparkSession, source_dir: str) -> None:
-        """Fail on a missing table or column, which a read with a declared schema would fill with nulls."""
+        """Fail on a missing table or column, which a read with a declared schema would fill with nulls.
+
+        JSON has no stored schema, and a field that it leaves out is just null.
+        """
+        self._require(spark, source_dir)
+        if self.file_format == "json":
+            return
         try:
-            stored = spark.read.parquet(self.path(source_dir)).schema
+            stored = spark.read.load(self.path(source_dir), self.file_format).schema
         except AnalysisException as error:
             raise SourceError(f"cannot read {self.path(source_dir)}") from error
         missing = set(_leaves(StructType.fromDDL(self.schema))).difference(_leaves(stored))
         if missing:
             raise SourceError(f"{self.path(source_dir)} lacks {', '.join(sorted(missing))}")
 
-    def _own_rows(self, df: DataFrame) -> DataFrame:
-        return df.where(self.condition) if self.condition else df
+    def _require(self, spark: SparkSession, source_dir: str) -> None:
+        if not Folder(spark, self.path(source_dir)).exists():
+            raise SourceError(f"cannot read {self.path(source_dir)}: it does not exist")
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        if self.file_format == "json":
+            # Exporters quote large numbers, so values are read as text and then cast. A broken line fails the job.
+            declared = StructType.fromDDL(self.schema)
+            texts = reader.schema(_with_text_leaves(declared)).option("mode", "FAILFAST").json(path)
+            rows = texts.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in declared})
+        else:
+            rows = reader.schema(self.schema).format(self.file_format).load(path)
+        return rows.where(self.condition) if self.condition else rows
+
+
+def _with_text_leaves(dtype: DataType) -> DataType:
+    if isinstance(dtype, StructType):
+        return StructType([StructField(field.name, _with_text_leaves(field.dataType)) for field in dtype])
+    return ArrayType(_with_text_leaves(dtype.elementType)) if isinstance(dtype, ArrayType) else StringType()
 
 
 def _leaves(dtype: DataType, path: tuple[str, ...] = ()) -> Iterator[str]:

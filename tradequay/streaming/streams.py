@@ -40,7 +40,7 @@ class Stream:
         self, run: Run, files_per_batch: int = DEFAULT_FILES_PER_BATCH, every: str | None = None
     ) -> list[StreamingQuery]:
         """Resume from the checkpoints. Without an interval such as ``1 minute``, stop once caught up."""
-        arriving = self.source.read_stream(run.spark, run.source_dir, files_per_batch)
+        arriving = run.delivered(self.source).read_stream(run.spark, run.source_dir, files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoints = self.folder(run) / "_checkpoints"
         return [
