@@ -12,7 +12,7 @@ from tradequay.errors import ControlTotalError, MissingTableError, RunFailedErro
 from tradequay.plans.clickstream.landing import LANDED_EVENTS
 from tradequay.plans.jobs import Snapshot, Stored, Whole
 from tradequay.plans.members.locations import ADDRESS_CACHE, RANGE_PLACES
-from tradequay.plans.orders.operations import OPERATION_LOG
+from tradequay.plans.orders.operations import LINE_MILESTONES, OPERATION_LOG
 from tradequay.plans.orders.site import SITE_ORDER_HEADERS
 from tradequay.plans.tracking.archive import SCAN_ARCHIVE, archive_arrivals, archive_history, update_archive
 from tradequay.sources import raw
@@ -113,6 +113,12 @@ def test_later_nights_restate_only_the_missed_days_and_the_window_for_late_rows(
     assert days_changed(before, files_of(run, OPERATION_LOG)) == {"20260708", "20260710", "20260711", "20260713"}
 
 
+def test_a_job_for_some_days_lists_only_those_days_of_an_increment(run):
+    run.write(OPERATION_LOG)
+    files = LINE_MILESTONES.compute(run, days=DayRange.single(run.day)).inputFiles()
+    assert files and all("ds=20260713" in path for path in files)
+
+
 def test_landing_a_day_without_an_export_gives_an_empty_partition(run):
     landed = run.publish(LANDED_EVENTS, days=DayRange.single(july(11)))
     assert (landed.count(), run.stored(LANDED_EVENTS.name).stored_days()) == (0, ["20260711"])

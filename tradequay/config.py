@@ -47,6 +47,8 @@ class RunConfig:
     """A new accumulating snapshot is loaded up to this many days before the run date, then merged day by day."""
     late_days: int = 3
     """How many days before the last finished run an increment table restates, to pick up late rows."""
+    batches_per_compaction: int = 100
+    """After how many batches a stream rewrites its keyed table. More means fewer rewrites and slower reads."""
     milestones: Mapping[str, Sequence[str]] = field(default_factory=KEY_MILESTONES.copy)
     """The lifecycle table's columns and their operation labels. Marts and reports rely on the key ones."""
     mask_rules: Sequence[MaskRule] = MASK_RULES
@@ -86,4 +88,5 @@ class RunConfig:
         return cls(run_date=run_date, **settings)
 
 
+# What a job function uses when it is given no settings: the last whole day of the sample sources.
 DEFAULT_CONFIG = RunConfig(run_date=date(2026, 7, 13))

@@ -31,8 +31,8 @@ def as_total(value: Expr) -> Column:
     return _first_or(0, (as_column(value).cast(MONEY_TOTAL),))
 
 
-def as_count(*candidates: Expr) -> Column:
-    """A quantity or 0/1 flag: the first non-null candidate, else 0."""
+def as_number(*candidates: Expr) -> Column:
+    """A count, rate, score or 0/1 flag: the first non-null candidate, else 0."""
     return _first_or(0, candidates)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tradequay.functions.columns import Expr, as_column
-from tradequay.functions.defaults import MONEY, as_amount, as_count
+from tradequay.functions.defaults import MONEY, as_amount, as_number
 
 _DIMENSIONS = r"(?<![0-9.])[0-9.]+\*[0-9.]+\*[0-9.]+"
 
@@ -32,7 +32,7 @@ def divide(numerator: Expr, denominator: Expr, places: int) -> Column:
 
 def share(part: Expr, total: Expr) -> Column:
     """A part over its total, to four places; 0 if the total is 0 or either is null."""
-    return as_count(divide(part, total, 4))
+    return as_number(divide(part, total, 4))
 
 
 def extended_price(price: Expr, quantity: Expr) -> Column:

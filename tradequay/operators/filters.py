@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tradequay.days import DayRange
 from tradequay.functions.choices import all_of, any_of
 from tradequay.functions.columns import Expr, as_column
-from tradequay.functions.defaults import as_count
+from tradequay.functions.defaults import as_number
 from tradequay.functions.text import contains_any, is_valid_key
 from tradequay.functions.times import falls_in
 
@@ -21,7 +21,7 @@ def keep_valid(df: DataFrame, *keys: str, deleted: str | None = None) -> DataFra
     """Drop the rows with a blank or stand-in key, and those whose ``deleted`` flag is set."""
     tests = [is_valid_key(key) for key in keys]
     if deleted:
-        tests.append(as_count(deleted) == 0)
+        tests.append(as_number(deleted) == 0)
     return df.where(all_of(tests))
 
 

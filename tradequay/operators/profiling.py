@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradequay.errors import ControlTotalError
 from tradequay.functions.columns import Expr, Names, as_column, as_names
-from tradequay.functions.defaults import as_count, as_total
+from tradequay.functions.defaults import as_number, as_total
 from tradequay.functions.numbers import divide
 from tradequay.functions.text import is_blank
 from tradequay.functions.times import parse_strict_time
@@ -21,7 +21,7 @@ _MISMATCHES_SHOWN = 5
 
 def metrics(df: DataFrame, /, **measures: Expr) -> DataFrame:
     """Whole-table aggregates from one pass, one per row; 0 where there is nothing to measure."""
-    totals = summarize(df, [], **{name: as_count(measure).cast("bigint") for name, measure in measures.items()})
+    totals = summarize(df, [], **{name: as_number(measure).cast("bigint") for name, measure in measures.items()})
     return totals.unpivot([], list(measures), "metric", "n")
 
 
@@ -81,7 +81,7 @@ def profile_join_key(child_keys: DataFrame, parent_keys: DataFrame) -> DataFrame
         "fanout_rows": "sum(children) FILTER (WHERE parents > 1)",
         "joined_rows": "sum(children * parents)",
     }
-    return summarize(counts, [], **{name: as_count(total) for name, total in outcomes.items()})
+    return summarize(counts, [], **{name: as_number(total) for name, total in outcomes.items()})
 
 
 def check_sequence(df: DataFrame, key: str, seq: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradequay.codes import CURATION_LEVEL
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.choices import decode, flag
-from tradequay.functions.defaults import as_amount, as_count, as_key
+from tradequay.functions.defaults import as_amount, as_key, as_number
 from tradequay.functions.lists import entry_count, latest_entry
 from tradequay.operators.aggregates import summarize
 from tradequay.operators.joins import enrich
@@ -34,7 +34,7 @@ def build_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         "item_name",
         min_prc=as_amount("price"),
         max_prc=as_amount("max_price"),
-        is_del=as_count("del_flag"),
+        is_del=as_number("del_flag"),
         ctgy_nm="ctgy_nm",
         parent_ctgy_id="parent_ctgy_id",
         splr_item_id="supplier.provider_item_id",
@@ -63,8 +63,8 @@ def build_skus(products: DataFrame) -> DataFrame:
         sku_id="entry.sku_id",
         item_id=as_key("item_id"),
         prc=as_amount("entry.price"),
-        inv=as_count("entry.inventory"),
-        is_del=as_count("entry.del_flag"),
+        inv=as_number("entry.inventory"),
+        is_del=as_number("entry.del_flag"),
         attr_json="coalesce(entry.attr_json, '{}')",
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.choices import any_of
-from tradequay.functions.defaults import MONEY, as_count
+from tradequay.functions.defaults import MONEY, as_number
 from tradequay.functions.lists import latest_entry
 from tradequay.functions.numbers import parse_integer
 from tradequay.functions.payloads import json_fields, json_text
@@ -79,7 +79,7 @@ def build_product_pool(
         max_price="listed_max_price",
     )
     return conform(
-        pool, "goods_id", "item_id", "item_name", "price", "max_price", "sale_cnt", trend_score=as_count("trend_score")
+        pool, "goods_id", "item_id", "item_name", "price", "max_price", "sale_cnt", trend_score=as_number("trend_score")
     )
 
 
@@ -110,7 +110,7 @@ def build_search_documents(products: DataFrame) -> DataFrame:
         rows,
         "id",
         images_json=json_text(split_loose_list(non_empty("images"))),
-        root_category_id=as_count(parse_integer(F.get(split_loose_list("ancestors"), 2))),
+        root_category_id=as_number(parse_integer(F.get(split_loose_list("ancestors"), 2))),
         name_lang_json=json_text(names),
         pallet_list_json=json_text("if(array_size(pallet_ids) > 0, sort_array(pallet_ids), NULL)"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.days import DayRange
-from tradequay.functions.defaults import as_count
+from tradequay.functions.defaults import as_number
 from tradequay.functions.payloads import json_text
 from tradequay.functions.times import ds_in
 from tradequay.operators.profiling import require_equal_counts
@@ -37,9 +37,9 @@ def build_landed_events(export: DataFrame, days: DayRange, config: RunConfig) ->
     return conform(
         export.where(ds_in("event_date", days)).hint("rebalance", "event_date"),
         ds="event_date",
-        event_timestamp=as_count("event_timestamp"),
+        event_timestamp=as_number("event_timestamp"),
         **{name: f"coalesce({name}, '')" for name in TEXT_FIELDS},
-        stream_id=as_count("stream_id"),
+        stream_id=as_number("stream_id"),
         event_value_in_usd="event_value_in_usd",
         **{f"{name}_json": F.coalesce(json_text(name), F.lit("null")) for name in NESTED_FIELDS},
         raw_json=json_text(F.struct(*export.columns)),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradequay.config import DEFAULT_CONFIG, RunConfig
-from tradequay.functions.defaults import as_count, as_label
+from tradequay.functions.defaults import as_label, as_number
 from tradequay.functions.payloads import param
 from tradequay.functions.times import day_key, from_epoch_micros
 from tradequay.operators.aggregates import summarize
@@ -51,9 +51,9 @@ def build_sessions(events: DataFrame) -> DataFrame:
         end_time=from_epoch_micros("max(event_timestamp)"),
         first_event="min(struct(event_timestamp, event_name)).event_name",
         last_event="max(struct(event_timestamp, event_name)).event_name",
-        engage_time_ms=as_count("sum(engaged)"),
+        engage_time_ms=as_number("sum(engaged)"),
         purchase_cnt="count_if(event_name = 'purchase')",
-        purchase_usd=as_count("sum(usd) FILTER (WHERE event_name = 'purchase')"),
+        purchase_usd=as_number("sum(usd) FILTER (WHERE event_name = 'purchase')"),
     )
 
 

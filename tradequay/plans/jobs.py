@@ -20,7 +20,8 @@ if TYPE_CHECKING:
 class View:
     """A build function and the inputs that supply its DataFrame arguments. Its result is never stored.
 
-    A build function with a parameter ``config`` gets the run's, and one with ``days`` gets the days to cover.
+    A build function with a parameter ``config`` gets the run's, and one with ``days`` gets the days to cover;
+    of a stored :class:`Increment` it is then given only those days.
     """
 
     def __init__(self, build: Callable[..., DataFrame], /, **inputs: Input):
@@ -31,9 +32,10 @@ class View:
         """The build function's result. Arguments that are not ``given`` come from the run."""
         wanted = inspect.signature(self.build).parameters
         implied = {"config": run.config, "days": self.history(run)}
-        arguments = {name: value for name, value in implied.items() if name in wanted}
-        arguments |= {name: run.table(source) for name, source in self.inputs.items() if name not in given}
-        return self.build(**(arguments | given))
+        arguments = {name: value for name, value in implied.items() if name in wanted} | given
+        days = arguments.get("days", ALL_DAYS)
+        tables = {name: run.table(source, days) for name, source in self.inputs.items() if name not in given}
+        return self.build(**arguments, **tables)
 
     def history(self, run: Run) -> DayRange:
         """The days that a build from scratch covers."""

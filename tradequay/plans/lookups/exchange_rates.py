@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.choices import decode, first_valid
-from tradequay.functions.defaults import as_count, as_label
+from tradequay.functions.defaults import as_label, as_number
 from tradequay.operators.ranking import pick_one
 from tradequay.operators.shaping import conform, extend
 from tradequay.plans.jobs import Snapshot
@@ -24,7 +24,7 @@ def build_exchange_rates(rates: DataFrame, config: RunConfig) -> DataFrame:
         lambda candidate: candidate > 0,
     )
     return conform(
-        latest, "ccy_cd", rate_id="id", pref_rate=as_count(rate), rate_src_cd=F.coalesce(source, F.lit("NONE"))
+        latest, "ccy_cd", rate_id="id", pref_rate=as_number(rate), rate_src_cd=F.coalesce(source, F.lit("NONE"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.choices import flag
-from tradequay.functions.defaults import as_amount, as_count, as_json_text
+from tradequay.functions.defaults import as_amount, as_json_text, as_number
 from tradequay.functions.numbers import parse_integer
 from tradequay.functions.payloads import json_fields
 from tradequay.operators.aggregates import summarize
@@ -28,8 +28,8 @@ def build_warehouses(warehouses: DataFrame) -> DataFrame:
         wh_nm="name",
         wh_stat=flag("status = '0'"),
         is_del=flag("status = '1'"),
-        capacity=as_count(parse_integer("attrs.capacity", signed=True)),
-        capacity_use=as_count(parse_integer("attrs.capacity_use", signed=True)),
+        capacity=as_number(parse_integer("attrs.capacity", signed=True)),
+        capacity_use=as_number(parse_integer("attrs.capacity_use", signed=True)),
         upd_time="update_time",
     )
 

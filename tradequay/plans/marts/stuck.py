@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradequay.codes import PARCEL_RECEIVED, PARCEL_STATUS
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.choices import decode
-from tradequay.functions.defaults import as_count, as_label
+from tradequay.functions.defaults import as_label, as_number
 from tradequay.functions.text import is_valid_key
 from tradequay.functions.times import days_waited, parse_strict_time
 from tradequay.operators.aggregates import concat_values, summarize
@@ -83,7 +83,7 @@ def build_stuck_parcels(
     return conform(
         enrich(stuck, timelines, "express_no"),
         *stuck.columns,
-        trk_cnt=as_count("trk_cnt"),
+        trk_cnt=as_number("trk_cnt"),
         trk_dtl=as_label("trk_dtl"),
         last_trk_time="last_scan.time",
         last_trk_pos=as_label("last_scan.position"),

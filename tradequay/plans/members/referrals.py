@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradequay.config import DEFAULT_CONFIG, RunConfig
-from tradequay.functions.defaults import as_count
+from tradequay.functions.defaults import as_number
 from tradequay.operators.aggregates import summarize
 from tradequay.operators.hierarchy import measure_trees
 from tradequay.operators.joins import mark_exists
@@ -25,7 +25,7 @@ def build_referral_trees(members: DataFrame) -> DataFrame:
         user_id="id",
         root_user_id="root_id",
         depth="depth",
-        direct_cnt=as_count("direct_cnt"),
+        direct_cnt=as_number("direct_cnt"),
         downline_cnt="descendant_cnt",
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradequay.codes import GENDER
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.choices import decode, flag
-from tradequay.functions.defaults import as_count
+from tradequay.functions.defaults import as_number
 from tradequay.functions.lists import earliest_entry, join_sorted
 from tradequay.operators.aggregates import summarize
 from tradequay.operators.joins import enrich
@@ -33,7 +33,7 @@ def build_profiles(members: DataFrame) -> DataFrame:
         "update_time",
         gndr_cd=decode("gender", GENDER),
         usr_stat=flag("status = 0"),
-        is_del=as_count("del_flag"),
+        is_del=as_number("del_flag"),
         reg_ip="register_ip",
         reg_pltf_cd=F.coalesce(earliest_entry("signups")["platform"], F.lit("EMAIL")),
         usr_tag_list=join_sorted("tags", ","),

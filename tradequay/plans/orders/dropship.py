@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.days import DayRange
 from tradequay.functions.choices import classify
-from tradequay.functions.defaults import as_amount, as_count, as_status
+from tradequay.functions.defaults import as_amount, as_number, as_status
 from tradequay.functions.lists import best_entry, entry_count, join_sorted, last_entry, latest_entry
 from tradequay.functions.payloads import json_field
 from tradequay.functions.text import is_blank
@@ -41,7 +41,7 @@ def build_dropship_orders(changes: DataFrame, days: DayRange) -> DataFrame:
         "user_id",
         status=as_status("status"),
         order_type=as_status("order_type"),
-        del_flag=as_count("del_flag"),
+        del_flag=as_number("del_flag"),
         pay_no="pay_no",
         outer_shop_id="outer_shop_id",
         outer_currency="outer_currency",

@@ -9,7 +9,7 @@ from tradequay.codes import SITE_LINE_STATUS, UNKNOWN_LINE_STATUS, WITHDRAWN_SIT
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.days import DayRange
 from tradequay.functions.choices import decode, flag
-from tradequay.functions.defaults import MONEY, as_amount, as_count, as_id, as_key, as_status, as_total
+from tradequay.functions.defaults import MONEY, as_amount, as_id, as_key, as_number, as_status, as_total
 from tradequay.functions.lists import best_entry, last_entry
 from tradequay.functions.numbers import extended_price, parse_integer
 from tradequay.functions.payloads import json_field, json_fields
@@ -56,7 +56,7 @@ def build_order_headers(changes: DataFrame, days: DayRange) -> DataFrame:
         "pay_time",
         "update_time",
         order_status=as_status("order_status"),
-        del_flag=as_count("del_flag"),
+        del_flag=as_number("del_flag"),
         shop_id="shop.shopId",
         shop_nm="shop.shopName",
         shop_src="shop.dataSource",
@@ -92,8 +92,8 @@ def build_order_snapshot(headers: DataFrame, lines: DataFrame, users: DataFrame)
     )
     orders = extend(
         headers.join(totals, "order_no", "left"),
-        itm_cnt=as_count("itm_cnt"),
-        itm_sku_cnt=as_count("itm_sku_cnt"),
+        itm_cnt=as_number("itm_cnt"),
+        itm_sku_cnt=as_number("itm_sku_cnt"),
         itm_ord_amt=as_amount("itm_ord_amt"),
         itm_disc_amt=as_amount("itm_disc_amt"),
     )
@@ -147,7 +147,7 @@ def build_conformed_lines(lines: DataFrame) -> DataFrame:
         sku_id=as_id(parse_integer("sku_id")),
         goods_status=as_status("goods_status"),
         goods_status_nm=decode("goods_status", SITE_LINE_STATUS, UNKNOWN_LINE_STATUS),
-        nums=as_count("nums"),
+        nums=as_number("nums"),
         prc=as_amount("unit_price"),
         pur_prc=as_amount("write_price"),
         inner_sales_prc=as_amount(json_field("extend_field", "preferredAmount")),
@@ -210,7 +210,7 @@ def build_sold_lines(lines: DataFrame) -> DataFrame:
         "order_no",
         "category_id",
         goods_id=F.coalesce(non_empty(json_field("extend_field", "siteGoodsId")), "goods_id"),
-        nums=as_count("nums"),
+        nums=as_number("nums"),
         sold_price="coalesce(unit_price, write_price)",
     )
 

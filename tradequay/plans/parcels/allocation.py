@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tradequay.codes import STOCKING_ORDER_TYPES
 from tradequay.config import DEFAULT_CONFIG, RunConfig
-from tradequay.functions.defaults import as_amount, as_count, as_key, as_status
+from tradequay.functions.defaults import as_amount, as_key, as_number, as_status
 from tradequay.functions.numbers import box_volume, parse_volume
 from tradequay.functions.text import is_valid_key
 from tradequay.operators.allocation import allocate, allocate_exact, share_of_group
@@ -100,7 +100,7 @@ def parcel_weight_volume_allocation(
 
 def bears_parcel_fees() -> Column:
     """Whether a drop-ship line ships to a customer: it is not deleted, and its order does not just fill stock."""
-    return (as_count("del_flag") == 0) & ~as_status("order_type").isin(*STOCKING_ORDER_TYPES)
+    return (as_number("del_flag") == 0) & ~as_status("order_type").isin(*STOCKING_ORDER_TYPES)
 
 
 def build_dropship_parcel_fees(lines: DataFrame, parcels: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradequay.config import DEFAULT_CONFIG, RunConfig
-from tradequay.functions.defaults import MONEY, as_amount, as_code, as_count
+from tradequay.functions.defaults import MONEY, as_amount, as_code, as_number
 from tradequay.functions.lists import entry_count, latest_entry, sum_entries
 from tradequay.functions.text import before_remark, is_blank, non_empty
 from tradequay.functions.times import from_epoch_millis
@@ -44,7 +44,7 @@ def build_parcel_snapshot(
     parcels: DataFrame, lines: DataFrame, countries: DataFrame, users: DataFrame, warehouses: DataFrame
 ) -> DataFrame:
     """A parcel's goods are all lines ever packed in it, including those repacked since."""
-    paid = as_amount("write_price") * as_count("nums") - as_amount("discount_amount")
+    paid = as_amount("write_price") * as_number("nums") - as_amount("discount_amount")
     packed = conform(lines, paid=paid, package_no=F.explode("package_nos"))
     goods = summarize(packed, "package_no", item_cnt="count(*)", pkg_item_amt="sum(paid)")
     rows = with_destination(parcels, "country", countries)
@@ -114,7 +114,7 @@ def build_parcel_order_times(parcels: DataFrame, lines: DataFrame, orders: DataF
         ord_pay_time="max(pay_time)",
     )
     rows = parcels.select("package_no", "status", "send_time").join(times, "package_no", "left")
-    return extend(rows, ord_cnt=as_count("ord_cnt"))
+    return extend(rows, ord_cnt=as_number("ord_cnt"))
 
 
 PARCEL_ORDER_TIMES = Snapshot(

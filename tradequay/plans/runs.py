@@ -14,8 +14,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tradequay.config import RunConfig
+from tradequay.days import ALL_DAYS, DayRange
 from tradequay.errors import MissingTableError, RunFailedError
-from tradequay.plans.jobs import Input, Job, Stored
+from tradequay.plans.jobs import Increment, Input, Job, Stored
 from tradequay.sources.folders import Folder
 from tradequay.sources.raw import Source
 from tradequay.sources.scratch import scratch_dir
@@ -50,8 +51,8 @@ class Run:
     def stored(self, name: str) -> StoredTable:
         return StoredTable(self.warehouse / name, self.config.file_format)
 
-    def table(self, source: Input) -> DataFrame:
-        """The rows of a raw source, a view or a job."""
+    def table(self, source: Input, days: DayRange = ALL_DAYS) -> DataFrame:
+        """The rows of a raw source, a view or a job. Of a stored increment, only ``days`` are even listed."""
         if isinstance(source, Source):
             return self.delivered(source).read(self.spark, self.source_dir)
         if isinstance(source, Stored):
@@ -63,7 +64,7 @@ class Run:
         if isinstance(source, Job) and self._is_stored(source):
             if not source.is_readable(self):
                 raise MissingTableError(f"{source.name} is missing or half written for {self.day}")
-            return source.read(self)
+            return self.stored(source.name).read_history(days) if isinstance(source, Increment) else source.read(self)
         return source.compute(self)
 
     def write(self, job: Job, /, **given: Any) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.choices import classify, flag
-from tradequay.functions.defaults import as_code, as_count
+from tradequay.functions.defaults import as_code, as_number
 from tradequay.functions.times import SECONDS_PER_HOUR, from_epoch_micros
 from tradequay.operators.aggregates import summarize
 from tradequay.operators.ranking import pick_one
@@ -85,7 +85,7 @@ def _hourly_totals(events: DataFrame) -> DataFrame:
         event_cnt="count(*)",
         view_cnt="count_if(event_name IN ('page_view', 'screen_view'))",
         purchase_cnt="count_if(event_name = 'purchase')",
-        purchase_usd=as_count("sum(if(event_name = 'purchase', event_value_in_usd, NULL))"),
+        purchase_usd=as_number("sum(if(event_name = 'purchase', event_value_in_usd, NULL))"),
     )
 
 

@@ -9,8 +9,6 @@ from pyspark.sql.types import StructType
 
 from tradequay.sources.folders import Folder
 
-DEFAULT_BATCHES_PER_GENERATION = 20
-
 
 class BatchLog:
     """An append-only table with one folder per batch. Readers see only finished batches."""
@@ -53,7 +51,7 @@ class UpsertTable:
         folder: Folder,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
-        batches_per_generation: int = DEFAULT_BATCHES_PER_GENERATION,
+        batches_per_generation: int,
     ):
         self.folder = folder
         self.schema = schema

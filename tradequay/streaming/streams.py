@@ -83,7 +83,8 @@ class UpsertStream(Stream):
 
     def table(self, run: Run) -> UpsertTable:
         no_rows = run.spark.createDataFrame([], self.source.schema)
-        return UpsertTable(self.folder(run), self.prepare(no_rows).schema, self.merge)
+        schema = self.prepare(no_rows).schema
+        return UpsertTable(self.folder(run), schema, self.merge, run.config.batches_per_compaction)
 
     def writers(self, run: Run, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         return {"upsert": self.prepare(arriving).writeStream.outputMode("update").foreachBatch(self.table(run).apply)}
