@@ -1,6 +1,7 @@
 """Streams give the result of one batch, however their rows are ordered, split up and interrupted."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from tradequay.sources.folders import Folder
 from tradequay.streaming.catalog import STREAMS
 from tradequay.streaming.clickstream import EVENT_LANDING
 from tradequay.streaming.orders import ORDER_REPLICA
-from tradequay.streaming.sinks import UpsertTable
+from tradequay.streaming.sinks import AppendTable, UpsertTable
 
 FILES = 3
 
@@ -38,7 +39,7 @@ def forget_last_commit(stream_folder: str) -> None:
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_resumes_after_a_crash_without_losing_or_repeating_rows(spark, odd_dir, tmp_path, name):
     stream = STREAMS[name]
-    run = Run(spark, str(tmp_path), str(tmp_path / "warehouse"), DEFAULT_CONFIG)
+    run = Run(spark, str(tmp_path), str(tmp_path / "warehouse"), replace(DEFAULT_CONFIG, batches_per_compaction=2))
     Path(raw.PARCELS.path(run.source_dir)).symlink_to(raw.PARCELS.path(odd_dir))
     arrivals = Path(stream.source.path(run.source_dir))
     arrivals.mkdir()
@@ -78,6 +79,21 @@ def test_rejected_events_are_quarantined_whole_with_a_reason(run):
     assert {row.reject_reason for row in rejected.collect()} == {"NO_TIME", "NO_NAME", "NO_DEVICE"}
 
 
+def test_appends_survive_repeats_and_a_crash_in_any_batch(spark, tmp_path):
+    table = AppendTable(Folder(spark, str(tmp_path)), "n int", batches_per_segment=2)
+    for batch_id in range(5):
+        batch, earlier = frame(spark, "n int", [(batch_id,)]), bag([(n,) for n in range(batch_id)])
+        table.append(batch, batch_id)
+        assert bag(table.read(before=batch_id)) == earlier
+        next(tmp_path.glob(f"*/batch={batch_id}/_SUCCESS")).unlink()
+        assert bag(table.read()) == earlier
+        table.append(batch, batch_id)
+        table.append(batch, batch_id)
+
+    assert bag(table.read()) == bag([(n,) for n in range(5)])
+    assert {Path(path).parent.name for path in table.read().inputFiles()} == {"batch=1", "batch=3", "batch=4"}
+
+
 def test_upserts_survive_repeats_and_a_crash_in_any_batch(spark, tmp_path):
     schema = "k string, n bigint"
     table = UpsertTable(Folder(spark, str(tmp_path)), schema, lambda rows: summarize(rows, "k", n="sum(n)"), 2)

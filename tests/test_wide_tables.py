@@ -1,18 +1,21 @@
 """Tables without a SQL statement of their own, checked by round trip or against the narrow tables they extend."""
 
 import json
+from collections import Counter
 from dataclasses import replace
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_table, at, bag, source_rows, sql_result
+from tradequay.codes import PARCEL_STATUS, SITE_LINE_STATUS, UNKNOWN_LINE_STATUS
 from tradequay.config import DEFAULT_CONFIG
 from tradequay.days import ALL_DAYS
 from tradequay.milestones import ALL_MILESTONES
 from tradequay.plans.clickstream.behavior import build_behavior_events
 from tradequay.plans.clickstream.landing import NESTED_FIELDS, TEXT_FIELDS, build_landed_events, event_landing
 from tradequay.plans.marts.full_width import order_marts_full_width
+from tradequay.plans.marts.stuck import stuck_parcel_worklist
 from tradequay.plans.orders.operations import build_line_milestones, build_operation_log, line_milestones_full_width
 from tradequay.plans.parcels.allocation import ALLOCATED_AMOUNTS
 from tradequay.plans.statements import statement
@@ -89,3 +92,21 @@ def test_the_full_width_mart_agrees_with_every_narrow_table_in_it(spark, odd_dir
     dropship_only = mart.where("item_no IS NULL").withColumnRenamed("ds_line_id", "id")
     narrow = sql_result(statement("dropship_line_gmv"), odd_dir)
     assert bag([]) < bag(dropship_only.select(narrow.column_names)) < bag(narrow)
+
+
+def test_the_worklist_describes_exactly_the_stuck_parcels(spark, sample_dir):
+    def by_parcel(sql):
+        return {row["package_no"]: row for row in sql_result(sql, sample_dir).to_pylist()}
+
+    stuck, snapshot = by_parcel(statement("stuck_parcels")), by_parcel(statement("parcel_snapshot"))
+    owners = by_parcel("SELECT package_no, p.status, email FROM parcels p LEFT JOIN members USING (user_id)")
+    lines = sql_result("SELECT package_nos[-1] AS pkg_no, goods_status FROM order_lines", sample_dir).to_pylist()
+    worklist = stuck_parcel_worklist(spark, sample_dir).collect()
+    assert stuck and sorted(row.package_no for row in worklist) == sorted(stuck)
+    for row in worklist:
+        known = stuck[row.package_no] | snapshot[row.package_no] | owners[row.package_no]
+        assert all(row[name] == value for name, value in known.items() if name in row)
+        assert row.pkg_stat_nm == PARCEL_STATUS.get(known["status"], "未知")
+        own = [line["goods_status"] for line in lines if line["pkg_no"] == row.package_no]
+        labels = Counter(SITE_LINE_STATUS.get(status, UNKNOWN_LINE_STATUS) for status in own)
+        assert row.line_statuses.split("；") == sorted(f"{label} ×{count}" for label, count in labels.items())

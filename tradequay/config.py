@@ -48,7 +48,7 @@ class RunConfig:
     late_days: int = 3
     """How many days before the last finished run an increment table restates, to pick up late rows."""
     batches_per_compaction: int = 100
-    """After how many batches a stream rewrites its keyed table. More means fewer rewrites and slower reads."""
+    """After how many batches a stream compacts its tables. More means fewer rewrites and slower reads."""
     milestones: Mapping[str, Sequence[str]] = field(default_factory=KEY_MILESTONES.copy)
     """The lifecycle table's columns and their operation labels. Marts and reports rely on the key ones."""
     mask_rules: Sequence[MaskRule] = MASK_RULES

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradequay.codes import PARCEL_RECEIVED, PARCEL_STATUS
+from tradequay.codes import PARCEL_PAY_STATUS, PARCEL_RECEIVED, PARCEL_STATUS
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.choices import decode
 from tradequay.functions.defaults import as_label, as_number
@@ -17,7 +17,9 @@ from tradequay.operators.joins import enrich, exists, without
 from tradequay.operators.shaping import conform
 from tradequay.plans.jobs import Snapshot, View
 from tradequay.plans.marts.gmv import SITE_GMV
-from tradequay.plans.parcels.facts import PARCELS
+from tradequay.plans.members.users import USER_PROFILES
+from tradequay.plans.orders.site import SITE_LINES
+from tradequay.plans.parcels.facts import PARCEL_SNAPSHOT, PARCELS
 from tradequay.plans.runs import StandaloneRun
 from tradequay.sources import raw
 from tradequay.sources.scratch import materialize
@@ -67,14 +69,9 @@ def build_stuck_parcels(
         unattended.join(contents.where("abnormal_lines = 0"), "package_no"),
         "package_no",
         "express_no",
-        "user_id",
-        "storage_id",
-        "exprs_nm",
-        "line_nm",
         "ord_line_cnt",
         "last_wh_stock_in_time",
         "send_time",
-        pkg_stat_nm=decode("status", PARCEL_STATUS, keep_null=True),
         abn_type_cd="if(send_time IS NULL, 'NOT_SND', 'NOT_RCV')",
         wait_days=days_waited("coalesce(send_time, last_wh_stock_in_time)", config.as_of),
     )
@@ -105,3 +102,42 @@ def stuck_parcels(spark: SparkSession, source_dir: str, config: RunConfig = DEFA
     """Recent undelivered parcels that nobody has followed up, with their waiting time and tracking timeline."""
     stuck = StandaloneRun(spark, source_dir, config).publish(STUCK_PARCELS)
     return stuck.select("package_no", "abn_type_cd", "wait_days", "trk_cnt", "trk_dtl", "last_trk_desc")
+
+
+def build_worklist(stuck: DataFrame, parcels: DataFrame, lines: DataFrame, users: DataFrame) -> DataFrame:
+    """A parcel's lines are given as a count per status, which stays short however many lines it has."""
+    packed = exists(lines.withColumnRenamed("pkg_no", "package_no"), stuck, "package_no")
+    counts = summarize(packed, ["package_no", "goods_status_nm"], line_cnt="count(*)")
+    statuses = summarize(counts, "package_no", line_statuses=concat_values("goods_status_nm || ' ×' || line_cnt", "；"))
+    details = conform(
+        parcels,
+        "package_no",
+        "user_id",
+        "user_name",
+        "wh_nm",
+        "exprs_nm",
+        "line_nm",
+        "rcv_cntry",
+        pkg_stat_nm=decode("status", PARCEL_STATUS),
+        pkg_pay_stat_nm=decode("pay_status", PARCEL_PAY_STATUS),
+    )
+    waiting = stuck.select("package_no", "express_no", "abn_type_cd", "wait_days", "last_trk_time", "last_trk_desc")
+    rows = waiting.join(details, "package_no").join(statuses, "package_no")
+    return enrich(rows, users.select("user_id", "email"), "user_id")
+
+
+WORKLIST = Snapshot(
+    "stuck_parcel_worklist",
+    build_worklist,
+    stuck=STUCK_PARCELS,
+    parcels=PARCEL_SNAPSHOT,
+    lines=SITE_LINES,
+    users=USER_PROFILES,
+)
+
+
+def stuck_parcel_worklist(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The stuck parcels with what staff need to follow one up: customer, warehouse, route and statuses in words."""
+    run = StandaloneRun(spark, source_dir, config)
+    run.write(STUCK_PARCELS)
+    return run.publish(WORKLIST)

@@ -103,6 +103,7 @@ def parcel_country_resolution(spark: SparkSession, source_dir: str, config: RunC
 
 
 def build_parcel_order_times(parcels: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """All columns of ``parcels`` are kept. A repacked line counts only for its last parcel."""
     packed = keep_valid(conform(lines, "order_no", package_no="pkg_no"), "package_no").where(~is_blank("order_no"))
     times = summarize_via(
         packed,
@@ -113,15 +114,15 @@ def build_parcel_order_times(parcels: DataFrame, lines: DataFrame, orders: DataF
         ord_crt_time="max(create_time)",
         ord_pay_time="max(pay_time)",
     )
-    rows = parcels.select("package_no", "status", "send_time").join(times, "package_no", "left")
-    return extend(rows, ord_cnt=as_number("ord_cnt"))
+    return extend(parcels.join(times, "package_no", "left"), ord_cnt=as_number("ord_cnt"))
 
 
 PARCEL_ORDER_TIMES = Snapshot(
-    "parcel_order_times", build_parcel_order_times, parcels=PARCELS, lines=SITE_LINES, orders=SITE_ORDER_HEADERS
+    "parcel_order_times", build_parcel_order_times, parcels=PARCEL_SNAPSHOT, lines=SITE_LINES, orders=SITE_ORDER_HEADERS
 )
 
 
 def parcel_order_times(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each parcel with the number of orders now packed in it, and their latest creation and payment times."""
-    return StandaloneRun(spark, source_dir, config).publish(PARCEL_ORDER_TIMES)
+    run = StandaloneRun(spark, source_dir, config)
+    return run.publish(PARCEL_ORDER_TIMES, parcels=run.table(PARCELS).select("package_no", "status", "send_time"))

@@ -7,7 +7,7 @@ from tradequay.plans.catalog import categories, listings, products, search
 from tradequay.plans.clickstream import identity, usage
 from tradequay.plans.jobs import Job
 from tradequay.plans.lookups import logistics, settings
-from tradequay.plans.marts import full_width
+from tradequay.plans.marts import full_width, stuck
 from tradequay.plans.members import locations, referrals
 from tradequay.plans.models import delivery, line_risk, scan_stages
 from tradequay.plans.orders import exchanges, operations, site
@@ -38,6 +38,7 @@ _END_PRODUCTS = [
     exchanges.EXCHANGE_CHAINS,
     parcels.PARCEL_ORDER_TIMES,
     full_width.WIDE_RECONCILED_LINES,
+    stuck.WORKLIST,
     scans.REDACTED_TEXTS,
     study.STUDY_VALIDATION,
     profiles.INPUT_PROFILE,

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.defaults import as_amount
@@ -15,8 +16,7 @@ from tradequay.operators.shaping import conform, stack
 from tradequay.plans.payments.facts import IS_PAYMENT, IS_SETTLED_BILL, confirm_payments
 from tradequay.plans.runs import Run, StandaloneRun
 from tradequay.sources import raw
-from tradequay.sources.folders import Folder
-from tradequay.streaming.sinks import BatchLog
+from tradequay.streaming.sinks import AppendTable
 from tradequay.streaming.streams import Stream
 
 _BILL_COLUMNS = ["id", "business_no", "user_id", "update_time"]
@@ -34,31 +34,15 @@ _CONFIRMED_SCHEMA = """pay_rcd_id bigint, txn_id bigint, business_no string, usr
     pay_time timestamp_ntz"""
 
 
-def _confirmed_log(folder: Folder) -> BatchLog:
-    return BatchLog(folder / "confirmed", _CONFIRMED_SCHEMA)
-
-
-def _earlier_rows(log: BatchLog, batch_id: int, key: str, wanted: DataFrame) -> DataFrame:
-    """The log's rows within the span of the wanted keys. Bill ids grow, so most stored files are skipped unread."""
+def _earlier_rows(table: AppendTable, batch_id: int, key: str, wanted: DataFrame) -> DataFrame:
+    """The stored rows within the span of the wanted keys. Bill ids grow, so most files are skipped unread."""
     low, high = wanted.toDF(key).select(F.min(key), F.max(key)).first() if batch_id else (None, None)
-    return log.read(before=batch_id).where(F.col(key).between(low, high))
-
+    return table.read(before=batch_id).where(F.col(key).between(low, high))
 
-def confirm_batch(folder: Folder, records: DataFrame, batch_id: int) -> None:
-    """Match new payments with all bills so far, and new bills with the payments that were waiting for one.
-
-    A bill arrives only once, so a waiting payment is confirmed only once and never has to be taken off its list.
-    """
-    new_bills = records.where(IS_SETTLED_BILL).select(_BILL_COLUMNS)
-    new_payments = records.where(f"{IS_PAYMENT} AND transaction_id IS NOT NULL").select(_PAYMENT_COLUMNS)
-    bill_log, waiting_log = BatchLog(folder / "bills", new_bills.schema), BatchLog(
-        folder / "waiting", new_payments.schema
-    )
-    bills = stack(new_bills, _earlier_rows(bill_log, batch_id, "id", new_payments.select("transaction_id")))
-    waiting = _earlier_rows(waiting_log, batch_id, "transaction_id", new_bills.select("id"))
 
-    confirmed = conform(
-        stack(confirm_payments(new_payments, bills), confirm_payments(waiting, new_bills)),
+def _confirmations(payments: DataFrame, bills: DataFrame) -> DataFrame:
+    return conform(
+        confirm_payments(payments, bills),
         pay_rcd_id="id",
         txn_id="transaction_id",
         business_no="business_no",
@@ -66,17 +50,36 @@ def confirm_batch(folder: Folder, records: DataFrame, batch_id: int) -> None:
         pay_amt=as_amount("trade_amount"),
         pay_time="pay_time",
     )
-    _confirmed_log(folder).write(confirmed, batch_id)
-    waiting_log.write(without(new_payments, conform(bills, transaction_id="id"), "transaction_id"), batch_id)
-    bill_log.write(new_bills, batch_id)
 
 
 class PaymentMatchStream(Stream):
+    """Keeps the settled ``bills``, the payments that arrived ``waiting`` for theirs, and those ``confirmed``."""
+
     def writers(self, run: Run, arriving: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"match": arriving.writeStream.foreachBatch(partial(confirm_batch, self.folder(run)))}
+        return {"match": arriving.writeStream.foreachBatch(partial(self.confirm_batch, run))}
+
+    def confirm_batch(self, run: Run, records: DataFrame, batch_id: int) -> None:
+        """Match new payments with all bills so far, and new bills with the payments that were waiting for one.
+
+        A bill arrives only once, so a waiting payment is confirmed only once and is never taken off its list.
+        """
+        new_bills = records.where(IS_SETTLED_BILL).select(_BILL_COLUMNS)
+        new_payments = records.where(f"{IS_PAYMENT} AND transaction_id IS NOT NULL").select(_PAYMENT_COLUMNS)
+        bill_table = self._table(run, "bills", new_bills.schema)
+        waiting_table = self._table(run, "waiting", new_payments.schema)
+        bills = stack(new_bills, _earlier_rows(bill_table, batch_id, "id", new_payments.select("transaction_id")))
+        waiting = _earlier_rows(waiting_table, batch_id, "transaction_id", new_bills.select("id"))
+
+        confirmed = stack(_confirmations(new_payments, bills), _confirmations(waiting, new_bills))
+        self._table(run, "confirmed", _CONFIRMED_SCHEMA).append(confirmed, batch_id)
+        waiting_table.append(without(new_payments, conform(bills, transaction_id="id"), "transaction_id"), batch_id)
+        bill_table.append(new_bills, batch_id)
 
     def read(self, run: Run) -> DataFrame:
-        return _confirmed_log(self.folder(run)).read()
+        return self._table(run, "confirmed", _CONFIRMED_SCHEMA).read()
+
+    def _table(self, run: Run, name: str, schema: StructType | str) -> AppendTable:
+        return AppendTable(self.folder(run) / name, schema, run.config.batches_per_compaction)
 
 
 CONFIRMED_PAYMENTS = PaymentMatchStream("stream_payment_bill_match", raw.PAY_RECORDS)

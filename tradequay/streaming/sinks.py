@@ -11,7 +11,7 @@ from tradequay.sources.folders import Folder
 
 
 class BatchLog:
-    """An append-only table with one folder per batch. Readers see only finished batches."""
+    """One folder per batch. Readers see only finished batches."""
 
     def __init__(self, folder: Folder, schema: StructType | str):
         self.folder = folder
@@ -24,20 +24,46 @@ class BatchLog:
             rows.write.mode("overwrite").parquet(batch.path)
             batch.ensure_marked()
 
-    def finished_batches(self) -> list[int]:
-        ids = sorted(map(int, self.folder.partition_values("batch")))
+    def finished_batches(self, before: int | None = None) -> list[int]:
+        ids = sorted(n for n in map(int, self.folder.partition_values("batch")) if before is None or n < before)
         # Batches are written one after another, so only the last can be unfinished.
         return ids[:-1] if ids and self._batch(ids[-1]).marked_at() is None else ids
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those with a lower id."""
-        paths = [self._batch(n).path for n in self.finished_batches() if before is None or n < before]
+        paths = [self._batch(n).path for n in self.finished_batches(before)]
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
     def _batch(self, batch_id: int) -> Folder:
         return self.folder / f"batch={batch_id}"
 
 
+class AppendTable:
+    """A table that only grows. Every so many batches are sealed into one folder, so each row is rewritten once."""
+
+    def __init__(self, folder: Folder, schema: StructType | str, batches_per_segment: int):
+        self.folder = folder
+        self.schema = schema
+        self.batches_per_segment = batches_per_segment
+        self._sealed = BatchLog(folder / "sealed", schema)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch. Adding it again changes nothing."""
+        recent = self._recent(batch_id)
+        if len(recent.finished_batches(batch_id)) + 1 < self.batches_per_segment:
+            recent.write(rows, batch_id)
+        else:
+            self._sealed.write(rows.unionByName(recent.read(batch_id)), batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those with a lower id."""
+        return self._sealed.read(before).unionByName(self._recent(before).read(before))
+
+    def _recent(self, before: int | None) -> BatchLog:
+        first_batch_id = max(self._sealed.finished_batches(before), default=-1) + 1
+        return BatchLog(self.folder / f"segment={first_batch_id}", self.schema)
+
+
 class UpsertTable:
     """A keyed table to which batches are applied without rewriting it each time.
 
