@@ -43,6 +43,14 @@ def test_writing_a_day_replaces_only_that_day(spark, tmp_path, file_format):
     assert bag(table.read_partition(TUE)) == bag([(3,), (4,)])
 
 
+def test_an_append_does_not_commit_what_a_killed_one_left_behind(spark, table):
+    leftover = Path(table.partition(MON).path, "_temporary/0/task_202401010000_0001_m_000000")
+    leftover.mkdir(parents=True)
+    pq.write_table(values(spark, 1).toArrow(), leftover / "part-00000.parquet")
+    table.append_partition(values(spark, 1), MON)
+    assert bag(table.read_partition(MON)) == bag([(1,)])
+
+
 def test_a_day_of_the_range_without_rows_ends_up_empty(spark, table):
     table.write_days(dated(spark, (1, "20240101"), (2, "20240102"), (3, "20240103")))
     monday = data_files(table.partition(MON).path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -162,7 +163,11 @@ class StoredTable:
         return reader.load(paths).withColumn("ds", F.expr("coalesce(ds, '')"))
 
     def _writer(self, df: DataFrame, mode: str) -> DataFrameWriter:
-        return df.write.format(self.file_format).mode(mode)
+        writer = df.write.format(self.file_format).mode(mode)
+        if mode == "append":
+            # Hadoop commits all task output under the attempt's number, even what a killed earlier job left there.
+            writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        return writer
 
     def _reader(self, schema: StructType) -> DataFrameReader:
         return self.spark.read.format(self.file_format).schema(schema)

@@ -13,7 +13,7 @@ from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.defaults import as_amount
 from tradequay.operators.joins import without
 from tradequay.operators.shaping import conform, stack
-from tradequay.plans.payments.facts import IS_PAYMENT, IS_SETTLED_BILL, confirm_payments
+from tradequay.plans.payments.facts import IS_BILL, IS_PAYMENT, IS_SETTLED_BILL, confirm_payments
 from tradequay.plans.runs import Run, StandaloneRun
 from tradequay.sources import raw
 from tradequay.streaming.sinks import AppendTable
@@ -56,15 +56,18 @@ class PaymentMatchStream(Stream):
     """Keeps the settled ``bills``, the payments that arrived ``waiting`` for theirs, and those ``confirmed``."""
 
     def writers(self, run: Run, arriving: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"match": arriving.writeStream.foreachBatch(partial(self.confirm_batch, run))}
+        # A batch reaches its function already read, so rows and columns are narrowed here.
+        columns = dict.fromkeys(["kind", *_BILL_COLUMNS, *_PAYMENT_COLUMNS])
+        records = arriving.where(f"({IS_SETTLED_BILL}) OR ({IS_PAYMENT} AND transaction_id IS NOT NULL)")
+        return {"match": records.select(*columns).writeStream.foreachBatch(partial(self._confirm_batch, run))}
 
-    def confirm_batch(self, run: Run, records: DataFrame, batch_id: int) -> None:
+    def _confirm_batch(self, run: Run, records: DataFrame, batch_id: int) -> None:
         """Match new payments with all bills so far, and new bills with the payments that were waiting for one.
 
         A bill arrives only once, so a waiting payment is confirmed only once and is never taken off its list.
         """
-        new_bills = records.where(IS_SETTLED_BILL).select(_BILL_COLUMNS)
-        new_payments = records.where(f"{IS_PAYMENT} AND transaction_id IS NOT NULL").select(_PAYMENT_COLUMNS)
+        new_bills = records.where(IS_BILL).select(_BILL_COLUMNS)
+        new_payments = records.where(IS_PAYMENT).select(_PAYMENT_COLUMNS)
         bill_table = self._table(run, "bills", new_bills.schema)
         waiting_table = self._table(run, "waiting", new_payments.schema)
         bills = stack(new_bills, _earlier_rows(bill_table, batch_id, "id", new_payments.select("transaction_id")))

@@ -24,8 +24,7 @@ from tradequay.streaming.streams import Stream, UpsertStream
 
 
 def _distinct_scans(scans: DataFrame, batch_id: int) -> DataFrame:
-    distinct = scans.where(~is_blank("express_no")).select(SCAN_IDENTITY).distinct()
-    timed = extend(distinct, event_time=parse_strict_time("change_time"))
+    timed = extend(scans.distinct(), event_time=parse_strict_time("change_time"))
     return extend(timed, load_id=f"{batch_id:d}L", ds=event_day("event_time"))
 
 
@@ -42,8 +41,9 @@ def append_new_scans(table: StoredTable, scans: DataFrame, batch_id: int) -> Non
 class ScanDedupStream(Stream):
     def writers(self, run: Run, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         table = run.stored(self.name)
-        table.declare(_distinct_scans(arriving, 0).drop("ds"))
-        return {"append": arriving.writeStream.foreachBatch(partial(append_new_scans, table))}
+        scans = arriving.where(~is_blank("express_no")).select(SCAN_IDENTITY)
+        table.declare(_distinct_scans(scans, 0).drop("ds"))
+        return {"append": scans.writeStream.foreachBatch(partial(append_new_scans, table))}
 
     def read(self, run: Run) -> DataFrame:
         return run.stored(self.name).read_history().select(*SCAN_IDENTITY, "event_time")
