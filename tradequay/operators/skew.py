@@ -34,11 +34,7 @@ def hot_keys(df: DataFrame, key: str) -> list:
 
 @dataclass(frozen=True)
 class HotSplit:
-    """A table in two parts, for work that takes several steps within each key.
-
-    The ``ordinary`` keys' rows are partitioned by key once, and no later step shuffles them again. The ``hot`` keys'
-    rows, None if there are none, stay where they are, so that each step can spread them as it needs.
-    """
+    """A table in two parts: the rows of its ``ordinary`` keys and those of its ``hot`` ones, None if it has none."""
 
     key: str
     hot_values: list
@@ -50,7 +46,11 @@ class HotSplit:
         """Split a table whose key is never null."""
         values = hot_keys(df, key)
         is_hot = F.col(key).isin(values)
-        return cls(key, values, df.where(~is_hot).repartition(key), df.where(is_hot) if values else None)
+        return cls(key, values, df.where(~is_hot), df.where(is_hot) if values else None)
+
+    def partitioned(self) -> HotSplit:
+        """Shuffle the ordinary rows by key, once for all later steps. Each step spreads the hot rows as it needs."""
+        return replace(self, ordinary=self.ordinary.repartition(self.key))
 
     def transform(self, step: Step, hot_step: Step | None = None) -> HotSplit:
         """Apply a step to both parts, or its counterpart for large keys to the hot one."""
@@ -58,7 +58,7 @@ class HotSplit:
         return replace(self, ordinary=step(self.ordinary), hot=hot)
 
     def matched(self, lookup: DataFrame) -> HotSplit:
-        """Inner-join a table with one row per key. What the hot part needs of it is at most MAX_HOT_KEYS rows."""
+        """Inner-join a table with one row per key. The at most MAX_HOT_KEYS rows for the hot part are broadcast."""
         hot_lookup = F.broadcast(lookup.where(F.col(self.key).isin(self.hot_values)))
         return self.transform(lambda rows: rows.join(lookup, self.key), lambda rows: rows.join(hot_lookup, self.key))
 

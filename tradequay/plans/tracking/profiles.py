@@ -50,7 +50,9 @@ INPUT_PROFILE = Whole("tracking_input_profile", build_input_profile, points=POIN
 
 def tracking_input_profile(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Cardinalities, blanks, repeated scans and invalid times in the study's input, without any raw text."""
-    return tracking_run(spark, source_dir, config).table(INPUT_PROFILE)
+    run = tracking_run(spark, source_dir, config)
+    run.write(POINTS)
+    return run.table(INPUT_PROFILE)
 
 
 def build_status_distribution(scans: DataFrame, waybills: DataFrame) -> DataFrame:

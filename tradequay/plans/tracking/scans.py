@@ -11,7 +11,6 @@ from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.choices import flag
 from tradequay.functions.text import is_blank
 from tradequay.functions.times import hours_between, parse_strict_time
-from tradequay.operators.joins import match
 from tradequay.operators.ranking import pick_one
 from tradequay.operators.redaction import redact
 from tradequay.operators.sequences import dedupe_events, sequence_events, sequence_in_blocks
@@ -48,8 +47,13 @@ def tracking_run(spark: SparkSession, source_dir: str, config: RunConfig) -> Sta
     return run
 
 
+def _by_waybill(scans: DataFrame) -> HotSplit:
+    """One waybill can hold a large part of all scans, because they are also filed under a stand-in number."""
+    return HotSplit.of(scans.where(~is_blank("express_no")), "express_no")
+
+
 def build_points(scans: DataFrame, waybills: DataFrame) -> DataFrame:
-    points = match(scans, waybills, "express_no")
+    points = _by_waybill(scans).matched(waybills).rows()
     return points.select("express_no", *WAYBILL_ATTRIBUTES, "position", "description", "change_time", "create_time")
 
 
@@ -90,7 +94,8 @@ def distinct_scans(scans: DataFrame, waybills: DataFrame, config: RunConfig) ->
         return extend(rows, invalid_event_time=flag("event_time IS NULL"))
 
     return (
-        HotSplit.of(scans.where(~is_blank("express_no")), "express_no")
+        _by_waybill(scans)
+        .partitioned()
         .transform(partial(dedupe_events, identity=SCAN_IDENTITY, stored_at="create_time"))
         .matched(waybills)
         .transform(mask_and_time)
@@ -98,7 +103,6 @@ def distinct_scans(scans: DataFrame, waybills: DataFrame, config: RunConfig) ->
 
 
 def build_clean_scans(scans: DataFrame, waybills: DataFrame, config: RunConfig) -> DataFrame:
-    """One history can be a large part of the table, because scans are also filed under a stand-in waybill."""
     history = {"key": "express_no", "order": SCAN_ORDER, "carry": ["event_time", "description_masked"]}
     numberings = partial(sequence_events, **history), partial(sequence_in_blocks, **history)
     return conform(
