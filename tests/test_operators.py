@@ -113,9 +113,8 @@ def test_quotas_apply_per_stratum_and_are_not_passed_on(spark):
 
 def test_concatenation_repeats_counted_copies(spark):
     rows = frame(spark, "text string, copies bigint", [("b", 2), ("a", 1), (None, 3)])
-    assert bag(
-        aggregates.summarize(rows, [], joined=aggregates.concat_values("text", ";", "copies"))
-    ) == bag([("a;b;b",)])
+    joined = aggregates.summarize(rows, [], joined=aggregates.concat_values("text", ";", "copies"))
+    assert bag(joined) == bag([("a;b;b",)])
 
 
 def test_an_unknown_currency_gives_null_and_a_zero_rate_gives_zero(spark):

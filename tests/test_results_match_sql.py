@@ -37,12 +37,12 @@ def outcomes(request, spark):
     """The selected jobs' results on one set of sources. Small jobs mostly wait, so several run at once."""
     source_dir = request.getfixturevalue(request.param)
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def result(name):
+        return STATED_JOBS[name](spark, source_dir).toArrow()
+
     with session_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        results = {
-            name: pool.submit(
-                lambda job: job(spark, source_dir).toArrow(), STATED_JOBS[name]
-            ) for name in sorted(selected)
-        }
+        results = {name: pool.submit(result, name) for name in sorted(selected)}
     return source_dir, results
 
 

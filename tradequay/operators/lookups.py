@@ -60,9 +60,10 @@ def range_lookup(df: DataFrame, address: str, ranges: DataFrame) -> DataFrame:
     precedence = F.desc("start_ip"), F.desc("range_id")
     indexed = pick_one(pieces, ["_bits", "_low", "_high"], *precedence)
 
+    # A cell of the finest grid holds at most 4,096 distinct addresses, however many rows share them.
     probes = df.select(address).dropna().distinct().withColumn("_bits", F.explode(F.lit(list(_CELL_BITS))))
     probes = extend(probes, _cell=f"shiftright({address}, _bits)")
-    containing = probes.join(indexed, ["_bits", "_cell"]).where(f"{address} BETWEEN _low AND _high")
+    containing = match(probes, indexed, ["_bits", "_cell"]).where(f"{address} BETWEEN _low AND _high")
     best = pick_one(containing, address, *precedence)
     return enrich(df, best.select(address, *ranges.columns), address)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradequay.config import DEFAULT_CONFIG, RunConfig
@@ -103,16 +103,16 @@ def build_active_devices(events: DataFrame) -> DataFrame:
     )
     days = summarize(dated, "day", event_cnt="count(*)", devices=F.theta_sketch_agg(DEVICE, SKETCH_SIZE_LOG2))
     carried = extend(days, age=F.explode(F.lit(list(range(max(ACTIVE_WINDOWS))))))
-    estimates = {
-        f"devices_{length}d": F.theta_sketch_estimate(
-            F.theta_union_agg(F.expr(f"if(age < {length}, devices, NULL)"), SKETCH_SIZE_LOG2)
-        )
-        for length in ACTIVE_WINDOWS
-    }
+
+    def estimate(length: int) -> Column:
+        in_window = F.expr(f"if(age < {length}, devices, NULL)")
+        return F.theta_sketch_estimate(F.theta_union_agg(in_window, SKETCH_SIZE_LOG2))
+
     windows = summarize(
-        extend(
-            carried, ds=day_key("date_add(day, age)")
-        ), "ds", event_cnt="sum(event_cnt) FILTER (WHERE age = 0)", **estimates
+        extend(carried, ds=day_key("date_add(day, age)")),
+        "ds",
+        event_cnt="sum(event_cnt) FILTER (WHERE age = 0)",
+        **{f"devices_{length}d": estimate(length) for length in ACTIVE_WINDOWS},
     )
     return windows.where("event_cnt > 0")
 

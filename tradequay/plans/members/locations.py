@@ -51,12 +51,10 @@ def build_range_places(ranges: DataFrame, countries: DataFrame, provinces: DataF
         location=F.when(~location.isin(*RESERVED_LOCATIONS), location),
         detail=non_empty("trim(detail)"),
     )
-    rows = contained_name(
-        rows, "location", gazetteer, F.desc("is_province"), F.length("name").desc(), "place_id", "name"
-    )
-    names_provider = contains_any("detail", config.provider_keywords) | (
-        ~F.col("is_province") & contains_any("detail", config.foreign_provider_keywords)
-    )
+    precedence = F.desc("is_province"), F.length("name").desc(), "place_id", "name"
+    rows = contained_name(rows, "location", gazetteer, *precedence)
+    names_foreign_provider = ~F.col("is_province") & contains_any("detail", config.foreign_provider_keywords)
+    names_provider = contains_any("detail", config.provider_keywords) | names_foreign_provider
     rows = extend(rows, rest=non_empty("trim(replace(location, name))"), town=F.when(~names_provider, F.col("detail")))
     return conform(
         rows,

@@ -22,6 +22,7 @@ STAGES = 7
 # A journey still under way makes its last scans look final, so it counts only where there is little else.
 UNFINISHED_JOURNEY_WEIGHT = 0.01
 
+# A capitalized name after a preposition, a mask, or a digit, punctuation mark or space of any kind.
 _PARTICULARS = r"(?<= at| in| near| from| to)(?: \p{Lu}\S*){1,3}|\[[A-Z]+\]|[0-9\p{Punct}\p{Z}]"
 
 
