@@ -3,19 +3,23 @@
 Adaptive execution splits an oversized join partition only if both sides come straight out of a shuffle. A lookup
 that was just aggregated or ranked by the join key does not: Spark reuses its partitioning, and the hot key then
 stays in one task. These joins therefore compare with ``<=>`` against the lookup's non-null keys. That matches
-the same rows as ``=``, but hashes differently, so each side gets a shuffle of its own.
+the same rows as ``=``, but hashes differently, so each side gets a shuffle of its own. Where a key cannot be hot,
+such as an order's number among its lines, a plain ``DataFrame.join`` saves that shuffle.
 
-Nothing is broadcast by hint. Spark does that itself when it has seen that a side is small.
+No table is broadcast by hint. Spark does that itself when it has seen that a side is small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradequay.functions.columns import Names, as_names
 from tradequay.operators.shaping import extend, stack
 
+# A key filter has 2 ** 27 bits, which are at most two million rows of two numbers.
+KEY_FILTER_BITS = 27
+
 
 def _splittable_join(fact: DataFrame, lookup: DataFrame, on: Names, how: str, match_nulls: bool = False) -> DataFrame:
     keys = {key: f"_lookup_{key}" for key in as_names(on)}
@@ -27,19 +31,38 @@ def _splittable_join(fact: DataFrame, lookup: DataFrame, on: Names, how: str, ma
     return fact.join(lookup.withColumnsRenamed(keys), condition, how).drop(*keys.values())
 
 
-def enrich(fact: DataFrame, lookup: DataFrame, on: Names, spread_nulls_by: str | None = None) -> DataFrame:
+def enrich(
+    fact: DataFrame, lookup: DataFrame, on: Names, spread_nulls_by: str | None = None, stand_in: Column | None = None
+) -> DataFrame:
     """Every fact row with the columns of its lookup row, or nulls. The lookup has at most one row per key.
 
     Where many fact rows are known to lack the key, name a column of theirs by which to spread them over tasks.
+    ``stand_in`` is a test for further keys that mean "none". They are spread too, yet still find a row if they have one.
     """
     if spread_nulls_by is None:
         return _splittable_join(fact, lookup, on, "left")
     keys = as_names(on)
-    fact = extend(fact, _spread=f"hash(coalesce(CAST({keys[0]} AS string), CAST({spread_nulls_by} AS string)))")
-    lookup = extend(lookup, _spread=f"hash(CAST({keys[0]} AS string))")
+    keyless = F.isnull(keys[0]) if stand_in is None else F.isnull(keys[0]) | stand_in
+    salts = 4 * int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fact = extend(fact, _spread=F.when(keyless, F.pmod(F.hash(spread_nulls_by), salts)).otherwise(0))
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(keyless, salts - 1).otherwise(0)))
+    lookup = extend(lookup, _spread="0" if stand_in is None else every_salt)
     return _splittable_join(fact, lookup, [*keys, "_spread"], "left").drop("_spread")
 
 
+def split_by_key_filter(df: DataFrame, other: DataFrame, on: Names) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``other`` and those whose key surely does not, without shuffling any of them.
+
+    Each key of ``other``, null being one, sets a bit of a filter of fixed size, and that is broadcast. Ten million keys
+    let one in fourteen of the unrelated rows into the first part; more keys only let in more.
+    """
+    slot = f"shiftrightunsigned(xxhash64({', '.join(as_names(on))}), {64 - KEY_FILTER_BITS})"
+    word, bit = f"shiftright({slot}, 6)", f"shiftleft(1L, int({slot} & 63))"
+    bitmap = extend(other, _word=word).groupBy("_word").agg(F.expr(f"bit_or({bit})").alias("_bits"))
+    tested, passes = extend(df, _word=word).join(F.broadcast(bitmap), "_word", "left"), f"(_bits & {bit} != 0) IS TRUE"
+    return tested.where(passes).select(df.columns), tested.where(f"NOT {passes}").select(df.columns)
+
+
 def match(fact: DataFrame, lookup: DataFrame, on: Names, match_nulls: bool = False) -> DataFrame:
     """Matched pairs only. With ``match_nulls``, null is a key value like any other."""
     return _splittable_join(fact, lookup, on, "inner", match_nulls)

@@ -13,23 +13,27 @@ from tradequay.operators.aggregates import summarize
 
 HOT_KEY_ROWS_SETTING = "spark.tradequay.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 1_000
 
+_HOT_KEYS_PER_PARTITION = 8
 _MIN_SALTS = 64
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 def hot_keys(df: DataFrame, key: str) -> list:
-    """The largest non-null keys with more rows than one task should take.
+    """All non-null keys with more rows than the setting allows and than an eighth of an average shuffle partition.
 
-    This only chooses how a key's rows are processed, never which rows are. A key beyond the first
-    ``MAX_HOT_KEYS`` holds at most that fraction of the rows and is processed like any other.
+    So there are fewer than eight for each partition, whatever the data. This only chooses how a key's rows are
+    processed, never which rows are.
     """
-    threshold = int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    counts = df.where(F.isnotnull(key)).groupBy(key).count()
-    largest = counts.where(F.col("count") > threshold).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
-    return [row[key] for row in largest.collect()]
+    settings = df.sparkSession.conf
+    least = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    parts = _HOT_KEYS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    keyed = df.where(F.isnotnull(key))
+    # No key outside the largest ``parts`` can hold more than that part of the rows.
+    largest = keyed.groupBy(key).count().where(F.col("count") > least).orderBy(F.desc("count"), key).take(parts)
+    total = keyed.count() if largest else 0
+    return [value for value, rows in largest if rows * parts > total]
 
 
 @dataclass(frozen=True)
@@ -58,7 +62,7 @@ class HotSplit:
         return replace(self, ordinary=step(self.ordinary), hot=hot)
 
     def matched(self, lookup: DataFrame) -> HotSplit:
-        """Inner-join a table with one row per key. The at most MAX_HOT_KEYS rows for the hot part are broadcast."""
+        """Inner-join a table with one row per key. The rows of the hot keys, which are few, are broadcast."""
         hot_lookup = F.broadcast(lookup.where(F.col(self.key).isin(self.hot_values)))
         return self.transform(lambda rows: rows.join(lookup, self.key), lambda rows: rows.join(hot_lookup, self.key))
 
@@ -112,7 +116,7 @@ class SaltedGroups:
         if not self.hot:
             return totalled
         hot_totals = summarize(rows.where(self._is_hot), self.key, **measures)
-        # One row for each of at most MAX_HOT_KEYS keys.
+        # One row for each hot key.
         hot_totals = F.broadcast(hot_totals.select(self.key, F.struct(*measures).alias("_hot")))
         whole = {name: F.expr(f"if(_hot IS NULL, `{name}`, _hot.`{name}`)") for name in measures}
         return totalled.join(hot_totals, self.key, "left").withColumns(whole).drop("_hot")

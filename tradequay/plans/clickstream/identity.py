@@ -8,7 +8,7 @@ from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.operators.aggregates import summarize
 from tradequay.operators.components import connected_components
 from tradequay.operators.joins import enrich
-from tradequay.operators.shaping import conform
+from tradequay.operators.shaping import conform, stack
 from tradequay.plans.jobs import Snapshot
 from tradequay.plans.runs import StandaloneRun
 from tradequay.sources import raw
@@ -22,11 +22,13 @@ def build_identities(events: DataFrame) -> DataFrame:
     devices = summarize(pairs, "user_pseudo_id", node="min(account)")
     merged = connected_components(enrich(pairs.dropna(), devices, "user_pseudo_id"), "account", "node")
 
-    devices = conform(enrich(devices, merged, "node"), "user_pseudo_id", first_user_id="coalesce(component, node)")
+    anonymous = conform(devices.where("node IS NULL"), "user_pseudo_id")
+    signed_in = enrich(devices.where("node IS NOT NULL"), merged, "node")
+    devices = conform(signed_in, "user_pseudo_id", first_user_id="coalesce(component, node)")
     further_accounts = summarize(conform(merged, first_user_id="component"), "first_user_id", further_cnt="count(*)")
     identities = summarize(devices, "first_user_id", identity_id="min(user_pseudo_id)", device_cnt="count(*)")
     return conform(
-        enrich(devices, identities.join(further_accounts, "first_user_id", "left"), "first_user_id"),
+        stack(enrich(devices, identities.join(further_accounts, "first_user_id", "left"), "first_user_id"), anonymous),
         "user_pseudo_id",
         identity_id="coalesce(identity_id, user_pseudo_id)",
         device_cnt="coalesce(device_cnt, 1)",

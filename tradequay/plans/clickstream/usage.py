@@ -16,6 +16,7 @@ from tradequay.plans.clickstream.behavior import NUMBER_PARAMS
 from tradequay.plans.jobs import Snapshot, Whole
 from tradequay.plans.runs import StandaloneRun
 from tradequay.sources import raw
+from tradequay.sources.scratch import materialize
 
 DEVICE = "user_pseudo_id"
 
@@ -66,17 +67,26 @@ def session_summary(spark: SparkSession, source_dir: str, config: RunConfig = DE
 
 
 def build_purchase_funnel(events: DataFrame) -> DataFrame:
-    """A device belongs to its first known traffic source, and reaches a stage only after the one before."""
-    events = events.where(f"{DEVICE} != '' AND event_timestamp IS NOT NULL")
-    sourced = conform(events, DEVICE, "event_timestamp", source="traffic_source.source")
-    devices = summarize(sourced, DEVICE, first="min(struct(event_timestamp, source)) FILTER (WHERE source IS NOT NULL)")
-    devices = conform(devices, DEVICE, trfc_src_nm=as_label("first.source"))
+    """A device belongs to its first known traffic source, and reaches a stage only after the one before.
+
+    The events are read once, into each device's distinct steps and one more row for all its other events.
+    """
+    is_step = F.col("event_name").isin(*FUNNEL_STAGES.values())
+    narrow = conform(
+        events.where(f"{DEVICE} != '' AND event_timestamp IS NOT NULL"),
+        DEVICE,
+        event_name=F.when(is_step, F.col("event_name")),
+        step_time=F.when(is_step, F.col("event_timestamp")),
+        origin="if(traffic_source.source IS NULL, NULL, struct(event_timestamp, traffic_source.source AS source))",
+    )
+    moments = materialize(summarize(narrow, [DEVICE, "event_name", "step_time"], origin="min(origin)"), "funnel-steps")
+    devices = summarize(moments, DEVICE, trfc_src_nm=as_label("min(origin).source"))
     reached = None
     for stage, event_name in FUNNEL_STAGES.items():
-        steps = events.where(F.col("event_name") == event_name)
+        steps = moments.where(F.col("event_name") == event_name)
         if reached is not None:
-            steps = match(steps, reached, DEVICE).where("event_timestamp > reached_at")
-        reached = summarize(steps, DEVICE, reached_at="min(event_timestamp)")
+            steps = match(steps, reached, DEVICE).where("step_time > reached_at")
+        reached = summarize(steps, DEVICE, reached_at="min(step_time)")
         devices = devices.join(reached.withColumnRenamed("reached_at", stage), DEVICE, "left")
     return summarize(
         devices, "trfc_src_nm", device_cnt="count(*)", **{stage: F.count(stage) for stage in FUNNEL_STAGES}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tradequay import codes
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.choices import decode
+from tradequay.functions.text import is_valid_key
 from tradequay.operators.allocation import part_of
 from tradequay.operators.joins import enrich
 from tradequay.operators.shaping import extend, prefixed
@@ -77,7 +78,7 @@ def _with_context(
     )
     rows = enrich(rows.drop("user_name"), prefixed(users, "usr_", "user_id", "user_name"), "user_id")
     rows = enrich(rows, prefixed(orders, "order_"), "order_no", spread_nulls_by=key)
-    rows = enrich(rows, prefixed(parcels, "pkg_"), "pkg_no", spread_nulls_by=key)
+    rows = enrich(rows, prefixed(parcels, "pkg_"), "pkg_no", spread_nulls_by=key, stand_in=~is_valid_key("pkg_no"))
     return enrich(rows, categories.withColumnRenamed("ctgy_id", "category_id"), "category_id")
 
 

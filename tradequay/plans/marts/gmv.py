@@ -69,7 +69,7 @@ def build_gated_site_lines(
     """
     rows, groups = in_parcels(lines, _with_parcel_verdict(parcels), [GMV_FEE, "parcel_abnormal"])
     rows = allocate_exact(rows, groups, "item_ord_amt", [GMV_FEE], order="item_no")
-    rows = enrich(rows, conform(orders, "order_no", "order_status", ord_crt_time="create_time"), "order_no")
+    rows = rows.join(conform(orders, "order_no", "order_status", ord_crt_time="create_time"), "order_no", "left")
     dropship_sides = conform(
         dropship_lines,
         "outer_amount",
@@ -147,7 +147,7 @@ def build_dropship_line_mart(
     """A line that was bought several times is judged by its latest site line, or without one by its last purchase."""
     linked = site_lines.where("plugin_line_id IS NOT NULL")
     latest = pick_one(linked, "plugin_line_id", *map(F.desc, ("update_time", "create_time", "item_no")))
-    latest = enrich(latest, site_orders.select("order_no", "order_status"), "order_no")
+    latest = latest.join(site_orders.select("order_no", "order_status"), "order_no", "left")
     site_sides = conform(latest, id="plugin_line_id", site_line_no="item_no", site_abnormal=_site_line_is_abnormal())
     rows = lines.drop("site_line_no").join(site_sides, "id", "left")
     rows = extend(rows, ord_line_no="coalesce(site_line_no, pur_line_no)")

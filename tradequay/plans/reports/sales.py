@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.defaults import as_code, as_id, as_label, as_total
 from tradequay.functions.numbers import share
-from tradequay.functions.text import non_blank
+from tradequay.functions.text import is_valid_key, non_blank
 from tradequay.functions.times import month_key
 from tradequay.operators.aggregates import summarize
 from tradequay.operators.joins import enrich, match
@@ -28,7 +28,8 @@ TOP_PRODUCTS = 10
 
 
 def build_gmv_by_country_month(lines: DataFrame, parcels: DataFrame) -> DataFrame:
-    rows = enrich(lines, conform(parcels, "rcv_cntry_cd", pkg_no="package_no"), "pkg_no", spread_nulls_by="item_no")
+    destinations = conform(parcels, "rcv_cntry_cd", pkg_no="package_no")
+    rows = enrich(lines, destinations, "pkg_no", spread_nulls_by="item_no", stand_in=~is_valid_key("pkg_no"))
     return summarize(
         extend(rows, rcv_cntry_cd=as_code("rcv_cntry_cd"), order_month=as_code(month_key("ord_crt_time"))),
         ["rcv_cntry_cd", "order_month"],
