@@ -49,12 +49,28 @@ def test_division_rounds_only_once(spark):
 
 def test_extended_price_keeps_all_places_and_survives_huge_values(spark):
     expected = {(D("0.000016666666666666"), 3): D("0.000049999999999998"), (D(10**11), 2): D(2 * 10**11)}
+    expected[D("-10000000000.000000000000000001"), 3] = D("-30000000000.000000000000000003")
+    expected[D("0.000000000000000001"), 10**10 + 1] = D("0.000000010000000001")
     check(spark, numbers.extended_price("p", "n"), "p decimal(38,18), n bigint", expected)
 
 
 def test_volume_text(spark):
     expected = {"10*20*3.5": 700, "约 1*2*3*4cm": 6, "10x20x3": 0, "1.2.3*4*5": 0, "0.0707*0.0707*0.01": 0, None: 0}
-    check(spark, numbers.parse_volume("x"), "x string", expected | {"*".join(["9" * 12] * 3): 0})
+    check(spark, numbers.parse_volume("x"), "x string", expected)
+
+
+@pytest.mark.parametrize(
+    ("function", "value"),
+    [
+        (defaults.as_amount, "100000000000000"),
+        (numbers.parse_volume, "50000*50000*50000"),
+        (numbers.parse_volume, "*".join(["9" * 12] * 3)),
+        (numbers.parse_volume, "9" * 20 + "*1*1"),
+    ],
+)
+def test_a_number_too_large_for_its_column_fails_rather_than_becoming_zero(spark, function, value):
+    with pytest.raises(Exception, match="too large|OUT_OF_RANGE"):
+        evaluate(spark, function("x"), "x string", [value])
 
 
 def test_label_cleaning(spark):
@@ -113,6 +129,17 @@ def test_cut_off_json_gives_no_fields(spark):
     check(spark, payloads.json_fields("x", "a", "b")["a"], "x string", expected)
 
 
+def test_json_with_anything_after_its_object_is_malformed(spark):
+    # The broken texts are made up for the test.
+    broken = ['{"a":"1"} junk', '{"a":"1"}}', '{"a":"1","b":NaN}', '{"a":"1"}]', '{"a":"1"},{"a":"2"}', '[{"a":"1"}]']
+    check(spark, payloads.json_field("x", "a"), "x string", dict.fromkeys([*broken, None]) | {' {"a":"1"}\n': "1"})
+
+
+def test_a_field_of_another_shape_does_not_spoil_its_neighbours(spark):
+    parsed = payloads.parse_json("x", "struct<a: string, b: struct<c: string>>")
+    check(spark, parsed["a"], "x string", {'{"b": 5, "a": "1"}': "1", '{"a": "1", "b": [{"c": 2}]}': "1"})
+
+
 def test_a_repeated_parameter_gives_its_first_filled_value(spark):
     params = [{"key": key, "value": {"n": n}} for key, n in [("k", None), ("other", 1), ("k", 2), ("k", 3)]]
     schema = "x array<struct<key: string, value: struct<n: int>>>"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,9 +23,16 @@ def _first_or(default: int | str, candidates: tuple[Expr, ...]) -> Column:
     return F.coalesce(*map(as_column, candidates), F.lit(default))
 
 
+def to_amount(value: Expr) -> Column:
+    """Money or a weight, rounded half up to four places; null if not a number, and an error if it is too large."""
+    value = as_column(value)
+    is_large = F.abs(value.try_cast("double")).between(1e13, sys.float_info.max)
+    return F.coalesce(value.try_cast(MONEY), F.when(is_large, F.raise_error(f"an amount is too large for {MONEY}")))
+
+
 def as_amount(value: Expr) -> Column:
-    """Money or a weight, rounded half up to four places; 0 if null or not a number."""
-    return _first_or(0, (as_column(value).try_cast(MONEY),))
+    """:func:`to_amount`, with 0 for null and for what is not a number."""
+    return _first_or(0, (to_amount(value),))
 
 
 def as_total(value: Expr) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tradequay.functions.columns import Expr, as_column
-from tradequay.functions.defaults import MONEY, as_amount, as_number
+from tradequay.functions.defaults import MONEY, as_amount, as_number, to_amount
 
 _DIMENSIONS = r"(?<![0-9.])[0-9.]+\*[0-9.]+\*[0-9.]+"
 
@@ -35,20 +35,36 @@ def share(part: Expr, total: Expr) -> Column:
     return as_number(divide(part, total, 4))
 
 
+def float_share(part: Expr, total: Expr) -> Column:
+    """:func:`share` of floating-point numbers. Their last digits are noise and must not decide a tie, so they go first."""
+    return as_number(F.try_divide(as_column(part), as_column(total)).cast("decimal(27,13)").cast(MONEY))
+
+
 def extended_price(price: Expr, quantity: Expr) -> Column:
-    """An 18-place source price times a quantity, unrounded for prices below 10^10 and quantities below 10^9."""
-    price, quantity = as_column(price), as_column(quantity)
-    exact = price.try_cast("decimal(28,18)") * quantity.try_cast("decimal(9,0)")
-    return F.coalesce(exact, (price * quantity).cast("decimal(38,18)"))
+    """An 18-place source price times a quantity, unrounded. The whole part and the fraction are multiplied apart."""
+    price, quantity = as_column(price), as_column(quantity).cast("decimal(19,0)")
+    whole = F.call_function("div", price, F.lit(1)).cast("decimal(18,0)") * quantity
+    fraction = (price % 1).cast("decimal(18,18)") * quantity
+    return whole.cast("decimal(19,0)") + fraction.cast("decimal(37,18)")
 
 
 def box_volume(length: Expr, width: Expr, height: Expr) -> Column:
-    """The unrounded product of three four-place sizes; null if one is null or absurdly large."""
-    area = (as_column(length) * as_column(width)).try_cast("decimal(22,8)")
-    return (area * as_column(height).try_cast("decimal(15,4)")).try_cast("decimal(27,12)")
+    """The unrounded product of three four-place sizes; null if one is null. One of 10^15 or more is an error."""
+    area = (as_column(length) * as_column(width)).cast("decimal(22,8)")
+    return (area * as_column(height).cast("decimal(15,4)")).cast("decimal(27,12)")
 
 
-def parse_volume(text: Expr) -> Column:
-    """The first ``L*W*H`` in the text multiplied out to four places; 0 without three numbers."""
+def _sizes(text: Expr) -> list[Column]:
     sizes = F.split(F.regexp_extract(as_column(text), _DIMENSIONS, 0), r"\*")
-    return as_amount(box_volume(*(F.get(sizes, n).try_cast(MONEY) for n in range(3))))
+    return [F.get(sizes, n) for n in range(3)]
+
+
+def parse_volume(text: Expr) -> Column:
+    """The first ``L*W*H`` in the text, each size and their product to four places; 0 without three numbers."""
+    return as_amount(box_volume(*map(to_amount, _sizes(text))))
+
+
+def parse_unrounded_volume(text: Expr) -> Column:
+    """The first ``L*W*H`` in the text as a floating-point number, however small or large; 0 without three numbers."""
+    length, width, height = (size.try_cast("double") for size in _sizes(text))
+    return as_number(length * width * height)

@@ -9,13 +9,23 @@ from tradequay.functions.columns import Expr, as_column
 
 
 def parse_json(text: Expr, schema: str) -> Column:
-    """Strictly parsed JSON. Empty, cut-off or otherwise malformed text gives nulls."""
-    return F.from_json(as_column(text), schema, {"allowSingleQuotes": "false"})
+    """Strictly parsed JSON of a struct or array type. Empty, cut-off or otherwise malformed text gives null.
+
+    Spark stops reading after the first whole value. So the text is parsed as the first entry of a list, where
+    anything that follows it is an error.
+    """
+    listed = F.concat(F.lit("["), as_column(text), F.lit(",null]"))
+    entries = F.from_json(listed, f"array<{schema}>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+    def only_value(parsed: Column) -> Column:
+        return F.when((F.array_size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
+
+    return F.transform(F.array(entries), only_value)[0]
 
 
 def json_fields(text: Expr, *names: str) -> Column:
     """A struct of top-level fields from one parse. Each is text, so bare and quoted numbers read alike."""
-    return parse_json(text, ", ".join(f"`{name}` string" for name in names))
+    return parse_json(text, f"struct<{', '.join(f'`{name}`: string' for name in names)}>")
 
 
 def json_field(text: Expr, name: str) -> Column:

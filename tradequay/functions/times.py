@@ -55,6 +55,17 @@ def month_key(time: Expr) -> Column:
     return F.date_format(F.to_date(as_column(time)), "yyyy-MM")
 
 
+def whole_seconds(time: Expr) -> Column:
+    """The time without its fraction of a second."""
+    time = as_column(time)
+    return time - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), time) % 1)
+
+
+def time_text(time: Expr) -> Column:
+    """The time as ``yyyy-MM-dd HH:mm:ss``."""
+    return whole_seconds(time).cast("string")
+
+
 def from_epoch_micros(micros: Expr, cut_to_seconds: int | None = None) -> Column:
     """Epoch microseconds as a time, optionally cut down to a multiple of so many seconds."""
     micros = as_column(micros)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradequay.functions.defaults import MONEY
-from tradequay.functions.numbers import share
+from tradequay.functions.numbers import float_share, share
 from tradequay.operators.shaping import extend
 from tradequay.operators.skew import SaltedGroups
 
@@ -25,10 +25,11 @@ def part_of(amount: str, rate: str) -> str:
 def share_of_group(rows: DataFrame, groups: SaltedGroups, /, **weights: str) -> DataFrame:
     """Add each weight's share of its group's total under the given name; 0 if that total is 0."""
     totals = {f"_total_{name}": f"sum({weight})" for name, weight in weights.items()}
-    shares = {
-        name: share(F.when(groups.is_group, F.expr(weight)), f"_total_{name}") for name, weight in weights.items()
-    }
-    return groups.with_totals(rows, **totals).withColumns(shares).drop(*totals)
+    totalled, shares = groups.with_totals(rows, **totals), {}
+    for name, weight in weights.items():
+        divide = float_share if dict(totalled.dtypes)[f"_total_{name}"] == "double" else share
+        shares[name] = divide(F.when(groups.is_group, F.expr(weight)), f"_total_{name}")
+    return totalled.withColumns(shares).drop(*totals)
 
 
 def allocate(rows: DataFrame, groups: SaltedGroups, weight: str, amounts: Sequence[str]) -> DataFrame:

@@ -26,7 +26,7 @@ def build_listings(listings: DataFrame, members: DataFrame) -> DataFrame:
     rows = extend(
         listings,
         platform="upper(platform)",
-        detail=parse_json("detail", "handle string, product struct<permalink: string>"),
+        detail=parse_json("detail", "struct<handle: string, product: struct<permalink: string>>"),
         publish=latest_entry("publishes"),
     )
     permalink = non_empty("detail.product.permalink")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tradequay.codes import STOCKING_ORDER_TYPES
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.defaults import as_amount, as_key, as_number, as_status
-from tradequay.functions.numbers import box_volume, parse_volume
+from tradequay.functions.numbers import box_volume, parse_unrounded_volume, parse_volume
 from tradequay.functions.text import is_valid_key
 from tradequay.operators.allocation import allocate, allocate_exact, share_of_group
 from tradequay.operators.shaping import conform, extend
@@ -111,7 +111,7 @@ def build_dropship_parcel_fees(lines: DataFrame, parcels: DataFrame) -> DataFram
         "pkg_latest_no",
         "purchase_amount",
         "weight",
-        line_vol=parse_volume("volume"),
+        line_vol=parse_unrounded_volume("volume"),
         order_key="coalesce(CAST(order_id AS string), 'none')",
     )
     # Both groupings look for their hot keys before the rows are allocated, so these are read three times.

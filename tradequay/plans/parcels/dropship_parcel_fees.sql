@@ -1,10 +1,12 @@
--- uses: dropship_order_snapshot, parsed_volumes
+-- uses: dropship_order_snapshot
 WITH shipping AS (
     SELECT id, order_id, pkg_latest_no,
            coalesce(l.purchase_amount::DECIMAL(28, 4) * 10000, 0)::HUGEINT AS money,
            coalesce(weight::DECIMAL(28, 4) * 10000, 0)::HUGEINT AS mass,
-           coalesce(line_vol::DECIMAL(28, 4) * 10000, 0)::HUGEINT AS room
-    FROM dropship_lines l LEFT JOIN dropship_order_snapshot USING (order_id) LEFT JOIN parsed_volumes USING (volume)
+           [(try_cast(side AS DECIMAL(24, 6)) * 1000000)::HUGEINT
+            FOR side IN string_split(regexp_extract(volume, '[0-9.]+\*[0-9.]+\*[0-9.]+'), '*')] AS sides,
+           coalesce(sides[1] * sides[2] * sides[3], 0) AS room
+    FROM dropship_lines l LEFT JOIN dropship_order_snapshot USING (order_id)
     WHERE coalesce(l.del_flag, 0) = 0 AND coalesce(order_type, 0) NOT IN (2, 4)
 ), cut AS (
     SELECT id, pkg_latest_no,
