@@ -62,8 +62,6 @@ SITE_LINE_STATUS = {
     53: "退包作废",
     54: "1688待生成",
     55: "1688待支付",
-    56: "yino待生成",
-    57: "yino待支付",
     58: "仓库处理中",
 }
 UNKNOWN_LINE_STATUS = "未知状态"

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 from tradequay.days import ONE_DAY
 from tradequay.masks import MASK_RULES
-from tradequay.milestones import KEY_MILESTONES
+from tradequay.milestones import ALL_MILESTONES, KEY_MILESTONES
 from tradequay.operators.redaction import MaskRule
 
 # Rates to the home currency for currencies whose source row holds no usable rate.
@@ -45,12 +45,14 @@ class RunConfig:
     """The format of warehouse tables: ``parquet`` or ``orc``."""
     bootstrap_merge_days: int = 3
     """A new accumulating snapshot is loaded up to this many days before the run date, then merged day by day."""
-    late_days: int = 3
-    """How many days before the last finished run an increment table restates, to pick up late rows."""
     batches_per_compaction: int = 100
     """After how many batches a stream compacts its tables. More means fewer rewrites and slower reads."""
     milestones: Mapping[str, Sequence[str]] = field(default_factory=KEY_MILESTONES.copy)
     """The lifecycle table's columns and their operation labels. Marts and reports rely on the key ones."""
+    initial_milestones: Mapping[str, Sequence[str]] = field(default_factory=ALL_MILESTONES.copy)
+    """The columns of the lifecycle table's first load. Other labels are kept beside it as rows."""
+    extra_line_statuses: Mapping[str, str] = field(default_factory=dict)
+    """Names of the site line statuses that only this deployment has, by code."""
     mask_rules: Sequence[MaskRule] = MASK_RULES
     fallback_rates: Mapping[str, Decimal] = field(default_factory=FALLBACK_RATES.copy)
     provider_keywords: Sequence[str] = PROVIDER_KEYWORDS

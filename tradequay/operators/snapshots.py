@@ -8,22 +8,33 @@ from pyspark.sql import functions as F
 from tradequay.days import DayRange
 from tradequay.functions.times import falls_in
 from tradequay.operators.aggregates import summarize
+from tradequay.operators.joins import split_by_key_filter, without
 from tradequay.operators.ranking import pick_one
-from tradequay.operators.shaping import conform, extend
+from tradequay.operators.shaping import conform, extend, stack
 
+CHANGE_TIME = "coalesce(update_time, create_time)"
 
-def merge_snapshot(previous: DataFrame, delta: DataFrame, key: str) -> DataFrame:
+
+def merge_snapshot(previous: DataFrame, delta: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
     """Every key of either table. Each column takes the delta's value unless that is null.
 
-    The delta decides the columns, so a column added today simply has no earlier values.
+    The delta decides the columns, so a column added today simply has no earlier values. Rows that it does not touch
+    pass through without a shuffle. ``keys`` is any table with all the delta's keys that is cheaper to read.
     """
-    carried = set(previous.columns)
-    columns = {
-        name: f"coalesce(delta.`{name}`, previous.`{name}`)" if name in carried else f"delta.`{name}`"
-        for name in delta.columns
-        if name != key
-    }
-    return conform(previous.alias("previous").join(delta.alias("delta"), key, "full"), key, **columns)
+    touched, untouched = _split_previous(previous, delta, key, delta if keys is None else keys)
+    columns = {name: f"coalesce(delta.`{name}`, previous.`{name}`)" for name in delta.columns if name != key}
+    return stack(conform(touched.alias("previous").join(delta.alias("delta"), key, "full"), key, **columns), untouched)
+
+
+def replace_keys(previous: DataFrame, fresh: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """``previous`` with all rows of the ``keys`` replaced by the ``fresh`` ones, and the rest not shuffled."""
+    touched, untouched = _split_previous(previous, fresh, key, keys)
+    return stack(fresh, without(touched, keys, key), untouched)
+
+
+def _split_previous(previous: DataFrame, shape: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    added = {field.name: F.lit(None).cast(field.dataType) for field in shape.schema if field.name not in previous.columns}
+    return split_by_key_filter(previous.withColumns(added).select(shape.columns), keys, key)
 
 
 def daily_changes(feed: DataFrame, key: str, days: DayRange) -> DataFrame:
@@ -32,7 +43,7 @@ def daily_changes(feed: DataFrame, key: str, days: DayRange) -> DataFrame:
     An image belongs to the day of its ``update_time``, or of its ``create_time`` if it was never updated.
     """
     dated = feed.where(falls_in("update_time", days) | (F.isnull("update_time") & falls_in("create_time", days)))
-    dated = extend(dated, change_day="to_date(coalesce(update_time, create_time))")
+    dated = extend(dated, change_day=f"to_date({CHANGE_TIME})")
     return pick_one(dated, [key, "change_day"], F.desc("change_id"))
 
 

@@ -127,7 +127,9 @@ def build_behavior_events(landed: DataFrame, days: DayRange, config: RunConfig)
     return flatten_events(nested, config)
 
 
-BEHAVIOR_EVENTS = Increment("behavior_events_daily", build_behavior_events, clustered=True, landed=LANDED_EVENTS)
+BEHAVIOR_EVENTS = Increment(
+    "behavior_events_daily", build_behavior_events, watched=LANDED_EVENTS, clustered=True, landed=LANDED_EVENTS
+)
 
 
 def behavior_events_daily(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:

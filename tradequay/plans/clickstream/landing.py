@@ -53,7 +53,12 @@ def check_nothing_lost(run: Run, days: DayRange, written: DataFrame) -> None:
 
 
 LANDED_EVENTS = Increment(
-    "event_landing", build_landed_events, clustered=True, check=check_nothing_lost, export=raw.APP_EVENTS
+    "event_landing",
+    build_landed_events,
+    watched=lambda export: export.withColumnRenamed("event_date", "ds"),
+    clustered=True,
+    check=check_nothing_lost,
+    export=raw.APP_EVENTS,
 )
 
 

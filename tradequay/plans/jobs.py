@@ -8,9 +8,14 @@ from datetime import date, timedelta
 from typing import TYPE_CHECKING, Any
 
 from pyspark.sql import DataFrame
-
-from tradequay.days import ALL_DAYS, ONE_DAY, DayRange
-from tradequay.operators.snapshots import merge_snapshot
+from pyspark.sql import functions as F
+
+from tradequay.days import ALL_DAYS, ONE_DAY, DayRange, ds_of
+from tradequay.functions.times import day_key
+from tradequay.operators.changes import Digests, changed_days, day_digests, record_digests, recorded_digests
+from tradequay.operators.filters import day_slice
+from tradequay.operators.joins import exists, split_by_key_filter
+from tradequay.operators.snapshots import merge_snapshot, replace_keys
 from tradequay.sources.raw import Source
 
 if TYPE_CHECKING:
@@ -91,12 +96,16 @@ class Snapshot(Job):
 class Accumulating(Snapshot):
     """Each day's partition is the day before with that day's changes merged over it.
 
-    The build function folds the changes of its ``days`` into one row per ``key``.
+    The one input is a feed of changes, dated by ``time``, and the build function folds those of its ``days`` into one
+    row per ``key``. Each partition records digests of the days that it has taken in. If an earlier day has changed
+    since, the keys of that day are built again from their whole history, so the result is always that of a fresh load.
     """
 
-    def __init__(self, name: str, build: Callable[..., DataFrame], /, *, key: str, **inputs: Input):
+    def __init__(self, name: str, build: Callable[..., DataFrame], /, *, key: str, time: str, **inputs: Input):
         super().__init__(name, build, **inputs)
         self.key = key
+        self.time = time
+        (self._feed_name,) = inputs
 
     def write(self, run: Run, /, **given: Any) -> None:
         """Extend the chain by the run date, or start it if there has been no initial load yet."""
@@ -104,31 +113,61 @@ class Accumulating(Snapshot):
         if initial_loads.finished_days():
             self.replay(run, run.day, **given)
             return
-        first, *later = DayRange(run.day - timedelta(days=run.config.bootstrap_merge_days), run.day)
+        first = run.day - timedelta(days=run.config.bootstrap_merge_days)
         # Recorded only at the end, so that a start that was interrupted is made again rather than seen as a gap.
         with initial_loads.record(first):
-            super().write(run.on(first), **given)
-            for day in later:
-                self.merge(run.on(day), **given)
+            self._write_days(run, first, [first], given)
 
     def load_initial(self, run: Run, /, **given: Any) -> None:
         """Write the run date from the whole history, in one pass."""
         with run.stored(self.name).runs.record(run.day):
-            super().write(run, **given)
-
-    def merge(self, run: Run, /, **given: Any) -> None:
-        """Write the run date from the day before. A gap fails, because it would silently lose history."""
-        table = run.stored(self.name)
-        previous = table.read_partition(run.day - ONE_DAY)
-        delta = self.compute(run, days=DayRange.single(run.day), **given)
-        table.write_partition(merge_snapshot(previous, delta, self.key), run.day)
+            self._write_days(run, run.day, [run.day], given)
 
     def replay(self, run: Run, since: date, /, **given: Any) -> None:
-        """Write ``since`` and every later day through the run date, in order. Earlier days are left alone."""
-        initial_loads = run.stored(self.name).runs.finished_days()
+        """Write ``since`` and every later day through the run date, in order. Earlier days are left alone.
+
+        A gap before ``since`` fails, because the chain would silently lack a day.
+        """
+        self._write_days(run, since, run.stored(self.name).runs.finished_days(), given)
+
+    def _write_days(self, run: Run, since: date, initial_loads: list[date], given: dict[str, Any]) -> None:
+        table = run.stored(self.name)
+        feed = given[self._feed_name] if self._feed_name in given else run.table(self.inputs[self._feed_name])
+        digests = day_digests(self._dated(feed, DayRange(last=run.day)))
         for day in DayRange(since, run.day):
-            step = self.load_initial if day in initial_loads else self.merge
-            step(run.on(day), **given)
+            taken_in = {ds: digest for ds, digest in digests.items() if ds <= ds_of(day)}
+            if day in initial_loads:
+                rows = self.compute(run.on(day), **given)
+            else:
+                changed = changed_days(recorded_digests(table.partition(day - ONE_DAY)), taken_in)
+                rows = self._merged(run.on(day), table.read_partition(day - ONE_DAY), feed, changed, given)
+            table.write_partition(rows, day)
+            record_digests(table.partition(day), taken_in)
+
+    def _merged(self, run: Run, previous: DataFrame, feed: DataFrame, changed: set[str], given: dict) -> DataFrame:
+        if changed <= {ds_of(run.day)}:
+            today = DayRange.single(run.day)
+            return merge_snapshot(previous, self.compute(run, days=today, **given), self.key, self._dated(feed, today))
+        keys = self._dated(feed, DayRange(last=run.day)).where(F.col("ds").isin(*changed))
+        histories = exists(split_by_key_filter(feed, keys, self.key)[0], keys, self.key)
+        return replace_keys(previous, self.compute(run, **given | {self._feed_name: histories}), self.key, keys)
+
+    def _dated(self, feed: DataFrame, days: DayRange) -> DataFrame:
+        return day_slice(feed, days, self.time).withColumn("ds", day_key(self.time))
+
+
+class Revised(Snapshot):
+    """A snapshot that brings the newest earlier one up to date.
+
+    The build function gets that as ``previous``, or None, and as ``days`` the run dates that have come since.
+    """
+
+    def write(self, run: Run, /, **given: Any) -> None:
+        table = run.stored(self.name)
+        earlier = (ds for ds in reversed(table.stored_days()) if ds < ds_of(run.day))
+        if last := next((date.fromisoformat(ds) for ds in earlier if table.partition(ds).marked_at()), None):
+            given |= {"previous": table.read_partition(last), "days": DayRange(last + ONE_DAY, run.day)}
+        super().write(run, **given)
 
 
 class History(Job):
@@ -145,8 +184,10 @@ class History(Job):
 class Increment(History):
     """Each day's partition holds only that day's rows. The build function returns its ``days``, with ``ds``.
 
-    ``clustered`` says that the built rows already lie by day. ``check`` gets the run, the days and what was
-    written for them, and raises if that is wrong.
+    A run restates exactly the days, however old, whose rows differ from what was written. It finds them by digests
+    of the built rows, or of ``watched`` if given: a cheaper function of the same inputs, or the increment from whose
+    days this one's are made. ``clustered`` says that the built rows already lie by day. ``check`` gets the run, the
+    days and what is stored for them, and raises if that is wrong.
     """
 
     def __init__(
@@ -155,31 +196,41 @@ class Increment(History):
         build: Callable[..., DataFrame],
         /,
         *,
+        watched: Callable[..., DataFrame] | Increment | None = None,
         clustered: bool = False,
         check: Callable[[Run, DayRange, DataFrame], None] | None = None,
         **inputs: Input,
     ):
         super().__init__(name, build, **inputs)
+        self.watched = watched
         self.clustered = clustered
         self.check = check
 
     def history(self, run: Run) -> DayRange:
         return ALL_DAYS
 
-    def due_days(self, run: Run) -> DayRange:
-        """All days on the first run; later, the days since the last run and a few before for late rows."""
-        earlier = [day for day in run.stored(self.name).runs.finished_days() if day < run.day]
-        if not earlier:
-            return ALL_DAYS
-        return DayRange(earlier[-1] + ONE_DAY - timedelta(days=run.config.late_days), run.day)
-
     def write(self, run: Run, /, days: DayRange | None = None, **given: Any) -> None:
+        """Restate the days that have changed, or else all of ``days`` and no others."""
         table = run.stored(self.name)
-        days = days or self.due_days(run)
+        # Taken before the rows are, so that whatever arrives in between shows as a change on the next run.
+        recorded, current = recorded_digests(table.folder), self._digests(run, given)
+        changed = changed_days(recorded, current) if recorded and not days else None
+        days = days or ALL_DAYS
+        due = {ds for ds in recorded | current if ds in days} if changed is None else changed
         with table.runs.record(run.day):
-            table.write_days(self.compute(run, days=days, **given), days, self.clustered)
+            record_digests(table.folder, recorded | dict.fromkeys(due, "unfinished"))
+            table.write_days(self.compute(run, days=days, **given), days, self.clustered, only=changed)
+            if recorded and ds_of(run.day) in days:
+                table.partition(run.day).create()
             if self.check:
                 self.check(run, days, table.read_history(days))
+            kept = {ds: digest for ds, digest in recorded.items() if ds not in due}
+            record_digests(table.folder, kept | {ds: digest for ds, digest in current.items() if ds in due})
+
+    def _digests(self, run: Run, given: dict[str, Any]) -> Digests:
+        if isinstance(self.watched, Increment):
+            return recorded_digests(run.stored(self.watched.name).folder)
+        return day_digests((View(self.watched, **self.inputs) if self.watched else self).compute(run, **given))
 
 
 class Cache(History):

@@ -14,7 +14,7 @@ from tradequay.operators.aggregates import summarize
 from tradequay.operators.filters import exclude
 from tradequay.operators.joins import complete_from, enrich, match
 from tradequay.operators.ranking import pick_one
-from tradequay.operators.shaping import conform, explode_entries, extend, stack
+from tradequay.operators.shaping import conform, explode_entries, extend
 from tradequay.plans.jobs import Snapshot, View
 from tradequay.plans.runs import StandaloneRun
 from tradequay.sources import raw
@@ -64,13 +64,12 @@ def store_dimension(spark: SparkSession, source_dir: str, config: RunConfig = DE
     return StandaloneRun(spark, source_dir, config).publish(STORES)
 
 
-def build_shop_platforms(members: DataFrame) -> DataFrame:
-    """One platform per bare shop id, for facts that don't record the platform reliably."""
-    shops = stack(*(shop_entries(members, entries).select(SHOP_KEY) for entries in ("stores", "shop_auths")))
-    return summarize(shops, "shop_id", shop_pltf_cd="min(shop_pltf_cd)")
+def build_shop_platforms(stores: DataFrame) -> DataFrame:
+    """One platform and name per bare shop id, for facts that don't record the platform reliably."""
+    return summarize(stores, "shop_id", shop="min(struct(shop_pltf_cd, shop_nm))").select("shop_id", "shop.*")
 
 
-SHOP_PLATFORMS = View(build_shop_platforms, members=raw.MEMBERS)
+SHOP_PLATFORMS = View(build_shop_platforms, stores=STORES)
 
 
 def build_authorizations(members: DataFrame, stores: DataFrame, config: RunConfig) -> DataFrame:

@@ -17,10 +17,12 @@ from tradequay.operators.joins import enrich
 from tradequay.operators.lookups import convert_currency
 from tradequay.operators.ranking import pick_one
 from tradequay.operators.shaping import conform, explode_entries, extend
-from tradequay.operators.snapshots import daily_changes, fold_days
+from tradequay.operators.skew import SaltedGroups
+from tradequay.operators.snapshots import CHANGE_TIME, daily_changes, fold_days
 from tradequay.plans.jobs import Accumulating, Snapshot, Stored, View
 from tradequay.plans.lookups.exchange_rates import EXCHANGE_RATES
 from tradequay.plans.members.stores import AUTHORIZATIONS, SHOP_PLATFORMS
+from tradequay.plans.members.users import USER_PROFILES
 from tradequay.plans.runs import StandaloneRun
 from tradequay.sources import raw
 
@@ -59,7 +61,7 @@ def build_dropship_orders(changes: DataFrame, days: DayRange) -> DataFrame:
 
 
 DROPSHIP_ORDERS = Accumulating(
-    "dropship_order_snapshot", build_dropship_orders, key="order_id", changes=raw.DROPSHIP_ORDERS
+    "dropship_order_snapshot", build_dropship_orders, key="order_id", time=CHANGE_TIME, changes=raw.DROPSHIP_ORDERS
 )
 
 
@@ -74,7 +76,7 @@ def with_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
     headers = conform(
         orders, "order_id", "order_type", "pkg_latest_no", ds_order_status="status", header=F.struct(*inherited)
     )
-    rows = enrich(lines, headers, "order_id")
+    rows = lines.join(headers, "order_id", "left")
     return extend(rows, **{name: f"coalesce({name}, header.{name})" for name in inherited}).drop("header")
 
 
@@ -107,10 +109,16 @@ def build_packed_lines(lines: DataFrame, site_lines: DataFrame) -> DataFrame:
     return enrich(rows, parcels, "item_no", spread_nulls_by="id")
 
 
-def build_dropship_lines(lines: DataFrame, links: DataFrame, platforms: DataFrame, listings: DataFrame) -> DataFrame:
+def build_dropship_lines(
+    lines: DataFrame, links: DataFrame, platforms: DataFrame, listings: DataFrame, users: DataFrame
+) -> DataFrame:
+    """One shop can have a large part of all lines, so its lines are spread before they get its name."""
     listing_ids = summarize(conform(listings, "id", outer_goods_id="item_id"), "outer_goods_id", listing_id="max(id)")
-    rows = enrich(lines, platforms.withColumnRenamed("shop_id", "outer_shop_id"), "outer_shop_id")
-    rows = enrich(rows, listing_ids, "outer_goods_id").join(links, "id", "left")
+    shops = SaltedGroups.of(lines, "outer_shop_id")
+    rows = shops.with_header(shops.salted(lines, "id"), platforms.withColumnRenamed("shop_id", "outer_shop_id"))
+    merchants = conform(users, "user_id", merchant_name="user_name", merchant_email="email")
+    rows = enrich(rows.drop("_salt"), merchants, "user_id")
+    rows = enrich(rows, listing_ids, "outer_goods_id", spread_nulls_by="id").join(links, "id", "left")
     return extend(
         rows, site_line_no="coalesce(site_line_no, pur_line_no)", shop_pltf_cd="coalesce(shop_pltf_cd, channel)"
     )
@@ -125,6 +133,7 @@ DROPSHIP_LINE_SNAPSHOT = Snapshot(
     links=_BEST_LINKS,
     platforms=SHOP_PLATFORMS,
     listings=raw.LISTINGS,
+    users=USER_PROFILES,
 )
 DROPSHIP_LINES = Stored(DROPSHIP_LINE_SNAPSHOT, otherwise=_PACKED_LINES)
 DROPSHIP_LINE_MANAGERS = Stored(DROPSHIP_LINE_SNAPSHOT, otherwise=_BEST_LINKS)
@@ -171,7 +180,13 @@ def build_best_authorizations(lines: DataFrame, authorizations: DataFrame) -> Da
     key = ["user_id", "shop_id", "shop_pltf_cd"]
     best = pick_one(authorizations, key, *map(F.desc, ("auth_stat", "update_time", "auth_rel_id", "entry_no")))
     rows = conform(lines, "id", "user_id", shop_id="outer_shop_id", shop_pltf_cd="upper(channel)")
-    return enrich(rows, best.select(*key, "auth_rel_id", "auth_stat", "auth_revoke_time", "bd_usr_nm"), key)
+    details = ["auth_rel_id", "auth_stat", "auth_revoke_time", "bd_usr_nm"]
+    # One text for the three parts, null if any is. The length keeps a shop id apart from its platform.
+    shop_key = "concat(user_id, ':', length(shop_id), ':', shop_id, shop_pltf_cd)"
+    keyed = extend(rows, shop_key=shop_key)
+    shops = SaltedGroups.of(keyed, "shop_key")
+    authorized = shops.with_header(shops.salted(keyed, "id"), conform(best, *details, shop_key=shop_key))
+    return authorized.select(*rows.columns, *details)
 
 
 BEST_AUTHORIZATIONS = Snapshot(

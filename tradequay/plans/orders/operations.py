@@ -18,7 +18,7 @@ from tradequay.milestones import ALL_MILESTONES, RETURN_MILESTONES
 from tradequay.operators.aggregates import milestone_times, summarize
 from tradequay.operators.filters import day_slice
 from tradequay.operators.shaping import conform, extend
-from tradequay.plans.jobs import Accumulating, Increment, Snapshot, Stored, View
+from tradequay.plans.jobs import Accumulating, Increment, Snapshot
 from tradequay.plans.runs import StandaloneRun
 from tradequay.sources import raw
 
@@ -68,8 +68,10 @@ def build_gate_milestones(log: DataFrame, days: DayRange, config: RunConfig) ->
     return _pivot(_logged_in(log.where(F.col("op_type_cn").isin(labels)), days), wanted)
 
 
-LINE_MILESTONES = Accumulating("line_milestones_daily", build_line_milestones, key="ord_line_no", log=OPERATION_LOG)
-GATE_MILESTONES = Stored(LINE_MILESTONES, otherwise=View(build_gate_milestones, log=OPERATION_LOG))
+LINE_MILESTONES = Accumulating(
+    "line_milestones_daily", build_line_milestones, key="ord_line_no", time="crt_time", log=OPERATION_LOG
+)
+GATE_MILESTONES = Snapshot("gate_milestones", build_gate_milestones, log=OPERATION_LOG)
 
 
 def line_milestones_daily(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -78,29 +80,42 @@ def line_milestones_daily(spark: SparkSession, source_dir: str, config: RunConfi
 
 
 def line_milestones_full_width(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The lifecycle table with a column for every operation that the order system logs, loaded in one pass."""
-    return line_milestones_daily(spark, source_dir, replace(config, milestones=ALL_MILESTONES, bootstrap_merge_days=0))
+    """The lifecycle table with a column for every operation that the order system logs, merged day by day."""
+    return line_milestones_daily(spark, source_dir, replace(config, milestones=ALL_MILESTONES))
 
 
-def build_observed_milestones(log: DataFrame, days: DayRange, config: RunConfig) -> DataFrame:
-    """One column per label that occurs, named after it. Labels that set the same milestone count as its first.
-
-    Spark stops a pivot beyond ``spark.sql.pivotMaxValues`` labels rather than leave any out.
-    """
-    synonyms = {label: labels[0] for labels in config.milestones.values() for label in labels[1:]}
+def build_reached_milestones(log: DataFrame, days: DayRange) -> DataFrame:
+    """The latest time of each line and label. Labels that the order system uses for the same step count as one."""
+    synonyms = {label: labels[0] for labels in ALL_MILESTONES.values() for label in labels[1:]}
     milestone = F.coalesce(decode("op_type_cn", synonyms, default=None), "op_type_cn")
     labelled = extend(_logged_in(log, days).where("has_label"), milestone=milestone)
-    return labelled.groupBy("ord_line_no").pivot("milestone").agg(F.max("crt_time"))
+    return summarize(labelled, ["ord_line_no", "milestone"], milestone_time="max(crt_time)")
+
+
+def _listed_milestones(config: RunConfig) -> dict[str, str]:
+    return {name: labels[0] for name, labels in config.initial_milestones.items()}
+
+
+def build_initial_lifecycle(reached: DataFrame, config: RunConfig) -> DataFrame:
+    """One column per listed milestone, whether or not it occurs; the data never adds one."""
+    columns = {name: [label] for name, label in _listed_milestones(config).items()}
+    return summarize(reached, "ord_line_no", **milestone_times("milestone", "milestone_time", columns))
+
+
+def build_unlisted_milestones(reached: DataFrame, config: RunConfig) -> DataFrame:
+    return reached.where(~F.col("milestone").isin(*_listed_milestones(config).values()))
 
 
-OBSERVED_MILESTONES = Snapshot("observed_line_milestones", build_observed_milestones, log=OPERATION_LOG)
+REACHED_MILESTONES = Snapshot("reached_milestones", build_reached_milestones, log=OPERATION_LOG)
+INITIAL_LIFECYCLE = Snapshot("line_lifecycle", build_initial_lifecycle, reached=REACHED_MILESTONES)
+UNLISTED_MILESTONES = Snapshot("unlisted_milestones", build_unlisted_milestones, reached=REACHED_MILESTONES)
 
 
 def line_milestones_initial(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Load the lifecycle table from the whole history with every label found in it, and return its filled cells."""
+    """Load the lifecycle table from the whole history; return its filled cells and the milestones that it omits."""
     run = StandaloneRun(spark, source_dir, config)
-    run.write(OPERATION_LOG)
-    wide = run.publish(OBSERVED_MILESTONES)
-    cells = F.create_map(*(part for label in wide.columns[1:] for part in (F.lit(label), F.col(label))))
-    pairs = F.explode(cells.cast("map<string, timestamp_ntz>")).alias("milestone", "milestone_time")
-    return wide.select("ord_line_no", pairs).where("milestone_time IS NOT NULL")
+    run.write_all([OPERATION_LOG, REACHED_MILESTONES, INITIAL_LIFECYCLE, UNLISTED_MILESTONES])
+    columns = {label: name for name, label in _listed_milestones(config).items()}
+    cells = F.map_from_arrays(F.lit(list(columns)), F.array(*columns.values()))
+    listed = run.table(INITIAL_LIFECYCLE).select("ord_line_no", F.explode(cells).alias("milestone", "milestone_time"))
+    return listed.where("milestone_time IS NOT NULL").unionByName(run.table(UNLISTED_MILESTONES))

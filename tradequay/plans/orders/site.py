@@ -20,7 +20,7 @@ from tradequay.operators.filters import day_slice, exclude
 from tradequay.operators.joins import enrich
 from tradequay.operators.ranking import pick_one
 from tradequay.operators.shaping import conform, extend
-from tradequay.operators.snapshots import daily_changes, fold_days
+from tradequay.operators.snapshots import CHANGE_TIME, daily_changes, fold_days
 from tradequay.plans.jobs import Accumulating, Increment, Snapshot, Stored, View
 from tradequay.plans.lookups.logistics import WAREHOUSES
 from tradequay.plans.members.users import USER_PROFILES
@@ -66,7 +66,9 @@ def build_order_headers(changes: DataFrame, days: DayRange) -> DataFrame:
     return fold_days(conformed, "order_no", days)
 
 
-SITE_ORDER_HEADERS = Accumulating("site_order_headers", build_order_headers, key="order_no", changes=raw.SITE_ORDERS)
+SITE_ORDER_HEADERS = Accumulating(
+    "site_order_headers", build_order_headers, key="order_no", time=CHANGE_TIME, changes=raw.SITE_ORDERS
+)
 
 
 def order_counts_by_day(header_history: DataFrame) -> DataFrame:
@@ -130,8 +132,9 @@ def site_order_snapshot(spark: SparkSession, source_dir: str, config: RunConfig
     )
 
 
-def build_conformed_lines(lines: DataFrame) -> DataFrame:
+def build_conformed_lines(lines: DataFrame, config: RunConfig) -> DataFrame:
     """What a line's own row says. A repacked line is in its last parcel, and a main link beats a supplement."""
+    statuses = SITE_LINE_STATUS | {int(code): name for code, name in config.extra_line_statuses.items()}
     conformed = conform(
         lines,
         "item_no",
@@ -146,7 +149,7 @@ def build_conformed_lines(lines: DataFrame) -> DataFrame:
         item_id=as_id(parse_integer("goods_id")),
         sku_id=as_id(parse_integer("sku_id")),
         goods_status=as_status("goods_status"),
-        goods_status_nm=decode("goods_status", SITE_LINE_STATUS, UNKNOWN_LINE_STATUS),
+        goods_status_nm=decode("goods_status", statuses, UNKNOWN_LINE_STATUS),
         nums=as_number("nums"),
         prc=as_amount("unit_price"),
         pur_prc=as_amount("write_price"),
@@ -160,12 +163,15 @@ def build_conformed_lines(lines: DataFrame) -> DataFrame:
     return extend(conformed, item_ord_amt=f"CAST(pur_prc * nums AS {MONEY})")
 
 
-def build_line_snapshot(lines: DataFrame, orders: DataFrame, users: DataFrame, warehouses: DataFrame) -> DataFrame:
+def build_line_snapshot(
+    lines: DataFrame, orders: DataFrame, users: DataFrame, warehouses: DataFrame, dropship_lines: DataFrame
+) -> DataFrame:
     """A line without an account manager of its own belongs to its buyer's first one."""
     buyers = conform(orders, "order_no", "user_id", wh_id="storage_no")
     buyers = enrich(buyers, warehouses.select("wh_id", "wh_nm"), "wh_id")
-    buyers = enrich(buyers, users.select("user_id", "user_name", "first_manager"), "user_id")
-    rows = enrich(lines, buyers, "order_no")
+    buyers = enrich(buyers, conform(users, "user_id", "user_name", "first_manager", buyer_email="email"), "user_id")
+    dropship_orders = conform(dropship_lines, plugin_line_id="id", plugin_order_id="order_id")
+    rows = enrich(lines.join(buyers, "order_no", "left"), dropship_orders, "plugin_line_id", spread_nulls_by="item_no")
     return extend(rows, bd_usr_nm=F.coalesce(non_blank("bd_usr_nm"), "first_manager")).drop("first_manager")
 
 
@@ -177,6 +183,7 @@ SITE_LINE_SNAPSHOT = Snapshot(
     orders=CURRENT_SITE_ORDERS,
     users=USER_PROFILES,
     warehouses=WAREHOUSES,
+    dropship_lines=raw.DROPSHIP_LINES,
 )
 SITE_LINES = Stored(SITE_LINE_SNAPSHOT, otherwise=_CONFORMED_LINES)
 

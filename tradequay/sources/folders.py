@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# How Spark spells a partition's value in a folder name: the empty one, and the characters that it escapes.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]""")
+
 
 class Folder:
     """A folder that may not exist yet. Only Spark's writers ever replace what is in it."""
@@ -32,9 +38,14 @@ class Folder:
         system, path = self._locate()
         system.mkdirs(path)
 
+    def partition(self, column: str, value: str) -> Folder:
+        """The folder in which Spark stores the rows with this value of a partition column."""
+        return self / f"{column}={_ESCAPED.sub(lambda found: f'%{ord(found[0]):02X}', value) or _EMPTY_VALUE}"
+
     def partition_values(self, column: str) -> list[str]:
         """The sorted values of the ``column=value`` folders directly inside."""
-        return sorted(name.removeprefix(f"{column}=") for name in self._names() if name.startswith(f"{column}="))
+        values = (name.removeprefix(f"{column}=") for name in self._names() if name.startswith(f"{column}="))
+        return sorted("" if value == _EMPTY_VALUE else unquote(value) for value in values)
 
     def any_data_file(self) -> str | None:
         """The name of one data file inside. Spark never reuses a name, so it tells one write from the next."""

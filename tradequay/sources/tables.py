@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import secrets
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 
@@ -65,7 +65,7 @@ class StoredTable:
         return self.folder.partition_values("ds")
 
     def partition(self, day: date | str) -> Folder:
-        return self.folder / f"ds={day if isinstance(day, str) else ds_of(day)}"
+        return self.folder.partition("ds", day if isinstance(day, str) else ds_of(day))
 
     def replace(self, df: DataFrame) -> None:
         """Replace an unpartitioned table whole."""
@@ -80,15 +80,18 @@ class StoredTable:
         """Add rows to one day."""
         self._write_one_day(df, day, "append")
 
-    def write_days(self, df: DataFrame, days: DayRange = ALL_DAYS, clustered: bool = False) -> None:
-        """Replace every day of the range by the rows whose ``ds`` names it. A day without rows ends up empty.
+    def write_days(
+        self, df: DataFrame, days: DayRange = ALL_DAYS, clustered: bool = False, only: Collection[str] | None = None
+    ) -> None:
+        """Replace every day of the range, or ``only`` some, by the rows whose ``ds`` names it, even by none.
 
         Rows are first rebalanced by day, which gives a quiet day one file and a busy day many. Pass
         ``clustered`` to save that shuffle when they already lie by day.
         """
         self.declare(df.drop("ds"))
-        old_files = {ds: self.partition(ds).any_data_file() for ds in self.stored_days() if ds in days}
-        rows = df.where(ds_in("ds", days))
+        replaced = (ds for ds in self.stored_days() if ds in days and (only is None or ds in only))
+        old_files = {ds: self.partition(ds).any_data_file() for ds in replaced}
+        rows = df.where(ds_in("ds", days) & (only is None or F.col("ds").isin(*only)))
         self._overwrite_touched(rows if clustered else rows.hint("rebalance", "ds"), "ds")
         for ds, old_file in old_files.items():
             if old_file and self.partition(ds).exists(old_file):
