@@ -132,6 +132,13 @@ def test_duplicate_profile(spark):
     assert bag(profiling.profile_duplicates(rows, "k")) == bag(expected)
 
 
+def test_profiles_can_be_taken_per_group(spark):
+    rows = frame(spark, "day int, k string", [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (2, None)])
+    assert bag(profiling.profile_cardinality(rows, by="day", keys="k")) == bag([(1, "keys", 2), (2, "keys", 1)])
+    surplus = profiling.profile_duplicates(rows, "k", by="day").where("metric = 'surplus_rows'")
+    assert bag(surplus.select("day", "n")) == bag([(1, 1), (2, 0)])
+
+
 def test_sequence_check_sees_gaps_repeats_and_nulls(spark):
     sequences = {"fine": [2, 1], "gap": [1, 3], "repeat": [1, 1, 3], "late": [2], "null": [None]}
     rows = frame(spark, "k string, seq int", [(key, seq) for key, seqs in sequences.items() for seq in seqs])

@@ -1,4 +1,4 @@
-"""Data-quality measurements. Those of a whole table come as rows of ``metric`` and ``n``, ready to be stacked."""
+"""Data-quality measurements. Most come as rows of ``metric`` and ``n``, ready to be stacked."""
 
 from __future__ import annotations
 
@@ -19,20 +19,20 @@ from tradequay.operators.shaping import conform, extend, stack, stack_tagged
 _MISMATCHES_SHOWN = 5
 
 
-def metrics(df: DataFrame, /, **measures: Expr) -> DataFrame:
-    """Whole-table aggregates from one pass, one per row; 0 where there is nothing to measure."""
-    totals = summarize(df, [], **{name: as_number(measure).cast("bigint") for name, measure in measures.items()})
-    return totals.unpivot([], list(measures), "metric", "n")
+def metrics(df: DataFrame, /, by: Names = (), **measures: Expr) -> DataFrame:
+    """Aggregates of the table, or of each group, from one pass and one per row; 0 where there is nothing to measure."""
+    totals = summarize(df, by, **{name: as_number(measure).cast("bigint") for name, measure in measures.items()})
+    return totals.unpivot(as_names(by), list(measures), "metric", "n")
 
 
-def profile_cardinality(df: DataFrame, /, **values: Expr) -> DataFrame:
-    """The number of distinct non-null values of each expression; pass a struct to count combinations.
+def profile_cardinality(df: DataFrame, /, by: Names = (), **values: Expr) -> DataFrame:
+    """The number of distinct non-null values of each expression, in each group; pass a struct to count combinations.
 
     Rows are made distinct first, because Spark copies every row once per distinct count. Group the expressions
     of one call so that their combinations are few.
     """
-    combinations = conform(df, **values).distinct()
-    return metrics(combinations, **{name: F.count_distinct(name) for name in values})
+    combinations = conform(df, *as_names(by), **values).distinct()
+    return metrics(combinations, by, **{name: F.count_distinct(name) for name in values})
 
 
 def profile_blanks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -42,10 +42,15 @@ def profile_blanks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return conform(counts, "metric", "n", pct=divide("n * 100BD", "total", 4))
 
 
-def profile_duplicates(df: DataFrame, identity: Names) -> DataFrame:
-    """The groups of rows that share an identity, the rows in them, and how many of those are surplus."""
-    groups = summarize(df, identity, copies="count(*)").where("copies > 1")
-    return metrics(groups, duplicate_groups="count(*)", duplicate_rows="sum(copies)", surplus_rows="sum(copies - 1)")
+def profile_duplicates(df: DataFrame, identity: Names, by: Names = ()) -> DataFrame:
+    """Within each value of ``by``, the sets of rows that share an identity, their rows, and how many are surplus."""
+    return metrics(
+        summarize(df, [*as_names(by), *as_names(identity)], copies="count(*)"),
+        by,
+        duplicate_groups="count_if(copies > 1)",
+        duplicate_rows="sum(copies) FILTER (WHERE copies > 1)",
+        surplus_rows="sum(copies - 1)",
+    )
 
 
 def profile_times(df: DataFrame, text: str) -> DataFrame:

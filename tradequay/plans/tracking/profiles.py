@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from tradequay.codes import PARCEL_STATUS
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.choices import decode
+from tradequay.functions.defaults import as_code
 from tradequay.functions.text import collapse_whitespace, is_blank, non_blank
+from tradequay.functions.times import day_key, parse_strict_time
 from tradequay.operators.aggregates import summarize
 from tradequay.operators.profiling import (
+    metrics,
     profile_blanks,
     profile_cardinality,
     profile_duplicates,
@@ -50,9 +53,30 @@ INPUT_PROFILE = Whole("tracking_input_profile", build_input_profile, points=POIN
 
 def tracking_input_profile(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Cardinalities, blanks, repeated scans and invalid times in the study's input, without any raw text."""
-    run = tracking_run(spark, source_dir, config)
-    run.write(POINTS)
-    return run.table(INPUT_PROFILE)
+    return tracking_run(spark, source_dir, config).table(INPUT_PROFILE)
+
+
+def build_feed_day_profile(scans: DataFrame) -> DataFrame:
+    """Every distinct count is shuffled by its own values as well, so one large day is spread over all tasks."""
+    by, dated = ["feed", "ds"], extend(scans, ds=as_code(day_key("create_time")))
+    texts = {"descriptions": "description", "position_descriptions": "struct(position, description)"}
+    flaws = {f"blank_{name}": F.count_if(is_blank(name)) for name in ("express_no", "description", "change_time")}
+    flaws["invalid_times"] = F.count_if(parse_strict_time("change_time").isNull())
+    measured = stack(
+        metrics(dated, by, row_cnt="count(*)", waybills=F.count_distinct(non_blank("express_no")), **flaws),
+        profile_cardinality(dated, by, **texts),
+        profile_duplicates(dated, SCAN_IDENTITY, by),
+    )
+    names = "row_cnt", "waybills", *texts, *flaws, "duplicate_groups", "duplicate_rows", "surplus_rows"
+    return summarize(measured, by, **{name: f"sum(if(metric = '{name}', n, 0))" for name in names})
+
+
+FEED_DAY_PROFILE = Whole("tracking_feed_day_profile", build_feed_day_profile, scans=raw.TRACK_POINTS)
+
+
+def tracking_feed_day_profile(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Cardinalities, blanks, invalid times and repeats of each feed on each arrival day, without any raw text."""
+    return StandaloneRun(spark, source_dir, config).table(FEED_DAY_PROFILE)
 
 
 def build_status_distribution(scans: DataFrame, waybills: DataFrame) -> DataFrame:
