@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradequay.codes import PARCEL_PAY_STATUS, PARCEL_RECEIVED, PARCEL_STATUS
 from tradequay.config import DEFAULT_CONFIG, RunConfig
-from tradequay.functions.choices import decode
+from tradequay.functions.choices import decode, flag
 from tradequay.functions.defaults import as_label, as_number
 from tradequay.functions.text import is_valid_key
 from tradequay.functions.times import days_waited, parse_strict_time
 from tradequay.operators.aggregates import concat_values, summarize
 from tradequay.operators.filters import keep_valid, trailing_months
-from tradequay.operators.joins import enrich, exists, without
-from tradequay.operators.shaping import conform
+from tradequay.operators.joins import enrich, exists, match, without
+from tradequay.operators.sequences import sequence_events, sequence_in_blocks
+from tradequay.operators.shaping import conform, extend
+from tradequay.operators.skew import HotSplit
 from tradequay.plans.jobs import Snapshot, View
 from tradequay.plans.marts.gmv import SITE_GMV
 from tradequay.plans.members.users import USER_PROFILES
@@ -22,9 +26,9 @@ from tradequay.plans.orders.site import SITE_LINES
 from tradequay.plans.parcels.facts import PARCEL_SNAPSHOT, PARCELS
 from tradequay.plans.runs import StandaloneRun
 from tradequay.sources import raw
-from tradequay.sources.scratch import materialize
 
-TIMELINE_FIELDS = ("change_time", "position", "description")
+# A timeline's line starts with the time, so so many characters are its hour.
+_BLOCK_PREFIX = len("yyyy-MM-dd HH")
 
 
 def build_follow_ups(parcels: DataFrame) -> DataFrame:
@@ -36,25 +40,8 @@ def build_follow_ups(parcels: DataFrame) -> DataFrame:
     )
 
 
-def waybill_timelines(scans: DataFrame) -> DataFrame:
-    """Each waybill's scans as one line of text, and its latest scan."""
-    texts = conform(scans, "express_no", **{name: as_label(name) for name in TIMELINE_FIELDS})
-    return summarize(
-        summarize(texts, texts.columns, copies="count(*)"),
-        "express_no",
-        trk_cnt="sum(copies)",
-        trk_dtl=concat_values(F.concat_ws(" | ", *TIMELINE_FIELDS), "；", "copies"),
-        last_scan=F.max(F.struct(parse_strict_time("change_time").alias("time"), "description", "position")),
-    )
-
-
-def build_stuck_parcels(
-    parcels: DataFrame, lines: DataFrame, follow_ups: DataFrame, scans: DataFrame, config: RunConfig
-) -> DataFrame:
-    """One abnormal line takes a parcel off the list, as it is then in the hands of after-sales.
-
-    The list is settled before any scan is read, so timelines are put together only for parcels that are on it.
-    """
+def build_stuck_list(parcels: DataFrame, lines: DataFrame, follow_ups: DataFrame, config: RunConfig) -> DataFrame:
+    """One abnormal line takes a parcel off the list, as it is then in the hands of after-sales."""
     recent = trailing_months(parcels, "create_time", config.as_of, config.stuck_window_months)
     undelivered = recent.where(f"bag_status = 0 AND status IS DISTINCT FROM {PARCEL_RECEIVED} AND trk_dly_time IS NULL")
     contents = summarize(
@@ -65,7 +52,7 @@ def build_stuck_parcels(
         last_wh_stock_in_time="max(wh_stock_in_time)",
     )
     unattended = without(undelivered, follow_ups, "express_no", "package_no")
-    stuck = conform(
+    return conform(
         unattended.join(contents.where("abnormal_lines = 0"), "package_no"),
         "package_no",
         "express_no",
@@ -75,40 +62,117 @@ def build_stuck_parcels(
         abn_type_cd="if(send_time IS NULL, 'NOT_SND', 'NOT_RCV')",
         wait_days=days_waited("coalesce(send_time, last_wh_stock_in_time)", config.as_of),
     )
-    stuck = materialize(stuck, "stuck-parcels")
-    timelines = waybill_timelines(exists(scans, keep_valid(stuck, "express_no"), "express_no"))
-    return conform(
-        enrich(stuck, timelines, "express_no"),
-        *stuck.columns,
-        trk_cnt=as_number("trk_cnt"),
-        trk_dtl=as_label("trk_dtl"),
-        last_trk_time="last_scan.time",
-        last_trk_pos=as_label("last_scan.position"),
-        last_trk_desc=as_label("last_scan.description"),
-    )
 
 
-STUCK_PARCELS = Snapshot(
-    "stuck_parcels",
-    build_stuck_parcels,
+STUCK_LIST = Snapshot(
+    "stuck_parcel_list",
+    build_stuck_list,
     parcels=PARCELS,
     lines=SITE_GMV,
     follow_ups=View(build_follow_ups, parcels=raw.PARCELS),
-    scans=raw.TRACK_POINTS,
 )
 
 
+def _listed_scans(stuck: DataFrame, scans: DataFrame) -> DataFrame:
+    """The scans of the listed parcels' waybills, each also as its ``line`` of a timeline."""
+    listed = keep_valid(stuck, "express_no")
+    texts = conform(
+        exists(scans, listed, "express_no"),
+        "express_no",
+        change_time=as_label("change_time"),
+        trk_time=parse_strict_time("change_time"),
+        trk_pos=as_label("position"),
+        trk_desc=as_label("description"),
+        stored_at="create_time",
+    )
+    return extend(texts, line=F.concat_ws(" | ", "change_time", "trk_pos", "trk_desc"))
+
+
+def _with_progress(stuck: DataFrame, waybills: DataFrame) -> DataFrame:
+    return extend(
+        enrich(stuck, waybills, "express_no"),
+        trk_cnt=as_number("trk_cnt"),
+        last_trk_time="last_scan.trk_time",
+        last_trk_pos=as_label("last_scan.trk_pos"),
+        last_trk_desc=as_label("last_scan.trk_desc"),
+    ).drop("last_scan")
+
+
+_PROGRESS = {"trk_cnt": "count(*)", "last_scan": "max(struct(trk_time, trk_desc, trk_pos))"}
+
+
+def build_stuck_parcels(stuck: DataFrame, scans: DataFrame) -> DataFrame:
+    """A timeline is one cell, so it ends in one task. That only joins up blocks which other tasks have sorted."""
+    lines = extend(_listed_scans(stuck, scans), block=f"left(line, {_BLOCK_PREFIX})")
+    blocks = summarize(lines, ["express_no", "block"], text=concat_values("line", "；"), **_PROGRESS)
+    waybills = summarize(
+        blocks,
+        "express_no",
+        trk_cnt="sum(trk_cnt)",
+        last_scan="max(last_scan)",
+        trk_dtl="array_join(sort_array(collect_list(struct(block, text))).text, '；')",
+    )
+    return extend(_with_progress(stuck, waybills), trk_dtl=as_label("trk_dtl"))
+
+
+STUCK_PARCELS = Snapshot("stuck_parcels", build_stuck_parcels, stuck=STUCK_LIST, scans=raw.TRACK_POINTS)
+
+
+def _publish_for_list(spark: SparkSession, source_dir: str, config: RunConfig, job: Snapshot) -> DataFrame:
+    """The list is settled before any scan is read, so only the scans of parcels on it are shuffled."""
+    run = StandaloneRun(spark, source_dir, config)
+    run.write(STUCK_LIST)
+    return run.publish(job)
+
+
 def stuck_parcels(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Recent undelivered parcels that nobody has followed up, with their waiting time and tracking timeline."""
-    stuck = StandaloneRun(spark, source_dir, config).publish(STUCK_PARCELS)
+    stuck = _publish_for_list(spark, source_dir, config, STUCK_PARCELS)
     return stuck.select("package_no", "abn_type_cd", "wait_days", "trk_cnt", "trk_dtl", "last_trk_desc")
 
 
-def build_worklist(stuck: DataFrame, parcels: DataFrame, lines: DataFrame, users: DataFrame) -> DataFrame:
-    """A parcel's lines are given as a count per status, which stays short however many lines it has."""
+def build_stuck_scans(stuck: DataFrame, scans: DataFrame) -> DataFrame:
+    """A waybill is numbered once, however many parcels share it, and in blocks if it is hot."""
+    order = {"key": "express_no", "order": ["line", "change_time", "trk_pos", "stored_at"], "carry": ["trk_time"]}
+    numberings = partial(sequence_events, **order), partial(sequence_in_blocks, **order)
+    numbered = HotSplit.of(_listed_scans(stuck, scans), "express_no").transform(*numberings)
+    latest = summarize(numbered.rows(), "express_no", latest_seq="max(struct(trk_time, trk_desc, event_seq)).event_seq")
+    rows = match(numbered.matched(latest).rows(), stuck.select("package_no", "express_no", "abn_type_cd"), "express_no")
+    return extend(rows, trk_seq="event_seq", is_latest=flag("event_seq = latest_seq")).select(
+        "package_no",
+        "trk_seq",
+        "express_no",
+        "abn_type_cd",
+        "change_time",
+        "trk_time",
+        "trk_pos",
+        "trk_desc",
+        "is_latest",
+    )
+
+
+STUCK_SCANS = Snapshot("stuck_parcel_scans", build_stuck_scans, stuck=STUCK_LIST, scans=raw.TRACK_POINTS)
+
+
+def stuck_parcel_scans(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every stuck parcel's whole timeline as one row per scan, with the latest one marked."""
+    return _publish_for_list(spark, source_dir, config, STUCK_SCANS)
+
+
+def build_worklist(
+    stuck: DataFrame, scans: DataFrame, parcels: DataFrame, lines: DataFrame, users: DataFrame
+) -> DataFrame:
+    """Scans are only counted and compared, in the tasks that read them. The lines listed are what one box holds."""
     packed = exists(lines.withColumnRenamed("pkg_no", "package_no"), stuck, "package_no")
-    counts = summarize(packed, ["package_no", "goods_status_nm"], line_cnt="count(*)")
-    statuses = summarize(counts, "package_no", line_statuses=concat_values("goods_status_nm || ' ×' || line_cnt", "；"))
+    by_status = summarize(
+        packed, ["package_no", "goods_status_nm"], line_cnt="count(*)", numbers=concat_values("item_no", ",")
+    )
+    contents = summarize(
+        by_status,
+        "package_no",
+        line_statuses=concat_values("goods_status_nm || ' ×' || line_cnt", "；"),
+        lines_by_status=concat_values("goods_status_nm || ': ' || numbers", "；"),
+    )
     details = conform(
         parcels,
         "package_no",
@@ -121,15 +185,16 @@ def build_worklist(stuck: DataFrame, parcels: DataFrame, lines: DataFrame, users
         pkg_stat_nm=decode("status", PARCEL_STATUS),
         pkg_pay_stat_nm=decode("pay_status", PARCEL_PAY_STATUS),
     )
-    waiting = stuck.select("package_no", "express_no", "abn_type_cd", "wait_days", "last_trk_time", "last_trk_desc")
-    rows = waiting.join(details, "package_no").join(statuses, "package_no")
+    waiting = _with_progress(stuck, summarize(_listed_scans(stuck, scans), "express_no", **_PROGRESS))
+    rows = waiting.join(details, "package_no").join(contents, "package_no")
     return enrich(rows, users.select("user_id", "email"), "user_id")
 
 
 WORKLIST = Snapshot(
     "stuck_parcel_worklist",
     build_worklist,
-    stuck=STUCK_PARCELS,
+    stuck=STUCK_LIST,
+    scans=raw.TRACK_POINTS,
     parcels=PARCEL_SNAPSHOT,
     lines=SITE_LINES,
     users=USER_PROFILES,
@@ -137,7 +202,5 @@ WORKLIST = Snapshot(
 
 
 def stuck_parcel_worklist(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The stuck parcels with what staff need to follow one up: customer, warehouse, route and statuses in words."""
-    run = StandaloneRun(spark, source_dir, config)
-    run.write(STUCK_PARCELS)
-    return run.publish(WORKLIST)
+    """The stuck parcels with what staff need to follow one up: customer, route, lines, times and the last scan."""
+    return _publish_for_list(spark, source_dir, config, WORKLIST)
