@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradequay.config import DEFAULT_CONFIG, RunConfig
-from tradequay.functions.choices import any_of
+from tradequay.functions.choices import any_of, flag
 from tradequay.functions.defaults import MONEY, as_number
 from tradequay.functions.lists import latest_entry
 from tradequay.functions.numbers import parse_integer
 from tradequay.functions.payloads import json_fields, json_text
 from tradequay.functions.text import non_empty, split_loose_list
+from tradequay.functions.times import time_text
 from tradequay.milestones import KEY_MILESTONES
 from tradequay.operators.aggregates import summarize
 from tradequay.operators.filters import exclude, keep_valid, trailing_days
 from tradequay.operators.joins import match
 from tradequay.operators.ranking import survivor
-from tradequay.operators.shaping import conform, extend, override
-from tradequay.plans.jobs import Whole
+from tradequay.operators.shaping import conform, extend
+from tradequay.plans.jobs import View, Whole
 from tradequay.plans.orders.site import CURRENT_SITE_ORDERS, SOLD_LINES
 from tradequay.plans.runs import StandaloneRun
 from tradequay.sources import raw
@@ -44,48 +45,32 @@ def recent_sales(lines: DataFrame, orders: DataFrame, operations: DataFrame, con
     )
 
 
-def build_product_pool(
+def build_sold_products(
     lines: DataFrame, orders: DataFrame, operations: DataFrame, own: DataFrame, external: DataFrame, config: RunConfig
 ) -> DataFrame:
-    """The own catalogue beats the external one. A curated product is indexed under its supplier's id, as it is."""
-    own = extend(
-        own.where(IS_SINGLE_PRODUCT),
-        supplier_item_id=F.when(F.expr(IS_CURATED), latest_entry("suppliers")["provider_item_id"]),
-    )
+    """Each recently sold product's winning catalogue record, whole, with the id and prices under which it is indexed.
+
+    The own catalogue beats the external one. A curated product is indexed under its supplier's id, as it is.
+    """
     newest = map(F.desc, ("update_time", "create_time", "id"))
-    records = conform(
-        survivor([own, keep_valid(external, deleted="del_flag")], "item_id", *newest),
-        "item_name",
-        "shop_id",
-        "supplier_item_id",
-        goods_id="item_id",
-        listed_price="price",
-        listed_max_price="max_price",
-        trend_score="array_max(trend_scores)",
-    )
+    records = survivor([own.where(IS_SINGLE_PRODUCT), keep_valid(external, deleted="del_flag")], "item_id", *newest)
+    records = extend(records.withColumnRenamed("item_id", "goods_id"), supplier=latest_entry("suppliers"))
     records = exclude(exclude(records, "shop_id", config.denied_supplier_shops), "goods_id", config.denied_products)
-
-    pool = extend(
+    sold = extend(
         recent_sales(lines, orders, operations, config).join(records, "goods_id"),
-        item_id="goods_id",
-        price="coalesce(listed_price, least_sold_price)",
-        max_price="coalesce(listed_max_price, greatest_sold_price)",
-    )
-    pool = override(
-        pool,
-        "supplier_item_id IS NOT NULL",
-        item_id="supplier_item_id",
-        price="listed_price",
-        max_price="listed_max_price",
+        is_curated=f"(feed = 'internal' AND {IS_CURATED} AND supplier.provider_item_id IS NOT NULL) IS TRUE",
     )
-    return conform(
-        pool, "goods_id", "item_id", "item_name", "price", "max_price", "sale_cnt", trend_score=as_number("trend_score")
+    return extend(
+        sold,
+        item_id="if(is_curated, supplier.provider_item_id, goods_id)",
+        price="if(is_curated, price, coalesce(price, least_sold_price))",
+        max_price="if(is_curated, max_price, coalesce(max_price, greatest_sold_price))",
+        trend_score=as_number("array_max(trend_scores)"),
     )
 
 
-PRODUCT_POOL = Whole(
-    "trending_product_pool",
-    build_product_pool,
+_SOLD_PRODUCTS = View(
+    build_sold_products,
     lines=SOLD_LINES,
     orders=CURRENT_SITE_ORDERS,
     operations=raw.ORDER_OPERATIONS,
@@ -94,21 +79,27 @@ PRODUCT_POOL = Whole(
 )
 
 
+def build_product_pool(products: DataFrame) -> DataFrame:
+    return products.select("goods_id", "item_id", "item_name", "price", "max_price", "sale_cnt", "trend_score")
+
+
+PRODUCT_POOL = Whole("trending_product_pool", build_product_pool, products=_SOLD_PRODUCTS)
+
+
 def trending_product_pool(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """One catalogue record for each product sold in the sales window, with its sales and trend score."""
     return StandaloneRun(spark, source_dir, config).publish(PRODUCT_POOL)
 
 
-def build_search_documents(products: DataFrame) -> DataFrame:
+def _with_index_fields(products: DataFrame) -> DataFrame:
     rows = extend(
-        products.where(IS_SINGLE_PRODUCT).where(IS_CURATED),
+        products,
         names=json_fields("item_name_lang", *LANGUAGES.values()),
         pallet_ids="array_compact(filter(pallets, entry -> coalesce(entry.del_flag, 0) = 0).pallet_id)",
     )
     names = F.struct(*(F.col("names")[field].alias(code) for code, field in LANGUAGES.items()))
-    return conform(
+    return extend(
         rows,
-        "id",
         images_json=json_text(split_loose_list(non_empty("images"))),
         root_category_id=as_number(parse_integer(F.get(split_loose_list("ancestors"), 2))),
         name_lang_json=json_text(names),
@@ -116,9 +107,55 @@ def build_search_documents(products: DataFrame) -> DataFrame:
     )
 
 
+def build_search_documents(products: DataFrame) -> DataFrame:
+    documents = _with_index_fields(products.where(IS_SINGLE_PRODUCT).where(IS_CURATED))
+    return documents.select("id", "images_json", "root_category_id", "name_lang_json", "pallet_list_json")
+
+
 SEARCH_DOCUMENTS = Whole("product_search_documents", build_search_documents, products=raw.OWN_PRODUCTS)
 
 
 def product_search_documents(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Curated products' images, names by language, root category and pallets, as the index's JSON fields."""
     return StandaloneRun(spark, source_dir, config).publish(SEARCH_DOCUMENTS)
+
+
+def build_search_index(products: DataFrame) -> DataFrame:
+    """Only a curated product has translations, a category, pallets and a level; any other is its own supplier."""
+
+    def curated(value: str, otherwise: str = "NULL") -> str:
+        return f"if(is_curated, {value}, {otherwise})"
+
+    return conform(
+        extend(_with_index_fields(products), curation=latest_entry("curations"), is_own="feed = 'internal'"),
+        "goods_id",
+        "item_id",
+        "item_name",
+        name_lang_json=curated("name_lang_json"),
+        images_json="images_json",
+        price="double(price)",
+        max_price="double(max_price)",
+        provider_price=f"double({curated('supplier.price', 'price')})",
+        shop_id="shop_id",
+        platform="platform",
+        data_source="coalesce(if(is_own, data_source, NULL), 'OUTER')",
+        create_time=time_text("create_time"),
+        update_time=time_text("if(is_own, update_time, coalesce(update_time, create_time))"),
+        del_flag=curated("del_flag"),
+        category_id=curated("category_id"),
+        ancestors=curated("ancestors"),
+        root_category_id=curated("string(root_category_id)"),
+        owner_name=curated("curation.owner_name", "if(is_own, supplier.shop_name, NULL)"),
+        level=curated("curation.grade"),
+        pallet_list_json=curated("pallet_list_json"),
+        has_active=flag("is_curated AND pallet_list_json IS NOT NULL"),
+        trend_score="trend_score",
+    )
+
+
+SEARCH_INDEX = Whole("product_search_index", build_search_index, products=_SOLD_PRODUCTS)
+
+
+def product_search_index(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The record that the search index loads for each product of the pool."""
+    return StandaloneRun(spark, source_dir, config).publish(SEARCH_INDEX)
