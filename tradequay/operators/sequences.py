@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradequay.functions.columns import Expr, Names
 from tradequay.operators.aggregates import summarize
-from tradequay.operators.shaping import conform, extend
+from tradequay.operators.shaping import conform, extend, stack
 from tradequay.sources.scratch import materialize
 
 
@@ -73,14 +73,34 @@ def _with_neighbours(numbered: DataFrame, carry: Sequence[str]) -> DataFrame:
     return extend(numbered, **neighbours).drop("_prev", "_next")
 
 
+def running_totals(events: DataFrame, key: str, time: str, /, **combine: Callable[[Column], Column]) -> DataFrame:
+    """One row per key and time, with each named column combined over all the key's events up to that time.
+
+    Times are whole seconds, and each function is ``F.sum``, ``F.min`` or ``F.max``. One window runs over a key's days
+    and one over the seconds of a day, so neither grows with the number of its events.
+    """
+
+    def combined(window: WindowSpec | None = None) -> dict[str, Column]:
+        measures = {name: function(F.col(name)) for name, function in combine.items()}
+        return {name: measure.over(window) if window else measure for name, measure in measures.items()}
+
+    seconds = extend(summarize(events, [key, time], **combined()), _day=F.to_date(time))
+    earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    # What earlier days add up to opens each day, as a row without a time.
+    openings = extend(summarize(seconds, [key, "_day"], **combined()), **combined(earlier_days))
+    totals = extend(stack(seconds, openings), **combined(Window.partitionBy(key, "_day").orderBy(time)))
+    return totals.where(F.isnotnull(time)).drop("_day")
+
+
 def join_spans(spans: DataFrame, key: str, gap_seconds: int, /, **measures: Expr) -> DataFrame:
-    """Join each key's disjoint ``start_time`` to ``end_time`` spans wherever they lie at most a gap apart.
+    """Join each key's ``start_time`` to ``end_time`` spans wherever they overlap or lie at most a gap apart.
 
     Reduce events to one span per key and time slot first: a key's rows are then bounded by the calendar,
     however many events it has.
     """
     window = Window.partitionBy(key).orderBy("start_time")
-    continues = F.col("start_time") <= F.lag("end_time").over(window) + F.expr(f"INTERVAL {gap_seconds:d} SECONDS")
+    reached = F.max("end_time").over(window.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("start_time") <= reached + F.expr(f"INTERVAL {gap_seconds:d} SECONDS")
     marked = spans.withColumn("_opens", F.when(continues, 0).otherwise(1))
     runs = marked.withColumn("_run", F.sum("_opens").over(window))
     return summarize(

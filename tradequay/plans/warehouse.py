@@ -10,9 +10,9 @@ from tradequay.plans.lookups import logistics, settings
 from tradequay.plans.marts import full_width, stuck
 from tradequay.plans.members import locations, referrals
 from tradequay.plans.models import delivery, line_risk, scan_stages
-from tradequay.plans.orders import exchanges, operations, site
+from tradequay.plans.orders import exchanges, history, operations, site
 from tradequay.plans.parcels import facts as parcels
-from tradequay.plans.reports import fulfilment, money, sales
+from tradequay.plans.reports import campaigns, fulfilment, money, sales
 from tradequay.plans.runs import with_upstream
 from tradequay.plans.tracking import profiles, scans, study
 
@@ -30,18 +30,23 @@ _END_PRODUCTS = [
     listings.LISTINGS,
     search.PRODUCT_POOL,
     search.SEARCH_DOCUMENTS,
+    search.SEARCH_INDEX,
     locations.MEMBER_RANGES,
     locations.TOP_SIGNUP_COUNTRIES,
     referrals.REFERRAL_TREES,
     site.LINE_DELTAS,
-    operations.OBSERVED_MILESTONES,
+    operations.INITIAL_LIFECYCLE,
+    operations.UNLISTED_MILESTONES,
+    history.STATUS_HISTORY,
     exchanges.EXCHANGE_CHAINS,
     parcels.PARCEL_ORDER_TIMES,
     full_width.WIDE_RECONCILED_LINES,
     stuck.WORKLIST,
+    stuck.STUCK_SCANS,
     scans.REDACTED_TEXTS,
     study.STUDY_VALIDATION,
     profiles.INPUT_PROFILE,
+    profiles.FEED_DAY_PROFILE,
     profiles.STATUS_DISTRIBUTION,
     profiles.WAYBILL_SIZES,
     profiles.FREQUENT_TEXTS,
@@ -53,6 +58,7 @@ _END_PRODUCTS = [
     sales.GMV_BY_CATEGORY,
     sales.ACCOUNT_MANAGER_GMV,
     sales.BEST_SELLERS,
+    campaigns.CAMPAIGN_ATTRIBUTION,
     money.CASH_SUMMARY,
     money.MEMBER_VALUES,
     fulfilment.LEAD_TIMES,
