@@ -108,3 +108,17 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(df: DataFrame) -> int:
+    """The rows that went through any shuffle when the table was last collected."""
+
+    def written(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return written(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return written(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(written(plan.children().apply(n)) for n in range(plan.children().size()))
+
+    return written(df._jdf.queryExecution().executedPlan())

@@ -1,13 +1,14 @@
 """Streams give the result of one batch, however their rows are ordered, split up and interrupted."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_same_table, bag, data_files, frame, sql_result
+from tests.helpers import assert_same_table, bag, data_files, frame, session_settings, shuffled_rows, source_rows, sql_result
 from tradequay.config import DEFAULT_CONFIG
 from tradequay.operators.aggregates import summarize
 from tradequay.plans.runs import Run
@@ -17,7 +18,9 @@ from tradequay.sources.folders import Folder
 from tradequay.streaming.catalog import STREAMS
 from tradequay.streaming.clickstream import EVENT_LANDING
 from tradequay.streaming.orders import ORDER_REPLICA
-from tradequay.streaming.sinks import AppendTable, UpsertTable
+from tradequay.streaming.payments import BILL_IDS_PER_BUCKET, CONFIRMED_PAYMENTS
+from tradequay.streaming.sinks import AppendTable, BucketedTable, UpsertTable
+from tradequay.streaming.tracking import DISTINCT_SCANS, append_new_scans
 
 FILES = 3
 
@@ -96,7 +99,7 @@ def test_appends_survive_repeats_and_a_crash_in_any_batch(spark, tmp_path):
 
 def test_upserts_survive_repeats_and_a_crash_in_any_batch(spark, tmp_path):
     schema = "k string, n bigint"
-    table = UpsertTable(Folder(spark, str(tmp_path)), schema, lambda rows: summarize(rows, "k", n="sum(n)"), 2)
+    table = UpsertTable(Folder(spark, str(tmp_path)), schema, "k", lambda rows: summarize(rows, "k", n="sum(n)"), 2)
     for batch_id in range(4):
         batch = frame(spark, schema, [("a", 1), ("a", 1), (f"only-{batch_id}", 1)])
         before = bag(table.read())
@@ -111,3 +114,60 @@ def test_upserts_survive_repeats_and_a_crash_in_any_batch(spark, tmp_path):
 
     assert bag(table.read()) == bag([("a", 8), *((f"only-{n}", 1) for n in range(4))])
     assert all("generation=2" in path for path in table.read().inputFiles())
+
+
+def test_buckets_are_compacted_one_by_one_and_survive_a_crash_in_any_batch(spark, tmp_path):
+    written = []
+    for batch_id, buckets in enumerate([["a/b", ""], ["a/b"], ["a/b"], ["a/b", "c"]]):
+        batch = frame(spark, "n int, k string", [(batch_id, bucket) for bucket in buckets])
+        table = BucketedTable(Folder(spark, str(tmp_path)), batch.schema, "k", batches_per_generation=2)
+        table.append(batch, batch_id, buckets)
+        Path(tmp_path, f"_batches/batch={batch_id}/_SUCCESS").unlink()
+        assert bag(table.read()) == bag(written)
+        table.append(batch, batch_id, buckets)
+        table.append(batch, batch_id, buckets)
+        written += batch.collect()
+
+    assert bag(table.read()) == bag(written)
+    assert {Path(path).parent.name for path in table.read(["a/b"]).inputFiles()} == {"batch=2", "batch=3"}
+
+
+@pytest.fixture
+def shuffled_by_batch(spark, monkeypatch) -> Counter:
+    """The rows that are shuffled for what each batch appends, with all joins planned as for large tables."""
+    counts = Counter()
+
+    def counting(append):
+        def counted(table, rows, batch_id, *more, **options):
+            rows.collect()
+            counts[batch_id] += shuffled_rows(rows)
+            append(table, rows, batch_id, *more, **options)
+
+        return counted
+
+    for table in (AppendTable, BucketedTable):
+        monkeypatch.setattr(table, "append", counting(table.append))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield counts
+
+
+def test_a_batch_of_scans_costs_no_more_as_the_history_grows(spark, run, shuffled_by_batch):
+    run.config = replace(run.config, batches_per_compaction=3)
+    table = DISTINCT_SCANS.table(run)
+    for batch_id in range(7):
+        waybills = ["polled every time", *(f"{batch_id}-{n}" for n in range(100))]
+        scans = ({"express_no": w, "change_time": time} for w in waybills for time in ("2026-07-01 08:00:00", "soon"))
+        append_new_scans(table, source_rows(spark, raw.TRACK_POINTS, *scans), batch_id)
+    assert table.read().count() == 2 * 701
+    assert 0 < shuffled_by_batch[6] <= 1.1 * shuffled_by_batch[1]
+    assert {Path(path).parent.name for path in table.read().inputFiles()} == {"batch=6"}
+
+
+def test_a_batch_of_payments_costs_no_more_for_naming_a_very_old_bill(spark, run, shuffled_by_batch):
+    for batch_id in range(5):
+        ids = [batch_id * BILL_IDS_PER_BUCKET // 2 + n for n in range(100)]
+        bills = ({"id": n, "kind": "bill"} for n in ids)
+        payments = ({"id": -n, "kind": "payment", "transaction_id": n} for n in [*ids[50:], batch_id])
+        CONFIRMED_PAYMENTS.confirm_batch(run, source_rows(spark, raw.PAY_RECORDS, *bills, *payments), batch_id)
+    assert CONFIRMED_PAYMENTS.read(run).count() == 5 * 51
+    assert 0 < shuffled_by_batch[4] <= 1.1 * shuffled_by_batch[1]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,13 +17,15 @@ from tradequay.operators.ranking import pick_one
 from tradequay.operators.sequences import join_spans
 from tradequay.operators.shaping import conform, extend, stack_tagged
 from tradequay.plans.clickstream.behavior import flatten_events
-from tradequay.plans.jobs import View
 from tradequay.plans.runs import Run, StandaloneRun
 from tradequay.sources import raw
+from tradequay.streaming.sinks import BucketedTable
 from tradequay.streaming.streams import Stream, UpsertStream
 
 VISIT_IDLE_SECONDS = 30 * 60
 
+_HOUR_KEY = ["hour_start", "platform"]
+
 # Why an event cannot be used; the first reason that applies is recorded.
 REJECT_REASONS = {
     "NO_TIME": "coalesce(event_timestamp, 0) <= 0",
@@ -40,19 +44,26 @@ class EventLandingStream(Stream):
             "rejected": judged.where("reject_reason IS NOT NULL"),
         }
 
-    def writers(self, run: Run, arriving: DataFrame) -> dict[str, DataStreamWriter]:
+    def tables(self, run: Run) -> dict[str, BucketedTable]:
         return {
-            name: rows.writeStream.format("parquet").partitionBy("ds").option("path", (self.folder(run) / name).path)
-            for name, rows in self.outputs(arriving, run.config).items()
+            name: BucketedTable(self.folder(run) / name, shape.schema, "ds", run.config.batches_per_compaction)
+            for name, shape in self.outputs(self.no_rows(run), run.config).items()
         }
 
+    def writers(self, run: Run, arriving: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"land": arriving.writeStream.foreachBatch(partial(self._land_batch, self.tables(run), run.config))}
+
+    def _land_batch(self, tables: dict[str, BucketedTable], config: RunConfig, events: DataFrame, batch_id: int) -> None:
+        events.persist()
+        try:
+            for name, rows in self.outputs(events, config).items():
+                tables[name].append(rows, batch_id, tables[name].buckets_of(rows) if batch_id else [])
+        finally:
+            events.unpersist()
+
     def written(self, run: Run) -> dict[str, DataFrame]:
         """The committed rows of each output."""
-        shapes = self.outputs(run.spark.createDataFrame([], self.source.schema), run.config)
-        return {
-            name: run.spark.read.schema(shape.schema).parquet((self.folder(run) / name).path).fillna({"ds": ""})
-            for name, shape in shapes.items()
-        }
+        return {name: table.read() for name, table in self.tables(run).items()}
 
     def read(self, run: Run) -> DataFrame:
         return summarize(
@@ -81,7 +92,7 @@ def _hourly_totals(events: DataFrame) -> DataFrame:
     )
     return summarize(
         hours,
-        ["hour_start", "platform"],
+        _HOUR_KEY,
         event_cnt="count(*)",
         view_cnt="count_if(event_name IN ('page_view', 'screen_view'))",
         purchase_cnt="count_if(event_name = 'purchase')",
@@ -90,10 +101,10 @@ def _hourly_totals(events: DataFrame) -> DataFrame:
 
 
 def _newest_totals(totals: DataFrame) -> DataFrame:
-    return pick_one(totals, ["hour_start", "platform"], F.desc("event_cnt"))
+    return pick_one(totals, _HOUR_KEY, F.desc("event_cnt"))
 
 
-HOURLY_TRAFFIC = UpsertStream("stream_hourly_traffic", raw.APP_EVENTS, _hourly_totals, _newest_totals)
+HOURLY_TRAFFIC = UpsertStream("stream_hourly_traffic", raw.APP_EVENTS, _HOUR_KEY, _hourly_totals, _newest_totals)
 
 
 def stream_hourly_traffic(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -101,13 +112,12 @@ def stream_hourly_traffic(spark: SparkSession, source_dir: str, config: RunConfi
     return HOURLY_TRAFFIC.process(StandaloneRun(spark, source_dir, config))
 
 
-def _as_activity(events: DataFrame) -> DataFrame:
-    """Events within one slot as long as the idle limit always share a visit, so a slot needs only its span."""
+def _as_visits(events: DataFrame) -> DataFrame:
+    """Each event as a visit of its own."""
     time = from_epoch_micros("event_timestamp")
     return conform(
         events.where("user_pseudo_id != '' AND event_timestamp > 0"),
         "user_pseudo_id",
-        slot=from_epoch_micros("event_timestamp", cut_to_seconds=VISIT_IDLE_SECONDS),
         start_time=time,
         end_time=time,
         event_cnt="1L",
@@ -115,21 +125,21 @@ def _as_activity(events: DataFrame) -> DataFrame:
     )
 
 
-_ACTIVITY_COUNTS = {"event_cnt": "sum(event_cnt)", "purchase_cnt": "sum(purchase_cnt)"}
-
-
-def _merge_activity(slots: DataFrame) -> DataFrame:
-    return summarize(
-        slots, ["user_pseudo_id", "slot"], start_time="min(start_time)", end_time="max(end_time)", **_ACTIVITY_COUNTS
+def _merge_visits(visits: DataFrame) -> DataFrame:
+    """Visits that start within one slot as long as the idle limit are always one, so each task joins those first."""
+    counts = {"event_cnt": "sum(event_cnt)", "purchase_cnt": "sum(purchase_cnt)"}
+    slot = f"(start_time - TIMESTAMP_NTZ '1970-01-01') div INTERVAL {VISIT_IDLE_SECONDS} SECONDS"
+    slots = summarize(
+        extend(visits, slot=slot),
+        ["user_pseudo_id", "slot"],
+        start_time="min(start_time)",
+        end_time="max(end_time)",
+        **counts,
     )
+    return join_spans(slots, "user_pseudo_id", VISIT_IDLE_SECONDS, **counts)
 
 
-def device_visits(states: DataFrame) -> DataFrame:
-    """Visits are formed on reading, so a late event can join two without anything stored being taken back."""
-    return join_spans(states, "user_pseudo_id", VISIT_IDLE_SECONDS, **_ACTIVITY_COUNTS)
-
-
-DEVICE_VISITS = UpsertStream("stream_device_visits", raw.APP_EVENTS, _as_activity, _merge_activity, View(device_visits))
+DEVICE_VISITS = UpsertStream("stream_device_visits", raw.APP_EVENTS, "user_pseudo_id", _as_visits, _merge_visits)
 
 
 def stream_device_visits(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:

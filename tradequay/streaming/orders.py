@@ -35,7 +35,9 @@ def _replicated_columns(changes: DataFrame) -> DataFrame:
     )
 
 
-ORDER_REPLICA = UpsertStream("stream_order_replica", raw.SITE_ORDERS, _replicated_columns, build_current_orders)
+ORDER_REPLICA = UpsertStream(
+    "stream_order_replica", raw.SITE_ORDERS, "order_no", _replicated_columns, build_current_orders
+)
 
 
 def stream_order_replica(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -66,7 +68,12 @@ def _present_line_states(states: DataFrame) -> DataFrame:
 
 
 LINE_STATES = UpsertStream(
-    "stream_line_milestones", raw.ORDER_OPERATIONS, _as_line_state, _merge_line_states, View(_present_line_states)
+    "stream_line_milestones",
+    raw.ORDER_OPERATIONS,
+    "item_id",
+    _as_line_state,
+    _merge_line_states,
+    View(_present_line_states),
 )
 
 

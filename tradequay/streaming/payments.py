@@ -5,20 +5,21 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.defaults import as_amount
-from tradequay.operators.joins import without
-from tradequay.operators.shaping import conform, stack
+from tradequay.operators.joins import split_by_key_filter, without
+from tradequay.operators.shaping import conform, extend, stack
 from tradequay.plans.payments.facts import IS_BILL, IS_PAYMENT, IS_SETTLED_BILL, confirm_payments
 from tradequay.plans.runs import Run, StandaloneRun
 from tradequay.sources import raw
-from tradequay.streaming.sinks import AppendTable
+from tradequay.streaming.sinks import AppendTable, BucketedTable
 from tradequay.streaming.streams import Stream
 
+# Bill ids grow, so a batch names the newest bucket or two, and one more for each straggler.
+BILL_IDS_PER_BUCKET = 1_000_000
+
 _BILL_COLUMNS = ["id", "business_no", "user_id", "update_time"]
 _PAYMENT_COLUMNS = [
     "id",
@@ -34,10 +35,12 @@ _CONFIRMED_SCHEMA = """pay_rcd_id bigint, txn_id bigint, business_no string, usr
     pay_time timestamp_ntz"""
 
 
-def _earlier_rows(table: AppendTable, batch_id: int, key: str, wanted: DataFrame) -> DataFrame:
-    """The stored rows within the span of the wanted keys. Bill ids grow, so most files are skipped unread."""
-    low, high = wanted.toDF(key).select(F.min(key), F.max(key)).first() if batch_id else (None, None)
-    return table.read(before=batch_id).where(F.col(key).between(low, high))
+def _bucketed(rows: DataFrame, bill_id: str) -> DataFrame:
+    return extend(rows, bucket=f"string({bill_id} div {BILL_IDS_PER_BUCKET})")
+
+
+def _as_awaited(bills: DataFrame) -> DataFrame:
+    return conform(bills, transaction_id="id")
 
 
 def _confirmations(payments: DataFrame, bills: DataFrame) -> DataFrame:
@@ -59,30 +62,40 @@ class PaymentMatchStream(Stream):
         # A batch reaches its function already read, so rows and columns are narrowed here.
         columns = dict.fromkeys(["kind", *_BILL_COLUMNS, *_PAYMENT_COLUMNS])
         records = arriving.where(f"({IS_SETTLED_BILL}) OR ({IS_PAYMENT} AND transaction_id IS NOT NULL)")
-        return {"match": records.select(*columns).writeStream.foreachBatch(partial(self._confirm_batch, run))}
+        return {"match": records.select(*columns).writeStream.foreachBatch(partial(self.confirm_batch, run))}
 
-    def _confirm_batch(self, run: Run, records: DataFrame, batch_id: int) -> None:
+    def confirm_batch(self, run: Run, records: DataFrame, batch_id: int) -> None:
         """Match new payments with all bills so far, and new bills with the payments that were waiting for one.
 
-        A bill arrives only once, so a waiting payment is confirmed only once and is never taken off its list.
+        Only the buckets that the batch names are read, and only their rows that may match are shuffled. A bill arrives
+        once, so a waiting payment is confirmed once. It leaves the list when its bucket is next compacted.
         """
-        new_bills = records.where(IS_BILL).select(_BILL_COLUMNS)
-        new_payments = records.where(IS_PAYMENT).select(_PAYMENT_COLUMNS)
-        bill_table = self._table(run, "bills", new_bills.schema)
-        waiting_table = self._table(run, "waiting", new_payments.schema)
-        bills = stack(new_bills, _earlier_rows(bill_table, batch_id, "id", new_payments.select("transaction_id")))
-        waiting = _earlier_rows(waiting_table, batch_id, "transaction_id", new_bills.select("id"))
-
-        confirmed = stack(_confirmations(new_payments, bills), _confirmations(waiting, new_bills))
-        self._table(run, "confirmed", _CONFIRMED_SCHEMA).append(confirmed, batch_id)
-        waiting_table.append(without(new_payments, conform(bills, transaction_id="id"), "transaction_id"), batch_id)
-        bill_table.append(new_bills, batch_id)
+        new_bills = _bucketed(records.where(IS_BILL).select(_BILL_COLUMNS), "id")
+        new_payments = _bucketed(records.where(IS_PAYMENT).select(_PAYMENT_COLUMNS), "transaction_id")
+        bill_table, waiting_table = (
+            BucketedTable(self.folder(run) / name, rows.schema, "bucket", run.config.batches_per_compaction)
+            for name, rows in (("bills", new_bills), ("waiting", new_payments))
+        )
+        buckets = bill_table.buckets_of(stack(new_bills, new_payments)) if batch_id else []
+        old_bills = bill_table.read(buckets, batch_id)
+
+        def bills_for(payments: DataFrame) -> DataFrame:
+            return stack(new_bills, split_by_key_filter(old_bills, conform(payments, id="transaction_id"), "id")[0])
+
+        def unconfirmed(payments: DataFrame) -> DataFrame:
+            return without(payments, _as_awaited(bills_for(payments)), "transaction_id")
+
+        waiting, _ = split_by_key_filter(waiting_table.read(buckets, batch_id), _as_awaited(new_bills), "transaction_id")
+        confirmed = stack(_confirmations(new_payments, bills_for(new_payments)), _confirmations(waiting, new_bills))
+        self._confirmed(run).append(confirmed, batch_id)
+        waiting_table.append(unconfirmed(new_payments), batch_id, buckets, still_needed=unconfirmed)
+        bill_table.append(new_bills, batch_id, buckets)
 
     def read(self, run: Run) -> DataFrame:
-        return self._table(run, "confirmed", _CONFIRMED_SCHEMA).read()
+        return self._confirmed(run).read()
 
-    def _table(self, run: Run, name: str, schema: StructType | str) -> AppendTable:
-        return AppendTable(self.folder(run) / name, schema, run.config.batches_per_compaction)
+    def _confirmed(self, run: Run) -> AppendTable:
+        return AppendTable(self.folder(run) / "confirmed", _CONFIRMED_SCHEMA, run.config.batches_per_compaction)
 
 
 CONFIRMED_PAYMENTS = PaymentMatchStream("stream_payment_bill_match", raw.PAY_RECORDS)

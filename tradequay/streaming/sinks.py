@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradequay.functions.choices import decode
+from tradequay.functions.columns import Names
+from tradequay.operators.joins import split_by_key_filter
 from tradequay.sources.folders import Folder
+from tradequay.sources.scratch import materialize
 
 
 class BatchLog:
@@ -31,8 +36,10 @@ class BatchLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those with a lower id."""
-        paths = [self._batch(n).path for n in self.finished_batches(before)]
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+        return self.read_batches(self.finished_batches(before))
+
+    def read_batches(self, ids: Collection[int]) -> DataFrame:
+        return self.folder.spark.read.schema(self.schema).parquet(*(self._batch(n).path for n in ids))
 
     def _batch(self, batch_id: int) -> Folder:
         return self.folder / f"batch={batch_id}"
@@ -64,23 +71,91 @@ class AppendTable:
         return BatchLog(self.folder / f"segment={first_batch_id}", self.schema)
 
 
+class BucketedTable:
+    """A growing table of which a batch reads and writes only the buckets, such as days, that its own rows name.
+
+    A batch adds one folder to each such bucket. Where a bucket has too many, the batch takes their rows into its own
+    folder and so starts a new generation of that bucket, which leaves the older one free to expire.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType, bucket: str, batches_per_generation: int):
+        self.folder = folder
+        self.schema = schema
+        self.bucket = bucket
+        self.batches_per_generation = batches_per_generation
+
+    def buckets_of(self, rows: DataFrame) -> list[str]:
+        return [bucket for (bucket,) in rows.select(self.bucket).distinct().collect()]
+
+    def append(
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        buckets: Collection[str],
+        still_needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add a batch whose rows lie in ``buckets``. Adding it again changes nothing.
+
+        Of the older rows of a bucket that is compacted, only those ``still_needed`` are carried over.
+        """
+        if self._log(batch_id).marked_at() is not None:
+            return
+        live = self._live_folders(buckets, batch_id)
+        crowded = [bucket for bucket, (_, folders) in live.items() if len(folders) >= self.batches_per_generation]
+        if crowded:
+            rows = rows.unionByName(still_needed(self.read(crowded, batch_id)))
+        staying = {bucket: generation for bucket, (generation, _) in live.items() if bucket not in crowded}
+        placed = rows.withColumns({"generation": decode(self.bucket, staying, batch_id), "batch": F.lit(batch_id)})
+        writer = placed.hint("rebalance", self.bucket).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.path, "overwrite", [self.bucket, "generation", "batch"])
+        self._log(batch_id).mark()
+
+    def read(self, buckets: Collection[str] | None = None, before: int | None = None) -> DataFrame:
+        """Some or all buckets, as the finished batches left them, or as those with a lower id did."""
+        if before is None:
+            before = max(BatchLog(self.folder / "_batches", self.schema).finished_batches(), default=-1) + 1
+        paths = [folder.path for _, folders in self._live_folders(buckets, before).values() for folder in folders]
+        reader = self.folder.spark.read.schema(self.schema)
+        rows = reader.option("basePath", self.folder.path).parquet(*paths) if paths else reader.parquet()
+        return rows.select(self.schema.names).fillna({self.bucket: ""})
+
+    def _live_folders(self, buckets: Collection[str] | None, before: int) -> dict[str, tuple[int, list[Folder]]]:
+        """For each of the buckets that has rows, its newest generation and that one's batch folders."""
+
+        def numbered(folder: Folder, column: str) -> list[int]:
+            return [number for number in map(int, folder.partition_values(column)) if number < before]
+
+        stored, live = set(self.folder.partition_values(self.bucket)), {}
+        for bucket in stored if buckets is None else stored.intersection(buckets):
+            folder = self.folder.partition(self.bucket, bucket)
+            if generations := numbered(folder, "generation"):
+                newest = folder / f"generation={max(generations)}"
+                live[bucket] = max(generations), [newest / f"batch={batch}" for batch in numbered(newest, "batch")]
+        return live
+
+    def _log(self, batch_id: int) -> Folder:
+        return self.folder / "_batches" / f"batch={batch_id}"
+
+
 class UpsertTable:
     """A keyed table to which batches are applied without rewriting it each time.
 
-    ``merge`` reduces rows to one per key and gives the same result however they are split up. A batch stores just
-    its own merged rows, and a reader merges the batches of the current generation. The first batch of a generation
-    also takes in all of the previous one, which keeps reads short and leaves older generations free to expire.
+    ``merge`` combines the rows of each ``key`` and gives the same result however they are split up. A batch stores
+    just its own merged rows, except that the first batch of a generation also takes in all of the previous one, which
+    is then free to expire. A reader merges only the keys that later batches have touched.
     """
 
     def __init__(
         self,
         folder: Folder,
         schema: StructType | str,
+        key: Names,
         merge: Callable[[DataFrame], DataFrame],
         batches_per_generation: int,
     ):
         self.folder = folder
         self.schema = schema
+        self.key = key
         self.merge = merge
         self.batches_per_generation = batches_per_generation
 
@@ -94,12 +169,18 @@ class UpsertTable:
         elif len(applied) < self.batches_per_generation:
             current.write(self.merge(rows), batch_id)
         else:
-            self._generation(batch_id).write(self.merge(rows.unionByName(current.read())), batch_id)
+            self._generation(batch_id).write(self._merged(current, rows), batch_id)
 
     def read(self) -> DataFrame:
         current = self._current()
-        rows = current.read()
-        return self.merge(rows) if len(current.finished_batches()) > 1 else rows
+        return self._merged(current) if len(current.finished_batches()) > 1 else current.read()
+
+    def _merged(self, generation: BatchLog, arriving: DataFrame | None = None) -> DataFrame:
+        first, *later = generation.finished_batches()
+        recent = generation.read_batches(later)
+        recent = recent if arriving is None else recent.unionByName(materialize(self.merge(arriving), "batch"))
+        touched, untouched = split_by_key_filter(generation.read_batches([first]), recent, self.key)
+        return untouched.unionByName(self.merge(touched.unionByName(recent)))
 
     def _current(self) -> BatchLog:
         newest_first = sorted(map(int, self.folder.partition_values("generation")), reverse=True)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tradequay.functions.columns import Names
 from tradequay.plans.jobs import View
 from tradequay.plans.runs import Run
 from tradequay.sources.folders import Folder
@@ -36,6 +37,10 @@ class Stream:
     def folder(self, run: Run) -> Folder:
         return run.warehouse / self.name
 
+    def no_rows(self, run: Run) -> DataFrame:
+        """An empty batch, from which the columns of the stream's tables follow."""
+        return run.spark.createDataFrame([], self.source.schema)
+
     def start(
         self, run: Run, files_per_batch: int = DEFAULT_FILES_PER_BATCH, every: str | None = None
     ) -> list[StreamingQuery]:
@@ -72,19 +77,20 @@ class UpsertStream(Stream):
         self,
         name: str,
         source: Source,
+        key: Names,
         prepare: Callable[[DataFrame], DataFrame],
         merge: Callable[[DataFrame], DataFrame],
         present: View | None = None,
     ):
         super().__init__(name, source)
+        self.key = key
         self.prepare = prepare
         self.merge = merge
         self.present = present
 
     def table(self, run: Run) -> UpsertTable:
-        no_rows = run.spark.createDataFrame([], self.source.schema)
-        schema = self.prepare(no_rows).schema
-        return UpsertTable(self.folder(run), schema, self.merge, run.config.batches_per_compaction)
+        schema = self.prepare(self.no_rows(run)).schema
+        return UpsertTable(self.folder(run), schema, self.key, self.merge, run.config.batches_per_compaction)
 
     def writers(self, run: Run, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         return {"upsert": self.prepare(arriving).writeStream.outputMode("update").foreachBatch(self.table(run).apply)}

@@ -5,48 +5,54 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradequay.codes import PARCEL_SHIPPED
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.text import is_blank
-from tradequay.functions.times import days_waited, parse_strict_time
+from tradequay.functions.times import day_key, days_waited, parse_strict_time
 from tradequay.operators.aggregates import summarize
-from tradequay.operators.joins import match, without
+from tradequay.operators.joins import match, split_by_key_filter, without
 from tradequay.operators.shaping import conform, extend
 from tradequay.plans.jobs import View
 from tradequay.plans.runs import Run, StandaloneRun
-from tradequay.plans.tracking.archive import event_day
+from tradequay.plans.tracking.archive import QUARANTINE
 from tradequay.plans.tracking.scans import SCAN_IDENTITY
 from tradequay.sources import raw
-from tradequay.sources.tables import StoredTable
+from tradequay.streaming.sinks import BucketedTable
 from tradequay.streaming.streams import Stream, UpsertStream
 
+QUARANTINE_BUCKETS = 16
 
-def _distinct_scans(scans: DataFrame, batch_id: int) -> DataFrame:
-    timed = extend(scans.distinct(), event_time=parse_strict_time("change_time"))
-    return extend(timed, load_id=f"{batch_id:d}L", ds=event_day("event_time"))
 
+def _bucketed(scans: DataFrame) -> DataFrame:
+    """Copies of a scan happened on the same day. Scans without a valid time are dealt out by their waybill."""
+    timed = extend(scans.select(SCAN_IDENTITY), event_time=parse_strict_time("change_time"))
+    quarantine = F.expr(f"'{QUARANTINE}-' || pmod(hash(express_no), {QUARANTINE_BUCKETS})")
+    return extend(timed, ds=F.coalesce(day_key("event_time"), quarantine))
 
-def append_new_scans(table: StoredTable, scans: DataFrame, batch_id: int) -> None:
-    """Copies of a scan happened on the same day, so only the days in the batch are searched for them."""
-    fresh = _distinct_scans(scans, batch_id)
-    if table.stored_days():
-        days = [row.ds for row in conform(scans, ds=event_day(parse_strict_time("change_time"))).distinct().collect()]
-        earlier = table.read_days(days).where(f"load_id < {batch_id:d}")
-        fresh = without(fresh, earlier, SCAN_IDENTITY, match_nulls=True)
-    table.write_loads(fresh)
+
+def append_new_scans(table: BucketedTable, scans: DataFrame, batch_id: int) -> None:
+    """Only the batch's days are read, and of those only the scans that may be copies of its own are shuffled."""
+    days, fresh = table.buckets_of(_bucketed(scans)) if batch_id else [], _bucketed(scans.distinct())
+    if days:
+        suspects, _ = split_by_key_filter(table.read(days, batch_id), scans, SCAN_IDENTITY)
+        fresh = without(fresh, suspects, SCAN_IDENTITY, match_nulls=True)
+    table.append(fresh, batch_id, days)
 
 
 class ScanDedupStream(Stream):
+    def table(self, run: Run) -> BucketedTable:
+        schema = _bucketed(self.no_rows(run)).schema
+        return BucketedTable(self.folder(run), schema, "ds", run.config.batches_per_compaction)
+
     def writers(self, run: Run, arriving: DataFrame) -> dict[str, DataStreamWriter]:
-        table = run.stored(self.name)
         scans = arriving.where(~is_blank("express_no")).select(SCAN_IDENTITY)
-        table.declare(_distinct_scans(scans, 0).drop("ds"))
-        return {"append": scans.writeStream.foreachBatch(partial(append_new_scans, table))}
+        return {"append": scans.writeStream.foreachBatch(partial(append_new_scans, self.table(run)))}
 
     def read(self, run: Run) -> DataFrame:
-        return run.stored(self.name).read_history().select(*SCAN_IDENTITY, "event_time")
+        return self.table(run).read().drop("ds")
 
 
 DISTINCT_SCANS = ScanDedupStream("stream_scan_dedup", raw.TRACK_POINTS)
@@ -85,6 +91,7 @@ def shipped_parcel_status(states: DataFrame, parcels: DataFrame, config: RunConf
 WAYBILL_STATUS = UpsertStream(
     "stream_waybill_status",
     raw.TRACK_POINTS,
+    "express_no",
     _as_waybill_state,
     _merge_waybill_states,
     View(shipped_parcel_status, parcels=raw.PARCELS),
