@@ -8,12 +8,13 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import at, bag, source_rows, sql_result
+from tests.helpers import at, bag, frame, source_rows, sql_result
+from tradequay.codes import PARCEL_RECEIVED
 from tradequay.config import DEFAULT_CONFIG
 from tradequay.plans.catalog.categories import CATEGORIES
 from tradequay.plans.models.delivery import DEFAULT_TRANSIT_DAYS, build_delivery_times, delivery_time_model
 from tradequay.plans.models.line_risk import abnormal_line_risk_model, build_line_risks
-from tradequay.plans.models.scan_stages import scan_text_stage_clusters
+from tradequay.plans.models.scan_stages import build_scan_stages, scan_text_stage_clusters
 from tradequay.plans.statements import statement
 from tradequay.sources import raw
 
@@ -81,3 +82,21 @@ def test_stages_follow_the_journey_in_both_languages(spark, sample_dir):
     chinese = [stage(start) for start in ("货件资料", "出口查验", "进口单证", "已妥投")]
     assert english == sorted(set(english))
     assert chinese == pytest.approx(english, abs=1)
+
+    def stages(start: str) -> set[int]:
+        return {row.stage_no for row in texts if row.description_masked.startswith(start)}
+
+    assert stages("Nobody answered").isdisjoint(stages("Handed over"))
+
+
+def test_texts_with_the_same_greeting_get_different_stages(spark):
+    journeys = [("Parcel update, label created", "Parcel update, delivered"), ("您好，快件已揽收", "您好，快件已签收")]
+    rows = [
+        (str(n), step, text, at("2026-07-01"), PARCEL_RECEIVED, None, None)
+        for n in range(100)
+        for step, text in enumerate(journeys[n % 2], 1)
+    ]
+    schema = """express_no string, event_seq bigint, description_masked string, event_time timestamp_ntz,
+        pkg_stat bigint, prev_description_masked string, next_description_masked string"""
+    stage = dict(build_scan_stages(frame(spark, schema, rows)).select("description_masked", "stage_no").collect())
+    assert all(stage[first] < stage[last] for first, last in journeys)

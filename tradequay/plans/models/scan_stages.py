@@ -1,4 +1,10 @@
-"""A first draft of a status mapping: scan texts grouped into the stages of a journey."""
+"""A first draft of a status mapping: scan texts grouped into the stages of a journey.
+
+A text is cut into all its clauses, without places, numbers and masks. Each clause is described by how its scans behave:
+how far through their journeys they come, how often they end one, and how often the step before them is tried again.
+That works across carriers and languages alike. A text is described by its clauses, of which those that behave
+consistently count most, so a greeting or a contact line that comes with any status hardly counts.
+"""
 
 from __future__ import annotations
 
@@ -9,39 +15,51 @@ from pyspark.sql import functions as F
 
 from tradequay.codes import PARCEL_RECEIVED
 from tradequay.config import DEFAULT_CONFIG, RunConfig
-from tradequay.functions.text import collapse_whitespace, non_empty
+from tradequay.functions.text import collapse_whitespace
 from tradequay.operators.aggregates import summarize
 from tradequay.operators.joins import enrich
 from tradequay.operators.shaping import conform, extend
+from tradequay.operators.skew import HotSplit
 from tradequay.plans.jobs import Whole
 from tradequay.plans.tracking.scans import CLEAN_SCANS, tracking_run
 from tradequay.sources.scratch import materialize, materialize_measured
 
-STAGES = 7
+STAGES = 8
 
 # A journey still under way makes its last scans look final, so it counts only where there is little else.
 UNFINISHED_JOURNEY_WEIGHT = 0.01
 
-# A capitalized name after a preposition, a mask, or a digit, punctuation mark or space of any kind.
-_PARTICULARS = r"(?<= at| in| near| from| to)(?: \p{Lu}\S*){1,3}|\[[A-Z]+\]|[0-9\p{Punct}\p{Z}]"
+# What is measured of each scan, from 0 to 1.
+TRAITS = {
+    "progress": "try_divide(event_seq - 1, steps - 1)",
+    "finality": "int(event_seq = steps)",
+    "setback": "int((prev_description_masked = next_description_masked) IS TRUE)",
+}
+
+# A capitalized name after a preposition, a mask, a number, and any other punctuation mark or space.
+_PARTICULARS = r"(?<= at| in| near| from| to)(?: \p{Lu}\S*){1,3}|\[[A-Z]+\]|[0-9\p{Punct}\p{P}\p{Z}]"
+_CLAUSE_ENDS = "[,;()!，；。（）！]"
+
 
+def _clauses(text: Column) -> Column:
+    """The distinct clauses without their particulars; the text itself if it has nothing else."""
 
-def _wording() -> Column:
-    """What a text says, apart from its particulars: its first clause without places, numbers and masks."""
-    clause = F.regexp_extract("description_masked", "^[^,;(，；。（]*", 0)
-    plain = collapse_whitespace(F.lower(F.regexp_replace(clause, _PARTICULARS, " ")))
-    return F.coalesce(non_empty(plain), F.col("description_masked"))
+    def plain(clause: Column) -> Column:
+        return collapse_whitespace(F.lower(F.regexp_replace(clause, _PARTICULARS, " ")))
+
+    clauses = F.array_remove(F.array_distinct(F.transform(F.split(text, _CLAUSE_ENDS), plain)), "")
+    return F.when(F.array_size(clauses) > 0, clauses).otherwise(F.array(text))
 
 
 def _text_sightings(scans: DataFrame) -> DataFrame:
-    """Each text's scans, and the weighted sum of how far through their journeys they came, from 0 to 1.
+    """Each text's scans, and the weighted sums of their traits and of the squares of those.
 
     Every journey has the same total weight, so a stand-in waybill with a huge history sways nothing.
     """
     journeys = summarize(scans, "express_no", steps="count(event_time)")
     journey_weight = f"if(pkg_stat = {PARCEL_RECEIVED}, 1D, {UNFINISHED_JOURNEY_WEIGHT})"
     rows = extend(
-        enrich(scans.where("description_masked != ''"), journeys, "express_no"),
+        HotSplit.of(scans.where("description_masked != ''"), "express_no").matched(journeys).rows(),
         weight=f"if(event_time IS NULL OR steps < 2, NULL, {journey_weight} / steps)",
     )
     return summarize(
@@ -49,42 +67,53 @@ def _text_sightings(scans: DataFrame) -> DataFrame:
         "description_masked",
         node_count="count(*)",
         weight="sum(weight)",
-        weighted_progress="sum(weight * try_divide(event_seq - 1, steps - 1))",
+        squares=f"sum(weight * ({' + '.join(f'pow({trait}, 2)' for trait in TRAITS.values())}))",
+        **{name: f"sum(weight * {trait})" for name, trait in TRAITS.items()},
+    )
+
+
+def _described(texts: DataFrame) -> DataFrame:
+    """Each text with the mean traits of its clauses, weighed by the inverse of their variance over all texts."""
+    uses = extend(texts, clause=F.explode("clauses"))
+    means = {name: f"sum({name}) / sum(weight)" for name in (*TRAITS, "squares")}
+    variance = f"squares - ({' + '.join(f'{name} * {name}' for name in TRAITS)})"
+    # A clause that was seen only a few times looks more consistent than it is.
+    trust = f"1 / ({variance} + 0.002 + 1 / sightings)"
+    clauses = conform(summarize(uses, "clause", sightings="sum(node_count)", **means), "clause", *TRAITS, trust=trust)
+    return summarize(
+        enrich(uses.drop(*TRAITS), clauses, "clause"),
+        "description_masked",
+        node_count="max(node_count)",
+        wording="max(array_join(clauses, ', '))",
+        **{name: f"sum(trust * {name}) / sum(trust)" for name in TRAITS},
+        weight="max(weight)",
     )
 
 
-def _stage_borders(wordings: DataFrame) -> list[float]:
-    """The values of progress at which one stage ends and the next begins, by weighted k-means."""
-    points = conform(wordings.where("weight > 0"), "weight", point="rint(progress * 1000) / 1000")
+def _stage_centres(texts: DataFrame) -> list[list[float]]:
+    """The traits of each stage in order of progress, by weighted k-means over a grid of bounded size."""
+    points = conform(texts.where("weight > 0"), "weight", point=F.array(*(F.round(name, 2) for name in TRAITS)))
     points, seen = materialize_measured(
-        summarize(points, "point", weight="sum(weight)"), "stage-points", points="count(*)"
+        summarize(points, "point", weight="sum(weight)").orderBy("point"), "stage-points", points="count(*)"
     )
     if seen["points"] < 2:
-        return []
-    model = KMeans(k=STAGES, weightCol="weight", seed=0).fit(extend(points, features=array_to_vector(F.array("point"))))
-    centres = sorted(float(centre[0]) for centre in model.clusterCenters())
-    return [(lower + upper) / 2 for lower, upper in zip(centres, centres[1:])]
+        return [[0.0] * len(TRAITS)]
+    clustering = KMeans(k=min(STAGES, seen["points"]), weightCol="weight", seed=0)
+    model = clustering.fit(extend(points, features=array_to_vector("point")))
+    return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
 def build_scan_stages(scans: DataFrame) -> DataFrame:
-    """Texts are grouped by where in a journey they occur, which works across carriers and languages alike.
-
-    Texts with the same wording pool their sightings. A wording never seen with a valid time gets no stage.
-    """
-    texts = materialize(extend(_text_sightings(scans), wording=_wording()), "scan-texts")
-    wordings = summarize(
-        texts,
-        "wording",
-        sightings="sum(node_count)",
-        weight="sum(weight)",
-        progress="sum(weighted_progress) / sum(weight)",
+    """Each text goes to the nearest stage. One whose clauses were never seen with a valid time gets none."""
+    texts = materialize(extend(_text_sightings(scans), clauses=_clauses(F.col("description_masked"))), "scan-texts")
+    described = materialize(_described(texts), "scan-traits")
+    distances = F.array(
+        *(sum((F.col(name) - value) ** 2 for name, value in zip(TRAITS, centre)) for centre in _stage_centres(described))
     )
-    progress = F.col("progress")
-    passed = [(progress > border).cast("bigint") for border in _stage_borders(wordings)]
-    staged = extend(wordings, stage_no=F.when(progress.isNotNull(), sum(passed, F.expr("1L"))))
-    stages = summarize(staged, "stage_no", stage_example="max(struct(sightings, wording)).wording")
-    staged = enrich(staged, stages, "stage_no").select("wording", "progress", "stage_no", "stage_example")
-    return enrich(texts.select("description_masked", "node_count", "wording"), staged, "wording")
+    staged = extend(described.drop("weight"), stage_no=F.array_position(distances, F.array_min(distances)))
+    wordings = summarize(staged, ["stage_no", "wording"], sightings="sum(node_count)")
+    stages = summarize(wordings, "stage_no", stage_example="max(struct(sightings, wording)).wording")
+    return enrich(staged, stages, "stage_no")
 
 
 SCAN_STAGES = Whole("scan_text_stage_clusters", build_scan_stages, scans=CLEAN_SCANS)
