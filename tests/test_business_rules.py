@@ -1,19 +1,30 @@
 """The rules that people argue about, each on a few rows worked out by hand."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal as D
 
 import pytest
 
-from tests.helpers import at, bag, frame, source_rows, write_source
+from tests.helpers import at, bag, frame, session_settings, source_rows, write_source
 from tradequay.config import DEFAULT_CONFIG, RunConfig
+from tradequay.operators.skew import HOT_KEY_ROWS_SETTING
 from tradequay.plans.catalog.categories import build_categories
+from tradequay.plans.catalog.search import product_search_index, trending_product_pool
+from tradequay.plans.clickstream.usage import purchase_funnel, session_summary
 from tradequay.plans.lookups.countries import build_countries, with_destination
 from tradequay.plans.lookups.exchange_rates import build_exchange_rates
 from tradequay.plans.marts.gmv import order_line_reconciliation
-from tradequay.plans.marts.stuck import stuck_parcels
+from tradequay.plans.marts.stuck import stuck_parcel_scans, stuck_parcel_worklist, stuck_parcels
 from tradequay.plans.members.locations import build_range_places
+from tradequay.plans.members.stores import store_dimension
+from tradequay.plans.orders.dropship import DROPSHIP_LINE_SNAPSHOT
+from tradequay.plans.orders.operations import line_milestones_initial
+from tradequay.plans.orders.site import SITE_LINE_SNAPSHOT
 from tradequay.plans.parcels.allocation import dropship_parcel_fees
+from tradequay.plans.payments.facts import topup_facts_daily
+from tradequay.plans.reports.campaigns import order_campaign_attribution
+from tradequay.plans.runs import StandaloneRun
+from tradequay.plans.tracking.profiles import tracking_feed_day_profile
 from tradequay.plans.tracking.study import choose_waybills
 from tradequay.sources import raw
 
@@ -156,3 +167,175 @@ def test_sampling_tiers_and_their_quotas(spark):
     chosen = choose_waybills(frame(spark, schema, waybills)).groupBy("rcv_cntry", "sample_level").count()
     tiers = {("SPARSE", 1): [2, 3, 9], ("LOW", 1): [10, 29], ("MEDIUM", 2): [30, 99], ("HIGH", 3): [100]}
     assert bag(chosen) == bag([(str(size), *tier) for tier, routes in tiers.items() for size in routes])
+
+
+def test_drop_ship_volumes_are_shared_unrounded_however_small_or_large(spark, sources):
+    orders = [
+        {"0.05*0.05*0.05": "0.4167", "0.07*0.05*0.05": "0.5833"},
+        {"0.03*0.03*0.03": "1"},
+        {"50000*50000*50000": "1", "1*1*1": "0"},
+        {"0.1*0.1*0.3": "0.0313", "0.1*3.1*0.3": "0.9688"},
+    ]
+    cases = [(order, volume, D(rate)) for order, rates in enumerate(orders) for volume, rate in rates.items()]
+    lines = [{"id": n, "order_id": order, "volume": volume} for n, (order, volume, _) in enumerate(cases)]
+    shares = dropship_parcel_fees(spark, sources(dropship_lines=lines)).orderBy("id").collect()
+    assert [row.vol_alloc_rate for row in shares] == [rate for *_, rate in cases]
+
+
+def test_a_stuck_parcel_whose_waybill_has_a_third_of_all_scans_keeps_every_one(spark, sources):
+    times = [str(at("2026-07-01") + timedelta(minutes=7 * n)) for n in range(1_000)]
+    hot = [{"feed": "z1", "express_no": "W", "change_time": time, "position": "hub"} for time in reversed(times)]
+    source_dir = sources(
+        parcels=[{"package_no": n, "express_no": "W", "bag_status": 0, "create_time": at("2026-07-01")} for n in "PQ"],
+        order_lines=[{"item_no": n, "package_nos": [n[0]], "goods_status": 58} for n in ("P1", "P2", "Q1")],
+        track_points=[*hot, *({"feed": "z2", "express_no": str(n % 500)} for n in range(2_000))],
+    )
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = stuck_parcel_scans(spark, source_dir).select("package_no", "trk_seq", "change_time", "is_latest")
+        timelines = stuck_parcels(spark, source_dir).select("trk_dtl")
+        worklist = stuck_parcel_worklist(spark, source_dir).select("trk_cnt", "last_trk_pos", "lines_by_status")
+    assert bag(rows) == bag([(p, n, time, int(n == 1_000)) for p in "PQ" for n, time in enumerate(times, 1)])
+    assert bag(timelines) == bag([("；".join(f"{time} | hub | 未知" for time in times),)] * 2)
+    assert bag(worklist) == bag([(1_000, "hub", "仓库处理中: P1,P2"), (1_000, "hub", "仓库处理中: Q1")])
+
+
+def test_a_curated_product_is_indexed_under_its_suppliers_id_and_any_other_under_its_own(spark, sources):
+    day = at("2026-07-01 08:00:00.5")
+    curated = {
+        "feed": "internal",
+        "assemble_status": 0,
+        "data_source": "SHOP",
+        "ancestors": "0,1,7",
+        "suppliers": [{"provider_item_id": "old"}, {"provider_item_id": "S", "price": D(3)}],
+        "curations": [{"grade": 40, "owner_name": "buyer"}],
+        "pallets": [{"pallet_id": 5}],
+    }
+    products = [curated | {"item_id": "A"}, {"item_id": "A"}, {"item_id": "B"}, {"item_id": "C", "shop_id": "3007"}]
+    shared = {"feed": "external", "shop_id": "1", "images": "[a,b]", "create_time": day}
+    source_dir = sources(
+        product_feeds=[shared | {"id": n} | product for n, product in enumerate(products)],
+        site_orders=[{"change_id": 1, "order_no": "O", "create_time": day, "pay_time": day}],
+        order_lines=[{"item_no": n, "goods_id": n, "order_no": "O", "unit_price": D(9)} for n in "ABC"],
+        order_operations=[{"id": ord(n), "item_id": n, "op_type": "系统入库", "create_time": day} for n in "ABC"],
+    )
+    pool = trending_product_pool(spark, source_dir).select("goods_id", "item_id", "price")
+    assert bag(pool) == bag([("A", "S", None), ("B", "B", 9)])
+    columns = "item_id provider_price data_source update_time root_category_id owner_name level has_active images_json"
+    assert bag(product_search_index(spark, source_dir).select(columns.split())) == bag(
+        [
+            ("S", 3.0, "SHOP", None, "7", "buyer", 40, 1, '["a","b"]'),
+            ("B", 9.0, "OUTER", "2026-07-01 08:00:00", None, None, None, 0, '["a","b"]'),
+        ]
+    )
+
+
+def test_a_tiktok_shop_takes_owner_and_status_only_from_the_registry(spark, sources):
+    def shop(platform, name, status):
+        return {"shop_type": platform, "shop_id": "1", "shop_name": name, "status": status}
+
+    members = [
+        {"user_id": 1, "stores": [shop("shopify", "fed", 1), shop("TIKTOK", "fed", 1)]},
+        {"user_id": 2, "shop_auths": [shop("SHOPIFY", "registered", 0), shop("WOOCOMMERCE", "registered", 0)]},
+    ]
+    stores = store_dimension(spark, sources(members=members)).select("shop_pltf_cd", "shop_nm", "shop_stat", "user_id")
+    assert bag(stores) == bag([("SHOPIFY", "fed", 1, 2), ("TIKTOK", "fed", -1, None), ("WOOCOMMERCE", "registered", 0, 2)])
+
+
+def test_line_facts_name_their_best_link_buyer_and_shop(spark, sources):
+    # The member is made up for the test.
+    member = {"user_id": 7, "user_name": "kim", "email": "kim@shop.example"}
+    source_dir = sources(
+        members=[member | {"stores": [{"shop_type": "shopify", "shop_id": "1", "shop_name": "Corner"}]}],
+        site_orders=[{"change_id": 1, "order_no": "O", "user_id": 7}],
+        order_lines=[
+            {"item_no": "main", "order_no": "O", "goods_status": 56, "plugin_line_id": 1, "links": [{"src": 1}]},
+            {"item_no": "managed", "plugin_line_id": 1, "links": [{"src": 2, "bd_user_name": "lee"}]},
+        ],
+        dropship_lines=[
+            {"id": 1, "order_id": 9, "user_id": 7, "outer_shop_id": "1"},
+            {"id": 2, "channel": "other", "purchases": [{"item_no": "first"}, {"item_no": "again"}]},
+        ],
+    )
+    run = StandaloneRun(spark, source_dir, RunConfig(date(2026, 7, 13), extra_line_statuses={"56": "queued"}))
+    dropship = run.table(DROPSHIP_LINE_SNAPSHOT).select("site_line_no", "shop_pltf_cd", "shop_nm", "merchant_email")
+    assert bag(dropship) == bag([("managed", "SHOPIFY", "Corner", member["email"]), ("again", "other", None, None)])
+    site = run.table(SITE_LINE_SNAPSHOT).where("item_no = 'main'").first()
+    assert (site.buyer_email, site.plugin_order_id, site.goods_status_nm) == (member["email"], 9, "queued")
+
+
+def test_a_top_up_takes_its_last_try_and_that_ones_bill(spark, sources):
+    records = [
+        {"kind": "topup", "status": 1, "trade_no": "T", "notify_time": at("2026-07-02")},
+        {"kind": "topup", "status": 0, "trade_no": "T", "notify_time": at("2026-07-02")},
+        {"kind": "payment", "trade_no": "T", "pay_way": "card"},
+        {"kind": "payment", "trade_no": "T", "pay_way": "bank", "transaction_id": 4, "user_id": 8},
+        {"kind": "bill", "user_id": 9, "status": 3},
+    ]
+    topups = topup_facts_daily(spark, sources(pay_records=[row | {"id": n} for n, row in enumerate(records)]))
+    assert bag(topups.select("topup_id", "pay_rcd_id", "usr_id", "pay_mtd_cd", "ds")) == bag([(0, 3, 9, "BANK", "20260702")])
+
+
+def event(device: str, second: int, name: str, params: dict | None = None, **values) -> dict:
+    entries = [
+        {"key": key, "value": {"int_value" if isinstance(value, int) else "string_value": value}}
+        for key, value in (params or {}).items()
+    ]
+    identity = {"user_pseudo_id": device, "event_timestamp": second * 1_000_000, "event_name": name}
+    return {"event_date": "19700101", **identity, "event_params": entries, **values}
+
+
+def test_a_retried_upload_counts_once_in_its_session(spark, sources):
+    purchase = event("d", 9, "purchase", {"ga_session_id": 1, "engagement_time_msec": 40}, event_value_in_usd=5.0)
+    events = [purchase, purchase, event("d", 2, "view_item", {"ga_session_id": 1}), event("d", 1, "no_session")]
+    sessions = session_summary(spark, sources(app_events=events)).drop("start_time", "end_time")
+    assert bag(sessions) == bag([("d", 1, 2, "view_item", "purchase", 40, 1, 5.0)])
+
+
+def test_a_funnel_stage_counts_only_after_the_one_before(spark, sources):
+    events = [
+        event("a", 1, "add_to_cart"),
+        event("a", 2, "view_item", traffic_source={"source": "mail"}),
+        event("a", 2, "add_to_cart"),
+        event("b", 1, "page_view", traffic_source={"source": "mail"}),
+        event("b", 2, "view_item", traffic_source={"source": "ads"}),
+        event("b", 3, "add_to_cart"),
+        event("b", 4, "purchase"),
+        event("c", 1, "page_view"),
+    ]
+    expected = [("mail", 2, 2, 1, 0, 0), ("未知", 1, 0, 0, 0, 0)]
+    assert bag(purchase_funnel(spark, sources(app_events=events))) == bag(expected)
+
+
+def test_an_order_is_credited_to_touches_on_any_device_up_to_its_own_second(spark, sources):
+    def order(number, user_id, time):
+        return {"change_id": ord(number), "order_no": number, "user_id": user_id, "create_time": time, "pay_time": time}
+
+    day = 86_400
+    source_dir = sources(
+        app_events=[
+            *[event("phone", 5, "view", {"campaign": "spring"})] * 2,
+            event("laptop", 2 * day, "view", {"campaign": "sale"}, user_id="7"),
+            event("phone", 2 * day + 1, "view", {"campaign": "too late"}, user_id="7"),
+        ],
+        site_orders=[order("A", 7, at("1970-01-03")), order("B", 7, at("1970-01-02")), order("C", 8, at("1970-01-03"))],
+    )
+    credited = order_campaign_attribution(spark, source_dir)
+    assert bag(credited.select("order_no", "identity_id", "touch_cnt", "first_campaign", "last_campaign")) == bag(
+        [("A", "laptop", 2, "spring", "sale"), ("B", "laptop", 1, "spring", "spring"), ("C", None, 0, None, None)]
+    )
+
+
+def test_scans_repeat_only_within_their_own_feed_and_arrival_day(spark, sources):
+    scan = {"feed": "z1", "express_no": "W", "change_time": "soon", "create_time": at("2026-07-01")}
+    profile = tracking_feed_day_profile(spark, sources(track_points=[scan, scan, scan | {"create_time": None}]))
+    assert bag(profile) == bag(
+        [("z1", "20260701", 2, 1, 0, 1, 0, 2, 0, 2, 1, 2, 1), ("z1", "UNKNOWN", 1, 1, 0, 1, 0, 1, 0, 1, 0, 0, 0)]
+    )
+
+
+def test_milestones_outside_the_list_are_kept_as_rows(spark, sources):
+    day, labels = at("2026-07-01"), ["已支付", "批量已发货", "新的操作"]
+    operations = [{"id": n, "item_id": "A", "op_type": label, "create_time": day} for n, label in enumerate(labels)]
+    config = RunConfig(date(2026, 7, 13), initial_milestones={"paid": ["已支付"], "never": ["从未"]})
+    reached = line_milestones_initial(spark, sources(order_operations=operations), config)
+    assert bag(reached) == bag([("A", label, day) for label in ("已支付", "已发货", "新的操作")])

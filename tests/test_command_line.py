@@ -11,8 +11,7 @@ from tests.helpers import assert_same_table, data_files, days_changed, physical_
 from tradequay.cli import main
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.operators.redaction import MaskRule
-from tradequay.plans.jobs import Increment, Snapshot
-from tradequay.plans.nightly import nightly_warehouse_run
+from tradequay.plans.jobs import Increment
 from tradequay.plans.runs import Run
 from tradequay.plans.statements import statement, statement_names
 from tradequay.plans.warehouse import JOBS
@@ -53,18 +52,6 @@ def test_a_finished_night_is_reported_without_being_rebuilt(built, capsys):
     assert data_files(built.warehouse.path) == before
 
 
-def test_the_next_night_gives_the_same_totals_as_a_first_one_and_leaves_earlier_snapshots_alone(run):
-    def snapshot_files():
-        snapshots = [name for name, job in JOBS.items() if isinstance(job, Snapshot)]
-        return {(name, *file) for name in snapshots for file in data_files(run.stored(name).folder.path).items()}
-
-    assert command(run.on(date(2026, 7, 12)), "nightly") == 0
-    before = snapshot_files()
-    totals = nightly_warehouse_run(run.spark, run.source_dir, run.config, run.warehouse.path)
-    assert_same_table(totals.toArrow(), sql_result(statement("nightly_warehouse_run"), run.source_dir))
-    assert {path.split("/")[0] for _, path, _ in before ^ snapshot_files()} == {"ds=20260713"}
-
-
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if isinstance(job, Increment)])
 def test_reloading_days_replaces_only_those_and_changes_no_row(run, name):
     assert command(run, "build", name) == 0
@@ -103,13 +90,13 @@ def test_tables_are_listed_with_their_inputs(capsys):
 
 def test_settings_from_toml():
     text = """
-        late_days = 7
+        holdout_days = 7
         fallback_rates = { XXX = 0.1 }
         mask_rules = [{ pattern = 'a+', replacement = 'A' }]
     """
     expected = replace(
-        DEFAULT_CONFIG, late_days=7, fallback_rates={"XXX": Decimal("0.1")}, mask_rules=[MaskRule("a+", "A")]
+        DEFAULT_CONFIG, holdout_days=7, fallback_rates={"XXX": Decimal("0.1")}, mask_rules=[MaskRule("a+", "A")]
     )
     assert RunConfig.from_toml(text, DEFAULT_CONFIG.run_date) == expected
-    with pytest.raises(TypeError, match="lat_days"):
-        RunConfig.from_toml("lat_days = 7", DEFAULT_CONFIG.run_date)
+    with pytest.raises(TypeError, match="holdot_days"):
+        RunConfig.from_toml("holdot_days = 7", DEFAULT_CONFIG.run_date)

@@ -6,8 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import tradequay
 from tests.helpers import assert_same_table, session_settings, sql_result
+from tradequay import plans, streaming
 from tradequay.operators.skew import HOT_KEY_ROWS_SETTING
 from tradequay.plans.statements import statement, statement_names
 
@@ -25,7 +25,8 @@ SETTINGS = {
 
 
 def _jobs_with_statements() -> dict:
-    modules = [importlib.import_module(info.name) for info in pkgutil.walk_packages(tradequay.__path__, "tradequay.")]
+    found = (info for package in (plans, streaming) for info in pkgutil.walk_packages(package.__path__, f"{package.__name__}."))
+    modules = [importlib.import_module(info.name) for info in found]
     return {name: getattr(module, name) for module in modules for name in statement_names() if hasattr(module, name)}
 
 

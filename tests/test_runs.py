@@ -6,14 +6,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import at, bag, data_files, days_changed, source_rows
+from tests.helpers import at, bag, data_files, days_changed, frame, source_rows
 from tradequay.days import DayRange
 from tradequay.errors import ControlTotalError, MissingTableError, RunFailedError, WarehouseError
 from tradequay.plans.clickstream.landing import LANDED_EVENTS
-from tradequay.plans.jobs import Snapshot, Stored, Whole
+from tradequay.plans.jobs import Increment, Snapshot, Stored, Whole
 from tradequay.plans.members.locations import ADDRESS_CACHE, RANGE_PLACES
+from tradequay.plans.orders.history import STATE_CHANGES, STATUS_HISTORY
 from tradequay.plans.orders.operations import LINE_MILESTONES, OPERATION_LOG
 from tradequay.plans.orders.site import SITE_ORDER_HEADERS
+from tradequay.plans.payments.facts import PAYMENT_FACTS
 from tradequay.plans.tracking.archive import SCAN_ARCHIVE, archive_arrivals, archive_history, update_archive
 from tradequay.sources import raw
 
@@ -101,16 +103,65 @@ def test_a_replay_repairs_the_late_day_and_all_after_it(spark, run):
     assert days_changed(before, files_of(run, SITE_ORDER_HEADERS)) == {"20260712", "20260713"}
 
 
-def test_later_nights_restate_only_the_missed_days_and_the_window_for_late_rows(spark, run):
+def test_later_nights_restate_exactly_the_days_that_changed_however_old(spark, run):
     def log(*days):
         rows = ({"id": n, "create_time": at("2026-06-30") + timedelta(days=day)} for n, day in enumerate(days))
         return source_rows(spark, raw.ORDER_OPERATIONS, *rows)
 
     run.on(july(10)).write(OPERATION_LOG, operations=log(1, 7, 8, 10))
     before = files_of(run, OPERATION_LOG)
-    stored = run.publish(OPERATION_LOG, operations=log(1, 7, 8, 10, 8, 11, 13))
-    assert stored.count() == 7
-    assert days_changed(before, files_of(run, OPERATION_LOG)) == {"20260708", "20260710", "20260711", "20260713"}
+    assert run.publish(OPERATION_LOG, operations=log(1, 7, 8, 10, 1, -300, 13)).count() == 7
+    after = files_of(run, OPERATION_LOG)
+    assert days_changed(before, after) == {"20250903", "20260701", "20260713"}
+    run.write(OPERATION_LOG, operations=log(1, 7, 8, 10, 1, -300, 13))
+    assert files_of(run, OPERATION_LOG) == after
+
+
+def test_a_payment_whose_day_moves_appears_once(spark, run):
+    def records(billed):
+        bill = {"id": 2, "kind": "bill", "record_type": 1, "status": 3, "update_time": at(billed)}
+        return source_rows(spark, raw.PAY_RECORDS, {"id": 1, "kind": "payment", "transaction_id": 2}, bill)
+
+    run.on(july(12)).write(PAYMENT_FACTS, records=records("2026-05-01"))
+    assert bag(run.publish(PAYMENT_FACTS, records=records("2026-07-13")).select("pay_rcd_id", "ds")) == bag(
+        [(1, "20260713")]
+    )
+
+
+def test_days_with_unusual_names_are_restated_and_emptied_too(spark, run):
+    def publish(*rows):
+        return bag(run.publish(job, rows=frame(spark, "n int, ds string", list(rows))))
+
+    job = Increment("odd_days", lambda rows, days: rows, rows=raw.MEMBERS)
+    publish((1, ""), (2, "2026/07:01"), (3, "50%"))
+    assert publish((4, "50%")) == bag([(4, "50%")])
+
+
+def test_a_late_change_is_folded_into_the_next_snapshot_in_its_own_place(spark, run):
+    def changes(*rows):
+        return source_rows(spark, raw.SITE_ORDERS, *({"order_no": "A", **row} for row in rows))
+
+    paid = {"change_id": 1, "order_status": 1, "pay_no": "N", "update_time": at("2026-05-01 10:00")}
+    done = {"change_id": 3, "order_status": 9, "update_time": at("2026-07-01")}
+    corrected = {"change_id": 2, "order_status": 2, "destination": "XA", "update_time": at("2026-05-01 11:00")}
+    run.on(july(12)).write(SITE_ORDER_HEADERS, changes=changes(paid, done))
+    before = files_of(run, SITE_ORDER_HEADERS)
+    orders = run.publish(SITE_ORDER_HEADERS, changes=changes(paid, done, corrected))
+    assert bag(orders.select("order_status", "pay_no", "destination")) == bag([(9, None, "XA")])
+    assert days_changed(before, files_of(run, SITE_ORDER_HEADERS)) == {"20260713"}
+
+
+def test_a_late_change_corrects_an_orders_periods_and_a_repeated_load_changes_nothing(spark, run):
+    def load(night, *changes):
+        rows = ({"change_id": n, "order_no": "A", "order_status": s, "update_time": at(f"2026-07-0{n}")} for n, s in changes)
+        feeds = {"site": source_rows(spark, raw.SITE_ORDERS, *rows), "dropship": source_rows(spark, raw.DROPSHIP_ORDERS)}
+        run.on(july(night)).write(STATE_CHANGES, **feeds)
+        history = run.on(july(night)).publish(STATUS_HISTORY)
+        return bag(history.selectExpr("version_no", "ord_stat", "day(valid_from)", "day(valid_to)", "change_cnt"))
+
+    assert load(10, (1, 0), (3, 0), (4, 0), (4, 0)) == bag([(1, 0, 1, None, 3)])
+    corrected = bag([(1, 0, 1, 2, 1), (2, 6, 2, 3, 1), (3, 0, 3, None, 2)])
+    assert load(12, (2, 6)) == load(12, (2, 6)) == load(13, (1, 0), (2, 6)) == corrected
 
 
 def test_a_job_for_some_days_lists_only_those_days_of_an_increment(run):

@@ -5,16 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import physical_plan, session_settings
+from tests.helpers import bag, physical_plan, session_settings, shuffled_rows
 from tradequay.config import DEFAULT_CONFIG
 from tradequay.days import DayRange
 from tradequay.operators import joins
 from tradequay.operators.ranking import pick_one, quota_sample
-from tradequay.operators.skew import SaltedGroups, hot_keys
+from tradequay.operators.skew import HOT_KEY_ROWS_SETTING, SaltedGroups, hot_keys
+from tradequay.operators.snapshots import merge_snapshot
 from tradequay.plans.marts.gmv import SITE_GMV
 from tradequay.plans.orders.operations import LINE_MILESTONES
 from tradequay.plans.orders.site import SITE_ORDER_HEADERS
 from tradequay.plans.parcels.allocation import FEE_ALLOCATION
+from tradequay.plans.reports.sales import GMV_BY_COUNTRY_MONTH
 from tradequay.plans.runs import StandaloneRun
 from tradequay.plans.tracking.scans import CLEAN_SCANS, WAYBILL_ATTRIBUTES, WAYBILLS, build_clean_scans
 
@@ -63,6 +65,30 @@ def test_joins_split_a_hot_key_even_against_a_lookup_that_was_just_aggregated(sk
     assert largest_task_share(join(skewed, lookup, "k")) < 0.1
 
 
+def test_every_key_with_a_large_share_of_a_partition_is_hot(spark):
+    rows = spark.range(60_000).selectExpr("if(id < 45000, id % 1500, id div 2) AS k")
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "300"}):
+        assert sorted(hot_keys(rows, "k")) == list(range(1_500))
+
+
+def test_missing_and_stand_in_keys_are_spread_without_adaptive_execution(spark, skewed):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = joins.enrich(skewed, skewed.groupBy("k").count(), "k", spread_nulls_by="id", stand_in=F.col("k") == 0)
+        assert largest_task_share(rows) < 0.1
+        assert rows.select(F.count("*"), F.count("count")).first() == (ROWS, ROWS * 2 // 3)
+
+
+def test_a_merge_shuffles_only_the_rows_that_its_delta_touches(spark):
+    previous, delta = (spark.range(*ids).selectExpr("id", f"{n} AS n") for n, ids in enumerate([[ROWS], [-5, 5]]))
+    merged = merge_snapshot(previous, delta, "id")
+    assert bag(merged.toArrow().select(["n"])) == {(0,): ROWS - 5, (1,): 10}
+    assert 0 < shuffled_rows(merged) < 100
+
+
+def test_the_gmv_report_reuses_the_partitioning_of_orders(standalone):
+    assert physical_plan(standalone.table(GMV_BY_COUNTRY_MONTH)).count("Exchange hashpartitioning") <= 19
+
+
 def test_salting_spreads_hot_and_missing_keys_and_keeps_the_totals(skewed):
     groups = SaltedGroups.of(skewed, "k")
     rows = groups.with_totals(groups.salted(skewed, "id"), size="count(*)")
