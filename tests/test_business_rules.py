@@ -190,7 +190,8 @@ def test_a_stuck_parcel_whose_waybill_has_a_third_of_all_scans_keeps_every_one(s
         order_lines=[{"item_no": n, "package_nos": [n[0]], "goods_status": 58} for n in ("P1", "P2", "Q1")],
         track_points=[*hot, *({"feed": "z2", "express_no": str(n % 500)} for n in range(2_000))],
     )
-    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    in_many_blocks = {HOT_KEY_ROWS_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, in_many_blocks):
         rows = stuck_parcel_scans(spark, source_dir).select("package_no", "trk_seq", "change_time", "is_latest")
         timelines = stuck_parcels(spark, source_dir).select("trk_dtl")
         worklist = stuck_parcel_worklist(spark, source_dir).select("trk_cnt", "last_trk_pos", "lines_by_status")
@@ -238,7 +239,8 @@ def test_a_tiktok_shop_takes_owner_and_status_only_from_the_registry(spark, sour
         {"user_id": 2, "shop_auths": [shop("SHOPIFY", "registered", 0), shop("WOOCOMMERCE", "registered", 0)]},
     ]
     stores = store_dimension(spark, sources(members=members)).select("shop_pltf_cd", "shop_nm", "shop_stat", "user_id")
-    assert bag(stores) == bag([("SHOPIFY", "fed", 1, 2), ("TIKTOK", "fed", -1, None), ("WOOCOMMERCE", "registered", 0, 2)])
+    expected = [("SHOPIFY", "fed", 1, 2), ("TIKTOK", "fed", -1, None), ("WOOCOMMERCE", "registered", 0, 2)]
+    assert bag(stores) == bag(expected)
 
 
 def test_line_facts_name_their_best_link_buyer_and_shop(spark, sources):
@@ -272,7 +274,8 @@ def test_a_top_up_takes_its_last_try_and_that_ones_bill(spark, sources):
         {"kind": "bill", "user_id": 9, "status": 3},
     ]
     topups = topup_facts_daily(spark, sources(pay_records=[row | {"id": n} for n, row in enumerate(records)]))
-    assert bag(topups.select("topup_id", "pay_rcd_id", "usr_id", "pay_mtd_cd", "ds")) == bag([(0, 3, 9, "BANK", "20260702")])
+    columns = ["topup_id", "pay_rcd_id", "usr_id", "pay_mtd_cd", "ds"]
+    assert bag(topups.select(columns)) == bag([(0, 3, 9, "BANK", "20260702")])
 
 
 def event(device: str, second: int, name: str, params: dict | None = None, **values) -> dict:

@@ -78,7 +78,7 @@ def test_late_refunds_bills_and_orders_reach_the_totals(spark, tmp_path):
         config = RunConfig(date(2026, 7, day), bootstrap_merge_days=0)
         rows = nightly_warehouse_run(spark, str(tmp_path), config, str(tmp_path / "warehouse")).collect()
         totals = {row.table_name: row for row in rows}
-        gmv, payments, orders = (totals[name] for name in ("site_line_gmv", "payment_facts_daily", "site_order_snapshot"))
+        gmv, payments, orders = map(totals.get, ["site_line_gmv", "payment_facts_daily", "site_order_snapshot"])
         return gmv.control_total, payments.row_cnt, orders.row_cnt
 
     lines = [{"item_no": number, "write_price": D(100), "nums": 1} for number in "AB"]

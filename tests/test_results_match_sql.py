@@ -25,7 +25,7 @@ SETTINGS = {
 
 
 def _jobs_with_statements() -> dict:
-    found = (info for package in (plans, streaming) for info in pkgutil.walk_packages(package.__path__, f"{package.__name__}."))
+    found = (info for top in (plans, streaming) for info in pkgutil.walk_packages(top.__path__, f"{top.__name__}."))
     modules = [importlib.import_module(info.name) for info in found]
     return {name: getattr(module, name) for module in modules for name in statement_names() if hasattr(module, name)}
 

@@ -153,9 +153,12 @@ def test_a_late_change_is_folded_into_the_next_snapshot_in_its_own_place(spark,
 
 def test_a_late_change_corrects_an_orders_periods_and_a_repeated_load_changes_nothing(spark, run):
     def load(night, *changes):
-        rows = ({"change_id": n, "order_no": "A", "order_status": s, "update_time": at(f"2026-07-0{n}")} for n, s in changes)
-        feeds = {"site": source_rows(spark, raw.SITE_ORDERS, *rows), "dropship": source_rows(spark, raw.DROPSHIP_ORDERS)}
-        run.on(july(night)).write(STATE_CHANGES, **feeds)
+        rows = (
+            {"change_id": day, "order_no": "A", "order_status": status, "update_time": at(f"2026-07-0{day}")}
+            for day, status in changes
+        )
+        site, dropship = source_rows(spark, raw.SITE_ORDERS, *rows), source_rows(spark, raw.DROPSHIP_ORDERS)
+        run.on(july(night)).write(STATE_CHANGES, site=site, dropship=dropship)
         history = run.on(july(night)).publish(STATUS_HISTORY)
         return bag(history.selectExpr("version_no", "ord_stat", "day(valid_from)", "day(valid_to)", "change_cnt"))
 

@@ -76,6 +76,8 @@ def test_missing_and_stand_in_keys_are_spread_without_adaptive_execution(spark,
         rows = joins.enrich(skewed, skewed.groupBy("k").count(), "k", spread_nulls_by="id", stand_in=F.col("k") == 0)
         assert largest_task_share(rows) < 0.1
         assert rows.select(F.count("*"), F.count("count")).first() == (ROWS, ROWS * 2 // 3)
+        only_nulls = joins.enrich(skewed.where("id % 3 > 0"), skewed.groupBy("k").count(), "k", spread_nulls_by="id")
+        assert largest_task_share(only_nulls) < 0.1
 
 
 def test_a_merge_shuffles_only_the_rows_that_its_delta_touches(spark):

@@ -8,7 +8,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_same_table, bag, data_files, frame, session_settings, shuffled_rows, source_rows, sql_result
+from tests.helpers import (
+    assert_same_table,
+    bag,
+    data_files,
+    frame,
+    session_settings,
+    shuffled_rows,
+    source_rows,
+    sql_result,
+)
 from tradequay.config import DEFAULT_CONFIG
 from tradequay.operators.aggregates import summarize
 from tradequay.plans.runs import Run

@@ -36,7 +36,7 @@ def share(part: Expr, total: Expr) -> Column:
 
 
 def float_share(part: Expr, total: Expr) -> Column:
-    """:func:`share` of floating-point numbers. Their last digits are noise and must not decide a tie, so they go first."""
+    """:func:`share` of floating-point numbers. Their last digits are noise and are not left to decide a tie."""
     return as_number(F.try_divide(as_column(part), as_column(total)).cast("decimal(27,13)").cast(MONEY))
 
 

@@ -37,16 +37,18 @@ def enrich(
     """Every fact row with the columns of its lookup row, or nulls. The lookup has at most one row per key.
 
     Where many fact rows are known to lack the key, name a column of theirs by which to spread them over tasks.
-    ``stand_in`` is a test for further keys that mean "none". They are spread too, yet still find a row if they have one.
+    ``stand_in`` tests for further keys that mean "none". They are spread too, yet still find a row if they have one.
     """
     if spread_nulls_by is None:
         return _splittable_join(fact, lookup, on, "left")
     keys = as_names(on)
     keyless = F.isnull(keys[0]) if stand_in is None else F.isnull(keys[0]) | stand_in
     salts = 4 * int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fact = extend(fact, _spread=F.when(keyless, F.pmod(F.hash(spread_nulls_by), salts)).otherwise(0))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(keyless, salts - 1).otherwise(0)))
-    lookup = extend(lookup, _spread="0" if stand_in is None else every_salt)
+    # A constant would do for the other keys, but the optimizer would then take the column out of the join's keys.
+    fixed = F.hash(F.col(keys[0]).cast("string"))
+    fact = extend(fact, _spread=F.when(keyless, F.pmod(F.hash(spread_nulls_by), salts)).otherwise(fixed))
+    every_salt = F.explode(F.when(keyless, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(fixed)))
+    lookup = extend(lookup, _spread=fixed if stand_in is None else every_salt)
     return _splittable_join(fact, lookup, [*keys, "_spread"], "left").drop("_spread")
 
 

@@ -33,7 +33,7 @@ def replace_keys(previous: DataFrame, fresh: DataFrame, key: str, keys: DataFram
 
 
 def _split_previous(previous: DataFrame, shape: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    added = {field.name: F.lit(None).cast(field.dataType) for field in shape.schema if field.name not in previous.columns}
+    added = {name: F.lit(None).cast(dtype) for name, dtype in shape.dtypes if name not in previous.columns}
     return split_by_key_filter(previous.withColumns(added).select(shape.columns), keys, key)
 
 

@@ -22,7 +22,8 @@ SELECT goods_id, p.item_id, p.item_name, c.name_lang_json,
        shop_id, platform,
        if(feed = 'external', 'OUTER', coalesce(data_source, 'OUTER')) AS data_source,
        strftime(w.create_time, '%Y-%m-%d %H:%M:%S') AS create_time,
-       strftime(coalesce(w.update_time, if(feed = 'external', w.create_time, NULL)), '%Y-%m-%d %H:%M:%S') AS update_time,
+       strftime(coalesce(w.update_time, if(feed = 'external', w.create_time, NULL)), '%Y-%m-%d %H:%M:%S')
+           AS update_time,
        c.del_flag, c.category_id, c.ancestors,
        c.root_category_id::VARCHAR AS root_category_id,
        CASE WHEN c.id IS NOT NULL THEN c.owner_name WHEN feed = 'internal' THEN s.shop_name END AS owner_name,

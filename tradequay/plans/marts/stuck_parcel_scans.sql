@@ -7,7 +7,8 @@ WITH scans AS (
 ), numbered AS (
     SELECT package_no,
            row_number() OVER (PARTITION BY package_no
-                              ORDER BY concat_ws(' | ', change_time, trk_pos, trk_desc), change_time, trk_pos) AS trk_seq,
+                              ORDER BY concat_ws(' | ', change_time, trk_pos, trk_desc), change_time, trk_pos)
+               AS trk_seq,
            * EXCLUDE package_no
     FROM scans
 )

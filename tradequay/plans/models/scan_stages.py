@@ -107,9 +107,8 @@ def build_scan_stages(scans: DataFrame) -> DataFrame:
     """Each text goes to the nearest stage. One whose clauses were never seen with a valid time gets none."""
     texts = materialize(extend(_text_sightings(scans), clauses=_clauses(F.col("description_masked"))), "scan-texts")
     described = materialize(_described(texts), "scan-traits")
-    distances = F.array(
-        *(sum((F.col(name) - value) ** 2 for name, value in zip(TRAITS, centre)) for centre in _stage_centres(described))
-    )
+    centres = _stage_centres(described)
+    distances = F.array(*(sum((F.col(name) - value) ** 2 for name, value in zip(TRAITS, centre)) for centre in centres))
     staged = extend(described.drop("weight"), stage_no=F.array_position(distances, F.array_min(distances)))
     wordings = summarize(staged, ["stage_no", "wording"], sightings="sum(node_count)")
     stages = summarize(wordings, "stage_no", stage_example="max(struct(sightings, wording)).wording")

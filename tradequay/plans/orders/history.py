@@ -62,8 +62,9 @@ def _periods(changes: DataFrame) -> DataFrame:
         )
 
     numbered = _sequenced(HotSplit.of(changes, "order_key"), ["change_time", "change_id"], ["ord_stat", "del_flag"])
+    marked = _sequenced(numbered.transform(marks), ["place"], ["place", "valid_from"])
     return conform(
-        _sequenced(numbered.transform(marks), ["place"], ["place", "valid_from"]).rows().where("valid_from IS NOT NULL"),
+        marked.rows().where("valid_from IS NOT NULL"),
         "order_key",
         "ord_src",
         "ord_no",

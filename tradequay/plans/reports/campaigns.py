@@ -30,7 +30,8 @@ def build_campaign_attribution(
     sign_ins = conform(events.where("user_id != '' AND user_pseudo_id != ''"), "user_pseudo_id", account="user_id")
     accounts = match(summarize(sign_ins, "account", user_pseudo_id="min(user_pseudo_id)"), devices, "user_pseudo_id")
 
-    paid = orders.where("pay_time IS NOT NULL").join(summarize(lines, "order_no", gmv="sum(tot_gmv)"), "order_no", "left")
+    totals = summarize(lines, "order_no", gmv="sum(tot_gmv)")
+    paid = orders.where("pay_time IS NOT NULL").join(totals, "order_no", "left")
     paid = conform(paid, "order_no", "user_id", "gmv", account="string(user_id)", moment=whole_seconds("create_time"))
     paid = materialize(enrich(paid, accounts.select("account", "identity_id"), "account"), "paid-orders")
 

@@ -51,12 +51,13 @@ class EventLandingStream(Stream):
         }
 
     def writers(self, run: Run, arriving: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"land": arriving.writeStream.foreachBatch(partial(self._land_batch, self.tables(run), run.config))}
+        return {"land": arriving.writeStream.foreachBatch(partial(self._land_batch, run))}
 
-    def _land_batch(self, tables: dict[str, BucketedTable], config: RunConfig, events: DataFrame, batch_id: int) -> None:
+    def _land_batch(self, run: Run, events: DataFrame, batch_id: int) -> None:
+        tables = self.tables(run)
         events.persist()
         try:
-            for name, rows in self.outputs(events, config).items():
+            for name, rows in self.outputs(events, run.config).items():
                 tables[name].append(rows, batch_id, tables[name].buckets_of(rows) if batch_id else [])
         finally:
             events.unpersist()

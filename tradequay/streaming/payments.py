@@ -77,7 +77,7 @@ class PaymentMatchStream(Stream):
             for name, rows in (("bills", new_bills), ("waiting", new_payments))
         )
         buckets = bill_table.buckets_of(stack(new_bills, new_payments)) if batch_id else []
-        old_bills = bill_table.read(buckets, batch_id)
+        old_bills, old_payments = bill_table.read(buckets, batch_id), waiting_table.read(buckets, batch_id)
 
         def bills_for(payments: DataFrame) -> DataFrame:
             return stack(new_bills, split_by_key_filter(old_bills, conform(payments, id="transaction_id"), "id")[0])
@@ -85,7 +85,7 @@ class PaymentMatchStream(Stream):
         def unconfirmed(payments: DataFrame) -> DataFrame:
             return without(payments, _as_awaited(bills_for(payments)), "transaction_id")
 
-        waiting, _ = split_by_key_filter(waiting_table.read(buckets, batch_id), _as_awaited(new_bills), "transaction_id")
+        waiting, _ = split_by_key_filter(old_payments, _as_awaited(new_bills), "transaction_id")
         confirmed = stack(_confirmations(new_payments, bills_for(new_payments)), _confirmations(waiting, new_bills))
         self._confirmed(run).append(confirmed, batch_id)
         waiting_table.append(unconfirmed(new_payments), batch_id, buckets, still_needed=unconfirmed)
