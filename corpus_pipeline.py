@@ -7,7 +7,10 @@ text counts as empty, a null id is an id like any other, and an empty table give
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,7 @@ from tradequay.llm.mixing import mix
 from tradequay.llm.quality_rules import keep_passing
 from tradequay.llm.queries import LANGUAGE_MIXTURE, language_classifier, read_table, write_and_digest_tokens
 from tradequay.llm.simhash import drop_near_copies
+from tradequay.session import build_session
 from tradequay.sources.scratch import materialize, scratch_dir
 
 
@@ -54,9 +58,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written as Parquet and read again by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        step = partial(stage, folder=token_folder) if stage is token_output else stage
+        docs = materialize(step(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean, mix and tokenize a corpus.")
+    parser.add_argument("sources", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the token files, as an absolute path or a URL")
+    parser.add_argument("--master", help="Spark master, if not given to spark-submit")
+    args = parser.parse_args(argv)
+    written = run(build_session(args.master), args.sources, args.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
