@@ -38,7 +38,8 @@ def test_a_hosts_template_is_learned_from_its_pages_alone(spark):
 
 
 def test_importances_are_entropies_over_the_hosts_pages(spark):
-    rows = [("//a.example", f"<h1>same</h1><div>{'ab'[n % 2]}</div><p>{prose(n, 9)}</p>{'<ul></ul>' * (n < 4)}") for n in range(8)]
+    sources = [f"<h1>same</h1><div>{'ab'[n % 2]}</div><p>{prose(n, 9)}</p>{'<ul></ul>' * (n < 4)}" for n in range(8)]
+    rows = [("//a.example", source) for source in sources]
     nodes = site_style_trees(pages(spark, rows)).where("pages = 8").select("depth", "presentation", "content")
     one_bit = math.log(2, 8)
     assert bag(nodes) == bag([(0, one_bit, 0.0), (1, 0.0, 0.0), (1, 0.0, one_bit), (1, 0.0, 1.0)])
@@ -62,6 +63,8 @@ def test_single_and_odd_pages_are_judged_by_their_markup(spark):
         <section id="comments"><article>First!</article></section></article><aside>More</aside></div>
         <div class="cookie-notice">OK?</div><footer>Bye</footer>""": "Title\n\nOne two",
         "<form><main><p>Wrapped</p></main></form>": "Wrapped",
+        "<div class=sidebar-left><article><h1>Title</h1><p>Text<aside>More</aside></article>": "Title\n\nText",
+        "<div class=site-header>Site</div><div class=post-header><h1>Title</h1></div><p>Text": "Title\n\nText",
         "<div><a href=a>Home</a> | <a href=b>Contact</a></div><p>See <a href=c>this</a> for more": "See this for more",
         "<div>" * 5_000 + long: long,
     }

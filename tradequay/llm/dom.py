@@ -28,6 +28,7 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
@@ -55,18 +56,25 @@ class _Inline(NamedTuple):
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. ``node`` is a hash of its path, which is the same on other pages with this layout."""
+    """A block element. ``node`` is a hash of its path, which is the same on other pages with this layout.
+
+    ``furniture_level`` counts the menus, adverts and the like that it is or lies in.
+    """
 
     name: str = ""
     node: int = 0
     parent: Element | None = None
     depth: int = 0
-    is_furniture: bool = False
+    furniture_level: int = 0
     in_article: bool = False
     is_article_prose: bool = False
     children: dict[str, int] = field(default_factory=dict)
     inlines: list[_Inline] = field(default_factory=lambda: [_Inline("", False, False)])
 
+    @property
+    def is_furniture(self) -> bool:
+        return self.furniture_level > 0
+
 
 class Block(NamedTuple):
     element: Element
@@ -84,7 +92,7 @@ def _read_tag(name: str, source: str) -> _Tag:
         look=".".join([name, *sorted(words)]),
         is_hidden="hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""),
         is_furniture=bool(furniture - {"header"}),
-        is_header="header" in furniture,
+        is_header="header" in furniture and not words & _ARTICLE_WORDS,
         is_article=name in ("article", "main") or attributes.get("role") == "main",
     )
 
@@ -154,7 +162,7 @@ class Page:
             node=xxh64_intdigest(step.encode(), parent.node) >> 1,
             parent=parent,
             depth=parent.depth + 1,
-            is_furniture=is_furniture or parent.is_furniture and not starts_afresh,
+            furniture_level=is_furniture + (0 if starts_afresh else parent.furniture_level),
             in_article=parent.in_article or tag.is_article,
             is_article_prose=tag.is_article or parent.is_article_prose and is_plain,
             inlines=[_Inline("", inline.is_muted or tag.is_hidden, inline.is_link)],

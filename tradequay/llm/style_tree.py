@@ -174,12 +174,21 @@ def _main_text(page: Page, noisy_branches: set[int], noisy_texts: set[int]) -> s
         if element.parent.node in noisy_branches:
             noisy_branches.add(element.node)
     noisy = noisy_branches | noisy_texts
+    level = _article_level(page)
     blocks = [
         (element, text)
         for element, text, is_links in page.blocks
-        if not element.is_furniture and (element.is_article_prose or not (is_links or element.node in noisy))
+        if element.furniture_level <= level and (element.is_article_prose or not (is_links or element.node in noisy))
     ]
     everything = "\n\n".join(text for _, text in blocks)
     article = "\n\n".join(text for element, text in blocks if element.in_article)
     # A declared article with very little of the text is a teaser beside the real one.
     return article if 5 * len(article) >= len(everything) else everything
+
+
+def _article_level(page: Page) -> int:
+    """0, unless the whole page seems furniture although it has an article with a title: then a wrapper is misnamed."""
+    if not all(element.is_furniture for element, *_ in page.blocks):
+        return 0
+    titles = (element for element in page.elements if element.name == "h1" and element.in_article)
+    return min((title.furniture_level for title in titles), default=0)
