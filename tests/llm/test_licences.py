@@ -28,7 +28,8 @@ def test_base_phrases_are_found_at_every_place(spark, tmp_path):
     draw = random.Random(4)
     parts = ["Under the ", "MIT License", "Apache_License, ", "version 2", "CC-BY-", "nc", "é", " ", " ", ".0\n"]
     jumbled = ["".join(draw.choices(parts, k=120)) for _ in range(60)]
-    texts = [*ODD_TEXTS, *PHRASES, *jumbled, "mit license", prose(0, 30_000) + " cc by nc" * 3_000]
+    long = prose(0, 30_000) + " cc by nc" * 3_000
+    texts = [*ODD_TEXTS, *PHRASES, *jumbled, "mit license", "under the MİT license", long]
     result = licence_notices(spark, as_table(documents(spark, texts), tmp_path))
     rows = by_id(result)
     assert [rows[number][1:6] for number in range(len(texts))] == list(map(plain_scan, texts))

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
-LICENCE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
-_LOWER_CASE = str.maketrans(ascii_uppercase, ascii_lowercase)
+# Words are separated by the ASCII characters that are no letter or digit. Java tests a list faster than ranges.
+LICENCE_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(LICENCE_WORD, text.translate(_LOWER_CASE))
+    return re.findall(LICENCE_WORD, text.lower())
 
 
 @dataclass(frozen=True)
@@ -48,8 +46,13 @@ BASE_PHRASES = (
 NOTICES = (
     Template("mit", "[Permission is hereby granted, free of charge], to any person obtaining a copy of this software"),
     Template("apache-2", "You may obtain a copy of the License at http://www.[apache.org/licenses/LICENSE-2.0]"),
-    Template("bsd", "[Redistribution and use in source and binary forms], with or without modification, [are permitted]"),
-    Template("isc", "[Permission to use, copy, modify], and/or distribute this software for any purpose [with or without fee]"),
+    Template(
+        "bsd", "[Redistribution and use in source and binary forms], with or without modification, [are permitted]"
+    ),
+    Template(
+        "isc",
+        "[Permission to use, copy, modify], and/or distribute this software for any purpose [with or without fee]",
+    ),
     Template("mpl-2", "subject to the terms of the [Mozilla Public License], v. [2.0]"),
     Template("epl-2", "under the terms of the [Eclipse Public License] [2.0]"),
     Template("unlicense", "This is [free and unencumbered software] released into the [public domain]"),

@@ -16,7 +16,6 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,9 +43,10 @@ def scan_licences(docs: DataFrame, settings: LicenceScan = LicenceScan()) -> Dat
 
     A notice has the ``word``, counted from 0, at which its first key phrase starts, its ``template``'s number and
     ``label``, and a ``score``: the share, by IDF, of the template's posted words that stand in their places.
-    Words are separated by ASCII characters other than letters and digits, and only A to Z are lower-cased.
+    Words are separated by ASCII characters other than letters and digits, and compared without case.
     """
-    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    # The Kelvin sign is the one character whose lower case would pass for an ASCII letter.
+    lowered = F.lower(F.replace("text", F.lit("\N{KELVIN SIGN}"), F.lit("\N{GREEK CAPITAL LETTER KAPPA}")))
     split = with_computed(texts(docs), "words", F.regexp_extract_all(lowered, F.lit(LICENCE_WORD), 0))
     vocabulary = sorted({word for template in settings.templates for word in template.words})
     index = _Index(settings, _inverse_document_frequencies(split, vocabulary))
