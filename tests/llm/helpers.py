@@ -28,8 +28,11 @@ def words_of(text: str | None) -> list[str]:
 def prose(seed: int, length: int, letters: str = "bdfgklmnprst") -> str:
     """Made-up words, which two seeds have next to no run of in common."""
     draw = random.Random(seed)
-    words = ("".join(draw.choice(letters) + draw.choice("aeiou") for _ in range(draw.randint(2, 3))) for _ in range(length))
-    return " ".join(words)
+
+    def word() -> str:
+        return "".join(draw.choice(letters) + draw.choice("aeiou") for _ in range(draw.randint(2, 3)))
+
+    return " ".join(word() for _ in range(length))
 
 
 def documents(spark: SparkSession, rows: list) -> DataFrame:

@@ -68,7 +68,8 @@ def test_another_policy_is_applied_to_the_stored_bits(ledger):
 
 def test_an_ablation_equals_applying_the_changed_policy(ledger):
     def kept(rules: Rule) -> set:
-        return set(quality_rules.apply_policy(ledger, Policy(0, rules)).where("kept").select("doc_id", "n_words").collect())
+        judged = quality_rules.apply_policy(ledger, Policy(0, rules))
+        return set(judged.where("kept").select("doc_id", "n_words").collect())
 
     now, rows = kept(CURRENT_POLICY.enforced), quality_rules.ablations(ledger).collect()
     assert len(rows) == len(Rule)
@@ -106,7 +107,8 @@ def test_a_conjunction_is_learned_with_few_rules(spark):
 def test_held_out_labels_and_ids_do_not_reach_a_score(spark, tmp_path):
     def scores(name: str, flip: bool) -> dict:
         labels = [(n, (n % 2) ^ (flip and zlib.crc32(b"%d" % n) % 5 == 0)) for n in range(100)]
-        as_table(frame(spark, "doc_id bigint, quality int", [*labels, (None, 1), (100, None)]), tmp_path / name, "labels")
+        labels += [(None, 1), (100, None)]
+        as_table(frame(spark, "doc_id bigint, quality int", labels), tmp_path / name, "labels")
         return by_id(quality_scores(spark, as_table(docs, tmp_path / name)))
 
     docs = documents(spark, [*(prose(n, 30) if n % 2 else prose(n, 30).upper() for n in range(100)), CLEAN, CLEAN])

@@ -23,7 +23,9 @@ def plain_repeats(texts: list, length: int) -> list[tuple]:
     return found
 
 
-@pytest.mark.parametrize("settings", [Repeats(8, 2), Repeats(8, 2, block_rows=7), Repeats(5, 5), Repeats(12, 1)], ids=str)
+@pytest.mark.parametrize(
+    "settings", [Repeats(8, 2), Repeats(8, 2, block_rows=7), Repeats(5, 5), Repeats(12, 1)], ids=str
+)
 def test_every_repeated_window_is_found(spark, settings):
     draw = random.Random(3)
     # One made-up word starts like another and goes on with a character that sorts before the space.

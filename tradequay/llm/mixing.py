@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradequay.llm.batches import supply_workers
 from tradequay.llm.documents import doc_id, document_key, spare_name, whole_text, with_computed
 from tradequay.llm.domains import DomainClassifier
 from tradequay.sources.scratch import materialize
@@ -76,6 +77,7 @@ def fit_rates(memberships: DataFrame, domains: tuple[str, ...], mixture: Mixture
     The weight of a domain without tokens is shared among the others. If no weighted domain has any, there is nothing
     to steer by and every document is kept once.
     """
+    supply_workers(memberships.sparkSession)
     profiles = materialize(memberships.groupBy("posterior").agg(F.sum("n_tokens").alias("n_tokens")), "mixing")
     (available,) = _domain_totals(profiles, len(domains), F.lit(1.0))
     weights = np.array([mixture.weights.get(domain, 0.0) for domain in domains]) * (available > 0)

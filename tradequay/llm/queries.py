@@ -67,13 +67,15 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def domain_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rate and the number of copies of every document that give the languages their target shares."""
-    classifier = language_classifier(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
-    plan = plan_mixture(read_table(spark, source_dir, "documents"), classifier, LANGUAGE_MIXTURE)
+    docs = read_table(spark, source_dir, "documents")
+    plan = plan_mixture(docs, language_classifier(docs, read_table(spark, source_dir, "labels")), LANGUAGE_MIXTURE)
     shares = {f"p_{name}": F.coalesce(F.col("posterior")[name], F.lit(0.0)) for name in LANGUAGE_MIXTURE.weights}
     return plan.withColumns(shares).drop("posterior")
 
 
-def language_classifier(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_DOMAIN_EXAMPLES) -> DomainClassifier:
+def language_classifier(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_DOMAIN_EXAMPLES
+) -> DomainClassifier:
     """Learn ``lang`` from at most ``max_examples`` of the documents that are labelled as good."""
     good = labels.where("quality = 1").select("doc_id")
     examples = labelled_sample(docs.selectExpr("doc_id", "text", "lang AS domain"), good, max_examples)

@@ -140,7 +140,8 @@ def _boosted_paths(values: np.ndarray, good: np.ndarray, training: Training) ->
             path = open_paths.pop()
             covered = _covers(path, values)
             rows = covered & in_bag
-            split = len(path) < training.depth and _best_split(values[rows], residual[rows], features, training.min_leaf)
+            may_grow = len(path) < training.depth
+            split = may_grow and _best_split(values[rows], residual[rows], features, training.min_leaf)
             if split:
                 children = [(*path, split), (*path, split._replace(above=True))]
                 open_paths += children
