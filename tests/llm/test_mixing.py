@@ -49,6 +49,12 @@ def test_by_default_the_mixture_shrinks_until_its_scarcest_domain_suffices(spark
     assert rates == pytest.approx([1 / 3, 1])
 
 
+def test_a_trace_of_a_domain_does_not_shrink_the_mixture_to_nothing(spark):
+    mixture = Mixture({"x": 1, "y": 1}, max_rate=1)
+    assert fitted(spark, np.array([1_000]), np.array([[0.999, 0.001]]), mixture) == pytest.approx([1], abs=0.01)
+    assert fitted(spark, np.array([999, 1]), np.eye(2), mixture) == pytest.approx([125 / 999, 1])
+
+
 def test_without_any_weighted_domain_everything_is_kept_once(spark):
     assert fitted(spark, np.array([900, 100]), np.eye(2), Mixture({"absent": 1})).tolist() == [1, 1]
 

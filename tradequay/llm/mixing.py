@@ -29,13 +29,14 @@ from tradequay.sources.scratch import materialize
 class Mixture:
     """``weights`` are the domains' shares of ``tokens``; a domain without a weight should get none.
 
-    By default ``tokens`` is the corpus's size, or less if a domain would run out at ``max_rate``. The fit ends when
-    no total is off, or moves, by more than ``tolerance`` of that.
+    By default ``tokens`` is the corpus's size, or less if a domain would run out at ``max_rate``, but no less than
+    ``min_size`` of it. The fit ends when no total is off by more than ``tolerance`` of that, or all have settled.
     """
 
     weights: Mapping[str, float]
     tokens: float | None = None
     max_rate: float = 4.0
+    min_size: float = 0.25
     tolerance: float = 2e-4
     max_steps: int = 100
     seed: int = 0
@@ -74,18 +75,20 @@ class Rates:
 def fit_rates(memberships: DataFrame, domains: tuple[str, ...], mixture: Mixture) -> Rates:
     """Fit rates to rows of ``n_tokens`` and ``posterior``. Targets out of reach are met as closely as possible.
 
-    The weight of a domain without tokens is shared among the others. If no weighted domain has any, there is nothing
-    to steer by and every document is kept once.
+    A domain that is the likeliest of no text is absent, and the others share its weight. If all weighted domains are
+    absent, there is nothing to steer by and every document is kept once.
     """
     supply_workers(memberships.sparkSession)
     profiles = materialize(memberships.groupBy("posterior").agg(F.sum("n_tokens").alias("n_tokens")), "mixing")
     (available,) = _domain_totals(profiles, len(domains), F.lit(1.0))
-    weights = np.array([mixture.weights.get(domain, 0.0) for domain in domains]) * (available > 0)
+    present = {row[0] for row in profiles.where("n_tokens > 0").select(_likeliest(domains)).distinct().collect()}
+    weights = np.array([mixture.weights.get(domain, 0.0) if domain in present else 0.0 for domain in domains])
     if not weights.any():
         return Rates(1.0, mixture.max_rate)
     shares = weights / weights.sum()
     reachable = mixture.max_rate * (available[shares > 0] / shares[shares > 0]).min()
-    tokens = min(available.sum(), reachable) if mixture.tokens is None else mixture.tokens
+    default_tokens = np.clip(reachable, mixture.min_size * available.sum(), available.sum())
+    tokens = default_tokens if mixture.tokens is None else mixture.tokens
     rates = Rates(min(tokens / available.sum(), mixture.max_rate), mixture.max_rate)
     totals = ahead = rates.start * available
     for _ in range(mixture.max_steps):
@@ -111,7 +114,7 @@ def plan_mixture(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture
     return members.withColumn("rate", rates.of(posterior).rate).select(
         "doc_id",
         "n_tokens",
-        names[F.array_position(posterior, F.array_max(posterior)) - 1].alias("domain"),
+        _likeliest(classifier.domains).alias("domain"),
         F.map_from_arrays(names, posterior).alias("posterior"),
         "rate",
         _copies(F.col("rate"), F.col("draw")).alias("copies"),
@@ -131,6 +134,10 @@ def _membership(docs: DataFrame, classifier: DomainClassifier) -> Column:
     return classifier.membership(docs.sparkSession, whole_text())
 
 
+def _likeliest(domains: tuple[str, ...]) -> Column:
+    return F.lit(list(domains))[F.array_position("posterior", F.array_max("posterior")) - 1]
+
+
 def _domain_totals(profiles: DataFrame, domains: int, *rates: Column) -> np.ndarray:
     """The expected tokens of each domain, in one row for each column of rates."""
     sums = [F.sum(rate * F.col("n_tokens") * F.col("posterior")[domain]) for rate in rates for domain in range(domains)]
