@@ -6,8 +6,8 @@ word in twenty, and of those only the ones whose first words occur twice. They a
 tells how far each match extends to the right; sorting the words before them does so for the left. Words are compared
 as they are, with case and punctuation, and every repeated window is found.
 
-An anchor with more suffixes than one task should hold is settled window by window instead, by an aggregation that
-Spark combines before the shuffle. The result is the same.
+The suffixes of a frequent anchor are dealt into blocks. Each block settles its own repeats and passes on a digest of
+only the earliest occurrence of each window, and those few are then compared across blocks.
 """
 
 from __future__ import annotations
@@ -20,17 +20,18 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from tradequay.llm.batches import Batches, map_batches, pieces, utf8_bytes, whole_groups
-from tradequay.llm.documents import KEY_TYPE, keyed_texts, let
+from tradequay.llm.documents import KEY_TYPE, keyed_texts
 from tradequay.llm.words import KarpRabin, split_words
-from tradequay.sources.scratch import materialize, materialize_measured
+from tradequay.sources.scratch import materialize
 
 _POSITION_MASK = np.uint64(2**32 - 1)
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
+_SPAN_COLUMNS = ["key", "start", "end", "is_later", "window"]
 _RANGE = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT = pa.schema(
     {
@@ -43,11 +44,11 @@ _CUT = pa.schema(
 
 @dataclass(frozen=True)
 class Repeats:
-    """Only ``min_words`` shapes the result. ``block_rows`` bounds the suffixes of one anchor that a task sorts."""
+    """Only ``min_words`` shapes the result. ``block_rows`` bounds the suffixes of one anchor that meet."""
 
     min_words: int = 50
     anchor_words: int = 10
-    block_rows: int = 50_000
+    block_rows: int = 2_048
 
     def __post_init__(self):
         if not 1 <= self.anchor_words <= self.min_words:
@@ -69,13 +70,9 @@ def remove_repeats(docs: DataFrame, settings: Repeats = Repeats()) -> DataFrame:
     docs = keyed_texts(docs)
     schema = f"key {KEY_TYPE}, anchor bigint, start int, at int, end int"
     anchors = materialize(map_batches(docs, partial(_anchors, settings), schema), "anchors")
-    repeated, sizes = materialize_measured(
-        anchors.groupBy("anchor").count().where("count > 1"), "repeated-anchors", largest="coalesce(max(count), 0)"
-    )
-    fits = F.col("count") <= settings.block_rows
-    spans = _spans_by_sorting(_suffixes(docs, anchors, repeated.where(fits)), settings)
-    if sizes.largest > settings.block_rows:
-        spans = spans.unionByName(_spans_by_counting(_suffixes(docs, anchors, repeated.where(~fits)), settings))
+    suffix_array = _suffixes(docs, anchors, settings).repartition("block").sortWithinPartitions("block", "suffix")
+    schema = f"key {KEY_TYPE}, start bigint, end bigint, is_later boolean, window binary"
+    spans = _settled_across_blocks(map_batches(suffix_array, partial(_repeated_spans, settings), schema))
     by_document = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end", "is_later")).alias("spans"))
     return map_batches(
         docs.join(by_document, "key", "left"),
@@ -118,8 +115,8 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _suffixes(docs: DataFrame, anchors: DataFrame, wanted: DataFrame) -> DataFrame:
-    """At each wanted anchor, as far as its windows reach: the ``suffix``, and backwards the words ``before`` it."""
+def _suffixes(docs: DataFrame, anchors: DataFrame, settings: Repeats) -> DataFrame:
+    """At each repeated anchor, as far as its windows reach: the ``suffix``, and backwards the words ``before`` it."""
 
     def spell(batches: Batches) -> Batches:
         for piece in pieces(batches, "text"):
@@ -136,23 +133,54 @@ def _suffixes(docs: DataFrame, anchors: DataFrame, wanted: DataFrame) -> DataFra
             yield pa.record_batch(
                 {
                     "key": piece["key"].take(np.repeat(np.arange(len(piece)), counts)),
-                    **{name: places.field(name) for name in ("anchor", "at")},
+                    **{name: places.field(name) for name in ("block", "is_split", "at")},
                     **{name: pa.array(side, pa.string()) for name, side in sides.items()},
                 }
             )
 
-    place = F.struct("anchor", "start", "at", "end")
-    places = anchors.join(wanted, "anchor", "left_semi").groupBy("key").agg(F.collect_set(place).alias("places"))
-    schema = f"key {KEY_TYPE}, anchor bigint, at int, suffix string, before string"
+    blocks = F.ceil(F.col("count") / settings.block_rows)
+    block = F.xxhash64("anchor", F.pmod(F.xxhash64("key", "at"), blocks))
+    place = F.struct(block.alias("block"), (blocks > 1).alias("is_split"), "start", "at", "end")
+    repeated = materialize(anchors.groupBy("anchor").count().where("count > 1"), "repeated-anchors")
+    places = anchors.join(repeated, "anchor").groupBy("key").agg(F.collect_set(place).alias("places"))
+    schema = f"key {KEY_TYPE}, block bigint, is_split boolean, at int, suffix string, before string"
     return map_batches(docs.join(places, "key"), spell, schema)
 
 
-def _spans_by_sorting(suffixes: DataFrame, settings: Repeats) -> DataFrame:
-    def extend(batches: Batches) -> Batches:
-        return (_extend_matches(block, settings) for block in whole_groups(batches, "anchor"))
-
-    suffix_array = suffixes.repartition("anchor").sortWithinPartitions("anchor", "suffix")
-    return map_batches(suffix_array, extend, f"key {KEY_TYPE}, start bigint, end bigint, is_later boolean")
+def _repeated_spans(settings: Repeats, batches: Batches) -> Batches:
+    """Around each suffix, the range that stands earlier in its block and the range that is first of its kind there."""
+    for block in whole_groups(batches, "block"):
+        first, repeated, later = _extend_matches(block, settings)
+        at = block["at"].to_numpy().astype(np.int64)
+        for is_later, windows in ((True, later), (False, first & repeated)):
+            rows = np.flatnonzero(windows.any(axis=1))
+            start = at[rows] - (settings.choices - 1 - windows[rows, ::-1].argmax(axis=1))
+            end = at[rows] - windows[rows].argmax(axis=1) + settings.min_words
+            verdicts = np.full(len(rows), is_later), pa.nulls(len(rows), pa.binary())
+            yield pa.record_batch([block["key"].take(rows), start, end, *verdicts], _SPAN_COLUMNS)
+        yield _open_windows(block, first & block["is_split"].to_numpy(zero_copy_only=False)[:, None], settings)
+
+
+def _open_windows(block: pa.RecordBatch, windows: np.ndarray, settings: Repeats) -> pa.RecordBatch:
+    """One span with a 128-bit digest for each window that other blocks may hold too."""
+    digests = []
+    for row in np.flatnonzero(windows.any(axis=1)):
+        before, suffix = (block[side][row].as_buffer().to_pybytes().split() for side in ("before", "suffix"))
+        words, starts = before[::-1] + suffix, (len(before) - np.flatnonzero(windows[row])).tolist()
+        digests += (xxh3_128_digest(b" ".join(words[start : start + settings.min_words])) for start in starts)
+    rows, left = np.nonzero(windows)
+    start = block["at"].to_numpy()[rows] - left
+    verdicts = np.zeros(len(rows), bool), pa.array(digests, pa.binary())
+    return pa.record_batch([block["key"].take(rows), start, start + settings.min_words, *verdicts], _SPAN_COLUMNS)
+
+
+def _settled_across_blocks(spans: DataFrame) -> DataFrame:
+    """An open window is repeated if another block has it too. Settled spans only meet those of their own place."""
+    place, is_settled = F.struct("key", "start"), F.isnull("window")
+    same = Window.partitionBy("window", F.when(is_settled, place))
+    earliest, latest = F.min(place).over(same), F.max(place).over(same)
+    verdicts = {"is_later": F.col("is_later") | (place != earliest), "is_repeated": is_settled | (earliest != latest)}
+    return spans.withColumns(verdicts).where("is_repeated")
 
 
 def _compare_neighbours(strings: pa.Array, max_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -164,21 +192,19 @@ def _compare_neighbours(strings: pa.Array, max_words: int) -> tuple[np.ndarray,
     return lengths, np.append(0, ((grid[1:] != grid[:-1]) | (grid[1:] < 0)).argmax(axis=1))
 
 
-def _extend_matches(block: pa.RecordBatch, settings: Repeats) -> pa.RecordBatch:
-    """For each of some sorted suffixes, the range around it that is repeated, and the range that stands earlier too.
+def _extend_matches(block: pa.RecordBatch, settings: Repeats) -> np.ndarray:
+    """For each sorted suffix and each of its windows: whether that is the earliest here, repeated, and a later one.
 
     Two suffixes share the window that starts ``left`` words before them if all neighbours between them agree on that
     many words before, in the one order, and on the rest of the window, in the other.
     """
-    at = block["at"].to_numpy().astype(np.int64)
-    places = pa.table({"id": block["key"].field("id"), "digest": block["key"].field("digest"), "at": at})
-    age = _dense_ranks(places)
+    age = _dense_ranks(np.stack([column.to_numpy() for column in (*block["key"].flatten(), block["at"])]))
     right_words, right_shared = _compare_neighbours(block["suffix"], settings.min_words)
     left_order = pc.sort_indices(block["before"]).to_numpy()
     left_words, left_shared = _compare_neighbours(block["before"].take(left_order), settings.min_words)
     left_rank = np.argsort(left_order)
 
-    repeated, later = np.zeros((2, len(block), settings.choices), bool)
+    first, repeated, later = verdicts = np.zeros((3, len(block), settings.choices), bool)
     for left in range(settings.choices):
         right = settings.min_words - left
         rows = np.flatnonzero((left_words[left_rank] >= left) & (right_words >= right))
@@ -186,46 +212,19 @@ def _extend_matches(block: pa.RecordBatch, settings: Repeats) -> pa.RecordBatch:
         window = np.unique(runs, return_inverse=True)[1]
         earliest = np.full(len(rows), len(block))
         np.minimum.at(earliest, window, age[rows])
+        first[rows, left] = age[rows] == earliest[window]
         later[rows, left] = age[rows] > earliest[window]
         repeated[rows, left] = np.bincount(window, later[rows, left])[window] > 0
-
-    spans = []
-    for is_later, windows in ((True, later), (False, repeated & ~later)):
-        rows = np.flatnonzero(windows.any(axis=1))
-        start = at[rows] - (settings.choices - 1 - windows[rows, ::-1].argmax(axis=1))
-        end = at[rows] - windows[rows].argmax(axis=1) + settings.min_words
-        columns = [block["key"].take(rows), start, end, np.full(len(rows), is_later)]
-        spans.append(pa.record_batch(columns, ["key", "start", "end", "is_later"]))
-    return pa.concat_batches(spans)
+    return verdicts
 
 
-def _dense_ranks(rows: pa.Table) -> np.ndarray:
-    columns = np.stack([column.to_numpy() for column in rows.columns])
+def _dense_ranks(columns: np.ndarray) -> np.ndarray:
     order = np.lexsort(columns[::-1])
     ranks = np.zeros(len(order), np.int64)
     ranks[order[1:]] = np.cumsum((columns[:, order[1:]] != columns[:, order[:-1]]).any(axis=0))
     return ranks
 
 
-def _spans_by_counting(suffixes: DataFrame, settings: Repeats) -> DataFrame:
-    def digests(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - settings.min_words + 1)
-        spelled = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, settings.min_words)))
-        return F.transform(spelled, lambda window: F.unhex(F.sha2(window, 224)))
-
-    before, suffix = (F.array_remove(F.split(side, " "), "") for side in ("before", "suffix"))
-    windows = suffixes.select(
-        "key",
-        (F.col("at") - F.size(before)).alias("first"),
-        F.posexplode(let(F.concat(F.reverse(before), suffix), digests)).alias("step", "window"),
-    ).selectExpr("window", "struct(key, bigint(first + step) AS start) AS place")
-    extremes = windows.groupBy("window").agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
-    repeated = materialize(extremes.where("earliest != latest").drop("latest"), "repeated-windows")
-    return windows.join(repeated, "window").selectExpr(
-        "place.*", f"place.start + {settings.min_words} AS end", "place != earliest AS is_later"
-    )
-
-
 def _cut_texts(batches: Batches) -> Batches:
     for piece in pieces(batches, "text"):
         rows = list(map(_cut, utf8_bytes(piece["text"]), piece["spans"].to_pylist()))
