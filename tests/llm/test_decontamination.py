@@ -62,13 +62,22 @@ def test_reordered_and_restyled_items_are_caught_but_a_short_quote_is_not(spark)
         f"{prose(6, 30)} {a}",
         *ODD_TEXTS,
     ]
-    docs, items = documents(spark, texts), benchmark(spark, [f"{a}. {b}. {c}.", None, "", "one", chinese, f"{a} {b} {c}"])
+    docs = documents(spark, texts)
+    items = benchmark(spark, [f"{a}. {b}. {c}.", None, "", "one", chinese, f"{a} {b} {c}"])
     report = by_id(contamination_report(docs, items))
     assert [report[n][1:] for n in range(3)] == [(True, 2, 0, 1.0, 1), (True, 2, 0, 1.0, 2), (True, 1, 4, 1.0, 1)]
     assert {report[n][1:] for n in range(3, len(texts))} == {(False, 0, None, 0.0, 0)}
     assert bag(drop_contaminated(docs, items)) == bag(docs.where("doc_id >= 3"))
 
 
+def test_an_instruction_that_all_items_share_neither_hides_nor_fakes_a_leak(spark):
+    instruction, questions = prose(0, 14), [prose(seed, 16) for seed in range(1, 21)]
+    items = benchmark(spark, [*(f"{instruction} {question}" for question in questions), f"{instruction} now"])
+    docs = documents(spark, [f"{prose(3, 4)} and {instruction}", f"{instruction} {prose(99, 50)}"])
+    expected = [(0, 2, 18 / 30), (0, 20, 14 / 15), (1, 20, 14 / 15)]
+    assert bag(find_leaks(docs, items).drop("tiles")) == bag(expected)
+
+
 def test_rows_with_a_null_or_shared_id_are_judged_by_their_own_text(spark):
     leak, clean = prose(0, 20), prose(1, 20)
     docs = documents(spark, [(1, leak), (1, leak), (1, clean), (None, leak), (None, clean)])

@@ -6,6 +6,8 @@ enough of them is tiled: the longest common run of unmarked words is marked in b
 leaked if the tiles cover ``min_coverage`` of its words.
 
 The benchmark may have any size. Only a bit filter of bounded size is broadcast, to keep hopeless seeds out of the join.
+A phrase that many items share, such as an instruction, would pair each of them with every document that has it. Its
+seeds stay out of the join as far as they cannot make an item leak by themselves, which loses no leak.
 """
 
 from __future__ import annotations
@@ -20,17 +22,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh64_intdigest
 
 from tradequay.llm.batches import Batches, map_batches, pieces
 from tradequay.llm.documents import KEY_TYPE, document_key, keyed_texts, spare_name
-from tradequay.llm.words import KarpRabin, WordCoder
+from tradequay.llm.words import KarpRabin, Sequences, WordCoder
 from tradequay.sources.scratch import materialize
 
 MAX_FILTER_BITS = 28
+COMMON_SEED_PLACES = 8
 
 _UNSPACED = "぀-ヿ㐀-鿿"
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
@@ -142,12 +145,25 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: Tiling) -> DataFrame
 
 def _promising_pairs(docs: DataFrame, items: DataFrame, settings: Tiling) -> DataFrame:
     """The pairs whose shared seeds could reach the coverage; each seed of an item covers ``min_match`` words."""
-    schema = f"key {KEY_TYPE}, n_words bigint, seed bigint, places bigint"
-    item_seeds = materialize(map_batches(items, partial(_seeds, settings.min_match, None), schema), "benchmark-seeds")
-    doc_seeds = map_batches(docs, partial(_seeds, settings.min_match, _seed_filter(item_seeds)), schema)
-    shared = doc_seeds.select("key", "seed").join(item_seeds.withColumnRenamed("key", "item"), "seed")
-    reach = shared.groupBy("key", "item", "n_words").agg((F.sum("places") * settings.min_match).alias("reach"))
-    return reach.where(F.col("reach") / F.col("n_words") >= settings.min_coverage).select("key", "item")
+    schema = f"item {KEY_TYPE}, n_words bigint, at bigint, seed bigint"
+    all_seeds = materialize(map_batches(items, partial(_item_seeds, settings.min_match), schema), "benchmark-seeds")
+    item_seeds = materialize(_without_common_seeds(all_seeds, settings), "telling-seeds")
+    lookup = partial(_document_seeds, settings.min_match, _seed_filter(item_seeds))
+    shared = map_batches(docs, lookup, f"key {KEY_TYPE}, seed bigint").join(item_seeds, "seed")
+    reach = (F.count("*") * settings.min_match + F.max("spared_words")) / F.max("n_words")
+    pairs = shared.groupBy("key", "item").agg(reach.alias("reach"))
+    return pairs.where(F.col("reach") >= settings.min_coverage).drop("reach")
+
+
+def _without_common_seeds(seeds: DataFrame, settings: Tiling) -> DataFrame:
+    """Leave out each item's commonest seeds while they cover too few words, at most ``spared_words``, for a leak."""
+    commonest_first = Window.partitionBy("item").orderBy(F.desc("count"), "at")
+    added = F.least(F.abs(F.col("at") - F.lag("at").over(commonest_first)), F.lit(settings.min_match))
+    counted = seeds.join(seeds.groupBy("seed").count(), "seed").withColumn("added", added)
+    covering = counted.withColumn("covered", F.sum("added").over(commonest_first))
+    is_spared = (F.col("count") >= COMMON_SEED_PLACES) & (F.col("covered") / F.col("n_words") < settings.min_coverage)
+    spared_words = F.max(F.when(is_spared, F.col("covered")).otherwise(0)).over(Window.partitionBy("item"))
+    return covering.withColumn("spared_words", spared_words).where(~is_spared)
 
 
 class _SeedFilter(NamedTuple):
@@ -176,17 +192,28 @@ def _word_coder() -> WordCoder:
     return WordCoder(partial(map, word_hashes), np.uint64, max_words=500_000)
 
 
-def _seeds(min_match: int, wanted: Broadcast | None, batches: Batches) -> Batches:
-    """Each text's distinct seeds, with the number of places at which each one stands."""
+def _seeds(texts: pa.Array, min_match: int) -> tuple[Sequences, np.ndarray, np.ndarray]:
+    """The texts' words, and the position and the hash of every seed."""
+    words = _word_coder()(texts)
+    starts = words.window_starts(min_match)
+    return words, starts, KarpRabin(words.values).windows(min_match)[starts]
+
+
+def _item_seeds(min_match: int, batches: Batches) -> Batches:
+    for piece in pieces(batches, "text"):
+        words, starts, seeds = _seeds(piece["text"], min_match)
+        rows = words.text_of(starts)
+        places = {"n_words": np.diff(words.offsets)[rows], "at": starts - words.offsets[rows]}
+        yield pa.record_batch({"item": piece["key"].take(rows), **places, "seed": seeds.view(np.int64)})
+
+
+def _document_seeds(min_match: int, wanted: Broadcast, batches: Batches) -> Batches:
+    """Each document's distinct seeds that pass the filter."""
     for piece in pieces(batches, "text"):
-        words = _word_coder()(piece["text"])
-        starts = words.window_starts(min_match)
-        seeds = KarpRabin(words.values).windows(min_match)[starts]
-        passed = wanted.value.passes(seeds) if wanted else slice(None)
-        found = np.stack([words.text_of(starts[passed]), seeds[passed].view(np.int64)])
-        (rows, seeds), places = np.unique(found, axis=1, return_counts=True)
-        n_words = np.diff(words.offsets)[rows]
-        yield pa.record_batch({"key": piece["key"].take(rows), "n_words": n_words, "seed": seeds, "places": places})
+        words, starts, seeds = _seeds(piece["text"], min_match)
+        passed = wanted.value.passes(seeds)
+        rows, seeds = np.unique(np.stack([words.text_of(starts[passed]), seeds[passed].view(np.int64)]), axis=1)
+        yield pa.record_batch({"key": piece["key"].take(rows), "seed": seeds})
 
 
 def _tile(settings: Tiling, batches: Batches) -> Batches:
