@@ -31,7 +31,11 @@ STORIES = [
     "请联系王先生，电话13812345678。",
     'token = "0123456789abcdef0123456789abcdef" and password: hunter2hunter2',
 ]
-CLEAN = [*ODD_TEXTS, "Version 1.2.3.4.5 of 2026-01-02 at 10:20:30 costs 1,234.56. Maria sings. The token is valid."]
+CLEAN = [
+    *ODD_TEXTS,
+    "Version 1.2.3.4.5 of 2026-01-02 at 10:20:30 costs 1,234.56. Maria sings. The token is valid.",
+    "Ask Dr. Watson2000 about it.",
+]
 
 
 def shape(text: str) -> list[str]:
@@ -102,14 +106,16 @@ def test_surrogates_depend_on_the_key_and_not_on_ids_or_repeats(spark, rewritten
 
 def test_entities_stay_distinct_from_each_other_and_from_real_ones_where_their_format_runs_out(spark):
     names = {consonant + vowel for consonant in "bcdfghklmnprst" for vowel in "aeiou"}
-    assigned = assign_surrogates(frame(spark, "kind string, value string", [("name", n) for n in names]), "key").collect()
+    entities = frame(spark, "kind string, value string", [("name", name) for name in names])
+    assigned = assign_surrogates(entities, "key").collect()
     assert sorted(row.value for row in assigned) == sorted(names)
     assert len({row.surrogate for row in assigned} - names) == len(names)
 
 
 def test_nothing_recognisable_is_left_in_the_sample_and_nothing_else_changes(spark, sample_dir):
     private = re.compile(r"[\w.]+@[\w.]+\w|\d{16}|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|[0-9a-f]{40}")
-    before, after = by_id(read_table(spark, sample_dir, "documents")), by_id(personal_data_surrogates(spark, sample_dir))
+    before = by_id(read_table(spark, sample_dir, "documents"))
+    after = by_id(personal_data_surrogates(spark, sample_dir))
     assert before.keys() == after.keys() and any(row.n_entities for row in after.values())
     for number, row in before.items():
         found = private.findall(row.text)

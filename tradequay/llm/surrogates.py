@@ -71,9 +71,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("pos", written.alias("text")))).text.alias("replacements"))
     )
-    rewritten = split.join(replacements, "key").select(
+    # A text can look as if it named someone and yet have no whole mention.
+    parts = F.zip_with("between", F.coalesce("replacements", F.array()), lambda kept, new: F.concat_ws("", kept, new))
+    rewritten = split.join(replacements, "key", "left").select(
         "doc_id",
-        F.concat_ws("", F.zip_with("between", "replacements", lambda a, b: F.concat_ws("", a, b))).alias("text"),
+        F.concat_ws("", parts).alias("text"),
         F.size("mentions").alias("n_entities"),
         F.concat_ws(",", F.sort_array(F.array_distinct("mentions.kind"))).alias("kinds"),
     )
