@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"[^ \t\n\x0B\f\r]+"
 KEY_TYPE = "struct<id: bigint, digest: bigint>"
 
 _LAST_ID = 2**63 - 1

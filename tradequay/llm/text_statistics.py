@@ -14,19 +14,19 @@ def text_statistics(text: Column) -> Column:
     """A struct of counts for a text that is not null. Only lines with a word count as lines.
 
     ``n_repeat_words`` counts the words within 8-word windows that occur twice or more, the first time included, and
-    ``n_stutters`` the words that equal the word before.
+    ``n_stutters`` the words that equal the word before. Words and windows are compared by their 64-bit hashes.
     """
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column, hashes: Column, lines: Column) -> Column:
         measures = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _repeat_words(words),
+            "n_repeat_words": _repeat_words(hashes),
             "n_lines": F.size(lines),
-            "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
+            "n_distinct_words": F.size(F.array_distinct(hashes)),
+            "n_stutters": F.size(F.filter(hashes, lambda word, at: word == F.get(hashes, at - 1))),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
             "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
@@ -37,12 +37,17 @@ def text_statistics(text: Column) -> Column:
 
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(all_words, lambda words: let(all_lines, lambda lines: counts(words, lines)))
+
+    def of_words(words: Column) -> Column:
+        all_hashes = F.transform(words, lambda word: F.xxhash64(word))
+        return let(all_hashes, lambda hashes: let(all_lines, lambda lines: counts(words, hashes, lines)))
+
+    return let(all_words, of_words)
 
 
 def _repeat_words(words: Column) -> Column:
     def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.xxhash64(*(words[start + step] for step in range(REPEAT_WINDOW)))
 
     def covered(windows: Column) -> Column:
         any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
