@@ -21,7 +21,8 @@ def classifier(spark):
 
 def fitted(spark, tokens: np.ndarray, posteriors: np.ndarray, mixture: Mixture) -> np.ndarray:
     rows = frame(spark, "n_tokens bigint, posterior array<double>", list(zip(tokens.tolist(), posteriors.tolist())))
-    return fit_rates(rows, tuple("xyz")[: posteriors.shape[1]], mixture).replay(posteriors)[0]
+    rates = fit_rates(rows, tuple("xyz")[: posteriors.shape[1]], mixture)
+    return np.array([rate for (rate,) in rows.select(rates.of(rows.posterior).rate).collect()])
 
 
 def test_a_mixed_text_belongs_to_its_domains_in_proportion(classifier):

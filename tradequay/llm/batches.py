@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradequay.sources.folders import Folder
 from tradequay.sources.scratch import scratch_dir
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -42,8 +42,14 @@ def supply_workers(spark: SparkSession) -> None:
 
 
 def map_batches(df: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for a step of this package. Workers are reused, so each task hands its free memory back."""
+
+    def task(batches: Batches) -> Batches:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+
     supply_workers(df.sparkSession)
-    return df.mapInArrow(step, schema)
+    return df.mapInArrow(task, schema)
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = PIECE_BYTES) -> Batches:

@@ -15,8 +15,9 @@ from __future__ import annotations
 import re
 import unicodedata
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -187,33 +188,28 @@ def _seed_filter(seeds: DataFrame) -> Broadcast:
     return seeds.sparkSession.sparkContext.broadcast(_SeedFilter(64 - bits, bitmap))
 
 
-@cache
-def _word_coder() -> WordCoder:
-    return WordCoder(partial(map, word_hashes), np.uint64, max_words=500_000)
-
-
-def _seeds(texts: pa.Array, min_match: int) -> tuple[Sequences, np.ndarray, np.ndarray]:
-    """The texts' words, and the position and the hash of every seed."""
-    words = _word_coder()(texts)
-    starts = words.window_starts(min_match)
-    return words, starts, KarpRabin(words.values).windows(min_match)[starts]
+def _seeds(min_match: int, batches: Batches) -> Iterator[tuple[pa.Array, Sequences, np.ndarray, np.ndarray]]:
+    """For some texts at a time: their keys and words, and the position and the hash of every seed."""
+    coder = WordCoder(partial(map, word_hashes), np.uint64)
+    for piece in pieces(batches, "text"):
+        words = coder(piece["text"])
+        starts = words.window_starts(min_match)
+        yield piece["key"], words, starts, KarpRabin(words.values).windows(min_match)[starts]
 
 
 def _item_seeds(min_match: int, batches: Batches) -> Batches:
-    for piece in pieces(batches, "text"):
-        words, starts, seeds = _seeds(piece["text"], min_match)
+    for keys, words, starts, seeds in _seeds(min_match, batches):
         rows = words.text_of(starts)
         places = {"n_words": np.diff(words.offsets)[rows], "at": starts - words.offsets[rows]}
-        yield pa.record_batch({"item": piece["key"].take(rows), **places, "seed": seeds.view(np.int64)})
+        yield pa.record_batch({"item": keys.take(rows), **places, "seed": seeds.view(np.int64)})
 
 
 def _document_seeds(min_match: int, wanted: Broadcast, batches: Batches) -> Batches:
     """Each document's distinct seeds that pass the filter."""
-    for piece in pieces(batches, "text"):
-        words, starts, seeds = _seeds(piece["text"], min_match)
+    for keys, words, starts, seeds in _seeds(min_match, batches):
         passed = wanted.value.passes(seeds)
         rows, seeds = np.unique(np.stack([words.text_of(starts[passed]), seeds[passed].view(np.int64)]), axis=1)
-        yield pa.record_batch({"key": piece["key"].take(rows), "seed": seeds})
+        yield pa.record_batch({"key": keys.take(rows), "seed": seeds})
 
 
 def _tile(settings: Tiling, batches: Batches) -> Batches:

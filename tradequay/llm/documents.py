@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -53,6 +54,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def constant(value: list | dict, dtype: str) -> Column:
+    """A nested Python value as one literal."""
+    return F.from_json(F.lit(json.dumps(value)), dtype)
+
+
 def total(numbers: Column, zero: int | float = 0) -> Column:
     """The sum of a list whose entries have the type of ``zero``."""
     return F.aggregate(numbers, F.lit(zero), lambda so_far, number: so_far + number)

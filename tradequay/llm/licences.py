@@ -11,7 +11,6 @@ Texts are never shuffled, and the index has the size of the templates.
 
 from __future__ import annotations
 
-import json
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -20,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradequay.llm.documents import let, texts, total, with_computed
+from tradequay.llm.documents import constant, let, texts, total, with_computed
 from tradequay.llm.licence_templates import LICENCE_WORD, TEMPLATES, Template
 
 _POSTINGS_TYPE = "map<string, array<struct<template: bigint, offset: bigint>>>"
@@ -61,10 +60,6 @@ def _inverse_document_frequencies(split: DataFrame, vocabulary: list[str]) -> di
     return {word: 1 + math.log((counts.get("", 0) + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
 
 
-def _constant(value: list | dict, dtype: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), dtype)
-
-
 class _Index:
     """The postings by word and by template. Offsets count from the start of a template's first key phrase."""
 
@@ -90,7 +85,7 @@ class _Index:
         }
 
     def notices(self, words: Column) -> Column:
-        templates, count = _constant(self._templates, _TEMPLATES_TYPE), len(self._templates)
+        templates, count = constant(self._templates, _TEMPLATES_TYPE), len(self._templates)
 
         def verified(proposal: Column) -> Column:
             start, number = F.floor(proposal / count).cast("int"), (proposal % count).cast("int")
@@ -109,7 +104,7 @@ class _Index:
 
     def _proposals(self, words: Column) -> Column:
         """The distinct pairs of a start and a template that the indexed words point to, each as one number."""
-        postings, count = _constant(self._by_word, _POSTINGS_TYPE), len(self._templates)
+        postings, count = constant(self._by_word, _POSTINGS_TYPE), len(self._templates)
         hits = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(list(self._by_word)), at)))
 
         def proposed(at: Column) -> Column:

@@ -15,15 +15,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradequay.llm.batches import supply_workers
-from tradequay.llm.documents import doc_id, document_key, spare_name, whole_text, with_computed
+from tradequay.llm.documents import constant, doc_id, document_key, let, spare_name, total, whole_text, with_computed
 from tradequay.llm.domains import DomainClassifier
 from tradequay.sources.scratch import materialize
 
+_STEPS_TYPE = "array<struct<gap: array<double>, momentum: double>>"
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -54,22 +54,20 @@ class Rates:
     max_rate: float
     gaps: tuple[np.ndarray, ...] = ()
 
-    def replay(self, posteriors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rates after all steps, and the point ahead of them at which the next gradient is taken."""
-        rate = ahead = np.full(len(posteriors), float(self.start))
-        for step, gap in enumerate(self.gaps):
-            before, rate = rate, np.clip(ahead - posteriors @ gap, 0, self.max_rate)
-            ahead = rate + step / (step + 3) * (rate - before)
-        return rate, ahead
-
     def of(self, posterior: Column) -> Column:
-        """:meth:`replay` as a struct of ``rate`` and ``ahead``."""
+        """A struct of the ``rate`` after all steps, and of the point ``ahead`` at which the next gradient is taken."""
+
+        def state(rate: Column, ahead: Column) -> Column:
+            return F.struct(rate.alias("rate"), ahead.alias("ahead"))
 
-        def replay(posteriors: pa.Array) -> pa.Array:
-            matrix = posteriors.flatten().to_numpy().reshape(len(posteriors), -1)
-            return pa.StructArray.from_arrays(self.replay(matrix), ["rate", "ahead"])
+        def advance(before: Column, step: Column) -> Column:
+            slope = total(F.zip_with(posterior, step.gap, lambda share, gap: share * gap), 0.0)
+            projected = F.least(F.greatest(before.ahead - slope, F.lit(0.0)), F.lit(float(self.max_rate)))
+            return let(projected, lambda rate: state(rate, rate + step.momentum * (rate - before.rate)))
 
-        return F.arrow_udf(replay, "rate double, ahead double")(posterior)
+        steps = [{"gap": gap.tolist(), "momentum": number / (number + 3)} for number, gap in enumerate(self.gaps)]
+        start = F.lit(float(self.start))
+        return F.aggregate(constant(steps, _STEPS_TYPE), state(start, start), advance)
 
 
 def fit_rates(memberships: DataFrame, domains: tuple[str, ...], mixture: Mixture) -> Rates:
@@ -78,7 +76,6 @@ def fit_rates(memberships: DataFrame, domains: tuple[str, ...], mixture: Mixture
     A domain that is the likeliest of no text is absent, and the others share its weight. If all weighted domains are
     absent, there is nothing to steer by and every document is kept once.
     """
-    supply_workers(memberships.sparkSession)
     profiles = materialize(memberships.groupBy("posterior").agg(F.sum("n_tokens").alias("n_tokens")), "mixing")
     (available,) = _domain_totals(profiles, len(domains), F.lit(1.0))
     present = {row[0] for row in profiles.where("n_tokens > 0").select(_likeliest(domains)).distinct().collect()}
@@ -94,7 +91,7 @@ def fit_rates(memberships: DataFrame, domains: tuple[str, ...], mixture: Mixture
     for _ in range(mixture.max_steps):
         # Scaled like this the curvature is at most 1, so a step of length 1 is safe.
         rates = replace(rates, gaps=(*rates.gaps, (ahead - shares * tokens) / np.maximum(available, 1e-9)))
-        stepped = profiles.withColumn("step", rates.of(F.col("posterior")))
+        stepped = with_computed(profiles, "step", rates.of(F.col("posterior")))
         before, (totals, ahead) = totals, _domain_totals(stepped, len(domains), F.col("step.rate"), F.col("step.ahead"))
         off, moved = np.abs(totals - shares * tokens).max(), np.abs(totals - before).max()
         if min(off, 10 * moved) <= mixture.tolerance * tokens:

@@ -47,7 +47,7 @@ class WordCoder:
     Its memory is bounded: having seen ``max_words`` distinct words, it starts afresh.
     """
 
-    def __init__(self, code: Callable[[list[str]], Iterable[Sequence[int]]], dtype: type, max_words: int = 1_000_000):
+    def __init__(self, code: Callable[[list[str]], Iterable[Sequence[int]]], dtype: type, max_words: int = 500_000):
         self._code, self._dtype, self._max_words = code, dtype, max_words
         self._forget()
 
