@@ -6,14 +6,16 @@ Once a text has named someone like that, those words count as names wherever els
 
 from __future__ import annotations
 
+from string import ascii_letters, ascii_lowercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Common given names, by script and gender.
 GIVEN_NAMES = {
-    ("latin", "female"): """Alice Amelia Anna Barbara Camille Carmen Charlotte Claudia Elizabeth Emily Emma Fatima Isabel
-        Jane Jennifer Jessica Julia Laura Linda Lucia Margaret Maria Marie Mary Monika Olivia Patricia Priya Sarah
-        Sofia Sophie Susan Ursula""",
+    ("latin", "female"): """Alice Amelia Anna Barbara Camille Carmen Charlotte Claudia Elizabeth Emily Emma Fatima
+        Isabel Jane Jennifer Jessica Julia Laura Linda Lucia Margaret Maria Marie Mary Monika Olivia Patricia Priya
+        Sarah Sofia Sophie Susan Ursula""",
     ("latin", "male"): """Ahmed Andrew Antonio Carlos Charles Daniel David Diego Francisco George Hans Jacques James
         Javier John Joseph Juan Klaus Lukas Matthew Michael Miguel Pablo Paul Peter Pierre Rahul Richard Robert
         Stefan Thomas William Wolfgang""",
@@ -45,38 +47,40 @@ SHAPES = {
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3,4}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14}|1[3-9]\d{9}",
 }
-KINDS = (*SHAPES, "name")
 
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
 _NAME_WORD = r"\p{Lu}(?:'\p{Lu})?\p{Ll}[\p{Ll}\p{Lu}]*+"
-_PERSON = rf"(?=[\p{{Lu}}г])(?:(?:{TITLES}) |(?=(?:{_GIVEN}) {_NAME_WORD}))((?:(?:{_GIVEN}) ){{0,3}}{_NAME_WORD}(?:-{_NAME_WORD})?)"
+_FULL_NAME = f"(?:(?:{_GIVEN}) ){{0,3}}{_NAME_WORD}(?:-{_NAME_WORD})?"
+_PERSON = rf"(?=\p{{L}}{{2,12}}+\.? \p{{Lu}})(?:(?:{TITLES}) |(?=(?:{_GIVEN}) {_NAME_WORD}))({_FULL_NAME})"
 _HAN_NAME = f"[{HAN_SURNAMES}](?={HAN_TITLES})"
-# Every shape has a digit or a sign within or right after its first letters, which rules out most words at once.
-_SHAPED = (
-    r"""(?:(?<=["'])|(?![\p{Ll}\p{Lu}]*+[.,]?\s))(?:"""
-    + "|".join(f"({shape})" for shape in SHAPES.values())
-    + f"){_END}"
-)
+_ANY_SHAPE = f"(?:{'|'.join(SHAPES.values())}){_END}"
+
+# Most places are ruled out at once: those within a word, and those where a plain word starts. Java tests letters that
+# are listed one by one much faster than ranges or properties.
+_SMALL = ascii_lowercase + "".join(filter(str.islower, map(chr, range(0xDF, 0x100))))
+_CANDIDATE = rf"(?<![{ascii_letters}{_SMALL}])(?![{_SMALL}]*+[.,]?\s)"
+_SHAPED = rf"(?![{ascii_letters}{_SMALL}]{{1,19}}+[.,]?\s){_ANY_SHAPE}"
 
 
 def has_mention(text: Column) -> Column:
-    return text.rlike(f"{_START}(?:{_SHAPED}|{_PERSON})|{_HAN_NAME}")
+    return text.rlike(f"{_CANDIDATE}(?:{_HAN_NAME}|{_START}(?:{_SHAPED}|{_PERSON}))")
 
 
 def mention_pattern(text: Column) -> Column:
-    """The pattern of every mention in this text, with one group for each of ``KINDS``."""
-    people = F.regexp_extract_all(text, F.lit(_START + _PERSON), 1)
+    """The pattern of every mention in this text."""
+    people = F.regexp_extract_all(text, F.lit(_CANDIDATE + _START + _PERSON), 1)
     names = F.array_distinct(F.flatten(F.transform(people, lambda person: F.split(person, "[ -]"))))
-    alternatives = F.concat_ws("|", F.lit("(?!)"), names)
-    return F.concat(F.lit(f"{_START}{_SHAPED}|({_HAN_NAME}|{_START}(?:"), alternatives, F.lit(f"){_END})"))
+    alternatives = F.concat_ws("|", F.lit(_SHAPED), names)
+    return F.concat(F.lit(f"{_CANDIDATE}(?:{_HAN_NAME}|{_START}(?:"), alternatives, F.lit(f"){_END})"))
 
 
 def mentions(text: Column, pattern: Column) -> Column:
     """The ``kind`` and the wording, ``mention``, of each match of :func:`mention_pattern`, in order."""
-    groups = (F.regexp_extract_all(text, pattern, number).alias(kind) for number, kind in enumerate(KINDS, 1))
+    shapes = SHAPES | {"name": f"{_NAME_WORD}|[{HAN_SURNAMES}]"}
 
-    def described(match: Column) -> Column:
-        kind = F.coalesce(*(F.when(match[kind] != "", kind) for kind in KINDS))
-        return F.struct(kind.alias("kind"), F.concat(*(match[kind] for kind in KINDS)).alias("mention"))
+    def described(mention: Column) -> Column:
+        # Only a secret is known by what stands before it rather than by its own shape.
+        kinds = (F.when(mention.rlike(f"^(?:{shape})$"), kind) for kind, shape in shapes.items())
+        return F.struct(F.coalesce(*kinds, F.lit("secret")).alias("kind"), mention.alias("mention"))
 
-    return F.transform(F.arrays_zip(*groups), described)
+    return F.transform(F.regexp_extract_all(text, pattern, 0), described)
