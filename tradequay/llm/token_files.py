@@ -17,9 +17,8 @@ from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
-from itertools import batched, chain
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -35,14 +34,13 @@ from tradequay.errors import ControlTotalError
 from tradequay.llm import stream_vbyte
 from tradequay.llm.batches import Batches, map_batches, offsets_of, pieces
 from tradequay.llm.documents import texts
-from tradequay.llm.words import Sequences, WordCoder
+from tradequay.llm.tokenizing import batch_encoder
 from tradequay.sources.scratch import materialize, scratch_dir
 
 BLOCK_TOKENS = 1 << 19
 
 _MAGIC = b"TQSVB001"
 _HEADER = struct.Struct("<8sQQ")
-_SPACING_PROBE = " One two\n\nthree,  four's\t5 ."
 
 
 def write_token_files(
@@ -99,26 +97,6 @@ def unpack_block(block: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return doc_ids, lengths.view("<i8"), stream_vbyte.decode(control, data, tokens)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str, dtype: np.dtype) -> Callable[[pa.Array], Sequences]:
-    """This worker's encoder. A tokenizer that drops white space is asked only once for each distinct word."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(strings: list[str]) -> Iterator[list[int]]:
-        for some in batched(strings, 2_000):
-            yield from (found.ids for found in tokenizer.encode_batch_fast(some, add_special_tokens=False))
-
-    def encode_whole(strings: pa.Array) -> Sequences:
-        ids = list(encode(strings.to_pylist()))
-        return Sequences(np.fromiter(chain.from_iterable(ids), dtype), offsets_of(list(map(len, ids))))
-
-    whole, *by_word = encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-    spans_words = any(len(token.content.split()) != 1 for token in tokenizer.get_added_tokens_decoder().values())
-    return WordCoder(encode, dtype) if whole == list(chain(*by_word)) and not spans_words else encode_whole
-
-
 def _as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int64)), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
@@ -130,7 +108,7 @@ def _from_binary(ids: pa.Array, dtype: np.dtype) -> np.ndarray:
 
 def _tokenize(definition: Broadcast, dtype: np.dtype, end_id: int, batches: Batches) -> Batches:
     for piece in pieces(batches, "text"):
-        ids, offsets = _encoder(definition.value, dtype)(piece["text"])
+        ids, offsets = batch_encoder(definition.value, dtype)(piece["text"])
         ended = _as_binary(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
         yield pa.record_batch({"doc_id": piece["doc_id"], "ids": ended})
 

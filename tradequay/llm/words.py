@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import chain, repeat
+from itertools import islice, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -44,12 +44,14 @@ def split_words(strings: pa.Array) -> tuple[Sequences, pa.Array]:
 class WordCoder:
     """Turns texts into integers word by word, and works out the integers of each distinct word only once.
 
-    Its memory is bounded: having seen ``max_words`` distinct words, it starts afresh.
+    Its memory is bounded: beyond ``max_words`` it forgets the half that it met last, which are the rarer words.
     """
 
     def __init__(self, code: Callable[[list[str]], Iterable[Sequence[int]]], dtype: type, max_words: int = 500_000):
-        self._code, self._dtype, self._max_words = code, dtype, max_words
-        self._forget()
+        self._code, self._max_words = code, max_words
+        self._slots: dict[str, int] = {}
+        self._characters = 0
+        self._values, self._offsets = np.empty(0, dtype), np.zeros(1, np.int64)
 
     def __call__(self, strings: pa.Array) -> Sequences:
         words, distinct = split_words(strings)
@@ -59,22 +61,26 @@ class WordCoder:
         return Sequences(self._values[ranges(starts[words.values], lengths)], offsets_of(lengths)[words.offsets])
 
     def _forget(self) -> None:
-        self._slots: dict[str, int] = {}
-        self._characters = 0
-        self._values, self._offsets = np.empty(0, self._dtype), np.zeros(1, np.int64)
+        self._slots = dict(islice(self._slots.items(), len(self._slots) // 2))
+        self._characters = sum(map(len, self._slots))
+        self._offsets = self._offsets[: len(self._slots) + 1]
+        self._values = self._values[: self._offsets[-1]]
 
     def _slots_of(self, words: list[str]) -> np.ndarray:
-        if max(len(self._slots), self._characters // 16) > self._max_words:
+        while max(len(self._slots), self._characters // 16) > self._max_words:
             self._forget()
         slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(slots < 0)
         slots[missing] = np.arange(len(missing)) + len(self._slots)
         unknown = [words[index] for index in missing.tolist()]
-        codes = list(self._code(unknown))
+        codes, ends = [], []
+        for word_codes in self._code(unknown):
+            codes += word_codes
+            ends.append(len(codes))
         self._slots.update(zip(unknown, slots[missing].tolist()))
         self._characters += sum(map(len, unknown))
-        self._offsets = np.append(self._offsets, len(self._values) + offsets_of(list(map(len, codes)))[1:])
-        self._values = np.append(self._values, np.fromiter(chain.from_iterable(codes), self._dtype))
+        self._offsets = np.append(self._offsets, len(self._values) + np.array(ends, np.int64))
+        self._values = np.append(self._values, np.array(codes, self._values.dtype))
         return slots
 
 
