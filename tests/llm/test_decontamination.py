@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from tests.helpers import bag, frame
 from tests.llm.helpers import ODD_TEXTS, by_id, documents, prose
 from tradequay.llm.decontamination import (
+    ITEMS_AT_ONCE,
     Tiling,
     contamination_report,
     drop_contaminated,
@@ -83,3 +84,9 @@ def test_rows_with_a_null_or_shared_id_are_judged_by_their_own_text(spark):
     docs = documents(spark, [(1, leak), (1, leak), (1, clean), (None, leak), (None, clean)])
     assert bag(drop_contaminated(docs, benchmark(spark, [leak]))) == bag([(1, clean), (None, clean)])
     assert bag(drop_contaminated(docs, benchmark(spark, []))) == bag(docs)
+
+
+def test_a_document_that_holds_the_whole_benchmark_is_charged_with_every_item(spark):
+    items = [prose(seed, 6) for seed in range(ITEMS_AT_ONCE + 20)]
+    report = contamination_report(documents(spark, [" ".join(items)]), benchmark(spark, items))
+    assert bag(report) == bag([(0, True, len(items), 0, 1.0, 1)])

@@ -30,11 +30,13 @@ from xxhash import xxh64_intdigest
 
 from tradequay.llm.batches import Batches, map_batches, pieces
 from tradequay.llm.documents import KEY_TYPE, document_key, keyed_texts, spare_name
+from tradequay.llm.hot_joins import spread_join
 from tradequay.llm.words import KarpRabin, Sequences, WordCoder
 from tradequay.sources.scratch import materialize
 
 MAX_FILTER_BITS = 28
 COMMON_SEED_PLACES = 8
+ITEMS_AT_ONCE = 256
 
 _UNSPACED = "぀-ヿ㐀-鿿"
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
@@ -139,7 +141,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: Tiling) -> DataFrame
     items = materialize(items, "benchmark")
     pairs = materialize(_promising_pairs(docs, items, settings), "tiling-pairs")
     named = items.select(F.col("key").alias("item"), F.struct(F.col("doc_id").alias("item_id"), "text").alias("entry"))
-    wanted = pairs.join(named, "item").groupBy("key").agg(F.collect_list("entry").alias("items"))
+    # A document may hold the whole benchmark, so it meets its items a bounded number at a time.
+    turn = F.floor(F.row_number().over(Window.partitionBy("key").orderBy("item")) / ITEMS_AT_ONCE)
+    entries = spread_join(pairs, named, "item", "key").withColumn("turn", turn)
+    wanted = entries.groupBy("key", "turn").agg(F.collect_list("entry").alias("items")).drop("turn")
     suspects = docs.join(pairs, "key", "left_semi").dropDuplicates(["key"]).join(wanted, "key")
     return map_batches(suspects, partial(_tile, settings), from_arrow_schema(_LEAKS).toDDL())
 
@@ -150,7 +155,8 @@ def _promising_pairs(docs: DataFrame, items: DataFrame, settings: Tiling) -> Dat
     all_seeds = materialize(map_batches(items, partial(_item_seeds, settings.min_match), schema), "benchmark-seeds")
     item_seeds = materialize(_without_common_seeds(all_seeds, settings), "telling-seeds")
     lookup = partial(_document_seeds, settings.min_match, _seed_filter(item_seeds))
-    shared = map_batches(docs, lookup, f"key {KEY_TYPE}, seed bigint").join(item_seeds, "seed")
+    doc_seeds = materialize(map_batches(docs, lookup, f"key {KEY_TYPE}, seed bigint"), "document-seeds")
+    shared = spread_join(doc_seeds, item_seeds, "seed", "key")
     reach = (F.count("*") * settings.min_match + F.max("spared_words")) / F.max("n_words")
     pairs = shared.groupBy("key", "item").agg(reach.alias("reach"))
     return pairs.where(F.col("reach") >= settings.min_coverage).drop("reach")

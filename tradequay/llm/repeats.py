@@ -26,6 +26,7 @@ from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from tradequay.llm.batches import Batches, map_batches, pieces, utf8_bytes, whole_groups
 from tradequay.llm.documents import KEY_TYPE, keyed_texts
+from tradequay.llm.hot_joins import spread_join
 from tradequay.llm.words import KarpRabin, split_words
 from tradequay.sources.scratch import materialize
 
@@ -142,7 +143,8 @@ def _suffixes(docs: DataFrame, anchors: DataFrame, settings: Repeats) -> DataFra
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("key", "at"), blocks))
     place = F.struct(block.alias("block"), (blocks > 1).alias("is_split"), "start", "at", "end")
     repeated = materialize(anchors.groupBy("anchor").count().where("count > 1"), "repeated-anchors")
-    places = anchors.join(repeated, "anchor").groupBy("key").agg(F.collect_set(place).alias("places"))
+    counted = spread_join(anchors, repeated, "anchor", ["key", "at"], sizes=repeated)
+    places = counted.groupBy("key").agg(F.collect_set(place).alias("places"))
     schema = f"key {KEY_TYPE}, block bigint, is_split boolean, at int, suffix string, before string"
     return map_batches(docs.join(places, "key"), spell, schema)
 

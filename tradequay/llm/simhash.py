@@ -26,6 +26,7 @@ from xxhash import xxh64_intdigest
 
 from tradequay.llm.batches import Batches, map_batches, offsets_of, ranges, utf8_bytes, whole_groups
 from tradequay.llm.documents import KEY_TYPE, document_key, keyed_texts, spare_name
+from tradequay.llm.hot_joins import spread_join
 from tradequay.operators.components import connected_components
 from tradequay.sources.scratch import materialize
 
@@ -57,14 +58,20 @@ def near_copy_groups(docs: DataFrame, settings: SimHash = SimHash()) -> DataFram
 
     Texts without a word have fingerprint 0 and link like any other. A group of only null ids has a null component.
     """
-    return _grouped(docs, settings).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+    rows = materialize(_fingerprinted(docs, settings), "simhash")
+    placed = materialize(_placed_fingerprints(rows, settings), "simhash-placed")
+    components = _components(placed)
+    names = components.select("component", F.col("first.doc_id").alias("component_id"))
+    named = spread_join(placed.select("fingerprint", "component"), names, "component", "fingerprint", sizes=components)
+    return spread_join(rows, named, "fingerprint", "key", sizes=placed).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """One row of each group: that with the least id, null ids coming last, and only once if it is repeated."""
     key = spare_name(docs, "key")
-    firsts = _grouped(docs, settings).where("key = first.key").select(F.col("key").alias(key))
-    return docs.withColumn(key, document_key()).join(firsts, key, "left_semi").dropDuplicates([key]).drop(key)
+    components = _components(_placed_fingerprints(_fingerprinted(docs, settings), settings))
+    firsts = components.select(F.col("first.key").alias(key))
+    return docs.withColumn(key, document_key()).dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -85,7 +92,7 @@ def near_links(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
     blocks = F.ceil(F.col("count") / settings.block_rows)
     own, other = F.pmod(F.xxhash64("fingerprint"), blocks), F.col("other_block")
     meetings = (
-        members.join(shared, "cell")
+        spread_join(members, shared, "cell", "fingerprint", sizes=shared)
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("fingerprint", F.xxhash64("cell", F.least(own, other), F.greatest(own, other)).alias("meeting"))
     )
@@ -93,16 +100,24 @@ def near_links(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
     return map_batches(gathered, partial(_link, settings.max_distance), "one bigint, other bigint")
 
 
-def _grouped(docs: DataFrame, settings: SimHash) -> DataFrame:
-    """Each row's ``doc_id``, ``key`` and ``fingerprint``, and the key and id of the ``first`` row of its group."""
+def _fingerprinted(docs: DataFrame, settings: SimHash) -> DataFrame:
     schema = f"doc_id bigint, key {KEY_TYPE}, fingerprint bigint"
-    hashed = map_batches(keyed_texts(docs), partial(_fingerprints, settings.shingle_words), schema)
-    rows = materialize(hashed, "simhash")
-    links = near_links(materialize(rows.select("fingerprint").distinct(), "simhash-distinct"), settings)
-    linked = connected_components(links, "one", "other").withColumnRenamed("node", "fingerprint")
-    placed = rows.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    firsts = placed.groupBy("component").agg(F.min(F.struct("key", "doc_id")).alias("first"))
-    return placed.join(materialize(firsts, "simhash-firsts"), "component")
+    return map_batches(keyed_texts(docs), partial(_fingerprints, settings.shingle_words), schema)
+
+
+def _placed_fingerprints(rows: DataFrame, settings: SimHash) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``component``, its ``count`` of rows and the ``first`` of them."""
+    measures = F.count("*").alias("count"), F.min(F.struct("key", "doc_id")).alias("first")
+    distinct = materialize(rows.groupBy("fingerprint").agg(*measures), "simhash-distinct")
+    linked = connected_components(near_links(distinct, settings), "one", "other")
+    placed = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return placed.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
+def _components(placed: DataFrame) -> DataFrame:
+    """Each ``component`` with its ``count`` of fingerprints and its ``first`` row."""
+    measures = F.count("*").alias("count"), F.min("first").alias("first")
+    return materialize(placed.groupBy("component").agg(*measures), "simhash-components")
 
 
 def _fingerprints(shingle_words: int, batches: Batches) -> Batches:

@@ -24,6 +24,7 @@ from xxhash import xxh64_intdigest
 
 from tradequay.llm.batches import Batches, map_batches, pieces
 from tradequay.llm.dom import Page
+from tradequay.llm.hot_joins import spread_join
 from tradequay.operators.aggregates import summarize
 from tradequay.sources.scratch import materialize
 
@@ -80,7 +81,8 @@ def site_style_trees(pages: DataFrame, settings: StyleTree = StyleTree()) -> Dat
     shared = nodes.where(F.col("pages") >= max(settings.min_pages, 2)).withColumns(importances)
     shared = materialize(shared.drop("layout_sharing", "text_sharing"), "style-nodes")
     hosts = shared.where("depth = 0").selectExpr("host", "pages AS host_pages")
-    judged = shared.join(hosts, "host").where(F.col("pages") >= settings.min_share * F.col("host_pages"))
+    is_common = F.col("pages") >= settings.min_share * F.col("host_pages")
+    judged = spread_join(shared, hosts, "host", "node").where(is_common)
     schema = f"{judged.schema.toDDL()}, importance double, branch_is_noise boolean, text_is_noise boolean"
     return judged.groupBy("host").applyInArrow(lambda tree: _judge(tree, settings), schema)
 
@@ -97,8 +99,9 @@ def extract_main_text(pages: DataFrame, settings: StyleTree = StyleTree()) -> Da
         branches="collect_list(node) FILTER (WHERE branch_is_noise)",
         texts="collect_list(node) FILTER (WHERE text_is_noise)",
     )
-    # Written out, its size is known: Spark broadcasts it if it is small, and else splits a large host's pages.
-    with_noise = _with_hosts(pages).join(materialize(noise, "style-noise"), "host", "left").drop("host")
+    # Written out, its size is known, so that no page is shuffled while it is small enough to broadcast.
+    noise = materialize(noise, "style-noise")
+    with_noise = spread_join(_with_hosts(pages), noise, "host", ["page_id", "url"], "left").drop("host")
     return map_batches(with_noise, _extract, "page_id bigint, url string, text string")
 
 

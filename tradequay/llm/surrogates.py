@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tradequay.errors import WarehouseError
 from tradequay.llm.documents import doc_id, document_key, let, total, whole_text, with_computed
 from tradequay.llm.entities import GIVEN_NAMES, HAN_SURNAMES, has_mention, mention_pattern, mentions
+from tradequay.llm.hot_joins import spread_join
 from tradequay.sources.scratch import materialize, materialize_measured
 
 MAX_DRAWS = 24
@@ -65,9 +66,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     split = materialize(split, "mentions")
     placed = split.select("key", F.posexplode("mentions")).select("key", "pos", "col.*")
     placed = placed.withColumn("value", _entity(F.col("kind"), F.col("mention")))
+    entities = materialize(placed.groupBy("kind", "value").count(), "entity-counts")
     written = _in_format_of(F.col("kind"), F.col("mention"), F.col("surrogate"))
     replacements = (
-        placed.join(assign_surrogates(placed, key), ["kind", "value"])
+        spread_join(placed, assign_surrogates(entities, key), ["kind", "value"], ["key", "pos"], sizes=entities)
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("pos", written.alias("text")))).text.alias("replacements"))
     )
