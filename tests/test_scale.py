@@ -87,6 +87,11 @@ def test_a_merge_shuffles_only_the_rows_that_its_delta_touches(spark):
     assert 0 < shuffled_rows(merged) < 100
 
 
+def test_a_merge_reuses_the_shuffle_that_picked_the_last_images(standalone):
+    delta = SITE_ORDER_HEADERS.compute(standalone, days=DayRange.single(standalone.day))
+    assert physical_plan(delta.groupBy("order_no").count()).count("Exchange hashpartitioning") == 1
+
+
 def test_the_gmv_report_reuses_the_partitioning_of_orders(standalone):
     assert physical_plan(standalone.table(GMV_BY_COUNTRY_MONTH)).count("Exchange hashpartitioning") <= 19
 

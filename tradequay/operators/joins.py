@@ -62,7 +62,7 @@ def split_by_key_filter(df: DataFrame, other: DataFrame, on: Names) -> tuple[Dat
     word, bit = f"shiftright({slot}, 6)", f"shiftleft(1L, int({slot} & 63))"
     bitmap = extend(other, _word=word).groupBy("_word").agg(F.expr(f"bit_or({bit})").alias("_bits"))
     tested, passes = extend(df, _word=word).join(F.broadcast(bitmap), "_word", "left"), f"(_bits & {bit} != 0) IS TRUE"
-    return tested.where(passes).select(df.columns), tested.where(f"NOT {passes}").select(df.columns)
+    return tested.where(passes).drop("_word", "_bits"), tested.where(f"NOT {passes}").drop("_word", "_bits")
 
 
 def match(fact: DataFrame, lookup: DataFrame, on: Names, match_nulls: bool = False) -> DataFrame:

@@ -33,8 +33,10 @@ def replace_keys(previous: DataFrame, fresh: DataFrame, key: str, keys: DataFram
 
 
 def _split_previous(previous: DataFrame, shape: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    added = {name: F.lit(None).cast(dtype) for name, dtype in shape.dtypes if name not in previous.columns}
-    return split_by_key_filter(previous.withColumns(added).select(shape.columns), keys, key)
+    if previous.columns != shape.columns:
+        added = {name: F.lit(None).cast(dtype) for name, dtype in shape.dtypes if name not in previous.columns}
+        previous = previous.withColumns(added).select(shape.columns)
+    return split_by_key_filter(previous, keys, key)
 
 
 def daily_changes(feed: DataFrame, key: str, days: DayRange) -> DataFrame:
@@ -44,12 +46,13 @@ def daily_changes(feed: DataFrame, key: str, days: DayRange) -> DataFrame:
     """
     dated = feed.where(falls_in("update_time", days) | (F.isnull("update_time") & falls_in("create_time", days)))
     dated = extend(dated, change_day=f"to_date({CHANGE_TIME})")
-    return pick_one(dated, [key, "change_day"], F.desc("change_id"))
+    # One day's images are shuffled by the key alone, which is how the merge needs them.
+    return pick_one(dated, key if _is_one_day(days) else [key, "change_day"], F.desc("change_id"))
 
 
 def fold_days(changes: DataFrame, key: str, days: DayRange) -> DataFrame:
     """What merging :func:`daily_changes` day by day would give, in one pass: each column's last non-null value."""
-    if days.bounded and days.first == days.last:
+    if _is_one_day(days):
         return changes.drop("change_day")
     latest = {
         name: f"max_by(`{name}`, change_day) FILTER (WHERE `{name}` IS NOT NULL)"
@@ -57,3 +60,7 @@ def fold_days(changes: DataFrame, key: str, days: DayRange) -> DataFrame:
         if name not in (key, "change_day")
     }
     return summarize(changes, key, **latest)
+
+
+def _is_one_day(days: DayRange) -> bool:
+    return days.bounded and days.first == days.last

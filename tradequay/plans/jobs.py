@@ -133,6 +133,8 @@ class Accumulating(Snapshot):
     def _write_days(self, run: Run, since: date, initial_loads: list[date], given: dict[str, Any]) -> None:
         table = run.stored(self.name)
         feed = given[self._feed_name] if self._feed_name in given else run.table(self.inputs[self._feed_name])
+        # The feed's files are listed once, so the digests and every day's rows come from the same ones.
+        given = given | {self._feed_name: feed}
         digests = day_digests(self._dated(feed, DayRange(last=run.day)))
         for day in DayRange(since, run.day):
             taken_in = {ds: digest for ds, digest in digests.items() if ds <= ds_of(day)}
