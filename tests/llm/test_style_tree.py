@@ -37,6 +37,20 @@ def test_a_hosts_template_is_learned_from_its_pages_alone(spark):
     assert alone.startswith("Welcome")
 
 
+def test_a_small_sections_template_is_removed_however_large_its_host_is(spark):
+    section = [unlabelled_page(number) for number in range(12)]
+    others = [prose(1_000 + number, 8) for number in range(1_500)]
+    rows = [("//shop.example", source) for source in [*section, *(f"<section>{text}</section>" for text in others)]]
+    articles = [f"{prose(n, 4)}\n\n{prose(100 + n, 40)}\n\n{prose(200 + n, 30)}" for n in range(12)]
+    assert extracted(spark, rows) == articles + others
+
+
+def test_importance_rises_through_every_level_of_a_deep_tree(spark):
+    rows = [("//deep.example", "<div>" * 64 + prose(number, 9)) for number in range(3)]
+    importances = {node.depth: node.importance for node in site_style_trees(pages(spark, rows)).collect()}
+    assert importances == pytest.approx({depth: 0.9 ** (64 - depth) for depth in range(65)})
+
+
 def test_importances_are_entropies_over_the_hosts_pages(spark):
     sources = [f"<h1>same</h1><div>{'ab'[n % 2]}</div><p>{prose(n, 9)}</p>{'<ul></ul>' * (n < 4)}" for n in range(8)]
     rows = [("//a.example", source) for source in sources]

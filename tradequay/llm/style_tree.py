@@ -8,8 +8,8 @@ template and are removed from each page.
 Entropy cannot tell an article from adverts or comments that differ on every page, and knows nothing about a host with
 a page or two. So what a page's own markup declares to be a menu, an advert and the like has no importance either.
 
-The merge is an aggregation by node, so a large host is spread like any other. Only the nodes that a fair share of a
-host's pages have meet in one task: at most ``1 / min_share`` times the nodes of its average page.
+Pages are merged and importances combined by aggregations on nodes, so no host's tree has to fit one task. Verdicts go
+back to a page by its *outline*, a hash of its set of nodes, so a page meets only those on its own nodes.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -26,7 +26,7 @@ from tradequay.llm.batches import Batches, map_batches, pieces
 from tradequay.llm.dom import Page
 from tradequay.llm.hot_joins import spread_join
 from tradequay.operators.aggregates import summarize
-from tradequay.sources.scratch import materialize
+from tradequay.sources.scratch import materialize, materialize_measured
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _SIGHTINGS = pa.schema(
@@ -34,21 +34,28 @@ _SIGHTINGS = pa.schema(
         "host": pa.string(),
         **dict.fromkeys(["node", "feature", "parent", "depth"], pa.int64()),
         "is_furniture": pa.bool_(),
-        **dict.fromkeys(["pages", "chars"], pa.int64()),
+        **dict.fromkeys(["outline", "pages", "chars"], pa.int64()),
+    }
+)
+_CANDIDATES = pa.schema(
+    {
+        "outline": pa.int64(),
+        **dict.fromkeys(["nodes", "parents", "block_nodes"], pa.list_(pa.int64())),
+        "in_article": pa.list_(pa.bool_()),
+        "text": pa.string(),
     }
 )
 
 
 @dataclass(frozen=True)
 class StyleTree:
-    """A node is judged if ``min_pages`` and ``min_share`` of its host's pages have it; rarer ones count as content.
+    """A node is judged if at least ``min_pages`` of its host's pages have it; rarer ones count as content.
 
     A branch is removed if its importance is under ``min_importance`` and it holds less than ``max_loss`` of the host's
     varying text. The more layouts a node has, the less its children count, by a factor of ``attenuation`` each.
     """
 
     min_pages: int = 3
-    min_share: float = 0.01
     min_importance: float = 0.3
     max_loss: float = 0.1
     attenuation: float = 0.9
@@ -56,10 +63,36 @@ class StyleTree:
 
 def site_style_trees(pages: DataFrame, settings: StyleTree = StyleTree()) -> DataFrame:
     """One row for each judged ``node`` of each ``host``, with its importances and what is noise: branch or own text."""
+    return _judge(_shared_nodes(_read_sightings(pages), settings), settings)
+
+
+def extract_main_text(pages: DataFrame, settings: StyleTree = StyleTree()) -> DataFrame:
+    """Each row's ``page_id``, ``url`` and main ``text``: its remaining blocks, joined by empty lines.
+
+    Null or empty ``html`` gives an empty text. A page whose ``url`` is null or names no host is judged by its markup
+    alone. Repeated rows each get their row, and a host whose pages are all alike loses nothing by that.
+    """
+    seen, keys = _read_sightings(pages), ["host", "outline"]
+    noise = _noise_by_outline(seen, _judge(_shared_nodes(seen, settings), settings))
+    sizes = materialize(summarize(seen.where("depth = 0"), keys, count="sum(pages)"), "outline-sizes")
+    schema = """page_id bigint, url string, host string, outline bigint, nodes array<bigint>, parents array<bigint>,
+        block_nodes array<bigint>, in_article array<boolean>, text string"""
+    # Pages without a host match nothing, so a stand-in key spreads them.
+    outline = F.expr("if(host = '', xxhash64(page_id, url), outline)")
+    candidates = map_batches(_with_hosts(pages), _candidates, schema).withColumn("outline", outline)
+    with_noise = spread_join(candidates, noise, keys, ["page_id", "url"], "left", sizes).drop(*keys)
+    return map_batches(with_noise, _extract, "page_id bigint, url string, text string")
+
+
+def _read_sightings(pages: DataFrame) -> DataFrame:
     schema = """host string, node bigint, feature bigint, parent bigint, depth bigint, is_furniture boolean,
-        pages bigint, chars bigint"""
+        outline bigint, pages bigint, chars bigint"""
     seen = map_batches(_with_hosts(pages).where("host != ''").select("host", "html"), _sightings, schema)
-    features = summarize(seen, _SIGHTINGS.names[:-2], n="sum(pages)", length="sum(chars)")
+    return materialize(seen, "style-sightings")
+
+
+def _shared_nodes(seen: DataFrame, settings: StyleTree) -> DataFrame:
+    features = summarize(seen, _SIGHTINGS.names[:-3], n="sum(pages)", length="sum(chars)")
     is_layout, is_text = "FILTER (WHERE depth IS NOT NULL)", "FILTER (WHERE depth IS NULL)"
     nodes = summarize(
         features,
@@ -79,30 +112,7 @@ def site_style_trees(pages: DataFrame, settings: StyleTree = StyleTree()) -> Dat
         "content": F.expr("coalesce(1 - try_divide(text_sharing, own_chars * ln(pages)), 0)"),
     }
     shared = nodes.where(F.col("pages") >= max(settings.min_pages, 2)).withColumns(importances)
-    shared = materialize(shared.drop("layout_sharing", "text_sharing"), "style-nodes")
-    hosts = shared.where("depth = 0").selectExpr("host", "pages AS host_pages")
-    is_common = F.col("pages") >= settings.min_share * F.col("host_pages")
-    judged = spread_join(shared, hosts, "host", "node").where(is_common)
-    schema = f"{judged.schema.toDDL()}, importance double, branch_is_noise boolean, text_is_noise boolean"
-    return judged.groupBy("host").applyInArrow(lambda tree: _judge(tree, settings), schema)
-
-
-def extract_main_text(pages: DataFrame, settings: StyleTree = StyleTree()) -> DataFrame:
-    """Each row's ``page_id``, ``url`` and main ``text``: its remaining blocks, joined by empty lines.
-
-    Null or empty ``html`` gives an empty text. A page whose ``url`` is null or names no host is judged by its markup
-    alone. Repeated rows each get their row, and a host whose pages are all alike loses nothing by that.
-    """
-    noise = summarize(
-        site_style_trees(pages, settings).where("branch_is_noise OR text_is_noise"),
-        "host",
-        branches="collect_list(node) FILTER (WHERE branch_is_noise)",
-        texts="collect_list(node) FILTER (WHERE text_is_noise)",
-    )
-    # Written out, its size is known, so that no page is shuffled while it is small enough to broadcast.
-    noise = materialize(noise, "style-noise")
-    with_noise = spread_join(_with_hosts(pages), noise, "host", ["page_id", "url"], "left").drop("host")
-    return map_batches(with_noise, _extract, "page_id bigint, url string, text string")
+    return shared.drop("layout_sharing", "text_sharing")
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
@@ -111,6 +121,10 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").cast("long"), "url", html.alias("html"), host.alias("host"))
 
 
+def _outline(page: Page) -> int:
+    return xxh64_intdigest(str(sorted({element.node for element in page.elements})).encode()) >> 1
+
+
 def _sightings(batches: Batches) -> Batches:
     """On how many pages each node has each layout, and each text. Texts that differ only in digits are the same."""
     for piece in pieces(batches, "html"):
@@ -119,9 +133,9 @@ def _sightings(batches: Batches) -> Batches:
             page, on_page, below = Page(html), Counter(), Counter()
             for element, text, _ in page.blocks:
                 wording = xxh64_intdigest(text.encode().translate(None, b"0123456789")) >> 1
-                on_page[host, element.node, wording, None, None, None] += len(text)
+                on_page[host, element.node, wording, None, None, None, None] += len(text)
                 below[element] += 0 if element.is_furniture else len(text)
-            first_of_node, branch_chars = {}, Counter()
+            first_of_node, branch_chars, outline = {}, Counter(), _outline(page)
             for element in reversed(page.elements):
                 first_of_node[element.node] = element
                 branch_chars[element.node] += below[element]
@@ -129,62 +143,129 @@ def _sightings(batches: Batches) -> Batches:
             for node, element in first_of_node.items():
                 layout = xxh64_intdigest(" ".join(element.children).encode()) >> 1
                 parent = element.parent and element.parent.node
-                on_page[host, node, layout, parent, element.depth, element.is_furniture] = branch_chars[node]
+                on_page[host, node, layout, parent, element.depth, element.is_furniture, outline] = branch_chars[node]
             pages.update(on_page.keys())
             chars.update(on_page)
         yield pa.record_batch([*zip(*pages), list(pages.values()), [chars[key] for key in pages]], _SIGHTINGS)
 
 
-def _judge(tree: pa.Table, settings: StyleTree) -> pa.Table:
-    """Combine one host's importances from the leaves up, with children weighed by their amounts of text."""
-    nodes = tree.to_pylist()
-    judged_chars, weighed, varying = Counter(), Counter(), Counter()
-    for node in sorted(nodes, key=lambda node: -node["depth"]):
-        key, parent, trust = node["node"], node["parent"], 0 if node["is_furniture"] else 1
-        rare_chars = max(node["branch_chars"] - trust * node["own_chars"] - judged_chars[key], 0)
-        own_varying = trust * node["content"] * node["own_chars"] + rare_chars
-        of_children = (own_varying + weighed[key]) / max(node["branch_chars"], 1)
-        damping = settings.attenuation ** node["layouts"] if judged_chars[key] or rare_chars else 1
-        node["importance"] = (1 - damping) * node["presentation"] + damping * of_children
-        varying[key] += own_varying
-        varying[parent] += varying[key]
-        judged_chars[parent] += node["branch_chars"]
-        weighed[parent] += node["importance"] * node["branch_chars"]
-
-    def is_noise(importance: float, varying_chars: float) -> bool:
-        return importance < settings.min_importance and round(varying_chars) < settings.max_loss * round(varying[None])
-
-    verdicts = {
-        "importance": [float(node["importance"]) for node in nodes],
-        "branch_is_noise": [is_noise(node["importance"], varying[node["node"]]) for node in nodes],
-        "text_is_noise": [
-            node["own_chars"] > 0 and is_noise(node["content"], node["content"] * node["own_chars"]) for node in nodes
-        ],
-    }
-    return pa.table({**dict(zip(tree.column_names, tree.columns)), **verdicts})
+def _judge(nodes: DataFrame, settings: StyleTree) -> DataFrame:
+    """Combine each host's importances from the leaves up, with children weighed by their amounts of text."""
+    nodes, extent = materialize_measured(nodes, "style-nodes", depth="coalesce(max(depth), 0)")
+    children = summarize(nodes, ["host", "parent"], judged_chars="sum(branch_chars)")
+    judged_chars, trusted_chars = F.coalesce("judged_chars", F.lit(0)), F.expr("if(is_furniture, 0, own_chars)")
+    rare_chars = F.greatest(F.col("branch_chars") - trusted_chars - judged_chars, F.lit(0))
+    own_varying = F.col("content") * trusted_chars + rare_chars
+    damping = F.when(judged_chars + rare_chars > 0, F.pow(F.lit(settings.attenuation), "layouts")).otherwise(1.0)
+    gain = damping / F.greatest("branch_chars", F.lit(1))
+    alone = nodes.join(children.withColumnRenamed("parent", "node"), ["host", "node"], "left").select(
+        *nodes.columns,
+        ((1 - damping) * F.col("presentation") + gain * own_varying).alias("importance"),
+        own_varying.alias("varying"),
+        gain.alias("gain"),
+    )
+    tree = _sum_branches(alone, extent.depth)
+    hosts = tree.where("depth = 0").selectExpr("host", "pages AS host_pages", "varying AS host_varying")
 
+    def is_noise(importance: str, varying_chars: str) -> Column:
+        is_little = F.rint(F.expr(varying_chars)) < settings.max_loss * F.rint("host_varying")
+        return (F.col(importance) < settings.min_importance) & is_little
 
-def _extract(batches: Batches) -> Batches:
+    return spread_join(tree, hosts, "host", "node").select(
+        *nodes.columns,
+        "host_pages",
+        "importance",
+        is_noise("importance", "varying").alias("branch_is_noise"),
+        ((F.col("own_chars") > 0) & is_noise("content", "content * own_chars")).alias("text_is_noise"),
+    )
+
+
+def _sum_branches(tree: DataFrame, depth: int) -> DataFrame:
+    """Add to each node its children's final ``varying``, and ``gain`` times their ``branch_chars * importance``.
+
+    Both sums are linear, so a node can pass what it has gathered straight to a distant ``ancestor``, with the
+    ``weight`` of the path between them. That distance doubles with each step: 5,000 unclosed tags take 13 steps.
+    """
+    keys = ["host", "ancestor"]
+    tree = materialize(tree.selectExpr("*", "parent AS ancestor", "double(branch_chars) AS weight"), "style-sums")
+    for steps_left in reversed(range(depth.bit_length())):
+        rising = tree.where("ancestor IS NOT NULL")
+        sums = summarize(rising, keys, count="count(*)", weighed="sum(weight * importance)", below="sum(varying)")
+        if steps_left:
+            sums = materialize(sums, "style-branches")
+            onward = tree.selectExpr("host", "node AS ancestor", "ancestor AS further", "gain * weight AS factor")
+            moved = spread_join(rising, onward, keys, "node", sizes=sums)
+            moved = moved.withColumns({"ancestor": F.col("further"), "weight": F.expr("weight * factor")})
+            tree = tree.where("ancestor IS NULL").unionByName(moved.drop("further", "factor"))
+        added = {
+            "importance": F.expr("importance + gain * coalesce(weighed, 0)"),
+            "varying": F.expr("varying + coalesce(below, 0)"),
+        }
+        tree = tree.join(sums.withColumnRenamed("ancestor", "node"), ["host", "node"], "left").withColumns(added)
+        tree = materialize(tree.drop("count", "weighed", "below"), "style-sums")
+    return tree
+
+
+def _noise_by_outline(seen: DataFrame, trees: DataFrame) -> DataFrame:
+    """The noisy ``branches`` and ``texts`` among the nodes of each ``host`` and ``outline``."""
+    members = materialize(seen.where("depth IS NOT NULL").select("host", "outline", "node").distinct(), "outlines")
+    noise = summarize(
+        spread_join(members, trees.where("branch_is_noise OR text_is_noise"), ["host", "node"], "outline"),
+        ["host", "outline"],
+        branches="collect_list(node) FILTER (WHERE branch_is_noise)",
+        texts="collect_list(node) FILTER (WHERE text_is_noise)",
+    )
+    # Written out, its size is known, so that no page is shuffled while it is small enough to broadcast.
+    return materialize(noise, "style-noise")
+
+
+def _candidates(batches: Batches) -> Batches:
     for piece in pieces(batches, "html"):
-        rows = zip(*(piece[name].to_pylist() for name in ("html", "branches", "texts")))
-        found = [_main_text(Page(html), set(branches or ()), set(texts or ())) for html, branches, texts in rows]
-        yield piece.select(["page_id", "url"]).append_column("text", pa.array(found, pa.string()))
+        found = [_candidate(Page(html)) for html in piece["html"].to_pylist()]
+        rows = piece.select(["page_id", "url", "host"])
+        for column, values in zip(_CANDIDATES, zip(*found)):
+            rows = rows.append_column(column, pa.array(values, column.type))
+        yield rows
+
 
+def _candidate(page: Page) -> tuple:
+    """A page's nodes, parents first, and the blocks that its markup does not rule out.
 
-def _main_text(page: Page, noisy_branches: set[int], noisy_texts: set[int]) -> str:
-    """The plain paragraphs of a declared article stay even where other pages have them too."""
-    for element in page.elements[1:]:
-        if element.parent.node in noisy_branches:
-            noisy_branches.add(element.node)
-    noisy = noisy_branches | noisy_texts
+    The plain paragraphs of a declared article are given no node, so they stay even where other pages have them too.
+    """
+    parents = {element.node: element.parent.node for element in page.elements[1:]}
     level = _article_level(page)
     blocks = [
         (element, text)
         for element, text, is_links in page.blocks
-        if element.furniture_level <= level and (element.is_article_prose or not (is_links or element.node in noisy))
+        if element.furniture_level <= level and (element.is_article_prose or not is_links)
     ]
+    return (
+        _outline(page),
+        list(parents),
+        list(parents.values()),
+        [None if element.is_article_prose else element.node for element, _ in blocks],
+        [element.in_article for element, _ in blocks],
+        "\n\n".join(text for _, text in blocks),
+    )
+
+
+def _extract(batches: Batches) -> Batches:
+    for piece in pieces(batches, "text"):
+        found = [_main_text(page) for page in piece.drop_columns(["page_id", "url"]).to_pylist()]
+        yield piece.select(["page_id", "url"]).append_column("text", pa.array(found, pa.string()))
+
+
+def _main_text(page: dict) -> str:
+    noisy = set(page["branches"] or ())
+    for node, parent in zip(page["nodes"], page["parents"]):
+        if parent in noisy:
+            noisy.add(node)
+    noisy.update(page["texts"] or ())
+    candidates = zip(page["block_nodes"], page["in_article"], page["text"].split("\n\n"))
+    blocks = [(in_article, text) for node, in_article, text in candidates if node not in noisy]
     everything = "\n\n".join(text for _, text in blocks)
-    article = "\n\n".join(text for element, text in blocks if element.in_article)
+    article = "\n\n".join(text for in_article, text in blocks if in_article)
     # A declared article with very little of the text is a teaser beside the real one.
     return article if 5 * len(article) >= len(everything) else everything
 
