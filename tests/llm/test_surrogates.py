@@ -31,10 +31,13 @@ STORIES = [
     "请联系王先生，电话13812345678。",
     'token = "0123456789abcdef0123456789abcdef" and password: hunter2hunter2',
 ]
+AFTER_LATIN_LETTERS = ["CEO王先生", "CEO王先生和王女士"]
+QUOTED_SECRETS = ['password = "correcthorse battery"', "secret: 'Correcthorse, battery'"]
 CLEAN = [
     *ODD_TEXTS,
     "Version 1.2.3.4.5 of 2026-01-02 at 10:20:30 costs 1,234.56. Maria sings. The token is valid.",
     "Ask Dr. Watson2000 about it.",
+    'The sign says "everything must go". 这位先生',
 ]
 
 
@@ -47,7 +50,7 @@ def shape(text: str) -> list[str]:
 
 @pytest.fixture(scope="module")
 def rewritten(spark) -> dict:
-    texts = [*MENTIONS, *STORIES, *CLEAN, f"{prose(0, 40_000)} (984) 555-0127."]
+    texts = [*MENTIONS, *STORIES, *AFTER_LATIN_LETTERS, *QUOTED_SECRETS, *CLEAN, f"{prose(0, 40_000)} (984) 555-0127."]
     rows = by_id(replace_personal_data(documents(spark, texts), "first key"))
     return {text: rows[number] for number, text in enumerate(texts)}
 
@@ -87,6 +90,19 @@ def test_names_keep_their_gender_script_and_references(rewritten):
     assert re.fullmatch(f"请联系[{HAN_SURNAMES.replace('王', '')}]先生，电话(?!13812345678)1[0-9]{{10}}。", han)
 
 
+def test_a_chinese_surname_is_replaced_right_after_a_latin_letter(rewritten):
+    surname = rewritten[STORIES[2]].text[3]
+    expected = [(text.replace("王", surname), text.count("王"), "name") for text in AFTER_LATIN_LETTERS]
+    assert [rewritten[text][1:] for text in AFTER_LATIN_LETTERS] == expected
+
+
+@pytest.mark.parametrize("text", QUOTED_SECRETS)
+def test_a_quoted_secret_may_start_with_a_plain_word(rewritten, text):
+    row = rewritten[text]
+    assert (row.kinds, row.n_entities, shape(row.text)) == ("secret", 1, shape(text))
+    assert "correcthorse" not in row.text.lower()
+
+
 def test_secrets_go_but_their_labels_stay(rewritten):
     pattern = r'token = "(?!0123)[0-9a-f]{32}" and password: (?!hunter)\w{14}'
     assert re.fullmatch(pattern, rewritten[STORIES[3]].text)

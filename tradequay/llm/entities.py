@@ -52,35 +52,37 @@ _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split
 _NAME_WORD = r"\p{Lu}(?:'\p{Lu})?\p{Ll}[\p{Ll}\p{Lu}]*+"
 _FULL_NAME = f"(?:(?:{_GIVEN}) ){{0,3}}{_NAME_WORD}(?:-{_NAME_WORD})?"
 _PERSON = rf"(?=\p{{L}}{{2,12}}+\.? \p{{Lu}})(?:(?:{TITLES}) |(?=(?:{_GIVEN}) {_NAME_WORD}))({_FULL_NAME})"
-_HAN_NAME = f"[{HAN_SURNAMES}](?={HAN_TITLES})"
-_ANY_SHAPE = f"(?:{'|'.join(SHAPES.values())}){_END}"
+# One range rules out other scripts before the surnames are tried one by one.
+_HAN_NAME = f"[{min(HAN_SURNAMES)}-{max(HAN_SURNAMES)}](?<=[{HAN_SURNAMES}])(?={HAN_TITLES})"
+_ANY_SHAPE = f"({'|'.join(SHAPES.values())}){_END}"
 
 # Most places are ruled out at once: those within a word, and those where a plain word starts. Java tests letters that
-# are listed one by one much faster than ranges or properties.
+# are listed one by one much faster than ranges or properties. After a quote, even a plain word can be a secret.
+_QUOTED = """(?<=["'])"""
 _SMALL = ascii_lowercase + "".join(filter(str.islower, map(chr, range(0xDF, 0x100))))
-_CANDIDATE = rf"(?<![{ascii_letters}{_SMALL}])(?![{_SMALL}]*+[.,]?\s)"
-_SHAPED = rf"(?![{ascii_letters}{_SMALL}]{{1,19}}+[.,]?\s){_ANY_SHAPE}"
+_CANDIDATE = rf"(?<![{ascii_letters}{_SMALL}])(?:(?![{_SMALL}]*+[.,]?\s)|{_QUOTED})"
+_SHAPED = rf"(?:(?![{ascii_letters}{_SMALL}]{{1,19}}+[.,]?\s)|{_QUOTED}){_ANY_SHAPE}"
 
 
 def has_mention(text: Column) -> Column:
-    return text.rlike(f"{_CANDIDATE}(?:{_HAN_NAME}|{_START}(?:{_SHAPED}|{_PERSON}))")
+    return text.rlike(f"{_HAN_NAME}|{_CANDIDATE}{_START}(?:{_SHAPED}|{_PERSON})")
 
 
 def mention_pattern(text: Column) -> Column:
-    """The pattern of every mention in this text."""
+    """The pattern of every mention in this text. Its one group holds any mention but a name."""
     people = F.regexp_extract_all(text, F.lit(_CANDIDATE + _START + _PERSON), 1)
     names = F.array_distinct(F.flatten(F.transform(people, lambda person: F.split(person, "[ -]"))))
     alternatives = F.concat_ws("|", F.lit(_SHAPED), names)
-    return F.concat(F.lit(f"{_CANDIDATE}(?:{_HAN_NAME}|{_START}(?:"), alternatives, F.lit(f"){_END})"))
+    return F.concat(F.lit(f"{_HAN_NAME}|{_CANDIDATE}{_START}(?:"), alternatives, F.lit(f"){_END}"))
 
 
 def mentions(text: Column, pattern: Column) -> Column:
     """The ``kind`` and the wording, ``mention``, of each match of :func:`mention_pattern`, in order."""
-    shapes = SHAPES | {"name": f"{_NAME_WORD}|[{HAN_SURNAMES}]"}
 
-    def described(mention: Column) -> Column:
+    def described(mention: Column, shaped: Column) -> Column:
         # Only a secret is known by what stands before it rather than by its own shape.
-        kinds = (F.when(mention.rlike(f"^(?:{shape})$"), kind) for kind, shape in shapes.items())
-        return F.struct(F.coalesce(*kinds, F.lit("secret")).alias("kind"), mention.alias("mention"))
+        kinds = (F.when(mention.rlike(f"^(?:{shape})$"), kind) for kind, shape in SHAPES.items())
+        kind = F.coalesce(F.when(shaped == "", "name"), *kinds, F.lit("secret"))
+        return F.struct(kind.alias("kind"), mention.alias("mention"))
 
-    return F.transform(F.regexp_extract_all(text, pattern, 0), described)
+    return F.zip_with(F.regexp_extract_all(text, pattern, 0), F.regexp_extract_all(text, pattern, 1), described)
