@@ -20,6 +20,7 @@ DOCUMENT_JOBS = [
     queries.licence_notices,
     queries.repeated_passages,
     queries.quality_scores,
+    queries.byte_pair_round_trip,
 ]
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string",

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tradequay.sources.folders import Folder
 from tradequay.sources.scratch import scratch_dir
@@ -41,7 +42,7 @@ def supply_workers(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
-def map_batches(df: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a step of this package. Workers are reused, so each task hands its free memory back."""
 
     def task(batches: Batches) -> Batches:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradequay.llm.byte_pairs import ID_TYPE, Vocabulary, encode_and_decode
 from tradequay.llm.decontamination import contamination_report
 from tradequay.llm.documents import labelled_sample
 from tradequay.llm.domains import DomainClassifier, fit_domain_classifier
@@ -20,6 +21,7 @@ from tradequay.llm.simhash import near_copy_groups
 from tradequay.llm.style_tree import extract_main_text
 from tradequay.llm.surrogates import replace_personal_data
 from tradequay.llm.token_files import read_token_files, write_token_files
+from tradequay.llm.vector_codes import compress_vectors, with_group_errors
 from tradequay.sources.scratch import scratch_dir
 
 SURROGATE_KEY_SETTING = "spark.tradequay.surrogateSecret"
@@ -28,6 +30,7 @@ TRIAL_SURROGATE_KEY = "trial"
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+BYTE_PAIR_FILE = "byte_bpe_50k.json"
 
 LANGUAGE_MIXTURE = Mixture({"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15})
 MAX_DOMAIN_EXAMPLES = 20_000
@@ -133,3 +136,26 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     model = fit_rule_ensemble(docs, read_table(spark, source_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def byte_pair_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of byte-pair ids, and the digests of those and of the text that they decode to."""
+    vocabulary = Vocabulary.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_PAIR_FILE))
+    return encode_and_decode(read_table(spark, source_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.expr(f"octet_length(ids) div {ID_TYPE.itemsize}").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every usable embedding's code in hexadecimal, what it loses by that, and what its label's vectors lose in all."""
+    compressed = compress_vectors(read_table(spark, source_dir, "embeddings"), keep=["vec_id", "label"])
+    return with_group_errors(compressed.codes, "label", "label_error").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(compressed.codebooks_sha256()).alias("codebooks_sha256"),
+    )

@@ -47,14 +47,20 @@ class WordCoder:
     Its memory is bounded: beyond ``max_words`` it forgets the half that it met last, which are the rarer words.
     """
 
-    def __init__(self, code: Callable[[list[str]], Iterable[Sequence[int]]], dtype: type, max_words: int = 500_000):
-        self._code, self._max_words = code, max_words
+    def __init__(
+        self,
+        code: Callable[[list[str]], Iterable[Sequence[int]]],
+        dtype: type,
+        max_words: int = 500_000,
+        split: Callable[[pa.Array], tuple[Sequences, pa.Array]] = split_words,
+    ):
+        self._code, self._max_words, self._split = code, max_words, split
         self._slots: dict[str, int] = {}
         self._characters = 0
         self._values, self._offsets = np.empty(0, dtype), np.zeros(1, np.int64)
 
     def __call__(self, strings: pa.Array) -> Sequences:
-        words, distinct = split_words(strings)
+        words, distinct = self._split(strings)
         slots = self._slots_of(distinct.to_numpy(zero_copy_only=False).tolist())
         starts = self._offsets[slots]
         lengths = (self._offsets[slots + 1] - starts)[words.values]
