@@ -10,7 +10,8 @@ from tests.helpers import bag, frame, session_settings
 from tradequay import masks
 from tradequay.operators.components import connected_components
 from tradequay.operators.hierarchy import ancestor_closure, measure_trees, trace_roots
-from tradequay.operators.lookups import contained_name, range_lookup
+from tradequay.operators.lookups import contained_name
+from tradequay.operators.ranges import range_lookup
 from tradequay.operators.redaction import MaskRule, redact
 from tradequay.operators.sequences import sequence_events, sequence_in_blocks
 

@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from tradequay.functions.columns import Expr, as_column
 from tradequay.functions.defaults import MONEY
+from tradequay.operators.aggregates import summarize
 from tradequay.operators.joins import enrich, match
 from tradequay.operators.ranking import pick_one
-from tradequay.operators.shaping import conform, extend
+from tradequay.operators.shaping import extend
 
-# The address space is cut into cells of 2^12, 2^20 and 2^28 addresses. A range uses the finest of these grids in
-# which it covers at most 257 cells.
-_CELL_BITS = (12, 20, 28)
-_LAST_ADDRESS = 2**32 - 1
+_GRAM_LENGTH = 4
 
 
 def resolve_alias(
@@ -40,45 +38,28 @@ def convert_currency(df: DataFrame, rates: DataFrame, currency: str, /, **amount
     return extend(rated, **converted).drop("ccy_cd")
 
 
-def range_lookup(df: DataFrame, address: str, ranges: DataFrame) -> DataFrame:
-    """Attach the range with ``start_ip <= address <= end_ip``; the greatest start wins, then ``range_id``.
-
-    Only distinct addresses are looked up, and each is compared only with the ranges that touch its grid cell. Of
-    the ranges that cover the same part of a cell only the winner is kept. So the work is multiplied neither by a
-    shared address, nor by a very wide range, nor by many copies of a range.
-    """
-    clipped = extend(
-        ranges.where("start_ip <= end_ip"), _low="greatest(start_ip, 0)", _high=f"least(end_ip, {_LAST_ADDRESS})"
-    ).where("_low <= _high")
-    grid = F.coalesce(*(F.when(F.expr(f"_high - _low < {256 << bits}"), bits) for bits in _CELL_BITS))
-    cells = F.explode(F.expr("sequence(shiftright(_low, _bits), shiftright(_high, _bits))"))
-    pieces = extend(
-        clipped.withColumn("_bits", grid).withColumn("_cell", cells),
-        _low="greatest(_low, shiftleft(_cell, _bits))",
-        _high="least(_high, shiftleft(_cell + 1, _bits) - 1)",
-    )
-    precedence = F.desc("start_ip"), F.desc("range_id")
-    indexed = pick_one(pieces, ["_bits", "_low", "_high"], *precedence)
-
-    # A cell of the finest grid holds at most 4,096 distinct addresses, however many rows share them.
-    probes = df.select(address).dropna().distinct().withColumn("_bits", F.explode(F.lit(list(_CELL_BITS))))
-    probes = extend(probes, _cell=f"shiftright({address}, _bits)")
-    containing = match(probes, indexed, ["_bits", "_cell"]).where(f"{address} BETWEEN _low AND _high")
-    best = pick_one(containing, address, *precedence)
-    return enrich(df, best.select(address, *ranges.columns), address)
+def contained_name(df: DataFrame, text: str, names: DataFrame, *order: Column | str) -> DataFrame:
+    """Attach the first row of ``names``, by ``order``, whose non-empty ``name`` occurs in the text."""
+    found = name_candidates(df, text, names).where(f"contains({text}, name)")
+    return enrich(df, pick_one(match(found, names, "name"), text, *order), text)
 
 
-def contained_name(df: DataFrame, text: str, names: DataFrame, *order: Column | str) -> DataFrame:
-    """Attach the first row of ``names``, by ``order``, whose non-empty ``name`` occurs in the text.
+def name_candidates(df: DataFrame, text: str, names: DataFrame) -> DataFrame:
+    """The pairs of a distinct text and a ``name`` that it may contain.
 
-    Only distinct texts are searched, and each only for the names whose first two characters it holds.
+    A name is indexed under the one run of four of its characters that the fewest names have, or whole if it is shorter.
+    So what names have in common, such as a prefix, makes no candidates.
     """
-    starts = f"i -> array(substring({text}, i, 1), substring({text}, i, 2))"
-    grams = F.expr(f"array_distinct(flatten(transform(sequence(1, length({text})), {starts})))")
-    probes = conform(df.select(text).where(f"{text} != ''").distinct(), text, _gram=F.explode(grams))
-    indexed = extend(names.where("name != ''"), _gram="left(name, 2)")
-    found = match(probes, indexed, "_gram").where(f"contains({text}, name)").drop("_gram")
-    return enrich(df, pick_one(found, text, *order), text)
+
+    def grams(value: str, length: str) -> str:
+        return f"transform(sequence(0, greatest(length({value}) - {length}, 0)), i -> substr({value}, i + 1, {length}))"
+
+    distinct = names.select("name").where("name != ''").distinct()
+    offers = extend(distinct, _gram=f"explode(array_distinct({grams('name', str(_GRAM_LENGTH))}))")
+    index = pick_one(match(offers, summarize(offers, "_gram", _names="count(*)"), "_gram"), "name", "_names", "_gram")
+    held = f"array_distinct(flatten(transform(sequence(1, {_GRAM_LENGTH}), n -> {grams(text, 'n')})))"
+    probes = extend(df.select(text).where(f"{text} != ''").distinct(), _gram=f"explode({held})")
+    return match(probes, index, "_gram").select(text, "name")
 
 
 def refresh_lookup(

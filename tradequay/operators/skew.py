@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tradequay.functions.columns import Expr, as_column
 from tradequay.operators.aggregates import summarize
+from tradequay.operators.sketches import FINEST_SHARE, heavy_hitters
 
 HOT_KEY_ROWS_SETTING = "spark.tradequay.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
@@ -23,17 +24,13 @@ Step = Callable[[DataFrame], DataFrame]
 def hot_keys(df: DataFrame, key: str) -> list:
     """All non-null keys with more rows than the setting allows and than an eighth of an average shuffle partition.
 
-    So there are fewer than eight for each partition, whatever the data. This only chooses how a key's rows are
-    processed, never which rows are.
+    So there are under ten for each partition, whatever the data. This only chooses how a key's rows are processed,
+    never which rows are.
     """
     settings = df.sparkSession.conf
     least = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     parts = _HOT_KEYS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    keyed = df.where(F.isnotnull(key))
-    # No key outside the largest ``parts`` can hold more than that part of the rows.
-    largest = keyed.groupBy(key).count().where(F.col("count") > least).orderBy(F.desc("count"), key).take(parts)
-    total = keyed.count() if largest else 0
-    return [value for value, rows in largest if rows * parts > total]
+    return [value for value, rows in heavy_hitters(df, key, min(parts, FINEST_SHARE)).items() if rows > least]
 
 
 @dataclass(frozen=True)

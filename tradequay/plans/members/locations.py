@@ -12,7 +12,8 @@ from tradequay.functions.network import ipv4_number, is_private_ip
 from tradequay.functions.text import contains_any, is_blank, non_empty
 from tradequay.operators.aggregates import summarize
 from tradequay.operators.joins import enrich, mark_exists
-from tradequay.operators.lookups import contained_name, range_lookup, refresh_lookup
+from tradequay.operators.lookups import contained_name, refresh_lookup
+from tradequay.operators.ranges import range_lookup
 from tradequay.operators.ranking import leaderboard
 from tradequay.operators.shaping import conform, extend, stack
 from tradequay.plans.jobs import Cache, Snapshot
