@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         # Tests run many plans over few rows, for which the JVM's optimizing compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     }
     session = build_session("local[*]", settings)

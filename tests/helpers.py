@@ -82,8 +82,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def data_files(folder: str | Path) -> dict[str, int]:
-    """Every data file below a folder with its modification time, to tell what a job rewrote."""
-    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+    """Every data file that a reader of the folder sees, with its modification time, to tell what a job rewrote."""
+    files = {path.relative_to(folder): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+    return {str(path): time for path, time in files.items() if not any(part.startswith("_") for part in path.parts)}
 
 
 def days_changed(before: dict[str, int], after: dict[str, int]) -> set[str]:

@@ -11,7 +11,7 @@ from tests.helpers import assert_same_table, data_files, days_changed, physical_
 from tradequay.cli import main
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.operators.redaction import MaskRule
-from tradequay.plans.jobs import Increment
+from tradequay.plans.incremental import Increment
 from tradequay.plans.runs import Run
 from tradequay.plans.statements import statement, statement_names
 from tradequay.plans.warehouse import JOBS

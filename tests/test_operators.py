@@ -152,6 +152,6 @@ def test_redaction_check_counts_rows_that_still_match(spark):
 
 def test_counts_must_agree_for_each_day_and_not_just_in_total(spark):
     read = frame(spark, "ds string", [("1",), ("2",)])
-    profiling.require_equal_counts(read, read, "ds")
+    profiling.require_counts(profiling.counts_by(read, "ds"), read, "ds")
     with pytest.raises(ControlTotalError):
-        profiling.require_equal_counts(read, frame(spark, "ds string", [("1",), ("1",)]), "ds")
+        profiling.require_counts(profiling.counts_by(read, "ds"), frame(spark, "ds string", [("1",), ("1",)]), "ds")

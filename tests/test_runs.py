@@ -10,7 +10,8 @@ from tests.helpers import at, bag, data_files, days_changed, frame, source_rows
 from tradequay.days import DayRange
 from tradequay.errors import ControlTotalError, MissingTableError, RunFailedError, WarehouseError
 from tradequay.plans.clickstream.landing import LANDED_EVENTS
-from tradequay.plans.jobs import Increment, Snapshot, Stored, Whole
+from tradequay.plans.incremental import Increment
+from tradequay.plans.jobs import Snapshot, Stored, Whole
 from tradequay.plans.members.locations import ADDRESS_CACHE, RANGE_PLACES
 from tradequay.plans.orders.history import STATE_CHANGES, STATUS_HISTORY
 from tradequay.plans.orders.operations import LINE_MILESTONES, OPERATION_LOG

@@ -9,7 +9,10 @@ from tests.helpers import bag, physical_plan, session_settings, shuffled_rows
 from tradequay.config import DEFAULT_CONFIG
 from tradequay.days import DayRange
 from tradequay.operators import joins
+from tradequay.operators.lookups import contained_name, name_candidates
+from tradequay.operators.ranges import range_lookup
 from tradequay.operators.ranking import pick_one, quota_sample
+from tradequay.operators.sketches import heavy_hitters
 from tradequay.operators.skew import HOT_KEY_ROWS_SETTING, SaltedGroups, hot_keys
 from tradequay.operators.snapshots import merge_snapshot
 from tradequay.plans.marts.gmv import SITE_GMV
@@ -18,7 +21,9 @@ from tradequay.plans.orders.site import SITE_ORDER_HEADERS
 from tradequay.plans.parcels.allocation import FEE_ALLOCATION
 from tradequay.plans.reports.sales import GMV_BY_COUNTRY_MONTH
 from tradequay.plans.runs import StandaloneRun
+from tradequay.plans.tracking.profiles import build_feed_day_profile
 from tradequay.plans.tracking.scans import CLEAN_SCANS, WAYBILL_ATTRIBUTES, WAYBILLS, build_clean_scans
+from tradequay.sources import raw
 
 ROWS = 300_000
 
@@ -141,3 +146,35 @@ def test_a_report_reads_only_the_columns_it_needs(spark, standalone):
         read = " ".join(re.findall(r"ReadSchema: (.*)", physical_plan(standalone.table(SITE_GMV))))
     assert "write_price" in read
     assert not re.search("extend_field|goods_name|links|packages|declarations|tracks", read)
+
+
+@pytest.mark.parametrize("one_in", [64, 2_000])
+def test_a_sketch_finds_every_frequent_key_among_far_more_than_it_has_counters(spark, one_in):
+    rows = spark.range(0, 400_000, 1, 7).selectExpr("string(if(id % 2 = 0, id, 400000 div id)) AS k")
+    exact = dict(rows.groupBy("k").count().where("count > 1").collect())
+    found, share = heavy_hitters(rows, "k", one_in), 400_000 / one_in
+    assert found.keys() >= {key for key, count in exact.items() if count > share} != set()
+    assert all(exact[key] <= count <= exact[key] + share / 5 for key, count in found.items())
+    assert heavy_hitters(rows.where("k = ''"), "k", one_in) == {}
+
+
+def test_nested_ranges_cost_no_more_than_separate_ones(spark):
+    count, middle = 100_000, 2**31 + 12_345
+    ranges = spark.range(count).selectExpr(f"{middle} - 7 * id start_ip", f"{middle} + 3 * id end_ip", "id range_id")
+    addresses = spark.range(middle - 710_000, middle + 310_000, 51).toDF("ip")
+    found = range_lookup(addresses, "ip", ranges).select("ip", "range_id")
+    innermost = {ip: max(-((ip - middle) // 7), -((middle - ip) // 3)) for (ip,) in addresses.collect()}
+    assert dict(found.collect()) == {ip: number if number < count else None for ip, number in innermost.items()}
+    assert shuffled_rows(found) < 40 * count
+
+
+def test_names_with_one_prefix_give_a_text_few_candidates(spark):
+    names = spark.range(100_000).selectExpr("'District of ' || left(md5(string(id)), 8) AS name", "id")
+    texts = names.where("id % 200 = 0").selectExpr("'near ' || name || ' town' AS text", "id AS wanted")
+    assert name_candidates(texts, "text", names).count() < 15 * 500
+    assert contained_name(texts, "text", names, "id").where("id = wanted").count() == 500
+
+
+def test_a_profile_takes_all_its_measures_from_one_scan(spark, odd_dir):
+    profiled = build_feed_day_profile(raw.TRACK_POINTS.read(spark, odd_dir))
+    assert physical_plan(profiled).count("FileScan") == 1

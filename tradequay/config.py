@@ -43,6 +43,10 @@ class RunConfig:
     """The raw tables that are delivered as ``orc`` or ``json`` rather than Parquet."""
     file_format: str = "parquet"
     """The format of warehouse tables: ``parquet`` or ``orc``."""
+    bucket_count: int | None = None
+    """The buckets of the snapshots that are stored by their order's key; by default, the shuffle partitions."""
+    database: str | None = None
+    """Where in the session's catalog tables are registered; by default, in its current database."""
     bootstrap_merge_days: int = 3
     """A new accumulating snapshot is loaded up to this many days before the run date, then merged day by day."""
     batches_per_compaction: int = 100

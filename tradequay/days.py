@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -43,3 +43,15 @@ class DayRange:
 
 
 ALL_DAYS = DayRange()
+
+
+def covering_ranges(keys: Iterable[str], most: int) -> list[DayRange]:
+    """At most so many ranges that hold all the named days, leaving out the widest gaps between them."""
+    try:
+        days = sorted(set(map(date.fromisoformat, keys)))
+    except ValueError:
+        return [ALL_DAYS]
+    gaps = [place for place in range(1, len(days)) if days[place] - days[place - 1] > ONE_DAY]
+    cuts = sorted(sorted(gaps, key=lambda place: days[place - 1] - days[place])[: most - 1])
+    spans = [(days[start], days[end - 1]) for start, end in zip([0, *cuts], [*cuts, len(days)]) if days]
+    return [DayRange(first, None if last == date.max else last) for first, last in spans]

@@ -17,6 +17,10 @@ class ControlTotalError(WarehouseError):
     """What was written does not add up to what was read."""
 
 
+class SchemaChangeError(WarehouseError):
+    """Rows are offered to a table in a type that cannot hold what the table has stored."""
+
+
 class RunFailedError(WarehouseError):
     """Some jobs of a run failed; the jobs that need their tables were not started."""
 

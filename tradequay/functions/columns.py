@@ -28,3 +28,8 @@ def aliased(columns: Mapping[str, Expr]) -> list[Column]:
         F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
         for name, value in columns.items()
     ]
+
+
+def sql_text(value: str) -> str:
+    """Any text as a SQL literal. Spark would replace ``${name}`` by a setting's value even within quotes."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"

@@ -1,46 +1,41 @@
-"""Telling from the data alone which days have changed since a table was written, however long ago they are."""
+"""Digests that tell from the data alone which days have changed, however long ago they are."""
 
 from __future__ import annotations
 
-import json
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from tradequay.functions.columns import Names
+from tradequay.functions.payloads import json_text
 from tradequay.operators.aggregates import summarize
-from tradequay.sources.folders import Folder
 
-_DIGEST_FILE = "_digests.json"
+Digests = dict[str, list[int]]
+"""For each day with rows, their number and a checksum. Their order doesn't matter, but repeats and nulls do."""
 
-Digests = dict[str, str]
-"""For each day with rows, their number and a checksum. It has one entry per partition, whatever the rows."""
 
+def row_hash(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """Spark's own hash skips nulls, so it would not see a value move to an empty neighbour."""
+    flat = (F.col(name) if isinstance(rows.schema[name].dataType, AtomicType) else json_text(name) for name in columns)
+    return F.xxhash64(*flat, *map(F.isnull, columns))
 
-def day_digests(rows: DataFrame) -> Digests:
-    """Digest rows that have a ``ds``, in one scan. Their order doesn't matter, but repeats and nulls do."""
-    # Spark's hash skips nulls, so it would not see a value move to an empty neighbour.
-    parts = (
-        part
-        for field in rows.schema
-        for value in [F.col(field.name)]
-        for part in (value if isinstance(field.dataType, AtomicType) else value.cast("string"), value.isNull())
-    )
-    hashed = rows.select("ds", F.xxhash64(*parts).cast("decimal(20,0)").alias("hash"))
-    return dict(summarize(hashed, "ds", digest="count(*) || ':' || sum(hash)").collect())
 
+def digest_parts(hashed: DataFrame, by: Names) -> DataFrame:
+    """Each group's ``row_cnt`` and the ``checksum`` of its rows' ``hash``. Both add up over groups."""
+    return summarize(hashed, by, row_cnt="count(*)", checksum="sum(CAST(hash AS decimal(28)))")
 
-def changed_days(before: Digests, now: Digests) -> set[str]:
-    return {ds for ds, _ in before.items() ^ now.items()}
 
+def sum_digests(parts: DataFrame) -> Digests:
+    """Add up :func:`digest_parts` that have a ``ds``. The result has one entry per partition, whatever the rows."""
+    days = summarize(parts.where("ds IS NOT NULL"), "ds", row_cnt="sum(row_cnt)", checksum="sum(checksum)")
+    return {ds: [row_cnt, int(checksum)] for ds, row_cnt, checksum in days.collect()}
 
-def record_digests(folder: Folder, digests: Digests) -> None:
-    folder.write_text(_DIGEST_FILE, json.dumps(digests, sort_keys=True))
 
+def day_digests(rows: DataFrame) -> Digests:
+    return sum_digests(digest_parts(rows.select("ds", row_hash(rows, rows.columns).alias("hash")), "ds"))
 
-def recorded_digests(folder: Folder) -> Digests:
-    """What the folder's rows were built from. If that record is lost or cut off, every day counts as changed."""
-    try:
-        return json.loads(folder.read_text(_DIGEST_FILE)) if folder.exists(_DIGEST_FILE) else {}
-    except ValueError:
-        return {}
+
+def changed_days(before: Digests, now: Digests) -> set[str]:
+    return {ds for ds in before.keys() | now.keys() if before.get(ds) != now.get(ds)}

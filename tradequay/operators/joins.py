@@ -75,6 +75,11 @@ def exists(df: DataFrame, other: DataFrame, on: Names) -> DataFrame:
     return _splittable_join(df, other.select(as_names(on)).distinct(), on, "left_semi")
 
 
+def sieved(df: DataFrame, few: DataFrame, on: Names) -> DataFrame:
+    """:func:`exists` where few of the rows will match: the others are dropped before any shuffle."""
+    return exists(split_by_key_filter(df, few, on)[0], few, on)
+
+
 def mark_exists(df: DataFrame, other: DataFrame, on: Names, name: str) -> DataFrame:
     """All rows, with a boolean column that tells whether their key occurs in ``other``."""
     keys = other.select(as_names(on)).distinct().withColumn(name, F.lit(True))

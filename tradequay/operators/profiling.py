@@ -25,14 +25,39 @@ def metrics(df: DataFrame, /, by: Names = (), **measures: Expr) -> DataFrame:
     return totals.unpivot(as_names(by), list(measures), "metric", "n")
 
 
-def profile_cardinality(df: DataFrame, /, by: Names = (), **values: Expr) -> DataFrame:
-    """The number of distinct non-null values of each expression, in each group; pass a struct to count combinations.
+def profile(
+    df: DataFrame, by: Names, distinct: Mapping[str, Expr], counted: Mapping[str, Expr] | None = None
+) -> DataFrame:
+    """One row for each value of ``by``, with all its exact measures from one pass over the table.
+
+    They are ``row_cnt``; the number of ``distinct`` non-null values of each expression, for which a struct counts
+    combinations; the rows that meet each ``counted`` test; and, of rows that are equal in every column,
+    ``duplicate_groups``, their ``duplicate_rows`` and the ``surplus_rows``.
 
-    Rows are made distinct first, because Spark copies every row once per distinct count. Group the expressions
-    of one call so that their combinations are few.
+    Equal rows are first reduced to one, so expressions are worked out once for them. Grouping sets then give every
+    distinct value one row. Both shuffles go by the values too, so that one large group is spread over all tasks.
     """
-    combinations = conform(df, *as_names(by), **values).distinct()
-    return metrics(combinations, by, **{name: F.count_distinct(name) for name in values})
+    by, counted = as_names(by), counted or {}
+    weights = {
+        "row_cnt": "_copies",
+        **{name: F.when(as_column(test), F.col("_copies")) for name, test in counted.items()},
+        "duplicate_groups": "if(_copies > 1, 1, 0)",
+        "duplicate_rows": "if(_copies > 1, _copies, 0)",
+        "surplus_rows": "_copies - 1",
+    }
+    reduced = conform(summarize(df, df.columns, _copies="count(*)"), *by, **distinct, **weights)
+    sets = reduced.groupingSets([[*by, name] for name in distinct], *by, *distinct)
+    # Each set holds every row once, so the first one serves for the totals as well.
+    values = sets.agg(F.grouping(next(iter(distinct))).alias("_other"), *(F.sum(name).alias(name) for name in weights))
+    totals = {name: as_number(f"sum(`{name}`) FILTER (WHERE _other = 0)") for name in weights}
+    cardinalities = {name: F.count(name) for name in distinct}
+    return summarize(values, by, row_cnt=totals.pop("row_cnt"), **cardinalities, **totals)
+
+
+def profile_cardinality(df: DataFrame, /, by: Names = (), **values: Expr) -> DataFrame:
+    """The number of distinct non-null values of each expression, in each group; pass a struct to count combinations."""
+    measured = profile(conform(df, *as_names(by), **values), by, {name: F.col(name) for name in values})
+    return measured.unpivot(as_names(by), list(values), "metric", "n")
 
 
 def profile_blanks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -109,10 +134,15 @@ def control_totals(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     return stack_tagged(totals, "table_name")
 
 
-def require_equal_counts(read: DataFrame, written: DataFrame, by: str) -> None:
-    """Fail unless both tables have the same number of rows for every value of ``by``."""
-    sides = stack_tagged({"read": read.select(by), "written": written.select(by)}, "side")
-    counts = summarize(sides, by, read="count_if(side = 'read')", written="count_if(side = 'written')")
-    mismatches = counts.where("read != written").orderBy(by).take(_MISMATCHES_SHOWN)
-    if mismatches:
-        raise ControlTotalError(f"row counts differ: {[row.asDict() for row in mismatches]}")
+def counts_by(df: DataFrame, by: str) -> dict:
+    """The number of rows for each value of a column that has few, such as a day."""
+    return dict(df.groupBy(by).count().collect())
+
+
+def require_counts(expected: Mapping[str, int], written: DataFrame, by: str) -> None:
+    """Fail unless the table has exactly the expected number of rows for every value of ``by``."""
+    found = counts_by(written, by)
+    differing = sorted({value for value, _ in expected.items() ^ found.items()})[:_MISMATCHES_SHOWN]
+    if differing:
+        details = (f"{value}: {expected.get(value, 0)} read, {found.get(value, 0)} written" for value in differing)
+        raise ControlTotalError(f"row counts differ for {by} {'; '.join(details)}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tradequay.functions.columns import Expr, Names
 from tradequay.operators.aggregates import summarize
+from tradequay.operators.joins import enrich
 from tradequay.operators.shaping import conform, extend, stack
 from tradequay.sources.scratch import materialize
 
@@ -76,8 +77,8 @@ def _with_neighbours(numbered: DataFrame, carry: Sequence[str]) -> DataFrame:
 def running_totals(events: DataFrame, key: str, time: str, /, **combine: Callable[[Column], Column]) -> DataFrame:
     """One row per key and time, with each named column combined over all the key's events up to that time.
 
-    Times are whole seconds, and each function is ``F.sum``, ``F.min`` or ``F.max``. One window runs over a key's days
-    and one over the seconds of a day, so neither grows with the number of its events.
+    Each function is ``F.sum``, ``F.min`` or ``F.max``. One window runs over a key's days and one over the distinct
+    times of a day, so with whole seconds neither grows with the number of its events.
     """
 
     def combined(window: WindowSpec | None = None) -> dict[str, Column]:
@@ -92,6 +93,18 @@ def running_totals(events: DataFrame, key: str, time: str, /, **combine: Callabl
     return totals.where(F.isnotnull(time)).drop("_day")
 
 
+def lookup_as_of(df: DataFrame, versions: DataFrame, key: str, time: str, value: str, row_key: str) -> DataFrame:
+    """Add to each row the greatest ``value`` among its key's ``versions`` whose time is at or before its own.
+
+    Begin the value with a version number to get the one in force. Rows and versions are sorted together by
+    :func:`running_totals` and never paired, so a key may have any number of both. A row without a key or a time gets
+    null; such rows are spread over tasks by ``row_key``.
+    """
+    moments = stack(versions.select(key, time, value), df.select(key, time)).dropna(subset=[key, time])
+    in_force = running_totals(moments, key, time, **{value: F.max}).where(F.isnotnull(value))
+    return enrich(df, in_force, [key, time], spread_nulls_by=row_key)
+
+
 def join_spans(spans: DataFrame, key: str, gap_seconds: int, /, **measures: Expr) -> DataFrame:
     """Join each key's ``start_time`` to ``end_time`` spans wherever they overlap or lie at most a gap apart.
 

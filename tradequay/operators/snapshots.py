@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradequay.days import DayRange
+from tradequay.functions.columns import Names
 from tradequay.functions.times import falls_in
 from tradequay.operators.aggregates import summarize
 from tradequay.operators.joins import split_by_key_filter, without
@@ -15,28 +16,42 @@ from tradequay.operators.shaping import conform, extend, stack
 CHANGE_TIME = "coalesce(update_time, create_time)"
 
 
-def merge_snapshot(previous: DataFrame, delta: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
+def merge_snapshot(
+    previous: DataFrame, delta: DataFrame, key: str, keys: DataFrame | None = None, voided: DataFrame | None = None
+) -> DataFrame:
+    """:func:`overlay`, with the rows that it does not touch passing through without a shuffle.
+
+    ``keys`` is any table with all the delta's and the voided keys that is cheaper to read.
+    """
+    if keys is None:
+        keys = delta if voided is None else stack(delta.select(key), voided)
+    touched, untouched = split_by_key_filter(shaped_like(previous, delta), keys, key)
+    return stack(overlay(touched, delta, key, voided), untouched)
+
+
+def overlay(previous: DataFrame, delta: DataFrame, key: str, voided: DataFrame | None = None) -> DataFrame:
     """Every key of either table. Each column takes the delta's value unless that is null.
 
-    The delta decides the columns, so a column added today simply has no earlier values. Rows that it does not touch
-    pass through without a shuffle. ``keys`` is any table with all the delta's keys that is cheaper to read.
+    The delta decides the columns, so a column added today simply has no earlier values. The ``voided`` keys lose their
+    previous row first. A snapshot that is bucketed by the key is not shuffled, and the result lies by bucket too.
     """
-    touched, untouched = _split_previous(previous, delta, key, delta if keys is None else keys)
+    previous = shaped_like(previous if voided is None else previous.join(voided, key, "left_anti"), delta)
     columns = {name: f"coalesce(delta.`{name}`, previous.`{name}`)" for name in delta.columns if name != key}
-    return stack(conform(touched.alias("previous").join(delta.alias("delta"), key, "full"), key, **columns), untouched)
+    return conform(previous.alias("previous").join(delta.alias("delta"), key, "full"), key, **columns)
 
 
-def replace_keys(previous: DataFrame, fresh: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+def replace_keys(previous: DataFrame, fresh: DataFrame, key: Names, keys: DataFrame) -> DataFrame:
     """``previous`` with all rows of the ``keys`` replaced by the ``fresh`` ones, and the rest not shuffled."""
-    touched, untouched = _split_previous(previous, fresh, key, keys)
+    touched, untouched = split_by_key_filter(shaped_like(previous, fresh), keys, key)
     return stack(fresh, without(touched, keys, key), untouched)
 
 
-def _split_previous(previous: DataFrame, shape: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    if previous.columns != shape.columns:
-        added = {name: F.lit(None).cast(dtype) for name, dtype in shape.dtypes if name not in previous.columns}
-        previous = previous.withColumns(added).select(shape.columns)
-    return split_by_key_filter(previous, keys, key)
+def shaped_like(df: DataFrame, shape: DataFrame) -> DataFrame:
+    """The rows with the other table's columns, null where they lack one."""
+    if df.columns == shape.columns:
+        return df
+    added = {name: F.lit(None).cast(dtype) for name, dtype in shape.dtypes if name not in df.columns}
+    return df.withColumns(added).select(shape.columns)
 
 
 def daily_changes(feed: DataFrame, key: str, days: DayRange) -> DataFrame:

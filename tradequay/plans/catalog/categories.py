@@ -39,7 +39,7 @@ def build_categories(categories: DataFrame) -> DataFrame:
     )
 
 
-CATEGORIES = Snapshot("category_dimension", build_categories, categories=raw.lookup("category"))
+CATEGORIES = Snapshot("category_dimension", build_categories, control="is_leaf", categories=raw.lookup("category"))
 
 
 def category_dimension(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -14,8 +14,9 @@ from tradequay.functions.payloads import json_fields, param, parse_json
 from tradequay.functions.times import ds_in, from_epoch_micros, from_epoch_millis
 from tradequay.operators.shaping import conform, extend
 from tradequay.plans.clickstream.landing import LANDED_EVENTS
-from tradequay.plans.jobs import Increment
+from tradequay.plans.incremental import Increment
 from tradequay.plans.runs import StandaloneRun
+from tradequay.sources.intake import Watch
 
 # Columns, and the event parameter that each is the number of.
 NUMBER_PARAMS = {
@@ -128,7 +129,12 @@ def build_behavior_events(landed: DataFrame, days: DayRange, config: RunConfig)
 
 
 BEHAVIOR_EVENTS = Increment(
-    "behavior_events_daily", build_behavior_events, watched=LANDED_EVENTS, clustered=True, landed=LANDED_EVENTS
+    "behavior_events_daily",
+    build_behavior_events,
+    control="engage_time_ms",
+    watch=Watch(by_content=False),
+    clustered=True,
+    landed=LANDED_EVENTS,
 )
 
 

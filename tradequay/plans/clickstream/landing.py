@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Collection
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.days import DayRange
 from tradequay.functions.defaults import as_number
 from tradequay.functions.payloads import json_text
 from tradequay.functions.times import ds_in
-from tradequay.operators.profiling import require_equal_counts
-from tradequay.operators.shaping import conform
-from tradequay.plans.jobs import Increment
+from tradequay.operators.aggregates import summarize
+from tradequay.operators.profiling import counts_by, require_counts
+from tradequay.operators.shaping import conform, extend, stack
+from tradequay.plans.incremental import Increment
 from tradequay.plans.runs import Run, StandaloneRun
 from tradequay.sources import raw
+from tradequay.sources.intake import Feed, Intake, Watch
+from tradequay.sources.json_lines import MALFORMED, MISTYPED, parse_lines
+from tradequay.sources.scratch import materialize
 
+QUARANTINE = "event_quarantine"
 TEXT_FIELDS = ("event_name", "user_pseudo_id", "user_id", "platform")
 NESTED_FIELDS = (
     "event_params",
@@ -47,21 +57,75 @@ def build_landed_events(export: DataFrame, days: DayRange, config: RunConfig) ->
     )
 
 
-def check_nothing_lost(run: Run, days: DayRange, written: DataFrame) -> None:
-    exported = conform(run.table(raw.APP_EVENTS), ds="event_date").where(ds_in("ds", days))
-    require_equal_counts(exported, written, by="ds")
+class Landing(Increment):
+    """Publishes a day only if every row of its export is accounted for.
+
+    An export of JSON lines may have damaged ones. They go whole, with their ``reason``, into the same day of the table
+    ``event_quarantine``, and neither table changes until both add up to the lines read.
+    """
+
+    def feed(self, run: Run) -> tuple[Feed, Watch]:
+        export = run.delivered(raw.APP_EVENTS)
+        if export.file_format == "json":
+            return export.line_feed(run.spark, run.source_dir, "event_date"), Watch()
+        return super().feed(run)
+
+    def restate(
+        self, run: Run, now: Intake, days: DayRange, only: Collection[str] | None, note: str, given: dict[str, Any]
+    ) -> None:
+        exported = {ds: n for ds, n in now.day_counts().items() if ds in days and (only is None or ds in only)}
+        export, damaged = now.rows() if only is None else now.rows_of_days(only), None
+        if "line" in export.columns:
+            export, damaged = split_damaged(export.where(ds_in("ds", days)))
+
+        def account_for(landed: DataFrame) -> None:
+            def check(*set_aside: DataFrame) -> None:
+                require_counts(exported, stack(*(rows.select("ds") for rows in (landed, *set_aside))), "ds")
+
+            if damaged is None:
+                check()
+            else:
+                run.stored(QUARANTINE).write_days(damaged, days, only=only, check=check)
+
+        rows = self.built_from(run, export, given, days=days)
+        self.stored(run).write_days(rows, days, self.clustered, only, note, account_for)
 
 
-LANDED_EVENTS = Increment(
-    "event_landing",
-    build_landed_events,
-    watched=lambda export: export.withColumnRenamed("event_date", "ds"),
-    clustered=True,
-    check=check_nothing_lost,
-    export=raw.APP_EVENTS,
+def split_damaged(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one parse, the rows that whole lines hold, each under its line's day, and the damaged lines."""
+    judged = parse_lines(lines, StructType.fromDDL(raw.APP_EVENTS.schema))
+    judged = materialize(extend(judged, line="if(reason IS NULL, NULL, line)"), "parsed-lines")
+    whole = extend(judged.where("reason IS NULL"), record=F.col("record").withField("event_date", F.col("ds")))
+    return whole.select("record.*"), judged.where("reason IS NOT NULL").select("line", "reason", "ds")
+
+
+LANDED_EVENTS = Landing(
+    "event_landing", build_landed_events, watch=Watch(ds="event_date"), clustered=True, export=raw.APP_EVENTS
 )
 
 
+def landing_report(run: Run) -> DataFrame:
+    """What became of each day's lines of a landed JSON export, and how many devices and parameters they brought."""
+    read = F.from_json(F.lit(json.dumps(LANDED_EVENTS.rows_taken_in(run))), "map<string, bigint>")
+    lines = run.spark.range(1).select(F.explode(read).alias("ds", "lines"))
+    landed = conform(
+        run.table(LANDED_EVENTS),
+        "ds",
+        device="nullif(user_pseudo_id, '')",
+        params="nvl(json_array_length(event_params_json), 0)",
+    )
+    return summarize(
+        stack(lines, landed, run.stored(QUARANTINE).read_history().drop("line")),
+        "ds",
+        line_cnt=as_number("sum(lines)"),
+        landed_cnt="count(params)",
+        malformed_cnt=f"count_if(reason = '{MALFORMED}')",
+        mistyped_cnt=f"count_if(reason = '{MISTYPED}')",
+        device_cnt="count(DISTINCT device)",
+        param_cnt=as_number("sum(params)"),
+    )
+
+
 def event_landing(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every exported event in its export day's partition, nested fields as JSON. Fails if a day's count is off."""
     landed = StandaloneRun(spark, source_dir, config).publish(LANDED_EVENTS)

@@ -1,22 +1,19 @@
-"""The kinds of warehouse table: how each is written for a run date, and how other jobs read it."""
+"""The kinds of warehouse table: how each is written for a run date, and how other jobs read it.
+
+Those that are brought up to date from what has changed in a feed are in ``incremental``.
+"""
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
-from datetime import date, timedelta
 from typing import TYPE_CHECKING, Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tradequay.days import ALL_DAYS, ONE_DAY, DayRange, ds_of
-from tradequay.functions.times import day_key
-from tradequay.operators.changes import Digests, changed_days, day_digests, record_digests, recorded_digests
-from tradequay.operators.filters import day_slice
-from tradequay.operators.joins import exists, split_by_key_filter
-from tradequay.operators.snapshots import merge_snapshot, replace_keys
+
+from tradequay.days import ALL_DAYS, DayRange
 from tradequay.sources.raw import Source
+from tradequay.sources.tables import StoredTable
 
 if TYPE_CHECKING:
     from tradequay.plans.runs import Run
@@ -26,7 +23,7 @@ class View:
     """A build function and the inputs that supply its DataFrame arguments. Its result is never stored.
 
     A build function with a parameter ``config`` gets the run's, and one with ``days`` gets the days to cover;
-    of a stored :class:`Increment` it is then given only those days.
+    of a stored increment it is then given only those days.
     """
 
     def __init__(self, build: Callable[..., DataFrame], /, **inputs: Input):
@@ -60,11 +57,18 @@ class View:
 
 
 class Job(View):
-    """A view that is stored as the table ``name``."""
+    """A view that is stored as the table ``name``.
+
+    Rows are published only if storage has as many as were built, and the same sum of the column ``control``.
+    """
 
-    def __init__(self, name: str, build: Callable[..., DataFrame], /, **inputs: Input):
+    def __init__(self, name: str, build: Callable[..., DataFrame], /, *, control: str | None = None, **inputs: Input):
         super().__init__(build, **inputs)
         self.name = name
+        self.control = control
+
+    def stored(self, run: Run) -> StoredTable:
+        return run.stored(self.name, [self.control] if self.control else [])
 
     def write(self, run: Run, /, **given: Any) -> None:
         raise NotImplementedError
@@ -74,172 +78,48 @@ class Job(View):
 
     def finished_at(self, run: Run) -> int | None:
         """When the table was finished for the run date; None if it is missing or half written."""
-        return run.stored(self.name).runs.finished_at(run.day)
+        return self.stored(run).runs.finished_at(run.day)
 
     def is_readable(self, run: Run) -> bool:
         return self.finished_at(run) is not None
 
 
 class Snapshot(Job):
-    """Each day's partition holds the whole table, rebuilt from its inputs."""
-
-    def write(self, run: Run, /, **given: Any) -> None:
-        run.stored(self.name).write_partition(self.compute(run, **given), run.day)
-
-    def read(self, run: Run) -> DataFrame:
-        return run.stored(self.name).read_partition(run.day)
-
-    def finished_at(self, run: Run) -> int | None:
-        return run.stored(self.name).partition(run.day).marked_at()
-
+    """Each day's partition holds the whole table, rebuilt from its inputs.
 
-class Accumulating(Snapshot):
-    """Each day's partition is the day before with that day's changes merged over it.
-
-    The one input is a feed of changes, dated by ``time``, and the build function folds those of its ``days`` into one
-    row per ``key``. Each partition records digests of the days that it has taken in. If an earlier day has changed
-    since, the keys of that day are built again from their whole history, so the result is always that of a fresh load.
+    Two snapshots that are ``bucketed_by`` the same key are joined on it without a shuffle.
     """
 
-    def __init__(self, name: str, build: Callable[..., DataFrame], /, *, key: str, time: str, **inputs: Input):
-        super().__init__(name, build, **inputs)
-        self.key = key
-        self.time = time
-        (self._feed_name,) = inputs
+    def __init__(self, name: str, build: Callable[..., DataFrame], /, *, bucketed_by: str | None = None, **rest: Any):
+        super().__init__(name, build, **rest)
+        self.bucketed_by = bucketed_by
 
     def write(self, run: Run, /, **given: Any) -> None:
-        """Extend the chain by the run date, or start it if there has been no initial load yet."""
-        initial_loads = run.stored(self.name).runs
-        if initial_loads.finished_days():
-            self.replay(run, run.day, **given)
-            return
-        first = run.day - timedelta(days=run.config.bootstrap_merge_days)
-        # Recorded only at the end, so that a start that was interrupted is made again rather than seen as a gap.
-        with initial_loads.record(first):
-            self._write_days(run, first, [first], given)
-
-    def load_initial(self, run: Run, /, **given: Any) -> None:
-        """Write the run date from the whole history, in one pass."""
-        with run.stored(self.name).runs.record(run.day):
-            self._write_days(run, run.day, [run.day], given)
-
-    def replay(self, run: Run, since: date, /, **given: Any) -> None:
-        """Write ``since`` and every later day through the run date, in order. Earlier days are left alone.
-
-        A gap before ``since`` fails, because the chain would silently lack a day.
-        """
-        self._write_days(run, since, run.stored(self.name).runs.finished_days(), given)
-
-    def _write_days(self, run: Run, since: date, initial_loads: list[date], given: dict[str, Any]) -> None:
-        table = run.stored(self.name)
-        feed = given[self._feed_name] if self._feed_name in given else run.table(self.inputs[self._feed_name])
-        # The feed's files are listed once, so the digests and every day's rows come from the same ones.
-        given = given | {self._feed_name: feed}
-        digests = day_digests(self._dated(feed, DayRange(last=run.day)))
-        for day in DayRange(since, run.day):
-            taken_in = {ds: digest for ds, digest in digests.items() if ds <= ds_of(day)}
-            if day in initial_loads:
-                rows = self.compute(run.on(day), **given)
-            else:
-                changed = changed_days(recorded_digests(table.partition(day - ONE_DAY)), taken_in)
-                rows = self._merged(run.on(day), table.read_partition(day - ONE_DAY), feed, changed, given)
-            table.write_partition(rows, day)
-            record_digests(table.partition(day), taken_in)
-
-    def _merged(self, run: Run, previous: DataFrame, feed: DataFrame, changed: set[str], given: dict) -> DataFrame:
-        if changed <= {ds_of(run.day)}:
-            today = DayRange.single(run.day)
-            return merge_snapshot(previous, self.compute(run, days=today, **given), self.key, self._dated(feed, today))
-        keys = self._dated(feed, DayRange(last=run.day)).where(F.col("ds").isin(*changed))
-        histories = exists(split_by_key_filter(feed, keys, self.key)[0], keys, self.key)
-        return replace_keys(previous, self.compute(run, **given | {self._feed_name: histories}), self.key, keys)
-
-    def _dated(self, feed: DataFrame, days: DayRange) -> DataFrame:
-        return day_slice(feed, days, self.time).withColumn("ds", day_key(self.time))
+        self.stored(run).write_partition(self.compute(run, **given), run.day, buckets=run.buckets(self.bucketed_by))
 
+    def read(self, run: Run) -> DataFrame:
+        return self.stored(run).read_partition(run.day)
 
-class Revised(Snapshot):
-    """A snapshot that brings the newest earlier one up to date.
-
-    The build function gets that as ``previous``, or None, and as ``days`` the run dates that have come since.
-    """
-
-    def write(self, run: Run, /, **given: Any) -> None:
-        table = run.stored(self.name)
-        earlier = (ds for ds in reversed(table.stored_days()) if ds < ds_of(run.day))
-        if last := next((date.fromisoformat(ds) for ds in earlier if table.partition(ds).marked_at()), None):
-            given |= {"previous": table.read_partition(last), "days": DayRange(last + ONE_DAY, run.day)}
-        super().write(run, **given)
+    def finished_at(self, run: Run) -> int | None:
+        return self.stored(run).partition(run.day).marked_at()
 
 
 class History(Job):
     """A table that is read over all its days, so that a later run also serves an earlier run date."""
 
     def read(self, run: Run) -> DataFrame:
-        return run.stored(self.name).read_history()
+        return self.stored(run).read_history()
 
     def is_readable(self, run: Run) -> bool:
-        runs = run.stored(self.name).runs
-        return any(runs.finished_at(day) for day in runs.finished_days() if day >= run.day)
-
-
-class Increment(History):
-    """Each day's partition holds only that day's rows. The build function returns its ``days``, with ``ds``.
-
-    A run restates exactly the days, however old, whose rows differ from what was written. It finds them by digests
-    of the built rows, or of ``watched`` if given: a cheaper function of the same inputs, or the increment from whose
-    days this one's are made. ``clustered`` says that the built rows already lie by day. ``check`` gets the run, the
-    days and what is stored for them, and raises if that is wrong.
-    """
-
-    def __init__(
-        self,
-        name: str,
-        build: Callable[..., DataFrame],
-        /,
-        *,
-        watched: Callable[..., DataFrame] | Increment | None = None,
-        clustered: bool = False,
-        check: Callable[[Run, DayRange, DataFrame], None] | None = None,
-        **inputs: Input,
-    ):
-        super().__init__(name, build, **inputs)
-        self.watched = watched
-        self.clustered = clustered
-        self.check = check
-
-    def history(self, run: Run) -> DayRange:
-        return ALL_DAYS
-
-    def write(self, run: Run, /, days: DayRange | None = None, **given: Any) -> None:
-        """Restate the days that have changed, or else all of ``days`` and no others."""
-        table = run.stored(self.name)
-        # Taken before the rows are, so that whatever arrives in between shows as a change on the next run.
-        recorded, current = recorded_digests(table.folder), self._digests(run, given)
-        changed = changed_days(recorded, current) if recorded and not days else None
-        days = days or ALL_DAYS
-        due = {ds for ds in recorded | current if ds in days} if changed is None else changed
-        with table.runs.record(run.day):
-            record_digests(table.folder, recorded | dict.fromkeys(due, "unfinished"))
-            table.write_days(self.compute(run, days=days, **given), days, self.clustered, only=changed)
-            if recorded and ds_of(run.day) in days:
-                table.partition(run.day).create()
-            if self.check:
-                self.check(run, days, table.read_history(days))
-            kept = {ds: digest for ds, digest in recorded.items() if ds not in due}
-            record_digests(table.folder, kept | {ds: digest for ds, digest in current.items() if ds in due})
-
-    def _digests(self, run: Run, given: dict[str, Any]) -> Digests:
-        if isinstance(self.watched, Increment):
-            return recorded_digests(run.stored(self.watched.name).folder)
-        return day_digests((View(self.watched, **self.inputs) if self.watched else self).compute(run, **given))
+        """A rerun that failed has left the published rows as they were, so they can still be read."""
+        return any(day >= run.day for day in self.stored(run).runs.finished_days())
 
 
 class Cache(History):
     """Rows are only ever added. The build function gets the rows so far as ``cache`` and returns the new ones."""
 
     def write(self, run: Run, /, **given: Any) -> None:
-        table = run.stored(self.name)
+        table = self.stored(run)
         cache = table.read_history() if table.stored_days() else None
         with table.runs.record(run.day):
             table.append_partition(self.compute(run, cache=cache, **given), run.day)
@@ -249,12 +129,12 @@ class Whole(Job):
     """An unpartitioned table that each run replaces."""
 
     def write(self, run: Run, /, **given: Any) -> None:
-        table = run.stored(self.name)
+        table = self.stored(run)
         table.replace(self.compute(run, **given))
         table.runs.finish(run.day)
 
     def read(self, run: Run) -> DataFrame:
-        return run.stored(self.name).read()
+        return self.stored(run).read()
 
 
 class Stored:

@@ -67,9 +67,9 @@ def build_gated_site_lines(
     Abnormal lines still take their part of the parcel fee; it is only left out of GMV. Every side is reduced to
     a verdict before it is joined, which keeps the shuffled rows narrow.
     """
-    rows, groups = in_parcels(lines, _with_parcel_verdict(parcels), [GMV_FEE, "parcel_abnormal"])
+    headers = conform(orders, "order_no", "order_status", ord_crt_time="create_time")
+    rows, groups = in_parcels(lines, _with_parcel_verdict(parcels), [GMV_FEE, "parcel_abnormal"], headers)
     rows = allocate_exact(rows, groups, "item_ord_amt", [GMV_FEE], order="item_no")
-    rows = rows.join(conform(orders, "order_no", "order_status", ord_crt_time="create_time"), "order_no", "left")
     dropship_sides = conform(
         dropship_lines,
         "outer_amount",
@@ -111,7 +111,12 @@ _GATED_SITE_LINES = View(
     milestones=GATE_MILESTONES,
 )
 SITE_LINE_MART = Snapshot(
-    "site_line_gmv", build_site_line_mart, lines=_GATED_SITE_LINES, rates=EXCHANGE_RATES, categories=CATEGORIES
+    "site_line_gmv",
+    build_site_line_mart,
+    control="tot_gmv",
+    lines=_GATED_SITE_LINES,
+    rates=EXCHANGE_RATES,
+    categories=CATEGORIES,
 )
 SITE_GMV = Stored(SITE_LINE_MART, otherwise=_GATED_SITE_LINES)
 
@@ -145,9 +150,9 @@ def build_dropship_line_mart(
     lines: DataFrame, site_lines: DataFrame, site_orders: DataFrame, milestones: DataFrame
 ) -> DataFrame:
     """A line that was bought several times is judged by its latest site line, or without one by its last purchase."""
-    linked = site_lines.where("plugin_line_id IS NOT NULL")
+    statuses = site_orders.select("order_no", "order_status")
+    linked = site_lines.where("plugin_line_id IS NOT NULL").join(statuses, "order_no", "left")
     latest = pick_one(linked, "plugin_line_id", *map(F.desc, ("update_time", "create_time", "item_no")))
-    latest = latest.join(site_orders.select("order_no", "order_status"), "order_no", "left")
     site_sides = conform(latest, id="plugin_line_id", site_line_no="item_no", site_abnormal=_site_line_is_abnormal())
     rows = lines.drop("site_line_no").join(site_sides, "id", "left")
     rows = extend(rows, ord_line_no="coalesce(site_line_no, pur_line_no)")
@@ -165,6 +170,7 @@ _FEE_SHARES = View(build_dropship_fee_shares, lines=DROPSHIP_LINES, orders=DROPS
 DROPSHIP_LINE_MART = Snapshot(
     "dropship_line_gmv",
     build_dropship_line_mart,
+    control="tot_gmv",
     lines=_FEE_SHARES,
     site_lines=SITE_LINES,
     site_orders=SITE_ORDER_HEADERS,
@@ -211,7 +217,11 @@ def build_reconciled_lines(site: DataFrame, dropship: DataFrame) -> DataFrame:
 
 
 RECONCILED_LINES = Snapshot(
-    "order_line_reconciliation", build_reconciled_lines, site=SITE_LINE_MART, dropship=DROPSHIP_LINE_MART
+    "order_line_reconciliation",
+    build_reconciled_lines,
+    control="tot_gmv",
+    site=SITE_LINE_MART,
+    dropship=DROPSHIP_LINE_MART,
 )
 
 

@@ -115,7 +115,9 @@ def build_stuck_parcels(stuck: DataFrame, scans: DataFrame) -> DataFrame:
     return extend(_with_progress(stuck, waybills), trk_dtl=as_label("trk_dtl"))
 
 
-STUCK_PARCELS = Snapshot("stuck_parcels", build_stuck_parcels, stuck=STUCK_LIST, scans=raw.TRACK_POINTS)
+STUCK_PARCELS = Snapshot(
+    "stuck_parcels", build_stuck_parcels, control="trk_cnt", stuck=STUCK_LIST, scans=raw.TRACK_POINTS
+)
 
 
 def _publish_for_list(spark: SparkSession, source_dir: str, config: RunConfig, job: Snapshot) -> DataFrame:

@@ -56,7 +56,9 @@ def build_stores(members: DataFrame, services: DataFrame) -> DataFrame:
     )
 
 
-STORES = Snapshot("store_dimension", build_stores, members=raw.MEMBERS, services=raw.lookup("fulfilment_service"))
+STORES = Snapshot(
+    "store_dimension", build_stores, control="in_feed", members=raw.MEMBERS, services=raw.lookup("fulfilment_service")
+)
 
 
 def store_dimension(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -58,6 +58,7 @@ _PROFILES = View(build_profiles, members=raw.MEMBERS)
 USERS = Snapshot(
     "user_dimension",
     build_users,
+    control="usr_stat",
     profiles=_PROFILES,
     levels=raw.lookup("member_level"),
     countries=COUNTRIES,

@@ -19,24 +19,31 @@ from tradequay.plans.payments.facts import PAYMENT_FACTS, TOPUP_FACTS
 from tradequay.plans.runs import Run, with_upstream
 from tradequay.sources.scratch import scratch_dir
 
-# The tables that a night must deliver, each with the column whose sum is reported for it.
-CONTROL_COLUMNS = {
-    USERS: "usr_stat",
-    CATEGORIES: "is_leaf",
-    STORES: "in_feed",
-    SITE_ORDER_SNAPSHOT: "itm_ord_amt",
-    SITE_LINE_SNAPSHOT: "nums",
-    DROPSHIP_ORDERS: "purchase_amount",
-    DROPSHIP_LINE_SNAPSHOT: "purchase_amount",
-    PARCEL_SNAPSHOT: "pkg_item_amt",
-    PAYMENT_FACTS: "pay_amt",
-    TOPUP_FACTS: "rechg_amt",
-    BEHAVIOR_EVENTS: "engage_time_ms",
-    SITE_LINE_MART: "tot_gmv",
-    DROPSHIP_LINE_MART: "tot_gmv",
-    RECONCILED_LINES: "tot_gmv",
-    STUCK_PARCELS: "trk_cnt",
-}
+# The tables that a night must deliver.
+NIGHTLY_TABLES = (
+    USERS,
+    CATEGORIES,
+    STORES,
+    SITE_ORDER_SNAPSHOT,
+    SITE_LINE_SNAPSHOT,
+    DROPSHIP_ORDERS,
+    DROPSHIP_LINE_SNAPSHOT,
+    PARCEL_SNAPSHOT,
+    PAYMENT_FACTS,
+    TOPUP_FACTS,
+    BEHAVIOR_EVENTS,
+    SITE_LINE_MART,
+    DROPSHIP_LINE_MART,
+    RECONCILED_LINES,
+    STUCK_PARCELS,
+)
+
+
+def build_night(run: Run, resume: bool = True) -> None:
+    """Write the nightly tables and all they need, once every source is known to be there."""
+    jobs = with_upstream(NIGHTLY_TABLES)
+    run.verify_sources(jobs)
+    run.write_all(jobs, resume)
 
 
 def nightly_warehouse_run(
@@ -52,7 +59,5 @@ def nightly_warehouse_run(
     warehouse folder it builds a new one under the shared checkpoint folder.
     """
     run = Run(spark, source_dir, warehouse_dir or scratch_dir(spark, "warehouse"), config)
-    jobs = with_upstream(CONTROL_COLUMNS)
-    run.verify_sources(jobs)
-    run.write_all(jobs, resume)
-    return control_totals({job.name: (run.table(job), column) for job, column in CONTROL_COLUMNS.items()})
+    build_night(run, resume)
+    return control_totals({job.name: (run.table(job), job.control) for job in NIGHTLY_TABLES})

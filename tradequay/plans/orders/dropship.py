@@ -19,7 +19,8 @@ from tradequay.operators.ranking import pick_one
 from tradequay.operators.shaping import conform, explode_entries, extend
 from tradequay.operators.skew import SaltedGroups
 from tradequay.operators.snapshots import CHANGE_TIME, daily_changes, fold_days
-from tradequay.plans.jobs import Accumulating, Snapshot, Stored, View
+from tradequay.plans.incremental import Accumulating
+from tradequay.plans.jobs import Snapshot, Stored, View
 from tradequay.plans.lookups.exchange_rates import EXCHANGE_RATES
 from tradequay.plans.members.stores import AUTHORIZATIONS, SHOP_PLATFORMS
 from tradequay.plans.members.users import USER_PROFILES
@@ -61,7 +62,13 @@ def build_dropship_orders(changes: DataFrame, days: DayRange) -> DataFrame:
 
 
 DROPSHIP_ORDERS = Accumulating(
-    "dropship_order_snapshot", build_dropship_orders, key="order_id", time=CHANGE_TIME, changes=raw.DROPSHIP_ORDERS
+    "dropship_order_snapshot",
+    build_dropship_orders,
+    key="order_id",
+    time=CHANGE_TIME,
+    control="purchase_amount",
+    bucketed_by="order_id",
+    changes=raw.DROPSHIP_ORDERS,
 )
 
 
@@ -129,6 +136,8 @@ _PACKED_LINES = View(build_packed_lines, lines=raw.DROPSHIP_LINES, site_lines=ra
 DROPSHIP_LINE_SNAPSHOT = Snapshot(
     "dropship_line_snapshot",
     build_dropship_lines,
+    control="purchase_amount",
+    bucketed_by="order_id",
     lines=_PACKED_LINES,
     links=_BEST_LINKS,
     platforms=SHOP_PLATFORMS,

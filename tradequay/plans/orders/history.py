@@ -10,16 +10,17 @@ from tradequay.days import DayRange
 from tradequay.functions.choices import flag
 from tradequay.functions.defaults import as_number, as_status
 from tradequay.functions.times import ds_in
-from tradequay.operators.joins import exists, split_by_key_filter, without
+from tradequay.operators.joins import split_by_key_filter, without
 from tradequay.operators.sequences import sequence_events, sequence_in_blocks
 from tradequay.operators.shaping import conform, extend, stack_tagged
 from tradequay.operators.skew import HotSplit
-from tradequay.operators.snapshots import CHANGE_TIME, replace_keys
-from tradequay.plans.jobs import Cache, Revised
+from tradequay.operators.snapshots import CHANGE_TIME
+from tradequay.plans.incremental import Revised
+from tradequay.plans.jobs import Cache, Stored, View
 from tradequay.sources import raw
 
 _CHANGE_KEY = ["ord_src", "change_id"]
-_ORDER_KEY = "ord_src || ':' || ord_no"
+ORDER_KEY = "ord_src || ':' || ord_no"
 
 
 def build_new_changes(site: DataFrame, dropship: DataFrame, cache: DataFrame | None = None) -> DataFrame:
@@ -78,14 +79,15 @@ def _periods(changes: DataFrame) -> DataFrame:
     )
 
 
-def build_status_history(changes: DataFrame, days: DayRange, previous: DataFrame | None = None) -> DataFrame:
-    """Only orders with a change loaded in ``days`` are worked out again, from all their changes of any age."""
-    changes = extend(changes.where(ds_in("ds", DayRange(last=days.last))), order_key=_ORDER_KEY)
-    if previous is None:
-        return _periods(changes).drop("order_key")
-    loaded = changes.where(ds_in("ds", days))
-    periods = _periods(exists(split_by_key_filter(changes, loaded, "order_key")[0], loaded, "order_key"))
-    return replace_keys(extend(previous, order_key=_ORDER_KEY), periods, "order_key", loaded).drop("order_key")
+def build_periods(changes: DataFrame) -> DataFrame:
+    """One row for each unbroken run of an order's changes with the same state."""
+    return _periods(extend(changes, order_key=ORDER_KEY)).drop("order_key")
 
 
-STATUS_HISTORY = Revised("order_status_history", build_status_history, changes=STATE_CHANGES)
+def build_status_history(changes: DataFrame, days: DayRange) -> DataFrame:
+    """The periods of the changes that had been loaded by the run date."""
+    return build_periods(changes.where(ds_in("ds", days)))
+
+
+STATUS_HISTORY = Revised("order_status_history", build_status_history, key=["ord_src", "ord_no"], changes=STATE_CHANGES)
+STATUS_PERIODS = Stored(STATUS_HISTORY, otherwise=View(build_periods, changes=STATE_CHANGES))

@@ -17,10 +17,11 @@ from tradequay.functions.times import day_key, ds_in
 from tradequay.milestones import ALL_MILESTONES, RETURN_MILESTONES
 from tradequay.operators.aggregates import milestone_times, summarize
 from tradequay.operators.filters import day_slice
-from tradequay.operators.shaping import conform, extend
-from tradequay.plans.jobs import Accumulating, Increment, Snapshot
-from tradequay.plans.runs import StandaloneRun
+from tradequay.operators.shaping import conform, extend, stack
+from tradequay.plans.incremental import Accumulating, Increment, Revised
+from tradequay.plans.runs import Run, StandaloneRun
 from tradequay.sources import raw
+from tradequay.sources.intake import Watch
 
 
 def build_operation_log(operations: DataFrame, days: DayRange) -> DataFrame:
@@ -39,7 +40,9 @@ def build_operation_log(operations: DataFrame, days: DayRange) -> DataFrame:
     )
 
 
-OPERATION_LOG = Increment("operation_log_daily", build_operation_log, operations=raw.ORDER_OPERATIONS)
+OPERATION_LOG = Increment(
+    "operation_log_daily", build_operation_log, watch=Watch(["create_time"]), operations=raw.ORDER_OPERATIONS
+)
 
 
 def operation_log_daily(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -69,9 +72,16 @@ def build_gate_milestones(log: DataFrame, days: DayRange, config: RunConfig) ->
 
 
 LINE_MILESTONES = Accumulating(
-    "line_milestones_daily", build_line_milestones, key="ord_line_no", time="crt_time", log=OPERATION_LOG
+    "line_milestones_daily",
+    build_line_milestones,
+    key="ord_line_no",
+    time="crt_time",
+    settings="milestones",
+    log=OPERATION_LOG,
+)
+GATE_MILESTONES = Revised(
+    "gate_milestones", build_gate_milestones, key="ord_line_no", settings="milestones", log=OPERATION_LOG
 )
-GATE_MILESTONES = Snapshot("gate_milestones", build_gate_milestones, log=OPERATION_LOG)
 
 
 def line_milestones_daily(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -84,38 +94,59 @@ def line_milestones_full_width(spark: SparkSession, source_dir: str, config: Run
     return line_milestones_daily(spark, source_dir, replace(config, milestones=ALL_MILESTONES))
 
 
-def build_reached_milestones(log: DataFrame, days: DayRange) -> DataFrame:
-    """The latest time of each line and label. Labels that the order system uses for the same step count as one."""
+def _labelled(log: DataFrame) -> DataFrame:
+    """The operations that have a ``milestone``. Labels that the order system uses for the same step count as one."""
     synonyms = {label: labels[0] for labels in ALL_MILESTONES.values() for label in labels[1:]}
     milestone = F.coalesce(decode("op_type_cn", synonyms, default=None), "op_type_cn")
-    labelled = extend(_logged_in(log, days).where("has_label"), milestone=milestone)
-    return summarize(labelled, ["ord_line_no", "milestone"], milestone_time="max(crt_time)")
+    return extend(log.where("has_label"), milestone=milestone)
 
 
 def _listed_milestones(config: RunConfig) -> dict[str, str]:
     return {name: labels[0] for name, labels in config.initial_milestones.items()}
 
 
-def build_initial_lifecycle(reached: DataFrame, config: RunConfig) -> DataFrame:
+def build_initial_lifecycle(log: DataFrame, days: DayRange, config: RunConfig) -> DataFrame:
     """One column per listed milestone, whether or not it occurs; the data never adds one."""
     columns = {name: [label] for name, label in _listed_milestones(config).items()}
-    return summarize(reached, "ord_line_no", **milestone_times("milestone", "milestone_time", columns))
+    times = milestone_times("milestone", "crt_time", columns)
+    # Operations are gathered by line while they are narrow, and only then spread over all the columns.
+    return summarize(_labelled(_logged_in(log, days)).repartition("ord_line_no"), "ord_line_no", **times)
 
 
-def build_unlisted_milestones(reached: DataFrame, config: RunConfig) -> DataFrame:
-    return reached.where(~F.col("milestone").isin(*_listed_milestones(config).values()))
+def build_unlisted_milestones(log: DataFrame, days: DayRange, config: RunConfig) -> DataFrame:
+    """The latest time of each line and milestone that has no column."""
+    unlisted = _labelled(_logged_in(log, days)).where(~F.col("milestone").isin(*_listed_milestones(config).values()))
+    return summarize(unlisted, ["ord_line_no", "milestone"], milestone_time="max(crt_time)")
 
 
-REACHED_MILESTONES = Snapshot("reached_milestones", build_reached_milestones, log=OPERATION_LOG)
-INITIAL_LIFECYCLE = Snapshot("line_lifecycle", build_initial_lifecycle, reached=REACHED_MILESTONES)
-UNLISTED_MILESTONES = Snapshot("unlisted_milestones", build_unlisted_milestones, reached=REACHED_MILESTONES)
+_BY_LINE = {"key": "ord_line_no", "settings": "initial_milestones", "log": OPERATION_LOG}
+INITIAL_LIFECYCLE = Revised("line_lifecycle", build_initial_lifecycle, **_BY_LINE)
+UNLISTED_MILESTONES = Revised("unlisted_milestones", build_unlisted_milestones, **_BY_LINE)
 
 
-def line_milestones_initial(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Load the lifecycle table from the whole history; return its filled cells and the milestones that it omits."""
-    run = StandaloneRun(spark, source_dir, config)
-    run.write_all([OPERATION_LOG, REACHED_MILESTONES, INITIAL_LIFECYCLE, UNLISTED_MILESTONES])
-    columns = {label: name for name, label in _listed_milestones(config).items()}
+def refresh_lifecycle(run: Run) -> None:
+    """Bring the log and both lifecycle tables up to the source files that are there now."""
+    run.write_all([OPERATION_LOG, INITIAL_LIFECYCLE, UNLISTED_MILESTONES])
+
+
+def stored_milestones(run: Run) -> DataFrame:
+    """The lifecycle table's filled cells and the milestones that it omits, as one row per line and milestone."""
+    columns = {label: name for name, label in _listed_milestones(run.config).items()}
     cells = F.map_from_arrays(F.lit(list(columns)), F.array(*columns.values()))
     listed = run.table(INITIAL_LIFECYCLE).select("ord_line_no", F.explode(cells).alias("milestone", "milestone_time"))
     return listed.where("milestone_time IS NOT NULL").unionByName(run.table(UNLISTED_MILESTONES))
+
+
+def milestones_by_day(run: Run) -> DataFrame:
+    """For each day and milestone, the operations in the log and the lines whose stored time for it is of that day."""
+    logged = conform(_labelled(run.table(OPERATION_LOG)), "ds", "milestone", is_line="false")
+    reached = conform(stored_milestones(run), "milestone", ds=day_key("milestone_time"), is_line="true")
+    counts = {"op_cnt": "count_if(NOT is_line)", "line_cnt": "count_if(is_line)"}
+    return summarize(stack(logged, reached), ["ds", "milestone"], **counts)
+
+
+def line_milestones_initial(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Load the lifecycle table from the whole history; return its filled cells and the milestones that it omits."""
+    run = StandaloneRun(spark, source_dir, config)
+    refresh_lifecycle(run)
+    return stored_milestones(run)

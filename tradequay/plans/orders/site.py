@@ -21,11 +21,13 @@ from tradequay.operators.joins import enrich
 from tradequay.operators.ranking import pick_one
 from tradequay.operators.shaping import conform, extend
 from tradequay.operators.snapshots import CHANGE_TIME, daily_changes, fold_days
-from tradequay.plans.jobs import Accumulating, Increment, Snapshot, Stored, View
+from tradequay.plans.incremental import Accumulating, Increment
+from tradequay.plans.jobs import Snapshot, Stored, View
 from tradequay.plans.lookups.logistics import WAREHOUSES
 from tradequay.plans.members.users import USER_PROFILES
 from tradequay.plans.runs import StandaloneRun
 from tradequay.sources import raw
+from tradequay.sources.intake import Watch
 
 
 def build_current_orders(changes: DataFrame) -> DataFrame:
@@ -67,7 +69,12 @@ def build_order_headers(changes: DataFrame, days: DayRange) -> DataFrame:
 
 
 SITE_ORDER_HEADERS = Accumulating(
-    "site_order_headers", build_order_headers, key="order_no", time=CHANGE_TIME, changes=raw.SITE_ORDERS
+    "site_order_headers",
+    build_order_headers,
+    key="order_no",
+    time=CHANGE_TIME,
+    bucketed_by="order_no",
+    changes=raw.SITE_ORDERS,
 )
 
 
@@ -103,7 +110,12 @@ def build_order_snapshot(headers: DataFrame, lines: DataFrame, users: DataFrame)
 
 
 SITE_ORDER_SNAPSHOT = Snapshot(
-    "site_order_snapshot", build_order_snapshot, headers=SITE_ORDER_HEADERS, lines=raw.ORDER_LINES, users=USER_PROFILES
+    "site_order_snapshot",
+    build_order_snapshot,
+    control="itm_ord_amt",
+    headers=SITE_ORDER_HEADERS,
+    lines=raw.ORDER_LINES,
+    users=USER_PROFILES,
 )
 
 
@@ -179,6 +191,8 @@ _CONFORMED_LINES = View(build_conformed_lines, lines=raw.ORDER_LINES)
 SITE_LINE_SNAPSHOT = Snapshot(
     "site_line_snapshot",
     build_line_snapshot,
+    control="nums",
+    bucketed_by="order_no",
     lines=_CONFORMED_LINES,
     orders=CURRENT_SITE_ORDERS,
     users=USER_PROFILES,
@@ -240,7 +254,9 @@ def build_line_deltas(lines: DataFrame, days: DayRange) -> DataFrame:
     )
 
 
-LINE_DELTAS = Increment("daily_line_deltas", build_line_deltas, lines=raw.ORDER_LINES)
+LINE_DELTAS = Increment(
+    "daily_line_deltas", build_line_deltas, watch=Watch(["create_time", "update_time"]), lines=raw.ORDER_LINES
+)
 
 
 def daily_line_deltas(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:

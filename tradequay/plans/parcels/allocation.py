@@ -49,11 +49,17 @@ def volume_part(parcel_measure: str, volumetric_flag: str = "use_volume_weight")
     return as_amount(f"if({volumetric_flag} = 1, CAST(vol_alloc_rate AS decimal(5,4)) * {parcel_measure}, NULL)")
 
 
-def in_parcels(lines: DataFrame, parcels: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, SaltedGroups]:
-    """Site lines grouped by parcel, with the parcel's ``columns``. A blank or '-99' number means not packed."""
+def in_parcels(
+    lines: DataFrame, parcels: DataFrame, columns: Sequence[str], orders: DataFrame | None = None
+) -> tuple[DataFrame, SaltedGroups]:
+    """Site lines grouped by parcel, with the parcel's ``columns``. A blank or '-99' number means not packed.
+
+    The columns of ``orders`` are added first, while stored lines still lie in the same buckets as those.
+    """
     groups = SaltedGroups.of(lines, "pkg_no", is_valid_key("pkg_no"))
     headers = conform(parcels, *columns, pkg_no="package_no")
-    return groups.with_header(groups.salted(lines, "item_no"), headers), groups
+    rows = lines if orders is None else lines.join(orders, "order_no", "left")
+    return groups.with_header(groups.salted(rows, "item_no"), headers), groups
 
 
 def build_fee_allocation(lines: DataFrame, parcels: DataFrame) -> DataFrame:

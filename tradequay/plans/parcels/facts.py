@@ -57,6 +57,7 @@ _CONFORMED_PARCELS = View(build_conformed_parcels, parcels=raw.PARCELS)
 PARCEL_SNAPSHOT = Snapshot(
     "parcel_snapshot",
     build_parcel_snapshot,
+    control="pkg_item_amt",
     parcels=_CONFORMED_PARCELS,
     lines=raw.ORDER_LINES,
     countries=COUNTRIES,

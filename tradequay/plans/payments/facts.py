@@ -15,7 +15,7 @@ from tradequay.operators.filters import day_slice
 from tradequay.operators.joins import enrich, exists, mark_exists, match
 from tradequay.operators.ranking import pick_one
 from tradequay.operators.shaping import conform, extend
-from tradequay.plans.jobs import Increment
+from tradequay.plans.incremental import Linked
 from tradequay.plans.runs import StandaloneRun
 from tradequay.sources import raw
 
@@ -23,6 +23,10 @@ IS_PAYMENT = "kind = 'payment'"
 IS_BILL = "kind = 'bill'"
 IS_SETTLED_BILL = f"{IS_BILL} AND record_type = 1 AND status = 3"
 IS_SETTLED_TOPUP = "kind = 'topup' AND status = 1"
+PAY_TIME = "coalesce(trade_time, notify_time, bill.update_time, update_time, create_time)"
+
+# A top-up leads to the payments with its trade number, and a payment to its bill.
+RECORD_LINKS = {"trade_no": "trade_no", "bill_id": f"if({IS_BILL}, id, transaction_id)"}
 
 
 def confirm_payments(payments: DataFrame, bills: DataFrame) -> DataFrame:
@@ -34,7 +38,7 @@ def confirm_payments(payments: DataFrame, bills: DataFrame) -> DataFrame:
     return extend(
         match(payments.drop("business_no"), bills, "transaction_id"),
         usr_id=as_id("user_id", "bill.user_id"),
-        pay_time="coalesce(trade_time, notify_time, bill.update_time, update_time, create_time)",
+        pay_time=PAY_TIME,
     ).drop("bill")
 
 
@@ -61,7 +65,14 @@ def build_payment_facts(records: DataFrame, days: DayRange) -> DataFrame:
     )
 
 
-PAYMENT_FACTS = Increment("payment_facts_daily", build_payment_facts, records=raw.PAY_RECORDS)
+PAYMENT_FACTS = Linked(
+    "payment_facts_daily",
+    build_payment_facts,
+    fact_key="pay_rcd_id",
+    links=RECORD_LINKS,
+    control="pay_amt",
+    records=raw.PAY_RECORDS,
+)
 
 
 def payment_facts_daily(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -93,7 +104,14 @@ def build_topup_facts(records: DataFrame, days: DayRange) -> DataFrame:
     )
 
 
-TOPUP_FACTS = Increment("topup_facts_daily", build_topup_facts, records=raw.PAY_RECORDS)
+TOPUP_FACTS = Linked(
+    "topup_facts_daily",
+    build_topup_facts,
+    fact_key="topup_id",
+    links=RECORD_LINKS,
+    control="rechg_amt",
+    records=raw.PAY_RECORDS,
+)
 
 
 def topup_facts_daily(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:

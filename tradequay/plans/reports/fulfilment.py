@@ -11,7 +11,7 @@ from tradequay.functions.times import hours_between
 from tradequay.operators.aggregates import percentiles, summarize
 from tradequay.operators.joins import enrich
 from tradequay.operators.shaping import conform
-from tradequay.plans.jobs import Snapshot
+from tradequay.plans.jobs import Snapshot, View
 from tradequay.plans.orders.operations import LINE_MILESTONES
 from tradequay.plans.orders.site import CURRENT_SITE_ORDERS, SITE_LINES
 from tradequay.plans.runs import StandaloneRun
@@ -25,14 +25,22 @@ STAGES = {
 }
 
 
-def build_lead_times(lines: DataFrame, milestones: DataFrame, orders: DataFrame) -> DataFrame:
+def build_warehouse_lines(lines: DataFrame, milestones: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines that have milestones, with those and the warehouse that their order names now."""
+    rows = enrich(lines.select("item_no", "order_no", "nums"), orders.select("order_no", "storage_no"), "order_no")
+    rows = conform(rows, "item_no", "nums", wh_id=as_id("storage_no"))
+    return rows.join(milestones.withColumnRenamed("ord_line_no", "item_no"), "item_no")
+
+
+WAREHOUSE_LINES = View(build_warehouse_lines, lines=SITE_LINES, milestones=LINE_MILESTONES, orders=CURRENT_SITE_ORDERS)
+
+
+def build_lead_times(lines: DataFrame) -> DataFrame:
     """A line counts for a stage only if it has both milestones, in the right order."""
-    rows = enrich(lines.select("item_no", "order_no"), orders.select("order_no", "storage_no"), "order_no")
-    rows = rows.join(milestones.withColumnRenamed("ord_line_no", "item_no"), "item_no")
     hours = {
         stage: F.when(F.expr(f"{start} <= {end}"), hours_between(start, end)) for stage, (start, end) in STAGES.items()
     }
-    durations = conform(rows, wh_id=as_id("storage_no"), **hours).unpivot("wh_id", list(STAGES), "stage", "hours")
+    durations = conform(lines, "wh_id", **hours).unpivot("wh_id", list(STAGES), "stage", "hours")
     return summarize(
         durations.where("hours IS NOT NULL"),
         ["wh_id", "stage"],
@@ -42,9 +50,7 @@ def build_lead_times(lines: DataFrame, milestones: DataFrame, orders: DataFrame)
     )
 
 
-LEAD_TIMES = Snapshot(
-    "fulfilment_lead_times", build_lead_times, lines=SITE_LINES, milestones=LINE_MILESTONES, orders=CURRENT_SITE_ORDERS
-)
+LEAD_TIMES = Snapshot("fulfilment_lead_times", build_lead_times, lines=WAREHOUSE_LINES)
 
 
 def fulfilment_lead_times(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import copy
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tradequay.config import RunConfig
 from tradequay.days import ALL_DAYS, DayRange
 from tradequay.errors import MissingTableError, RunFailedError
-from tradequay.plans.jobs import Increment, Input, Job, Stored
+from tradequay.plans.incremental import Increment
+from tradequay.plans.jobs import History, Input, Job, Stored
+from tradequay.sources.buckets import Buckets
 from tradequay.sources.folders import Folder
+from tradequay.sources.intake import Feed
 from tradequay.sources.raw import Source
 from tradequay.sources.scratch import scratch_dir
 from tradequay.sources.tables import StoredTable
@@ -28,6 +31,9 @@ log = logging.getLogger(__name__)
 class Run:
     """Each job reads the written tables of the jobs it needs, and fails if one is not finished."""
 
+    is_lasting = True
+    """Whether later runs build on this one, so that it pays to bucket tables and to record what they have taken in."""
+
     def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str, config: RunConfig):
         self.spark = spark
         self.source_dir = str(source_dir)
@@ -48,8 +54,21 @@ class Run:
         """A raw table in the format in which this deployment gets it."""
         return source.stored_as(self.config.source_formats.get(source.name, source.file_format))
 
-    def stored(self, name: str) -> StoredTable:
-        return StoredTable(self.warehouse / name, self.config.file_format)
+    def stored(self, name: str, controls: Sequence[str] = ()) -> StoredTable:
+        return StoredTable(self.warehouse / name, self.config.file_format, controls)
+
+    def buckets(self, column: str | None) -> Buckets | None:
+        if not (column and self.is_lasting):
+            return None
+        return Buckets(column, self.config.bucket_count or int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def feed(self, source: Input) -> Feed:
+        """The rows of :meth:`table`, and the files that they lie in if later runs need to know."""
+        if self.is_lasting and isinstance(source, Source):
+            return self.delivered(source).feed(self.spark, self.source_dir)
+        if self.is_lasting and isinstance(source, History):
+            return self._finished(source).stored(self).feed()
+        return Feed.computed(self.table(source))
 
     def table(self, source: Input, days: DayRange = ALL_DAYS) -> DataFrame:
         """The rows of a raw source, a view or a job. Of a stored increment, only ``days`` are even listed."""
@@ -62,9 +81,8 @@ class Run:
                 return self.stored(source.job.name).read_latest(self.day).drop("ds")
             return self.table(source.job)
         if isinstance(source, Job) and self._is_stored(source):
-            if not source.is_readable(self):
-                raise MissingTableError(f"{source.name} is missing or half written for {self.day}")
-            return self.stored(source.name).read_history(days) if isinstance(source, Increment) else source.read(self)
+            job = self._finished(source)
+            return job.stored(self).read_history(days) if isinstance(job, Increment) else job.read(self)
         return source.compute(self)
 
     def write(self, job: Job, /, **given: Any) -> None:
@@ -116,6 +134,11 @@ class Run:
     def _is_stored(self, job: Job) -> bool:
         return True
 
+    def _finished(self, job: Job) -> Job:
+        if not job.is_readable(self):
+            raise MissingTableError(f"{job.name} is missing or half written for {self.day}")
+        return job
+
     def _is_current(self, job: Job, needed: list[Job]) -> bool:
         finished = job.finished_at(self)
         return finished is not None and all(other.finished_at(self) <= finished for other in needed)
@@ -127,6 +150,8 @@ class StandaloneRun(Run):
     Jobs that it has not written are computed on the fly, so Spark reads only the columns that the result needs.
     """
 
+    is_lasting = False
+
     def __init__(self, spark: SparkSession, source_dir: str, config: RunConfig):
         super().__init__(spark, source_dir, scratch_dir(spark, "warehouse"), config)
         self._written: set[Job] = set()

@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradequay.codes import PARCEL_STATUS
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.choices import decode
 from tradequay.functions.defaults import as_code
+from tradequay.functions.numbers import divide
 from tradequay.functions.text import collapse_whitespace, is_blank, non_blank
 from tradequay.functions.times import day_key, parse_strict_time
 from tradequay.operators.aggregates import summarize
-from tradequay.operators.profiling import (
-    metrics,
-    profile_blanks,
-    profile_cardinality,
-    profile_duplicates,
-    profile_group_sizes,
-    profile_times,
-)
-from tradequay.operators.shaping import conform, extend, stack
+from tradequay.operators.profiling import profile, profile_group_sizes
+from tradequay.operators.shaping import conform, extend
 from tradequay.plans.jobs import Whole
 from tradequay.plans.runs import StandaloneRun
 from tradequay.plans.tracking.scans import POINTS, ROUTE, SCAN_IDENTITY, WAYBILLS, tracking_run
@@ -29,23 +23,25 @@ from tradequay.sources import raw
 # A text is frequent if at least one scan in this many has it.
 FREQUENT_ONE_IN = 1_000
 
+_NEVER_BLANK = ("express_no", "description", "change_time")
+_TEXTS = {"descriptions": "description", "position_descriptions": "struct(position, description)"}
+
+
+def _flaws(*never_blank: str) -> dict[str, Column]:
+    blanks = {f"blank_{name}": is_blank(name) for name in never_blank}
+    return blanks | {"invalid_times": parse_strict_time("change_time").isNull()}
+
 
 def build_input_profile(points: DataFrame) -> DataFrame:
+    """All scans of a waybill have the same route, so the route's columns don't tell any repeats apart."""
     carrier, line, country = map(non_blank, ROUTE)
-    return stack(
-        profile_times(points, "change_time"),
-        profile_cardinality(
-            points,
-            waybills=non_blank("express_no"),
-            carriers=carrier,
-            routes=line,
-            countries=country,
-            route_combinations=F.struct(carrier, line, country),
-        ),
-        profile_cardinality(points, descriptions="description", position_descriptions="struct(position, description)"),
-        profile_blanks(points, ["express_no", *ROUTE, "description", "change_time"]),
-        profile_duplicates(points, SCAN_IDENTITY),
-    )
+    places = {"waybills": non_blank("express_no"), "carriers": carrier, "routes": line, "countries": country}
+    distinct = places | {"route_combinations": F.struct(carrier, line, country)} | _TEXTS
+    flaws = _flaws(*_NEVER_BLANK, *ROUTE)
+    measured = profile(points.select(*SCAN_IDENTITY, *ROUTE), [], distinct, flaws)
+    measured = extend(measured, rows="row_cnt", valid_times="row_cnt - invalid_times")
+    share = F.when(F.col("metric").startswith("blank_"), divide("n * 100BD", "row_cnt", 4))
+    return conform(measured.unpivot("row_cnt", None, "metric", "n"), "metric", "n", pct=share)
 
 
 INPUT_PROFILE = Whole("tracking_input_profile", build_input_profile, points=POINTS)
@@ -57,18 +53,8 @@ def tracking_input_profile(spark: SparkSession, source_dir: str, config: RunConf
 
 
 def build_feed_day_profile(scans: DataFrame) -> DataFrame:
-    """Every distinct count is shuffled by its own values as well, so one large day is spread over all tasks."""
-    by, dated = ["feed", "ds"], extend(scans, ds=as_code(day_key("create_time")))
-    texts = {"descriptions": "description", "position_descriptions": "struct(position, description)"}
-    flaws = {f"blank_{name}": F.count_if(is_blank(name)) for name in ("express_no", "description", "change_time")}
-    flaws["invalid_times"] = F.count_if(parse_strict_time("change_time").isNull())
-    measured = stack(
-        metrics(dated, by, row_cnt="count(*)", waybills=F.count_distinct(non_blank("express_no")), **flaws),
-        profile_cardinality(dated, by, **texts),
-        profile_duplicates(dated, SCAN_IDENTITY, by),
-    )
-    names = "row_cnt", "waybills", *texts, *flaws, "duplicate_groups", "duplicate_rows", "surplus_rows"
-    return summarize(measured, by, **{name: f"sum(if(metric = '{name}', n, 0))" for name in names})
+    dated = conform(scans, "feed", *SCAN_IDENTITY, ds=as_code(day_key("create_time")))
+    return profile(dated, ["feed", "ds"], {"waybills": non_blank("express_no")} | _TEXTS, _flaws(*_NEVER_BLANK))
 
 
 FEED_DAY_PROFILE = Whole("tracking_feed_day_profile", build_feed_day_profile, scans=raw.TRACK_POINTS)

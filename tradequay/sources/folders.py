@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -16,18 +16,35 @@ _ESCAPED = re.compile(r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]""")
 
 
 class Folder:
-    """A folder that may not exist yet. Only Spark's writers ever replace what is in it."""
+    """A folder that may not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, within: Folder | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._within = within
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self)
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @cached_property
+    def _hadoop(self) -> tuple:
+        if self._within:
+            return self._within._hadoop
+        path_class = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+        return path_class(f"{self.path}/").getFileSystem(self.spark._jsc.hadoopConfiguration()), path_class
 
     def _locate(self, name: str = ""):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        system, path_class = self._hadoop
+        return system, path_class(f"{self.path}/{name}")
+
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme. Spark's catalog would resolve a relative one against its own folder."""
+        system, path = self._locate()
+        return system.makeQualified(path).toString()
 
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the named file in it, is there."""
@@ -44,16 +61,29 @@ class Folder:
 
     def partition_values(self, column: str) -> list[str]:
         """The sorted values of the ``column=value`` folders directly inside."""
-        values = (name.removeprefix(f"{column}=") for name in self._names() if name.startswith(f"{column}="))
+        values = (name.removeprefix(f"{column}=") for name in self.names() if name.startswith(f"{column}="))
         return sorted("" if value == _EMPTY_VALUE else unquote(value) for value in values)
 
-    def any_data_file(self) -> str | None:
-        """The name of one data file inside. Spark never reuses a name, so it tells one write from the next."""
-        return next((name for name in self._names() if not name.startswith(("_", "."))), None)
+    def names(self) -> list[str]:
+        """The files and folders directly inside."""
+        system, path = self._locate()
+        return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
+
+    def size(self) -> int:
+        """The bytes of all files below."""
+        system, path = self._locate()
+        return system.getContentSummary(path).getLength()
+
+    def move(self, name: str, into: Folder) -> None:
+        """Rename a file or folder of this one into an existing folder that has none of that name."""
+        system, path = self._locate(name)
+        if not system.rename(path, into._locate(name)[1]):
+            raise OSError(f"cannot move {self.path}/{name} into {into.path}")
 
-    def _names(self) -> Iterator[str]:
+    def remove(self) -> None:
+        """Only for a working folder that the caller has itself just made, under a new random name."""
         system, path = self._locate()
-        return (status.getPath().getName() for status in (system.listStatus(path) if system.exists(path) else ()))
+        system.delete(path, True)
 
     def read_text(self, name: str) -> str:
         system, path = self._locate(name)

@@ -9,10 +9,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tradequay.errors import SourceError
 from tradequay.sources.folders import Folder
+from tradequay.sources.intake import Feed, traced
+from tradequay.sources.json_lines import with_leaves
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,28 @@ class Source:
     def read(self, spark: SparkSession, source_dir: str) -> DataFrame:
         return self._load(spark.read, self.path(source_dir))
 
+    def feed(self, spark: SparkSession, source_dir: str) -> Feed:
+        """The table, for a job that follows it file by file."""
+        return Feed.at(spark, self.path(source_dir), lambda: traced(self.read(spark, source_dir)))
+
+    def line_feed(self, spark: SparkSession, source_dir: str, day_field: str) -> Feed:
+        """A JSON delivery unparsed: each ``line``, and as ``ds`` its day.
+
+        The day is that of the file's ``<day_field>=...`` folder. Without such folders it is what the line itself says,
+        as far as that can still be made out, or else empty.
+        """
+        path, reader = self.path(source_dir), spark.read.option("lineSep", "\n")
+
+        def read() -> DataFrame:
+            if Folder(spark, path).partition_values(day_field):
+                lines, day = reader.schema(f"value string, {day_field} string").text(path), F.col(day_field)
+            else:
+                legible = F.regexp_extract("value", rf'"{day_field}"\s*:\s*"([0-9]{{8}})"', 1)
+                lines, day = reader.text(path), F.coalesce(F.get_json_object("value", f"$.{day_field}"), legible)
+            return traced(lines.select(F.col("value").alias("line"), F.coalesce(day, F.lit("")).alias("ds")))
+
+        return Feed.at(spark, path, read)
+
     def read_stream(self, spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
         """The table's files as they arrive."""
         self._require(spark, source_dir)
@@ -65,22 +89,17 @@ class Source:
             raise SourceError(f"cannot read {self.path(source_dir)}: it does not exist")
 
     def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        declared = StructType.fromDDL(self.schema)
         if self.file_format == "json":
             # Exporters quote large numbers, so values are read as text and then cast. A broken line fails the job.
-            declared = StructType.fromDDL(self.schema)
-            texts = reader.schema(_with_text_leaves(declared)).option("mode", "FAILFAST").json(path)
-            rows = texts.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in declared})
+            texts = reader.schema(with_leaves(declared, StringType())).option("mode", "FAILFAST").json(path)
+            rows = texts.select([F.col(field.name).cast(field.dataType) for field in declared])
         else:
-            rows = reader.schema(self.schema).format(self.file_format).load(path)
+            # Folders such as ``batch=7`` would add a column.
+            rows = reader.schema(self.schema).format(self.file_format).load(path).select(declared.names)
         return rows.where(self.condition) if self.condition else rows
 
 
-def _with_text_leaves(dtype: DataType) -> DataType:
-    if isinstance(dtype, StructType):
-        return StructType([StructField(field.name, _with_text_leaves(field.dataType)) for field in dtype])
-    return ArrayType(_with_text_leaves(dtype.elementType)) if isinstance(dtype, ArrayType) else StringType()
-
-
 def _leaves(dtype: DataType, path: tuple[str, ...] = ()) -> Iterator[str]:
     if isinstance(dtype, StructType):
         for field in dtype:

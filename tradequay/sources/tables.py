@@ -1,23 +1,32 @@
-"""Warehouse tables: folders of Parquet or ORC files, with one ``ds=yyyyMMdd`` folder per day."""
+"""Warehouse tables: folders of Parquet or ORC files, with one ``ds=yyyyMMdd`` folder per day or else ``current``."""
 
 from __future__ import annotations
 
-import json
 import secrets
-from collections.abc import Collection, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradequay.days import ALL_DAYS, DayRange, ds_of
-from tradequay.errors import MissingTableError
+from tradequay.errors import MissingTableError, SchemaChangeError
 from tradequay.functions.times import ds_in
+from tradequay.operators.shaping import stack
+from tradequay.sources.buckets import Buckets
+from tradequay.sources.controls import OfferedRows
 from tradequay.sources.folders import Folder
+from tradequay.sources.intake import Feed, traced
+from tradequay.sources.layouts import Layout, Layouts
+from tradequay.sources.names import refresh_names
+from tradequay.sources.publishing import finish_publishing, published_homes, publishing
 
 _SCHEMA_FILE = "_schema.json"
+_NOTE_FILE = "_note.json"
+_WHOLE_TABLE = "current"
 _STARTED_MARKER = "_STARTED"
 
 
@@ -52,130 +61,230 @@ class RunLog:
 
 
 class StoredTable:
-    """One table. Its schema is kept beside the data, so that a table without rows can still be read."""
+    """One table. Its columns are recorded beside the data, so that a table without rows can still be read.
 
-    def __init__(self, folder: Folder, file_format: str = "parquet"):
+    Rows that replace others are written aside and read back. They are published only if their number, and the sums
+    of the ``controls`` columns, are those that were offered; otherwise the write fails and readers notice nothing.
+    A ``note`` is any text that must change together with the rows, such as what they were built from.
+
+    From day to day, columns may come, go, move or widen, and earlier days stay as they were written. A narrower type
+    is refused before any row is computed.
+    """
+
+    def __init__(self, folder: Folder, file_format: str = "parquet", controls: Sequence[str] = ()):
         self.folder = folder
         self.spark = folder.spark
         self.file_format = file_format
+        self.controls = controls
         self.runs = RunLog(folder / "_runs")
 
     def stored_days(self) -> list[str]:
         """The keys of the stored partitions, empty ones included, oldest first."""
-        return self.folder.partition_values("ds")
+        return sorted(self._homes_of_days())
 
     def partition(self, day: date | str) -> Folder:
-        return self.folder.partition("ds", day if isinstance(day, str) else ds_of(day))
+        name = self.folder.partition("ds", day if isinstance(day, str) else ds_of(day)).name
+        return self._home_of(name) / name
+
+    def layouts(self) -> Layouts:
+        layouts = self._recorded_layouts()
+        if layouts is None:
+            raise MissingTableError(f"{self.folder.path} holds no table")
+        return layouts
+
+    def note(self, day: date | None = None) -> str | None:
+        """What was published with one day's partition, or else with the table's days."""
+        home = self.partition(day) if day else self._home_of(_NOTE_FILE)
+        return home.read_text(_NOTE_FILE) if home.exists(_NOTE_FILE) else None
 
     def replace(self, df: DataFrame) -> None:
-        """Replace an unpartitioned table whole."""
-        self._writer(df, "overwrite").save(self.folder.path)
-        self.declare(df)
+        """Replace an unpartitioned table whole, with any columns."""
+        layout = Layout.of(df)
+        with self._publishing(layout) as staged:
+            self._stage(df, staged / _WHOLE_TABLE, layout)
 
-    def write_partition(self, df: DataFrame, day: date) -> None:
-        """Replace one day and leave the others alone. Without rows the day ends up empty."""
-        self._write_one_day(df, day, "overwrite")
+    def write_partition(
+        self, df: DataFrame, day: date, note: str | None = None, buckets: Buckets | None = None, clustered: bool = False
+    ) -> None:
+        """Replace one day and leave the others alone. Without rows the day ends up empty.
 
-    def append_partition(self, df: DataFrame, day: date) -> None:
-        """Add rows to one day."""
-        self._write_one_day(df, day, "append")
+        ``clustered`` says that the rows already lie by bucket, which saves a shuffle.
+        """
+        layout = _layout_of_one_day(df, buckets)
+        with self._publishing(layout, [ds_of(day)]) as staged:
+            partition = staged.partition("ds", ds_of(day))
+            self._stage(buckets.gathered(df) if buckets and not clustered else df, partition, layout)
+            if note:
+                partition.write_text(_NOTE_FILE, note)
 
     def write_days(
-        self, df: DataFrame, days: DayRange = ALL_DAYS, clustered: bool = False, only: Collection[str] | None = None
+        self,
+        df: DataFrame,
+        days: DayRange = ALL_DAYS,
+        clustered: bool = False,
+        only: Collection[str] | None = None,
+        note: str = "",
+        check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Replace every day of the range, or ``only`` some, by the rows whose ``ds`` names it, even by none.
 
-        Rows are first rebalanced by day, which gives a quiet day one file and a busy day many. Pass
-        ``clustered`` to save that shuffle when they already lie by day.
+        Rows are first rebalanced by day, which gives a quiet day one file and a busy day many. Pass ``clustered`` to
+        save that shuffle when they already lie by day. ``check`` gets the written rows, and raises to reject them.
         """
-        self.declare(df.drop("ds"))
-        replaced = (ds for ds in self.stored_days() if ds in days and (only is None or ds in only))
-        old_files = {ds: self.partition(ds).any_data_file() for ds in replaced}
+        layout, stored = Layout.of(df.drop("ds")), self.stored_days()
+        named = {*stored, *map(ds_of, days if days.bounded else ())}
+        replaced = {ds for ds in named if ds in days and (only is None or ds in only)}
         rows = df.where(ds_in("ds", days) & (only is None or F.col("ds").isin(*only)))
-        self._overwrite_touched(rows if clustered else rows.hint("rebalance", "ds"), "ds")
-        for ds, old_file in old_files.items():
-            if old_file and self.partition(ds).exists(old_file):
-                self._writer(df.drop("ds").limit(0), "overwrite").save(self.partition(ds).path)
-        for day in days if days.bounded else ():
-            self.partition(day).create()
+        with self._publishing(layout, replaced) as staged:
+            offered = OfferedRows(rows if clustered else rows.hint("rebalance", "ds"), self.controls)
+            self.store(offered.rows, staged, by_day=True)
+            written = self._load_days(staged, [staged], layout)
+            offered.verify(written)
+            if check:
+                check(written)
+            for ds in replaced.difference(staged.partition_values("ds")) if replaced else ():
+                staged.partition("ds", ds).create()
+            staged.write_text(_NOTE_FILE, note)
+
+    def write_note(self, note: str, day: date | None = None) -> None:
+        """Replace only the note, where the rows are known to be the same."""
+        if note != self.note(day):
+            finish_publishing(self.folder)
+            (self.partition(day) if day else self.folder).write_text(_NOTE_FILE, note)
+
+    def append_partition(self, df: DataFrame, day: date) -> None:
+        """Add rows to one day, which must have the same columns if it is there already."""
+        self._prepare_to_add(_layout_of_one_day(df), [ds_of(day)])
+        # Hadoop commits all task output under the attempt's number, even what a killed earlier job left there.
+        writer = df.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        writer.save(self.partition(day).path, self.file_format, "append")
+        self.partition(day).ensure_marked()
+        refresh_names(self)
 
     def write_loads(self, df: DataFrame) -> None:
-        """Add rows to the days named in their ``ds``, as the loads named in their ``load_id``.
+        """Add rows with the table's columns to the days named in their ``ds``, as the loads named in their ``load_id``.
 
         Each load has its own folder within a day. So no stored row is rewritten, other days are not touched, and
         writing a load again only replaces its own rows.
         """
-        self.declare(df.drop("ds"))
-        self._overwrite_touched(df.hint("rebalance", "ds"), "ds", "load_id")
+        self._prepare_to_add(Layout.of(df.drop("ds")), self.stored_days())
+        writer = df.hint("rebalance", "ds").write.option("partitionOverwriteMode", "dynamic")
+        writer.save(self.folder.path, self.file_format, "overwrite", ["ds", "load_id"])
 
-    def declare(self, df: DataFrame) -> None:
-        """Record the table's columns, apart from its ``ds`` partitions. It can then be read, even without rows."""
-        schema = df.schema.json()
-        if not self.folder.exists(_SCHEMA_FILE) or self.folder.read_text(_SCHEMA_FILE) != schema:
-            self.folder.write_text(_SCHEMA_FILE, schema)
+    def store(self, rows: DataFrame, folder: Folder, by_day: bool = False, buckets: Buckets | None = None) -> None:
+        """The way from offered rows to the files of a new folder. It is not trusted: what it wrote is checked."""
+        if buckets:
+            buckets.write(rows, folder, self.file_format)
+        else:
+            rows.write.save(folder.path, self.file_format, partitionBy="ds" if by_day else None)
 
     def read(self) -> DataFrame:
         """An unpartitioned table."""
-        return self._reader(self._schema()).load(self.folder.path)
+        return self._reader(self.layouts().latest.schema).load((self._home_of(_WHOLE_TABLE) / _WHOLE_TABLE).path)
 
     def read_partition(self, day: date) -> DataFrame:
-        """One finished day, without the ``ds`` column."""
+        """One finished day as it was written, without the ``ds`` column. Spark knows of its buckets, if it has any."""
         partition = self.partition(day)
         if partition.marked_at() is None:
             raise MissingTableError(f"{partition.path} is missing or half written")
-        return self._reader(self._schema()).load(partition.path)
+        layout = self.layouts().of_day(ds_of(day))
+        if layout.buckets:
+            return layout.buckets.read(partition, layout.schema, self.file_format)
+        return self._reader(layout.schema).load(partition.path)
 
     def read_history(self, days: DayRange = ALL_DAYS) -> DataFrame:
-        """All stored days of the range, with their ``ds``."""
-        if days == ALL_DAYS:
-            return self._read_partitioned([self.folder.path])
-        return self.read_days(ds for ds in self.stored_days() if ds in days)
+        """All stored days of the range, with their ``ds``.
+
+        Whatever the range, it has every column that any day has, in the widest type; null where a day lacks it.
+        """
+        return self._read_days(days)
 
     def read_days(self, keys: Iterable[str]) -> DataFrame:
-        """Those of the named days that are stored, with their ``ds``. Other days are not even listed."""
-        stored = sorted(set(keys).intersection(self.stored_days()))
-        return self._read_partitioned([self.partition(ds).path for ds in stored])
+        """Those of the named days that are stored, as in :meth:`read_history`. Other days are not even listed."""
+        return self._read_days(set(keys))
 
     def read_latest(self, upto: date | None = None) -> DataFrame:
         """The newest finished day that has rows, with its ``ds``. Empty if no finished day has any."""
         rows = None
-        for ds in reversed(self.stored_days()):
-            if ds in DayRange(last=upto) and self.partition(ds).marked_at() is not None:
-                rows = self._read_partitioned([self.partition(ds).path])
-                if not rows.isEmpty():
-                    break
+        for ds in self.finished_days(upto):
+            rows = self.read_days([ds])
+            if not rows.isEmpty():
+                break
         if rows is None:
             raise MissingTableError(f"{self.folder.path} has no finished partition")
         return rows
 
-    def _write_one_day(self, df: DataFrame, day: date, mode: str) -> None:
-        if "ds" in df.columns:
-            raise ValueError("a day's rows cannot have a column ds of their own")
-        self.declare(df)
-        partition = self.partition(day)
-        self._writer(df, mode).save(partition.path)
-        partition.ensure_marked()
+    def finished_days(self, upto: date | None = None) -> Iterator[str]:
+        """The keys of the wholly written partitions of a snapshot table, newest first."""
+        days = (ds for ds in reversed(self.stored_days()) if ds in DayRange(last=upto))
+        return (ds for ds in days if self.partition(ds).marked_at() is not None)
 
-    def _overwrite_touched(self, df: DataFrame, *columns: str) -> None:
-        writer = self._writer(df, "overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*columns).save(self.folder.path)
+    def feed(self) -> Feed:
+        """The whole history, for a table that follows it file by file."""
+        return Feed.at(self.spark, self.folder.path, lambda: self._read_days(ALL_DAYS, traced))
 
-    def _read_partitioned(self, paths: list[str]) -> DataFrame:
-        reader = self._reader(self._schema().add("ds", "string")).option("basePath", self.folder.path)
+    @contextmanager
+    def _publishing(self, layout: Layout, replaced_days: Collection[str] | None = None) -> Iterator[Folder]:
+        before, after = self._recorded_layouts(), Layouts(layout)
+        if before and replaced_days is not None and before != after:
+            after = before.followed_by(layout, set(self.stored_days()).difference(replaced_days))
+        with publishing(self.folder) as staged:
+            yield staged
+            if after != before:
+                staged.write_text(_SCHEMA_FILE, after.text())
+        refresh_names(self)
+
+    def _stage(self, df: DataFrame, folder: Folder, layout: Layout) -> None:
+        offered = OfferedRows(df, self.controls)
+        self.store(offered.rows, folder, buckets=layout.buckets)
+        offered.verify(self._reader(layout.schema).load(folder.path))
+        folder.ensure_marked()
+
+    def _prepare_to_add(self, layout: Layout, days: Collection[str]) -> None:
+        """Publish only the layout. Added rows replace none, so Spark's own commit is safe enough for them."""
+        layouts = self._recorded_layouts()
+        if layouts and any(layouts.of_day(ds) != layout for ds in set(days).intersection(self.stored_days())):
+            raise SchemaChangeError(f"rows with other columns cannot be added to a stored day of {self.folder.path}")
+        with self._publishing(layout, days):
+            pass
+
+    def _read_days(self, days: DayRange | set[str], step: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """One scan for each layout among the days; ``step`` is applied to each before its columns are widened."""
+        layouts, homes, scans = self.layouts(), self._homes_of_days(), defaultdict(list)
+        if days == ALL_DAYS and not layouts.earlier and all(home is self.folder for home in homes.values()):
+            scans[self.folder, layouts.latest] = [self.folder]
+        else:
+            for ds in filter(days.__contains__, homes):
+                scans[homes[ds], layouts.of_day(ds)].append(homes[ds].partition("ds", ds))
+
+        def scan(home: Folder, layout: Layout, folders: list[Folder]) -> DataFrame:
+            rows = self._load_days(home, folders, layout)
+            rows = step(rows) if step else rows
+            further = (column for column in rows.schema if column.name not in layout.schema.names)
+            return rows.to(StructType([*layouts.shared().schema, *further])) if layouts.earlier else rows
+
+        return stack(*(scan(*key, folders) for key, folders in (scans or {(self.folder, layouts.latest): []}).items()))
+
+    def _load_days(self, home: Folder, folders: list[Folder], layout: Layout) -> DataFrame:
+        reader = self._reader(StructType(list(layout.schema)).add("ds", "string")).option("basePath", home.path)
         # Spark stores an empty partition value as null, and no job writes a null day.
-        return reader.load(paths).withColumn("ds", F.expr("coalesce(ds, '')"))
-
-    def _writer(self, df: DataFrame, mode: str) -> DataFrameWriter:
-        writer = df.write.format(self.file_format).mode(mode)
-        if mode == "append":
-            # Hadoop commits all task output under the attempt's number, even what a killed earlier job left there.
-            writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        return writer
+        return reader.load([folder.path for folder in folders]).withColumn("ds", F.expr("coalesce(ds, '')"))
 
     def _reader(self, schema: StructType) -> DataFrameReader:
         return self.spark.read.format(self.file_format).schema(schema)
 
-    def _schema(self) -> StructType:
-        if not self.folder.exists(_SCHEMA_FILE):
-            raise MissingTableError(f"{self.folder.path} holds no table")
-        return StructType.fromJson(json.loads(self.folder.read_text(_SCHEMA_FILE)))
+    def _recorded_layouts(self) -> Layouts | None:
+        home = self._home_of(_SCHEMA_FILE)
+        return Layouts.parse(home.read_text(_SCHEMA_FILE)) if home.exists(_SCHEMA_FILE) else None
+
+    def _home_of(self, name: str) -> Folder:
+        return next(home for home in published_homes(self.folder) if home is self.folder or home.exists(name))
+
+    def _homes_of_days(self) -> dict[str, Folder]:
+        return {ds: home for home in reversed(published_homes(self.folder)) for ds in home.partition_values("ds")}
+
+
+def _layout_of_one_day(df: DataFrame, buckets: Buckets | None = None) -> Layout:
+    if "ds" in df.columns:
+        raise ValueError("a day's rows cannot have a column ds of their own")
+    return Layout.of(df, buckets)
