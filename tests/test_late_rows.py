@@ -1,15 +1,18 @@
 """A warehouse that has been running holds what a fresh build would, whichever rows came late."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal as D
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_same_table, at, data_files, sql_result, write_source
+from tests.helpers import assert_same_table, at, data_files, physical_plan, session_settings, sql_result, write_source
 from tradequay.config import DEFAULT_CONFIG, RunConfig
+from tradequay.plans.dictionary import catalog_name, data_dictionary, register_warehouse
 from tradequay.plans.jobs import Snapshot, Stored, View
-from tradequay.plans.nightly import CONTROL_COLUMNS, nightly_warehouse_run
+from tradequay.plans.marts.gmv import DROPSHIP_LINE_MART, SITE_LINE_MART
+from tradequay.plans.nightly import NIGHTLY_TABLES, nightly_warehouse_run
 from tradequay.plans.orders.history import STATUS_HISTORY
 from tradequay.plans.orders.operations import LINE_MILESTONES
 from tradequay.plans.orders.site import LINE_DELTAS
@@ -17,7 +20,7 @@ from tradequay.plans.runs import Run, StandaloneRun, with_upstream
 from tradequay.plans.statements import statement, statement_names
 from tradequay.sources import raw
 
-JOBS = {job.name: job for job in with_upstream([*CONTROL_COLUMNS, LINE_MILESTONES, LINE_DELTAS, STATUS_HISTORY])}
+JOBS = {job.name: job for job in with_upstream([*NIGHTLY_TABLES, LINE_MILESTONES, LINE_DELTAS, STATUS_HISTORY])}
 
 
 def lighter_views(view: View) -> set[Stored]:
@@ -71,6 +74,30 @@ def test_the_second_night_leaves_earlier_snapshots_alone(nights):
     assert {path.split("/")[0] for _, path, _ in first_files ^ snapshot_files(run)} == {"ds=20260713"}
 
 
+def test_a_new_session_reads_the_warehouse_by_name_with_a_comment_on_everything(spark, nights):
+    run, _ = nights
+    files = data_files(run.warehouse.path)
+    reader = Run(spark.newSession(), run.source_dir, run.warehouse.path, replace(run.config, database="shop"))
+    register_warehouse(reader)
+    dictionary = data_dictionary(reader).collect()
+    for job in NIGHTLY_TABLES:
+        expected = sql_result(statement(job.name), run.source_dir)
+        assert {row.column_name: (row.row_cnt, row.null_cnt) for row in dictionary if row.table_name == job.name} == {
+            name: (len(expected), expected[name].null_count) for name in expected.column_names
+        }
+        assert all(" " in column.metadata["comment"] for column in reader.spark.table(catalog_name(reader, job)).schema)
+    assert reader.spark.sql("SELECT DISTINCT ds FROM shop.site_line_gmv").count() == 2
+    assert data_files(run.warehouse.path) == files
+
+
+@pytest.mark.parametrize("mart", [SITE_LINE_MART, DROPSHIP_LINE_MART], ids=lambda mart: mart.name)
+def test_the_marts_join_stored_lines_with_their_orders_without_a_shuffle(spark, nights, mart):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(mart.compute(nights[0]))
+    for key in ("order_no", "order_id"):
+        assert f"SortMergeJoin [{key}#" in plan and f"Exchange hashpartitioning({key}#" not in plan
+
+
 def test_late_refunds_bills_and_orders_reach_the_totals(spark, tmp_path):
     def night(day: int, tables: dict) -> tuple:
         for source in raw.TABLES:

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from tradequay.config import RunConfig
 from tradequay.days import DayRange
 from tradequay.errors import WarehouseError
-from tradequay.plans.jobs import Accumulating, Increment, Job
+from tradequay.plans.dictionary import data_dictionary, register_warehouse
+from tradequay.plans.incremental import Accumulating, Increment, Revised
+from tradequay.plans.jobs import Job
 from tradequay.plans.members.locations import export_locations
 from tradequay.plans.nightly import nightly_warehouse_run
 from tradequay.plans.runs import Run, with_upstream
@@ -50,7 +52,7 @@ def _reload(run: Run, args: argparse.Namespace) -> None:
 
 
 def _initial_load(run: Run, args: argparse.Namespace) -> None:
-    """Write an accumulating snapshot's run date from the whole history."""
+    """Write an accumulating or revised snapshot's run date from the whole history."""
     JOBS[args.table].load_initial(run)
 
 
@@ -59,6 +61,12 @@ def _replay(run: Run, args: argparse.Namespace) -> None:
     JOBS[args.table].replay(run, args.since or run.day)
 
 
+def _catalog(run: Run, args: argparse.Namespace) -> None:
+    """Register the nightly tables by name, and print their data dictionary or the result of a query."""
+    register_warehouse(run)
+    (run.spark.sql(args.sql) if args.sql else data_dictionary(run)).show(_ROWS_SHOWN, truncate=False)
+
+
 def _archive_scans(run: Run, args: argparse.Namespace) -> None:
     """Add newly arrived scans to the archive and print the days that this restated."""
     _show(update_archive(run).where("restated = 1"))
@@ -95,8 +103,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--master", help="Spark master, if not given to spark-submit")
         return sub
 
-    def tables_of(kind: type[Job]) -> list[str]:
-        return [name for name, job in JOBS.items() if isinstance(job, kind)]
+    def tables_of(*kinds: type[Job]) -> list[str]:
+        return [name for name, job in JOBS.items() if isinstance(job, kinds)]
 
     rebuild = {"action": "store_true", "help": "also redo the tables that are already finished"}
     since = {"type": date.fromisoformat, "help": "the first day to redo; by default the run date"}
@@ -110,12 +118,13 @@ def _parser() -> argparse.ArgumentParser:
     reload.add_argument("table", choices=tables_of(Increment))
     reload.add_argument("--since", **since)
 
-    command("initial-load", _initial_load).add_argument("table", choices=tables_of(Accumulating))
+    command("initial-load", _initial_load).add_argument("table", choices=tables_of(Accumulating, Revised))
 
     replay = command("replay", _replay)
     replay.add_argument("table", choices=tables_of(Accumulating))
     replay.add_argument("--since", **since)
 
+    command("catalog", _catalog).add_argument("--sql", help="a query over the registered names")
     command("archive-scans", _archive_scans)
 
     stream = command("stream", _stream)

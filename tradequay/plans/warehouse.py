@@ -12,13 +12,14 @@ from tradequay.plans.members import locations, referrals
 from tradequay.plans.models import delivery, line_risk, scan_stages
 from tradequay.plans.orders import exchanges, history, operations, site
 from tradequay.plans.parcels import facts as parcels
-from tradequay.plans.reports import campaigns, fulfilment, money, sales
+from tradequay.plans.payments import order_states
+from tradequay.plans.reports import backlog, campaigns, cohorts, fulfilment, money, sales
 from tradequay.plans.runs import with_upstream
 from tradequay.plans.tracking import profiles, scans, study
 
 # The tables that no other table needs. The rest are found through them.
 _END_PRODUCTS = [
-    *nightly.CONTROL_COLUMNS,
+    *nightly.NIGHTLY_TABLES,
     settings.DICTIONARY,
     *settings.CONFIG_DIMENSIONS,
     logistics.ROUTE_TARIFFS,
@@ -38,6 +39,7 @@ _END_PRODUCTS = [
     operations.INITIAL_LIFECYCLE,
     operations.UNLISTED_MILESTONES,
     history.STATUS_HISTORY,
+    order_states.STATES_AT_PAYMENT,
     exchanges.EXCHANGE_CHAINS,
     parcels.PARCEL_ORDER_TIMES,
     full_width.WIDE_RECONCILED_LINES,
@@ -62,6 +64,8 @@ _END_PRODUCTS = [
     money.CASH_SUMMARY,
     money.MEMBER_VALUES,
     fulfilment.LEAD_TIMES,
+    backlog.BACKLOG,
+    cohorts.COHORT_RETENTION,
     keys.JOIN_KEY_AUDIT,
     keys.WAYBILL_CONFLICTS,
     money_audits.FEE_AUDIT,
