@@ -14,7 +14,7 @@ import pytest
 
 from tests.helpers import arrow_table, assert_same_table, at, bag, data_files, days_changed, source_rows
 from tradequay.config import RunConfig
-from tradequay.days import ALL_DAYS, DayRange, covering_ranges
+from tradequay.days import ALL_DAYS, covering_ranges
 from tradequay.errors import ControlTotalError
 from tradequay.plans import incremental
 from tradequay.plans.clickstream import landing

@@ -12,7 +12,7 @@ from tradequay.errors import MissingTableError, SourceError, WarehouseError
 from tradequay.plans.runs import Run
 from tradequay.sources import exchange, raw
 from tradequay.sources.folders import Folder
-from tradequay.sources.scratch import materialize, scratch_dir
+from tradequay.sources.scratch import materialize, scratch_dir, scratch_scope
 from tradequay.sources.tables import StoredTable
 
 MON, TUE, WED, THU = DayRange(date(2024, 1, 1), date(2024, 1, 4))
@@ -148,7 +148,16 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    earlier = materialize(values(spark, 1), "rows")
+    with scratch_scope(spark):
+        (own,) = materialize(earlier, "rows").inputFiles()
+    assert not Folder(spark, own).exists()
+    assert bag(materialize(earlier, "rows")) == bag([(1,)])
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty=lambda name: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(WarehouseError, match="spark.checkpoint.dir"):
         scratch_dir(cluster, "rows")

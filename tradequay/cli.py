@@ -22,6 +22,7 @@ from tradequay.plans.runs import Run, with_upstream
 from tradequay.plans.tracking.archive import update_archive
 from tradequay.plans.warehouse import JOBS
 from tradequay.session import build_session
+from tradequay.sources.scratch import scratch_scope
 from tradequay.streaming.catalog import STREAMS
 from tradequay.streaming.streams import DEFAULT_FILES_PER_BATCH
 
@@ -148,8 +149,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tradequay").setLevel(logging.INFO)
     config = RunConfig.from_toml(args.config.read_text(encoding="utf-8") if args.config else "", args.date)
+    spark = build_session(args.master)
     try:
-        args.action(Run(build_session(args.master), args.sources, args.warehouse, config), args)
+        with scratch_scope(spark):
+            args.action(Run(spark, args.sources, args.warehouse, config), args)
     except WarehouseError:
         log.exception("%s stopped", args.command)
         return 1

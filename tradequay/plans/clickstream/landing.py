@@ -16,7 +16,7 @@ from tradequay.functions.defaults import as_number
 from tradequay.functions.payloads import json_text
 from tradequay.functions.times import ds_in
 from tradequay.operators.aggregates import summarize
-from tradequay.operators.profiling import counts_by, require_counts
+from tradequay.operators.profiling import require_counts
 from tradequay.operators.shaping import conform, extend, stack
 from tradequay.plans.incremental import Increment
 from tradequay.plans.runs import Run, StandaloneRun

@@ -4,17 +4,26 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tradequay.errors import WarehouseError
 from tradequay.functions.columns import Expr, aliased
+from tradequay.sources.folders import Folder
 
+_SCOPE_PROPERTY = "tradequay.scratchFolder"
 
-def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A new path in the shared checkpoint folder. Only a local session may leave that setting out."""
+
+def scratch_dir(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """A new path in the shared checkpoint folder. Only a local session may leave that setting out.
+
+    Within a :func:`scratch_scope` the path goes when that ends, unless it is ``lasting``.
+    """
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    scope = None if lasting else context.getLocalProperty(_SCOPE_PROPERTY)
+    shared = scope or spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise WarehouseError("set spark.checkpoint.dir to a folder that every executor can reach")
@@ -23,6 +32,23 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new working folder of its own, and remove that at the end.
+
+    Write results elsewhere within the block, because a DataFrame made in it may no longer be readable after it.
+    """
+    context, folder = spark.sparkContext, Folder(spark, scratch_dir(spark, "run"))
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    folder.create()
+    context.setLocalProperty(_SCOPE_PROPERTY, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        folder.remove()
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write the rows once and read them back, which cuts the lineage and tells Spark their true size."""
     path = scratch_dir(df.sparkSession, label)
