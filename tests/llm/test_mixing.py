@@ -6,7 +6,7 @@ import pytest
 from tests.helpers import frame
 from tests.llm.helpers import ODD_TEXTS, documents, prose
 from tradequay.llm.domains import OTHER, fit_domain_classifier
-from tradequay.llm.mixing import Mixture, fit_rates, mix, plan_mixture
+from tradequay.llm.mixing import MissedTargetWarning, Mixture, fit_rates, mix, plan_mixture
 
 # Made-up languages, each with consonants of its own.
 LETTERS = {"x": "bdfg", "y": "klmn", "z": "prst"}
@@ -41,19 +41,37 @@ def test_expected_totals_meet_the_targets_under_soft_membership(spark):
 
 
 def test_a_target_out_of_reach_is_met_as_closely_as_the_bounds_allow(spark):
-    rates = fitted(spark, np.array([900, 100, 50]), np.eye(3), Mixture({"x": 1, "y": 1}, tokens=900, max_rate=2))
+    with pytest.warns(MissedTargetWarning, match="out of reach: x 450 for 450, y 200 for 450"):
+        rates = fitted(spark, np.array([900, 100, 50]), np.eye(3), Mixture({"x": 1, "y": 1}, tokens=900, max_rate=2))
     assert rates == pytest.approx([0.5, 2, 0])
 
 
+def test_totals_agree_with_a_dense_bounded_least_squares_solution_and_an_unsettled_fit_says_so(spark):
+    draw = np.random.default_rng(1)
+    tokens, posteriors = draw.integers(1, 500, 40), draw.dirichlet([1.5, 0.5, 0.4], 40)
+    design, targets = tokens[:, None] * posteriors, np.array([1_000, 4_000, 5_000])
+    available, dense = design.sum(axis=0), np.ones(40)
+    for row in list(range(40)) * 500:
+        slope = design[row] @ ((dense @ design - targets) / available)
+        dense[row] = np.clip(dense[row] - slope / (design[row] @ (design[row] / available)), 0, 2)
+
+    weights = dict(zip("xyz", targets))
+    with pytest.warns(MissedTargetWarning, match="out of reach"):
+        rates = fitted(spark, tokens, posteriors, Mixture(weights, tokens=10_000, max_rate=2, tolerance=1e-3))
+    assert rates @ design == pytest.approx(dense @ design, abs=30)
+    with pytest.warns(MissedTargetWarning, match="in 2 steps"):
+        fitted(spark, tokens, posteriors, Mixture(weights, max_steps=2))
+
+
 def test_by_default_the_mixture_shrinks_until_its_scarcest_domain_suffices(spark):
     rates = fitted(spark, np.array([900, 100]), np.eye(2), Mixture({"x": 3, "y": 1, "absent": 9}, max_rate=1))
     assert rates == pytest.approx([1 / 3, 1])
 
 
-def test_a_trace_of_a_domain_does_not_shrink_the_mixture_to_nothing(spark):
+def test_a_mere_trace_of_a_domain_is_ignored_but_a_scarce_one_gets_its_share(spark):
     mixture = Mixture({"x": 1, "y": 1}, max_rate=1)
     assert fitted(spark, np.array([1_000]), np.array([[0.999, 0.001]]), mixture) == pytest.approx([1], abs=0.01)
-    assert fitted(spark, np.array([999, 1]), np.eye(2), mixture) == pytest.approx([125 / 999, 1])
+    assert fitted(spark, np.array([9_900, 100]), np.eye(2), mixture) == pytest.approx([1 / 99, 1])
 
 
 def test_without_any_weighted_domain_everything_is_kept_once(spark):
@@ -69,3 +87,11 @@ def test_the_drawn_corpus_has_the_target_shares_and_follows_the_plan(spark, clas
     assert [tokens[name] / 90_000 for name in classifier.domains] == pytest.approx([0.5, 0.5, 0], abs=0.02)
     drawn = Counter(row.doc_id for row in mix(docs.repartition(5), classifier, mixture).collect())
     assert drawn == Counter({row.doc_id: row.copies for row in plan})
+
+
+def test_a_tie_goes_to_the_first_domain_and_repeated_rows_count_and_are_drawn_alike(spark, classifier):
+    rows = [(1, ""), *[(2, prose(2, 300, LETTERS["x"]))] * 3, (3, prose(3, 300, LETTERS["y"]))]
+    plan = plan_mixture(documents(spark, rows), classifier, Mixture({"x": 1, "y": 1}))
+    empty, *repeated, single = plan.orderBy("doc_id").collect()
+    assert (empty.domain, empty.n_tokens) == ("x", 0) and repeated == repeated[:1] * 3
+    assert (repeated[0].rate, single.rate) == pytest.approx((2 / 3, 2), abs=0.05)

@@ -11,6 +11,7 @@ Documents with the same posterior move alike and are summed up beforehand.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
@@ -25,19 +26,24 @@ from tradequay.sources.scratch import materialize
 _STEPS_TYPE = "array<struct<gap: array<double>, momentum: double>>"
 
 
+class MissedTargetWarning(UserWarning):
+    """The fitted rates do not give the domains their targets. A warnings filter can make this an error."""
+
+
 @dataclass(frozen=True)
 class Mixture:
     """``weights`` are the domains' shares of ``tokens``; a domain without a weight should get none.
 
-    By default ``tokens`` is the corpus's size, or less if a domain would run out at ``max_rate``, but no less than
-    ``min_size`` of it. The fit ends when no total is off by more than ``tolerance`` of that, or all have settled.
+    By default ``tokens`` is the corpus's size, or as much less as keeps every domain from running out at ``max_rate``.
+    The fit ends when no total is off by more than ``tolerance`` of that, or all have settled. It warns if one is then
+    still off by more than ``max_miss``, or if it has to stop after ``max_steps``.
     """
 
     weights: Mapping[str, float]
     tokens: float | None = None
     max_rate: float = 4.0
-    min_size: float = 0.25
     tolerance: float = 2e-4
+    max_miss: float = 0.01
     max_steps: int = 100
     seed: int = 0
 
@@ -53,6 +59,9 @@ class Rates:
     start: float
     max_rate: float
     gaps: tuple[np.ndarray, ...] = ()
+    miss: float = 0.0
+    """The most by which a domain's expected tokens are off its target, as a share of all target tokens."""
+    is_settled: bool = True
 
     def of(self, posterior: Column) -> Column:
         """A struct of the ``rate`` after all steps, and of the point ``ahead`` at which the next gradient is taken."""
@@ -84,8 +93,7 @@ def fit_rates(memberships: DataFrame, domains: tuple[str, ...], mixture: Mixture
         return Rates(1.0, mixture.max_rate)
     shares = weights / weights.sum()
     reachable = mixture.max_rate * (available[shares > 0] / shares[shares > 0]).min()
-    default_tokens = np.clip(reachable, mixture.min_size * available.sum(), available.sum())
-    tokens = default_tokens if mixture.tokens is None else mixture.tokens
+    tokens = min(reachable, available.sum()) if mixture.tokens is None else mixture.tokens
     rates = Rates(min(tokens / available.sum(), mixture.max_rate), mixture.max_rate)
     totals = ahead = rates.start * available
     for _ in range(mixture.max_steps):
@@ -94,8 +102,13 @@ def fit_rates(memberships: DataFrame, domains: tuple[str, ...], mixture: Mixture
         stepped = with_computed(profiles, "step", rates.of(F.col("posterior")))
         before, (totals, ahead) = totals, _domain_totals(stepped, len(domains), F.col("step.rate"), F.col("step.ahead"))
         off, moved = np.abs(totals - shares * tokens).max(), np.abs(totals - before).max()
-        if min(off, 10 * moved) <= mixture.tolerance * tokens:
+        rates = replace(rates, miss=off / (tokens or 1), is_settled=min(off, 10 * moved) <= mixture.tolerance * tokens)
+        if rates.is_settled:
             break
+    if rates.miss > mixture.max_miss or not rates.is_settled:
+        cause = "are out of reach" if rates.is_settled else f"were not reached in {mixture.max_steps} steps"
+        outcome = (f"{name} {got:.0f} for {wanted:.0f}" for name, got, wanted in zip(domains, totals, shares * tokens))
+        warnings.warn(f"the target tokens {cause}: {', '.join(outcome)}", MissedTargetWarning, stacklevel=2)
     return rates
 
 
