@@ -2,7 +2,9 @@
 
 import html
 import math
+import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -85,6 +87,70 @@ def test_single_and_odd_pages_are_judged_by_their_markup(spark):
     assert extracted(spark, [(None, source) for source in expected]) == list(expected.values())
 
 
+def test_an_article_is_chosen_by_structure_and_loses_nothing_to_a_suggestive_name(spark):
+    story, remarks = "<h1>Title</h1><p>Text</p>", f"<p>{prose(0, 40)}</p>" * 5
+    whole = [
+        f"<article>{story}</article><div>{remarks}</div>",
+        f"<main><article>{story}</article><div>{remarks}</div></main>",
+        f"<article>{story}<section><article>{remarks}</article></section></article>",
+        f"<article>{story}</article><article><h2>Also new</h2>{remarks}</article>",
+        f"<article><article>{story}</article></article>",
+        f"<article>{story}<div class=share-buttons>Share</div><ul id=related-posts><li>More</ul></article>",
+        f'<div>Hello</div><article class="post comments-open">{story}</article>',
+        f'<div class="post comments-open">{story}</div><div class=disqus-comments>{remarks}</div>',
+        f"<form><nav>Home</nav><div id=content>{story}</div></form><form><p>Search</p></form>",
+        f"<div class=widget>{story}</div><footer>Bye</footer>",
+        "<article><h1 class=entry-title><a href=/>Title</a></h1><p class=source><a href=/>Text</a></article>",
+        "<article><section id=related-work><h2 id=social>Title</h2><p>Text</p></section></article>",
+        "<article><pre><span class=comment>Title</span></pre><p><span class=hljs-comment>Text</span></article>",
+        "<div>Hello</div><h1>Title</h1><article><p>Text</p></article>",
+    ]
+    teased = f"<div>{story}</div><article><h3><a href=/>Elsewhere</a></h3></article>"
+    *texts, beside_teaser = extracted(spark, [(None, source) for source in [*whole, teased]])
+    assert dict(zip(whole, texts)) == dict.fromkeys(whole, "Title\n\nText")
+    assert beside_teaser.startswith("Title\n\nText")
+
+
+def test_the_tree_overrules_a_declared_article_that_is_the_same_on_every_page(spark):
+    rows = [("//a.example", f"<article><p>About us</p></article><div>{prose(n, 30)}</div>") for n in range(5)]
+    assert extracted(spark, rows) == [prose(n, 30) for n in range(5)]
+
+
+def test_importances_agree_with_a_plain_recursive_style_tree_on_random_hosts(spark):
+    draw = random.Random(1)
+
+    def grown(depth: int) -> tuple:
+        tags = [tag for tag in ("div", "section", "center") if depth and draw.random() < 0.6]
+        return draw.choice(["", "same", "other", prose(draw.randrange(9), 3)]), {tag: grown(depth - 1) for tag in tags}
+
+    def source(text: str, children: dict) -> str:
+        return text + "".join(f"<{tag}>{source(*child)}</{tag}>" for tag, child in children.items())
+
+    def chars(text: str, children: dict) -> int:
+        return len(text) + sum(chars(*child) for child in children.values())
+
+    def importance(host: str, depth: int, merged: list[tuple]) -> float:
+        count = len(merged)
+        if count < 3:
+            return 1
+        layouts, texts = Counter(tuple(children) for _, children in merged), Counter(text for text, _ in merged)
+        presentation = -sum(n / count * math.log(n / count, count) for n in layouts.values())
+        own = sum(len(text) * n * (1 - math.log(n, count)) for text, n in texts.items())
+        below = [[children[tag] for _, children in merged if tag in children] for tag in set().union(*layouts)]
+        sizes = [sum(chars(*child) for child in branch) for branch in below]
+        weighed = own + sum(size * importance(host, depth + 1, branch) for size, branch in zip(sizes, below))
+        damping = 0.9 ** len(layouts) if sum(sizes) else 1
+        value = (1 - damping) * presentation + damping * weighed / max(sum(chars(*page) for page in merged), 1)
+        expected.append((host, depth, count, value))
+        return value
+
+    hosts, expected = {f"h{number}.example": [grown(3) for _ in range(3 + 2 * number)] for number in range(6)}, []
+    for host, trees in hosts.items():
+        importance(host, 0, trees)
+    rows = [(f"//{host}", source(*tree)) for host, trees in hosts.items() for tree in trees]
+    assert bag(site_style_trees(pages(spark, rows)).select("host", "depth", "pages", "importance")) == bag(expected)
+
+
 @pytest.mark.parametrize(
     ("source", "blocks"),
     [

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass, field
+from enum import IntEnum
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
-_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li dl dt dd figure figcaption caption tr th".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption caption tr th".split())
 _TABLE = frozenset("table thead tbody tfoot td".split())
-_FURNITURE = frozenset("nav header footer aside form menu dialog".split())
+_LANDMARKS = frozenset("nav header footer aside menu dialog".split())
+_FURNITURE = _LANDMARKS | {"form"}
 _BLOCKS = _PROSE | _TABLE | _FURNITURE | set("div section article main address center details summary hgroup".split())
 _RAW_TEXT = frozenset("script style title textarea noscript iframe template".split())
 _CONTROLS = frozenset("button select svg canvas audio video object".split())
@@ -29,6 +33,14 @@ _FURNITURE_WORDS = frozenset(
     popup promo related replies share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+# Words that only say where such an element is or what it consists of.
+_NEUTRAL_WORDS = _ARTICLE_WORDS | set(
+    """area articles bar block body bottom box button buttons container content form icons inline inner item items left
+    links list main media page panel posts primary reader right section site slot stories text thread top unit user wrap
+    wrapper""".split()
+)
+_STORY_ID = re.compile(r"(?:main[-_]?)?(?:content|article|entry|post|story)(?:[-_]?(?:body|content|text|\d+))?")
+_WORD_CHARACTER = re.compile(r"\w")
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
@@ -38,62 +50,91 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 
 
+class Standing(IntEnum):
+    """How surely the markup says that an element is part of the page's article."""
+
+    UNDECLARED = 0
+    MAIN = 1
+    ARTICLE = 2
+    TITLED_ARTICLE = 3
+
+
 class _Tag(NamedTuple):
-    """What a start tag says. Its ``look`` is its name with the words of its class, id and role."""
+    """What a start tag says. Its ``look`` is its name with the words of its class, id and role.
+
+    A name such as ``share-buttons`` is wholly that of furniture, while ``related-work`` only hints at it.
+    """
 
-    look: str
-    is_hidden: bool
-    is_furniture: bool
-    is_header: bool
-    is_article: bool
+    look: str = ""
+    is_hidden: bool = False
+    is_furniture: bool = False
+    hints_at_furniture: bool = False
+    standing: Standing = Standing.UNDECLARED
+    has_story_id: bool = False
 
 
 class _Inline(NamedTuple):
-    name: str
-    is_muted: bool
-    is_link: bool
+    name: str = ""
+    is_muted: bool = False
+    is_link: bool = False
+    is_code: bool = False
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. ``node`` is a hash of its path, which is the same on other pages with this layout.
-
-    ``furniture_level`` counts the menus, adverts and the like that it is or lies in.
-    """
+    """A block element. ``node`` is a hash of its path, which is the same on other pages with this layout."""
 
     name: str = ""
+    tag: _Tag = _Tag()
     node: int = 0
     parent: Element | None = None
     depth: int = 0
-    furniture_level: int = 0
-    in_article: bool = False
-    is_article_prose: bool = False
+    region: Element | None = None
+    """The innermost ``article`` or ``main`` that it is or lies in."""
+    form: Element | None = None
+    is_plain_prose: bool = False
+    """Whether only paragraphs, lists and tables without a class lead to it from its region."""
+    seems_furniture: bool = False
+    is_furniture: bool = False
+    """Whether it is, or lies in, a menu, an advert, a comment or the like."""
+    standing: Standing = Standing.UNDECLARED
     children: dict[str, int] = field(default_factory=dict)
-    inlines: list[_Inline] = field(default_factory=lambda: [_Inline("", False, False)])
-
-    @property
-    def is_furniture(self) -> bool:
-        return self.furniture_level > 0
+    inlines: list[_Inline] = field(default_factory=lambda: [_Inline()])
 
 
 class Block(NamedTuple):
     element: Element
     text: str
     is_links: bool
+    """Whether it has a link, and no word outside one."""
+
+    @property
+    def is_furniture(self) -> bool:
+        """Outside the article, a block of links is a menu unless it is a heading."""
+        element = self.element
+        return element.is_furniture or self.is_links and not element.region and element.name not in _HEADINGS
 
 
 @lru_cache(maxsize=4_096)
 def _read_tag(name: str, source: str) -> _Tag:
     attributes = {key: "".join(values) for key, *values in _ATTRIBUTE.findall(source.lower())}
-    labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-    words = set(re.findall("[a-z]+", re.sub(r"\b(?:has|with|no|tag|category)-\S+", "", labels)))
-    furniture = words & _FURNITURE_WORDS | {name} & _FURNITURE
+    # A heading's id is made of its own words.
+    keys = ("class", "role") if name in _HEADINGS else ("class", "id", "role")
+    labels = re.sub(r"\b(?:has|with|no|tag|category)-\S+", "", " ".join(attributes.get(key, "") for key in keys))
+    names = [set(re.findall("[a-z]+", label)) for label in labels.split()]
+    words = set().union(*names)
+    suspects = [label for label in names if label & _FURNITURE_WORDS - {"header"}]
+    is_header = "header" in words | {name} and not words & _ARTICLE_WORDS
+    is_story = any(label and label <= _ARTICLE_WORDS for label in names)
+    is_named_furniture = any(label <= _FURNITURE_WORDS | _NEUTRAL_WORDS for label in suspects)
+    kinds = {name, attributes.get("role")}
     return _Tag(
         look=".".join([name, *sorted(words)]),
         is_hidden="hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""),
-        is_furniture=bool(furniture - {"header"}),
-        is_header="header" in furniture and not words & _ARTICLE_WORDS,
-        is_article=name in ("article", "main") or attributes.get("role") == "main",
+        is_furniture=name in _FURNITURE - {"header"} or is_named_furniture,
+        hints_at_furniture=is_header or bool(suspects) and not is_story,
+        standing=Standing.ARTICLE if "article" in kinds else Standing("main" in kinds),
+        has_story_id=bool(_STORY_ID.fullmatch(attributes.get("id", ""))),
     )
 
 
@@ -104,7 +145,7 @@ class Page:
         self.elements, self.blocks = [Element()], []
         self._open, self._open_names = self.elements[0], Counter()
         self._text: list[str] = []
-        self._link_length = 0
+        self._has_link = self._has_own_word = False
         position = 0
         while markup := _MARKUP.search(html, position):
             if markup.start() > position:
@@ -120,18 +161,29 @@ class Page:
                 self._start(name, attributes)
         self._add_text(html[position:])
         self._end_block()
+        self._settle_furniture()
+        self._settle_standings()
 
     def _add_text(self, source: str) -> None:
         inline = self._open.inlines[-1]
         if not inline.is_muted:
             self._text.append(unescape(source))
-            self._link_length += len(self._text[-1].strip()) * inline.is_link
+            if inline.is_link:
+                self._has_link = True
+            elif not self._has_own_word:
+                self._has_own_word = bool(_WORD_CHARACTER.search(self._text[-1]))
 
     def _end_block(self) -> None:
         if self._text:
             if text := " ".join("".join(self._text).split()):
-                self.blocks.append(Block(self._open, text, is_links=self._link_length > 0.7 * len(text)))
-            self._text, self._link_length = [], 0
+                self.blocks.append(Block(self._open, text, self._has_link and not self._has_own_word))
+            self._text, self._has_link, self._has_own_word = [], False, False
+
+    def _seems_furniture(self, tag: _Tag) -> bool:
+        """A mere hint counts only outside what is declared to be the article, and no name counts within code."""
+        if self._open.inlines[-1].is_code:
+            return False
+        return tag.is_furniture or tag.hints_at_furniture and not (self._open.region or tag.standing)
 
     def _start(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:
@@ -145,30 +197,34 @@ class Page:
             self._end_block()
         elif name == "a" or not attributes.endswith("/"):
             tag, outer = _read_tag(name, attributes), self._open.inlines[-1]
-            is_muted = outer.is_muted or tag.is_hidden or tag.is_furniture or name in _CONTROLS
-            self._open.inlines.append(_Inline(name, is_muted, outer.is_link or name == "a"))
+            is_muted = outer.is_muted or tag.is_hidden or self._seems_furniture(tag) or name in _CONTROLS
+            is_link, is_code = outer.is_link or name == "a", outer.is_code or name == "code"
+            self._open.inlines.append(_Inline(name, is_muted, is_link, is_code))
 
     def _open_element(self, name: str, tag: _Tag) -> None:
         parent, inline = self._open, self._open.inlines[-1]
         parent.children[tag.look] = count = parent.children.get(tag.look, 0) + 1
         # Paragraphs and list items of one look are one node, but containers are told apart by their order.
         step = tag.look if name in _PROSE else f"{tag.look}#{count}"
-        # Some sites wrap the whole page in a form, or in a container that is named after its sidebar.
-        starts_afresh = name == "main" or tag.is_article and parent.name == "form"
-        is_furniture = tag.is_furniture or tag.is_header and not parent.in_article
+        # An article within an article is a comment on it.
+        is_comment = tag.standing == parent.standing == Standing.ARTICLE
         is_plain = tag.look == name and (name in _PROSE or name in _TABLE)
-        self._open = Element(
+        element = Element(
             name,
+            tag,
             node=xxh64_intdigest(step.encode(), parent.node) >> 1,
             parent=parent,
             depth=parent.depth + 1,
-            furniture_level=is_furniture + (0 if starts_afresh else parent.furniture_level),
-            in_article=parent.in_article or tag.is_article,
-            is_article_prose=tag.is_article or parent.is_article_prose and is_plain,
-            inlines=[_Inline("", inline.is_muted or tag.is_hidden, inline.is_link)],
+            is_plain_prose=bool(tag.standing) or parent.is_plain_prose and is_plain,
+            seems_furniture=is_comment or self._seems_furniture(tag),
+            standing=max(tag.standing, parent.standing),
+            inlines=[_Inline("", inline.is_muted or tag.is_hidden, inline.is_link, inline.is_code or name == "pre")],
         )
+        element.region = element if tag.standing else parent.region
+        element.form = element if name == "form" else parent.form
+        self._open = element
         self._open_names[name] += 1
-        self.elements.append(self._open)
+        self.elements.append(element)
 
     def _close(self) -> str:
         closed, self._open = self._open, self._open.parent
@@ -184,3 +240,48 @@ class Page:
             inlines = self._open.inlines
             if start := next((at for at in range(len(inlines) - 1, 0, -1) if inlines[at].name == name), 0):
                 del inlines[start:]
+
+    def _settle_furniture(self) -> None:
+        """What only wraps the article is no furniture, be it a form or a container that is named after its sidebar."""
+        stories = [element for element in self.elements if element.tag.standing or _looks_like_story(element)]
+        for story in stories:
+            if story.form and not story.form.region:
+                story.form.seems_furniture = False
+        self._unwrap(next((story for story in stories if story.tag.standing == Standing.MAIN), None), spare=())
+
+        titles = [element for element in self.elements if element.name == "h1"]
+        if titles and all(title.is_furniture for title in titles):
+            self._unwrap(next((title.region for title in titles if title.standing == Standing.ARTICLE), None))
+        if stories and all(block.element.is_furniture for block in self.blocks):
+            self._unwrap(next(filter(_looks_like_story, stories), None))
+
+    def _unwrap(self, wrapped: Element | None, spare: Collection[str] = _LANDMARKS) -> None:
+        """Clear an element and those around it, but for the tags to ``spare``, and work out anew what is furniture."""
+        while wrapped:
+            wrapped.seems_furniture &= wrapped.name in spare
+            wrapped = wrapped.parent
+        for element in self.elements[1:]:
+            element.is_furniture = element.seems_furniture or element.parent.is_furniture
+
+    def _settle_standings(self) -> None:
+        """An article with the page's title outranks the others, and one without any heading gets that title.
+
+        Beside a story that is not declared, an article whose heading links elsewhere is just a teaser.
+        """
+        blocks = [block for block in self.blocks if not block.element.is_furniture]
+        headings = [block for block in blocks if block.element.name in _HEADINGS]
+        inside = [block for block in headings if block.element.standing == Standing.ARTICLE]
+        titles = [title for title, *_ in headings if title.name == "h1" and title.standing < Standing.ARTICLE]
+        ranked = {}
+        if any(_looks_like_story(title.parent) for title in titles):
+            ranked = {heading.region: heading.region.parent.standing for heading, _, is_link in inside if is_link}
+        ranked |= {heading.region: Standing.TITLED_ARTICLE for heading, *_ in inside if heading.name == "h1"}
+        for element in self.elements if ranked else ():
+            element.standing = ranked.get(element.region, element.standing)
+        best = max((block.element.standing for block in blocks), default=Standing.UNDECLARED)
+        if titles and all(heading.standing < best for heading, *_ in headings):
+            titles[-1].standing = best
+
+
+def _looks_like_story(element: Element) -> bool:
+    return element.tag.has_story_id or {"h1", "p"} <= {look.partition(".")[0] for look in element.children}

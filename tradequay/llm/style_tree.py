@@ -9,42 +9,37 @@ Entropy cannot tell an article from adverts or comments that differ on every pag
 a page or two. So what a page's own markup declares to be a menu, an advert and the like has no importance either.
 
 Pages are merged and importances combined by aggregations on nodes, so no host's tree has to fit one task. Verdicts go
-back to a page by its *outline*, a hash of its set of nodes, so a page meets only those on its own nodes.
+back to a page by its *outline*, a hash of its set of nodes, so a page meets only those on its own nodes. Each page is
+parsed once, and only those that have noise to lose are shuffled, without their markup.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from tradequay.llm.batches import Batches, map_batches, pieces
 from tradequay.llm.dom import Page
 from tradequay.llm.hot_joins import spread_join
 from tradequay.operators.aggregates import summarize
+from tradequay.operators.joins import split_by_key_filter
+from tradequay.operators.shaping import stack
 from tradequay.sources.scratch import materialize, materialize_measured
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-_SIGHTINGS = pa.schema(
-    {
-        "host": pa.string(),
-        **dict.fromkeys(["node", "feature", "parent", "depth"], pa.int64()),
-        "is_furniture": pa.bool_(),
-        **dict.fromkeys(["outline", "pages", "chars"], pa.int64()),
-    }
-)
-_CANDIDATES = pa.schema(
-    {
-        "outline": pa.int64(),
-        **dict.fromkeys(["nodes", "parents", "block_nodes"], pa.list_(pa.int64())),
-        "in_article": pa.list_(pa.bool_()),
-        "text": pa.string(),
-    }
-)
+_FEATURE = ["host", "node", "feature", "parent", "depth"]
+_PARSED = """page_id bigint, url string, host string, outline bigint, text string,
+    branches array<struct<node: bigint, parent: bigint>>,
+    blocks array<struct<node: bigint, is_prose: boolean, standing: int>>,
+    sightings array<struct<node: bigint, feature: bigint, parent: bigint, depth: bigint, chars: bigint>>"""
 
 
 @dataclass(frozen=True)
@@ -63,43 +58,43 @@ class StyleTree:
 
 def site_style_trees(pages: DataFrame, settings: StyleTree = StyleTree()) -> DataFrame:
     """One row for each judged ``node`` of each ``host``, with its importances and what is noise: branch or own text."""
-    return _judge(_shared_nodes(_read_sightings(pages), settings), settings)
+    return _judge(_shared_nodes(_sightings(_parsed(pages)), settings), settings)
 
 
 def extract_main_text(pages: DataFrame, settings: StyleTree = StyleTree()) -> DataFrame:
     """Each row's ``page_id``, ``url`` and main ``text``: its remaining blocks, joined by empty lines.
 
+    Of the blocks that neither the markup nor the host's tree rules out, those are taken that the markup most surely
+    declares to be the article; all of them if it declares nothing. No choice depends on a text's length.
+
     Null or empty ``html`` gives an empty text. A page whose ``url`` is null or names no host is judged by its markup
     alone. Repeated rows each get their row, and a host whose pages are all alike loses nothing by that.
     """
-    seen, keys = _read_sightings(pages), ["host", "outline"]
+    parsed, keys = _parsed(pages), ["host", "outline"]
+    seen = _sightings(parsed)
     noise = _noise_by_outline(seen, _judge(_shared_nodes(seen, settings), settings))
-    sizes = materialize(summarize(seen.where("depth = 0"), keys, count="sum(pages)"), "outline-sizes")
-    schema = """page_id bigint, url string, host string, outline bigint, nodes array<bigint>, parents array<bigint>,
-        block_nodes array<bigint>, in_article array<boolean>, text string"""
-    # Pages without a host match nothing, so a stand-in key spreads them.
-    outline = F.expr("if(host = '', xxhash64(page_id, url), outline)")
-    candidates = map_batches(_with_hosts(pages), _candidates, schema).withColumn("outline", outline)
-    with_noise = spread_join(candidates, noise, keys, ["page_id", "url"], "left", sizes).drop(*keys)
+    suspect, clean = split_by_key_filter(parsed.drop("sightings"), noise, keys)
+    with_noise = stack(spread_join(suspect, noise, keys, ["page_id", "url"], "left"), clean).drop(*keys)
     return map_batches(with_noise, _extract, "page_id bigint, url string, text string")
 
 
-def _read_sightings(pages: DataFrame) -> DataFrame:
-    schema = """host string, node bigint, feature bigint, parent bigint, depth bigint, is_furniture boolean,
-        outline bigint, pages bigint, chars bigint"""
-    seen = map_batches(_with_hosts(pages).where("host != ''").select("host", "html"), _sightings, schema)
-    return materialize(seen, "style-sightings")
+def _parsed(pages: DataFrame) -> DataFrame:
+    schema = StructType.fromDDL(_PARSED)
+    return materialize(map_batches(_with_hosts(pages), partial(_parse, to_arrow_schema(schema)), schema), "pages")
+
+
+def _sightings(parsed: DataFrame) -> DataFrame:
+    return parsed.where("host != ''").select("host", "outline", F.inline("sightings"))
 
 
 def _shared_nodes(seen: DataFrame, settings: StyleTree) -> DataFrame:
-    features = summarize(seen, _SIGHTINGS.names[:-3], n="sum(pages)", length="sum(chars)")
+    features = summarize(seen, _FEATURE, n="count(*)", length="sum(chars)")
     is_layout, is_text = "FILTER (WHERE depth IS NOT NULL)", "FILTER (WHERE depth IS NULL)"
     nodes = summarize(
         features,
         ["host", "node"],
         parent="max(parent)",
         depth="max(depth)",
-        is_furniture="max(is_furniture)",
         pages=f"sum(n) {is_layout}",
         layouts=f"count(*) {is_layout}",
         branch_chars=f"sum(length) {is_layout}",
@@ -121,41 +116,56 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").cast("long"), "url", html.alias("html"), host.alias("host"))
 
 
+def _parse(schema: pa.Schema, batches: Batches) -> Batches:
+    for piece in pieces(batches, "html"):
+        found = [(_outline(page), *_candidates(page), _features(page)) for page in map(Page, piece["html"].to_pylist())]
+        yield pa.record_batch([*piece.drop_columns("html").columns, *zip(*found)], schema)
+
+
 def _outline(page: Page) -> int:
     return xxh64_intdigest(str(sorted({element.node for element in page.elements})).encode()) >> 1
 
 
-def _sightings(batches: Batches) -> Batches:
-    """On how many pages each node has each layout, and each text. Texts that differ only in digits are the same."""
-    for piece in pieces(batches, "html"):
-        pages, chars = Counter(), Counter()
-        for host, html in zip(piece["host"].to_pylist(), piece["html"].to_pylist()):
-            page, on_page, below = Page(html), Counter(), Counter()
-            for element, text, _ in page.blocks:
-                wording = xxh64_intdigest(text.encode().translate(None, b"0123456789")) >> 1
-                on_page[host, element.node, wording, None, None, None, None] += len(text)
-                below[element] += 0 if element.is_furniture else len(text)
-            first_of_node, branch_chars, outline = {}, Counter(), _outline(page)
-            for element in reversed(page.elements):
-                first_of_node[element.node] = element
-                branch_chars[element.node] += below[element]
-                below[element.parent] += below[element]
-            for node, element in first_of_node.items():
-                layout = xxh64_intdigest(" ".join(element.children).encode()) >> 1
-                parent = element.parent and element.parent.node
-                on_page[host, node, layout, parent, element.depth, element.is_furniture, outline] = branch_chars[node]
-            pages.update(on_page.keys())
-            chars.update(on_page)
-        yield pa.record_batch([*zip(*pages), list(pages.values()), [chars[key] for key in pages]], _SIGHTINGS)
+def _candidates(page: Page) -> tuple[str, list[tuple], list[tuple]]:
+    """The text, the nodes with their parents, and the blocks that a page's markup does not rule out.
+
+    The plain paragraphs of a declared article stand or fall with it, so one stays even where other pages have it too.
+    """
+    branches = {element.node: element.parent.node for element in page.elements[1:] if not element.is_furniture}
+    kept = [block for block in page.blocks if not block.is_furniture]
+    blocks = [
+        ((element.region if element.is_plain_prose else element).node, element.is_plain_prose, int(element.standing))
+        for element, *_ in kept
+    ]
+    return "\n\n".join(block.text for block in kept), list(branches.items()), blocks
+
+
+def _features(page: Page) -> list[tuple]:
+    """Each node's layout and texts, with their amounts of text. Texts that differ only in digits are the same."""
+    features, below = Counter(), Counter()
+    for element, text, _ in page.blocks:
+        if not element.is_furniture:
+            wording = xxh64_intdigest(text.encode().translate(None, b"0123456789")) >> 1
+            features[element.node, wording, None, None] += len(text)
+            below[element] += len(text)
+    first_of_node, branch_chars = {}, Counter()
+    for element in reversed(page.elements):
+        first_of_node[element.node] = element
+        branch_chars[element.node] += below[element]
+        below[element.parent] += below[element]
+    for node, element in first_of_node.items():
+        layout = xxh64_intdigest(" ".join(element.children).encode()) >> 1
+        features[node, layout, element.parent and element.parent.node, element.depth] = branch_chars[node]
+    return [(*feature, chars) for feature, chars in features.items()]
 
 
 def _judge(nodes: DataFrame, settings: StyleTree) -> DataFrame:
     """Combine each host's importances from the leaves up, with children weighed by their amounts of text."""
     nodes, extent = materialize_measured(nodes, "style-nodes", depth="coalesce(max(depth), 0)")
     children = summarize(nodes, ["host", "parent"], judged_chars="sum(branch_chars)")
-    judged_chars, trusted_chars = F.coalesce("judged_chars", F.lit(0)), F.expr("if(is_furniture, 0, own_chars)")
-    rare_chars = F.greatest(F.col("branch_chars") - trusted_chars - judged_chars, F.lit(0))
-    own_varying = F.col("content") * trusted_chars + rare_chars
+    judged_chars, own_chars = F.coalesce("judged_chars", F.lit(0)), F.col("own_chars")
+    rare_chars = F.greatest(F.col("branch_chars") - own_chars - judged_chars, F.lit(0))
+    own_varying = F.col("content") * own_chars + rare_chars
     damping = F.when(judged_chars + rare_chars > 0, F.pow(F.lit(settings.attenuation), "layouts")).otherwise(1.0)
     gain = damping / F.greatest("branch_chars", F.lit(1))
     alone = nodes.join(children.withColumnRenamed("parent", "node"), ["host", "node"], "left").select(
@@ -207,49 +217,19 @@ def _sum_branches(tree: DataFrame, depth: int) -> DataFrame:
 
 
 def _noise_by_outline(seen: DataFrame, trees: DataFrame) -> DataFrame:
-    """The noisy ``branches`` and ``texts`` among the nodes of each ``host`` and ``outline``."""
-    members = materialize(seen.where("depth IS NOT NULL").select("host", "outline", "node").distinct(), "outlines")
+    """The ``noisy_branches`` and ``noisy_texts`` among the nodes of each ``host`` and ``outline`` that hold text."""
+    members = seen.where("depth IS NOT NULL AND chars > 0").select("host", "outline", "node").distinct()
+    noisy = trees.where("branch_is_noise OR text_is_noise")
     noise = summarize(
-        spread_join(members, trees.where("branch_is_noise OR text_is_noise"), ["host", "node"], "outline"),
+        spread_join(materialize(members, "outlines"), noisy, ["host", "node"], "outline"),
         ["host", "outline"],
-        branches="collect_list(node) FILTER (WHERE branch_is_noise)",
-        texts="collect_list(node) FILTER (WHERE text_is_noise)",
+        noisy_branches="collect_list(node) FILTER (WHERE branch_is_noise)",
+        noisy_texts="collect_list(node) FILTER (WHERE text_is_noise)",
     )
     # Written out, its size is known, so that no page is shuffled while it is small enough to broadcast.
     return materialize(noise, "style-noise")
 
 
-def _candidates(batches: Batches) -> Batches:
-    for piece in pieces(batches, "html"):
-        found = [_candidate(Page(html)) for html in piece["html"].to_pylist()]
-        rows = piece.select(["page_id", "url", "host"])
-        for column, values in zip(_CANDIDATES, zip(*found)):
-            rows = rows.append_column(column, pa.array(values, column.type))
-        yield rows
-
-
-def _candidate(page: Page) -> tuple:
-    """A page's nodes, parents first, and the blocks that its markup does not rule out.
-
-    The plain paragraphs of a declared article are given no node, so they stay even where other pages have them too.
-    """
-    parents = {element.node: element.parent.node for element in page.elements[1:]}
-    level = _article_level(page)
-    blocks = [
-        (element, text)
-        for element, text, is_links in page.blocks
-        if element.furniture_level <= level and (element.is_article_prose or not is_links)
-    ]
-    return (
-        _outline(page),
-        list(parents),
-        list(parents.values()),
-        [None if element.is_article_prose else element.node for element, _ in blocks],
-        [element.in_article for element, _ in blocks],
-        "\n\n".join(text for _, text in blocks),
-    )
-
-
 def _extract(batches: Batches) -> Batches:
     for piece in pieces(batches, "text"):
         found = [_main_text(page) for page in piece.drop_columns(["page_id", "url"]).to_pylist()]
@@ -257,22 +237,14 @@ def _extract(batches: Batches) -> Batches:
 
 
 def _main_text(page: dict) -> str:
-    noisy = set(page["branches"] or ())
-    for node, parent in zip(page["nodes"], page["parents"]):
-        if parent in noisy:
-            noisy.add(node)
-    noisy.update(page["texts"] or ())
-    candidates = zip(page["block_nodes"], page["in_article"], page["text"].split("\n\n"))
-    blocks = [(in_article, text) for node, in_article, text in candidates if node not in noisy]
-    everything = "\n\n".join(text for _, text in blocks)
-    article = "\n\n".join(text for in_article, text in blocks if in_article)
-    # A declared article with very little of the text is a teaser beside the real one.
-    return article if 5 * len(article) >= len(everything) else everything
-
-
-def _article_level(page: Page) -> int:
-    """0, unless the whole page seems furniture although it has an article with a title: then a wrapper is misnamed."""
-    if not all(element.is_furniture for element, *_ in page.blocks):
-        return 0
-    titles = (element for element in page.elements if element.name == "h1" and element.in_article)
-    return min((title.furniture_level for title in titles), default=0)
+    noisy, noisy_texts = set(page["noisy_branches"] or ()), set(page["noisy_texts"] or ())
+    for branch in page["branches"]:
+        if branch["parent"] in noisy:
+            noisy.add(branch["node"])
+    kept = [
+        (block["standing"], text)
+        for block, text in zip(page["blocks"], page["text"].split("\n\n"))
+        if block["node"] not in noisy and (block["is_prose"] or block["node"] not in noisy_texts)
+    ]
+    best = max((standing for standing, _ in kept), default=None)
+    return "\n\n".join(text for standing, text in kept if standing == best)
