@@ -1,5 +1,6 @@
 """All people, numbers, addresses and credentials here are made up for the test."""
 
+import random
 import re
 import unicodedata
 
@@ -33,6 +34,19 @@ STORIES = [
 ]
 AFTER_LATIN_LETTERS = ["CEO王先生", "CEO王先生和王女士"]
 QUOTED_SECRETS = ['password = "correcthorse battery"', "secret: 'Correcthorse, battery'"]
+# Each text, with its private parts in braces.
+MARKED = [
+    "Mr. {Kevin} {Brown} called. {Brown} left.",
+    "{Maria} {Garcia} {Lopez}",
+    "Prof. Dr. {Anna} van der {Berg}-{Okafor} and Herr von {Trapp}",
+    "{Kevin} {Brown} met {John} {F}. {Kennedy} In The Park",
+    "{王}{小明}先生",
+    "Signed by {Thandiwe} {Nkosi}. Then {Oluwaseun} {Adeyemi} said no. My name is {Zoltan}.",
+    'password = "{correcthorse} {battery} {staple}"',
+    "token: {abc123def456}.{ghi789jkl012}.{mno345pqr678}, please",
+    "password: {P@ssw0rd123}.",
+]
+WITH_ADDRESS = "Maria Schmidt <maria.schmidt@mail.example>"
 CLEAN = [
     *ODD_TEXTS,
     "Version 1.2.3.4.5 of 2026-01-02 at 10:20:30 costs 1,234.56. Maria sings. The token is valid.",
@@ -41,6 +55,19 @@ CLEAN = [
 ]
 
 
+def jumble(seed: int) -> str:
+    draw = random.Random(seed)
+    parts = draw.choices([*MARKED, *(f"{{{mention}}}" for mention in MENTIONS)], k=5)
+    return "".join(f"{part}{draw.choice(' \n')}{prose(draw.randrange(99), 3)} " for part in parts)
+
+
+JUMBLED = list(map(jumble, range(40)))
+
+
+def unmarked(text: str) -> str:
+    return re.sub("[{}]", "", text)
+
+
 def shape(text: str) -> list[str]:
     """Each letter's script and case, 9 for a digit, and any other character as it is."""
     return [
@@ -50,7 +77,8 @@ def shape(text: str) -> list[str]:
 
 @pytest.fixture(scope="module")
 def rewritten(spark) -> dict:
-    texts = [*MENTIONS, *STORIES, *AFTER_LATIN_LETTERS, *QUOTED_SECRETS, *CLEAN, f"{prose(0, 40_000)} (984) 555-0127."]
+    texts = [*MENTIONS, *STORIES, *AFTER_LATIN_LETTERS, *QUOTED_SECRETS, *map(unmarked, MARKED + JUMBLED), WITH_ADDRESS]
+    texts += [*CLEAN, f"{prose(0, 40_000)} (984) 555-0127."]
     rows = by_id(replace_personal_data(documents(spark, texts), "first key"))
     return {text: rows[number] for number, text in enumerate(texts)}
 
@@ -103,6 +131,23 @@ def test_a_quoted_secret_may_start_with_a_plain_word(rewritten, text):
     assert "correcthorse" not in row.text.lower()
 
 
+def test_every_private_part_goes_consistently_and_nothing_else_changes(rewritten):
+    pairs = set()
+    for text in MARKED + JUMBLED:
+        pieces = re.split("[{}]", text)
+        holes = [r"([^\W\d]+?)" if piece.isalpha() else f"(.{{{len(piece)}}})" for piece in pieces[1::2]]
+        pattern = "".join(re.escape(kept) + hole for kept, hole in zip(pieces[::2], [*holes, ""]))
+        pairs.update(zip(pieces[1::2], re.fullmatch(pattern, rewritten[unmarked(text)].text).groups()))
+    real, made_up = map(set, zip(*pairs))
+    assert len(real) == len(made_up) == len(pairs) and not real & made_up
+
+
+def test_a_person_reads_the_same_in_an_address_and_a_family_in_both_genders(rewritten):
+    assert re.fullmatch(r"(?!maria)(\w+) (?!schmidt)(\w+) <\1\.\2@\w+\.example>", rewritten[WITH_ADDRESS].text.lower())
+    _, her_family, _, _, his_family = rewritten[STORIES[1]].text.split()
+    assert her_family == f"{his_family}а"
+
+
 def test_secrets_go_but_their_labels_stay(rewritten):
     pattern = r'token = "(?!0123)[0-9a-f]{32}" and password: (?!hunter)\w{14}'
     assert re.fullmatch(pattern, rewritten[STORIES[3]].text)
@@ -131,7 +176,8 @@ def test_entities_stay_distinct_from_each_other_and_from_real_ones_where_their_f
 def test_nothing_recognisable_is_left_in_the_sample_and_nothing_else_changes(spark, sample_dir):
     private = re.compile(r"[\w.]+@[\w.]+\w|\d{16}|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|[0-9a-f]{40}")
     before = by_id(read_table(spark, sample_dir, "documents"))
-    after = by_id(personal_data_surrogates(spark, sample_dir))
+    with pytest.warns(UserWarning, match="public"):
+        after = by_id(personal_data_surrogates(spark, sample_dir))
     assert before.keys() == after.keys() and any(row.n_entities for row in after.values())
     for number, row in before.items():
         found = private.findall(row.text)

@@ -1,6 +1,8 @@
 """Detecting personal data and secrets in a text, with built-in functions only.
 
-Most kinds are known by their shape. A person is known by a listed given name or a title before a capitalized word.
+Most kinds are known by their shape, and a secret also by the label before it. A person is known by a listed given name,
+a title, or words around the name such as "signed by" and "said". The name is then the whole run of capitalized words,
+initials and particles, and a secret goes on to its closing quote or to white space: better too much than half.
 Once a text has named someone like that, those words count as names wherever else they stand in it.
 """
 
@@ -13,12 +15,14 @@ from pyspark.sql import functions as F
 
 # Common given names, by script and gender.
 GIVEN_NAMES = {
-    ("latin", "female"): """Alice Amelia Anna Barbara Camille Carmen Charlotte Claudia Elizabeth Emily Emma Fatima
-        Isabel Jane Jennifer Jessica Julia Laura Linda Lucia Margaret Maria Marie Mary Monika Olivia Patricia Priya
-        Sarah Sofia Sophie Susan Ursula""",
-    ("latin", "male"): """Ahmed Andrew Antonio Carlos Charles Daniel David Diego Francisco George Hans Jacques James
-        Javier John Joseph Juan Klaus Lukas Matthew Michael Miguel Pablo Paul Peter Pierre Rahul Richard Robert
-        Stefan Thomas William Wolfgang""",
+    ("latin", "female"): """Alice Amanda Amelia Amy Angela Anna Ashley Barbara Camille Carmen Catherine Charlotte
+        Christine Claudia Deborah Elena Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia
+        Karen Kimberly Laura Linda Lisa Lucia Margaret Maria Marie Mary Melissa Michelle Monika Nancy Nicole Olivia
+        Patricia Priya Rachel Rebecca Sandra Sarah Sofia Sophie Stephanie Susan Ursula""",
+    ("latin", "male"): """Ahmed Alexander Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher Daniel David
+        Diego Donald Edward Eric Francisco George Hans Henry Jacob Jacques James Jason Javier Jeffrey John Jonathan José
+        Joseph Joshua Juan Kenneth Kevin Klaus Luis Lukas Matthew Michael Miguel Mohammed Nicholas Pablo Patrick Paul
+        Peter Pierre Rahul Richard Robert Ryan Samuel Stefan Stephen Steven Thomas Timothy William Wolfgang""",
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία",
@@ -29,17 +33,26 @@ HAN_SURNAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林罗郑"
 HAN_TITLES = "先生|女士|小姐|太太"
 TITLES = r"(?:Mrs?|Ms|Dr|Prof|Mme|Mlle|Sra?)\.?|Miss|Herr|Frau|Monsieur|Madame|[Гг]осподин|[Гг]оспожа"
 
+# Words that stand before or after a full name, within one, and, capitalized or not, never in one.
+INTRODUCTIONS = r"(?:signed|written|posted|reported) by |(?:name|author|from|attn): |dear |regards,\s|sincerely,\s"
+ATTRIBUTIONS = r" (?:said|says|wrote|told|sagte|dijo)\b| <[^\s<>@]{1,64}+@"
+PARTICLES = "al|bin|da|das|de|del|della|den|der|di|dos|du|el|ibn|la|le|ten|ter|van|von|zu"
+FUNCTION_WORDS = """After Also And As At Before But By For From He However If In Is It Later Now Of On Once Or She That
+    The Then They This To Today Was We When While With Yesterday""".split()
+
 # Scripts without case are written without spaces, so their letters may touch a mention.
 _CASED = r"\p{Ll}\p{Lu}0-9"
 _START, _END = rf"(?<![{_CASED}])", rf"(?![{_CASED}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
-_ASSIGNED = r"""(?<=(?i:token|secret|password|passwd|[_-]key|apikey)["']?\s?[:=]\s?["']?)"""
+_LABEL = r"""(?i:token|secret|password|passphrase|passwd|[_-]key|apikey)["']?\s?[:=]\s?"""
+_QUOTED_SECRET = "|".join(rf"(?<={quote})(?<={_LABEL}{quote})(?:\\.|[^{quote}\r\n]){{8,}}+" for quote in "\"'")
+# Without quotes, a secret is told from a plain word by a digit or a sign. Punctuation after it stays.
+_BARE_SECRET = rf"""(?=[A-Za-z_./+-]{{0,64}}+[\d@#$%^&*])(?<={_LABEL})\S{{8,}}(?<![.,;)\]}}"'])"""
 
 SHAPES = {
+    "secret": rf"{_QUOTED_SECRET}|{_BARE_SECRET}|AKIA[0-9A-Z]{{16}}|gh[pousr]_\w{{30,}}+|sk-[\w-]{{20,}}+",
     "email": rf"[{_CASED}_][{_CASED}._%+-]{{0,63}}+@(?:[{_CASED}-]{{1,63}}+\.){{1,8}}[A-Za-z]{{2,24}}",
-    "secret": rf"""(?:(?<=["'])|(?=[A-Za-z_/+-]{{0,64}}+\d)){_ASSIGNED}[\w/+-]{{8,}}+"""
-    r"|AKIA[0-9A-Z]{16}|gh[pousr]_\w{30,}+|sk-[\w-]{20,}+",
     "iban": r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d[A-Z0-9]{3}){2,6}(?: ?\d{1,3})?",
     "card": r"\d{16}|[2-6]\d{12,18}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
@@ -49,11 +62,20 @@ SHAPES = {
 }
 
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
-_NAME_WORD = r"\p{Lu}(?:'\p{Lu})?\p{Ll}[\p{Ll}\p{Lu}]*+"
-_FULL_NAME = f"(?:(?:{_GIVEN}) ){{0,3}}{_NAME_WORD}(?:-{_NAME_WORD})?"
-_PERSON = rf"(?=\p{{L}}{{2,12}}+\.? \p{{Lu}})(?:(?:{TITLES}) |(?=(?:{_GIVEN}) {_NAME_WORD}))({_FULL_NAME})"
-# One range rules out other scripts before the surnames are tried one by one.
-_HAN_NAME = f"[{min(HAN_SURNAMES)}-{max(HAN_SURNAMES)}](?<=[{HAN_SURNAMES}])(?={HAN_TITLES})"
+_NAME_WORD = rf"(?!(?:{'|'.join(FUNCTION_WORDS)}){_END})\p{{Lu}}(?:'\p{{Lu}})?\p{{Ll}}[\p{{Ll}}\p{{Lu}}]*+"
+_INITIALS = r"(?:\p{Lu}\. ?)*+"
+_NAME_PART = f"{_INITIALS}(?:(?:{PARTICLES})[ -]|d')*+{_NAME_WORD}"
+_KNOWN_BY = [
+    f"(?:(?:{TITLES}) )++",
+    f"(?=(?:{_GIVEN})[ -]{_NAME_PART})",
+    f"(?={_NAME_WORD} {_NAME_PART})(?<=(?i:{INTRODUCTIONS}))",
+    f"(?={_NAME_WORD}(?:[ -]{_NAME_PART}){{1,3}}+(?:{ATTRIBUTIONS}))",
+]
+_TWO_WORDS = rf"(?=\p{{L}}{{2,20}}+\.?[ -](?:\p{{Lu}}|(?:{PARTICLES})[ -]|d'))"
+_PERSON = f"(?:{_TWO_WORDS}(?:{'|'.join(_KNOWN_BY)})|(?<=ame is ))({_NAME_PART}(?:[ -]{_NAME_PART})*+)"
+# A surname, or the given name between one and its title. One range first rules out other scripts.
+_HAN, _SURNAME = r"[\u4E00-\u9FA5]", f"[{HAN_SURNAMES}]"
+_HAN_NAME = f"{_HAN}(?:(?<={_SURNAME})(?={_HAN}{{0,2}}(?:{HAN_TITLES}))|(?<={_SURNAME}.){_HAN}??(?={HAN_TITLES}))"
 _ANY_SHAPE = f"({'|'.join(SHAPES.values())}){_END}"
 
 # Most places are ruled out at once: those within a word, and those where a plain word starts. Java tests letters that
@@ -71,7 +93,8 @@ def has_mention(text: Column) -> Column:
 def mention_pattern(text: Column) -> Column:
     """The pattern of every mention in this text. Its one group holds any mention but a name."""
     people = F.regexp_extract_all(text, F.lit(_CANDIDATE + _START + _PERSON), 1)
-    names = F.array_distinct(F.flatten(F.transform(people, lambda person: F.split(person, "[ -]"))))
+    words = F.regexp_extract_all(F.array_join(people, " "), F.lit(rf"{_NAME_WORD}|\p{{Lu}}\."), 0)
+    names = F.transform(F.array_distinct(words), lambda word: F.replace(word, F.lit("."), F.lit(r"(?=\.)")))
     alternatives = F.concat_ws("|", F.lit(_SHAPED), names)
     return F.concat(F.lit(f"{_HAN_NAME}|{_CANDIDATE}{_START}(?:"), alternatives, F.lit(f"){_END}"))
 

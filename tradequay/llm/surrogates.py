@@ -3,11 +3,12 @@
 A mention is reduced to its *entity*: a phone number without its punctuation, an address without case. Each entity
 draws a surrogate from a keyed hash. Digits stay digits, vowels and consonants stay such within their script, check
 digits are valid, and a given name becomes another of the same script and gender. The surrogate is then written in the
-format of each mention, so an entity reads the same throughout the corpus.
+format of each mention, so an entity reads the same throughout the corpus. A surname is one entity in both its genders,
+and a name within an e-mail address gets the name's own first draw.
 
 A draw that equals a real value of the corpus, or another entity's surrogate, is drawn again, so different entities
-stay different. Where a format has too few values for that, later draws are longer. Listed names are permuted among
-themselves, which keeps them apart without a check.
+stay different. Where a format has too few values for that, later draws are longer. Listed names and initials are
+permuted among themselves, which keeps them apart without a check.
 
 The key is part of the query plan: whoever can read the plan or the event log can test guesses of the real values.
 """
@@ -16,14 +17,14 @@ from __future__ import annotations
 
 import hashlib
 import hmac
-from functools import reduce
+from functools import partial, reduce
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradequay.errors import WarehouseError
-from tradequay.llm.documents import doc_id, document_key, let, total, whole_text, with_computed
+from tradequay.llm.documents import constant, doc_id, document_key, let, total, whole_text, with_computed
 from tradequay.llm.entities import GIVEN_NAMES, HAN_SURNAMES, has_mention, mention_pattern, mentions
 from tradequay.llm.hot_joins import spread_join
 from tradequay.sources.scratch import materialize, materialize_measured
@@ -34,7 +35,7 @@ DRAWS_IN_FORMAT = 6
 # The characters of each class, as a pattern, and those that may take their place.
 _DIGITS = {"[0-9]": digits}
 _HEX = {**_DIGITS, "[a-f]": "abcdef", "[A-F]": "ABCDEF"}
-_CODE = {**_DIGITS, "[a-z]": ascii_lowercase, "[A-Z]": ascii_uppercase}
+_CODE = {**_DIGITS, "[a-z]": ascii_lowercase, "[A-Z]": ascii_uppercase, r"\p{L}": ascii_lowercase}
 _SPEECH = {
     **_DIGITS,
     "[аеёиоуыэюя]": "аеиоу",
@@ -43,10 +44,14 @@ _SPEECH = {
     r"[\p{IsGreek}&&[^ς]]": "βγδκλμνπρτ",
     "[aeiouyà-æè-ïò-öø-ü]": "aeiou",
     r"\p{IsLatin}": "bcdfghklmnprstvz",
+    r"\p{IsHan}": "安晨春丹凡海华嘉佳乐宁平青思文晓欣新雨子",
 }
 _NUMBER_KINDS = ("card", "iban", "phone", "ssn")
 _COUNTRY_CODE = r"^\+(?:[17]|\d{1,3}(?=\D)|\d\d)"
-_GENDERED_ENDING = "(?<=..)(?:(?:ов|ев|ин)а?|ск(?:ий|ая)|ος|ου|sk[ia])$"
+# The feminine endings of Russian, Greek and Polish surnames, and their masculine forms.
+_MASCULINE = {"ова": "ов", "ева": "ев", "ина": "ин", "ская": "ский", "ου": "ος", "ska": "ski"}
+_GENDERED_ENDING = f"(?<=..)(?:{'|'.join([*_MASCULINE, *_MASCULINE.values()])})$"
+_NAME_POOLS = (*(names.lower().split() for names in GIVEN_NAMES.values()), HAN_SURNAMES, ascii_lowercase)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -88,16 +93,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """A ``surrogate`` of its own for each distinct ``kind`` and ``value``. The least entity wins a contested draw."""
     entities = materialize(entities.select("kind", "value").distinct(), "entities")
-    swaps = _name_swaps(key)
-    is_listed = (F.col("kind") == "name") & F.col("value").isin(list(swaps))
-    swapped = F.map_from_arrays(F.lit(list(swaps)), F.lit(list(swaps.values())))[F.col("value")]
-    settled = entities.where(is_listed).withColumn("surrogate", swapped)
+    is_listed = (F.col("kind") == "name") & _is_listed(F.col("value"))
+    settled = entities.where(is_listed).withColumn("surrogate", _swapped(F.col("value"), key))
     pending = entities.where(~is_listed)
     is_first = F.row_number().over(Window.partitionBy("surrogate").orderBy("kind", "value")) == 1
-    wins = is_first & F.col("taken").isNull() & ~F.col("surrogate").isin(list(swaps))
+    wins = is_first & F.col("taken").isNull() & ~_is_listed(F.col("surrogate"))
     for draw in range(MAX_DRAWS):
-        seeded = with_computed(pending, "seed", _hmac(key, F.concat_ws("|", F.lit(draw), "kind", "value")))
-        drawn = with_computed(seeded, "surrogate", _surrogate(F.col("kind"), F.col("value"), F.col("seed"), draw))
+        seeded = with_computed(pending, "seed", _seed(key, draw, F.col("kind"), F.col("value")))
+        drawn = with_computed(seeded, "surrogate", _surrogate(F.col("kind"), F.col("value"), F.col("seed"), key, draw))
         taken = entities.selectExpr("value AS surrogate").union(settled.select("surrogate")).distinct()
         claims = drawn.join(taken.withColumn("taken", F.lit(True)), "surrogate", "left")
         claims = claims.select("kind", "value", "surrogate", wins.alias("wins"))
@@ -109,13 +112,21 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     raise WarehouseError(f"{tally.lost} entities found no surrogate of their own in {MAX_DRAWS} draws")
 
 
-def _name_swaps(key: str) -> dict[str, str]:
-    """Each listed name's successor in a keyed cycle through the names of its script and gender."""
+def _is_listed(name: Column) -> Column:
+    return F.array_contains(constant([listed for pool in _NAME_POOLS for listed in pool], "array<string>"), name)
+
+
+def _swapped(name: Column, key: str) -> Column:
+    """A listed name's successor in a keyed cycle through the names of its script and gender; else null."""
     swaps = {}
-    for pool in (*(names.lower().split() for names in GIVEN_NAMES.values()), HAN_SURNAMES):
-        cycle = sorted(pool, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+    for pool in _NAME_POOLS:
+        cycle = sorted(pool, key=lambda listed: hmac.digest(key.encode(), listed.encode(), "sha256"))
         swaps.update(zip(cycle, [*cycle[1:], cycle[0]]))
-    return swaps
+    return constant(swaps, "map<string, string>")[name]
+
+
+def _seed(key: str, draw: int, kind: Column, value: Column) -> Column:
+    return _hmac(key, F.concat_ws("|", F.lit(draw), kind, value))
 
 
 def _hmac(key: str, message: Column) -> Column:
@@ -125,7 +136,7 @@ def _hmac(key: str, message: Column) -> Column:
 
 
 def _characters(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit("."), 0)
+    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
 
 def _significant(number: Column) -> Column:
@@ -134,7 +145,26 @@ def _significant(number: Column) -> Column:
 
 def _entity(kind: Column, mention: Column) -> Column:
     number = _significant(F.regexp_replace(mention, _COUNTRY_CODE, ""))
-    return F.when(kind.isin(*_NUMBER_KINDS), number).when(kind == "secret", mention).otherwise(F.lower(mention))
+    word = F.lower(mention)
+    masculine = _with_ending(word, F.nvl(constant(_MASCULINE, "map<string, string>")[_ending(word)], _ending(word)))
+    return (
+        F.when(kind.isin(*_NUMBER_KINDS), number)
+        .when(kind == "secret", mention)
+        .when(_is_surname(kind, word), masculine)
+        .otherwise(word)
+    )
+
+
+def _is_surname(kind: Column, word: Column) -> Column:
+    return (kind == "name") & word.rlike(_GENDERED_ENDING) & ~_is_listed(word)
+
+
+def _ending(name: Column) -> Column:
+    return F.regexp_extract(name, _GENDERED_ENDING, 0)
+
+
+def _with_ending(name: Column, ending: Column) -> Column:
+    return F.concat(F.regexp_replace(name, _GENDERED_ENDING, ""), ending)
 
 
 def _in_format_of(kind: Column, mention: Column, surrogate: Column) -> Column:
@@ -152,24 +182,42 @@ def _in_format_of(kind: Column, mention: Column, surrogate: Column) -> Column:
     def cased(letter: Column, at: Column) -> Column:
         return F.when(F.substring(mention, at + 1, 1).rlike(r"\p{Lu}"), F.upper(letter)).otherwise(letter)
 
+    word = F.lower(mention)
+    gendered = F.when(_is_surname(kind, word), _with_ending(surrogate, _ending(word))).otherwise(surrogate)
     return (
         F.when(kind.isin(*_NUMBER_KINDS), let(F.regexp_replace(mention, _COUNTRY_CODE, ""), punctuated))
         .when(kind == "secret", surrogate)
-        .otherwise(F.concat_ws("", F.transform(_characters(surrogate), cased)))
+        .otherwise(F.concat_ws("", F.transform(_characters(gendered), cased)))
     )
 
 
-def _surrogate(kind: Column, value: Column, seed: Column, draw: int) -> Column:
-    growth = max(draw - DRAWS_IN_FORMAT + 1, 0)
+def _redrawn(
+    value: Column, seed: Column, growth: int, classes: dict, head: str = "^", tail: str = "$", filler: str = "0"
+) -> Column:
+    """The value with new characters between a head and a tail that stay."""
+    middle = F.concat(F.regexp_replace(value, f"{head}|{tail}", ""), F.lit(filler * growth))
+    drawn = F.transform(_characters(middle), lambda character, at: _draw_like(character, classes, seed, at))
+    return F.concat_ws("", F.regexp_extract(value, head, 0), drawn, F.regexp_extract(value, tail, 0))
+
 
-    def redrawn(classes: dict[str, str], head: str = "^", tail: str = "$", filler: str = "0") -> Column:
-        """The value with new characters between a head and a tail that stay."""
-        middle = F.concat(F.regexp_replace(value, f"{head}|{tail}", ""), F.lit(filler * growth))
-        drawn = F.transform(_characters(middle), lambda character, at: _draw_like(character, classes, seed, at))
-        return F.concat_ws("", F.regexp_extract(value, head, 0), drawn, F.regexp_extract(value, tail, 0))
+def _draw_email(address: Column, seed: Column, key: str, growth: int) -> Column:
+    def part(text: Column, at: Column) -> Column:
+        def drawn(own_seed: Column) -> Column:
+            return _redrawn(text, own_seed, 0, _SPEECH, tail=_GENDERED_ENDING)
 
+        as_name = F.when(text.rlike(r"\p{L}"), _seed(key, 0, F.lit("name"), text))
+        return F.coalesce(_swapped(text, key), let(as_name.otherwise(F.concat(seed, at.cast("string"))), drawn))
+
+    parts = F.regexp_extract_all(F.substring_index(address, "@", 1), F.lit(r"\p{L}+|\P{L}+"), 0)
+    domain = _redrawn(F.substring_index(address, "@", -1), seed, growth, _SPEECH, tail=r"\.[a-z]+$")
+    return F.concat_ws("", F.transform(parts, part), F.lit("@"), domain)
+
+
+def _surrogate(kind: Column, value: Column, seed: Column, key: str, draw: int) -> Column:
+    growth = max(draw - DRAWS_IN_FORMAT + 1, 0)
+    redrawn = partial(_redrawn, value, seed, growth)
     by_kind = {
-        "email": redrawn(_SPEECH, tail=r"\.[a-z]+$"),
+        "email": _draw_email(value, seed, key, growth),
         "secret": F.when(value.rlike("^[0-9A-Fa-f-]+$"), redrawn(_HEX)).otherwise(redrawn(_CODE, "^(?:AKIA|gh._|sk-)")),
         "iban": let(redrawn(_CODE, head="^.."), _with_iban_check),
         "card": let(redrawn(_DIGITS, head="^."), _with_luhn_check),
