@@ -6,7 +6,7 @@ import pytest
 from tests.helpers import physical_plan
 from tests.llm.helpers import ODD_TEXTS, as_table, by_id, documents, prose
 from tradequay.llm.licence_templates import TEMPLATES, Template
-from tradequay.llm.licences import LicenceScan, scan_licences
+from tradequay.llm.licences import LicenceScan, licence_index, scan_licences
 from tradequay.llm.queries import licence_notices
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -64,6 +64,13 @@ def test_relatives_of_a_licence_are_told_apart(spark):
         "the GNU Lesser General Public License version 3": {"lgpl-3"},
         "GNU General Public License as published by the Free Software Foundation; version 2": {"gpl-2"},
         "CC BY-SA 4.0": {"cc-by-sa"},
+        "CC BY-SA 2.0": {"cc-by-sa"},
+        "GNU General Public License v3.0": {"gpl-3"},
+        "Licensed under GPLv3": {"gpl-3"},
+        "LGPLv2.1 or AGPL v3": {"lgpl-2.1", "agpl-3"},
+        "BSD 3-Clause License": {"bsd"},
+        "https://creativecommons.org/licenses/by-nc/4.0/": {"cc-by-nc"},
+        "https://creativecommons.org/licenses/by-nc-sa/2.5/": {"cc-by-nc-sa"},
         "the general public needs a license, in version 3": set(),
     }
     rows = by_id(scan_licences(documents(spark, list(expected))))
@@ -73,3 +80,28 @@ def test_relatives_of_a_licence_are_told_apart(spark):
 def test_a_template_needs_a_key_phrase():
     with pytest.raises(ValueError, match="key phrase"):
         Template("vague", "use it as you like")
+
+
+def test_the_posted_words_are_those_that_the_corpus_has_least(spark):
+    settings = LicenceScan([Template("open", "[freely copy] this work")])
+    for common, rare in [("freely this", {"copy", "work"}), ("copy work", {"freely", "this"})]:
+        assert licence_index(documents(spark, [common] * 3), settings).posted_words() == rare
+
+
+def test_the_index_finds_what_trying_every_template_at_every_place_does(spark):
+    def stands_at(words: list[str], start: int, template: Template) -> bool:
+        (origin, first), *others = template.key_phrases
+        return words[start : start + len(first)] == first and all(
+            any(words[start + at - origin + drift :][: len(phrase)] == phrase for drift in range(-2, 3))
+            for at, phrase in others
+        )
+
+    draw = random.Random(5)
+    worn = [[word for word in template.words if draw.random() < 0.93] for template in draw.choices(TEMPLATES, k=300)]
+    texts = [[word for words in worn[start::20] for word in words] for start in range(20)]
+    rows = by_id(scan_licences(documents(spark, list(map(" ".join, texts))), LicenceScan(min_score=0)))
+    openings = [template.key_phrases[0][1][0] for template in TEMPLATES]
+    for doc_id, words in enumerate(texts):
+        tried = ((at, n) for at, word in enumerate(words) for n, opening in enumerate(openings) if word == opening)
+        expected = [(at, n) for at, n in tried if stands_at(words, at, TEMPLATES[n])]
+        assert [(notice.word, notice.template) for notice in rows[doc_id].notices] == expected

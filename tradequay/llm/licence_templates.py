@@ -58,28 +58,85 @@ NOTICES = (
     Template("unlicense", "This is [free and unencumbered software] released into the [public domain]"),
     Template("cc0", "[CC0 1.0] Universal"),
     Template("all-rights-reserved", "[All rights reserved]"),
+    Template(
+        "mit",
+        """to [deal in the Software without restriction], including without limitation the rights to use, copy, modify,
+        merge, publish, distribute, sublicense, and/or [sell copies of the Software], and to permit persons to whom the
+        Software is furnished to do so""",
+    ),
+    Template(
+        "apache-2",
+        """Unless required by applicable law or agreed to in writing, [software distributed under the License] is
+        distributed on an "AS IS" BASIS, [WITHOUT WARRANTIES OR CONDITIONS] OF ANY KIND, either express or implied""",
+    ),
+    Template(
+        "bsd",
+        """[Redistributions in binary form must reproduce] the above copyright notice, this list of conditions and the
+        [following disclaimer] in the documentation and/or other materials provided with the distribution""",
+    ),
+    Template(
+        "mpl-2",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at https://[mozilla.org/MPL/2.0]",
+    ),
+    Template(
+        "unlicense",
+        """[Anyone is free to copy, modify, publish], use, compile, sell, or distribute this software, either in source
+        code form or as a compiled binary, for any purpose, [commercial or non-commercial], and by any means""",
+    ),
+    Template(
+        "zlib",
+        """[Permission is granted to anyone to use this software] for any purpose, including commercial applications,
+        and to alter it and [redistribute it freely], subject to the following restrictions""",
+    ),
+    Template("bsl-1", "Distributed under the [Boost Software License], Version 1.0"),
+    Template(
+        "gfdl",
+        """Permission is granted to copy, distribute and/or modify this document under the terms of the
+        [GNU Free Documentation License]""",
+    ),
 )
 
+# The short names under which licences are usually cited.
+_SHORT_NAMES = {
+    "mit": ["MIT licensed", "The MIT License (MIT)", "opensource.org/licenses/MIT"],
+    "apache-2": ["Apache 2.0 License", "Apache License 2.0", "Apache License v2"],
+    "bsd": ["BSD 2-Clause", "BSD 3-Clause", "2-Clause BSD", "3-Clause BSD", "BSD License"],
+    "isc": ["ISC License"],
+    "mpl-2": ["MPL 2.0"],
+    "cc0": ["creativecommons.org/publicdomain/zero"],
+}
+CITATIONS = tuple(Template(label, f"[{name}]") for label, names in _SHORT_NAMES.items() for name in names)
+
 _GNU_NAMES = {"gpl-2": "", "gpl-3": "", "lgpl-2.1": "Lesser", "lgpl-3": "Lesser", "agpl-3": "Affero"}
+_GNU_WORDINGS = (
+    "[GNU {name} General Public License] [version {version}]",
+    "[GNU {name} General Public License] [v{version}]",
+    "[GNU {name} General Public License] as published by the Free Software Foundation, either [version {version}]",
+    "[{initials}v{version}]",
+    "[{initials} v{version}]",
+    "[GNU {initials} version {version}]",
+)
 GNU_NOTICES = tuple(
-    Template(label, f"[GNU {name} General Public License] {between} [version {label.partition('-')[2]}]")
+    Template(label, wording.format(name=name, initials=label.partition("-")[0], version=label.partition("-")[2]))
     for label, name in _GNU_NAMES.items()
-    for between in ("", "as published by the Free Software Foundation, either")
+    for wording in _GNU_WORDINGS
 )
 
 _COMMONS_TERMS = {
-    "cc-by": "",
-    "cc-by-sa": "ShareAlike",
-    "cc-by-nd": "NoDerivatives",
-    "cc-by-nc": "NonCommercial",
-    "cc-by-nc-sa": "NonCommercial-ShareAlike",
-    "cc-by-nc-nd": "NonCommercial-NoDerivatives",
+    "by": "",
+    "by-sa": "ShareAlike",
+    "by-nd": "NoDerivatives",
+    "by-nc": "NonCommercial",
+    "by-nc-sa": "NonCommercial-ShareAlike",
+    "by-nc-nd": "NonCommercial-NoDerivatives",
 }
+_COMMONS_VERSIONS = "1", "2", "3", "4"
+# A name that is the beginning of another is known to have ended only where its version follows.
 COMMONS_NOTICES = tuple(
-    Template(label, f"[{name} {version}]")
-    for label, terms in _COMMONS_TERMS.items()
-    for name in (label, f"Creative Commons Attribution {terms}")
-    for version in ("3.0", "4.0")
+    Template(f"cc-{code}", f"[{name} {version}]")
+    for code, terms in _COMMONS_TERMS.items()
+    for name in (f"CC {code}", f"Creative Commons Attribution {terms}", f"creativecommons.org/licenses/{code}")
+    for version in (_COMMONS_VERSIONS if any(other.startswith(f"{code}-") for other in _COMMONS_TERMS) else [""])
 )
 
 _SPDX_IDS = {
@@ -96,4 +153,4 @@ _SPDX_IDS = {
 }
 SPDX_TAGS = tuple(Template(label, f"[SPDX-License-Identifier: {tag}]") for tag, label in _SPDX_IDS.items())
 
-TEMPLATES = (*BASE_PHRASES, *NOTICES, *GNU_NOTICES, *COMMONS_NOTICES, *SPDX_TAGS)
+TEMPLATES = (*BASE_PHRASES, *NOTICES, *CITATIONS, *GNU_NOTICES, *COMMONS_NOTICES, *SPDX_TAGS)

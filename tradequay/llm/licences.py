@@ -29,7 +29,10 @@ _TEMPLATES_TYPE = """array<struct<label: string, postings: array<struct<word: st
 
 @dataclass(frozen=True)
 class LicenceScan:
-    """Each template posts ``rare_words`` words. Beside its first key phrase, its words may have moved by ``slack``."""
+    """Each template posts the rarer half of its words, but no more than ``rare_words``.
+
+    Beside its first key phrase, its words may have moved by ``slack``.
+    """
 
     templates: Sequence[Template] = TEMPLATES
     rare_words: int = 8
@@ -44,23 +47,27 @@ def scan_licences(docs: DataFrame, settings: LicenceScan = LicenceScan()) -> Dat
     ``label``, and a ``score``: the share, by IDF, of the template's posted words that stand in their places.
     Words are separated by ASCII characters other than letters and digits, and compared without case.
     """
-    # The Kelvin sign is the one character whose lower case would pass for an ASCII letter.
-    lowered = F.lower(F.replace("text", F.lit("\N{KELVIN SIGN}"), F.lit("\N{GREEK CAPITAL LETTER KAPPA}")))
-    split = with_computed(texts(docs), "words", F.regexp_extract_all(lowered, F.lit(LICENCE_WORD), 0))
-    vocabulary = sorted({word for template in settings.templates for word in template.words})
-    index = _Index(settings, _inverse_document_frequencies(split, vocabulary))
-    scanned = with_computed(split, "notices", index.notices(F.col("words")))
+    scanned = with_computed(_split(docs), "notices", licence_index(docs, settings).notices(F.col("words")))
     return scanned.select("doc_id", F.size("words").cast("long").alias("n_words"), "notices")
 
 
-def _inverse_document_frequencies(split: DataFrame, vocabulary: list[str]) -> dict[str, float]:
+def licence_index(docs: DataFrame, settings: LicenceScan = LicenceScan()) -> LicenceIndex:
+    """The index of the templates' words that are rarest in this corpus."""
+    vocabulary = sorted({word for template in settings.templates for word in template.words})
     # The empty word, which no text has, is added to each and so counts the documents.
-    present = F.array_append(F.array_intersect("words", F.lit(vocabulary)), "")
-    counts = dict(split.select(F.explode(present).alias("word")).groupBy("word").count().collect())
-    return {word: 1 + math.log((counts.get("", 0) + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
+    present = F.array_append(F.array_intersect("words", constant(vocabulary, "array<string>")), "")
+    counts = dict(_split(docs).select(F.explode(present).alias("word")).groupBy("word").count().collect())
+    idf = {word: 1 + math.log((counts.get("", 0) + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
+    return LicenceIndex(settings, idf)
 
 
-class _Index:
+def _split(docs: DataFrame) -> DataFrame:
+    # The Kelvin sign is the one character whose lower case would pass for an ASCII letter.
+    lowered = F.lower(F.replace("text", F.lit("\N{KELVIN SIGN}"), F.lit("\N{GREEK CAPITAL LETTER KAPPA}")))
+    return with_computed(texts(docs), "words", F.regexp_extract_all(lowered, F.lit(LICENCE_WORD), 0))
+
+
+class LicenceIndex:
     """The postings by word and by template. Offsets count from the start of a template's first key phrase."""
 
     def __init__(self, settings: LicenceScan, idf: Mapping[str, float]):
@@ -72,11 +79,14 @@ class _Index:
             for posting in template["postings"]:
                 self._by_word[posting["word"]].append({"template": number, "offset": posting["offset"]})
 
+    def posted_words(self) -> set[str]:
+        return set(self._by_word)
+
     def _entry(self, template: Template, idf: Mapping[str, float]) -> dict:
         words, ((origin, first), *others) = template.words, template.key_phrases
         rarest = sorted(range(len(words)), key=lambda at: -idf[words[at]])
         certain = next(at for at in rarest if origin <= at < origin + len(first))
-        posted = sorted({certain, *rarest[: self._settings.rare_words]})
+        posted = sorted({certain, *rarest[: min(self._settings.rare_words, len(words) // 2)]})
         movable = [{"offsets": [at - origin + by for by in self._drifts], "words": phrase} for at, phrase in others]
         return {
             "label": template.label,
