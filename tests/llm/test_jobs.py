@@ -75,6 +75,13 @@ def test_a_job_gives_one_row_for_each_row(outcomes, job):
     assert bag(results[job].result().select([0])) == bag([row[:1] for row in rows])
 
 
+@pytest.mark.parametrize("job", sorted(set(DOCUMENT_JOBS) - {queries.token_files, queries.repeated_passages}, key=repr))
+def test_repeated_rows_get_equal_results(outcomes, job):
+    tables, _, results = outcomes
+    same_id = [row for row in results[job].result().to_pylist() if row["doc_id"] == 20]
+    assert max(bag(same_id).values(), default=0) >= 2 * bool(tables)
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_a_stage_passes_on_whole_rows(outcomes, stage):
     tables, docs, results = outcomes
@@ -91,7 +98,8 @@ def test_each_stage_takes_effect_in_the_pipeline(spark, tmp_path):
     tables = {"documents": clean + planted, "labels": [(n, 1) for n in range(0, 300, 3)], "benchmark": [(0, item)]}
     for name, rows in tables.items():
         as_table(frame(spark, SCHEMAS[name], rows), tmp_path, name)
-    written = sorted(corpus_pipeline.run(spark, str(tmp_path)).collect())
+    written = sorted(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/output").collect())
+    assert spark.read.parquet(f"{tmp_path}/output/ledger").count() == len(clean + planted)
     ids = [row.doc_id for row in written]
     # German is scarce, so all of it stays, and English is drawn to 45 parts for its 20.
     assert ids[:40] == list(range(40)) and max(ids) < 300 and len(ids) == len(set(ids)) == pytest.approx(130, abs=20)

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 from statistics import fmean
 
+import numpy as np
 import pytest
 
 from tests.helpers import bag, frame, physical_plan
@@ -11,7 +12,7 @@ from tests.llm.helpers import ODD_TEXTS, as_table, by_id, documents, prose, word
 from tradequay.llm import quality_rules
 from tradequay.llm.quality_rules import CURRENT_POLICY, WEB_POLICY, Policy, Rule
 from tradequay.llm.queries import quality_ledger, quality_scores, read_table
-from tradequay.llm.rule_ensemble import Training, fit_rule_ensemble, score_quality
+from tradequay.llm.rule_ensemble import FEATURES, Training, fit_rule_ensemble, score_quality
 
 CLEAN = prose(0, 60)
 # Each text is spoilt on purpose in one way.
@@ -122,3 +123,24 @@ def test_without_both_kinds_of_label_every_text_gets_the_prior(spark, labels, sc
     docs = documents(spark, ODD_TEXTS)
     model = fit_rule_ensemble(docs, frame(spark, "doc_id bigint, quality int", labels))
     assert bag(score_quality(docs, model).select("score")) == bag([(score,)] * len(ODD_TEXTS))
+
+
+def test_scores_are_the_plain_sum_of_rules_whose_weights_are_the_lassos_optimum(spark, tmp_path):
+    draw, penalty = random.Random(2), 0.01
+    texts = [prose(n, draw.randint(5, 200)) + " LOUD!" * draw.randrange(30) for n in range(300)]
+    labels = [(n, int((text.count("!") < 15) ^ (draw.random() < 0.15))) for n, text in enumerate(texts)]
+    # A repeated label counts twice, and conflicting ones both count.
+    labels += [*labels[:40], *((n, 1 - quality) for n, quality in labels[40:60])]
+    docs = documents(spark, texts)
+    model = fit_rule_ensemble(docs, frame(spark, "doc_id bigint, quality int", labels), Training(penalty=penalty))
+
+    def holding(counts) -> list[bool]:
+        values = {name: counts[count] / (max(counts[per], 1) if per else 1) for name, (count, per) in FEATURES.items()}
+        return [all((values[name] > limit) == above for name, above, limit in rule) for rule in model.weights]
+
+    design = np.array(list(map(holding, sorted(quality_rules.write_ledger(docs, f"{tmp_path}/ledger").collect()))))
+    weights, (ids, good) = np.array(list(model.weights.values())), np.array(labels).T
+    plain = 1 / (1 + np.exp(-model.intercept - design @ weights))
+    assert [row.score for row in sorted(score_quality(docs, model).collect())] == pytest.approx(plain)
+    slopes = np.column_stack([np.ones(len(ids)), design[ids]]).T @ (plain[ids] - good) / len(ids)
+    assert slopes == pytest.approx([0, *(-penalty * np.sign(weights))], abs=penalty / 20)

@@ -36,7 +36,7 @@ def supply_workers(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for path in _PACKAGE_DIR.rglob("*.py"):
                 archive.writestr(str(path.relative_to(_PACKAGE_DIR.parent)), path.read_bytes())
-        folder = Folder(spark, scratch_dir(spark, "package"))
+        folder = Folder(spark, scratch_dir(spark, "package", lasting=True))
         folder.write_bytes("tradequay-workers.zip", content.getvalue())
         spark.sparkContext.addPyFile(f"{folder.path}/tradequay-workers.zip")
         _supplied_contexts.add(spark.sparkContext)

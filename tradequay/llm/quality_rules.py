@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradequay.llm.documents import let, spare_name, texts, whole_text, with_computed
+from tradequay.llm.documents import doc_id, let, spare_name, texts, whole_text, with_computed
 from tradequay.llm.text_statistics import text_statistics
+from tradequay.sources.scratch import materialize
 
 
 class Rule(IntFlag):
@@ -121,8 +122,14 @@ def ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     )
 
 
-def keep_passing(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
-    """The rows that the policy keeps. Each row's ledger entry is made beside it, so no text is shuffled."""
+def keep_passing(docs: DataFrame, policy: Policy = CURRENT_POLICY, ledger_path: str | None = None) -> DataFrame:
+    """The rows that the policy keeps. Each row's ledger entry is made beside it, so no text is shuffled.
+
+    With ``ledger_path``, the ledger of all rows is stored as by :func:`write_ledger`, from the same measurements.
+    """
     entry = spare_name(docs, "entry")
     entered = with_computed(docs, entry, _ledger_entry(whole_text()))
+    if ledger_path:
+        entered = materialize(entered, "measured")
+        entered.select(doc_id(), f"{entry}.*").write.parquet(ledger_path)
     return entered.where(~fails_any(policy.enforced, F.col(entry).failed_bits)).drop(entry)

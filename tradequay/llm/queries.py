@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tradequay.llm.domains import DomainClassifier, fit_domain_classifier
 from tradequay.llm.licence_templates import BASE_PHRASES, TEMPLATES
 from tradequay.llm.licences import scan_licences
 from tradequay.llm.mixing import Mixture, plan_mixture
-from tradequay.llm.quality_rules import BASE_RULES, apply_policy, fails_any, write_ledger
+from tradequay.llm.quality_rules import BASE_RULES, ablations, apply_policy, fails_any, write_ledger
 from tradequay.llm.repeats import remove_repeats
 from tradequay.llm.rule_ensemble import fit_rule_ensemble, score_quality
 from tradequay.llm.simhash import near_copy_groups
@@ -46,6 +47,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def personal_data_surrogates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its personal data and secrets replaced, under the key in the session's settings."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY)
+    if key == TRIAL_SURROGATE_KEY:
+        warnings.warn(f"surrogates are drawn under a public key; set {SURROGATE_KEY_SETTING}", stacklevel=2)
     return replace_personal_data(read_table(spark, source_dir, "documents"), key)
 
 
@@ -98,6 +101,11 @@ def quality_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     return apply_policy(ledger).select("doc_id", *counts, *verdict)
 
 
+def quality_rule_ablations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each quality rule, the documents and words that switching it alone would bring back or take away."""
+    return ablations(write_ledger(read_table(spark, source_dir, "documents"), scratch_dir(spark, "quality-ledger")))
+
+
 def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The article of every web page, and its length."""
     extracted = extract_main_text(read_table(spark, source_dir, "pages"))

@@ -90,6 +90,7 @@ class RuleEnsemble:
 def fit_rule_ensemble(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> RuleEnsemble:
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1); rows with another or no value are ignored.
 
+    Every label row is an example, so a repeated label weighs twice and conflicting ones both count.
     Without examples of both kinds there are no rules, and every text gets the smoothed share of good examples.
     """
     known = labels.where("quality IN (0, 1)").select("doc_id", "quality")

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tradequay.llm.batches import Batches, map_batches, offsets_of, ranges, utf8_bytes, whole_groups
-from tradequay.llm.documents import KEY_TYPE, document_key, keyed_texts, spare_name
+from tradequay.llm.documents import KEY_TYPE, document_key, keyed_texts
 from tradequay.llm.hot_joins import spread_join
 from tradequay.operators.components import connected_components
+from tradequay.operators.joins import split_by_key_filter
 from tradequay.sources.scratch import materialize
 
 SHINGLE_SEED = 42
@@ -67,11 +68,18 @@ def near_copy_groups(docs: DataFrame, settings: SimHash = SimHash()) -> DataFram
 
 
 def drop_near_copies(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """One row of each group: that with the least id, null ids coming last, and only once if it is repeated."""
-    key = spare_name(docs, "key")
-    components = _components(_placed_fingerprints(_fingerprinted(docs, settings), settings))
-    firsts = components.select(F.col("first.key").alias(key))
-    return docs.withColumn(key, document_key()).dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
+    """One row of each group: that with the least id, null ids coming last, and only once if it is repeated.
+
+    The fingerprints tell which rows may have to go. All others pass a filter of those, without being shuffled.
+    """
+    prints = materialize(_fingerprinted(docs, settings), "simhash")
+    firsts = _components(_placed_fingerprints(prints, settings)).selectExpr("first.key", "true AS stays")
+    fates = prints.groupBy("key").count().join(firsts, "key", "left")
+    doubtful = materialize(fates.where("stays IS NULL OR count > 1"), "simhash-doubtful")
+    keyed = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
+    suspect, clear = split_by_key_filter(keyed, doubtful, "key")
+    spared = suspect.dropDuplicates(["key"]).join(doubtful.where("stays IS NULL"), "key", "left_anti")
+    return clear.unionByName(spared).select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
