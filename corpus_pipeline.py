@@ -20,12 +20,15 @@ from tradequay.llm.quality_rules import keep_passing
 from tradequay.llm.queries import LANGUAGE_MIXTURE, language_classifier, read_table, write_and_digest_tokens
 from tradequay.llm.simhash import drop_near_copies
 from tradequay.session import build_session
-from tradequay.sources.scratch import materialize, scratch_dir
+from tradequay.sources.scratch import materialize, scratch_dir, scratch_scope
 
 
-def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the current policy rejects, empty texts among it. Repeated rows share their fate."""
-    return keep_passing(docs)
+def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Drop what the current policy rejects, empty texts among it. Repeated rows share their fate.
+
+    The ledger of all rows is stored, by default below the checkpoint folder, so that rejections can be audited.
+    """
+    return keep_passing(docs, ledger_path=folder or scratch_dir(spark, "quality-ledger"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +42,10 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the largest sample with the target shares of the languages. It takes no row twice, as copies just went."""
+    """Draw the largest sample with the target shares of the languages. It takes no row twice, as copies just went.
+
+    Repeated rows share their fate, and a text that fits several languages alike counts towards each in proportion.
+    """
     classifier = language_classifier(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return mix(docs, classifier, replace(LANGUAGE_MIXTURE, max_rate=1.0))
 
@@ -58,19 +64,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written as Parquet and read again by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        step = partial(stage, folder=token_folder) if stage is token_output else stage
-        docs = materialize(step(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each one's result is written as Parquet and read again by the next.
+
+    Only the ``ledger``, the ``tokens`` and their ``index`` remain, in ``output`` or below the checkpoint folder.
+    """
+    output = output or scratch_dir(spark, "corpus")
+    folders = {quality_rules: f"{output}/ledger", token_output: f"{output}/tokens"}
+    with scratch_scope(spark):
+        docs = read_table(spark, sf_dir, "documents")
+        for name, stage in STAGES:
+            step = partial(stage, folder=folders[stage]) if stage in folders else stage
+            docs = materialize(step(spark, docs, sf_dir), name)
+        docs.write.parquet(f"{output}/index")
+    return spark.read.schema(docs.schema).parquet(f"{output}/index")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Clean, mix and tokenize a corpus.")
     parser.add_argument("sources", help="folder of the documents, labels and benchmark tables")
-    parser.add_argument("output", help="new folder for the token files, as an absolute path or a URL")
+    parser.add_argument("output", help="new folder for the ledger and the token files, as an absolute path or a URL")
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")
     args = parser.parse_args(argv)
     written = run(build_session(args.master), args.sources, args.output)
