@@ -73,7 +73,9 @@ class Landing(Increment):
     def restate(
         self, run: Run, now: Intake, days: DayRange, only: Collection[str] | None, note: str, given: dict[str, Any]
     ) -> None:
-        exported = {ds: n for ds, n in now.day_counts().items() if ds in days and (only is None or ds in only)}
+        # Rows that a caller hands in are held against the delivered export all the same.
+        delivered = self.take_in(run, None, {})[1] if self.feed_name in given else now
+        exported = {ds: n for ds, n in delivered.day_counts().items() if ds in days and (only is None or ds in only)}
         export, damaged = now.rows() if only is None else now.rows_of_days(only), None
         if "line" in export.columns:
             export, damaged = split_damaged(export.where(ds_in("ds", days)))
