@@ -14,7 +14,7 @@ import pytest
 
 from tests.helpers import arrow_table, assert_same_table, at, bag, data_files, days_changed, source_rows
 from tradequay.config import RunConfig
-from tradequay.days import ALL_DAYS, covering_ranges
+from tradequay.days import ALL_DAYS, DayRange, covering_ranges
 from tradequay.errors import ControlTotalError
 from tradequay.plans import incremental
 from tradequay.plans.clickstream import landing
@@ -26,6 +26,7 @@ from tradequay.plans.orders.site import LINE_DELTAS, SITE_ORDER_HEADERS
 from tradequay.plans.payments.facts import PAYMENT_FACTS, TOPUP_FACTS
 from tradequay.plans.runs import Run, StandaloneRun, with_upstream
 from tradequay.sources import raw
+from tradequay.sources.folders import Folder
 from tradequay.sources.intake import Intake
 
 REFUND, STOCKING = "订单退款", "仓库已入库"
@@ -124,13 +125,34 @@ def test_nothing_is_rewritten_for_no_change_or_for_the_same_rows_in_other_files(
     assert feeds.files() == before
 
 
-def test_a_load_that_stopped_after_the_log_is_completed_by_the_next(feeds):
+def test_a_load_that_stopped_after_the_log_or_while_publishing_it_is_completed_by_the_next(feeds, monkeypatch):
+    def refunded() -> list[str]:
+        feeds.night(13).write_all([OPERATION_LOG, GATE_MILESTONES])
+        return [row.ord_line_no for row in feeds.night(13).table(GATE_MILESTONES).collect()]
+
+    def stop(*_):
+        raise OSError("stopped on purpose")
+
     feeds.deliver(raw.ORDER_OPERATIONS, "batch", operation(1, "A", REFUND, "07-01"))
-    feeds.night(13).write_all([OPERATION_LOG, GATE_MILESTONES])
+    assert refunded() == ["A"]
     feeds.deliver(raw.ORDER_OPERATIONS, "batch", operation(1, "B", REFUND, "07-01"))
     feeds.night(13).write(OPERATION_LOG)
-    feeds.night(13).write_all([OPERATION_LOG, GATE_MILESTONES])
-    assert bag(feeds.night(13).table(GATE_MILESTONES).select("ord_line_no")) == bag([("B",)])
+    assert refunded() == ["B"]
+    feeds.deliver(raw.ORDER_OPERATIONS, "batch", operation(1, "C", REFUND, "07-01"))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "move", stop)
+        feeds.night(13).write(OPERATION_LOG)
+    assert refunded() == ["C"]
+    assert not list(feeds.folder.glob("warehouse/*/_staging/*/parts/*"))
+
+
+def test_after_a_first_load_of_one_day_the_next_run_adds_only_the_others(feeds):
+    loaded = feeds.deliver(raw.ORDER_OPERATIONS, "today", operation(1, "A", REFUND, "07-13"))
+    feeds.deliver(raw.ORDER_OPERATIONS, "earlier", operation(2, "B", REFUND, "07-01"))
+    run = feeds.night(13)
+    assert run.publish(OPERATION_LOG, days=DayRange.single(run.day)).count() == 1
+    with unreadable(loaded):
+        assert run.publish(OPERATION_LOG).count() == 2
 
 
 def test_a_table_is_built_afresh_when_its_settings_change(feeds):

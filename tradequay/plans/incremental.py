@@ -29,6 +29,8 @@ if TYPE_CHECKING:
 
 # A smaller snapshot is merged whole, because sparing its untouched rows the shuffle costs more than it saves.
 _SMALL_SNAPSHOT_BYTES = 16 << 20
+# The digest of a day whose origin is unknown, so that the next run restates it.
+_MATCHING_NO_ROWS = [0, 0]
 
 Build = Callable[..., DataFrame]
 
@@ -53,7 +55,9 @@ class Following(Job):
         feed, watch = (Feed.computed(given[self.feed_name]), self.watch) if self.feed_name in given else self.feed(run)
         settings = repr([getattr(run.config, name) for name in self.settings])
         watch = replace(watch, settings=hashlib.sha256(settings.encode()).hexdigest())
-        intake = Intake(feed, watch, self.stored(run).folder / "_intake")
+        table = self.stored(run)
+        table.recover()
+        intake = Intake(feed, watch, table.folder / "_intake")
         if not run.is_lasting:
             return None, intake
         before = intake.receipt_in(note)
@@ -187,7 +191,7 @@ class Increment(Following, History):
         before, now = self.take_in(run, table.note(), given)
         with table.runs.record(run.day):
             if days:
-                self.restate(run, now, days, None, self.partly_reloaded(before, now, days).note(), given)
+                self.restate(run, now, days, None, self.partly_reloaded(run, before, now, days).note(), given)
             elif before is None:
                 self.restate(run, now, ALL_DAYS, None, now.note(), given)
             else:
@@ -210,11 +214,10 @@ class Increment(Following, History):
         rows = self.built_from(run, now.rows() if only is None else now.rows_of_days(only), given, days=days)
         self.stored(run).write_days(rows, days, self.clustered, only, note)
 
-    def partly_reloaded(self, before: Receipt | None, now: Intake, days: DayRange) -> Intake:
+    def partly_reloaded(self, run: Run, before: Receipt | None, now: Intake, days: DayRange) -> Intake:
         """What the table has taken in once ``days`` are as the feed is now and the others as they were."""
-        if before is None:
-            return replace(now, receipt=Receipt())
-        digests = {ds: digest for ds, digest in before.digests.items() if ds not in days}
+        earlier = before.digests if before else dict.fromkeys(self.stored(run).stored_days(), _MATCHING_NO_ROWS)
+        digests = {ds: digest for ds, digest in earlier.items() if ds not in days}
         digests |= {ds: digest for ds, digest in now.receipt.digests.items() if ds in days}
         return replace(now, receipt=Receipt(now.receipt.load, digests))
 
@@ -245,7 +248,7 @@ class Linked(Increment):
         if days := changed_days(day_digests(stale), day_digests(fresh)):
             table.write_days(replace_keys(table.read_days(days), fresh, self.fact_key, ids), only=days, note=now.note())
 
-    def partly_reloaded(self, before: Receipt | None, now: Intake, days: DayRange) -> Intake:
+    def partly_reloaded(self, run: Run, before: Receipt | None, now: Intake, days: DayRange) -> Intake:
         """If the feed has changed, the facts no longer come from one state of it, and the next run builds them all."""
         return now if before and not now.changed_days(before) else replace(now, receipt=Receipt())
 

@@ -108,6 +108,7 @@ class Run:
             needed = [other for other in with_upstream([job])[:-1] if other in jobs]
             if any(outcomes[other].exception() or outcomes[other].result() == "blocked" for other in needed):
                 return "blocked"
+            job.stored(self).recover()
             if resume and self._is_current(job, needed):
                 return "skipped"
             self.write(job)

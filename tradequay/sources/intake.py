@@ -121,6 +121,7 @@ class Intake:
     watch: Watch
     records: Folder
     receipt: Receipt = field(default_factory=Receipt)
+    went_by_listing: bool = False
 
     def surveyed(self, before: Receipt | None) -> Intake:
         """Record the feed as it is now, reading only the files that ``before`` does not know as they are."""
@@ -131,7 +132,7 @@ class Intake:
             differing = _paths(versions.where("sides = 1"))
             if not differing:
                 digests = json.loads((self.records / before.load).read_text(_DIGEST_FILE))
-                return replace(self, receipt=Receipt(before.load, digests))
+                return replace(self, receipt=Receipt(before.load, digests), went_by_listing=True)
             differs = _is_among(differing)
             rows, listed, kept = rows.where(differs), listed.where(differs), known.where(~differs)
 
@@ -145,7 +146,7 @@ class Intake:
         files.hint("rebalance").write.parquet((self.records / load / "files").path)
         digests = sum_digests(self._files(load))
         (self.records / load).write_text(_DIGEST_FILE, json.dumps(digests))
-        return replace(self, receipt=Receipt(load, digests))
+        return replace(self, receipt=Receipt(load, digests), went_by_listing=kept is not None)
 
     def through(self, day: date) -> Intake:
         """The same view without the later days."""
@@ -179,9 +180,9 @@ class Intake:
 
     def rows(self) -> DataFrame:
         """All rows. A file that has come since the listing is left out, because the receipt does not cover it."""
-        if self.receipt.load is None or self.feed.files is None:
-            return self.feed.rows.drop(*FILE_COLUMNS)
-        return self._rows_in(self._files(self.receipt.load))
+        if self.went_by_listing:
+            return self._rows_in(self._files(self.receipt.load))
+        return self.feed.rows.drop(*FILE_COLUMNS)
 
     def rows_of_days(self, days: Collection[str]) -> DataFrame:
         """All rows of the days, and perhaps others of the same files."""

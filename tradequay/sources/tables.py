@@ -97,6 +97,10 @@ class StoredTable:
         home = self.partition(day) if day else self._home_of(_NOTE_FILE)
         return home.read_text(_NOTE_FILE) if home.exists(_NOTE_FILE) else None
 
+    def recover(self) -> None:
+        """Move into place what a stopped run had committed. Only the table's one writer may do so."""
+        finish_publishing(self.folder)
+
     def replace(self, df: DataFrame) -> None:
         """Replace an unpartitioned table whole, with any columns."""
         layout = Layout.of(df)
@@ -149,7 +153,7 @@ class StoredTable:
     def write_note(self, note: str, day: date | None = None) -> None:
         """Replace only the note, where the rows are known to be the same."""
         if note != self.note(day):
-            finish_publishing(self.folder)
+            self.recover()
             (self.partition(day) if day else self.folder).write_text(_NOTE_FILE, note)
 
     def append_partition(self, df: DataFrame, day: date) -> None:
@@ -220,7 +224,9 @@ class StoredTable:
         return (ds for ds in days if self.partition(ds).marked_at() is not None)
 
     def feed(self) -> Feed:
-        """The whole history, for a table that follows it file by file."""
+        """The whole history, for a table that follows it file by file; read whole if not all files are in place yet."""
+        if len(published_homes(self.folder)) > 1:
+            return Feed.computed(self.read_history())
         return Feed.at(self.spark, self.folder.path, lambda: self._read_days(ALL_DAYS, traced))
 
     @contextmanager
