@@ -71,15 +71,12 @@ def _winners_at(places: DataFrame, ranges: DataFrame) -> DataFrame:
         upwards=f"if({reaches_top}, winner, NULL)",
         downwards=f"if({reaches_top}, NULL, winner)",
     )
-    asked = extend(places, bits=F.explode(F.lit(list(_GRID_BITS))))
-    marks = summarize(
-        stack(pieces, extend(asked, cell="shiftright(place, bits)", is_asked="true")),
-        ["bits", "cell", "place"],
-        upwards="max(upwards)",
-        downwards="max(downwards)",
-        is_asked="bool_or(is_asked)",
-    )
+    # Both sides are reduced to one row per place, so that a cell's width bounds its rows.
+    pieces = summarize(pieces, ["bits", "cell", "place"], upwards="max(upwards)", downwards="max(downwards)")
+    asked = extend(places.distinct(), bits=F.explode(F.lit(list(_GRID_BITS))))
+    marks = stack(pieces, extend(asked, cell="shiftright(place, bits)", is_asked="true"))
     cell = Window.partitionBy("bits", "cell").rowsBetween(Window.unboundedPreceding, 0)
-    sweeps = F.max("upwards").over(cell.orderBy("place")), F.max("downwards").over(cell.orderBy(F.desc("place")))
-    swept = extend(marks, winner=F.greatest(*sweeps))
+    upwards = F.max("upwards").over(cell.orderBy("place", "is_asked"))
+    downwards = F.max("downwards").over(cell.orderBy(F.desc("place"), "is_asked"))
+    swept = extend(marks, winner=F.greatest(upwards, downwards))
     return swept.where("is_asked AND (winner IS NOT NULL OR bits = 0)").select("place", "winner")
