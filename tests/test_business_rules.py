@@ -9,6 +9,8 @@ from tests.helpers import at, bag, frame, session_settings, source_rows, write_s
 from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.operators.skew import HOT_KEY_ROWS_SETTING
 from tradequay.plans.catalog.categories import build_categories
+from tradequay.plans.catalog.listings import store_listing_dimension
+from tradequay.plans.catalog.products import product_dimension
 from tradequay.plans.catalog.search import product_search_index, trending_product_pool
 from tradequay.plans.clickstream.usage import purchase_funnel, session_summary
 from tradequay.plans.lookups.countries import build_countries, with_destination
@@ -17,12 +19,17 @@ from tradequay.plans.marts.gmv import order_line_reconciliation
 from tradequay.plans.marts.stuck import stuck_parcel_scans, stuck_parcel_worklist, stuck_parcels
 from tradequay.plans.members.locations import build_range_places
 from tradequay.plans.members.stores import store_dimension
+from tradequay.plans.members.users import user_dimension
 from tradequay.plans.orders.dropship import DROPSHIP_LINE_SNAPSHOT
 from tradequay.plans.orders.operations import line_milestones_initial
 from tradequay.plans.orders.site import SITE_LINE_SNAPSHOT
 from tradequay.plans.parcels.allocation import dropship_parcel_fees
 from tradequay.plans.payments.facts import topup_facts_daily
+from tradequay.plans.payments.order_states import order_state_at_payment
+from tradequay.plans.reports.backlog import warehouse_backlog_daily
 from tradequay.plans.reports.campaigns import order_campaign_attribution
+from tradequay.plans.reports.cohorts import buyer_cohort_retention
+from tradequay.plans.reports.sales import account_manager_gmv
 from tradequay.plans.runs import StandaloneRun
 from tradequay.plans.tracking.profiles import tracking_feed_day_profile
 from tradequay.plans.tracking.study import choose_waybills
@@ -342,3 +349,116 @@ def test_milestones_outside_the_list_are_kept_as_rows(spark, sources):
     config = RunConfig(date(2026, 7, 13), initial_milestones={"paid": ["已支付"], "never": ["从未"]})
     reached = line_milestones_initial(spark, sources(order_operations=operations), config)
     assert bag(reached) == bag([("A", label, day) for label in ("已支付", "已发货", "新的操作")])
+
+
+def test_a_members_address_fills_in_only_what_was_not_declared(spark, sources):
+    places = [
+        {"id": 1, "kind": "country", "code": "XA", "name": "甲国", "name_en": "Aland"},
+        {"id": 2, "kind": "country", "code": "XB", "name": "乙国", "name_en": "Beland"},
+        {"id": 3, "kind": "province", "code": "XA", "name": "北省", "aliases": ["北省"]},
+        {"id": 4, "kind": "ip_range", "start_ip": 2**24, "end_ip": 2**25, "location": "北省东市"},
+    ]
+    signups = [{"platform": "APPLE", "create_time": at("2026-02-01")}, {"platform": "MAIL", "create_time": None}]
+    members = [
+        {"user_id": 1, "register_ip": "1.2.3.4", "status": 0, "signups": signups, "tags": ["b", None, "a", "b"]},
+        {"user_id": 2, "register_ip": "1.2.3.4", "register_country": "Beland", "province": " ", "city": ""},
+    ]
+    users = user_dimension(spark, sources(members=members, ref_rows=places))
+    assert bag(users.select("usr_stat", "reg_pltf_cd", "usr_tag_list", "cntry_cd", "prov", "city")) == bag(
+        [(1, "MAIL", "a,b,b", "XA", "北省", "东市"), (0, "EMAIL", None, "XB", " ", "东市")]
+    )
+
+
+def test_a_product_takes_its_latest_supplier_and_curation_whole(spark, sources):
+    old, new = {"update_time": at("2026-01-01")}, {"update_time": at("2026-02-01")}
+    suppliers = [new | {"shop_name": "first", "price": D(5)}, new | {"shop_name": "tied"}, old | {"price": D(7)}]
+    products = [
+        {"id": 1, "feed": "internal", "suppliers": suppliers, "curations": [old | {"grade": 40}, {"grade": 50}]},
+        {"id": 2, "feed": "internal", "curations": [{"grade": 45}]},
+        {"id": 3, "feed": "internal", "curations": []},
+        {"id": 4, "feed": "external"},
+    ]
+    dimension = product_dimension(spark, sources(product_feeds=products))
+    assert bag(dimension.select("id", "splr_nm", "splr_prc", "is_curated", "cur_lvl")) == bag(
+        [(1, "tied", 0, 1, "A"), (2, None, 0, 1, "未知"), (3, None, 0, 0, None)]
+    )
+
+
+def test_a_listings_address_depends_on_its_platform(spark, sources):
+    stores = [
+        {"shop_type": "shopify", "shop_id": "7", "shop_url": "My.shop.example//"},
+        {"shop_type": "TIKTOK", "shop_id": "7", "shop_url": "other.example"},
+    ]
+    detail = '{"handle": "cap", "product": {"permalink": "http://woo.example/cap"}}'
+    cases = [("Shopify", "7", detail), ("WooCommerce", "7", detail), ("SHOPIFY", "8", detail), ("SHOPIFY", "7", "{")]
+    listings = [
+        {"id": number, "feed": "listing", "platform": platform, "shop_id": shop, "detail": text}
+        for number, (platform, shop, text) in enumerate(cases)
+    ]
+    folder = sources(product_feeds=listings, members=[{"user_id": 1, "stores": stores}])
+    assert bag(store_listing_dimension(spark, folder).select("id", "out_item_url")) == bag(
+        [(0, "https://My.shop.example/products/cap"), (1, "http://woo.example/cap"), (2, None), (3, None)]
+    )
+
+
+def test_a_manager_is_credited_once_with_a_line_that_was_bought_twice(spark, sources):
+    june = {"user_id": 9, "create_time": at("2026-06-30")}
+    lines = [june | {"id": n, "purchase_amount": D(amount)} for n, amount in ((1, 20), (2, 10), (3, 99))]
+    lines[2]["status"] = 9
+    links = [{"src": 1, "bd_user_name": "north"}]
+    site_lines = [{"item_no": name, "plugin_line_id": line, "links": links} for name, line in zip("ABC", (1, 1, 3))]
+    assert bag(account_manager_gmv(spark, sources(dropship_lines=lines, order_lines=site_lines))) == bag(
+        [("north", "2026-06", 2, 1, 1, 20, D("0.6667")), ("未知", "2026-06", 1, 0, 1, 10, D("0.3333"))]
+    )
+
+
+def test_a_payment_finds_the_period_that_has_opened_by_then_but_none_of_zero_length(spark, sources):
+    states = [(1, 0, "N"), (2, 6, "N"), (2, 1, "N"), (4, 9, " ")]
+    orders = [
+        {"change_id": n, "order_no": "A", "order_status": state, "pay_no": number, "update_time": at(f"2026-07-0{day}")}
+        for n, (day, state, number) in enumerate(states)
+    ]
+    times = [at("2026-06-30"), at("2026-07-01 23:59"), at("2026-07-02"), at("2026-07-09"), None]
+    records = [{"id": n, "kind": "payment", "transaction_id": 9, "trade_time": time} for n, time in enumerate(times)]
+    records += [{"id": 8, "kind": "payment"}, {"id": 9, "kind": "bill", "business_no": "N"}]
+    found = order_state_at_payment(spark, sources(site_orders=orders, pay_records=records))
+    assert [row[1:] for row in sorted(found.select("pay_rcd_id", "ord_stat", "outcome").collect())] == [
+        (None, "NO_STATE"),
+        (0, "FOUND"),
+        (1, "FOUND"),
+        (9, "FOUND"),
+        (None, "NO_STATE"),
+        (None, "NO_ORDER"),
+    ]
+
+
+def test_a_line_waits_from_its_stocking_until_it_first_leaves_after_that(spark, sources):
+    steps = [("A", "仓库已入库", 9), ("A", "已寄送海外", 12), ("B", "取消订购", 8), ("B", "系统入库", 10)]
+    steps += [("C", "仓库已入库", 10), ("C", "已收到货", 10)]
+    operations = [
+        {"id": n, "item_id": line, "op_type": label, "create_time": at(f"2026-07-{day:02d}")}
+        for n, (line, label, day) in enumerate(steps)
+    ]
+    lines = [{"item_no": name, "nums": nums} for name, nums in zip("ABC", (5, None, 7))]
+    backlog = warehouse_backlog_daily(spark, sources(order_operations=operations, order_lines=lines))
+    assert sorted(backlog.drop("wh_id").collect()) == [
+        ("20260709", 1, 0, 1, 5, 0, 0),
+        ("20260710", 2, 1, 2, 5, D("0.5"), 1),
+        ("20260711", 0, 0, 2, 5, D("1.5"), 2),
+        ("20260712", 0, 1, 1, 0, 2, 2),
+        ("20260713", 0, 0, 1, 0, 3, 3),
+    ]
+
+
+def test_a_cohort_starts_with_the_first_order_that_was_not_wholly_cancelled(spark, sources):
+    bought = [(1, 4, 24), (1, 5, 31), (1, 7, 31), (1, 7, 31), (2, 5, 31), (3, 5, 31), (None, 5, 31)]
+    orders, lines = [], []
+    for number, (buyer, month, status) in enumerate(bought):
+        order, paid = {"order_no": str(number)}, at(f"2026-0{month}-02")
+        orders.append(order | {"change_id": number, "user_id": buyer, "create_time": paid, "pay_time": paid})
+        lines.append(order | {"item_no": str(number), "goods_status": status, "write_price": D(10), "nums": 1})
+    assert sorted(buyer_cohort_retention(spark, sources(site_orders=orders, order_lines=lines)).collect()) == [
+        ("2026-05", 0, 3, 3, 3, 1, 30, 30),
+        ("2026-05", 1, 3, 0, 0, 0, 0, 30),
+        ("2026-05", 2, 3, 1, 2, D("0.3333"), 20, 50),
+    ]
