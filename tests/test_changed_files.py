@@ -165,15 +165,15 @@ def test_a_table_is_built_afresh_when_its_settings_change(feeds):
 
 
 def test_one_corrected_row_of_a_large_file_changes_only_its_own_keys(feeds):
-    def survey(before):
+    def take_in(before):
         run = feeds.night(13)
-        return Intake(run.feed(raw.SITE_ORDERS), SITE_ORDER_HEADERS.watch, run.warehouse).surveyed(before)
+        return Intake(run.feed(raw.SITE_ORDERS), SITE_ORDER_HEADERS.watch, run.warehouse).recorded(before)
 
     rows = [{"change_id": n, "order_no": f"O{n}", "create_time": at("2026-07-01")} for n in range(500)]
     feeds.deliver(raw.SITE_ORDERS, "large", *rows)
-    first = survey(None).receipt
+    first = take_in(None).receipt
     feeds.deliver(raw.SITE_ORDERS, "large", rows[0] | {"order_no": "moved"}, *rows[1:], rows[7])
-    assert bag(survey(first).changed_keys(first)) == bag([("O0",), ("moved",), ("O7",)])
+    assert bag(take_in(first).changed_keys(first)) == bag([("O0",), ("moved",), ("O7",)])
 
 
 def test_late_bills_and_top_ups_rebuild_only_the_payments_linked_with_them(feeds):

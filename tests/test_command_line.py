@@ -52,6 +52,12 @@ def test_a_finished_night_is_reported_without_being_rebuilt(built, capsys):
     assert data_files(built.warehouse.path) == before
 
 
+def test_the_warehouse_answers_a_query_by_table_name(built, capsys):
+    query = "SELECT max(ds) FROM site_line_snapshot JOIN site_line_gmv USING (ds, item_no)"
+    assert command(built, "catalog", "--sql", query) == 0
+    assert "20260713" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if isinstance(job, Increment)])
 def test_reloading_days_replaces_only_those_and_changes_no_row(run, name):
     assert command(run, "build", name) == 0

@@ -123,7 +123,7 @@ class Intake:
     receipt: Receipt = field(default_factory=Receipt)
     went_by_listing: bool = False
 
-    def surveyed(self, before: Receipt | None) -> Intake:
+    def recorded(self, before: Receipt | None) -> Intake:
         """Record the feed as it is now, reading only the files that ``before`` does not know as they are."""
         rows, listed, kept = self.feed.rows, self.feed.files, None
         if before and listed is not None:
