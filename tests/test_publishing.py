@@ -1,5 +1,6 @@
 """A failed, lossy or interrupted write never costs readers their rows, and columns may change from day to day."""
 
+import shutil
 from datetime import date
 from decimal import Decimal as D
 from itertools import count
@@ -47,6 +48,18 @@ def disturbed(table, change):
     return Disturbed(table.folder, controls=table.controls)
 
 
+def stopping_after(allowed):
+    """A stand-in for ``Folder.move`` that works only so many times."""
+    move, moves = Folder.move, iter(range(allowed))
+
+    def move_or_stop(*arguments):
+        if next(moves, None) is None:
+            raise OSError("stopped on purpose")
+        move(*arguments)
+
+    return move_or_stop
+
+
 @pytest.mark.parametrize("way", WAYS)
 def test_only_a_whole_and_right_write_is_published(spark, table, way):
     publish, read = WAYS[way]
@@ -65,19 +78,11 @@ def test_only_a_whole_and_right_write_is_published(spark, table, way):
 
 
 def test_wherever_publishing_stops_readers_get_all_the_new_days_and_the_next_write_goes_on(spark, table, monkeypatch):
-    move = Folder.move
     for allowed in count():
         table.write_days(dated(spark, OLD), note="old")
         assert (bag(table.read_history()), table.note()) == (bag(OLD), "old")
-        moves = iter(range(allowed))
-
-        def move_or_stop(*arguments):
-            if next(moves, None) is None:
-                raise OSError("stopped on purpose")
-            move(*arguments)
-
         with monkeypatch.context() as patch:
-            patch.setattr(Folder, "move", move_or_stop)
+            patch.setattr(Folder, "move", stopping_after(allowed))
             try:
                 table.write_days(dated(spark, NEW), note="new")
                 break
@@ -161,3 +166,47 @@ def test_rows_with_other_columns_can_be_appended_only_to_a_new_day(spark, table)
         table.append_partition(frame(spark, "n bigint", [(2,)]), MON)
     table.append_partition(frame(spark, "n bigint", [(2,)]), TUE)
     assert bag(table.read_history()) == bag(OLD)
+
+
+def add_to_monday(table, rows, _):
+    table.append_partition(rows.drop("ds"), MON)
+
+
+def add_as_load(table, rows, number):
+    table.write_loads(rows.withColumn("load_id", F.lit(number)))
+
+
+def numbers(rows):
+    return sorted(row.n for row in rows.collect())
+
+
+@pytest.mark.parametrize("add", [add_to_monday, add_as_load])
+def test_added_rows_are_checked_too_and_leave_the_stored_files_alone(spark, table, add):
+    add(table, dated(spark, OLD), 1)
+    before = data_files(table.folder.path)
+    with pytest.raises(ControlTotalError):
+        add(disturbed(table, lambda rows: rows.where("n != 4")), dated(spark, NEW), 2)
+    assert data_files(table.folder.path) == before
+    add(table, dated(spark, NEW), 2)
+    assert numbers(table.read_history()) == [1, 2, 3, 4, 5]
+    assert before.items() < data_files(table.folder.path).items()
+
+
+@pytest.mark.parametrize(("add", "expected"), [(add_to_monday, [1, 2, 3, 4, 5, 9]), (add_as_load, [1, 2, 3, 4, 5])])
+def test_wherever_an_addition_stops_readers_get_the_old_and_all_new_rows(spark, tmp_path, monkeypatch, add, expected):
+    stored = StoredTable(Folder(spark, tmp_path / "stored"))
+    add(stored, dated(spark, OLD), 1)
+    add(stored, dated(spark, [(9, "20240101")]), 2)
+    for allowed in count():
+        table = StoredTable(Folder(spark, shutil.copytree(stored.folder.path, tmp_path / f"copy{allowed}")))
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "move", stopping_after(allowed))
+            try:
+                add(table, dated(spark, NEW).repartition(2), 2)
+                break
+            except OSError:
+                assert numbers(table.read_history()) == expected
+                assert add is add_as_load or numbers(table.read_partition(MON)) == expected
+        table.recover()
+        assert numbers(spark.read.parquet(table.folder.path)) == expected
+    assert allowed >= 3 and numbers(table.read_history()) == expected

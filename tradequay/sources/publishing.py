@@ -3,6 +3,8 @@
 New parts are written aside, below ``_staging``. Once they are whole and checked, one marker file commits them. They are
 then renamed into place one by one, and what they replace is kept below ``_retired``. If a run stops between two
 renames, readers take the remaining parts from where they are, and the next writer moves them.
+
+Rows that are added to stored partitions go the same way, one level further down.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from contextlib import contextmanager
 from tradequay.sources.folders import Folder
 
 _STAGING, _RETIRED, _PARTS = "_staging", "_retired", "parts"
-_COMMITTED_MARKER = "_COMMITTED"
+_COMMITTED_MARKER, _ADDING_MARKER = "_COMMITTED", "_ADDING"
 
 
 @contextmanager
@@ -32,6 +34,19 @@ def publishing(table: Folder) -> Iterator[Folder]:
     attempt.remove()
 
 
+def add_to_stored(staged_partition: Folder) -> None:
+    """Have a staged partition join the table's partition of that name, instead of replacing it."""
+    staged_partition.mark(_ADDING_MARKER)
+
+
+def kept_contents(table: Folder, partition: Folder) -> list[Folder]:
+    """What must be read with a partition because it is only an addition, not yet in place, to the table's own."""
+    own = table / partition.name
+    if partition.path == own.path or not _is_addition(partition):
+        return []
+    return [own / name for name in set(_contents(own)).difference(_contents(partition))]
+
+
 def finish_publishing(table: Folder) -> None:
     """Move into place what a stopped run had committed."""
     if attempt := _unfinished_attempt(table):
@@ -52,10 +67,28 @@ def _unfinished_attempt(table: Folder) -> Folder | None:
 def _move_into_place(table: Folder, attempt: Folder) -> None:
     parts, retired = attempt / _PARTS, table / _RETIRED / attempt.name
     names = parts.names()
-    replaced = set(names).intersection(table.names())
+    additions = {name for name in set(names).intersection(table.names()) if _is_addition(parts / name)}
+    for name in additions:
+        _replace(_contents(parts / name), parts / name, table / name, retired / name)
+        (table / name).ensure_marked()
+        parts.move(name, attempt)
+    _replace([name for name in names if name not in additions], parts, table, retired)
+
+
+def _replace(names: list[str], new: Folder, target: Folder, retired: Folder) -> None:
+    replaced = set(names).intersection(target.names())
     if replaced:
         retired.create()
     for name in names:
         if name in replaced:
-            table.move(name, retired)
-        parts.move(name, table)
+            target.move(name, retired)
+        new.move(name, target)
+
+
+def _is_addition(part: Folder) -> bool:
+    return "=" in part.name and part.exists(_ADDING_MARKER)
+
+
+def _contents(partition: Folder) -> list[str]:
+    """The files and folders that hold rows, as opposed to markers."""
+    return [name for name in partition.names() if not name.startswith(("_", "."))]

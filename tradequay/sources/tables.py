@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import secrets
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -22,7 +21,7 @@ from tradequay.sources.folders import Folder
 from tradequay.sources.intake import Feed, traced
 from tradequay.sources.layouts import Layout, Layouts
 from tradequay.sources.names import refresh_names
-from tradequay.sources.publishing import finish_publishing, published_homes, publishing
+from tradequay.sources.publishing import add_to_stored, finish_publishing, kept_contents, published_homes, publishing
 
 _SCHEMA_FILE = "_schema.json"
 _NOTE_FILE = "_note.json"
@@ -63,8 +62,8 @@ class RunLog:
 class StoredTable:
     """One table. Its columns are recorded beside the data, so that a table without rows can still be read.
 
-    Rows that replace others are written aside and read back. They are published only if their number, and the sums
-    of the ``controls`` columns, are those that were offered; otherwise the write fails and readers notice nothing.
+    All rows are first written aside and read back. They are published only if their number, and the sums of the
+    ``controls`` columns, are those that were offered; otherwise the write fails and readers notice nothing.
     A ``note`` is any text that must change together with the rows, such as what they were built from.
 
     From day to day, columns may come, go, move or widen, and earlier days stay as they were written. A narrower type
@@ -140,10 +139,7 @@ class StoredTable:
         replaced = {ds for ds in named if ds in days and (only is None or ds in only)}
         rows = df.where(ds_in("ds", days) & (only is None or F.col("ds").isin(*only)))
         with self._publishing(layout, replaced) as staged:
-            offered = OfferedRows(rows if clustered else rows.hint("rebalance", "ds"), self.controls)
-            self.store(offered.rows, staged, by_day=True)
-            written = self._load_days(staged, [staged], layout)
-            offered.verify(written)
+            written = self._stage_days(rows if clustered else rows.hint("rebalance", "ds"), staged, layout)
             if check:
                 check(written)
             for ds in replaced.difference(staged.partition_values("ds")) if replaced else ():
@@ -158,12 +154,9 @@ class StoredTable:
 
     def append_partition(self, df: DataFrame, day: date) -> None:
         """Add rows to one day, which must have the same columns if it is there already."""
-        self._prepare_to_add(_layout_of_one_day(df), [ds_of(day)])
-        # Hadoop commits all task output under the attempt's number, even what a killed earlier job left there.
-        writer = df.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        writer.save(self.partition(day).path, self.file_format, "append")
-        self.partition(day).ensure_marked()
-        refresh_names(self)
+        layout = _layout_of_one_day(df)
+        with self._adding(layout, [ds_of(day)]) as staged:
+            self._stage(df, staged.partition("ds", ds_of(day)), layout)
 
     def write_loads(self, df: DataFrame) -> None:
         """Add rows with the table's columns to the days named in their ``ds``, as the loads named in their ``load_id``.
@@ -171,16 +164,16 @@ class StoredTable:
         Each load has its own folder within a day. So no stored row is rewritten, other days are not touched, and
         writing a load again only replaces its own rows.
         """
-        self._prepare_to_add(Layout.of(df.drop("ds")), self.stored_days())
-        writer = df.hint("rebalance", "ds").write.option("partitionOverwriteMode", "dynamic")
-        writer.save(self.folder.path, self.file_format, "overwrite", ["ds", "load_id"])
+        layout = Layout.of(df.drop("ds"))
+        with self._adding(layout, self.stored_days()) as staged:
+            self._stage_days(df.hint("rebalance", "ds"), staged, layout, "load_id")
 
-    def store(self, rows: DataFrame, folder: Folder, by_day: bool = False, buckets: Buckets | None = None) -> None:
+    def store(self, rows: DataFrame, folder: Folder, by: Sequence[str] = (), buckets: Buckets | None = None) -> None:
         """The way from offered rows to the files of a new folder. It is not trusted: what it wrote is checked."""
         if buckets:
             buckets.write(rows, folder, self.file_format)
         else:
-            rows.write.save(folder.path, self.file_format, partitionBy="ds" if by_day else None)
+            rows.write.save(folder.path, self.file_format, partitionBy=list(by) or None)
 
     def read(self) -> DataFrame:
         """An unpartitioned table."""
@@ -194,7 +187,8 @@ class StoredTable:
         layout = self.layouts().of_day(ds_of(day))
         if layout.buckets:
             return layout.buckets.read(partition, layout.schema, self.file_format)
-        return self._reader(layout.schema).load(partition.path)
+        parts = [partition, *kept_contents(self.folder, partition)]
+        return self._reader(layout.schema).load([part.path for part in parts])
 
     def read_history(self, days: DayRange = ALL_DAYS) -> DataFrame:
         """All stored days of the range, with their ``ds``.
@@ -246,13 +240,22 @@ class StoredTable:
         offered.verify(self._reader(layout.schema).load(folder.path))
         folder.ensure_marked()
 
-    def _prepare_to_add(self, layout: Layout, days: Collection[str]) -> None:
-        """Publish only the layout. Added rows replace none, so Spark's own commit is safe enough for them."""
+    def _stage_days(self, df: DataFrame, folder: Folder, layout: Layout, *within_day: str) -> DataFrame:
+        offered = OfferedRows(df, self.controls)
+        self.store(offered.rows, folder, by=["ds", *within_day])
+        written = self._load_days(folder, [folder], layout)
+        offered.verify(written)
+        return written
+
+    @contextmanager
+    def _adding(self, layout: Layout, days: Collection[str]) -> Iterator[Folder]:
         layouts = self._recorded_layouts()
         if layouts and any(layouts.of_day(ds) != layout for ds in set(days).intersection(self.stored_days())):
             raise SchemaChangeError(f"rows with other columns cannot be added to a stored day of {self.folder.path}")
-        with self._publishing(layout, days):
-            pass
+        with self._publishing(layout, days) as staged:
+            yield staged
+            for ds in set(staged.partition_values("ds")).intersection(self.stored_days()):
+                add_to_stored(staged.partition("ds", ds))
 
     def _read_days(self, days: DayRange | set[str], step: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """One scan for each layout among the days; ``step`` is applied to each before its columns are widened."""
@@ -261,7 +264,10 @@ class StoredTable:
             scans[self.folder, layouts.latest] = [self.folder]
         else:
             for ds in filter(days.__contains__, homes):
-                scans[homes[ds], layouts.of_day(ds)].append(homes[ds].partition("ds", ds))
+                partition = homes[ds].partition("ds", ds)
+                scans[homes[ds], layouts.of_day(ds)].append(partition)
+                for kept in kept_contents(self.folder, partition):
+                    scans[self.folder, layouts.of_day(ds)].append(kept)
 
         def scan(home: Folder, layout: Layout, folders: list[Folder]) -> DataFrame:
             rows = self._load_days(home, folders, layout)
