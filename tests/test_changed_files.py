@@ -21,7 +21,13 @@ from tradequay.plans.clickstream import landing
 from tradequay.plans.clickstream.behavior import BEHAVIOR_EVENTS
 from tradequay.plans.clickstream.landing import LANDED_EVENTS, QUARANTINE, landing_report
 from tradequay.plans.orders.history import STATE_CHANGES, STATUS_HISTORY
-from tradequay.plans.orders.operations import GATE_MILESTONES, LINE_MILESTONES, OPERATION_LOG, UNLISTED_MILESTONES
+from tradequay.plans.orders.operations import (
+    GATE_MILESTONES,
+    INITIAL_LIFECYCLE,
+    LINE_MILESTONES,
+    OPERATION_LOG,
+    UNLISTED_MILESTONES,
+)
 from tradequay.plans.orders.site import LINE_DELTAS, SITE_ORDER_HEADERS
 from tradequay.plans.payments.facts import PAYMENT_FACTS, TOPUP_FACTS
 from tradequay.plans.runs import Run, StandaloneRun, with_upstream
@@ -110,6 +116,29 @@ def test_a_night_opens_no_unchanged_file_and_follows_corrections_and_withdrawals
     assert_fresh(feeds.night(13), *jobs)
 
 
+def test_new_and_late_operations_need_neither_their_lines_history_nor_its_key_records(feeds):
+    source, unlisted = raw.ORDER_OPERATIONS, "自创步骤"
+    jobs = [OPERATION_LOG, LINE_MILESTONES, GATE_MILESTONES, INITIAL_LIFECYCLE, UNLISTED_MILESTONES]
+    stocked = [operation(number, line, STOCKING, "06-20") for number, line in enumerate("ABC")]
+    old = feeds.deliver(source, "june", *stocked, operation(3, "A", unlisted, "06-20"))
+    feeds.night(12).write_all(jobs)
+
+    late = [("A", STOCKING, "06-10"), ("A", unlisted, "06-25"), ("B", STOCKING, "06-25"), ("D", STOCKING, "06-10")]
+    feeds.deliver(source, "late", *(operation(10 + number, *row) for number, row in enumerate(late)))
+    feeds.deliver(source, "today", operation(20, "A", REFUND, "07-13"), operation(21, "B", REFUND, "07-14"))
+    warehouse = feeds.folder / "warehouse"
+    history = [*warehouse.glob(f"{OPERATION_LOG.name}/ds=202606*/part-*"), *warehouse.glob("*/_intake/*/rows/part-*")]
+    assert len(history) >= len(jobs)
+    with unreadable(old, *history):
+        feeds.night(13).write_all(jobs)
+
+    lines = feeds.night(13).table(LINE_MILESTONES)
+    assert bag(lines.selectExpr("ord_line_no", "day(wh_stock_in_time)", "day(ord_ref_time)")) == bag(
+        [("A", 20, 13), ("B", 25, None), ("C", 20, None), ("D", 10, None)]
+    )
+    assert_fresh(feeds.night(13), *jobs)
+
+
 def test_nothing_is_rewritten_for_no_change_or_for_the_same_rows_in_other_files(feeds):
     jobs, rows = [OPERATION_LOG, GATE_MILESTONES], [operation(n, "A", REFUND, f"07-0{n}") for n in (1, 2, 3)]
     whole = feeds.deliver(raw.ORDER_OPERATIONS, "whole", *rows)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradequay.days import DayRange
-from tradequay.functions.columns import Names
+from tradequay.functions.columns import Names, as_names
 from tradequay.functions.times import falls_in
 from tradequay.operators.aggregates import summarize
 from tradequay.operators.joins import split_by_key_filter, without
@@ -46,6 +46,11 @@ def replace_keys(previous: DataFrame, fresh: DataFrame, key: Names, keys: DataFr
     return stack(fresh, without(touched, keys, key), untouched)
 
 
+def keep_greatest(df: DataFrame, key: Names) -> DataFrame:
+    """One row per key, with the greatest value of each other column."""
+    return summarize(df, key, **{name: f"max(`{name}`)" for name in df.columns if name not in as_names(key)})
+
+
 def shaped_like(df: DataFrame, shape: DataFrame) -> DataFrame:
     """The rows with the other table's columns, null where they lack one."""
     if df.columns == shape.columns:

@@ -33,6 +33,7 @@ _SMALL_SNAPSHOT_BYTES = 16 << 20
 _MATCHING_NO_ROWS = [0, 0]
 
 Build = Callable[..., DataFrame]
+Combine = Callable[[DataFrame], DataFrame]
 
 
 class Following(Job):
@@ -67,16 +68,42 @@ class Following(Job):
         return self.compute(run, **given | arguments | {self.feed_name: rows})
 
 
-class Accumulating(Following, Snapshot):
+class Keyed(Following, Snapshot):
+    """A snapshot in which each ``key``'s rows are built from the feed's rows of that key alone.
+
+    ``combine``, if the table has one, turns the stacked results for several sets of rows into the result for their
+    union, even where the sets overlap; a maximum does, a sum does not. A key that has only gained rows then needs just
+    those and its stored result, however late they are. History is read only for keys that have lost a row.
+    """
+
+    def __init__(self, name: str, build: Build, /, *, key: Names, combine: Combine | None = None, **rest: Any):
+        super().__init__(name, build, **rest)
+        self.key = key
+        self.combine = combine
+
+    def updated_rows(
+        self, run: Run, now: Intake, previous: DataFrame, changes: DataFrame, days: set[str], given: dict[str, Any]
+    ) -> DataFrame:
+        """The new rows of the keys in ``changes``. Whatever those have gained since ``previous`` lies in ``days``."""
+        if self.combine is None:
+            return self.built_from(run, now.rows_of_keys(changes, self.key), given)
+        grown, shrunk = changes.where("NOT has_lost"), changes.where("has_lost")
+        gained = self.built_from(run, now.rows_of_days(days), given)
+        combined = self.combine(sieved(stack(shaped_like(previous, gained), gained), grown, self.key))
+        if shrunk.isEmpty():
+            return combined
+        return stack(combined, self.built_from(run, now.rows_of_keys(shrunk, self.key), given))
+
+
+class Accumulating(Keyed):
     """Each day's partition is the day before with that day's changes merged over it.
 
     The feed's changes are dated by ``time``, and the build function folds those of its ``days`` into one row per
-    ``key``. A key that has gained or lost a change of an earlier day is built again from its whole history.
+    ``key``. A key that has gained or lost a change of an earlier day is brought up to date apart from that merge.
     """
 
     def __init__(self, name: str, build: Build, /, *, key: str, time: str, **rest: Any):
-        super().__init__(name, build, watch=Watch(times=[time], keys={key: key}), **rest)
-        self.key = key
+        super().__init__(name, build, key=key, watch=Watch(times=[time], keys={key: key}), **rest)
 
     def write(self, run: Run, /, **given: Any) -> None:
         """Extend the chain by the run date, or start it if there has been no initial load yet."""
@@ -111,7 +138,7 @@ class Accumulating(Following, Snapshot):
                 rows = self.built_from(run.on(day), now.rows(), given)
             else:
                 in_place = buckets is not None and buckets == table.layouts().of_day(ds_of(day - ONE_DAY)).buckets
-                delta, keys, late = self._changes(run.on(day), before, taken_in, given)
+                delta, keys, late = self._changes(run.on(day), previous, before, taken_in, given)
                 if in_place or table.partition(day - ONE_DAY).size() < _SMALL_SNAPSHOT_BYTES:
                     rows = overlay(previous, buckets.gathered(delta) if in_place else delta, self.key, late)
                 else:
@@ -120,20 +147,21 @@ class Accumulating(Following, Snapshot):
             before = taken_in.receipt
 
     def _changes(
-        self, run: Run, before: Receipt, now: Intake, given: dict[str, Any]
+        self, run: Run, previous: DataFrame, before: Receipt, now: Intake, given: dict[str, Any]
     ) -> tuple[DataFrame, DataFrame, DataFrame | None]:
         """The rows to lay over the day before, all their keys, and the keys among them that start from nothing."""
         today = now.rows_of_days([ds_of(run.day)])
         delta = self.built_from(run, today, given, days=DayRange.single(run.day))
         past = now.through(run.day - ONE_DAY)
-        if not past.changed_days(before):
+        if not (days := past.changed_days(before)):
             return delta, today, None
-        late = past.changed_keys(before)
-        rebuilt = self.built_from(run, now.rows_of_keys(late, self.key), given)
+        changes = past.key_changes(before)
+        late = changes.select(self.key)
+        rebuilt = self.updated_rows(run, now, previous, changes, days | {ds_of(run.day)}, given)
         return stack(rebuilt, without(delta, late, self.key)), stack(late, today.select(self.key)), late
 
 
-class Revised(Following, Snapshot):
+class Revised(Keyed):
     """A snapshot with any number of rows per ``key``, each key's built from all its rows in the feed up to the day.
 
     A load starts from the newest partition, the run date's own included, and builds again only the keys that have
@@ -141,8 +169,7 @@ class Revised(Following, Snapshot):
     """
 
     def __init__(self, name: str, build: Build, /, *, key: Names, **rest: Any):
-        super().__init__(name, build, watch=Watch(keys={column: column for column in as_names(key)}), **rest)
-        self.key = key
+        super().__init__(name, build, key=key, watch=Watch(keys={column: column for column in as_names(key)}), **rest)
 
     def write(self, run: Run, /, **given: Any) -> None:
         newest = next(self.stored(run).finished_days(run.day), None)
@@ -158,10 +185,10 @@ class Revised(Following, Snapshot):
         now = now.through(run.day)
         if before is None:
             rows = self.built_from(run, now.rows(), given)
-        elif now.changed_days(before):
-            keys = now.changed_keys(before)
-            fresh = self.built_from(run, now.rows_of_keys(keys, self.key), given)
-            rows = replace_keys(table.read_partition(base), fresh, self.key, keys)
+        elif days := now.changed_days(before):
+            previous, changes = table.read_partition(base), now.key_changes(before)
+            fresh = self.updated_rows(run, now, previous, changes, days, given)
+            rows = replace_keys(previous, fresh, self.key, changes)
         elif base != run.day:
             rows = table.read_partition(base)
         else:

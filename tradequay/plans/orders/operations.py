@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tradequay.milestones import ALL_MILESTONES, RETURN_MILESTONES
 from tradequay.operators.aggregates import milestone_times, summarize
 from tradequay.operators.filters import day_slice
 from tradequay.operators.shaping import conform, extend, stack
+from tradequay.operators.snapshots import keep_greatest
 from tradequay.plans.incremental import Accumulating, Increment, Revised
 from tradequay.plans.runs import Run, StandaloneRun
 from tradequay.sources import raw
@@ -71,17 +73,15 @@ def build_gate_milestones(log: DataFrame, days: DayRange, config: RunConfig) ->
     return _pivot(_logged_in(log.where(F.col("op_type_cn").isin(labels)), days), wanted)
 
 
+def _latest_times_by_line(*grain: str) -> dict:
+    """How a table of latest times follows the log: a new operation can only raise one, so it needs no history."""
+    return {"key": "ord_line_no", "combine": partial(keep_greatest, key=["ord_line_no", *grain]), "log": OPERATION_LOG}
+
+
 LINE_MILESTONES = Accumulating(
-    "line_milestones_daily",
-    build_line_milestones,
-    key="ord_line_no",
-    time="crt_time",
-    settings="milestones",
-    log=OPERATION_LOG,
-)
-GATE_MILESTONES = Revised(
-    "gate_milestones", build_gate_milestones, key="ord_line_no", settings="milestones", log=OPERATION_LOG
+    "line_milestones_daily", build_line_milestones, time="crt_time", settings="milestones", **_latest_times_by_line()
 )
+GATE_MILESTONES = Revised("gate_milestones", build_gate_milestones, settings="milestones", **_latest_times_by_line())
 
 
 def line_milestones_daily(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -119,9 +119,15 @@ def build_unlisted_milestones(log: DataFrame, days: DayRange, config: RunConfig)
     return summarize(unlisted, ["ord_line_no", "milestone"], milestone_time="max(crt_time)")
 
 
-_BY_LINE = {"key": "ord_line_no", "settings": "initial_milestones", "log": OPERATION_LOG}
-INITIAL_LIFECYCLE = Revised("line_lifecycle", build_initial_lifecycle, **_BY_LINE)
-UNLISTED_MILESTONES = Revised("unlisted_milestones", build_unlisted_milestones, **_BY_LINE)
+INITIAL_LIFECYCLE = Revised(
+    "line_lifecycle", build_initial_lifecycle, settings="initial_milestones", **_latest_times_by_line()
+)
+UNLISTED_MILESTONES = Revised(
+    "unlisted_milestones",
+    build_unlisted_milestones,
+    settings="initial_milestones",
+    **_latest_times_by_line("milestone"),
+)
 
 
 def refresh_lifecycle(run: Run) -> None:

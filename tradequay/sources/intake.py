@@ -164,13 +164,18 @@ class Intake:
 
     def changed_keys(self, before: Receipt) -> DataFrame:
         """The keys of the rows that have come or gone. A corrected row counts under its old keys and its new."""
+        return self.key_changes(before).drop("has_lost")
+
+    def key_changes(self, before: Receipt) -> DataFrame:
+        """The :meth:`changed_keys`, and whether each ``has_lost`` a row or only gained some."""
         sides = stack(extend(self._covered(before), sign="-1"), extend(self._covered(self.receipt), sign="1"))
         parts = summarize(sides, ["load", "_path", "ds"], sign="sum(sign)").where("sign != 0")
         parts = parts.where(F.col("ds").isin(*self.changed_days(before)))
         files = parts.select("load", "_path").distinct().collect()
         entries = self._entries({load for load, _ in files}).where(_is_among({path for _, path in files}))
         balance = summarize(entries.join(parts, ["load", "_path", "ds"]), [*self.watch.keys, "hash"], net="sum(sign)")
-        return materialize(balance.where("net != 0").select(*self.watch.keys).distinct(), "changed-keys")
+        changes = summarize(balance.where("net != 0"), list(self.watch.keys), has_lost="bool_or(net < 0)")
+        return materialize(changes, "changed-keys")
 
     def keys(self) -> DataFrame:
         """The keys and the ``_path`` of every row, from the records alone."""
