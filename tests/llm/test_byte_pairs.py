@@ -1,9 +1,12 @@
-"""Byte-pair encoding against the ``tokenizers`` library and against merging by repeated scans."""
+"""Byte-pair encoding against the ``tokenizers`` and ``tiktoken`` libraries and against merging by repeated scans."""
 
 import hashlib
 import json
 import os
+import random
+from base64 import b64decode
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,7 @@ from tokenizers import Tokenizer
 from tests.helpers import bag, frame, physical_plan
 from tests.llm.helpers import ODD_TEXTS, documents, prose
 from tradequay.llm import queries
-from tradequay.llm.byte_pairs import ID_TYPE, Vocabulary, codec_of, decode_ids, encode_texts
+from tradequay.llm.byte_pairs import ID_TYPE, Codec, Vocabulary, codec_of, decode_ids, encode_texts
 from tradequay.llm.words import Sequences
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　'sdtaA1²é汉😀!", "  ", "'re", "'LL", "<|endoftext|>", "<|", "the", "aaaa"]
@@ -100,6 +103,42 @@ def test_null_ids_and_empty_tables(spark, vocabulary):
     assert bag(decode_ids(frame(spark, "doc_id int, ids binary", [(1, None)]), vocabulary)) == bag([(1, b"", "")])
 
 
+@pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def ranked(request):
+    """A codec of a rank file, the library's own, and what each token spells."""
+    tiktoken, path = pytest.importorskip("tiktoken"), Path(os.environ["TOKENIZER_DIR"], request.param)
+    ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
+    special_ids = {"<|endoftext|>": len(ranks)}
+    words = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    encoding = tiktoken.Encoding("plain", pat_str=words, mergeable_ranks=ranks, special_tokens=special_ids)
+    return Codec(Vocabulary.from_ranks(path, special_ids)), encoding, [token.decode(errors="ignore") for token in ranks]
+
+
+def test_a_rank_file_gives_the_ids_of_its_library_for_every_token_and_for_mixtures(ranked):
+    codec, encoding, tokens = ranked
+    draw = random.Random(1)
+    mixtures = ["".join(draw.choices(draw.choice([tokens, FRAGMENTS]), k=8)) for _ in range(5_000)]
+    texts = [*tokens, *mixtures, "a" * 1_001, "哈" * 501]
+    ids = codec.encode(pa.array(texts))
+    expected = [encoding.encode(text, allowed_special="all") for text in texts]
+    assert [ids.values[start:end].tolist() for start, end in pairwise(ids.offsets)] == expected
+    assert codec.decode(ids).to_pylist() == texts
+
+
+def test_a_rank_file_that_lacks_bytes_is_refused(tmp_path):
+    (tmp_path / "ranks").write_text("YQ== 0\n")
+    with pytest.raises(ValueError, match="byte-level"):
+        Vocabulary.from_ranks(tmp_path / "ranks")
+
+
+def test_a_text_cannot_forge_a_special_token_if_those_are_left_out(spark, path, vocabulary):
+    text, plain, library = "one <|endoftext|>two", vocabulary.without_special_tokens(), Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    expected = library.encode(text, add_special_tokens=False).ids
+    assert library.token_to_id("<|endoftext|>") not in expected
+    assert bag(decode_ids(encode_texts(documents(spark, [text]), plain), plain)) == bag([(0, packed(expected), text)])
+
+
 def test_a_vocabulary_of_another_kind_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))

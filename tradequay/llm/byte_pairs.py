@@ -1,4 +1,4 @@
-"""Byte-level byte-pair encoding and decoding, with the ids that the ``tokenizers`` library gives.
+"""Byte-level byte-pair encoding and decoding, with the ids that the ``tokenizers`` or the ``tiktoken`` library gives.
 
 A text is cut into words, and a word's bytes become a doubly linked list of symbols. A priority queue holds the merge
 rank of every pair of neighbours, and the least is merged until none is left. Merging leaves the entries of the two
@@ -13,7 +13,8 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from base64 import b64decode
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
@@ -38,7 +39,10 @@ _MERGED_AWAY = -1
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A byte-level vocabulary with its merges, as the JSON text that the ``tokenizers`` library saves."""
+    """A byte-level vocabulary with its merges, as the JSON text that the ``tokenizers`` library saves.
+
+    Where the merges are null, any two neighbours that spell a token may merge, and that token's id is their rank.
+    """
 
     definition: str
 
@@ -60,6 +64,20 @@ class Vocabulary:
             raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
         return cls(definition)
 
+    @classmethod
+    def from_ranks(cls, path: str, special_ids: Mapping[str, int] | None = None) -> Vocabulary:
+        """Read a ``.tiktoken`` file, a token in Base64 and its rank on each line, whose words are cut as ours are."""
+        alphabet, lines = _byte_alphabet(), filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
+        ids = {"".join(alphabet[byte] for byte in b64decode(token)): int(rank) for token, rank in lines}
+        if not ids.keys() >= set(alphabet):
+            raise ValueError(f"{path} is not byte-level: some bytes have no token")
+        added = [{"content": content, "id": number} for content, number in (special_ids or {}).items()]
+        return cls(json.dumps({"model": {"vocab": ids, "merges": None}, "added_tokens": added}))
+
+    def without_special_tokens(self) -> Vocabulary:
+        """For texts from anywhere: one that spells out a special token, such as the end of a text, gets plain ids."""
+        return Vocabulary(json.dumps(json.loads(self.definition) | {"added_tokens": []}))
+
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and ``ids``, as little-endian unsigned 32-bit integers, for every row.
@@ -106,11 +124,9 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary):
         saved = json.loads(vocabulary.definition)
-        ids, alphabet = saved["model"]["vocab"], _byte_alphabet()
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in saved["model"]["merges"]]
+        ids, merges, alphabet = saved["model"]["vocab"], saved["model"]["merges"], _byte_alphabet()
         self._byte_ids = [ids[letter] for letter in alphabet]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
-        self._merged_ids = [ids[left + right] for left, right in merges]
+        self._ranks, self._merged_ids = _implied_merges(ids) if merges is None else _listed_merges(ids, merges)
 
         self._special_ids = {token["content"]: token["id"] for token in saved["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
@@ -118,6 +134,8 @@ class Codec:
 
         to_bytes = {ord(letter): byte for byte, letter in enumerate(alphabet)}
         strings = {number: token.translate(to_bytes).encode("latin-1", "replace") for token, number in ids.items()}
+        # Without listed merges, a word that is a token gets its id even if no merges lead there.
+        self._whole_words = {string: number for number, string in strings.items()} if merges is None else {}
         strings |= {number: content.encode() for content, number in self._special_ids.items()}
         # One more, empty, string stands for all the ids beyond the vocabulary.
         self._strings = pa.array([strings.get(number, b"") for number in range(max(strings) + 2)], pa.binary())
@@ -135,6 +153,8 @@ class Codec:
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word. A queue entry is ``rank * size + place``, so that equal ranks merge from the left."""
+        if word in self._whole_words:
+            return [self._whole_words[word]]
         symbols, size = [self._byte_ids[byte] for byte in word], len(word)
         rank_of, merged_ids = self._ranks.get, self._merged_ids
         ranks = [*map(rank_of, zip(symbols, symbols[1:])), None]
@@ -181,6 +201,20 @@ def codec_of(vocabulary: Vocabulary) -> Codec:
     return Codec(vocabulary)
 
 
+def _listed_merges(ids: Mapping[str, int], merges: Sequence) -> tuple[dict, Sequence[int]]:
+    """The rank of each pair of ids that may merge, and for each rank the id that results."""
+    pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
+    ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
+    return ranks, [ids[left + right] for left, right in pairs]
+
+
+def _implied_merges(ids: Mapping[str, int]) -> tuple[dict, Sequence[int]]:
+    """As :func:`_listed_merges`, from every way of cutting a token into two others."""
+    cuts = ((token[:cut], token[cut:], rank) for token, rank in ids.items() for cut in range(1, len(token)))
+    ranks = {(ids[left], ids[right]): rank for left, right, rank in cuts if left in ids and right in ids}
+    return ranks, range(max(ids.values()) + 1)
+
+
 class _StandIns(dict):
     """For ``str.translate``: an ASCII letter, digit, tab or mark for each code point of that class."""
 
