@@ -12,12 +12,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, frame, session_settings
+from tests.helpers import bag, frame, physical_plan, session_settings
 from tests.llm.helpers import as_table
 from tradequay.llm import queries
 from tradequay.llm.batches import offsets_of
 from tradequay.llm.cover_trees import CoverForest
-from tradequay.llm.vector_codes import Quantization, compress_vectors
+from tradequay.llm.vector_codes import CompressedVectors, Quantization, compress_vectors
 from tradequay.operators.skew import HOT_KEY_ROWS_SETTING
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int"
@@ -118,3 +118,23 @@ def test_a_table_without_usable_vectors_has_no_codes(spark, tmp_path):
 def test_components_that_would_overflow_are_refused(spark):
     with pytest.raises(ValueError, match="too large"):
         compress_vectors(frame(spark, SCHEMA, [(1, [1e30] * 16, 1)]))
+
+
+def test_stored_codebooks_give_later_vectors_their_nearest_entries_without_a_shuffle(spark, tmp_path):
+    early, later = np.random.default_rng(4).normal(0, 0.2, (2, 100, 32)).astype(np.float32)
+    compressed = compress_vectors(frame(spark, SCHEMA, [(n, vector, 0) for n, vector in enumerate(early.tolist())]))
+    compressed.save(str(tmp_path / "codes"))
+    stored = CompressedVectors.load(spark, str(tmp_path / "codes"))
+    assert bag(stored.restored()) == bag(compressed.restored())
+    assert stored.codebooks_sha256() == compressed.codebooks_sha256()
+
+    later[0, 5:] = 0
+    rows = [(0, later[0, :5].tolist(), 0), *((n, later[n].tolist(), 0) for n in range(1, 100)), (100, None, 0)]
+    parts = np.floor(256 * later).astype(int).reshape(100, 16, 2).swapaxes(0, 1)
+    distances = all_distances(parts, compressed.codebooks)
+    expected = zip(range(100), map(bytes, distances.argmin(axis=2).T.tolist()), distances.min(axis=2).sum(axis=0))
+    codes = stored.encode(frame(spark, SCHEMA, rows)).codes
+    assert bag(codes) == bag(list(expected)) and "Exchange" not in physical_plan(codes)
+    assert stored.encode(frame(spark, SCHEMA, [])).codes.count() == 0
+    with pytest.raises(ValueError, match="at most 32"):
+        stored.encode(frame(spark, SCHEMA, [(1, [0.0] * 33, 0)]))

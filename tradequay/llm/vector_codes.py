@@ -9,23 +9,27 @@ so the result does not depend on how the rows are partitioned.
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tradequay.llm.batches import Batches, map_batches
 from tradequay.llm.cover_trees import CoverForest
 from tradequay.llm.hot_joins import spread_join
+from tradequay.sources.folders import Folder
 from tradequay.sources.scratch import materialize
 
 _MAX_ENTRIES = 256
 _MAX_ERROR = 2**62
+_CODEBOOK_FILE = "_codebooks.json"
+_USABLE = "forall(embedding, x -> abs(double(x)) < double('Infinity'))"
 
 
 @dataclass(frozen=True)
@@ -62,6 +66,32 @@ class CompressedVectors:
         indexes = F.expr("transform(sequence(1, length(code)), n -> int(conv(hex(substr(code, n, 1)), 16, 10)))")
         return self.codes.withColumn("embedding", F.flatten(F.zip_with(entries, indexes, lambda book, n: book[n])))
 
+    def save(self, path: str) -> None:
+        """Write the codes to a new Parquet folder, and last the codebooks, so that only a whole one can be loaded."""
+        self.codes.write.parquet(path)
+        saved = {"scale": self.scale, "shape": self.codebooks.shape, "components": self.codebooks.ravel().tolist()}
+        Folder(self.codes.sparkSession, path).write_text(_CODEBOOK_FILE, json.dumps(saved))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> CompressedVectors:
+        saved = json.loads(Folder(spark, path).read_text(_CODEBOOK_FILE))
+        codebooks = np.array(saved["components"], np.int64).reshape(saved["shape"])
+        return cls(codebooks, spark.read.parquet(path), saved["scale"])
+
+    def encode(self, embeddings: DataFrame) -> CompressedVectors:
+        """Codes for further vectors that are comparable with these. Nothing is learned or written, and no row shuffled.
+
+        Rows are dropped and filled up as in :func:`compress_vectors`. A vector that is longer than the codebooks, or
+        codebooks that were learned from no rows, raise ``ValueError``.
+        """
+        parts, entries, part_width = self.codebooks.shape
+        settings, width = Quantization(parts, entries, scale=self.scale), parts * part_width
+        if _padded_width(embeddings.where(_USABLE), settings, width) > width:
+            raise ValueError(f"the codebooks hold vectors of at most {width} components")
+        rows = _integer_rows(embeddings, self.codes.drop("code", "error").columns, settings, width).drop("vec_id")
+        encode = partial(_plant_and_encode, settings, width, self.codebooks)
+        return replace(self, codes=map_batches(rows, encode, _code_schema(rows)))
+
 
 def compress_vectors(
     embeddings: DataFrame, settings: Quantization = Quantization(), keep: Sequence[str] = ("vec_id",)
@@ -74,22 +104,18 @@ def compress_vectors(
     is nearest to stays, and repeated rows count and come back as often as they occur. Components so large that
     an error would overflow 64 bits raise ``ValueError``.
     """
-    usable = embeddings.where("forall(embedding, x -> abs(double(x)) < double('Infinity'))")
-    width = _padded_width(usable, settings)
-    whole = f"transform(embedding, x -> floor(double(x) * {settings.scale:d}))"
-    vector = F.expr(f"concat({whole}, array_repeat(0L, {width} - size(embedding)))").alias("vector")
-    rows = usable.select("vec_id", F.struct(*keep).alias("kept"), vector)
+    width = _padded_width(embeddings.where(_USABLE), settings)
+    rows = _integer_rows(embeddings, keep, settings, width)
 
     seeds = rows.orderBy(F.asc_nulls_last("vec_id"), "vector").limit(settings.entries).select("vector").collect()
     codebooks = _in_parts(np.array([row.vector for row in seeds], np.int64).reshape(-1, width), settings.parts)
 
-    kept = rows.schema["kept"].dataType
-    stored = StructType().add("kept", ArrayType(kept)).add("forest", "binary")
+    stored = StructType().add("kept", ArrayType(rows.schema["kept"].dataType)).add("forest", "binary")
     forests = materialize(map_batches(rows.drop("vec_id"), partial(_plant, settings, width), stored), "cover-trees")
     for _ in range(settings.rounds if seeds else 0):
         codebooks = _improved(codebooks, forests)
-    encoded = StructType(list(kept)).add("code", "binary").add("error", "long")
-    return CompressedVectors(codebooks, map_batches(forests, partial(_encode, codebooks), encoded), settings.scale)
+    codes = map_batches(forests, partial(_encode, codebooks), _code_schema(rows))
+    return CompressedVectors(codebooks, codes, settings.scale)
 
 
 def with_group_errors(codes: DataFrame, by: str, name: str) -> DataFrame:
@@ -99,10 +125,20 @@ def with_group_errors(codes: DataFrame, by: str, name: str) -> DataFrame:
     return spread_join(rows, totals.drop("count"), "_group", codes.columns, sizes=totals).drop("_group")
 
 
-def _padded_width(usable: DataFrame, settings: Quantization) -> int:
+def _integer_rows(embeddings: DataFrame, keep: Sequence[str], settings: Quantization, width: int) -> DataFrame:
+    whole = f"transform(embedding, x -> floor(double(x) * {settings.scale:d}))"
+    vector = F.expr(f"concat({whole}, array_repeat(0L, {width} - size(embedding)))").alias("vector")
+    return embeddings.where(_USABLE).select("vec_id", F.struct(*keep).alias("kept"), vector)
+
+
+def _code_schema(rows: DataFrame) -> StructType:
+    return StructType(list(rows.schema["kept"].dataType)).add("code", "binary").add("error", "long")
+
+
+def _padded_width(usable: DataFrame, settings: Quantization, least: int = 1) -> int:
     largest = "max(greatest(abs(double(array_min(embedding))), abs(double(array_max(embedding)))))"
     longest, largest = usable.selectExpr("max(size(embedding))", largest).first()
-    width = -(-(longest or 1) // settings.parts) * settings.parts
+    width = -(-max(longest or 0, least) // settings.parts) * settings.parts
     if (largest or 0) * settings.scale + 1 > (_MAX_ERROR / width) ** 0.5 / 2:
         raise ValueError(f"a component of {largest} is too large for the scale {settings.scale}")
     return width
@@ -132,6 +168,10 @@ def _plant(settings: Quantization, width: int, batches: Batches) -> Batches:
         yield pa.record_batch({"kept": kept, "forest": [forest.to_bytes()]})
 
 
+def _plant_and_encode(settings: Quantization, width: int, codebooks: np.ndarray, batches: Batches) -> Batches:
+    return _encode(codebooks, _plant(settings, width, batches))
+
+
 def _improved(codebooks: np.ndarray, forests: DataFrame) -> np.ndarray:
     """One round. What reaches the driver is the size of the codebooks, whatever the number of vectors."""
     partial_sums = map_batches(forests.select("forest"), partial(_sum_up, codebooks), "cell bigint, total bigint")
