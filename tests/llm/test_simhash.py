@@ -2,6 +2,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -41,7 +42,11 @@ def test_groups_match_comparing_all_pairs(spark, tmp_path):
     assert bag(simhash_groups(spark, as_table(documents(spark, texts), tmp_path))) == bag(expected)
 
 
-@pytest.mark.parametrize("settings", [SimHash(), SimHash(block_rows=8), SimHash(max_distance=3, groups=4)], ids=str)
+@pytest.mark.parametrize(
+    "settings",
+    [SimHash(), SimHash(block_rows=8), SimHash(max_distance=3, groups=4), SimHash().sized_for(10**11)],
+    ids=str,
+)
 def test_no_link_is_lost_in_chains_or_crowded_cells(spark, settings):
     draw = random.Random(1)
     prints = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(10))]
@@ -63,3 +68,18 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
 def test_too_few_groups_are_refused():
     with pytest.raises(ValueError, match="groups"):
         SimHash(max_distance=5)
+
+
+def test_cells_stay_small_however_many_fingerprints_there_are():
+    sizes = [0, 10**6, 10**9, 10**10, 10**11, 10**12]
+    sized = [SimHash().sized_for(size) for size in sizes]
+    assert all(size * settings.meeting_chance() <= 16 for size, settings in zip(sizes, sized))
+    assert sized[:3] == [SimHash()] * 3 and sized[3].groups < sized[4].groups < sized[5].groups
+
+
+def test_random_fingerprints_meet_as_often_as_is_reckoned():
+    count, groups = 50_000, 3
+    offsets = np.random.default_rng(1).integers(0, 2, (count, 32, 2), np.int8).sum(axis=2)
+    cells = [np.unique(offsets[:, kept::groups], axis=0, return_counts=True)[1] for kept in range(groups)]
+    measured = np.mean([(sizes * (sizes - 1)).sum() for sizes in cells]) / count / (count - 1)
+    assert measured == pytest.approx(SimHash(groups=groups).meeting_chance(), rel=0.05)

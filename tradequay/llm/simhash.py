@@ -14,9 +14,10 @@ Equal fingerprints are reduced to one before the search, and a crowded cell is c
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import combinations, repeat
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +39,17 @@ _LOCAL_PIVOTS = [_ANCHOR ^ (0b11 << 2 * number) for number in range(32)]
 _PIVOTS = np.array([*_FAR_PIVOTS, _ANCHOR, *_LOCAL_PIVOTS], np.uint64)
 _PIVOTS_AT_ONCE = 8
 _PAIRS_AT_ONCE = 500_000
+# Two random bits give the three offsets in one, two and one of four cases, so two fingerprints agree on one this often.
+_CHANCE_AGREEMENT = 3 / 8
+_STRANGERS_PER_CELL = 16
 
 
 @dataclass(frozen=True)
 class SimHash:
-    """More ``groups`` make smaller cells but more of them. Neither that nor ``block_rows`` changes the result."""
+    """More ``groups`` make smaller cells but more of them. Neither that nor ``block_rows`` changes the result.
+
+    A search takes more groups than these where it has so many fingerprints that their cells would fill by chance.
+    """
 
     shingle_words: int = 3
     max_distance: int = 2
@@ -53,6 +60,17 @@ class SimHash:
         if not 0 <= self.max_distance < self.groups <= len(_LOCAL_PIVOTS):
             raise ValueError(f"groups must exceed max_distance and be at most {len(_LOCAL_PIVOTS)}")
 
+    def sized_for(self, fingerprints: int) -> SimHash:
+        """With the fewest groups, from its own on, that leave a fingerprint only a few strangers in an average cell."""
+        sized = self
+        while fingerprints * sized.meeting_chance() > _STRANGERS_PER_CELL and sized.groups < len(_LOCAL_PIVOTS):
+            sized = replace(sized, groups=sized.groups + 1)
+        return sized
+
+    def meeting_chance(self) -> float:
+        """How likely two random fingerprints share a cell, on average over the kinds of cell."""
+        return fmean(_CHANCE_AGREEMENT ** ((mask % 2**64).bit_count() // 2) for mask in _cell_masks(self))
+
 
 def near_copy_groups(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Each row's ``doc_id``, 64-bit ``fingerprint`` and ``component_id``, the least id that it reaches by links.
@@ -93,6 +111,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 def near_links(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
     """Links (``one``, ``other``) that connect exactly what the near pairs among distinct fingerprints connect."""
+    settings = settings.sized_for(fingerprints.count())
     placed = fingerprints.select("fingerprint", _local_offsets(F.col("fingerprint")).alias("offsets"))
     cells = F.array(*(F.col("offsets").bitwiseAND(mask) for mask in _cell_masks(settings)))
     members = placed.select("fingerprint", F.explode(cells).alias("cell"))
