@@ -20,6 +20,7 @@ from tradequay.plans import incremental
 from tradequay.plans.clickstream import landing
 from tradequay.plans.clickstream.behavior import BEHAVIOR_EVENTS
 from tradequay.plans.clickstream.landing import LANDED_EVENTS, QUARANTINE, landing_report
+from tradequay.plans.clickstream.usage import SESSIONS
 from tradequay.plans.orders.history import STATE_CHANGES, STATUS_HISTORY
 from tradequay.plans.orders.operations import (
     GATE_MILESTONES,
@@ -31,6 +32,7 @@ from tradequay.plans.orders.operations import (
 from tradequay.plans.orders.site import LINE_DELTAS, SITE_ORDER_HEADERS
 from tradequay.plans.payments.facts import PAYMENT_FACTS, TOPUP_FACTS
 from tradequay.plans.runs import Run, StandaloneRun, with_upstream
+from tradequay.plans.warehouse import JOBS
 from tradequay.sources import raw
 from tradequay.sources.folders import Folder
 from tradequay.sources.intake import Intake
@@ -331,3 +333,13 @@ def test_neither_table_changes_if_a_line_ends_up_in_none(export, monkeypatch):
     with pytest.raises(ControlTotalError, match="20260712: 4 read, 3 written"):
         export.night(13).write(LANDED_EVENTS)
     assert export.files() == before
+
+
+def test_reports_on_a_damaged_export_are_those_on_its_whole_lines(spark, export, odd_dir):
+    run = export.night(13)
+    events = raw.APP_EVENTS.read(spark, odd_dir)
+    events.write.partitionBy("event_date").json(run.delivered(raw.APP_EVENTS).path(run.source_dir))
+    write_lines(export, "event_date=20260711/damaged", *DAMAGED_LINES["malformed"], *DAMAGED_LINES["mistyped"])
+    assert_same_table(run.table(raw.WHOLE_EVENTS).toArrow(), events.toArrow())
+    assert_same_table(SESSIONS.compute(run).toArrow(), SESSIONS.compute(run, events=events).toArrow())
+    assert [job for job in JOBS.values() if raw.APP_EVENTS in job.needs()] == [LANDED_EVENTS]

@@ -37,7 +37,7 @@ def build_identities(events: DataFrame) -> DataFrame:
     )
 
 
-IDENTITIES = Snapshot("device_identity_graph", build_identities, events=raw.APP_EVENTS)
+IDENTITIES = Snapshot("device_identity_graph", build_identities, events=raw.WHOLE_EVENTS)
 
 
 def device_identity_graph(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -58,7 +58,7 @@ def build_sessions(events: DataFrame) -> DataFrame:
     )
 
 
-SESSIONS = Snapshot("session_summary", build_sessions, events=raw.APP_EVENTS)
+SESSIONS = Snapshot("session_summary", build_sessions, events=raw.WHOLE_EVENTS)
 
 
 def session_summary(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -93,7 +93,7 @@ def build_purchase_funnel(events: DataFrame) -> DataFrame:
     )
 
 
-PURCHASE_FUNNEL = Snapshot("purchase_funnel", build_purchase_funnel, events=raw.APP_EVENTS)
+PURCHASE_FUNNEL = Snapshot("purchase_funnel", build_purchase_funnel, events=raw.WHOLE_EVENTS)
 
 
 def purchase_funnel(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -127,7 +127,7 @@ def build_active_devices(events: DataFrame) -> DataFrame:
     return windows.where("event_cnt > 0")
 
 
-ACTIVE_DEVICES = Whole("active_devices_estimate", build_active_devices, events=raw.APP_EVENTS)
+ACTIVE_DEVICES = Whole("active_devices_estimate", build_active_devices, events=raw.WHOLE_EVENTS)
 
 
 def active_devices_estimate(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -65,7 +65,7 @@ CAMPAIGN_ATTRIBUTION = Snapshot(
     build_campaign_attribution,
     orders=SITE_ORDER_HEADERS,
     lines=SITE_GMV,
-    events=raw.APP_EVENTS,
+    events=raw.WHOLE_EVENTS,
     identities=IDENTITIES,
 )
 

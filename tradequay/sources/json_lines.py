@@ -31,6 +31,14 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return extend(judged, record=F.when(F.isnull("reason"), _typed(parsed, schema))).drop("_parsed")
 
 
+def whole_records(judged: DataFrame, *kept: str) -> DataFrame:
+    """The fields of the records that :func:`parse_lines` found, beside the ``kept`` columns.
+
+    A filter on ``reason`` would be moved below the parse and repeat that for every field, which a generator is not.
+    """
+    return judged.select(*kept, F.inline(F.array_compact(F.array("record"))))
+
+
 def with_leaves(dtype: DataType, leaf: DataType) -> DataType:
     """The same nesting of structs and lists around another type."""
     if isinstance(dtype, StructType):

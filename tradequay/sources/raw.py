@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from tradequay.errors import SourceError
 from tradequay.sources.folders import Folder
 from tradequay.sources.intake import Feed, traced
-from tradequay.sources.json_lines import with_leaves
+from tradequay.sources.json_lines import parse_lines, whole_records, with_leaves
 
 
 @dataclass(frozen=True)
@@ -25,10 +25,15 @@ class Source:
     schema: str
     condition: str | None = None
     file_format: str = "parquet"
+    landed_by: str | None = None
 
     def where(self, condition: str) -> Source:
         return replace(self, condition=condition)
 
+    def as_landed(self, day_field: str) -> Source:
+        """Of a JSON delivery, the rows that landing takes: a batch read passes over the lines that it quarantines."""
+        return replace(self, landed_by=day_field)
+
     def stored_as(self, file_format: str) -> Source:
         """The same table delivered as ``parquet``, ``orc`` or ``json`` lines."""
         return replace(self, file_format=file_format)
@@ -37,7 +42,10 @@ class Source:
         return f"{source_dir}/{self.name}.{self.file_format}"
 
     def read(self, spark: SparkSession, source_dir: str) -> DataFrame:
-        return self._load(spark.read, self.path(source_dir))
+        if self.file_format != "json" or self.landed_by is None:
+            return self._load(spark.read, self.path(source_dir))
+        judged = parse_lines(self._lines(spark, source_dir, self.landed_by), StructType.fromDDL(self.schema))
+        return self._own(whole_records(judged, "ds").withColumn(self.landed_by, F.col("ds")).drop("ds"))
 
     def feed(self, spark: SparkSession, source_dir: str) -> Feed:
         """The table, for a job that follows it file by file."""
@@ -49,17 +57,7 @@ class Source:
         The day is that of the file's ``<day_field>=...`` folder. Without such folders it is what the line itself says,
         as far as that can still be made out, or else empty.
         """
-        path, reader = self.path(source_dir), spark.read.option("lineSep", "\n")
-
-        def read() -> DataFrame:
-            if Folder(spark, path).partition_values(day_field):
-                lines, day = reader.schema(f"value string, {day_field} string").text(path), F.col(day_field)
-            else:
-                legible = F.regexp_extract("value", rf'"{day_field}"\s*:\s*"([0-9]{{8}})"', 1)
-                lines, day = reader.text(path), F.coalesce(F.get_json_object("value", f"$.{day_field}"), legible)
-            return traced(lines.select(F.col("value").alias("line"), F.coalesce(day, F.lit("")).alias("ds")))
-
-        return Feed.at(spark, path, read)
+        return Feed.at(spark, self.path(source_dir), lambda: traced(self._lines(spark, source_dir, day_field)))
 
     def read_stream(self, spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
         """The table's files as they arrive."""
@@ -88,6 +86,15 @@ class Source:
         if not Folder(spark, self.path(source_dir)).exists():
             raise SourceError(f"cannot read {self.path(source_dir)}: it does not exist")
 
+    def _lines(self, spark: SparkSession, source_dir: str, day_field: str) -> DataFrame:
+        path, reader = self.path(source_dir), spark.read.option("lineSep", "\n")
+        if Folder(spark, path).partition_values(day_field):
+            lines, day = reader.schema(f"value string, {day_field} string").text(path), F.col(day_field)
+        else:
+            legible = F.regexp_extract("value", rf'"{day_field}"\s*:\s*"([0-9]{{8}})"', 1)
+            lines, day = reader.text(path), F.coalesce(F.get_json_object("value", f"$.{day_field}"), legible)
+        return lines.select(F.col("value").alias("line"), F.coalesce(day, F.lit("")).alias("ds"))
+
     def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         declared = StructType.fromDDL(self.schema)
         if self.file_format == "json":
@@ -97,6 +104,9 @@ class Source:
         else:
             # Folders such as ``batch=7`` would add a column.
             rows = reader.schema(self.schema).format(self.file_format).load(path).select(declared.names)
+        return self._own(rows)
+
+    def _own(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.condition) if self.condition else rows
 
 
@@ -252,6 +262,7 @@ TABLES = (
     LOOKUP_ROWS,
 )
 
+WHOLE_EVENTS = APP_EVENTS.as_landed("event_date")
 OWN_PRODUCTS = PRODUCT_FEEDS.where("feed = 'internal'")
 EXTERNAL_PRODUCTS = PRODUCT_FEEDS.where("feed = 'external'")
 LISTINGS = PRODUCT_FEEDS.where("feed = 'listing'")
