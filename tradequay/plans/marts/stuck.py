@@ -15,17 +15,19 @@ from tradequay.functions.text import is_valid_key
 from tradequay.functions.times import days_waited, parse_strict_time
 from tradequay.operators.aggregates import concat_values, summarize
 from tradequay.operators.filters import keep_valid, trailing_months
-from tradequay.operators.joins import enrich, exists, match, without
+from tradequay.operators.joins import enrich, exists, match, split_by_key_filter, without
 from tradequay.operators.sequences import sequence_events, sequence_in_blocks
 from tradequay.operators.shaping import conform, extend
 from tradequay.operators.skew import HotSplit
 from tradequay.plans.jobs import Snapshot, View
 from tradequay.plans.marts.gmv import SITE_GMV
 from tradequay.plans.members.users import USER_PROFILES
+from tradequay.plans.orders.operations import GATE_MILESTONES
 from tradequay.plans.orders.site import SITE_LINES
 from tradequay.plans.parcels.facts import PARCEL_SNAPSHOT, PARCELS
 from tradequay.plans.runs import StandaloneRun
 from tradequay.sources import raw
+from tradequay.sources.scratch import materialize
 
 # A timeline's line starts with the time, so so many characters are its hour.
 _BLOCK_PREFIX = len("yyyy-MM-dd HH")
@@ -161,6 +163,43 @@ def stuck_parcel_scans(spark: SparkSession, source_dir: str, config: RunConfig =
     return _publish_for_list(spark, source_dir, config, STUCK_SCANS)
 
 
+def build_stuck_lines(stuck: DataFrame, lines: DataFrame, milestones: DataFrame, config: RunConfig) -> DataFrame:
+    """Only the listed parcels' lines and milestones are shuffled, and a parcel with very many is not gathered."""
+    packed = conform(lines, "item_no", "order_no", "goods_status", "nums", package_no="pkg_no")
+    waiting = stuck.select("package_no", "abn_type_cd", "last_wh_stock_in_time")
+    listed = HotSplit.of(split_by_key_filter(packed, stuck, "package_no")[0], "package_no").matched(waiting).rows()
+    listed = materialize(listed, "stuck-lines")
+    stocked = split_by_key_filter(conform(milestones, "wh_stock_in_time", item_no="ord_line_no"), listed, "item_no")[0]
+    return conform(
+        listed.join(stocked, "item_no", "left"),
+        "package_no",
+        "item_no",
+        "order_no",
+        "abn_type_cd",
+        "goods_status",
+        "nums",
+        "wh_stock_in_time",
+        stock_days=F.when(F.isnotnull("wh_stock_in_time"), days_waited("wh_stock_in_time", config.as_of)),
+        stock_state_cd="""CASE WHEN wh_stock_in_time IS NULL THEN 'NOT_IN'
+            WHEN wh_stock_in_time = last_wh_stock_in_time THEN 'LAST_IN' ELSE 'IN' END""",
+    )
+
+
+STUCK_LINES = Snapshot(
+    "stuck_parcel_lines",
+    build_stuck_lines,
+    control="nums",
+    stuck=STUCK_LIST,
+    lines=SITE_LINES,
+    milestones=GATE_MILESTONES,
+)
+
+
+def stuck_parcel_lines(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every order line of a stuck parcel, with its days in stock and whether it came in last or is still missing."""
+    return _publish_for_list(spark, source_dir, config, STUCK_LINES)
+
+
 def build_worklist(
     stuck: DataFrame, scans: DataFrame, parcels: DataFrame, lines: DataFrame, users: DataFrame
 ) -> DataFrame:

@@ -45,6 +45,7 @@ _END_PRODUCTS = [
     full_width.WIDE_RECONCILED_LINES,
     stuck.WORKLIST,
     stuck.STUCK_SCANS,
+    stuck.STUCK_LINES,
     scans.REDACTED_TEXTS,
     study.STUDY_VALIDATION,
     profiles.INPUT_PROFILE,
