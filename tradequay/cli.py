@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from tradequay.config import RunConfig
 from tradequay.days import DayRange
 from tradequay.errors import WarehouseError
+from tradequay.plans.audits.loads import load_impact
 from tradequay.plans.dictionary import data_dictionary, register_warehouse
-from tradequay.plans.incremental import Accumulating, Increment, Revised
+from tradequay.plans.incremental import Accumulating, Following, Increment, Revised
 from tradequay.plans.jobs import Job
 from tradequay.plans.members.locations import export_locations
 from tradequay.plans.nightly import nightly_warehouse_run
@@ -62,6 +63,12 @@ def _replay(run: Run, args: argparse.Namespace) -> None:
     JOBS[args.table].replay(run, args.since or run.day)
 
 
+def _impact(run: Run, args: argparse.Namespace) -> None:
+    """Print the days that each load of a table found changed in its feed, the newest load first."""
+    impact = load_impact(run, JOBS[args.table])
+    impact.orderBy("load_no", "ds", ascending=False).show(_ROWS_SHOWN, truncate=False)
+
+
 def _catalog(run: Run, args: argparse.Namespace) -> None:
     """Register the nightly tables by name, and print their data dictionary or the result of a query."""
     register_warehouse(run)
@@ -125,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("table", choices=tables_of(Accumulating))
     replay.add_argument("--since", **since)
 
+    command("impact", _impact).add_argument("table", choices=tables_of(Following))
     command("catalog", _catalog).add_argument("--sql", help="a query over the registered names")
     command("archive-scans", _archive_scans)
 

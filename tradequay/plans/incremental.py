@@ -21,6 +21,7 @@ from tradequay.operators.joins import exists, sieved, without
 from tradequay.operators.shaping import conform, stack
 from tradequay.operators.snapshots import merge_snapshot, overlay, replace_keys, shaped_like
 from tradequay.plans.jobs import History, Job, Snapshot
+from tradequay.sources.folders import Folder
 from tradequay.sources.intake import Feed, Intake, Receipt, Watch
 from tradequay.sources.scratch import materialize
 
@@ -51,18 +52,25 @@ class Following(Job):
     def feed(self, run: Run) -> tuple[Feed, Watch]:
         return run.feed(self.inputs[self.feed_name]), self.watch
 
+    def records(self, run: Run) -> Folder:
+        """Where the table's loads have recorded its feed."""
+        return self.stored(run).folder / "_intake"
+
+    def receipt(self, run: Run) -> Receipt:
+        """What the rows that the run reads were built from."""
+        return Receipt.parse(self.stored(run).note(run.day if isinstance(self, Snapshot) else None))
+
     def take_in(self, run: Run, note: str | None, given: dict[str, Any]) -> tuple[Receipt | None, Intake]:
         """What the rows published with ``note`` were built from, if that is known, and the feed as it is now."""
         feed, watch = (Feed.computed(given[self.feed_name]), self.watch) if self.feed_name in given else self.feed(run)
         settings = repr([getattr(run.config, name) for name in self.settings])
         watch = replace(watch, settings=hashlib.sha256(settings.encode()).hexdigest())
-        table = self.stored(run)
-        table.recover()
-        intake = Intake(feed, watch, table.folder / "_intake")
+        self.stored(run).recover()
+        intake = Intake(feed, watch, self.records(run))
         if not run.is_lasting:
             return None, intake
         before = intake.receipt_in(note)
-        return before, intake.recorded(before)
+        return before, intake.recorded(before, run.day)
 
     def built_from(self, run: Run, rows: DataFrame, given: dict[str, Any], **arguments: Any) -> DataFrame:
         return self.compute(run, **given | arguments | {self.feed_name: rows})
@@ -229,7 +237,7 @@ class Increment(Following, History):
 
     def rows_taken_in(self, run: Run) -> dict[str, int]:
         """How many rows of the feed each published day was built from."""
-        return Receipt.parse(self.stored(run).note()).day_counts()
+        return self.receipt(run).day_counts()
 
     def catch_up(self, run: Run, before: Receipt, now: Intake, given: dict[str, Any]) -> None:
         self.restate(run, now, ALL_DAYS, now.changed_days(before), now.note(), given)

@@ -37,7 +37,8 @@ from tradequay.sources.scratch import materialize
 
 FILE_COLUMNS = ("_path", "_version")
 
-_DIGEST_FILE = "_digests.json"
+_DIGEST_FILE, _ORIGIN_FILE = "_digests.json", "_origin.json"
+_FILE_RECORD = "_path string, _version string, ds string, row_cnt bigint, checksum decimal(38), load string"
 _MAX_TIME_RANGES = 32
 
 
@@ -123,7 +124,7 @@ class Intake:
     receipt: Receipt = field(default_factory=Receipt)
     went_by_listing: bool = False
 
-    def recorded(self, before: Receipt | None) -> Intake:
+    def recorded(self, before: Receipt | None, run_date: date | None = None) -> Intake:
         """Record the feed as it is now, reading only the files that ``before`` does not know as they are."""
         rows, listed, kept = self.feed.rows, self.feed.files, None
         if before and listed is not None:
@@ -146,6 +147,8 @@ class Intake:
         files.hint("rebalance").write.parquet((self.records / load / "files").path)
         digests = sum_digests(self._files(load))
         (self.records / load).write_text(_DIGEST_FILE, json.dumps(digests))
+        origin = {"run_ds": run_date and ds_of(run_date), "previous": before and before.load}
+        (self.records / load).write_text(_ORIGIN_FILE, json.dumps(origin))
         return replace(self, receipt=Receipt(load, digests), went_by_listing=kept is not None)
 
     def through(self, day: date) -> Intake:
@@ -215,8 +218,7 @@ class Intake:
 
     def _files(self, load: str) -> DataFrame:
         """Every file of a load, once without a day and once for each of its days with the ``load`` that read it."""
-        columns = "_path string, _version string, ds string, row_cnt bigint, checksum decimal(38), load string"
-        return self.records.spark.read.schema(columns).parquet((self.records / load / "files").path)
+        return self.records.spark.read.schema(_FILE_RECORD).parquet((self.records / load / "files").path)
 
     def _covered(self, receipt: Receipt) -> DataFrame:
         return self._files(receipt.load).where(F.col("ds") <= max(receipt.digests, default=None))
@@ -226,6 +228,25 @@ class Intake:
         return self.records.spark.read.schema(schema).parquet(*((self.records / load / "rows").path for load in loads))
 
 
+def loads_behind(records: Folder, receipt: Receipt) -> dict[str, str | None]:
+    """The loads that led to a receipt since the last fresh build, oldest first, each with its run date if it is known.
+
+    A load that was never published is not among them, because no later one started from it.
+    """
+    loads, load = {}, receipt.load
+    while load and records.exists(load):
+        folder = records / load
+        origin = json.loads(folder.read_text(_ORIGIN_FILE)) if folder.exists(_ORIGIN_FILE) else {}
+        loads[load], load = origin.get("run_ds"), origin.get("previous")
+    return dict(reversed(loads.items()))
+
+
+def file_records(records: Folder, loads: Collection[str]) -> DataFrame:
+    """In one scan, the digest of every file and day of the feed as it was ``seen_by`` each of the loads."""
+    files = records.spark.read.schema(_FILE_RECORD).parquet(*((records / load / "files").path for load in loads))
+    return extend(files, seen_by="split_part(_metadata.file_path, '/', -3)").where("ds IS NOT NULL")
+
+
 def _paths(files: DataFrame) -> list[str]:
     return [path for (path,) in files.select("_path").distinct().collect()]
 
