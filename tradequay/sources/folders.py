@@ -6,7 +6,8 @@ import re
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -15,6 +16,16 @@ _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]""")
 
 
+def partition_value(file_url: Column, table: str, column: str) -> Column:
+    """The value of the ``column=value`` folder, directly in the folder named ``table``, that holds a file; or null."""
+    pattern = f"/{re.escape(table)}/{re.escape(column)}=([^/]*)/"
+    value = F.regexp_extract(file_url, pattern, 1)
+    # The value is escaped once as a folder's name and once more as part of a URL. Neither writes a space as a plus.
+    for _ in range(2):
+        value = F.coalesce(F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))), value)
+    return F.when(file_url.rlike(pattern), F.replace(value, F.lit(_EMPTY_VALUE)))
+
+
 class Folder:
     """A folder that may not exist yet."""
 

@@ -6,13 +6,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tradequay.errors import SourceError
-from tradequay.sources.folders import Folder
+from tradequay.sources.folders import Folder, partition_value
 from tradequay.sources.intake import Feed, traced
 from tradequay.sources.json_lines import parse_lines, whole_records, with_leaves
 
@@ -31,9 +31,14 @@ class Source:
         return replace(self, condition=condition)
 
     def as_landed(self, day_field: str) -> Source:
-        """Of a JSON delivery, the rows that landing takes: a batch read passes over the lines that it quarantines."""
+        """Of a JSON delivery, the rows that landing takes: any read passes over the lines that it quarantines."""
         return replace(self, landed_by=day_field)
 
+    @property
+    def may_be_damaged(self) -> bool:
+        """Whether each line is judged by itself. In any other delivery, one that cannot be read fails the job."""
+        return self.file_format == "json" and self.landed_by is not None
+
     def stored_as(self, file_format: str) -> Source:
         """The same table delivered as ``parquet``, ``orc`` or ``json`` lines."""
         return replace(self, file_format=file_format)
@@ -42,9 +47,16 @@ class Source:
         return f"{source_dir}/{self.name}.{self.file_format}"
 
     def read(self, spark: SparkSession, source_dir: str) -> DataFrame:
-        if self.file_format != "json" or self.landed_by is None:
-            return self._load(spark.read, self.path(source_dir))
-        judged = parse_lines(self._lines(spark, source_dir, self.landed_by), StructType.fromDDL(self.schema))
+        if self.may_be_damaged:
+            return self.whole_rows(self.judged(self._lines(spark, source_dir, self.landed_by)))
+        return self._load(spark.read, self.path(source_dir))
+
+    def judged(self, lines: DataFrame) -> DataFrame:
+        """Each ``line`` with its ``record`` of this table, or with the ``reason`` why it has none."""
+        return parse_lines(lines, StructType.fromDDL(self.schema))
+
+    def whole_rows(self, judged: DataFrame) -> DataFrame:
+        """The records of :meth:`judged` lines, each under its line's day."""
         return self._own(whole_records(judged, "ds").withColumn(self.landed_by, F.col("ds")).drop("ds"))
 
     def feed(self, spark: SparkSession, source_dir: str) -> Feed:
@@ -61,10 +73,16 @@ class Source:
 
     def read_stream(self, spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
         """The table's files as they arrive."""
-        self._require(spark, source_dir)
-        # A file stream insists on a folder unless its path is a pattern; this one matches only the table.
-        pattern = f"{source_dir}/{{{self.name}}}.{self.file_format}"
-        return self._load(spark.readStream.option("maxFilesPerTrigger", files_per_batch), pattern)
+        if self.may_be_damaged:
+            return self.whole_rows(self.judged(self.line_stream(spark, source_dir, files_per_batch)))
+        return self._load(*self._arrivals(spark, source_dir, files_per_batch))
+
+    def line_stream(self, spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
+        """The rows of :meth:`line_feed` as their files arrive. Day folders need not exist yet at the start."""
+        reader, pattern = self._arrivals(spark, source_dir, files_per_batch)
+        lines = reader.text(pattern, lineSep="\n", recursiveFileLookup=True)
+        filed_under = partition_value(F.col("_metadata.file_path"), f"{self.name}.{self.file_format}", self.landed_by)
+        return _dated(lines, F.coalesce(filed_under, _stated_day(self.landed_by)))
 
     def verify(self, spark: SparkSession, source_dir: str) -> None:
         """Fail on a missing table or column, which a read with a declared schema would fill with nulls.
@@ -86,14 +104,17 @@ class Source:
         if not Folder(spark, self.path(source_dir)).exists():
             raise SourceError(f"cannot read {self.path(source_dir)}: it does not exist")
 
+    def _arrivals(self, spark: SparkSession, source_dir: str, files_per_batch: int) -> tuple[DataStreamReader, str]:
+        self._require(spark, source_dir)
+        # A file stream insists on a folder unless its path is a pattern; this one matches only the table.
+        pattern = f"{source_dir}/{{{self.name}}}.{self.file_format}"
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch), pattern
+
     def _lines(self, spark: SparkSession, source_dir: str, day_field: str) -> DataFrame:
         path, reader = self.path(source_dir), spark.read.option("lineSep", "\n")
         if Folder(spark, path).partition_values(day_field):
-            lines, day = reader.schema(f"value string, {day_field} string").text(path), F.col(day_field)
-        else:
-            legible = F.regexp_extract("value", rf'"{day_field}"\s*:\s*"([0-9]{{8}})"', 1)
-            lines, day = reader.text(path), F.coalesce(F.get_json_object("value", f"$.{day_field}"), legible)
-        return lines.select(F.col("value").alias("line"), F.coalesce(day, F.lit("")).alias("ds"))
+            return _dated(reader.schema(f"value string, {day_field} string").text(path), F.col(day_field))
+        return _dated(reader.text(path), _stated_day(day_field))
 
     def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         declared = StructType.fromDDL(self.schema)
@@ -110,6 +131,15 @@ class Source:
         return rows.where(self.condition) if self.condition else rows
 
 
+def _dated(lines: DataFrame, day: Column) -> DataFrame:
+    return lines.select(F.col("value").alias("line"), F.coalesce(day, F.lit("")).alias("ds"))
+
+
+def _stated_day(day_field: str) -> Column:
+    legible = F.regexp_extract("value", rf'"{day_field}"\s*:\s*"([0-9]{{8}})"', 1)
+    return F.coalesce(F.get_json_object("value", f"$.{day_field}"), legible)
+
+
 def _leaves(dtype: DataType, path: tuple[str, ...] = ()) -> Iterator[str]:
     if isinstance(dtype, StructType):
         for field in dtype:

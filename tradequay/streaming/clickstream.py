@@ -35,19 +35,40 @@ REJECT_REASONS = {
 
 
 class EventLandingStream(Stream):
-    """Flattened events go to ``landed`` and unusable ones, unchanged, to ``rejected``; both by export day."""
-
-    def outputs(self, events: DataFrame, config: RunConfig) -> dict[str, DataFrame]:
+    """Flattened events go to ``landed`` and unusable ones, unchanged, to ``rejected``; both by export day.
+
+    Lines of a JSON export that hold no event go whole, with their ``reason``, to ``damaged``. So each line that has
+    arrived is in exactly one of the three tables, and none stops the stream.
+    """
+
+    def arriving(self, run: Run, files_per_batch: int) -> DataFrame:
+        export = run.delivered(self.source)
+        if export.may_be_damaged:
+            return export.judged(export.line_stream(run.spark, run.source_dir, files_per_batch))
+        return super().arriving(run, files_per_batch)
+
+    def no_rows(self, run: Run) -> DataFrame:
+        export = run.delivered(self.source)
+        if export.may_be_damaged:
+            return export.judged(run.spark.createDataFrame([], "line string, ds string"))
+        return super().no_rows(run)
+
+    def outputs(self, run: Run, batch: DataFrame) -> dict[str, DataFrame]:
+        export, events, set_aside = run.delivered(self.source), batch, {}
+        if export.may_be_damaged:
+            events = export.whole_rows(batch)
+            set_aside["damaged"] = batch.where("reason IS NOT NULL").select("line", "reason", "ds")
         judged = extend(events, ds="event_date", reject_reason=classify(REJECT_REASONS))
         return {
-            "landed": flatten_events(judged.where("reject_reason IS NULL"), config),
+            "landed": flatten_events(judged.where("reject_reason IS NULL"), run.config),
             "rejected": judged.where("reject_reason IS NOT NULL"),
+            **set_aside,
         }
 
     def tables(self, run: Run) -> dict[str, BucketedTable]:
         return {
             name: BucketedTable(self.folder(run) / name, shape.schema, "ds", run.config.batches_per_compaction)
-            for name, shape in self.outputs(self.no_rows(run), run.config).items()
+            for name, shape in self.outputs(run, self.no_rows(run)).items()
         }
 
     def writers(self, run: Run, arriving: DataFrame) -> dict[str, DataStreamWriter]:
@@ -57,7 +78,7 @@ class EventLandingStream(Stream):
         tables = self.tables(run)
         events.persist()
         try:
-            for name, rows in self.outputs(events, run.config).items():
+            for name, rows in self.outputs(run, events).items():
                 tables[name].append(rows, batch_id, tables[name].buckets_of(rows) if batch_id else [])
         finally:
             events.unpersist()
@@ -76,7 +97,7 @@ class EventLandingStream(Stream):
         )
 
 
-EVENT_LANDING = EventLandingStream("stream_event_landing", raw.APP_EVENTS)
+EVENT_LANDING = EventLandingStream("stream_event_landing", raw.WHOLE_EVENTS)
 
 
 def stream_event_landing(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -105,7 +126,7 @@ def _newest_totals(totals: DataFrame) -> DataFrame:
     return pick_one(totals, _HOUR_KEY, F.desc("event_cnt"))
 
 
-HOURLY_TRAFFIC = UpsertStream("stream_hourly_traffic", raw.APP_EVENTS, _HOUR_KEY, _hourly_totals, _newest_totals)
+HOURLY_TRAFFIC = UpsertStream("stream_hourly_traffic", raw.WHOLE_EVENTS, _HOUR_KEY, _hourly_totals, _newest_totals)
 
 
 def stream_hourly_traffic(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -140,7 +161,7 @@ def _merge_visits(visits: DataFrame) -> DataFrame:
     return join_spans(slots, "user_pseudo_id", VISIT_IDLE_SECONDS, **counts)
 
 
-DEVICE_VISITS = UpsertStream("stream_device_visits", raw.APP_EVENTS, "user_pseudo_id", _as_visits, _merge_visits)
+DEVICE_VISITS = UpsertStream("stream_device_visits", raw.WHOLE_EVENTS, "user_pseudo_id", _as_visits, _merge_visits)
 
 
 def stream_device_visits(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -26,6 +26,10 @@ class Stream:
         self.name = name
         self.source = source
 
+    def arriving(self, run: Run, files_per_batch: int) -> DataFrame:
+        """What the :meth:`writers` are given."""
+        return run.delivered(self.source).read_stream(run.spark, run.source_dir, files_per_batch)
+
     def writers(self, run: Run, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         """The stream's sinks, by a name that is stable across restarts."""
         raise NotImplementedError
@@ -45,7 +49,7 @@ class Stream:
         self, run: Run, files_per_batch: int = DEFAULT_FILES_PER_BATCH, every: str | None = None
     ) -> list[StreamingQuery]:
         """Resume from the checkpoints. Without an interval such as ``1 minute``, stop once caught up."""
-        arriving = run.delivered(self.source).read_stream(run.spark, run.source_dir, files_per_batch)
+        arriving = self.arriving(run, files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoints = self.folder(run) / "_checkpoints"
         return [
