@@ -9,7 +9,7 @@ import pytest
 
 from tests.helpers import bag, frame, physical_plan
 from tests.llm.helpers import ODD_TEXTS, as_table, by_id, documents, prose, words_of
-from tradequay.llm import quality_rules
+from tradequay.llm import quality_rules, rule_ensemble
 from tradequay.llm.quality_rules import CURRENT_POLICY, WEB_POLICY, Policy, Rule
 from tradequay.llm.queries import quality_ledger, quality_scores, read_table
 from tradequay.llm.rule_ensemble import FEATURES, Training, fit_rule_ensemble, score_quality
@@ -144,3 +144,19 @@ def test_scores_are_the_plain_sum_of_rules_whose_weights_are_the_lassos_optimum(
     assert [row.score for row in sorted(score_quality(docs, model).collect())] == pytest.approx(plain)
     slopes = np.column_stack([np.ones(len(ids)), design[ids]]).T @ (plain[ids] - good) / len(ids)
     assert slopes == pytest.approx([0, *(-penalty * np.sign(weights))], abs=penalty / 20)
+
+
+@pytest.mark.parametrize("penalty", [0.005, 0.02])
+@pytest.mark.parametrize("seed", range(5))
+def test_no_rule_that_the_lasso_leaves_out_would_lower_its_loss(seed, penalty):
+    draw = np.random.default_rng(seed)
+    values = draw.random((500, 6))
+    tests = values[:, draw.integers(0, 6, (80, 2))] > draw.uniform(0.1, 0.7, (80, 2))
+    design = np.column_stack([np.ones(500, bool), tests.all(axis=2)])
+    good = ((values[:, 0] > 0.4) & (values[:, 1] > 0.3) ^ (draw.random(500) < 0.1)).astype(float)
+
+    weights = rule_ensemble._lasso_logistic(design, good, penalty)
+    slopes = design.T @ (1 / (1 + np.exp(-(design @ weights))) - good) / len(good)
+    left_out = weights == 0
+    assert 40 < left_out.sum() < 80
+    assert np.abs(slopes[left_out]).max() <= penalty * 1.05
