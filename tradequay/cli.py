@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from tradequay.config import RunConfig
 from tradequay.days import DayRange
-from tradequay.errors import WarehouseError
+from tradequay.errors import SourceError, WarehouseError
+from tradequay.plans.audits.drift import day_drift, file_drift
 from tradequay.plans.audits.loads import load_impact
 from tradequay.plans.dictionary import data_dictionary, register_warehouse
 from tradequay.plans.incremental import Accumulating, Following, Increment, Revised
@@ -23,7 +25,7 @@ from tradequay.plans.runs import Run, with_upstream
 from tradequay.plans.tracking.archive import update_archive
 from tradequay.plans.warehouse import JOBS
 from tradequay.session import build_session
-from tradequay.sources.scratch import scratch_scope
+from tradequay.sources.scratch import materialize, scratch_scope
 from tradequay.streaming.catalog import STREAMS
 from tradequay.streaming.streams import DEFAULT_FILES_PER_BATCH
 
@@ -69,6 +71,16 @@ def _impact(run: Run, args: argparse.Namespace) -> None:
     impact.orderBy("load_no", "ds", ascending=False).show(_ROWS_SHOWN, truncate=False)
 
 
+def _verify(run: Run, args: argparse.Namespace) -> None:
+    """Read a table's whole feed and print the days that differ from its last load. Fails if a file changed unseen."""
+    files = materialize(file_drift(run, JOBS[args.table]), "file-drift")
+    _show(day_drift(files).where("state_cd != 'CURRENT'"))
+    altered = files.where("fate_cd = 'ALTERED'").select("path").distinct()
+    if count := altered.count():
+        _show(altered)
+        raise SourceError(f"{count} files changed without a new size or time; build with --rebuild --reread")
+
+
 def _catalog(run: Run, args: argparse.Namespace) -> None:
     """Register the nightly tables by name, and print their data dictionary or the result of a query."""
     register_warehouse(run)
@@ -103,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, action: Callable[[Run, argparse.Namespace], None]) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        sub.set_defaults(action=action)
+        sub.set_defaults(action=action, reread=False)
         sub.add_argument("--sources", required=True, help="folder of the raw tables")
         sub.add_argument("--warehouse", required=True, help="folder of the warehouse")
         sub.add_argument("--date", required=True, type=date.fromisoformat, help="the run date, as YYYY-MM-DD")
@@ -114,13 +126,12 @@ def _parser() -> argparse.ArgumentParser:
     def tables_of(*kinds: type[Job]) -> list[str]:
         return [name for name, job in JOBS.items() if isinstance(job, kinds)]
 
-    rebuild = {"action": "store_true", "help": "also redo the tables that are already finished"}
     since = {"type": date.fromisoformat, "help": "the first day to redo; by default the run date"}
-    command("nightly", _nightly).add_argument("--rebuild", **rebuild)
-
-    build = command("build", _build)
+    nightly, build = command("nightly", _nightly), command("build", _build)
     build.add_argument("tables", nargs="*", choices=list(JOBS), metavar="TABLE", help="by default all of them")
-    build.add_argument("--rebuild", **rebuild)
+    for loading in (nightly, build):
+        loading.add_argument("--rebuild", action="store_true", help="also redo the tables that are already finished")
+        loading.add_argument("--reread", action="store_true", help="also hash the input files that look unchanged")
 
     reload = command("reload", _reload)
     reload.add_argument("table", choices=tables_of(Increment))
@@ -133,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--since", **since)
 
     command("impact", _impact).add_argument("table", choices=tables_of(Following))
+    command("verify", _verify).add_argument("table", choices=tables_of(Following))
     command("catalog", _catalog).add_argument("--sql", help="a query over the registered names")
     command("archive-scans", _archive_scans)
 
@@ -157,6 +169,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tradequay").setLevel(logging.INFO)
     config = RunConfig.from_toml(args.config.read_text(encoding="utf-8") if args.config else "", args.date)
+    config = replace(config, reread_feeds=config.reread_feeds or args.reread)
     spark = build_session(args.master)
     try:
         with scratch_scope(spark):

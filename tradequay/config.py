@@ -49,6 +49,8 @@ class RunConfig:
     """Where in the session's catalog tables are registered; by default, in its current database."""
     bootstrap_merge_days: int = 3
     """A new accumulating snapshot is loaded up to this many days before the run date, then merged day by day."""
+    reread_feeds: bool = False
+    """Hash every file of a feed, even one whose size and time are as before. Still only what differs is restated."""
     batches_per_compaction: int = 100
     """After how many batches a stream compacts its tables. More means fewer rewrites and slower reads."""
     milestones: Mapping[str, Sequence[str]] = field(default_factory=KEY_MILESTONES.copy)

@@ -36,7 +36,7 @@ def load_impact(run: Run, job: Following) -> DataFrame:
     sides = extend(extend(seen, sign="explode(array(1, -1))"), load_no="if(sign > 0, seen_no, seen_no + 1)")
     files = summarize(
         sides.where(F.col("load_no") <= len(loads)),
-        ["load_no", "ds", *FILE_COLUMNS],
+        ["load_no", "ds", *FILE_COLUMNS, "row_cnt", "checksum"],
         net="sum(sign)",
         rows_before="sum(if(sign < 0, row_cnt, 0))",
         rows_after="sum(if(sign > 0, row_cnt, 0))",

@@ -70,7 +70,7 @@ class Following(Job):
         if not run.is_lasting:
             return None, intake
         before = intake.receipt_in(note)
-        return before, intake.recorded(before, run.day)
+        return before, intake.recorded(before, run.day, run.config.reread_feeds)
 
     def built_from(self, run: Run, rows: DataFrame, given: dict[str, Any], **arguments: Any) -> DataFrame:
         return self.compute(run, **given | arguments | {self.feed_name: rows})

@@ -124,10 +124,13 @@ class Intake:
     receipt: Receipt = field(default_factory=Receipt)
     went_by_listing: bool = False
 
-    def recorded(self, before: Receipt | None, run_date: date | None = None) -> Intake:
-        """Record the feed as it is now, reading only the files that ``before`` does not know as they are."""
+    def recorded(self, before: Receipt | None, run_date: date | None = None, reread: bool = False) -> Intake:
+        """Record the feed as it is now, reading only the files that ``before`` does not know as they are.
+
+        With ``reread`` all are read, which also finds one that was altered without a new size or time.
+        """
         rows, listed, kept = self.feed.rows, self.feed.files, None
-        if before and listed is not None:
+        if before and listed is not None and not reread:
             known = self._files(before.load)
             versions = summarize(stack(listed, known.select(*FILE_COLUMNS).distinct()), FILE_COLUMNS, sides="count(*)")
             differing = _paths(versions.where("sides = 1"))
@@ -217,8 +220,7 @@ class Intake:
         return self.feed.rows.where(_is_among(_paths(files))).drop(*FILE_COLUMNS)
 
     def _files(self, load: str) -> DataFrame:
-        """Every file of a load, once without a day and once for each of its days with the ``load`` that read it."""
-        return self.records.spark.read.schema(_FILE_RECORD).parquet((self.records / load / "files").path)
+        return known_files(self.records, load)
 
     def _covered(self, receipt: Receipt) -> DataFrame:
         return self._files(receipt.load).where(F.col("ds") <= max(receipt.digests, default=None))
@@ -228,6 +230,11 @@ class Intake:
         return self.records.spark.read.schema(schema).parquet(*((self.records / load / "rows").path for load in loads))
 
 
+def known_files(records: Folder, load: str) -> DataFrame:
+    """Every file of a load, once without a day and once for each of its days with the ``load`` that read it."""
+    return records.spark.read.schema(_FILE_RECORD).parquet((records / load / "files").path)
+
+
 def loads_behind(records: Folder, receipt: Receipt) -> dict[str, str | None]:
     """The loads that led to a receipt since the last fresh build, oldest first, each with its run date if it is known.
 
