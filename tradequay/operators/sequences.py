@@ -29,12 +29,16 @@ def sequence_events(events: DataFrame, key: str, order: Sequence[str], carry: Se
     return _with_neighbours(_number(events, [key], order, carry), carry)
 
 
-def sequence_in_blocks(events: DataFrame, key: str, order: Sequence[str], carry: Sequence[str]) -> DataFrame:
+def sequence_in_blocks(
+    events: DataFrame, key: str, order: Sequence[str], carry: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     """:func:`sequence_events` for keys of any size.
 
     Events are sorted into consecutive blocks, numbered within each, and stitched through one summary row per block.
+    With a number of ``tasks``, there are so many blocks and each has a task of its own; otherwise Spark decides.
     """
-    ranged = events.repartitionByRange(key, *order).withColumn("_block", F.spark_partition_id())
+    ranged = events.repartitionByRange(tasks, key, *order) if tasks else events.repartitionByRange(key, *order)
+    ranged = ranged.withColumn("_block", F.spark_partition_id())
     # Range borders differ from one evaluation to the next, and both uses below must see the same blocks.
     blocks = materialize(ranged, "event-blocks")
     carried, rank = F.struct(*carry), F.struct(*order)
@@ -50,6 +54,9 @@ def sequence_in_blocks(events: DataFrame, key: str, order: Sequence[str], carry:
         _before=F.lag("tail").over(across),
         _after=F.lead("head").over(across),
     )
+    if tasks:
+        # One seam for each block, and one more for each key.
+        blocks, seams = blocks.repartitionById(tasks, "_block"), F.broadcast(seams)
     stitched = extend(
         _number(blocks, [key, "_block"], order, carry).join(seams, [key, "_block"]),
         event_seq="event_seq + _offset",

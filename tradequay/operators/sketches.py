@@ -24,6 +24,11 @@ def heavy_hitters(df: DataFrame, column: str, one_in: int) -> dict:
     too high by at most a fifth of that share. So no frequent value is missed, though one that comes close may be
     returned too. With few distinct values, all is exact.
     """
+    return counted_heavy_hitters(df, column, one_in)[1]
+
+
+def counted_heavy_hitters(df: DataFrame, column: str, one_in: int) -> tuple[int, dict]:
+    """From one pass, the number of a column's non-null values and its :func:`heavy_hitters`."""
     counters, listed = _COUNTERS_PER_SHARE * one_in, 2 * one_in
     values = conform(df, value=column).where("value IS NOT NULL")
     if counters <= _COUNTERS_PER_MERGE:
@@ -34,4 +39,6 @@ def heavy_hitters(df: DataFrame, column: str, one_in: int) -> dict:
         top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {listed})"
         # Spark fails on combining no sketches, which without a key is what a task without rows would do.
         merged = summarize(extend(sketches, has_rows="rows > 0"), "has_rows", rows="sum(rows)", top=top)
-    return {value: count for found in merged.collect() for value, count in found.top if count * one_in > found.rows}
+    sketched = merged.collect()
+    rows = sum(found.rows for found in sketched)
+    return rows, {value: count for found in sketched for value, count in found.top if count * one_in > rows}

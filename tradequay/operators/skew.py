@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tradequay.functions.columns import Expr, as_column
 from tradequay.operators.aggregates import summarize
-from tradequay.operators.sketches import FINEST_SHARE, heavy_hitters
+from tradequay.operators.sizing import in_tasks, task_count
+from tradequay.operators.sketches import FINEST_SHARE, counted_heavy_hitters
 
 HOT_KEY_ROWS_SETTING = "spark.tradequay.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
@@ -27,31 +28,48 @@ def hot_keys(df: DataFrame, key: str) -> list:
     So there are under ten for each partition, whatever the data. This only chooses how a key's rows are processed,
     never which rows are.
     """
+    return list(_counted_hot_keys(df, key)[1])
+
+
+def _counted_hot_keys(df: DataFrame, key: str) -> tuple[int, dict]:
+    """The number of rows with a key, and the :func:`hot_keys` with about how many each has."""
     settings = df.sparkSession.conf
     least = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     parts = _HOT_KEYS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    return [value for value, rows in heavy_hitters(df, key, min(parts, FINEST_SHARE)).items() if rows > least]
+    total, frequent = counted_heavy_hitters(df, key, min(parts, FINEST_SHARE))
+    return total, {value: rows for value, rows in frequent.items() if rows > least}
 
 
 @dataclass(frozen=True)
 class HotSplit:
-    """A table in two parts: the rows of its ``ordinary`` keys and those of its ``hot`` ones, None if it has none."""
+    """A table in two parts: the rows of its ``ordinary`` keys and those of its ``hot`` ones, None if it has none.
+
+    Each part has its ``sizing.task_count``.
+    """
 
     key: str
     hot_values: list
     ordinary: DataFrame
     hot: DataFrame | None
+    ordinary_tasks: int | None = None
+    hot_tasks: int | None = None
 
     @classmethod
     def of(cls, df: DataFrame, key: str) -> HotSplit:
         """Split a table whose key is never null."""
-        values = hot_keys(df, key)
+        total, sizes = _counted_hot_keys(df, key)
+        values, hot_rows = list(sizes), sum(sizes.values())
+        tasks = (task_count(df.sparkSession, rows) for rows in (total - hot_rows, hot_rows))
         is_hot = F.col(key).isin(values)
-        return cls(key, values, df.where(~is_hot), df.where(is_hot) if values else None)
+        return cls(key, values, df.where(~is_hot), df.where(is_hot) if values else None, *tasks)
+
+    def sized(self) -> HotSplit:
+        """If the ordinary rows are too many for one task, shuffle them by key into as many tasks as they need."""
+        return replace(self, ordinary=in_tasks(self.ordinary, self.ordinary_tasks, self.key))
 
     def partitioned(self) -> HotSplit:
         """Shuffle the ordinary rows by key, once for all later steps. Each step spreads the hot rows as it needs."""
-        return replace(self, ordinary=self.ordinary.repartition(self.key))
+        return self.sized() if self.ordinary_tasks else replace(self, ordinary=self.ordinary.repartition(self.key))
 
     def transform(self, step: Step, hot_step: Step | None = None) -> HotSplit:
         """Apply a step to both parts, or its counterpart for large keys to the hot one."""

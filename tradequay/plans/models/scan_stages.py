@@ -33,7 +33,7 @@ UNFINISHED_JOURNEY_WEIGHT = 0.01
 TRAITS = {
     "progress": "try_divide(event_seq - 1, steps - 1)",
     "finality": "int(event_seq = steps)",
-    "setback": "int((prev_description_masked = next_description_masked) IS TRUE)",
+    "setback": "int(is_setback)",
 }
 
 # A capitalized name after a preposition, a mask, a number, and any other punctuation mark or space.
@@ -58,8 +58,9 @@ def _text_sightings(scans: DataFrame) -> DataFrame:
     """
     journeys = summarize(scans, "express_no", steps="count(event_time)")
     journey_weight = f"if(pkg_stat = {PARCEL_RECEIVED}, 1D, {UNFINISHED_JOURNEY_WEIGHT})"
+    scans = extend(scans, is_setback="(prev_description_masked = next_description_masked) IS TRUE")
     rows = extend(
-        HotSplit.of(scans.where("description_masked != ''"), "express_no").matched(journeys).rows(),
+        HotSplit.of(scans.where("description_masked != ''"), "express_no").sized().matched(journeys).rows(),
         weight=f"if(event_time IS NULL OR steps < 2, NULL, {journey_weight} / steps)",
     )
     return summarize(

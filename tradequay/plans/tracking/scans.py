@@ -104,9 +104,10 @@ def distinct_scans(scans: DataFrame, waybills: DataFrame, config: RunConfig) ->
 
 def build_clean_scans(scans: DataFrame, waybills: DataFrame, config: RunConfig) -> DataFrame:
     history = {"key": "express_no", "order": SCAN_ORDER, "carry": ["event_time", "description_masked"]}
-    numberings = partial(sequence_events, **history), partial(sequence_in_blocks, **history)
+    distinct = distinct_scans(scans, waybills, config)
+    numberings = partial(sequence_events, **history), partial(sequence_in_blocks, **history, tasks=distinct.hot_tasks)
     return conform(
-        distinct_scans(scans, waybills, config).transform(*numberings).rows(),
+        distinct.transform(*numberings).rows(),
         "express_no",
         "event_seq",
         *WAYBILL_ATTRIBUTES,
