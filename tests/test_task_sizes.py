@@ -58,3 +58,10 @@ def test_scans_meet_their_journeys_in_sized_tasks(clean):
     sightings = scan_stages._text_sightings(clean)
     assert_sized_by_waybill(sightings)
     assert bag(sightings.select("description_masked", "node_count")) == bag(clean.groupBy("description_masked").count())
+
+
+def test_repeats_are_dropped_across_sized_tasks(feed, clean):
+    scans, waybills = feed
+    rows = tracking.build_clean_scans(scans.union(scans), waybills, DEFAULT_CONFIG)
+    assert_sized_by_waybill(rows)
+    assert bag(rows) == bag(clean.withColumn("copy_cnt", F.lit(2)))
