@@ -11,6 +11,7 @@ from tradequay.operators.sizing import TASK_ROWS_SETTING
 from tradequay.operators.skew import HOT_KEY_ROWS_SETTING
 from tradequay.plans.models import scan_stages
 from tradequay.plans.tracking import scans as tracking
+from tradequay.plans.tracking import study
 from tradequay.sources.scratch import materialize
 
 SCANS, TASK_ROWS = 12_000, 500
@@ -65,3 +66,19 @@ def test_repeats_are_dropped_across_sized_tasks(feed, clean):
     rows = tracking.build_clean_scans(scans.union(scans), waybills, DEFAULT_CONFIG)
     assert_sized_by_waybill(rows)
     assert bag(rows) == bag(clean.withColumn("copy_cnt", F.lit(2)))
+
+
+def test_scans_meet_their_waybills_in_sized_tasks(feed):
+    points = tracking.build_points(*feed)
+    assert_sized_by_waybill(points)
+    assert points.count() == SCANS
+
+
+@pytest.mark.parametrize(
+    ("job", "summary"), [(study.SHIPMENTS, study.waybill_totals), (study.DESCRIPTIONS, study.text_sightings)]
+)
+def test_stored_scans_are_summarized_in_sized_tasks(clean, job, summary):
+    (view,) = job.inputs.values()
+    rows = job.build(view.build(clean))
+    assert_sized_by_waybill(rows)
+    assert bag(rows) == bag(job.build(summary(clean)))

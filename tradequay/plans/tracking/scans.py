@@ -53,7 +53,7 @@ def _by_waybill(scans: DataFrame) -> HotSplit:
 
 
 def build_points(scans: DataFrame, waybills: DataFrame) -> DataFrame:
-    points = _by_waybill(scans).matched(waybills).rows()
+    points = _by_waybill(scans).sized().matched(waybills).rows()
     return points.select("express_no", *WAYBILL_ATTRIBUTES, "position", "description", "change_time", "create_time")
 
 

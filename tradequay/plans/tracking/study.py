@@ -16,7 +16,7 @@ from tradequay.operators.joins import exists, match
 from tradequay.operators.profiling import check_redaction, check_sequence, metrics
 from tradequay.operators.ranking import quota_sample, top_per_group
 from tradequay.operators.shaping import extend, stack
-from tradequay.operators.skew import Step
+from tradequay.operators.skew import HotSplit, Step
 from tradequay.plans.jobs import View, Whole
 from tradequay.plans.runs import StandaloneRun
 from tradequay.plans.tracking.scans import (
@@ -87,7 +87,12 @@ def build_shipments(totals: DataFrame) -> DataFrame:
     )
 
 
-SHIPMENTS = Whole("shipment_summary", build_shipments, totals=View(waybill_totals, scans=CLEAN_SCANS))
+def _from_clean_scans(summary: Step) -> View:
+    """A summary of the stored clean scans that is additive over waybills. It sorts them, so its tasks are sized."""
+    return View(lambda scans: HotSplit.of(scans, "express_no").sized().transform(summary).rows(), scans=CLEAN_SCANS)
+
+
+SHIPMENTS = Whole("shipment_summary", build_shipments, totals=_from_clean_scans(waybill_totals))
 
 
 def _from_feed(run: StandaloneRun, summary: Step) -> DataFrame:
@@ -169,9 +174,7 @@ def build_description_dictionary(sightings: DataFrame) -> DataFrame:
     )
 
 
-DESCRIPTIONS = Whole(
-    "description_dictionary", build_description_dictionary, sightings=View(text_sightings, scans=CLEAN_SCANS)
-)
+DESCRIPTIONS = Whole("description_dictionary", build_description_dictionary, sightings=_from_clean_scans(text_sightings))
 
 
 def description_dictionary(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
