@@ -82,3 +82,13 @@ def test_stored_scans_are_summarized_in_sized_tasks(clean, job, summary):
     rows = job.build(view.build(clean))
     assert_sized_by_waybill(rows)
     assert bag(rows) == bag(job.build(summary(clean)))
+
+
+def shipments_of(feed):
+    return study.build_shipments(tracking.distinct_scans(*feed, DEFAULT_CONFIG).transform(study.waybill_totals).rows())
+
+
+def test_routes_are_profiled_from_the_feed_in_sized_tasks(feed):
+    routes = study.build_route_profile(shipments_of(feed))
+    assert_sized_by_waybill(routes)
+    assert routes.select("tracking_count", "node_count").collect() == [(SCANS // 8 + 1, SCANS)]
