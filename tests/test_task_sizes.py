@@ -92,3 +92,9 @@ def test_routes_are_profiled_from_the_feed_in_sized_tasks(feed):
     routes = study.build_route_profile(shipments_of(feed))
     assert_sized_by_waybill(routes)
     assert routes.select("tracking_count", "node_count").collect() == [(SCANS // 8 + 1, SCANS)]
+
+
+def test_waybills_are_summarized_from_the_feed_in_sized_tasks(feed, clean):
+    shipments = shipments_of(feed)
+    assert_sized_by_waybill(shipments)
+    assert bag(shipments) == bag(study.build_shipments(study.waybill_totals(clean)))
