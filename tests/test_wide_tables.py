@@ -1,17 +1,19 @@
 """Tables without a SQL statement of their own, checked by round trip or against the narrow tables they extend."""
 
 import json
+import re
 from collections import Counter
 from dataclasses import replace
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_table, at, bag, source_rows, sql_result
+from tests.helpers import assert_same_table, at, bag, physical_plan, session_settings, source_rows, sql_result
 from tradequay.codes import PARCEL_STATUS, SITE_LINE_STATUS, UNKNOWN_LINE_STATUS
 from tradequay.config import DEFAULT_CONFIG
 from tradequay.days import ALL_DAYS
 from tradequay.milestones import ALL_MILESTONES
+from tradequay.operators.sizing import TASK_ROWS_SETTING
 from tradequay.plans.clickstream.behavior import build_behavior_events
 from tradequay.plans.clickstream.landing import NESTED_FIELDS, TEXT_FIELDS, build_landed_events, event_landing
 from tradequay.plans.marts.full_width import order_marts_full_width
@@ -20,6 +22,7 @@ from tradequay.plans.orders.operations import build_line_milestones, build_opera
 from tradequay.plans.parcels.allocation import ALLOCATED_AMOUNTS
 from tradequay.plans.statements import statement
 from tradequay.sources import raw
+from tradequay.sources.tables import StoredTable
 
 
 def test_landed_json_parses_back_to_the_export(spark, odd_dir):
@@ -94,6 +97,24 @@ def test_the_full_width_mart_agrees_with_every_narrow_table_in_it(spark, odd_dir
     assert bag([]) < bag(dropship_only.select(narrow.column_names)) < bag(narrow)
 
 
+def test_large_marts_have_the_same_rows_and_none_is_shuffled_at_full_width(spark, odd_dir, monkeypatch, capsys):
+    small, offered, store = order_marts_full_width(spark, odd_dir).toArrow(), {}, StoredTable.store
+
+    def watched_store(table, rows, folder, **layout):
+        offered[table.folder.name] = rows
+        store(table, rows, folder, **layout)
+
+    monkeypatch.setattr(StoredTable, "store", watched_store)
+    as_if_large = {TASK_ROWS_SETTING: str(small.num_rows // 3), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, as_if_large):
+        assert_same_table(order_marts_full_width(spark, odd_dir).toArrow(), small)
+        for name in ("site_lines_wide", "dropship_lines_wide", "reconciled_lines_wide"):
+            offered[name].explain("formatted")
+            widths = re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)
+            assert max(map(int, widths)) < len(offered[name].columns) / 3
+        assert physical_plan(offered["reconciled_lines_wide"]).count("Bucketed: true") >= 2
+
+
 def test_the_worklist_describes_exactly_the_stuck_parcels(spark, sample_dir):
     def by_parcel(sql):
         return {row["package_no"]: row for row in sql_result(sql, sample_dir).to_pylist()}

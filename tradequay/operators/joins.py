@@ -52,6 +52,16 @@ def enrich(
     return _splittable_join(fact, lookup, [*keys, "_spread"], "left").drop("_spread")
 
 
+def look_up(rows: DataFrame, row_key: str, lookup: DataFrame, on: str, stand_in: Column | None = None) -> DataFrame:
+    """The columns that :func:`enrich` would add, by the unique ``row_key`` of each row that has a key.
+
+    Only the two keys of the rows are shuffled. Wide rows that are left-joined to several such results on ``row_key``
+    are shuffled once, instead of once for each lookup and wider every time.
+    """
+    keys = rows.select(row_key, on).where(F.isnotnull(on))
+    return enrich(keys, lookup, on, None if stand_in is None else row_key, stand_in).drop(on)
+
+
 def split_by_key_filter(df: DataFrame, other: DataFrame, on: Names) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may occur in ``other`` and those whose key surely does not, without shuffling any of them.
 
@@ -102,12 +112,19 @@ def complete_from(primary: DataFrame, registry: DataFrame, on: Names, in_primary
     return both.withColumn(in_primary, F.isnotnull(in_primary))
 
 
-def reconcile(many: DataFrame, one: DataFrame, key: str) -> DataFrame:
+def reconcile(many: DataFrame, one: DataFrame, key: str, row_key: str | None = None) -> DataFrame:
     """Line up two systems, many rows to one, and keep the unmatched of both, marked ``in_many`` and ``in_one``.
 
     This is a full outer join written as a left join and an anti join, because Spark can split a hot key in those
     but not in a full join. Rows without a key are not shuffled at all.
+
+    For wide tables, name the unique ``row_key`` of ``many``. If that is bucketed by it, and ``one`` by the key, only
+    keys and the columns that a pair takes from ``one`` are shuffled.
     """
     many, one = many.withColumn("in_many", F.lit(True)), one.withColumn("in_one", F.lit(True))
-    rows = stack(enrich(many.where(F.isnotnull(key)), one, key), many.where(F.isnull(key)), without(one, many, key))
+    if row_key is None:
+        rows = stack(enrich(many.where(F.isnotnull(key)), one, key), many.where(F.isnull(key)), without(one, many, key))
+    else:
+        unmatched = one.join(many.select(key).distinct(), key, "left_anti")
+        rows = stack(many.join(look_up(many, row_key, one, key), row_key, "left"), unmatched)
     return extend(rows, in_many="in_many IS NOT NULL", in_one="in_one IS NOT NULL")

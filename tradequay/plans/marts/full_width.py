@@ -3,11 +3,17 @@
 All three use the same names. A site line's columns, GMV, allocations, categories and milestones have no prefix;
 ``order_`` is the site order, ``usr_`` the member, ``pkg_`` the parcel, ``ds_`` the drop-ship line and ``ds_order_`` its
 order. Wherever a side is missing its columns are null, without stand-ins.
+
+Every side is first looked up by the keys of the lines alone. All then meet in one shuffle by the line's own key, and
+the mart is stored as it lies, so no row is shuffled at full width, not even to reconcile the two marts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +23,9 @@ from tradequay.config import DEFAULT_CONFIG, RunConfig
 from tradequay.functions.choices import decode
 from tradequay.functions.text import is_valid_key
 from tradequay.operators.allocation import part_of
-from tradequay.operators.joins import enrich
+from tradequay.operators.joins import enrich, look_up, split_by_key_filter
 from tradequay.operators.shaping import extend, prefixed
+from tradequay.operators.sizing import in_tasks, task_count
 from tradequay.plans.catalog.categories import CATEGORIES
 from tradequay.plans.jobs import Snapshot
 from tradequay.plans.marts.gmv import DROPSHIP_LINE_MART, GMV_COLUMNS, SITE_GMV, build_reconciled_lines
@@ -40,7 +47,36 @@ from tradequay.plans.parcels.allocation import (
     weight_part,
 )
 from tradequay.plans.parcels.facts import PARCEL_SNAPSHOT
-from tradequay.plans.runs import StandaloneRun
+from tradequay.plans.runs import Run, StandaloneRun
+from tradequay.sources.buckets import Buckets
+from tradequay.sources.scratch import materialize
+from tradequay.sources.tables import StoredTable
+
+# In sizing tasks, a row at full width counts as so many ordinary ones.
+_WIDE_ROW_WEIGHT = 4
+
+
+class Wide(Snapshot):
+    """A snapshot of some hundred columns. It repeats the values of many tables, so it is compressed harder.
+
+    If it is ``bucketed_by`` a key, the table that it is ``sized_by`` has a row for each. The build function then gets
+    the number of ``tasks`` in which to assemble the rows by that key, and each task writes one bucket. A table that
+    fits into one task has neither.
+    """
+
+    def __init__(self, name: str, build: Callable[..., DataFrame], /, *, sized_by: Snapshot | None = None, **rest: Any):
+        super().__init__(name, build, **rest)
+        self.sized_by = sized_by
+
+    def stored(self, run: Run) -> StoredTable:
+        table = super().stored(run)
+        return StoredTable(table.folder, table.file_format, table.controls, compression="zstd")
+
+    def write(self, run: Run, /, **given: Any) -> None:
+        buckets = None
+        if self.sized_by and (tasks := task_count(run.spark, _WIDE_ROW_WEIGHT * run.table(self.sized_by).count())):
+            buckets, given = Buckets(self.bucketed_by, tasks), given | {"tasks": tasks}
+        self.stored(run).write_partition(self.compute(run, **given), run.day, buckets=buckets, clustered=True)
 
 
 def build_dropship_details(
@@ -65,10 +101,24 @@ DROPSHIP_DETAILS = Snapshot(
 )
 
 
-def _with_context(
-    rows: DataFrame, key: str, orders: DataFrame, users: DataFrame, parcels: DataFrame, categories: DataFrame
-) -> DataFrame:
-    """The narrowest sides come first, so that the widest rows are shuffled least often."""
+def _side_by_side(key: str, tasks: int | None, *sides: DataFrame) -> DataFrame:
+    """The first table left-joined to the others, which have at most one row per key. Each is shuffled once.
+
+    A side's columns travel as one struct, so that the joins don't copy them one by one.
+    """
+    rows, *others = (
+        in_tasks(side.select(key, F.struct(side.drop(key).columns).alias(f"_side_{n}")), tasks, key)
+        for n, side in enumerate(sides)
+    )
+    for other in others:
+        rows = rows.join(other.hint("merge") if tasks else other, key, "left")
+    return rows.select(key, *(f"_side_{n}.*" for n in range(len(sides))))
+
+
+def _context(
+    find: Callable[..., DataFrame], orders: DataFrame, users: DataFrame, parcels: DataFrame, categories: DataFrame
+) -> list[DataFrame]:
+    """Each line's member, order, parcel and category. ``find`` is ``look_up`` for the lines."""
     orders = extend(orders.drop("user_name"), status_nm=decode("order_status", codes.SITE_ORDER_STATUS))
     parcels = extend(
         parcels.withColumnRenamed("package_no", "pkg_no"),
@@ -76,10 +126,12 @@ def _with_context(
         pay_status_nm=decode("pay_status", codes.PARCEL_PAY_STATUS, keep_null=True),
         bag_status_nm=decode("bag_status", codes.PARCEL_RETURN_STATUS, keep_null=True),
     )
-    rows = enrich(rows.drop("user_name"), prefixed(users, "usr_", "user_id", "user_name"), "user_id")
-    rows = enrich(rows, prefixed(orders, "order_"), "order_no", spread_nulls_by=key)
-    rows = enrich(rows, prefixed(parcels, "pkg_"), "pkg_no", spread_nulls_by=key, stand_in=~is_valid_key("pkg_no"))
-    return enrich(rows, categories.withColumnRenamed("ctgy_id", "category_id"), "category_id")
+    return [
+        find(prefixed(users, "usr_", "user_id", "user_name"), "user_id"),
+        find(prefixed(orders, "order_"), "order_no"),
+        find(prefixed(parcels, "pkg_"), "pkg_no", stand_in=~is_valid_key("pkg_no")),
+        find(categories.withColumnRenamed("ctgy_id", "category_id"), "category_id"),
+    ]
 
 
 _CONTEXT = {"orders": SITE_ORDER_SNAPSHOT, "users": USERS, "parcels": PARCEL_SNAPSHOT, "categories": CATEGORIES}
@@ -92,22 +144,28 @@ def build_wide_site_lines(
     physical: DataFrame,
     milestones: DataFrame,
     dropship: DataFrame,
+    tasks: int | None = None,
     **context: DataFrame,
 ) -> DataFrame:
-    """The tables with one row per line are joined one after another, so they share one partitioning."""
-    rows = (
-        lines.join(gmv.select("item_no", "is_gmv_abn", *GMV_COLUMNS), "item_no")
-        .join(fees.drop("pkg_no"), "item_no")
-        .join(physical.drop("pkg_no"), "item_no")
-        .join(milestones.withColumnRenamed("ord_line_no", "item_no"), "item_no", "left")
+    find = partial(look_up, lines, "item_no")
+    return _side_by_side(
+        "item_no",
+        tasks,
+        lines.drop("user_name"),
+        gmv.select("item_no", "is_gmv_abn", *GMV_COLUMNS),
+        fees.drop("pkg_no"),
+        physical.drop("pkg_no"),
+        milestones.withColumnRenamed("ord_line_no", "item_no"),
+        find(dropship.withColumnRenamed("id", "plugin_line_id"), "plugin_line_id"),
+        *_context(find, **context),
     )
-    rows = enrich(rows, dropship.withColumnRenamed("id", "plugin_line_id"), "plugin_line_id", spread_nulls_by="item_no")
-    return _with_context(rows, "item_no", **context)
 
 
-WIDE_SITE_LINES = Snapshot(
+WIDE_SITE_LINES = Wide(
     "site_lines_wide",
     build_wide_site_lines,
+    bucketed_by="item_no",
+    sized_by=SITE_LINE_SNAPSHOT,
     lines=SITE_LINE_SNAPSHOT,
     gmv=SITE_GMV,
     fees=FEE_ALLOCATION,
@@ -124,29 +182,49 @@ def build_wide_dropship_lines(
     shares: DataFrame,
     site_lines: DataFrame,
     milestones: DataFrame,
+    tasks: int | None = None,
     **context: DataFrame,
 ) -> DataFrame:
     """Weight is shared within the order and fees within the parcel. Lines that bear no fees get nulls for both."""
-    rows = mart.join(details, "id").join(shares.select("id", "wt_alloc_rate", "vol_alloc_rate"), "id", "left")
-    site_sides = site_lines.drop("pkg_no", "plugin_line_id", "user_id").withColumnRenamed("item_no", "site_line_no")
-    rows = extend(
-        enrich(rows, site_sides, "site_line_no", spread_nulls_by="id"),
+    site_sides = site_lines.drop("pkg_no", "plugin_line_id", "user_id", "user_name")
+    site_sides = site_sides.withColumnRenamed("item_no", "site_line_no")
+    site_keys = site_sides.select("site_line_no", "order_no", "category_id")
+    keyed = extend(
+        mart.join(details.select("id", "ds_user_id", "ds_order_user_id", "ds_site_line_no"), "id"),
         user_id="coalesce(ds_user_id, ds_order_user_id)",
         ord_line_no="coalesce(site_line_no, ds_site_line_no)",
+    ).select(*mart.columns, "user_id", "ord_line_no")
+    keyed = materialize(enrich(keyed, site_keys, "site_line_no", spread_nulls_by="id"), "dropship-line-keys")
+
+    def find(lookup: DataFrame, on: str, **how: Any) -> DataFrame:
+        """Only some site lines, orders and parcels serve drop-shipping; the others are dropped before the shuffle."""
+        return look_up(keyed, "id", split_by_key_filter(lookup, keyed, on)[0], on, **how)
+
+    rows = _side_by_side(
+        "id",
+        tasks,
+        keyed.select(mart.columns),
+        details,
+        shares.select("id", "wt_alloc_rate", "vol_alloc_rate"),
+        find(site_sides, "site_line_no"),
+        keyed.select("id", "user_id"),
+        find(milestones, "ord_line_no"),
+        *_context(find, **context),
     )
-    rows = enrich(rows, milestones, "ord_line_no", spread_nulls_by="id").drop("ord_line_no")
     bears_fees = F.isnotnull("fee_alloc_rate")
     return extend(
-        _with_context(rows, "id", **context),
+        rows,
         **{f"alloc_{amount}": part_of(f"pkg_{amount}", "fee_alloc_rate") for amount in PARCEL_AMOUNTS},
         alloc_wt=F.when(bears_fees, weight_part("pkg_act_weight", "pkg_use_volume_weight")),
         alloc_vol=F.when(bears_fees, volume_part("pkg_act_weight", "pkg_use_volume_weight")),
     )
 
 
-WIDE_DROPSHIP_LINES = Snapshot(
+WIDE_DROPSHIP_LINES = Wide(
     "dropship_lines_wide",
     build_wide_dropship_lines,
+    bucketed_by="id",
+    sized_by=DROPSHIP_DETAILS,
     mart=DROPSHIP_LINE_MART,
     details=DROPSHIP_DETAILS,
     shares=DROPSHIP_PARCEL_FEES,
@@ -155,8 +233,11 @@ WIDE_DROPSHIP_LINES = Snapshot(
     **_CONTEXT,
 )
 
-WIDE_RECONCILED_LINES = Snapshot(
-    "reconciled_lines_wide", build_reconciled_lines, site=WIDE_SITE_LINES, dropship=WIDE_DROPSHIP_LINES
+WIDE_RECONCILED_LINES = Wide(
+    "reconciled_lines_wide",
+    partial(build_reconciled_lines, row_key=WIDE_SITE_LINES.bucketed_by),
+    site=WIDE_SITE_LINES,
+    dropship=WIDE_DROPSHIP_LINES,
 )
 
 

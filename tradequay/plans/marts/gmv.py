@@ -184,13 +184,15 @@ def dropship_line_gmv(spark: SparkSession, source_dir: str, config: RunConfig =
     return StandaloneRun(spark, source_dir, config).publish(DROPSHIP_LINE_MART)
 
 
-def build_reconciled_lines(site: DataFrame, dropship: DataFrame) -> DataFrame:
+def build_reconciled_lines(site: DataFrame, dropship: DataFrame, row_key: str | None = None) -> DataFrame:
     """Line up two marts of any width. A drop-ship line that several site lines link to comes once for each.
 
     A column of both marts is the site line's; only the parcel is taken from the drop-ship line if the site line
     has none. GMV goes the other way: what the merchant paid counts, unless the paired site line is abnormal.
+    ``row_key`` is the column by which a wide site mart is bucketed.
     """
-    pairs = reconcile(site.withColumnRenamed("plugin_line_id", "id"), prefixed(dropship, "dropship_", "id"), "id")
+    linked = site.withColumnRenamed("plugin_line_id", "id")
+    pairs = reconcile(linked, prefixed(dropship, "dropship_", "id"), "id", row_key)
 
     def reconciled(name: str) -> str:
         if name not in dropship.columns:

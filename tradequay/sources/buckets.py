@@ -27,10 +27,10 @@ class Buckets:
         """The rows with one task for each bucket. Otherwise every task would write a file into every bucket."""
         return df.repartition(self.count, self.column)
 
-    def write(self, df: DataFrame, folder: Folder, file_format: str) -> None:
+    def write(self, df: DataFrame, folder: Folder, file_format: str, **options: str) -> None:
         writer = df.write.bucketBy(self.count, self.column).sortBy(self.column)
         with _passing_name(folder.spark) as name:
-            writer.saveAsTable(name, file_format, path=folder.qualified_path())
+            writer.saveAsTable(name, file_format, path=folder.qualified_path(), **options)
 
     def read(self, folder: Folder, schema: StructType, file_format: str) -> DataFrame:
         stored_as = f"USING {file_format} {self.clause()} LOCATION {sql_text(folder.qualified_path())}"

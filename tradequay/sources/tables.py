@@ -67,14 +67,15 @@ class StoredTable:
     A ``note`` is any text that must change together with the rows, such as what they were built from.
 
     From day to day, columns may come, go, move or widen, and earlier days stay as they were written. A narrower type
-    is refused before any row is computed.
+    is refused before any row is computed. ``options`` go to Spark's file writer.
     """
 
-    def __init__(self, folder: Folder, file_format: str = "parquet", controls: Sequence[str] = ()):
+    def __init__(self, folder: Folder, file_format: str = "parquet", controls: Sequence[str] = (), **options: str):
         self.folder = folder
         self.spark = folder.spark
         self.file_format = file_format
         self.controls = controls
+        self.options = options
         self.runs = RunLog(folder / "_runs")
 
     def stored_days(self) -> list[str]:
@@ -171,9 +172,9 @@ class StoredTable:
     def store(self, rows: DataFrame, folder: Folder, by: Sequence[str] = (), buckets: Buckets | None = None) -> None:
         """The way from offered rows to the files of a new folder. It is not trusted: what it wrote is checked."""
         if buckets:
-            buckets.write(rows, folder, self.file_format)
+            buckets.write(rows, folder, self.file_format, **self.options)
         else:
-            rows.write.save(folder.path, self.file_format, partitionBy=list(by) or None)
+            rows.write.save(folder.path, self.file_format, partitionBy=list(by) or None, **self.options)
 
     def read(self) -> DataFrame:
         """An unpartitioned table."""
