@@ -46,6 +46,21 @@ def milestone_times(label: str, time: str, milestones: Mapping[str, Sequence[str
     return {name: F.max(F.when(label.isin(*labels), time)) for name, labels in milestones.items()}
 
 
+def milestone_table(events: DataFrame, key: str, label: str, time: str, milestones: Mapping[str, str]) -> DataFrame:
+    """:func:`milestone_times` by key, for many milestones of one label each.
+
+    Those measures test every event against every milestone. Here an event is looked up once, and only the few
+    latest times of a key are spread over the columns.
+    """
+    labels = list(milestones.values())
+    slot = F.array_position(F.lit(labels).cast("array<string>"), F.col(label))
+    slotted = events.select(key, F.coalesce(slot, F.lit(0)).alias("_slot"), time).repartition(key)
+    latest = summarize(slotted, [key, "_slot"], _time=F.max(time))
+    cells = summarize(latest, key, _times="map_from_entries(collect_list(struct(_slot, _time)))")
+    times = {name: f"try_element_at(_times, {labels.index(text) + 1}L)" for name, text in milestones.items()}
+    return cells.select(key, *aliased(times))
+
+
 def percentiles(value: Expr, **fractions: float) -> dict[str, Column]:
     """Measures that give observed values at the fractions. They share one sketch, so they never decrease."""
     sketch = F.percentile_approx(as_column(value), list(fractions.values()), PERCENTILE_ACCURACY)

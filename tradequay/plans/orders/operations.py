@@ -16,7 +16,7 @@ from tradequay.functions.defaults import as_id, as_key, as_label
 from tradequay.functions.text import first_chinese_run
 from tradequay.functions.times import day_key, ds_in
 from tradequay.milestones import ALL_MILESTONES, RETURN_MILESTONES
-from tradequay.operators.aggregates import milestone_times, summarize
+from tradequay.operators.aggregates import milestone_table, milestone_times, summarize
 from tradequay.operators.filters import day_slice
 from tradequay.operators.shaping import conform, extend, stack
 from tradequay.operators.snapshots import keep_greatest
@@ -107,10 +107,8 @@ def _listed_milestones(config: RunConfig) -> dict[str, str]:
 
 def build_initial_lifecycle(log: DataFrame, days: DayRange, config: RunConfig) -> DataFrame:
     """One column per listed milestone, whether or not it occurs; the data never adds one."""
-    columns = {name: [label] for name, label in _listed_milestones(config).items()}
-    times = milestone_times("milestone", "crt_time", columns)
-    # Operations are gathered by line while they are narrow, and only then spread over all the columns.
-    return summarize(_labelled(_logged_in(log, days)).repartition("ord_line_no"), "ord_line_no", **times)
+    operations = _labelled(_logged_in(log, days))
+    return milestone_table(operations, "ord_line_no", "milestone", "crt_time", _listed_milestones(config))
 
 
 def build_unlisted_milestones(log: DataFrame, days: DayRange, config: RunConfig) -> DataFrame:
@@ -138,9 +136,11 @@ def refresh_lifecycle(run: Run) -> None:
 def stored_milestones(run: Run) -> DataFrame:
     """The lifecycle table's filled cells and the milestones that it omits, as one row per line and milestone."""
     columns = {label: name for name, label in _listed_milestones(run.config).items()}
-    cells = F.map_from_arrays(F.lit(list(columns)), F.array(*columns.values()))
-    listed = run.table(INITIAL_LIFECYCLE).select("ord_line_no", F.explode(cells).alias("milestone", "milestone_time"))
-    return listed.where("milestone_time IS NOT NULL").unionByName(run.table(UNLISTED_MILESTONES))
+    # Spark compiles the loop over the cells only if it gets them as one column. Most are empty, so labels come last.
+    lines = conform(run.table(INITIAL_LIFECYCLE), "ord_line_no", times=F.array(*columns.values()))
+    cells = lines.select("ord_line_no", F.posexplode_outer("times").alias("cell", "time")).where("time IS NOT NULL")
+    listed = conform(cells, "ord_line_no", milestone=F.get(F.lit(list(columns)), "cell"), milestone_time="time")
+    return listed.unionByName(run.table(UNLISTED_MILESTONES))
 
 
 def milestones_by_day(run: Run) -> DataFrame:
