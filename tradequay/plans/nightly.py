@@ -46,6 +46,12 @@ def build_night(run: Run, resume: bool = True) -> None:
     run.write_all(jobs, resume)
 
 
+def run_night(run: Run, resume: bool = True) -> DataFrame:
+    """:func:`build_night`, then each nightly table's row count and control total."""
+    build_night(run, resume)
+    return control_totals({job.name: (run.table(job), job.control) for job in NIGHTLY_TABLES})
+
+
 def nightly_warehouse_run(
     spark: SparkSession,
     source_dir: str,
@@ -58,6 +64,4 @@ def nightly_warehouse_run(
     Started again on the same warehouse, it skips the tables that are finished and redoes the rest. Without a
     warehouse folder it builds a new one under the shared checkpoint folder.
     """
-    run = Run(spark, source_dir, warehouse_dir or scratch_dir(spark, "warehouse"), config)
-    build_night(run, resume)
-    return control_totals({job.name: (run.table(job), job.control) for job in NIGHTLY_TABLES})
+    return run_night(Run(spark, source_dir, warehouse_dir or scratch_dir(spark, "warehouse"), config), resume)
