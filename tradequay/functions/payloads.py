@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradequay.functions.columns import Expr, as_column
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_json(text: Expr, schema: str) -> Column:
     """Strictly parsed JSON of a struct or array type. Empty, cut-off or otherwise malformed text gives null.
@@ -15,7 +19,7 @@ def parse_json(text: Expr, schema: str) -> Column:
     anything that follows it is an error.
     """
     listed = F.concat(F.lit("["), as_column(text), F.lit(",null]"))
-    entries = F.from_json(listed, f"array<{schema}>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    entries = F.from_json(listed, f"array<{schema}>", _STRICT)
 
     def only_value(parsed: Column) -> Column:
         return F.when((F.array_size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
@@ -23,9 +27,33 @@ def parse_json(text: Expr, schema: str) -> Column:
     return F.transform(F.array(entries), only_value)[0]
 
 
+def with_parsed_json(df: DataFrame, schemas: Mapping[str, str]) -> DataFrame:
+    """Add each named column, parsed from the text that :func:`json_text` left in ``<name>_json``.
+
+    Starting a parser costs more than reading a short text, so a row's texts are read as the fields of one object.
+    Only if that fails does each go through :func:`parse_json`, so that a damaged one does not cost the others.
+    """
+    fields = (part for name in schemas for part in (F.lit(f'"{name}":'), F.col(f"{name}_json"), F.lit(",")))
+    joined = F.concat(F.lit("{"), *fields, F.lit('"_ended":true}'))
+    types = "".join(f"`{name}`: {schema}, " for name, schema in schemas.items())
+    options = {**_STRICT, "columnNameOfCorruptRecord": "_damaged"}
+    parsed = df.withColumn("_parsed", F.from_json(joined, f"struct<{types}_ended: boolean, _damaged: string>", options))
+    is_whole = F.expr("_parsed._ended AND _parsed._damaged IS NULL")
+    columns = {
+        name: F.when(is_whole, F.col("_parsed")[name]).otherwise(parse_json(f"{name}_json", schema))
+        for name, schema in schemas.items()
+    }
+    return parsed.withColumns(columns).drop("_parsed")
+
+
+def text_fields(*names: str) -> str:
+    """The type of a JSON object whose fields are each read as text, so that bare and quoted numbers read alike."""
+    return f"struct<{', '.join(f'`{name}`: string' for name in names)}>"
+
+
 def json_fields(text: Expr, *names: str) -> Column:
-    """A struct of top-level fields from one parse. Each is text, so bare and quoted numbers read alike."""
-    return parse_json(text, f"struct<{', '.join(f'`{name}`: string' for name in names)}>")
+    """A struct of top-level :func:`text_fields` from one parse."""
+    return parse_json(text, text_fields(*names))
 
 
 def json_field(text: Expr, name: str) -> Column:
@@ -40,5 +68,6 @@ def json_text(value: Expr) -> Column:
 def param(params: str, key: str, field: str) -> Column:
     """The first non-null ``field`` among the values that a key/value list has for the key; keys may repeat."""
     found = f"filter({params}, entry -> entry.key = '{key}' AND entry.value.{field} IS NOT NULL)"
-    # Most keys are absent from most events, and the compiled test for that is far cheaper than the filter.
-    return F.expr(f"if(array_contains({params}.key, '{key}'), get({found}, 0).value.{field}, NULL)")
+    first = f"get({params}, int(array_position({params}.key, '{key}')) - 1).value.{field}"
+    # Most keys are absent, or filled in their first entry. The compiled tests for that are cheaper than the filter.
+    return F.expr(f"if(array_contains({params}.key, '{key}'), coalesce({first}, get({found}, 0).value.{field}), NULL)")

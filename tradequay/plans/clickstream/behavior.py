@@ -10,7 +10,7 @@ from tradequay.days import DayRange
 from tradequay.functions.choices import decode
 from tradequay.functions.defaults import UNKNOWN_CODE
 from tradequay.functions.numbers import parse_integer
-from tradequay.functions.payloads import json_fields, param, parse_json
+from tradequay.functions.payloads import param, text_fields, with_parsed_json
 from tradequay.functions.times import ds_in, from_epoch_micros, from_epoch_millis
 from tradequay.operators.shaping import conform, extend
 from tradequay.plans.clickstream.landing import LANDED_EVENTS
@@ -118,14 +118,10 @@ def flatten_events(events: DataFrame, config: RunConfig) -> DataFrame:
 
 
 def build_behavior_events(landed: DataFrame, days: DayRange, config: RunConfig) -> DataFrame:
-    """Each JSON column is parsed once. Landed rows already lie by day, so nothing is shuffled."""
-    nested = extend(
-        landed.where(ds_in("ds", days)),
-        event_params=parse_json("event_params_json", _PARAM_LIST),
-        user_properties=parse_json("user_properties_json", _PARAM_LIST),
-        **{struct: json_fields(f"{struct}_json", *fields) for struct, fields in STRUCT_COLUMNS.items()},
-    )
-    return flatten_events(nested, config)
+    """An event's JSON columns are parsed together, once. Landed rows already lie by day, so nothing is shuffled."""
+    lists = dict.fromkeys(["event_params", "user_properties"], _PARAM_LIST)
+    structs = {struct: text_fields(*fields) for struct, fields in STRUCT_COLUMNS.items()}
+    return flatten_events(with_parsed_json(landed.where(ds_in("ds", days)), lists | structs), config)
 
 
 BEHAVIOR_EVENTS = Increment(
