@@ -98,3 +98,11 @@ def test_waybills_are_summarized_from_the_feed_in_sized_tasks(feed, clean):
     shipments = shipments_of(feed)
     assert_sized_by_waybill(shipments)
     assert bag(shipments) == bag(study.build_shipments(study.waybill_totals(clean)))
+
+
+def test_repeats_of_a_hot_waybill_are_dropped_in_sized_tasks(feed):
+    scans, waybills = feed
+    hot = tracking.distinct_scans(scans.union(scans), waybills, DEFAULT_CONFIG).hot
+    rows = hot.select("copy_cnt", F.spark_partition_id().alias("task")).toArrow()
+    assert max(bag(rows.select(["task"])).values()) < TASK_ROWS
+    assert rows["copy_cnt"].to_pylist() == [2] * (SCANS // 2)

@@ -21,6 +21,6 @@ def task_count(spark: SparkSession, rows: int) -> int | None:
     return math.ceil(needed / cores) * cores if needed > 1 else None
 
 
-def in_tasks(df: DataFrame, tasks: int | None, key: str) -> DataFrame:
+def in_tasks(df: DataFrame, tasks: int | None, *key: str) -> DataFrame:
     """The rows shuffled by key into a :func:`task_count` of tasks, which Spark then keeps; without one, as they are."""
-    return df.repartition(tasks, key) if tasks else df
+    return df.repartition(tasks, *key) if tasks else df

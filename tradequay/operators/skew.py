@@ -71,6 +71,10 @@ class HotSplit:
         """Shuffle the ordinary rows by key, once for all later steps. Each step spreads the hot rows as it needs."""
         return self.sized() if self.ordinary_tasks else replace(self, ordinary=self.ordinary.repartition(self.key))
 
+    def spread(self, *by: str) -> HotSplit:
+        """If the hot rows are too many for one task, shuffle them by a finer key into as many tasks as they need."""
+        return self if self.hot is None else replace(self, hot=in_tasks(self.hot, self.hot_tasks, *by))
+
     def transform(self, step: Step, hot_step: Step | None = None) -> HotSplit:
         """Apply a step to both parts, or its counterpart for large keys to the hot one."""
         hot = None if self.hot is None else (hot_step or step)(self.hot)

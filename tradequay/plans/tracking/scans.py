@@ -96,6 +96,7 @@ def distinct_scans(scans: DataFrame, waybills: DataFrame, config: RunConfig) ->
     return (
         _by_waybill(scans)
         .partitioned()
+        .spread(*SCAN_IDENTITY)
         .transform(partial(dedupe_events, identity=SCAN_IDENTITY, stored_at="create_time"))
         .matched(waybills)
         .transform(mask_and_time)
