@@ -10,8 +10,10 @@ from tradequay.config import DEFAULT_CONFIG
 from tradequay.operators.sizing import TASK_ROWS_SETTING
 from tradequay.operators.skew import HOT_KEY_ROWS_SETTING
 from tradequay.plans.models import scan_stages
+from tradequay.plans.runs import StandaloneRun
 from tradequay.plans.tracking import scans as tracking
 from tradequay.plans.tracking import study
+from tradequay.sources import raw
 from tradequay.sources.scratch import materialize
 
 SCANS, TASK_ROWS = 12_000, 500
@@ -106,3 +108,23 @@ def test_repeats_of_a_hot_waybill_are_dropped_in_sized_tasks(feed):
     rows = hot.select("copy_cnt", F.spark_partition_id().alias("task")).toArrow()
     assert max(bag(rows.select(["task"])).values()) < TASK_ROWS
     assert rows["copy_cnt"].to_pylist() == [2] * (SCANS // 2)
+
+
+@pytest.fixture
+def given_to(spark, feed, monkeypatch):
+    """The one table that a job function hands to its last step when it runs on the feed."""
+    tables = dict(zip([raw.TRACK_POINTS, tracking.WAYBILLS], feed, strict=True))
+    monkeypatch.setattr(StandaloneRun, "write", lambda run, job: None)
+    monkeypatch.setattr(StandaloneRun, "table", lambda run, source: tables[source])
+    monkeypatch.setattr(StandaloneRun, "publish", lambda run, job, **given: given.popitem()[1])
+    return lambda job_function: job_function(spark, "")
+
+
+def assert_few_waybills_per_task(shipments):
+    tasks = bag(shipments.select(F.spark_partition_id(), "node_count").toArrow().drop("node_count"))
+    assert tasks.total() == SCANS // 8 + 1
+    assert max(tasks.values()) < TASK_ROWS
+
+
+def test_routes_take_their_waybills_from_sized_tasks(given_to):
+    assert_few_waybills_per_task(given_to(study.route_profile))

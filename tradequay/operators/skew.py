@@ -85,6 +85,10 @@ class HotSplit:
         hot_lookup = F.broadcast(lookup.where(F.col(self.key).isin(self.hot_values)))
         return self.transform(lambda rows: rows.join(lookup, self.key), lambda rows: rows.join(hot_lookup, self.key))
 
+    def reduced(self, summary: Step) -> DataFrame:
+        """A summary that leaves each key a few rows, of both parts, in sized tasks for the next steps by key."""
+        return in_tasks(self.transform(summary).rows(), self.ordinary_tasks, self.key)
+
     def rows(self) -> DataFrame:
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 

@@ -95,15 +95,15 @@ def _from_clean_scans(summary: Step) -> View:
 SHIPMENTS = Whole("shipment_summary", build_shipments, totals=_from_clean_scans(waybill_totals))
 
 
-def _from_feed(run: StandaloneRun, summary: Step) -> DataFrame:
-    """A summary of the clean scans that is additive over waybills, without numbering or storing those scans."""
-    return distinct_scans(run.table(raw.TRACK_POINTS), run.table(WAYBILLS), run.config).transform(summary).rows()
+def _from_feed(run: StandaloneRun) -> HotSplit:
+    """The clean scans, for a summary that is additive over waybills and needs them neither numbered nor stored."""
+    return distinct_scans(run.table(raw.TRACK_POINTS), run.table(WAYBILLS), run.config)
 
 
 def shipment_summary(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per waybill: scan count, time span, first and last text, and missing and repeated scans."""
     run = tracking_run(spark, source_dir, config)
-    return run.publish(SHIPMENTS, totals=_from_feed(run, waybill_totals))
+    return run.publish(SHIPMENTS, totals=_from_feed(run).transform(waybill_totals).rows())
 
 
 def _sample_level() -> Column:
@@ -135,7 +135,7 @@ ROUTE_PROFILE = Whole("route_profile", build_route_profile, shipments=SHIPMENTS)
 def route_profile(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per carrier, route and country, with volumes, transit percentiles and a sampling tier."""
     run = tracking_run(spark, source_dir, config)
-    return run.publish(ROUTE_PROFILE, shipments=build_shipments(_from_feed(run, waybill_totals)))
+    return run.publish(ROUTE_PROFILE, shipments=build_shipments(_from_feed(run).reduced(waybill_totals)))
 
 
 def text_sightings(scans: DataFrame) -> DataFrame:
@@ -180,7 +180,7 @@ DESCRIPTIONS = Whole("description_dictionary", build_description_dictionary, sig
 def description_dictionary(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per masked scan text, with its frequency, reach, first and last sighting, and examples."""
     run = tracking_run(spark, source_dir, config)
-    return run.publish(DESCRIPTIONS, sightings=_from_feed(run, text_sightings))
+    return run.publish(DESCRIPTIONS, sightings=_from_feed(run).transform(text_sightings).rows())
 
 
 def choose_waybills(waybills: DataFrame) -> DataFrame:
