@@ -128,3 +128,8 @@ def assert_few_waybills_per_task(shipments):
 
 def test_routes_take_their_waybills_from_sized_tasks(given_to):
     assert_few_waybills_per_task(given_to(study.route_profile))
+
+
+def test_the_totals_of_waybills_are_combined_in_sized_tasks(given_to, clean):
+    for totals in (given_to(study.shipment_summary), study.SHIPMENTS.inputs["totals"].build(clean)):
+        assert_few_waybills_per_task(study.build_shipments(totals))

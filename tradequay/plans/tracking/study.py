@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tradequay.operators.joins import exists, match
 from tradequay.operators.profiling import check_redaction, check_sequence, metrics
 from tradequay.operators.ranking import quota_sample, top_per_group
 from tradequay.operators.shaping import extend, stack
-from tradequay.operators.skew import HotSplit, Step
+from tradequay.operators.skew import HotSplit
 from tradequay.plans.jobs import View, Whole
 from tradequay.plans.runs import StandaloneRun
 from tradequay.plans.tracking.scans import (
@@ -87,12 +89,16 @@ def build_shipments(totals: DataFrame) -> DataFrame:
     )
 
 
-def _from_clean_scans(summary: Step) -> View:
+def _from_clean_scans(summary: Callable[[HotSplit], DataFrame]) -> View:
     """A summary of the stored clean scans that is additive over waybills. It sorts them, so its tasks are sized."""
-    return View(lambda scans: HotSplit.of(scans, "express_no").sized().transform(summary).rows(), scans=CLEAN_SCANS)
+    return View(lambda scans: summary(HotSplit.of(scans, "express_no").sized()), scans=CLEAN_SCANS)
+
+
+def _totals(scans: HotSplit) -> DataFrame:
+    return scans.reduced(waybill_totals)
 
 
-SHIPMENTS = Whole("shipment_summary", build_shipments, totals=_from_clean_scans(waybill_totals))
+SHIPMENTS = Whole("shipment_summary", build_shipments, totals=_from_clean_scans(_totals))
 
 
 def _from_feed(run: StandaloneRun) -> HotSplit:
@@ -103,7 +109,7 @@ def _from_feed(run: StandaloneRun) -> HotSplit:
 def shipment_summary(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per waybill: scan count, time span, first and last text, and missing and repeated scans."""
     run = tracking_run(spark, source_dir, config)
-    return run.publish(SHIPMENTS, totals=_from_feed(run).transform(waybill_totals).rows())
+    return run.publish(SHIPMENTS, totals=_totals(_from_feed(run)))
 
 
 def _sample_level() -> Column:
@@ -135,7 +141,7 @@ ROUTE_PROFILE = Whole("route_profile", build_route_profile, shipments=SHIPMENTS)
 def route_profile(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per carrier, route and country, with volumes, transit percentiles and a sampling tier."""
     run = tracking_run(spark, source_dir, config)
-    return run.publish(ROUTE_PROFILE, shipments=build_shipments(_from_feed(run).reduced(waybill_totals)))
+    return run.publish(ROUTE_PROFILE, shipments=build_shipments(_totals(_from_feed(run))))
 
 
 def text_sightings(scans: DataFrame) -> DataFrame:
@@ -174,13 +180,17 @@ def build_description_dictionary(sightings: DataFrame) -> DataFrame:
     )
 
 
-DESCRIPTIONS = Whole("description_dictionary", build_description_dictionary, sightings=_from_clean_scans(text_sightings))
+def _sightings(scans: HotSplit) -> DataFrame:
+    return scans.transform(text_sightings).rows()
+
+
+DESCRIPTIONS = Whole("description_dictionary", build_description_dictionary, sightings=_from_clean_scans(_sightings))
 
 
 def description_dictionary(spark: SparkSession, source_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per masked scan text, with its frequency, reach, first and last sighting, and examples."""
     run = tracking_run(spark, source_dir, config)
-    return run.publish(DESCRIPTIONS, sightings=_from_feed(run).transform(text_sightings).rows())
+    return run.publish(DESCRIPTIONS, sightings=_sightings(_from_feed(run)))
 
 
 def choose_waybills(waybills: DataFrame) -> DataFrame:
